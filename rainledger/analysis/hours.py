@@ -67,7 +67,7 @@ def dense_hourly_days(hourly: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"array({amounts}) AS amounts"),
             F.expr("24 - bit_count(bit_or(unknown)) AS known_hours"),
-            F.expr("coalesce(sum(if(hour >= 0, amount, 0)), 0) AS known_amount"),
+            F.expr("coalesce(sum(if(hour BETWEEN 0 AND 23, amount, 0)), 0) AS known_amount"),
         )
         .select(
             "station",
