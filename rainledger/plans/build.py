@@ -59,7 +59,7 @@ def build_warehouse(
         "load": lambda: _load(record_lines, station_lines, states, strict),
         "repair": lambda: summaries.repair_tables(warehouse),
         "summarise": lambda: _summarise(warehouse, record_lines),
-        "total years": lambda: _total_years(warehouse),
+        "total years": lambda: summaries.year_tables(warehouse),
     }
     done = warehouse.mark(_PROGRESS, {}).get(build_id, [])
     for name, changes in steps.items():
@@ -96,17 +96,6 @@ def _summarise(warehouse: Warehouse, record_lines: DataFrame) -> list[Change]:
     ]
 
 
-def _total_years(warehouse: Warehouse) -> list[Change]:
-    sources = {
-        schemas.YEARS_FROM_DAYS: schemas.MONTHS_FROM_DAYS,
-        schemas.YEARS_FROM_HOURS: schemas.MONTHS_FROM_HOURS,
-    }
-    return [
-        Replace(years, totals.complete_years(warehouse.read(months)))
-        for years, months in sources.items()
-    ]
-
-
 def table_checks(warehouse: Warehouse) -> DataFrame:
     """The row count of each table as stored and, where it has a measure, that column's sum."""
     parts, empty = [], []

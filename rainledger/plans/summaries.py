@@ -95,3 +95,11 @@ def total_years_hourly(warehouse: Warehouse) -> DataFrame:
     """Store the totals of the years whose twelve months have complete hourly data."""
     years = totals.complete_years(_months_from_hours(warehouse))
     return replace_table(warehouse, YEARS_FROM_HOURS, years)
+
+
+def year_tables(warehouse: Warehouse) -> list[Change]:
+    """Both yearly tables from the stored monthly ones, without reading the facts again."""
+    return [
+        Replace(YEARS_FROM_DAYS, totals.complete_years(warehouse.read(MONTHS_FROM_DAYS))),
+        Replace(YEARS_FROM_HOURS, totals.complete_years(warehouse.read(MONTHS_FROM_HOURS))),
+    ]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.functions.text import is_blank
-from rainledger.operators import archives, records
+from rainledger.operators import archives, feed, records
 from rainledger.plans import archives as archive_jobs
-from rainledger.plans import build, corrections, summaries
+from rainledger.plans import build, corrections, summaries, tables
 from rainledger.plans import records as record_jobs
 from rainledger.queries.inputs import new_warehouse, read_tables
 from rainledger.schemas import (
@@ -112,6 +112,21 @@ def load_archives_to_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive_jobs.load_archives(new_warehouse(spark, sf_dir), files)
 
 
+def replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the daily table anew, sorted and in one folder per year, and read it back."""
+    warehouse = new_warehouse(spark, sf_dir, DAILY)
+    return tables.replace_table(warehouse, DAILY, warehouse.read(DAILY))
+
+
+def append_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the feed's readings of hours not yet stored, with the key checked, and list the table."""
+    warehouse = new_warehouse(spark, sf_dir, HOURLY)
+    readings = feed.winning_readings(read_table(spark, sf_dir, HOURLY_FEED))
+    new = feed.effective_readings(warehouse.read(HOURLY), readings).where("outcome = 'inserted'")
+    tables.append_table(warehouse, HOURLY, new)
+    return warehouse.read(HOURLY)
+
+
 def upsert_hourly_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the feed into the stored hourly table, and say what happened to each row."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.queries.inputs import new_warehouse
 from rainledger.schemas import COVERAGE, HOURLY, HOURLY_FEED, RECORD_LINES, STATE_CODES, Table
-from rainledger.sources.tables import read_table, stream_table
+from rainledger.sources.tables import read_table, stream_parquet, table_path
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming import monitoring, readings, records, runner
 
@@ -15,7 +15,7 @@ def _caught_up(
     spark: SparkSession, sf_dir: str, source: Table, update: runner.Update, *stored: Table
 ) -> Warehouse:
     warehouse = new_warehouse(spark, sf_dir, *stored)
-    stream = stream_table(spark, sf_dir, source)
+    stream = stream_parquet(spark, table_path(sf_dir, source), source)
     runner.start(warehouse, source.name, stream, update).awaitTermination()
     return warehouse
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.scratch import materialize
-from rainledger.sources.tables import BYTES_PER_BATCH
+from rainledger.sources.tables import stream_reader
 
 RECORD_FILES = "*.{dat,txt}"
 
@@ -32,11 +32,7 @@ def stream_record_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The lines of record files as they land. :func:`number_lines` numbers a micro-batch."""
-    reader = spark.readStream.schema("value string")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = stream_reader(spark, "value string", files_per_batch)
     text = reader.text(str(folder), lineSep="\n", pathGlobFilter=RECORD_FILES)
     return text.selectExpr(*_LOCATED_LINE)
 

@@ -7,9 +7,11 @@ from collections.abc import Iterable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rainledger.schemas import Table
+from rainledger.sources.files import Folder
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
@@ -24,17 +26,20 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
-def stream_table(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its files, whether it is one file or a growing folder."""
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    parent, _, name = Folder(spark, path).uri.rpartition("/")
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{str(folder).rstrip('/')}/{{{table.name}.parquet}}")
+    return stream_reader(spark, table.schema, files_per_batch).parquet(f"{parent}/{{{name}}}")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

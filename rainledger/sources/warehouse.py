@@ -106,6 +106,10 @@ def in_periods_of(rows: DataFrame) -> Column:
     return in_periods(row.period for row in rows.select("period").distinct().collect())
 
 
+def _manifest(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 class Warehouse:
     """A folder of published tables."""
 
@@ -116,6 +120,7 @@ class Warehouse:
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._version = 0
         self._tables: dict[str, Contents] = {}
+        self._definitions: dict[str, dict] = {}
         self._marks: dict[str, object] = {}
         if published := self._manifests.names():
             self._load(int(published[-1].removesuffix(".json")))
@@ -126,6 +131,14 @@ class Warehouse:
         self._refresh()
         return self._version
 
+    def tables(self) -> dict[str, Table]:
+        """The definitions of the stored tables, by name."""
+        self._refresh()
+        return {
+            name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in stored.items()})
+            for name, stored in self._definitions.items()
+        }
+
     def has(self, table: Table) -> bool:
         self._refresh()
         return table.name in self._tables
@@ -148,7 +161,7 @@ class Warehouse:
     def adopt(self, datasets: dict[Table, str]) -> None:
         """Start tables from existing Parquet datasets, without copying or ever changing them."""
         self._refresh()
-        contents = {t.name: Contents(Folder(self.spark, path).uri) for t, path in datasets.items()}
+        contents = {table: Contents(Folder(self.spark, path).uri) for table, path in datasets.items()}
         self._publish(self._tables, contents, {})
 
     def commit(self, *changes: Change, marks: dict[str, object] | None = None) -> None:
@@ -167,7 +180,8 @@ class Warehouse:
                 )
                 for change in changes
             ]
-        self._publish(before, {n: write.result() for n, write in zip(names, writes)}, marks or {})
+        staged = {change.table: write.result() for change, write in zip(changes, writes)}
+        self._publish(before, staged, marks or {})
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small commits have scattered."""
@@ -245,9 +259,9 @@ class Warehouse:
         return [batch] if self._folder.names(f"{table.name}/{batch}") else []
 
     def _load(self, version: int) -> None:
-        manifest = json.loads(self._manifests.read_text(f"{version:010d}.json"))
+        manifest = json.loads(self._manifests.read_text(_manifest(version)))
         self._tables = {name: Contents(**entry) for name, entry in manifest["tables"].items()}
-        self._marks = manifest["marks"]
+        self._definitions, self._marks = manifest["definitions"], manifest["marks"]
         self._version = version
 
     def _refresh(self) -> None:
@@ -255,17 +269,21 @@ class Warehouse:
             self._catch_up()
 
     def _catch_up(self) -> None:
-        while self._manifests.has(f"{self._version + 1:010d}.json"):
+        while self._manifests.has(_manifest(self._version + 1)):
             self._load(self._version + 1)
 
     def _publish(
-        self, before: dict[str, Contents], changed: dict[str, Contents], marks: dict[str, object]
+        self, before: dict[str, Contents], staged: dict[Table, Contents], marks: dict[str, object]
     ) -> None:
+        changed = {table.name: contents for table, contents in staged.items()}
         with _publishing:
             self._catch_up()
             if clashes := [name for name in changed if self._tables.get(name) != before.get(name)]:
                 raise ConcurrentChange(f"Changed by another job in the meantime: {clashes}")
-            tables = {name: asdict(entry) for name, entry in (self._tables | changed).items()}
-            manifest = json.dumps({"tables": tables, "marks": self._marks | marks}, indent=1)
-            if not self._manifests.create_text(f"{self._version + 1:010d}.json", manifest):
+            manifest = {
+                "tables": {name: asdict(entry) for name, entry in (self._tables | changed).items()},
+                "definitions": self._definitions | {table.name: asdict(table) for table in staged},
+                "marks": self._marks | marks,
+            }
+            if not self._manifests.create_text(_manifest(self._version + 1), json.dumps(manifest)):
                 raise ConcurrentChange("Another job published at the same moment.")
