@@ -125,7 +125,7 @@ def ingest_day_records(
     raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
 
 
-def settle_station_days(records: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
     """One record per station-day, with the number of its ``lines`` and whether they ``agree``.
 
     The lines agree when their least and greatest contents are equal. Both combine before the
@@ -134,7 +134,7 @@ def settle_station_days(records: DataFrame, position: Sequence[str] = ("line_id"
     """
     content = f"struct({', '.join(CONTENT)})"
     days = (
-        salted(records, *position)
+        salted(ingest_day_records(lines, "quarantine"), *position)
         .selectExpr(*DAY_KEY, "salt", f"{content} AS content", f"struct({', '.join(position)}) AS at")
         .groupBy(*DAY_KEY)
         .agg(

@@ -15,7 +15,6 @@ from rainledger.operators.records import (
     check_lines,
     in_record_file,
     ingest_daily,
-    ingest_day_records,
     ingest_hourly,
     rejected_lines,
     settle_station_days,
@@ -52,7 +51,7 @@ def sift_delivery(
 
     With ``strict``, a malformed or conflicting line raises instead of being set aside.
     """
-    days = materialize(settle_station_days(ingest_day_records(lines, "quarantine"), position))
+    days = materialize(settle_station_days(lines, position))
     delivery = Delivery(days.where("agree"), rejected_lines(lines, days, position))
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
@@ -81,7 +80,7 @@ def load_record_files(warehouse: Warehouse, lines: DataFrame, strict: bool = Fal
 def quarantine_record_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the lines that a load would not take, without loading anything."""
     lines = lines.where(in_record_file())
-    days = settle_station_days(ingest_day_records(lines, "quarantine"))
+    days = settle_station_days(lines)
     warehouse.commit(Replace(RECORD_QUARANTINE, rejected_lines(lines, days)))
     return warehouse.read(RECORD_QUARANTINE)
 
