@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rainledger.schemas import Field
-
 # Every Unicode white-space character, the plain space first. The last of them is U+3000.
 WHITE_SPACE = " " + "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c != " ")
 
@@ -16,8 +14,9 @@ _INTEGER = r"^[+-]?[0-9]+\z"
 _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 
 
-def cut(line: Column | str, field: Field) -> Column:
-    return F.substring(line, field.first, field.last - field.first + 1)
+def cut(line: Column | str, first: int, last: int) -> Column:
+    """The characters from ``first`` to ``last``, counted from 1."""
+    return F.substring(line, first, last - first + 1)
 
 
 def stripped(text: Column | str) -> Column:
@@ -26,7 +25,9 @@ def stripped(text: Column | str) -> Column:
 
 
 def is_blank(text: Column | str) -> Column:
-    return stripped(text) == ""
+    text = F.col(text) if isinstance(text, str) else text
+    # A visible first character settles it for nearly every line, at the cost of comparing one byte.
+    return ~text.between("!", "~") & (stripped(text) == "")
 
 
 def clean_string(text: Column | str) -> Column:
@@ -44,11 +45,14 @@ def clean_int(text: Column | str) -> Column:
     return F.regexp_extract(stripped(text), _INTEGER, 0).try_cast("int")
 
 
-def clean_date(text: Column | str) -> Column:
-    """Eight digits ``YYYYMMDD`` that make a real date from the year 1 on."""
-    digits = F.regexp_extract(stripped(text), _COMPACT_DATE, 0)
+def compact_date(digits: Column) -> Column:
+    """Exactly eight digits ``YYYYMMDD`` that make a real date from the year 1 on."""
     parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    return F.concat_ws("-", *parts).try_cast("date")
+    return F.when(digits.rlike(_COMPACT_DATE), F.concat_ws("-", *parts).try_cast("date"))
+
+
+def clean_date(text: Column | str) -> Column:
+    return compact_date(stripped(text))
 
 
 CLEANERS = {"string": clean_string, "double": clean_double, "int": clean_int, "date": clean_date}

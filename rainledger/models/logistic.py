@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.scratch import materialize
+
 
 def smoothed_log_odds(hits: str, trials: str, prior: str, strength: float) -> str:
     """SQL for the log odds of a rate, pulled towards ``prior`` as if by ``strength`` more trials."""
@@ -25,14 +27,13 @@ def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -
     """
     rounded = [f"round(double({name}), 1)" for name in features]
     prior = examples.sparkSession.range(2, numPartitions=1)
-    counted = (
+    counted = materialize(
         examples.selectExpr(f"double({label}) AS label", *rounded)
         .toDF("label", *features)
         .union(prior.selectExpr("double(id)", *["0D"] * len(features)))
         .groupBy("label", *features)
         .count()
-        .select("label", "count", array_to_vector(F.array(*features)).alias("features"))
-    )
+    ).withColumn("features", array_to_vector(F.array(*features)))
     LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(counted).save(path)
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.text import CLEANERS, cut, is_blank
-from rainledger.operators.skew import with_group_summary
-from rainledger.schemas import HISTORY_LAYOUT, STATION_HISTORY
+from rainledger.operators.skew import as_lookup
+from rainledger.schemas import HISTORY_LAYOUT, STATION_HISTORY, Field
 
 _DATED = "begin_date IS NOT NULL AND end_date IS NOT NULL"
+_FIELDS_PER_SECTION = 6
 
 
 def clean_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -19,10 +21,19 @@ def clean_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return rows.withColumns({name: CLEANERS[kind](name) for name, kind in types.items()})
 
 
-def _typed_lines(lines: DataFrame) -> DataFrame:
-    fields = {field.name: cut("line", field) for field in HISTORY_LAYOUT}
-    types = {field.name: field.type for field in HISTORY_LAYOUT}
-    return clean_columns(lines.where(~is_blank("line")).withColumns(fields), types)
+def _typed_lines(lines: DataFrame, layout: Sequence[Field] = HISTORY_LAYOUT) -> DataFrame:
+    """Cut and convert the fields.
+
+    Finding a position in UTF-8 text means walking there, so the long line is first cut into a few
+    sections, and each field out of its section.
+    """
+    sections, fields = {}, {}
+    for number, group in enumerate(batched(layout, _FIELDS_PER_SECTION)):
+        name, skipped = f"section_{number}", group[0].first - 1
+        sections[name] = cut("line", group[0].first, group[-1].last)
+        fields |= {f.name: cut(name, f.first - skipped, f.last - skipped) for f in group}
+    raw = lines.where(~is_blank("line")).withColumns(sections).withColumns(fields)
+    return clean_columns(raw, {field.name: field.type for field in layout})
 
 
 def ingest_station_history(lines: DataFrame) -> DataFrame:
@@ -35,8 +46,9 @@ def rejected_history_lines(lines: DataFrame, needs_source_id: bool = False) -> D
     reason = F.when(~F.expr(_DATED), "date")
     if needs_source_id:
         reason = reason.when(F.isnull("source_id"), "source_id")
+    checked = [field for field in HISTORY_LAYOUT if field.name in ("source_id", "begin_date", "end_date")]
     return (
-        _typed_lines(lines)
+        _typed_lines(lines, checked)
         .select("line_id", reason.alias("reason"), "line")
         .where("reason IS NOT NULL")
     )
@@ -45,7 +57,7 @@ def rejected_history_lines(lines: DataFrame, needs_source_id: bool = False) -> D
 def numeric_field_values(lines: DataFrame) -> DataFrame:
     """Every numeric field of every history line, read as text, as a decimal and as an integer."""
     fields = [
-        F.struct(F.lit(field.name).alias("field"), cut("line", field).alias("raw"))
+        F.struct(F.lit(field.name).alias("field"), cut("line", field.first, field.last).alias("raw"))
         for field in HISTORY_LAYOUT
         if field.type == "double"
     ]
@@ -60,13 +72,8 @@ def numeric_field_values(lines: DataFrame) -> DataFrame:
 
 def latest_station_versions(history: DataFrame) -> DataFrame:
     """The rows with the greatest ``begin_date`` of their ``coop_id``. Ties are all kept."""
-    latest = [F.max("begin_date").alias("latest")]
-    known = history.where("coop_id IS NOT NULL")
-    return (
-        with_group_summary(known, ["coop_id"], latest, spread_by=history.columns)
-        .where("begin_date = latest")
-        .selectExpr(*history.columns)
-    )
+    latest = history.groupBy("coop_id").agg(F.max("begin_date").alias("begin_date"))
+    return history.join(as_lookup(latest), latest.columns, "left_semi").selectExpr(*history.columns)
 
 
 def timeline_problems(history: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def attach_station_version(facts: DataFrame, history: DataFrame) -> DataFrame:
         history.where("begin_date <= end_date")
         .selectExpr("coop_id AS station", "begin_date", "end_date", preference)
         .distinct()
-        .join(years, "station")
+        .join(as_lookup(years), "station")
         .where("year(begin_date) <= last_year AND year(end_date) >= first_year")
         .selectExpr(
             "*",

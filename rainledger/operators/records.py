@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import day_ordinal, period_of
-from rainledger.functions.text import clean_date, is_blank
+from rainledger.functions.text import compact_date, is_blank
 from rainledger.operators.skew import per_salt, salted, salts_in_use
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY
 
@@ -30,6 +30,7 @@ _AMOUNT = "|".join(["[0-9]{6}", *(f"{' ' * pad}[ +-][0-9]{{{5 - pad}}}" for pad
 _HOURS_VALID = rf"(?s)^(?:{_HOUR}.{{8}})*.{{10}}\z"
 _HOUR_TWICE = r"(?s)^(?:.{12})*?(.{4}).{8}(?:.{12})*?\1.{18}"
 _AMOUNTS_VALID = rf"(?s)^(?:.{{4}}(?:{_AMOUNT})(?:..|\z))+\z"
+_AMOUNTS_PLAIN = r"(?s)^(?:.{4} [0-9]{5}..)*+.{4} [0-9]{5}\z"
 
 _READINGS = """
     transform(
@@ -42,8 +43,18 @@ _READINGS = """
 """
 _TOTAL_FLAGS = r"rpad(regexp_replace(substring(line, 29 + 12 * n, 3), r'\r\z', ''), 2, ' ')"
 
-# What two lines of one station-day must share in order to agree.
-CONTENT = ("units", "readings", "total_amount", "total_flag1", "total_flag2")
+# The groups in one spelling: amounts zero-padded after their sign, and 2500 for the total's hour.
+_STANDARD_GROUPS = f"""
+    overlay(
+        if(groups RLIKE r'{_AMOUNTS_PLAIN}', groups, array_join(transform(
+            regexp_extract_all(groups, '(?s).{{10,12}}', 0),
+            g -> overlay(g, right(format_string('% 06d', try_cast(substring(g, 5, 6) AS int)), 6), 5)), '')),
+        '2500', 12 * hour_rows + 1)
+"""
+
+# What a record says about its station-day. It is shuffled and staged as text, a fifth of the size
+# that the decoded readings take.
+CONTENT = ("units", "groups", "total_flags")
 
 
 class RejectedLines(ValueError):
@@ -65,7 +76,7 @@ def derive_time_keys(rows: DataFrame, column: Column | str) -> DataFrame:
     Only the last two of the four day digits are read. Text that is no date gives nulls.
     """
     compact = F.concat(F.substring(column, 1, 6), F.substring(column, 9, 2))
-    return rows.withColumn("read_date", clean_date(compact)).withColumns(
+    return rows.withColumn("read_date", compact_date(compact)).withColumns(
         {
             "day_ordinal": day_ordinal("read_date"),
             "period": period_of("read_date"),
@@ -75,7 +86,7 @@ def derive_time_keys(rows: DataFrame, column: Column | str) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines, and give the others their typed fields and their first ``fault``.
+    """Drop blank lines, and give the others their header, their ``groups`` text and first ``fault``.
 
     ``fault`` is null for a well-formed line. Otherwise it is 'station', 'date', 'count', 'length',
     'hour' or 'amount', and the fields mean nothing.
@@ -99,13 +110,18 @@ def check_lines(lines: DataFrame) -> DataFrame:
         END
     """
     return headed.selectExpr(
-        "* EXCEPT (n, groups)",
-        "n - 1 AS hour_rows",
+        "* EXCEPT (n)", "n - 1 AS hour_rows", f"{_TOTAL_FLAGS} AS total_flags", f"{fault} AS fault"
+    )
+
+
+def decode_groups(checked: DataFrame) -> DataFrame:
+    """Turn the text of well-formed lines' groups into typed ``readings`` and the daily total."""
+    return checked.selectExpr(
+        "* EXCEPT (groups, total_flags)",
         f"{_READINGS} AS readings",
         "try_cast(right(groups, 6) AS int) AS total_amount",
-        f"left({_TOTAL_FLAGS}, 1) AS total_flag1",
-        f"right({_TOTAL_FLAGS}, 1) AS total_flag2",
-        f"{fault} AS fault",
+        "left(total_flags, 1) AS total_flag1",
+        "right(total_flags, 1) AS total_flag2",
     )
 
 
@@ -116,38 +132,52 @@ def ingest_day_records(
 
     A malformed line fails the job, or with 'quarantine' is left for :func:`rejected_lines` to list.
     """
-    checked = check_lines(lines)
-    if on_error == "fail":
-        complaint = "raise_error(concat('Malformed record line (', fault, '): ', line))"
-        return checked.where(f"if(fault IS NULL, true, {complaint})").drop("line", "fault")
-    if on_error == "quarantine":
-        return checked.where("fault IS NULL").drop("line", "fault")
-    raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+    otherwise = {
+        "fail": "raise_error(concat('Malformed record line (', fault, '): ', line))",
+        "quarantine": "false",
+    }
+    if on_error not in otherwise:
+        raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
+    sound = check_lines(lines).where(f"if(fault IS NULL, true, {otherwise[on_error]})")
+    return decode_groups(sound.drop("line", "fault"))
+
+
+def _with_header(days: DataFrame) -> DataFrame:
+    """Unpack ``content`` after an aggregation by station-day, and restore the derived columns."""
+    unpacked = days.selectExpr("* EXCEPT (content)", "content.*", "left(station, 2) AS state_code")
+    return unpacked.withColumn("period", period_of("read_date"))
 
 
 def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
-    """One record per station-day, with the number of its ``lines`` and whether they ``agree``.
+    """One row per station-day, with the number of its well-formed ``lines`` and if they ``agree``.
 
     The lines agree when their least and greatest contents are equal. Both combine before the
     shuffle, so a line repeated millions of times costs no more than any other. ``position`` names
     the columns that put the lines in order.
     """
-    content = f"struct({', '.join(CONTENT)})"
-    days = (
-        salted(ingest_day_records(lines, "quarantine"), *position)
-        .selectExpr(*DAY_KEY, "salt", f"{content} AS content", f"struct({', '.join(position)}) AS at")
+    return _with_header(
+        salted(check_lines(lines).where("fault IS NULL"), *position)
+        .withColumn("groups", F.expr(_STANDARD_GROUPS))
+        .withColumn("content", F.struct(*CONTENT))
         .groupBy(*DAY_KEY)
         .agg(
             F.expr("min(content) AS content"),
             F.expr("min(content) = max(content) AS agree"),
             F.expr("count(*) AS lines"),
-            F.expr("min(at) AS first_line"),
+            F.expr(f"min(struct({', '.join(position)})) AS first_line"),
             salts_in_use(),
         )
     )
-    return days.selectExpr(
-        "* EXCEPT (content)", "content.*", "left(station, 2) AS state_code"
-    ).withColumn("period", period_of("read_date"))
+
+
+def latest_station_days(lines: DataFrame) -> DataFrame:
+    """One row per station-day, from its well-formed line with the greatest ``line_id``."""
+    return _with_header(
+        check_lines(lines)
+        .where("fault IS NULL")
+        .groupBy(*DAY_KEY)
+        .agg(F.max(F.struct("line_id", *CONTENT)).alias("content"))
+    )
 
 
 def rejected_lines(

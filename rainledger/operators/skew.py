@@ -53,8 +53,16 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(max(cores, min(configured, 4 * cores)), *keys)
+    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own key to rows in which one key may be very common.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Giving
+    the aggregate one also reveals its true size, so it is broadcast when it is small.
+    """
+    return aggregate.hint("rebalance")
 
 
 def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:

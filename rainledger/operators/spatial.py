@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.geo import cartesian, chord_km, distance_km
 from rainledger.operators.dimensions import observed_stations
-from rainledger.operators.skew import per_salt, salted, salts_in_use
+from rainledger.operators.skew import as_lookup, per_salt, salted, salts_in_use
 
 _AXES = "xyz"
 # Three cube indices share one 64-bit number, which holds for cubes down to this side.
@@ -100,12 +100,10 @@ def nearest_sites(
     on_spot = F.row_number().over(Window.partitionBy(*by, "lat", "lon").orderBy("station"))
     contenders = sites.withColumn("on_spot", on_spot).where(f"on_spot <= {count + 1}")
     contenders = at_every_level(contenders.withColumns(cartesian()))
-    crowded = (
+    crowded = as_lookup(
         contenders.groupBy(*by, "level", "cube")
         .agg(F.count("*").alias("sites"), *_box())
         .where(f"sites > {count}")
-        # A shuffle of its own lets Spark measure this side, and split a crowded cube in the join.
-        .hint("rebalance")
     )
     searches = (
         at_every_level(probes.withColumns(cartesian()))

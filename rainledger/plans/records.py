@@ -13,6 +13,7 @@ from rainledger.operators import audit
 from rainledger.operators.records import (
     RejectedLines,
     check_lines,
+    decode_groups,
     in_record_file,
     ingest_daily,
     ingest_hourly,
@@ -52,7 +53,7 @@ def sift_delivery(
     With ``strict``, a malformed or conflicting line raises instead of being set aside.
     """
     days = materialize(settle_station_days(lines, position))
-    delivery = Delivery(days.where("agree"), rejected_lines(lines, days, position))
+    delivery = Delivery(decode_groups(days.where("agree")), rejected_lines(lines, days, position))
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
         if examples := offending.take(3):
@@ -111,7 +112,7 @@ def append_record_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     for group in batched(sorted(files, key=lambda file: file.first_id), _FILES_PER_COMMIT):
         status = _admit_files(warehouse, checked, group)
         accepted = [name for name, verdict in status.items() if verdict == "appended"]
-        records = checked.where(F.col("file_name").isin(accepted))
+        records = decode_groups(checked.where(F.col("file_name").isin(accepted)))
         log = [
             (attempt, f.file_name, status[f.file_name], f.days, f.hours)
             if f.file_name in accepted

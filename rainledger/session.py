@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds session artifacts, and isolating them slows down every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A build, or one micro-batch, generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

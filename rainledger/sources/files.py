@@ -29,6 +29,10 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a wildcard pattern."""
+        return len(self._fs.globStatus(self._path(pattern)))
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

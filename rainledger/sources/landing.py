@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rainledger.scratch import materialize
-from rainledger.sources.tables import stream_reader
+from rainledger.sources.tables import literal_table, stream_reader
 
 RECORD_FILES = "*.{dat,txt}"
 
@@ -65,17 +65,23 @@ def number_lines(located: DataFrame, files_before: int = 0) -> DataFrame:
 
 
 def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of deliveries, as bytes. ``archive_id`` follows the path order.
-
-    Spark lists no empty files, so an archive without a byte counts as not landed.
-    """
+    """Every file below a folder of deliveries, as bytes. ``archive_id`` follows the path order."""
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    ids = files.select("path", F.row_number().over(Window.orderBy("path")).alias("archive_id"))
-    return files.join(materialize(ids), "path").selectExpr(
-        "bigint(archive_id) AS archive_id",
-        "regexp_replace(path, '/[^/]*$', '') AS folder",
-        "substring_index(path, '/', -1) AS file_name",
-        "content",
+    numbered = enumerate(sorted(files.inputFiles()), start=1)
+    listed = literal_table(spark, numbered, "archive_id bigint, uri string")
+    filled = files.select(F.input_file_name().alias("uri"), "content")
+    # Spark lists empty files but reads no row from them, and a failed transfer must be reported.
+    empty = listed.join(filled, "uri", "left_anti").withColumn("content", F.lit(b""))
+    path = "url_decode(replace(uri, '+', '%2B'))"
+    return (
+        filled.join(listed, "uri")
+        .unionByName(empty)
+        .selectExpr(
+            "archive_id",
+            f"regexp_replace({path}, '/[^/]*$', '') AS folder",
+            f"substring_index({path}, '/', -1) AS file_name",
+            "content",
+        )
     )
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -24,13 +25,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.functions.calendar import year_of
 from rainledger.schemas import Table
 from rainledger.sources.files import Folder
 from rainledger.sources.tables import literal_table
 
 # A file's name from its batch folder on, which stays the same if the warehouse is moved.
 _FILE = "substring_index(_metadata.file_path, '/batch=', -1) AS _file"
-_YEAR = "try_cast(substring(period, 1, 4) AS int) AS year"
 
 _publishing = threading.Lock()
 
@@ -41,14 +42,23 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Contents:
-    """A table's files: an adopted dataset and batch folders, less the files rewritten since."""
+    """A table's files: an adopted dataset and batch folders, less the files rewritten since.
+
+    ``batches`` gives the number of files in each, so that a batch with none left can be let go.
+    """
 
     adopted: str | None = None
-    batches: list[str] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
     retired: list[str] = field(default_factory=list)
 
-    def plus(self, batches: list[str], retired: Iterable[str] = ()) -> Contents:
-        return Contents(self.adopted, self.batches + batches, [*self.retired, *retired])
+    def plus(self, batches: dict[str, int], retired: Iterable[str] = ()) -> Contents:
+        batch_of = {name: name.partition("/")[0] for name in [*self.retired, *retired]}
+        spent = {b for b, files in Counter(batch_of.values()).items() if files == self.batches.get(b)}
+        return Contents(
+            self.adopted,
+            {batch: files for batch, files in (self.batches | batches).items() if batch not in spent},
+            [name for name, batch in batch_of.items() if batch not in spent],
+        )
 
 
 @dataclass(frozen=True)
@@ -92,18 +102,20 @@ class Merge:
 Change = Replace | Append | ReplaceYears | Merge
 
 
-def in_periods(periods: Iterable[str]) -> Column:
-    """A filter for :meth:`Warehouse.read` that skips the folders of other years."""
-    periods = sorted(set(periods))
-    years = sorted({int(period[:4]) for period in periods})
+def in_periods_of(rows: DataFrame) -> Column:
+    """A filter for :meth:`Warehouse.read` to the months of ``rows``; the calendar bounds their number.
+
+    It skips the folders of other years, and the row groups of other months.
+    """
+    periods = sorted(row.period for row in rows.select("period").distinct().collect())
     if not periods:
         return F.lit(False)
-    return F.expr(f"year IN ({str(years)[1:-1]}) AND period IN ({str(periods)[1:-1]})")
+    years = ", ".join(sorted({period[:4] for period in periods}))
+    return F.expr(f"year IN ({years}) AND period IN ({', '.join(map(repr, periods))})")
 
 
-def in_periods_of(rows: DataFrame) -> Column:
-    """The same filter for the months that occur in ``rows``; the calendar bounds their number."""
-    return in_periods(row.period for row in rows.select("period").distinct().collect())
+def _with_year(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumn("year", year_of()) if table.by_year and "year" not in table.columns else rows
 
 
 def _manifest(version: int) -> str:
@@ -190,31 +202,24 @@ class Warehouse:
     def unused_folders(self) -> list[str]:
         """Batch folders that no table uses. They may be purged while no job is running."""
         self._refresh()
-        return [
-            f"{self.root}/{name}/{batch}"
-            for name in self._folder.names()
-            for batch in self._folder.names(name)
-            if batch.startswith("batch=") and batch not in self._tables.get(name, Contents()).batches
-        ]
+        used = {f"{name}/batch={b}" for name, table in self._tables.items() for b in table.batches}
+        found = (f"{name}/{entry}" for name in self._folder.names() for entry in self._folder.names(name))
+        return [f"{self.root}/{path}" for path in found if "/batch=" in path and path not in used]
 
     def _scan(self, table: Table, contents: Contents) -> DataFrame:
         """The table's columns, the ``_file`` of each row and, if stored by year, its ``year``."""
-        hidden_year = table.by_year and "year" not in table.columns
-        schema = table.schema + (", year int" if hidden_year else "")
+        columns, schema = table.columns, table.schema
+        if table.by_year and "year" not in columns:
+            columns, schema = [*columns, "year"], f"{schema}, year int"
         parts = []
         if contents.adopted:
             adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
-            parts.append(adopted.selectExpr(*table.columns, *[_YEAR] * hidden_year, _FILE))
+            parts.append(_with_year(table, adopted.selectExpr("*", _FILE)).selectExpr(*columns, "_file"))
         if contents.batches:
             base = f"{self.root}/{table.name}"
-            written = self.spark.read.load(
-                [f"{base}/{batch}" for batch in contents.batches],
-                table.format,
-                schema,
-                basePath=base,
-                lineSep="\n",
-            )
-            parts.append(written.selectExpr(*table.columns, *["year"] * hidden_year, _FILE))
+            folders = [f"{base}/batch={batch}" for batch in contents.batches]
+            written = self.spark.read.load(folders, table.format, schema, basePath=base, lineSep="\n")
+            parts.append(written.selectExpr(*columns, _FILE))
         if not parts:
             return literal_table(self.spark, [], f"{schema}, _file string")
         rows = parts[0].union(parts[1]) if len(parts) == 2 else parts[0]
@@ -231,8 +236,8 @@ class Warehouse:
         if isinstance(change, ReplaceYears):
             files = (path.rsplit("/batch=", 1)[-1] for path in stored.inputFiles())
             folders = {f"year={year}" for year in change.years}
-            stale = {name for name in files if name.split("/")[1] in folders}
-            return contents.plus(self._write(table, rows), sorted(stale - set(contents.retired)))
+            stale = [name for name in files if name.split("/")[1] in folders]
+            return contents.plus(self._write(table, rows), stale)
         key = change.keys.columns
         searched = stored if change.within is None else stored.where(change.within)
         matches = searched.join(change.keys, key, "left_semi")
@@ -242,21 +247,18 @@ class Warehouse:
             rows = kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns))
         return contents.plus(self._write(table, rows), stale)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write rows to a new batch folder. Returns its name, or nothing if there were no rows."""
-        batch = f"batch=b{uuid.uuid4().hex}"
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
+        """Write rows to a new batch. Returns its name and number of files, or nothing without files."""
+        batch = f"b{uuid.uuid4().hex}"
+        folder = f"{table.name}/batch={batch}"
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()))
         if table.by_year:
-            if "year" not in table.columns:
-                rows = rows.selectExpr("*", _YEAR)
             # Rebalancing splits a large year over many tasks and packs small years together.
-            rows = rows.hint("rebalance", "year").sortWithinPartitions("year", *table.key)
-        rows.write.save(
-            f"{self.root}/{table.name}/{batch}",
-            table.format,
-            partitionBy="year" if table.by_year else None,
-        )
-        return [batch] if self._folder.names(f"{table.name}/{batch}") else []
+            rows = _with_year(table, rows).hint("rebalance", "year").sortWithinPartitions("year", *table.key)
+        writer = rows.write.partitionBy("year") if table.by_year else rows.write
+        writer.save(f"{self.root}/{folder}", table.format)
+        files = self._folder.count(f"{folder}/*/part-*" if table.by_year else f"{folder}/part-*")
+        return {batch: files} if files else {}
 
     def _load(self, version: int) -> None:
         manifest = json.loads(self._manifests.read_text(_manifest(version)))

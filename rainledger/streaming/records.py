@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import period_of
 from rainledger.operators.records import (
-    CONTENT,
     check_lines,
+    decode_groups,
     in_record_file,
     ingest_daily,
-    ingest_day_records,
     ingest_hourly,
+    latest_station_days,
 )
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
@@ -32,18 +31,13 @@ def update_facts(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
     """Let each well-formed line replace its whole station-day, unless a later line got there first."""
     key = list(DAY_KEY)
     lines = lines.where(in_record_file())
-    records = materialize(
-        ingest_day_records(lines, "quarantine")
-        .groupBy(*key)
-        .agg(F.expr(f"max_by(struct(line_id, state_code, {', '.join(CONTENT)}), line_id) AS latest"))
-        .select(*key, "latest.*", period_of("read_date").alias("period"))
-    )
+    records = materialize(latest_station_days(lines))
     within = in_periods_of(records)
     if warehouse.has(WINNING_LINES):
         standing = warehouse.read(WINNING_LINES, within).selectExpr(*key, "line_id AS standing_id")
         challengers = records.join(standing, key, "left")
         records = materialize(challengers.where("standing_id IS NULL OR line_id > standing_id"))
-    days = records.select(*key)
+    records, days = decode_groups(records), records.select(*key)
     malformed = check_lines(lines).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
     return [
         Merge(HOURLY, ingest_hourly(records), days, within),

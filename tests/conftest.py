@@ -15,8 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",

@@ -82,11 +82,12 @@ def test_a_later_file_corrects_an_earlier_one_in_the_stream(run, tmp_path):
 def test_archives_are_read_from_nested_folders(run, tmp_path):
     root, deliveries = tmp_path / "warehouse", tmp_path / "deliveries"
     sound = compress(tar({"gauge": record_line()}))
-    for folder, content in {"first/01": sound, "again": sound, "failed": b"timed out"}.items():
+    for folder, content in {"first/01": sound, "again": sound, "failed": b"timed out", "a + b ": b""}.items():
         (deliveries / folder).mkdir(parents=True)
         (deliveries / folder / "3240_01_1999-1999.tar.Z").write_bytes(content)
     assert tuples(run("inventory", deliveries).where("copies > 0"), "year", "copies") == [(1999, 3)]
-    assert tuples(run("unpack", root, deliveries), "right(folder, 6)", "reason") == [("failed", "not_compressed")]
+    unreadable = tuples(run("unpack", root, deliveries), "right(folder, 6)", "reason")
+    assert unreadable == [("a + b ", "empty"), ("failed", "not_compressed")]
     assert tuples(run("load-archives", root, deliveries), "day_rows") == [(1,)]
 
 

@@ -79,6 +79,13 @@ def test_a_second_writer_to_the_same_table_is_refused(spark, warehouse, monkeypa
     assert (warehouse.read(HOURLY).count(), warehouse.read(DAILY).count()) == (1, 2)
 
 
+def test_a_batch_whose_files_were_all_rewritten_is_let_go(spark, warehouse):
+    for _ in range(3):
+        correct(spark, warehouse)
+    assert tuples(warehouse.read(DAILY)) == [CORRECTED]
+    assert len(warehouse.unused_folders()) == 2
+
+
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
     for row in DAYS:
         warehouse.commit(Append(DAILY, frame(spark, DAILY, [row])))
