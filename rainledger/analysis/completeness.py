@@ -9,6 +9,7 @@ from rainledger.functions import flags
 from rainledger.functions.calendar import date_and_hour, month_number, year_of
 from rainledger.operators.coverage import missing_spans, monthly_coverage
 from rainledger.operators.sequences import merge_runs, with_previous
+from rainledger.operators.skew import never_broadcast
 from rainledger.operators.totals import months_after_repair
 from rainledger.schemas import MONTH_KEY
 
@@ -77,7 +78,7 @@ def month_completeness_matrix(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     )
     return (
         monthly_coverage(hourly)
-        .join(hours, key)
+        .join(never_broadcast(hours), key)
         .join(months_after_repair(hourly, daily), key, "full")
         .groupBy(
             year_of().alias("year"),

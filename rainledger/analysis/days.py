@@ -132,8 +132,9 @@ def rolling_rain_totals(daily: DataFrame) -> DataFrame:
 def yearly_rain_indices(daily: DataFrame) -> DataFrame:
     """Indices of rain frequency and extremes for every station-year with twelve clean months."""
     five_days = " + ".join(f"days[i + {offset}]" for offset in range(5))
+    # With the join's null filter stated for both of its sides, they share one scan and shuffle.
     years = (
-        clean_month_days(daily)
+        clean_month_days(daily.where("station IS NOT NULL"))
         .groupBy("station", year_of().alias("year"))
         .agg(F.expr("sort_array(collect_list(struct(period, amounts))) AS months"))
         .where("size(months) = 12")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.geo import EARTH_RADIUS_KM, distance_km, inverse_square_weight
+from rainledger.operators.skew import fan_out, never_broadcast
 
 # Row 0 touches the south pole and column 0 starts at longitude -180.
 GRID_ROWS, GRID_COLUMNS = 360, 720
@@ -43,15 +44,10 @@ def cells_near(sites: DataFrame, radius_km: float) -> DataFrame:
 
 def gridded_monthly_rain(totals: DataFrame, sites: DataFrame, radius_km: float = 50) -> DataFrame:
     """The inverse-square-distance mean of the monthly totals within the radius of each cell."""
-    reach = (
-        cells_near(sites, radius_km)
-        .withColumn("weight", inverse_square_weight())
-        .groupBy("station")
-        .agg(F.expr("collect_list(struct(grid_row, grid_col, weight)) AS cells"))
-    )
+    reach = cells_near(sites, radius_km).withColumn("weight", inverse_square_weight())
     return (
-        totals.join(reach, "station")
-        .selectExpr("period", "amount", "inline(cells)")
+        fan_out(totals, "station")
+        .join(never_broadcast(reach), "station")
         .groupBy("grid_row", "grid_col", "period")
         .agg(F.expr("int(count(*)) AS stations"), F.expr("sum(weight * amount) / sum(weight) AS amount"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions import flags
@@ -16,7 +16,7 @@ from rainledger.functions.calendar import (
     season_of,
 )
 from rainledger.operators.sequences import with_previous
-from rainledger.operators.skew import broadcast_if_small
+from rainledger.operators.skew import broadcast_if_small, fan_out
 from rainledger.schemas import MONTH_KEY
 
 
@@ -24,57 +24,30 @@ def dense_hourly_days(hourly: DataFrame) -> DataFrame:
     """Every day of every reported month, with 24 ``amounts``: 0 if dry, null if not known.
 
     An hour is not known if it lies in a span, which here also starts at a carried accumulation and
-    runs to the month's end if unclosed, or if its own row is flagged or has no measurement. Each
-    row speaks for the hours up to the next one, and marks the unknown ones in a bit mask per day.
+    runs to the month's end if unclosed, or if its own row is flagged or has no measurement. Only
+    the sparse rows are shuffled, at most 744 to a month; each then fills the hours up to the next.
     """
-    in_order = Window.partitionBy(*MONTH_KEY).orderBy("at")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = F.when(flags.flag_in("flag1", flags.SPAN_FLAGS), ~flags.flag_in("flag1", flags.CLOSERS))
-    rows = hourly.select(
-        *MONTH_KEY,
+    row = F.struct(
         F.expr("(dayofmonth(read_date) - 1) * 24 + int(read_hour div 100) - 1 AS at"),
         F.when(flags.has_amount() & ~flags.is_flagged_hour(), F.col("amount")).alias("amount"),
-        opens.alias("opens"),
-    ).withColumns(
-        {
-            "in_span": F.last("opens", ignorenulls=True).over(so_far),
-            "before": F.lag("at").over(in_order),
-            "next": F.coalesce(F.lead("at").over(in_order), days_in() * 24),
-        }
-    )
-    by_day = rows.selectExpr(
-        *MONTH_KEY,
-        "at",
-        "if(in_span, NULL, amount) AS amount",
-        "CASE WHEN in_span THEN next WHEN amount IS NULL THEN at + 1 ELSE at END AS unknown_until",
-        "explode(sequence(if(before IS NULL, 0, at div 24), (next - 1) div 24)) AS day",
-    )
-
-    def bits_before(hour: str) -> str:
-        return f"shiftleft(1, int(least(greatest({hour} - day * 24, 0), 24)))"
-
-    amounts = ", ".join(
-        f"if(getbit(bit_or(unknown), {h}) = 0, coalesce(max(if(hour = {h}, amount, 0)), 0), NULL)"
-        for h in range(24)
+        F.when(flags.flag_in("flag1", flags.SPAN_FLAGS), ~flags.flag_in("flag1", flags.CLOSERS)).alias("opens"),
     )
+    in_span = "try_element_at(filter(bounds, bound -> bound.at <= r.at), -1).opens"
+    gap = "coalesce(get(rows, i + 1).at, days * 24) - r.at - 1"
+    up_to_next = f"if({in_span}, array_repeat(NULL, {gap} + 1), array(r.amount) || array_repeat(0, {gap}))"
+    whole_month = f"array_repeat(0, rows[0].at) || flatten(transform(rows, (r, i) -> {up_to_next}))"
     return (
-        by_day.selectExpr(
+        fan_out(hourly.select(*MONTH_KEY, row.alias("row")), *MONTH_KEY)
+        .groupBy(*MONTH_KEY)
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .withColumns({"days": days_in(), "bounds": F.expr("filter(rows, r -> r.opens IS NOT NULL)")})
+        .select("station", "days", first_day().alias("day_one"), F.expr(whole_month).alias("hours"))
+        .selectExpr("*", "explode(sequence(0, days - 1)) AS day")
+        .selectExpr("station", "day_one + day AS read_date", "slice(hours, day * 24 + 1, 24) AS amounts")
+        .selectExpr(
             "*",
-            "at - day * 24 AS hour",
-            f"{bits_before('unknown_until')} - {bits_before('at')} AS unknown",
-        )
-        .groupBy(*MONTH_KEY, "day")
-        .agg(
-            F.expr(f"array({amounts}) AS amounts"),
-            F.expr("24 - bit_count(bit_or(unknown)) AS known_hours"),
-            F.expr("coalesce(sum(if(hour BETWEEN 0 AND 23, amount, 0)), 0) AS known_amount"),
-        )
-        .select(
-            "station",
-            F.date_add(first_day(), F.col("day").cast("int")).alias("read_date"),
-            "amounts",
-            "known_hours",
-            "known_amount",
+            f"{' + '.join(f'int(amounts[{h}] IS NOT NULL)' for h in range(24))} AS known_hours",
+            f"{' + '.join(f'coalesce(amounts[{h}], 0L)' for h in range(24))} AS known_amount",
         )
     )
 

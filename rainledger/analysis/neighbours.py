@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.analysis.series import clean_month_days
 from rainledger.functions.calendar import first_day, month_number, period_of_month_number
 from rainledger.functions.geo import inverse_square_weight
-from rainledger.operators.skew import fan_out
+from rainledger.operators.skew import fan_out, never_broadcast
 from rainledger.operators.spatial import gauge_sites, nearest_sites, site_pairs
 from rainledger.schemas import MONTH_KEY
 from rainledger.scratch import materialize
@@ -22,6 +22,12 @@ def nearest_stations(
     return nearest_sites(sites, sites, count, radius_km)
 
 
+def neighbour_months(links: DataFrame, months: DataFrame) -> DataFrame:
+    """Each link (station, neighbour) with every monthly row of the neighbour."""
+    theirs = never_broadcast(months.withColumnRenamed("station", "neighbour"))
+    return fan_out(links, "neighbour").join(theirs, "neighbour").repartition(*MONTH_KEY)
+
+
 def neighbour_check(
     daily: DataFrame, neighbours: DataFrame, very_wet: int = 100, clearly_wet: int = 25
 ) -> DataFrame:
@@ -29,15 +35,15 @@ def neighbour_check(
 
     Witnesses are the ``neighbours`` whose month is clean too. It takes two to judge a day.
     """
-    months = clean_month_days(daily)
+    months = materialize(clean_month_days(daily))
     witnesses = (
-        neighbours.join(months.withColumnRenamed("station", "neighbour"), "neighbour")
+        neighbour_months(neighbours, months)
         .groupBy(*MONTH_KEY)
         .agg(F.collect_list("amounts").alias("accounts"))
         .where("size(accounts) >= 2")
     )
     return (
-        months.join(witnesses, list(MONTH_KEY))
+        months.join(never_broadcast(witnesses), list(MONTH_KEY))
         .selectExpr("*", "posexplode(amounts) AS (day, amount)")
         # The first witness rules out nearly every day before the others are looked at.
         .where(f"amount >= {very_wet} OR (amount = 0 AND accounts[0][day] >= {clearly_wet})")
@@ -82,8 +88,8 @@ def neighbour_correlation(daily: DataFrame, history: DataFrame, radius_km: float
     pairs = site_pairs(materialize(gauge_sites(history, daily)), radius_km)
     return (
         fan_out(pairs, "station_a")
-        .join(a, "station_a")
-        .join(b, ["station_b", "period"])
+        .join(never_broadcast(a), "station_a")
+        .join(never_broadcast(b), ["station_b", "period"])
         .groupBy("station_a", "station_b")
         .agg(
             F.expr("min(distance_km) AS distance_km"),
@@ -107,8 +113,7 @@ def fill_incomplete_months(daily: DataFrame, totals: DataFrame, neighbours: Data
         .select("station", period_of_month_number("number").alias("period"))
     )
     estimates = (
-        neighbours.withColumn("weight", inverse_square_weight())
-        .join(totals.withColumnRenamed("station", "neighbour"), "neighbour")
+        neighbour_months(neighbours.withColumn("weight", inverse_square_weight()), totals)
         .groupBy(*key)
         .agg(F.expr("sum(weight * amount) / sum(weight) AS estimate"), F.expr("count(*) AS donors"))
     )
@@ -120,8 +125,8 @@ def fill_incomplete_months(daily: DataFrame, totals: DataFrame, neighbours: Data
         END AS origin
     """
     return (
-        calendar.join(totals, key, "left")
-        .join(estimates, key, "left")
+        calendar.join(never_broadcast(totals), key, "left")
+        .join(never_broadcast(estimates), key, "left")
         .selectExpr(
             *key,
             origin,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import flags
 from rainledger.operators.components import connected_components, label_components
-from rainledger.operators.skew import broadcast_if_small, with_group_summary
-from rainledger.operators.spatial import gauge_sites, in_cubes, station_sites, weight_in_reach
+from rainledger.operators.skew import as_lookup, broadcast_if_small, fan_out, never_broadcast, with_group_summary
+from rainledger.operators.spatial import gauge_sites, in_cubes, surroundings
 from rainledger.scratch import materialize
 
 LINKING_IDS = ("coop_id", "ncdcstn_id", "ghcnd_id")
@@ -49,20 +49,53 @@ def gauge_clusters(history: DataFrame, daily: DataFrame, radius_km: float = 25)
     The gauges of one cube are all linked, so the graph's nodes are cubes and not gauges.
     """
     sites = materialize(gauge_sites(history, daily))
-    spots = in_cubes(sites.groupBy("lat", "lon").agg(F.count("*").alias("weight")), radius_km)
-    surroundings = materialize(
-        weight_in_reach(spots, spots, radius_km)
+    spots = materialize(
+        surroundings(sites, radius_km)
         .groupBy("lat", "lon", F.col("cube").alias("node"))
-        .agg(F.expr("sum(reached) - 1 AS links"), F.expr("collect_set(other_cube) AS cubes"))
+        .agg(F.expr("sum(sites) - 1 AS links"), F.expr("collect_set(other_cube) AS cubes"))
     )
-    edges = surroundings.selectExpr("node AS a", "explode(cubes) AS b").where("a <> b").distinct()
-    gauges = label_components(sites.join(surroundings, ["lat", "lon"]), connected_components(edges))
+    edges = spots.selectExpr("node AS a", "explode(cubes) AS b").where("a <> b").distinct()
+    gauges = label_components(sites.join(spots, ["lat", "lon"]), connected_components(edges))
     cluster = [F.min("station").alias("cluster_id"), F.count("*").alias("cluster_size")]
     return with_group_summary(gauges, ["component"], cluster, ["station"]).select(
         "station", "cluster_id", "cluster_size", "links"
     )
 
 
+def _cube_day(cube: str, day: str) -> str:
+    return f"concat({cube}, '@', {day})"
+
+
+def _links_between_cube_days(heavy_days: DataFrame, reach: DataFrame) -> DataFrame:
+    """Edges from each heavy day to the cubes in ``reach`` that have one on that day or the next.
+
+    The geometry is worked out once. Each spot and each cube packs its heavy days into one array
+    per year, and the edges are the intersections of two such arrays.
+    """
+    own = heavy_days.groupBy("lat", "lon", F.year("read_date").alias("year")).agg(
+        F.collect_set("day").alias("days")
+    )
+    # New Year's Day also belongs to the year before, whose last day it follows.
+    years = "explode(sequence(year(read_date - 1), year(read_date))) AS year"
+    theirs = (
+        heavy_days.selectExpr("cube", "day", "stack(2, lat, lon, NULL, NULL) AS (lat, lon)", years)
+        .groupBy(F.struct("cube", "lat", "lon").alias("place"), "year")
+        .agg(F.collect_set("day").alias("other_days"))
+    )
+    place = "struct(other_cube AS cube, other_lat AS lat, other_lon AS lon) AS place"
+    lagged = "stack(2, 0, other_days, 1, transform(other_days, day -> day - 1)) AS (lag, lagged)"
+    return (
+        fan_out(reach.selectExpr("*", place), "lat", "lon")
+        .join(never_broadcast(own), ["lat", "lon"])
+        .join(never_broadcast(as_lookup(theirs)), ["place", "year"])
+        .selectExpr("cube", "other_cube", "days", lagged)
+        .where("lag = 1 OR cube < other_cube")
+        .selectExpr("cube", "other_cube", "lag", "explode(array_intersect(days, lagged)) AS day")
+        .distinct()
+        .selectExpr(f"{_cube_day('cube', 'day')} AS a", f"{_cube_day('other_cube', 'day + lag')} AS b")
+    )
+
+
 def regional_rain_systems(
     daily: DataFrame, history: DataFrame, heavy: int = 50, radius_km: float = 50
 ) -> DataFrame:
@@ -70,24 +103,14 @@ def regional_rain_systems(
 
     The graph's nodes are the cubes that have a heavy day, one node for each such day.
     """
-    sites = broadcast_if_small(station_sites(history))
-    days = daily.where(flags.is_wet_day(heavy)).select("station", "read_date", "amount")
-    days = materialize(days.join(sites, "station"))
-    spots = in_cubes(days.select("read_date", "lat", "lon").distinct(), radius_km)
-    probes = spots.withColumnRenamed("read_date", "own_date").selectExpr(
-        "*", "explode(array(own_date, date_add(own_date, 1))) AS read_date"
-    )
-
-    def node(cube: str, date: str) -> str:
-        return f"concat({cube}, '@', unix_date({date}))"
-
-    edges = (
-        weight_in_reach(probes, spots.selectExpr("*", "1L AS weight"), radius_km, by=["read_date"])
-        .selectExpr(f"{node('cube', 'own_date')} AS a", f"{node('other_cube', 'read_date')} AS b")
-        .where("a <> b")
-        .distinct()
+    sites = materialize(in_cubes(gauge_sites(history, daily), radius_km).select("station", "lat", "lon", "cube"))
+    heavy_days = materialize(
+        daily.where(flags.is_wet_day(heavy))
+        .selectExpr("station", "read_date", "unix_date(read_date) AS day", "amount")
+        .join(broadcast_if_small(sites), "station")
     )
-    placed = in_cubes(days, radius_km).selectExpr("*", f"{node('cube', 'read_date')} AS node")
+    edges = _links_between_cube_days(heavy_days, surroundings(sites, radius_km))
+    placed = heavy_days.selectExpr("*", f"{_cube_day('cube', 'day')} AS node")
     return (
         label_components(placed, connected_components(edges))
         .groupBy("component", "station")

@@ -11,6 +11,7 @@ from rainledger.functions.calendar import date_and_hour
 from rainledger.operators.sequences import in_blocks
 from rainledger.operators.skew import with_group_summary
 from rainledger.schemas import HOUR_KEY, MONTH_KEY
+from rainledger.scratch import materialize
 
 # More rain than this in one hour is taken for a fault.
 SPIKE_ABOVE = 400
@@ -51,7 +52,7 @@ def copied_months(hourly: DataFrame, least_wet_hours: int = 5) -> DataFrame:
     Whole patterns are grouped, not digests of them, and months are never compared in pairs.
     """
     member = f"(dayofmonth(read_date) * 100 + read_hour div 100) * {flags.UNKNOWN_AMOUNT} + amount"
-    patterns = (
+    patterns = materialize(
         hourly.where(flags.has_amount(1))
         .groupBy(*MONTH_KEY)
         .agg(F.expr(f"sort_array(collect_list(int({member}))) AS pattern"))

@@ -1,4 +1,9 @@
-"""Fitting a row factor times a column factor to the margins of a table with holes."""
+"""Fitting a row factor times a column factor to the margins of a table with holes.
+
+This is Newton's method on the logs of the column factors, with every row rescaled to its sum
+throughout. Plain alternate rescaling would crawl where records overlap only in a long chain. The
+equations of a step are sums over rows, so blocks of rows can each supply their part.
+"""
 
 from __future__ import annotations
 
@@ -9,35 +14,71 @@ TOLERANCE = 1e-12
 MAX_STEPS = 200
 
 
-def _fit(amounts: np.ndarray) -> np.ndarray:
-    """Newton's method on the log column factors, with the rows rescaled to their sums throughout.
+def _fitted(amounts: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    weights = (amounts > 0) * np.exp(logs)
+    return weights * (amounts.sum(axis=1) / weights.sum(axis=1))[:, None]
+
+
+def _equations(amounts: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The columns' true sums, their fitted sums, and below these how strongly rows couple them."""
+    fitted = _fitted(amounts, logs)
+    coupling = (fitted / amounts.sum(axis=1, keepdims=True)).T @ fitted
+    return np.vstack([amounts.sum(axis=0), fitted.sum(axis=0), coupling])
 
-    Plain alternate rescaling crawls when records overlap only in a long chain.
-    """
-    present, rows, columns = amounts > 0, amounts.sum(axis=1), amounts.sum(axis=0)
-    logs = np.log(columns / present.sum(axis=0))
-    for _ in range(MAX_STEPS):
-        shares = present * np.exp(logs)
-        shares /= shares.sum(axis=1, keepdims=True)
-        fitted = shares * rows[:, None]
-        shortfall = columns - fitted.sum(axis=0)
-        if np.all(np.abs(shortfall) <= TOLERANCE * columns):
-            return fitted
-        # The factors are only fixed up to a constant; the slightly heavier diagonal picks one.
-        curvature = np.diag(fitted.sum(axis=0) * (1 + 1e-11)) - shares.T @ fitted
-        step = np.linalg.solve(curvature, shortfall)
-        # Damping a step by the most that it moves two factors of one row apart ensures descent.
-        highest = np.where(present, step, -np.inf).max(axis=1)
-        strain = max((highest - np.where(present, step, np.inf).min(axis=1)).max(), 1e-30)
-        logs += step * np.log1p(strain) / strain
-    raise ArithmeticError("The station and month factors did not converge.")
+
+def _step(equations: np.ndarray) -> np.ndarray | None:
+    """How to move the logs, or None once the sums are met."""
+    wanted, fitted, coupling = equations[0], equations[1], equations[2:]
+    if np.all(np.abs(wanted - fitted) <= TOLERANCE * wanted):
+        return None
+    # The factors are only fixed up to a constant; the slightly heavier diagonal picks one.
+    step = np.linalg.solve(np.diag(fitted * (1 + 1e-11) + (wanted == 0)) - coupling, wanted - fitted)
+    # Damping by how far it moves two factors apart makes every step an improvement.
+    strain = max(np.ptp(step), 1e-30)
+    return step * np.log1p(strain) / strain
+
+
+def _table(row: np.ndarray, column: np.ndarray, amount: pd.Series, columns: int) -> np.ndarray:
+    amounts = np.zeros((row.max() + 1, columns))
+    amounts[row, column] = amount
+    return amounts
 
 
 def fit_state(months: pd.DataFrame) -> pd.DataFrame:
-    """Add ``expected_amount`` to one state's positive monthly totals."""
+    """Add ``expected_amount`` to all the positive monthly totals of a state that fits in one task."""
     row, column = (pd.factorize(months[name])[0] for name in ("station", "period"))
     if column.max() > row.max():
         row, column = column, row
-    amounts = np.zeros((row.max() + 1, column.max() + 1))
-    amounts[row, column] = months["amount"]
-    return months.assign(expected_amount=_fit(amounts)[row, column])
+    logs = np.zeros(column.max() + 1)
+    amounts = _table(row, column, months["amount"], len(logs))
+    for _ in range(MAX_STEPS):
+        if (step := _step(_equations(amounts, logs))) is None:
+            return months.assign(expected_amount=_fitted(amounts, logs)[row, column])
+        logs += step
+    raise ArithmeticError("The station and month factors did not converge.")
+
+
+# The same for states that are split into blocks of stations, given their log factors by period.
+StateLogs = dict[str, pd.Series]
+
+
+def _unpack(block: pd.DataFrame, logs: StateLogs) -> tuple[np.ndarray, np.ndarray, tuple]:
+    own = logs[block["state_code"].iloc[0]]
+    cells = pd.factorize(block["station"])[0], own.index.get_indexer(block["period"])
+    return _table(*cells, block["amount"], len(own)), own.to_numpy(), cells
+
+
+def block_equations(block: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
+    amounts, own, _ = _unpack(block, logs)
+    return block[["state_code"]].head(1).assign(equations=[_equations(amounts, own).ravel()])
+
+
+def state_step(parts: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
+    periods = len(logs[parts["state_code"].iloc[0]])
+    step = _step(np.stack(parts["equations"]).sum(axis=0).reshape(-1, periods))
+    return parts[["state_code"]].head(1).assign(step=[step])
+
+
+def fit_block(block: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
+    amounts, own, cells = _unpack(block, logs)
+    return block.drop(columns="block").assign(expected_amount=_fitted(amounts, own)[cells])

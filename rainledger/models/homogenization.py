@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.analysis.neighbours import neighbour_months
 from rainledger.functions.calendar import period_of
 from rainledger.kernels import shifts
 from rainledger.operators.spatial import gauge_sites, nearest_sites
@@ -30,11 +31,8 @@ def homogenize_monthly_series(
     totals = materialize(totals)
     sites = materialize(gauge_sites(history, totals))
     slots = ", ".join(f"max(if(place = {p}, double(amount), NULL))" for p in range(1, witnesses + 1))
-    others = (
-        nearest_sites(sites, sites, witnesses, radius_km)
-        .join(totals.withColumnRenamed("station", "neighbour"), "neighbour")
-        .selectExpr(*key, "place", "amount")
-    )
+    links = nearest_sites(sites, sites, witnesses, radius_km)
+    others = neighbour_months(links, totals).selectExpr(*key, "place", "amount")
     # Place 0 is the gauge itself, and a move has no place.
     moves = history.where("coop_id IS NOT NULL AND relocation IS NOT NULL").select(
         "coop_id", period_of("begin_date"), F.lit(None), F.lit(None)

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.analysis.grids import CENTRE_LAT, CENTRE_LON, cells_near
+from rainledger.analysis.neighbours import neighbour_months
 from rainledger.functions.geo import cartesian
 from rainledger.kernels.kriging import krige
+from rainledger.operators.skew import fan_out, never_broadcast
 from rainledger.operators.spatial import in_cubes, nearest_sites
 from rainledger.scratch import materialize
 
@@ -35,10 +37,10 @@ class Variogram(NamedTuple):
 
 def empirical_variogram(totals: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Half the squared difference of neighbours' totals per unit of rain, by distance class."""
+    links = nearest_sites(sites, sites, _VARIOGRAM_NEIGHBOURS, radius_km)
     return (
-        nearest_sites(sites, sites, _VARIOGRAM_NEIGHBOURS, radius_km)
-        .join(totals, "station")
-        .join(totals.toDF("neighbour", "period", "other"), ["neighbour", "period"])
+        neighbour_months(links, totals.withColumnRenamed("amount", "other"))
+        .join(never_broadcast(totals), ["station", "period"])
         .groupBy(F.expr(f"floor(distance_km / {_LAG_KM}) AS lag"))
         .agg(
             F.expr("avg(distance_km) AS distance_km"),
@@ -86,7 +88,8 @@ def krige_monthly_rain(
     )
     target = ["grid_row", "grid_col", "period"]
     return (
-        totals.join(reach, "station")
+        fan_out(totals, "station")
+        .join(never_broadcast(reach), "station")
         .groupBy(*target, "cube")
         .agg(F.expr("array(avg(x), avg(y), avg(z), avg(amount), count(*)) AS point"))
         .groupBy(*target)

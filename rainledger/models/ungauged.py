@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rainledger.analysis.neighbours import neighbour_months
 from rainledger.analysis.series import clean_month_totals
+from rainledger.operators.skew import never_broadcast
 from rainledger.operators.spatial import nearest_sites, station_sites
 from rainledger.schemas import MONTH_KEY
 from rainledger.scratch import materialize
@@ -57,7 +59,7 @@ def _neighbour_features(
         )
     )
     return (
-        links.join(totals.selectExpr("station AS neighbour", "period", "amount"), "neighbour")
+        neighbour_months(links, totals.drop("fold"))
         .selectExpr("*", f"{_EVERY_FOLD} AS held_out")
         .where("held_out <> donor_fold")
         .groupBy(*MONTH_KEY, "held_out")
@@ -66,7 +68,7 @@ def _neighbour_features(
             F.expr("sum(gentle * amount) / sum(gentle) AS broad"),
             F.expr("sum(gentle * amount * rise) / sum(gentle) AS lift"),
         )
-        .join(totals, list(MONTH_KEY))
+        .join(never_broadcast(totals), list(MONTH_KEY))
     )
 
 
@@ -116,7 +118,7 @@ def estimate_ungauged_totals(
         .selectExpr(*MONTH_KEY, f"greatest({blend}, 0) AS local")
     )
     return (
-        totals.join(local, list(MONTH_KEY), "left")
+        totals.join(never_broadcast(local), list(MONTH_KEY), "left")
         .join(_network_means(totals), ["fold", "period"])
         .selectExpr(*MONTH_KEY, "fold", "amount", "coalesce(local, network, 0) AS estimate")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.kernels.contraction import contract_edges
+from rainledger.operators.skew import never_broadcast
 from rainledger.scratch import materialize
 
 
@@ -44,6 +45,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def label_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add the ``component`` of each row's ``node``. A node on no edge is a component of its own."""
-    return rows.join(components, "node", "left").withColumn(
+    return rows.join(never_broadcast(components), "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

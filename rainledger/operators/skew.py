@@ -65,10 +65,19 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the facts.
+
+    Spark estimates sizes from files, and readings compress to a few bytes each, so it might
+    otherwise take millions of rows for a small table.
+    """
+    return rows.hint("merge")
+
+
 def broadcast_if_small(narrow: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Count a table of a few short columns, and mark it for broadcast only if it is small.
 
     Spark would learn an aggregate's size by itself, but only after it has begun to shuffle the
     facts on the other side of the join. A larger table is joined by shuffle as usual.
     """
-    return F.broadcast(narrow) if narrow.count() <= max_rows else narrow
+    return F.broadcast(narrow) if narrow.count() <= max_rows else never_broadcast(narrow)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.geo import cartesian, chord_km, distance_km
 from rainledger.operators.dimensions import observed_stations
-from rainledger.operators.skew import as_lookup, per_salt, salted, salts_in_use
+from rainledger.operators.skew import as_lookup, fan_out, never_broadcast, per_salt, salted, salts_in_use
 
 _AXES = "xyz"
 # Three cube indices share one 64-bit number, which holds for cubes down to this side.
@@ -136,34 +136,32 @@ def in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
     return points.withColumns(cartesian()).selectExpr("*", _cube(f"{side}D", "cube"))
 
 
-def _cubes_in_reach(
-    probes: DataFrame, members: DataFrame, radius_km: float, by: list[str], *measures: Column
-) -> DataFrame:
-    """Each probe with every ``other_cube`` that may hold a member within the radius of it."""
+def _cubes_in_reach(points: DataFrame, radius_km: float, *measures: Column) -> DataFrame:
+    """Each point with every ``other_cube`` that may hold a point within the radius of it."""
     reach = chord_km(radius_km)
     margin, side = f"{reach + _ROUNDING_KM}D", f"{3 * reach}D"
-    cubes = members.groupBy(*by, F.col("cube").alias("other_cube")).agg(
-        salts_in_use(), *_box(), *measures
-    )
+    cubes = _salted(points).groupBy(F.col("cube").alias("other_cube")).agg(salts_in_use(), *_box(), *measures)
     cubes = _cubes_between(cubes, f"low_{{0}} - {margin}", f"high_{{0}} + {margin}", side, "area")
     return (
-        probes.selectExpr("*", _cube(side, "area"))
-        .join(cubes, [*by, "area"])
+        points.selectExpr("*", _cube(side, "area"))
+        .join(cubes, "area")
         .where(f"{_TO_BOX} <= {margin}")
         .selectExpr("*", f"{_ACROSS_BOX} < {reach - _ROUNDING_KM}D AS wholly_in_reach")
     )
 
 
-def _members_in_reach(
-    cubes: DataFrame, members: DataFrame, radius_km: float, by: list[str], *kept: str
-) -> DataFrame:
-    """Open the cubes and measure. A crowded cube's members are salted over many tasks."""
-    others = members.selectExpr(
-        *by, "cube AS other_cube", "salt", "lat AS other_lat", "lon AS other_lon", *kept
+def _salted(points: DataFrame) -> DataFrame:
+    return salted(points, *points.columns, salts=_TASKS_PER_CUBE)
+
+
+def _points_in_reach(cubes: DataFrame, points: DataFrame, radius_km: float, kept: str) -> DataFrame:
+    """Open the cubes and measure. A crowded cube's points are salted over many tasks."""
+    others = _salted(points).selectExpr(
+        "cube AS other_cube", "salt", "lat AS other_lat", "lon AS other_lon", kept
     )
     return (
-        per_salt(cubes)
-        .join(others, [*by, "other_cube", "salt"])
+        fan_out(per_salt(cubes), "other_cube", "salt")
+        .join(never_broadcast(others), ["other_cube", "salt"])
         .withColumn("distance_km", distance_km("lat", "lon", "other_lat", "other_lon"))
         .where(f"distance_km <= {radius_km}D")
     )
@@ -171,30 +169,24 @@ def _members_in_reach(
 
 def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
     """Every two stations within the radius, once: station_a < station_b, and ``distance_km``."""
-    placed = in_cubes(sites, radius_km)
-    members = salted(placed, "station", salts=_TASKS_PER_CUBE)
-    cubes = _cubes_in_reach(placed, members, radius_km, [])
+    points = in_cubes(sites, radius_km)
     return (
-        _members_in_reach(cubes, members, radius_km, [], "station AS station_b")
+        _points_in_reach(_cubes_in_reach(points, radius_km), points, radius_km, "station AS station_b")
         .where("station < station_b")
         .selectExpr("station AS station_a", "station_b", "distance_km")
     )
 
 
-def weight_in_reach(
-    probes: DataFrame, members: DataFrame, radius_km: float, by: Sequence[str] = ()
-) -> DataFrame:
-    """Rows of a probe, an ``other_cube`` and a ``reached`` weight, instead of pairs of points.
+def surroundings(sites: DataFrame, radius_km: float) -> DataFrame:
+    """What lies within the radius of each distinct spot (lat, lon, cube), the spot itself included.
 
-    Both inputs come from :func:`in_cubes`, and members have a ``weight``. Per probe and cube the
-    rows add up to the weight of that cube's members within the radius. Only cubes that the edge of
-    the radius cuts through are opened.
+    A row names an ``other_cube`` and counts the ``sites`` reached. Where the whole cube is in reach,
+    that one row stands for all of it, and ``other_lat`` and ``other_lon`` are null. Only cubes that
+    the edge of the radius cuts through are listed spot by spot.
     """
-    by = list(by)
-    members = salted(members, "lat", "lon", salts=_TASKS_PER_CUBE)
-    cubes = _cubes_in_reach(probes, members, radius_km, by, F.sum("weight").alias("cube_weight"))
-    whole = cubes.where("wholly_in_reach").withColumnRenamed("cube_weight", "reached")
-    cut = cubes.where("NOT wholly_in_reach")
-    partly = _members_in_reach(cut, members, radius_km, by, "weight AS reached")
-    columns = [*probes.columns, "other_cube", "reached"]
-    return whole.selectExpr(*columns).union(partly.selectExpr(*columns))
+    spots = in_cubes(sites.groupBy("lat", "lon").count(), radius_km)
+    cubes = _cubes_in_reach(spots, radius_km, F.sum("count").alias("in_cube"))
+    cut = _points_in_reach(cubes.where("NOT wholly_in_reach"), spots, radius_km, "count AS sites")
+    link = "lat", "lon", "cube", "other_cube"
+    whole = cubes.where("wholly_in_reach").selectExpr(*link, "NULL", "NULL", "in_cube")
+    return cut.selectExpr(*link, "other_lat", "other_lon", "sites").union(whole)

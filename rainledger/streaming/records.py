@@ -13,6 +13,7 @@ from rainledger.operators.records import (
     ingest_hourly,
     latest_station_days,
 )
+from rainledger.operators.skew import never_broadcast
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
 from rainledger.sources.landing import IDS_PER_FILE, number_lines
@@ -35,7 +36,7 @@ def update_facts(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
     within = in_periods_of(records)
     if warehouse.has(WINNING_LINES):
         standing = warehouse.read(WINNING_LINES, within).selectExpr(*key, "line_id AS standing_id")
-        challengers = records.join(standing, key, "left")
+        challengers = records.join(never_broadcast(standing), key, "left")
         records = materialize(challengers.where("standing_id IS NULL OR line_id > standing_id"))
     records, days = decode_groups(records), records.select(*key)
     malformed = check_lines(lines).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
@@ -65,8 +66,8 @@ def current_days(warehouse: Warehouse) -> DataFrame:
     )
     return (
         warehouse.read(DAILY)
-        .join(warehouse.read(WINNING_LINES), key, "left")
-        .join(hours, key, "left")
+        .join(never_broadcast(warehouse.read(WINNING_LINES)), key, "left")
+        .join(never_broadcast(hours), key, "left")
         .select(*key, "line_id", "units", "amount", "flag1", "flag2", "hour_rows", "hour_amount")
         .fillna(0, ["hour_rows", "hour_amount"])
     )

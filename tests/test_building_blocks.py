@@ -83,6 +83,5 @@ def test_radius_searches_match_a_comparison_of_all(spark, crowded_sites, radius)
     pairs = [(a, b) for a, b in candidates if distance(crowded_sites[a], crowded_sites[b]) <= radius]
     sites = site_table(spark, crowded_sites)
     assert tuples(spatial.site_pairs(sites, radius), "station_a", "station_b") == pairs
-    points = spatial.in_cubes(sites.selectExpr("*", "1 AS weight"), radius)
-    counted = spatial.weight_in_reach(points, points, radius).groupBy("station").sum("reached")
+    counted = sites.join(spatial.surroundings(sites, radius), ["lat", "lon"]).groupBy("station").sum("sites")
     assert dict(tuples(counted)) == Counter(itertools.chain(crowded_sites, *pairs))

@@ -14,6 +14,7 @@ from rainledger.functions import special
 from rainledger.kernels.margins import fit_state
 from rainledger.models import (
     anomaly_modes,
+    effects,
     frequency,
     gauge_faults,
     homogenization,
@@ -175,8 +176,9 @@ def assert_is_product_with_the_right_margins(state: pd.DataFrame) -> None:
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-8)
 
 
-def test_station_and_month_effects_keep_all_margins(spark, tables):
-    fitted = modelling.station_and_month_effects(spark, tables)
+@pytest.mark.parametrize("months_per_task", [effects.MONTHS_PER_TASK, 150])
+def test_station_and_month_effects_keep_all_margins(spark, tables, months_per_task):
+    fitted = effects.station_and_month_effects(read_table(spark, tables, DAILY), months_per_task)
     months = "SELECT station, period, station[:2] AS state_code, amount FROM clean_months WHERE amount > 0"
     assert_matches_sql(fitted.drop("expected_amount", "ratio"), sql.statement(sql.CLEAN_MONTHS, months), tables)
     for _, state in fitted.toPandas().groupby("state_code"):
