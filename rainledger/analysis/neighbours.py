@@ -33,7 +33,7 @@ def neighbour_check(
 ) -> DataFrame:
     """Days on which a gauge is very wet while all its witnesses are dry, or the other way about.
 
-    Witnesses are the ``neighbours`` whose month is clean too. It takes two to judge a day.
+    Witnesses are the ``neighbours`` whose month is clean too. A day needs at least two.
     """
     months = materialize(clean_month_days(daily))
     witnesses = (

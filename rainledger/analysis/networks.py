@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import flags
 from rainledger.operators.components import connected_components, label_components
-from rainledger.operators.skew import as_lookup, broadcast_if_small, fan_out, never_broadcast, with_group_summary
+from rainledger.operators.skew import (
+    as_lookup,
+    broadcast_if_small,
+    fan_out,
+    never_broadcast,
+    with_group_summary,
+)
 from rainledger.operators.spatial import gauge_sites, in_cubes, surroundings
 from rainledger.scratch import materialize
 
@@ -103,7 +109,7 @@ def regional_rain_systems(
 
     The graph's nodes are the cubes that have a heavy day, one node for each such day.
     """
-    sites = materialize(in_cubes(gauge_sites(history, daily), radius_km).select("station", "lat", "lon", "cube"))
+    sites = materialize(in_cubes(gauge_sites(history, daily), radius_km).drop("x", "y", "z"))
     heavy_days = materialize(
         daily.where(flags.is_wet_day(heavy))
         .selectExpr("station", "read_date", "unix_date(read_date) AS day", "amount")

@@ -28,7 +28,8 @@ def _given(logs: StateLogs, kernel: Callable) -> Callable:
 
 def _fit_in_blocks(months: DataFrame, periods: dict[str, list[str]], blocks: int) -> DataFrame:
     """One Spark job per Newton step. Only one number per state and period is carried between them."""
-    by_block = months.selectExpr("*", f"pmod(hash(station), {blocks}) AS block").groupBy("state_code", "block")
+    split = months.selectExpr("*", f"pmod(hash(station), {blocks}) AS block")
+    by_block = split.groupBy("state_code", "block")
     logs = {state: pd.Series(0.0, index=listed) for state, listed in periods.items()}
     for _ in range(MAX_STEPS):
         steps = (

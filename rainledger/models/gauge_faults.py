@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.functions import flags
 from rainledger.functions.calendar import month_number
 from rainledger.models import logistic
+from rainledger.models.logistic import log_odds
 from rainledger.schemas import MONTH_KEY
 
 FIRST_TEST_YEAR = 2011
@@ -42,8 +43,8 @@ def fault_examples(hourly: DataFrame) -> DataFrame:
         .selectExpr(
             *MONTH_KEY,
             "faulty",
-            f"{logistic.smoothed_log_odds('faults', 'months', _PRIOR_SHARE, 3)} AS lifetime",
-            f"{logistic.smoothed_log_odds('recent_faults', 'recent_months', _PRIOR_SHARE, 3)} AS last_year",
+            f"{log_odds('faults', 'months', _PRIOR_SHARE, 3)} AS lifetime",
+            f"{log_odds('recent_faults', 'recent_months', _PRIOR_SHARE, 3)} AS last_year",
             "faulty_last_month",
             "fault_ran_on",
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rainledger.scratch import materialize
 
 
-def smoothed_log_odds(hits: str, trials: str, prior: str, strength: float) -> str:
+def log_odds(hits: str, trials: str, prior: str, strength: float) -> str:
     """SQL for the log odds of a rate, pulled towards ``prior`` as if by ``strength`` more trials."""
     hits, trials = f"coalesce({hits}, 0)", f"coalesce({trials}, 0)"
     return f"ln(({hits} + {strength}D * {prior}) / ({trials} - {hits} + {strength}D * (1 - {prior})))"

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -13,6 +10,7 @@ from pyspark.sql import functions as F
 from rainledger.analysis.series import clean_month_totals
 from rainledger.functions.calendar import month_of
 from rainledger.scratch import materialize
+from rainledger.session import side_by_side
 
 
 def seasonal_profiles(daily: DataFrame) -> DataFrame:
@@ -35,12 +33,7 @@ def _best_clustering(points: DataFrame, groups: int, starts: int) -> KMeansModel
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=groups, seed=seed, maxIter=200, tol=1e-6, predictionCol="group").fit(points)
 
-    with ThreadPoolExecutor(starts) as pool:
-        fits = [
-            pool.submit(inheritable_thread_target(points.sparkSession)(fit), seed)
-            for seed in range(starts)
-        ]
-    models = [fit.result() for fit in fits]
+    models = side_by_side(points.sparkSession, fit, range(starts))
     return min(models, key=lambda model: (-len(model.clusterCenters()), model.summary.trainingCost))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rainledger.analysis.days import in_stretch, known_stretches
 from rainledger.functions.calendar import month_of
 from rainledger.models import logistic
+from rainledger.models.logistic import log_odds
 
 FIRST_TEST_YEAR = 2011
 FEATURES = ("wet_yesterday", "rain_yesterday", "wet_before", "last_month", "usual", "seasonal")
@@ -38,12 +39,12 @@ def wet_day_examples(daily: DataFrame) -> DataFrame:
                 "days_in_season": F.sum(days).over(this_season),
             }
         )
-        .withColumn("usual", F.expr(logistic.smoothed_log_odds("wet_ever", "days_ever", _PRIOR_SHARE, 60)))
+        .selectExpr("*", f"{log_odds('wet_ever', 'days_ever', _PRIOR_SHARE, 60)} AS usual")
+        .selectExpr("*", "size(array_remove(previous, 0)) AS wet_last_month")
         .selectExpr(
             "*",
-            f"{logistic.smoothed_log_odds('wet_in_season', 'days_in_season', usual_share, 60)} AS seasonal",
-            f"""{logistic.smoothed_log_odds("size(array_remove(previous, 0))", "size(previous)", usual_share, 30)}
-                AS last_month""",
+            f"{log_odds('wet_in_season', 'days_in_season', usual_share, 60)} AS seasonal",
+            f"{log_odds('wet_last_month', 'size(previous)', usual_share, 30)} AS last_month",
             "concat(previous, amounts) AS record",
             "size(previous) AS start",
         )

@@ -9,7 +9,7 @@ from rainledger.operators import archives, feed, records
 from rainledger.plans import archives as archive_jobs
 from rainledger.plans import build, corrections, summaries, tables
 from rainledger.plans import records as record_jobs
-from rainledger.queries.inputs import new_warehouse, read_tables
+from rainledger.queries.inputs import new_warehouse
 from rainledger.schemas import (
     ARCHIVE_FILES,
     DAILY,
@@ -19,20 +19,24 @@ from rainledger.schemas import (
     STATE_CODES,
     STATION_LINES,
 )
-from rainledger.sources.tables import read_table
+from rainledger.sources.tables import read_lines, read_table
 
 # The hour under which a day's total is listed beside its readings.
 TOTAL_HOUR = 2500
 
 
 def _day_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return records.ingest_day_records(read_table(spark, sf_dir, RECORD_LINES), "quarantine")
+    return records.ingest_day_records(read_lines(spark, sf_dir, RECORD_LINES), "quarantine")
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build all 15 tables from raw lines, and report each one's row count and check sum."""
-    inputs = read_tables(spark, sf_dir, RECORD_LINES, STATION_LINES, STATE_CODES)
-    return build.build_warehouse(new_warehouse(spark, sf_dir), *inputs)
+    return build.build_warehouse(
+        new_warehouse(spark, sf_dir),
+        read_lines(spark, sf_dir, RECORD_LINES),
+        read_lines(spark, sf_dir, STATION_LINES),
+        read_table(spark, sf_dir, STATE_CODES),
+    )
 
 
 def parse_day_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +66,7 @@ def ingest_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the record files into empty fact tables, and list the rows of both."""
     warehouse = new_warehouse(spark, sf_dir)
-    record_jobs.load_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES))
+    record_jobs.load_record_files(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
     hourly = warehouse.read(HOURLY).selectExpr(f"'{HOURLY.name}' AS table_name", "*")
     daily = warehouse.read(DAILY).selectExpr(
         f"'{DAILY.name}' AS table_name", f"{TOTAL_HOUR} AS read_hour", "*"
@@ -72,13 +76,13 @@ def load_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_record_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that a load would not take, with the reason."""
-    lines = read_table(spark, sf_dir, RECORD_LINES)
+    lines = read_lines(spark, sf_dir, RECORD_LINES)
     return record_jobs.quarantine_record_lines(new_warehouse(spark, sf_dir), lines).drop("line")
 
 
 def reconcile_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the record files, then compare the stored rows with a separate count, year by year."""
-    warehouse, lines = new_warehouse(spark, sf_dir), read_table(spark, sf_dir, RECORD_LINES)
+    warehouse, lines = new_warehouse(spark, sf_dir), read_lines(spark, sf_dir, RECORD_LINES)
     record_jobs.load_record_files(warehouse, lines)
     return record_jobs.reconcile_load(warehouse, lines)
 
@@ -86,13 +90,13 @@ def reconcile_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each record file to the stored facts, whole or not at all, and say what became of it."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
-    return record_jobs.append_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES))
+    return record_jobs.append_record_files(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
 
 
 def reload_station_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the delivered station-months in the stored facts, and total every station-month."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
-    return record_jobs.reload_station_months(warehouse, read_table(spark, sf_dir, RECORD_LINES))
+    return record_jobs.reload_station_months(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
 
 
 def ingest_archives(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,19 +9,19 @@ from rainledger.operators import dimensions, history
 from rainledger.plans import dimensions as jobs
 from rainledger.queries.inputs import new_warehouse, read_tables
 from rainledger.schemas import DAILY, STATE_CODES, STATION_HISTORY, STATION_LINES
-from rainledger.sources.tables import read_table
+from rainledger.sources.tables import read_lines, read_table
 
 
 def load_station_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the fixed-width history lines into 26 typed columns."""
-    lines = read_table(spark, sf_dir, STATION_LINES)
+    lines = read_lines(spark, sf_dir, STATION_LINES)
     return jobs.load_station_history(new_warehouse(spark, sf_dir), lines)
 
 
 def merge_station_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the history lines into the stored history, and say where each row came from."""
     warehouse = new_warehouse(spark, sf_dir, STATION_HISTORY)
-    return jobs.merge_station_history(warehouse, read_table(spark, sf_dir, STATION_LINES))
+    return jobs.merge_station_history(warehouse, read_lines(spark, sf_dir, STATION_LINES))
 
 
 def clean_station_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and keeping it busy."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -24,3 +28,10 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side[T, R](spark: SparkSession, job: Callable[[T], R], inputs: Sequence[T]) -> list[R]:
+    """Run independent Spark jobs at once, in the caller's job group. Waits for all, even if one fails."""
+    with ThreadPoolExecutor(max(len(inputs), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
+    return [run.result() for run in runs]

@@ -33,6 +33,11 @@ class Folder:
         """How many entries match a wildcard pattern."""
         return len(self._fs.globStatus(self._path(pattern)))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at or below this path, and their bytes."""
+        summary = self._fs.getContentSummary(self._new_path(self.uri))
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

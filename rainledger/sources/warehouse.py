@@ -18,15 +18,14 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import year_of
 from rainledger.schemas import Table
+from rainledger.session import side_by_side
 from rainledger.sources.files import Folder
 from rainledger.sources.tables import literal_table
 
@@ -37,7 +36,7 @@ _publishing = threading.Lock()
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job changed a table while this one was writing to it. Nothing was published."""
+    """Another job changed a table that this one was about to change. Nothing was published."""
 
 
 @dataclass(frozen=True)
@@ -134,6 +133,7 @@ class Warehouse:
         self._tables: dict[str, Contents] = {}
         self._definitions: dict[str, dict] = {}
         self._marks: dict[str, object] = {}
+        self._last_read: dict[str, Contents | None] = {}
         if published := self._manifests.names():
             self._load(int(published[-1].removesuffix(".json")))
 
@@ -167,7 +167,8 @@ class Warehouse:
         For tables stored by year, ``where`` may also use a ``year`` column to skip folders.
         """
         self._refresh()
-        rows = self._scan(table, self._tables.get(table.name, Contents()))
+        contents = self._last_read[table.name] = self._tables.get(table.name)
+        rows = self._scan(table, contents or Contents())
         return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
     def adopt(self, datasets: dict[Table, str]) -> None:
@@ -177,23 +178,20 @@ class Warehouse:
         self._publish(self._tables, contents, {})
 
     def commit(self, *changes: Change, marks: dict[str, object] | None = None) -> None:
-        """Write the changes side by side, then publish them and the marks in one step."""
+        """Write the changes side by side, then publish them and the marks in one step.
+
+        It is refused if another job has changed one of these tables since it was last read here.
+        """
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
-            raise ValueError(f"One change per table and commit, please: {names}")
+            raise ValueError(f"A commit takes one change per table, but got {names}")
         self._refresh()
-        before = self._tables
-        with ThreadPoolExecutor(max(len(changes), 1)) as pool:
-            writes = [
-                pool.submit(
-                    inheritable_thread_target(self.spark)(self._stage),
-                    change,
-                    before.get(change.table.name, Contents()),
-                )
-                for change in changes
-            ]
-        staged = {change.table: write.result() for change, write in zip(changes, writes)}
-        self._publish(before, staged, marks or {})
+        before, self._last_read = self._tables | self._last_read, {}
+
+        def stage(change: Change) -> tuple[Table, Contents]:
+            return change.table, self._stage(change, before.get(change.table.name) or Contents())
+
+        self._publish(before, dict(side_by_side(self.spark, stage, changes)), marks or {})
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many small commits have scattered."""
@@ -275,7 +273,7 @@ class Warehouse:
             self._load(self._version + 1)
 
     def _publish(
-        self, before: dict[str, Contents], staged: dict[Table, Contents], marks: dict[str, object]
+        self, before: dict[str, Contents | None], staged: dict[Table, Contents], marks: dict[str, object]
     ) -> None:
         changed = {table.name: contents for table, contents in staged.items()}
         with _publishing:

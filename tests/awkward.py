@@ -189,7 +189,7 @@ def _station_lines(rng: random.Random, stations: list[str]) -> list[tuple]:
             coop_id=rng.choice(["", "330001", *stations[:6]]),
             name_pr_sh=rng.choice(["Ñandú  Creek", "🌧 Hill"]),
             hpd_id="0" * rng.randrange(21),
-            **{name: rng.choice(numbers) for name in ("elev_ground", "elev_barom", "lat", "lon", "utc_offset")},
+            **{f.name: rng.choice(numbers) for f in schemas.HISTORY_LAYOUT if f.type == "double"},
         )
         lines += [rng.choice([line, line.rstrip() + "\r", line[:1301], line + "extra"])] * rng.choice([1, 2])
     return list(enumerate(lines))
@@ -200,8 +200,9 @@ def _feed(rng: random.Random, stations: list[str]) -> list[tuple]:
     for station in stations[1:5] * 3:
         for start in (dt.date(2011, 12, 1), dt.date(2012, 1, 1), dt.date(2012, 2, 1), dt.date(2012, 10, 1)):
             readings += _month(rng, station, start, dirt=0.6)
-    readings += [builders.hour(n, 30, station="070001", start=dt.date(2011, 12, 1)) for n in range(1, 1600, 5)]
-    readings += [builders.hour(n, 0, station="070001", start=dt.date(2011, 12, 1)) for n in (6, 741, 1201)]
+    long_storm = {"station": "070001", "start": dt.date(2011, 12, 1)}
+    readings += [builders.hour(n, 30, **long_storm) for n in range(1, 1600, 5)]
+    readings += [builders.hour(n, 0, **long_storm) for n in (6, 741, 1201)]
     rng.shuffle(readings)
     tick = dt.timedelta(microseconds=1)
     rows = []

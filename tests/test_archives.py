@@ -46,7 +46,8 @@ def test_only_resent_bytes_count_once(spark):
     first, second = compress(tar({"m": "first"})), compress(tar({"m": "second"}))
     sent = [(name(2000), first), (name(2000), first), (name(2000), second), (name(2001), first)]
     files = landed(spark, *sent, (name(2002) + ".tmp", first), (name(2002).lower(), first))
-    assert tuples(ingest_archives(files).lines, "archive_id", "line") == [(0, "first"), (2, "second"), (3, "first")]
+    lines = ingest_archives(files).lines
+    assert tuples(lines, "archive_id", "line") == [(0, "first"), (2, "second"), (3, "first")]
 
 
 def test_a_broken_archive_gives_a_reason_and_no_lines(spark):
@@ -62,7 +63,8 @@ def test_a_broken_archive_gives_a_reason_and_no_lines(spark):
         compress(whole)[:2500]: "broken_off",
     }
     without_end_marker = compress(whole[:1024])
-    unpacked = ingest_archives(landed(spark, *((name(2000), content) for content in [*cases, without_end_marker])))
+    files = [(name(2000), content) for content in [*cases, without_end_marker]]
+    unpacked = ingest_archives(landed(spark, *files))
     assert tuples(unpacked.unreadable, "archive_id", "reason") == list(enumerate(cases.values()))
     assert tuples(unpacked.lines, "archive_id", "line") == [(len(cases), "kept")]
 

@@ -55,7 +55,8 @@ def distance(a: tuple, b: tuple) -> float:
 def crowded_sites() -> dict[str, tuple]:
     """Clumps of every density, from one spot to 200 km, at a pole and on longitude 180."""
     rng, places = random.Random(3), []
-    for (lat, lon), width in itertools.product([(89.9, 0), (0, 180), (-40, 126)], [0, 1e-5, 1e-3, 0.1, 0.5, 2]):
+    centres, widths = [(89.9, 0), (0, 180), (-40, 126)], [0, 1e-5, 1e-3, 0.1, 0.5, 2]
+    for (lat, lon), width in itertools.product(centres, widths):
         for _ in range(25):
             turned = (lon + rng.uniform(-width, width) + 180) % 360 - 180
             places.append((min(lat + rng.uniform(-width, width), 90.0), turned))
@@ -70,9 +71,9 @@ def site_table(spark, sites: dict[str, tuple]):
 def test_nearest_sites_match_a_comparison_of_all(spark, crowded_sites):
     expected = []
     for station, place in crowded_sites.items():
-        reach = ((distance(place, there), other) for other, there in crowded_sites.items() if other != station)
-        nearest = sorted((round(km * 1000), other) for km, other in reach if km <= 100)[:5]
-        expected += [(station, rank, other) for rank, (_, other) in enumerate(nearest, start=1)]
+        reach = ((distance(place, there), other) for other, there in crowded_sites.items())
+        nearest = sorted((round(km * 1000), other) for km, other in reach if km <= 100 and other != station)
+        expected += [(station, rank, other) for rank, (_, other) in enumerate(nearest[:5], start=1)]
     sites = site_table(spark, crowded_sites)
     assert tuples(spatial.nearest_sites(sites, sites, 5, 100), "station", "place", "neighbour") == expected
 

@@ -56,7 +56,8 @@ def numbered(cases) -> dict:
 
 def test_coverage_cases(spark):
     cases = numbered(MONTHS)
-    hourly = frame(spark, HOURLY, [row for s, text in cases.items() for row in flagged_hours(text, station=s)])
+    rows = [row for station, text in cases.items() for row in flagged_hours(text, station=station)]
+    hourly = frame(spark, HOURLY, rows)
     anomalies = coverage.flag_sequence_anomalies(hourly).collect()
     assert MONTHS == {
         cases[row.station]: (
@@ -78,7 +79,8 @@ def test_a_span_does_not_carry_into_the_next_month(spark):
 
 def test_february_follows_the_real_calendar(spark):
     hourly = frame(spark, HOURLY, [hour(1, start=dt.date(year, 2, 1)) for year in (1900, 2000)])
-    assert tuples(coverage.monthly_coverage(hourly), "period", "hours") == [("1900-02", 672), ("2000-02", 696)]
+    months = coverage.monthly_coverage(hourly)
+    assert tuples(months, "period", "hours") == [("1900-02", 672), ("2000-02", 696)]
 
 
 def missing_by_definition(flags: dict[int, tuple]) -> int:
@@ -111,7 +113,8 @@ def test_missing_hours_match_the_definition(spark, months, partitions):
 
 def test_repair_cases(spark):
     cases = numbered(DAYS)
-    hourly = frame(spark, HOURLY, [r for s, (text, _) in cases.items() for r in flagged_hours(text, station=s)])
+    rows = [row for station, (text, _) in cases.items() for row in flagged_hours(text, station=station)]
+    hourly = frame(spark, HOURLY, rows)
     daily = frame(spark, DAILY, [day(NEW_YEAR, flag1=flag, station=s) for s, (_, flag) in cases.items()])
     reasons = tuples(repair.flag_mismatches(hourly, daily), "station", "flag")
     assert list(DAYS.values()) == [
@@ -131,7 +134,8 @@ def test_repair_is_idempotent_and_totals_agree_with_it(spark, awkward_tables):
 
 def test_months_with_complete_hours_have_full_coverage(spark, awkward_tables):
     hourly = read_table(spark, awkward_tables, HOURLY)
-    complete = totals.complete_months_hourly(hourly).join(coverage.monthly_coverage(hourly), ["station", "period"])
+    covered = coverage.monthly_coverage(hourly)
+    complete = totals.complete_months_hourly(hourly).join(covered, ["station", "period"])
     assert tuples(complete.select("cov_flag").distinct()) == [("F",)]
 
 

@@ -51,7 +51,8 @@ def test_calendar_ranges(warehouse):
 def test_states_keep_leading_zeros_and_refuse_repeats(spark, warehouse):
     states = standard_states(spark)
     stored = tuples(dimensions.store_states(warehouse, states))
-    assert (len(stored), stored[0], stored[-1]) == (53, ("01", "AL", "Alabama"), ("91", "XX", "Pacific Islands"))
+    assert len(stored) == 53
+    assert (stored[0], stored[-1]) == (("01", "AL", "Alabama"), ("91", "XX", "Pacific Islands"))
     with pytest.raises(ConstraintViolation):
         dimensions.store_states(warehouse, states.union(states))
 

@@ -107,7 +107,8 @@ def test_repair_stores_its_evidence_as_it_was_before(spark, warehouse):
     hourly = frame(spark, HOURLY, flagged_hours("A/Q@1 [@25"))
     warehouse.commit(Replace(HOURLY, hourly), Replace(DAILY, frame(spark, DAILY, [day(NEW_YEAR)])))
     assert tuples(summaries.repair_daily_table(warehouse)) == [day(NEW_YEAR, flag1="P")]
-    assert tuples(warehouse.read(schemas.MISMATCH_DAYS), "day(read_date)", "flag") == [(1, "F"), (1, "O"), (2, "F")]
+    mismatches = warehouse.read(schemas.MISMATCH_DAYS)
+    assert tuples(mismatches, "day(read_date)", "flag") == [(1, "F"), (1, "O"), (2, "F")]
     evidence = schemas.DAILY_ERROR_DAYS, schemas.HOURLY_ERROR_DAYS, schemas.MARKER_DAYS
     assert [warehouse.read(table).count() for table in evidence] == [0, 2, 1]
 
@@ -129,7 +130,8 @@ def test_corrections_can_be_repeated_and_leave_totals_as_a_rebuild_would(spark,
     assert not corrections.refresh_monthly_totals(warehouse, feed).isEmpty()
     merged = tuples(corrections.upsert_hourly_corrections(warehouse, feed).drop("outcome"))
     set_aside = tuples(warehouse.read(schemas.FEED_QUARANTINE))
-    assert tuples(corrections.upsert_hourly_corrections(warehouse, feed)) == [(*r, "unchanged") for r in merged]
+    again = corrections.upsert_hourly_corrections(warehouse, feed)
+    assert tuples(again) == [(*row, "unchanged") for row in merged]
     assert tuples(warehouse.read(schemas.FEED_QUARANTINE)) == set_aside != []
     assert corrections.refresh_monthly_totals(warehouse, feed).isEmpty()
     rebuilt = complete_months_hourly(warehouse.read(HOURLY))

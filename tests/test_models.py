@@ -31,6 +31,7 @@ from tests.builders import day, frame, hour, tuples, version
 from tests.comparison import assert_matches_sql, duckdb_over
 
 TOTALS = "station string, period string, amount bigint"
+SITES = "station string, lat double, lon double"
 
 
 @pytest.fixture(params=["sample", "awkward_tables"])
@@ -86,7 +87,8 @@ def test_fault_risks_rank_faulty_months_first(spark, sample):
 
 def test_features_never_look_at_the_present_or_the_future(spark, sample):
     daily, hourly = read_table(spark, sample, DAILY), read_table(spark, sample, HOURLY)
-    dried = daily.withColumn("amount", F.expr("if(read_date >= '2011-06-15' AND amount IN (1, 10, 20), 0, amount)"))
+    later_showers = "read_date >= '2011-06-15' AND amount IN (1, 10, 20)"
+    dried = daily.withColumn("amount", F.expr(f"if({later_showers}, 0, amount)"))
     days = [wet_days.wet_day_examples(rows).drop("wet") for rows in (daily, dried)]
     assert days[0].exceptAll(days[1]).agg(F.min("read_date")).first()[0] > dt.date(2011, 6, 15)
     broken = hourly.withColumn("flag2", F.expr("if(period >= '2011-06', 'Q', flag2)"))
@@ -97,13 +99,14 @@ def test_features_never_look_at_the_present_or_the_future(spark, sample):
 def test_ungauged_estimates_are_accurate_without_their_own_fold(spark, sample):
     daily, history = read_table(spark, sample, DAILY), read_table(spark, sample, STATION_HISTORY)
     estimates = ungauged.estimate_ungauged_totals(daily, history)
-    months = "SELECT station, period, station[6]::INT % 5 AS fold, amount FROM clean_months JOIN sites USING (station)"
+    months = """SELECT station, period, station[6]::INT % 5 AS fold, amount
+        FROM clean_months JOIN sites USING (station)"""
     assert_matches_sql(estimates.drop("estimate"), sql.statement(sql.CLEAN_MONTHS, sql.SITES, months), sample)
     rows = estimates.toPandas().set_index(["station", "period"])
-    assert (rows.estimate - rows.amount).abs().mean() <= 0.6 * (rows.amount.median() - rows.amount).abs().mean()
-    halved = daily.withColumn(
-        "amount", F.expr("if(right(station, 1) IN ('2', '7') AND amount BETWEEN 0 AND 9999, int(amount / 2), amount)")
-    )
+    error_of_median = (rows.amount.median() - rows.amount).abs().mean()
+    assert (rows.estimate - rows.amount).abs().mean() <= 0.6 * error_of_median
+    in_fold_two = "right(station, 1) IN ('2', '7') AND amount BETWEEN 0 AND 9999"
+    halved = daily.withColumn("amount", F.expr(f"if({in_fold_two}, int(amount / 2), amount)"))
     again = ungauged.estimate_ungauged_totals(halved, history).toPandas().set_index(["station", "period"])
     moved = (again.estimate - rows.estimate).abs().groupby(rows.fold).max()
     assert (moved > 1e-6).tolist() == [True, True, False, True, True]
@@ -129,7 +132,11 @@ def test_regimes_are_tight_and_numbered_by_their_least_station(spark, sample):
 
 def test_few_distinct_profiles_each_form_a_regime(spark):
     wettest = {"000001": 7, "000002": 1, "000003": 7, "000004": None}
-    days = [day(dt.date(1999, m, 1), 9 * (m == wet), station=s) for s, wet in wettest.items() for m in range(1, 13)]
+    days = [
+        day(dt.date(1999, month, 1), 9 * (month == wet_month), station=station)
+        for station, wet_month in wettest.items()
+        for month in range(1, 13)
+    ]
     clustered = regimes.cluster_rain_regimes(frame(spark, DAILY, days))
     assert tuples(clustered, "station", "regime") == [("000001", 1), ("000002", 2), ("000003", 1)]
 
@@ -151,7 +158,8 @@ def test_gamma_fits_solve_the_likelihood_equations(spark, tables):
 @pytest.mark.parametrize("direct_months", [2000, 10])
 def test_anomaly_modes_match_a_dense_decomposition(spark, tables, direct_months, monkeypatch):
     monkeypatch.setattr(anomaly_modes, "DIRECT_MONTHS", direct_months)
-    anomalies = "SELECT station, period, amount - avg(amount) OVER (PARTITION BY station, period[6:]) FROM clean_months"
+    anomalies = """SELECT station, period, amount - avg(amount) OVER (PARTITION BY station, period[6:])
+        FROM clean_months"""
     matrix = pd.DataFrame(fetch(tables, sql.CLEAN_MONTHS, anomalies)).pivot(index=0, columns=1).fillna(0)
     vectors, values, _ = np.linalg.svd(matrix)
     rows = modelling.rain_anomaly_modes(spark, tables).orderBy("station").toPandas()
@@ -163,9 +171,10 @@ def test_anomaly_modes_match_a_dense_decomposition(spark, tables, direct_months,
 
 
 def test_modes_without_variance_are_left_out(spark):
-    days = [day(dt.date(year, 1, 1), year % 2 * n, station=f"{n:06d}") for n in (3, 4) for year in (1999, 2000)]
+    days = [day(dt.date(y, 1, 1), y % 2 * n, station=f"{n:06d}") for n in (3, 4) for y in (1999, 2000)]
     modes = anomaly_modes.rain_anomaly_modes(frame(spark, DAILY, days))
-    np.testing.assert_allclose(tuples(modes, "mode_no", "abs(loading)", "variance_share"), [(1, 0.6, 1), (1, 0.8, 1)])
+    found = tuples(modes, "mode_no", "abs(loading)", "variance_share")
+    np.testing.assert_allclose(found, [(1, 0.6, 1), (1, 0.8, 1)])
 
 
 def assert_is_product_with_the_right_margins(state: pd.DataFrame) -> None:
@@ -180,7 +189,8 @@ def assert_is_product_with_the_right_margins(state: pd.DataFrame) -> None:
 def test_station_and_month_effects_keep_all_margins(spark, tables, months_per_task):
     fitted = effects.station_and_month_effects(read_table(spark, tables, DAILY), months_per_task)
     months = "SELECT station, period, station[:2] AS state_code, amount FROM clean_months WHERE amount > 0"
-    assert_matches_sql(fitted.drop("expected_amount", "ratio"), sql.statement(sql.CLEAN_MONTHS, months), tables)
+    totals = fitted.drop("expected_amount", "ratio")
+    assert_matches_sql(totals, sql.statement(sql.CLEAN_MONTHS, months), tables)
     for _, state in fitted.toPandas().groupby("state_code"):
         assert_is_product_with_the_right_margins(state)
 
@@ -189,7 +199,8 @@ def test_station_and_month_effects_keep_all_margins(spark, tables, months_per_ta
 def test_effects_converge_when_records_barely_overlap(overlap):
     rng = np.random.default_rng(overlap)
     rows = [(f"s{n}", f"p{n + k}", int(10 ** rng.uniform(0, 4))) for n in range(120) for k in range(overlap)]
-    assert_is_product_with_the_right_margins(fit_state(pd.DataFrame(rows, columns=["station", "period", "amount"])))
+    months = pd.DataFrame(rows, columns=["station", "period", "amount"])
+    assert_is_product_with_the_right_margins(fit_state(months))
 
 
 def test_sketched_counts_are_close_to_the_exact_ones(spark, tables):
@@ -211,7 +222,8 @@ def test_planted_shifts_are_found_and_undone(spark):
     catch = np.ones((9, 144))
     catch[0, :60], catch[1, :40], catch[1, 40:100] = 0.8, 0.7, 1.5
     amounts = (weather * catch * rng.lognormal(0, 0.08, catch.shape)).astype(int).tolist()
-    rows = [(f"{s:06d}", p, amounts[s][n]) for s in range(9) for n, p in enumerate(periods) if (s, n) != (0, 60)]
+    rows = [(f"{s:06d}", p, amounts[s][n]) for s in range(9) for n, p in enumerate(periods)]
+    rows = [row for row in rows if row[:2] != ("000000", "2005-01")]
     history = [version(f"{s:06d}", lat=40 + s / 20 + 20 * (s == 8), lon=5.0) for s in range(9)]
     history.append(version("000000", dt.date(2005, 1, 9), lat=40.0, lon=5.0, relocation="300 ft N"))
     adjusted = homogenization.homogenize_monthly_series(
@@ -234,8 +246,9 @@ def test_regional_curves_recover_a_known_distribution(spark):
     for station, scale in scales.items():
         for year in range(2000, 2020):
             peak = round(scale * (4 + rng.gumbel()))
-            rows += [hour(1, peak * (m == 6), station=station, start=dt.date(year, m, 1)) for m in range(1, 13)]
-    history = [version(station, lat=0.1 * (-1) ** n, lon=179.9 * (-1) ** n) for n, station in enumerate(scales)]
+            firsts = [dt.date(year, month, 1) for month in range(1, 13)]
+            rows += [hour(1, peak * (first.month == 6), station=station, start=first) for first in firsts]
+    history = [version(s, lat=0.1 * (-1) ** n, lon=179.9 * (-1) ** n) for n, s in enumerate(scales)]
     curves = frequency.regional_frequency_curves(
         frame(spark, HOURLY, [*rows, hour(9, 5000, station="000001", start=dt.date(2001, 1, 1))]),
         frame(spark, STATION_HISTORY, history[1:]),
@@ -250,13 +263,14 @@ def test_regional_curves_recover_a_known_distribution(spark):
 
 def test_kriging_predicts_held_out_places_and_knows_its_error(spark):
     rng = np.random.default_rng(6)
-    centres = {(row, col): (row / 2 - 89.75, col / 2 - 179.75) for row in range(178, 182) for col in range(400, 404)}
-    places = np.vstack([rng.uniform((-1, 20), (1, 22), (70, 2)), list(centres.values())])
+    centres = [(row / 2 - 89.75, col / 2 - 179.75) for row in range(178, 182) for col in range(400, 404)]
+    places = np.vstack([rng.uniform((-1, 20), (1, 22), (70, 2)), centres])
     apart = np.linalg.norm(places[:, None] - places, axis=2) * 111.2
-    fields = rng.multivariate_normal([900] * len(places), 150**2 * np.exp(-apart / 60) + 20**2 * (apart == 0), 60)
-    rows = [(f"{s:06d}", str(month), round(field[s])) for month, field in enumerate(fields) for s in range(70)]
+    covariance = 150**2 * np.exp(-apart / 60) + 20**2 * (apart == 0)
+    fields = rng.multivariate_normal([900] * len(places), covariance, 60)
+    rows = [(f"{s:06d}", str(n), round(field[s])) for n, field in enumerate(fields) for s in range(70)]
     totals = frame(spark, TOTALS, rows)
-    sites = frame(spark, "station string, lat double, lon double", [(f"{s:06d}", *places[s]) for s in range(70)])
+    sites = frame(spark, SITES, [(f"{s:06d}", *places[s]) for s in range(70)])
 
     def with_errors(grid) -> pd.DataFrame:
         cells = grid.where("grid_row BETWEEN 178 AND 181 AND grid_col BETWEEN 400 AND 403").toPandas()

@@ -39,7 +39,8 @@ def stream_in_pieces(spark, warehouse, awkward_tables, tmp_path, monkeypatch):
                 raise InterruptedError(fate)
 
         def catch_up():
-            runner.start(warehouse, "test", stream_parquet(spark, landing, source, 1), update).awaitTermination()
+            stream = stream_parquet(spark, landing, source, files_per_batch=1)
+            runner.start(warehouse, "test", stream, update).awaitTermination()
 
         monkeypatch.setattr(Warehouse, "commit", unreliable_commit)
         for fate in ("stop before", "stop after"):
@@ -72,7 +73,8 @@ def test_feed_health(spark, stream_in_pieces, warehouse, awkward_tables):
 
 def test_silences(stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, monitoring.update_silences)
-    assert_matches_sql(warehouse.read(monitoring.SILENCES), streams_sql.STREAM_SILENT_STATIONS, awkward_tables)
+    silences = warehouse.read(monitoring.SILENCES)
+    assert_matches_sql(silences, streams_sql.STREAM_SILENT_STATIONS, awkward_tables)
 
 
 def test_daily_totals(stream_in_pieces, warehouse, awkward_tables):

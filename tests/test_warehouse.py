@@ -48,7 +48,7 @@ def test_a_copied_warehouse_holds_the_same_rows(spark, warehouse, tmp_path):
 
 
 def test_an_adopted_dataset_is_never_changed(spark, warehouse, tmp_path):
-    original = str(tmp_path / "original")
+    original = str(tmp_path / "the original")
     frame(spark, DAILY, DAYS).repartition(3).write.parquet(original)
     warehouse.adopt({DAILY: original})
     correct(spark, warehouse)
@@ -79,6 +79,14 @@ def test_a_second_writer_to_the_same_table_is_refused(spark, warehouse, monkeypa
     assert (warehouse.read(HOURLY).count(), warehouse.read(DAILY).count()) == (1, 2)
 
 
+def test_a_change_based_on_an_outdated_read_is_refused(spark, warehouse):
+    outdated = warehouse.read(DAILY)
+    Warehouse(spark, warehouse.root).commit(Append(DAILY, frame(spark, DAILY, DAYS)))
+    with pytest.raises(ConcurrentChange):
+        warehouse.commit(Replace(DAILY, outdated))
+    assert tuples(warehouse.read(DAILY)) == DAYS
+
+
 def test_a_batch_whose_files_were_all_rewritten_is_let_go(spark, warehouse):
     for _ in range(3):
         correct(spark, warehouse)
