@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.functions import flags
 from rainledger.functions.calendar import date_and_hour, month_number, year_of
-from rainledger.operators.coverage import missing_spans, monthly_coverage
+from rainledger.operators.coverage import missing_spans, month_measures, with_coverage
 from rainledger.operators.sequences import merge_runs, with_previous
-from rainledger.operators.skew import never_broadcast
 from rainledger.operators.totals import months_after_repair
 from rainledger.schemas import MONTH_KEY
 
@@ -69,24 +67,16 @@ def state_coverage_rollup(coverage: DataFrame) -> DataFrame:
 
 def month_completeness_matrix(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Station-months per year by coverage class and by which kind of total they qualify for."""
-    key = list(MONTH_KEY)
-    hours = (
-        hourly.groupBy(*key, "units")
-        .agg(F.bool_or(flags.is_flagged_hour()).alias("flagged"))
-        .groupBy(*key)
-        .agg(F.expr("NOT bool_or(flagged) AS hourly_complete"), F.expr("count(*) > 1 AS mixed"))
-    )
     return (
-        monthly_coverage(hourly)
-        .join(never_broadcast(hours), key)
-        .join(months_after_repair(hourly, daily), key, "full")
+        with_coverage(month_measures(hourly))
+        .join(months_after_repair(hourly, daily), list(MONTH_KEY), "full")
         .groupBy(
             year_of().alias("year"),
             F.expr("coalesce(cov_flag, 'none') AS cov_flag"),
             F.expr("coalesce(complete, false) AS daily_complete"),
-            F.expr("coalesce(hourly_complete, false) AS hourly_complete"),
+            F.expr("coalesce(NOT flagged, false) AS hourly_complete"),
         )
-        .agg(F.expr("count(*) AS station_months"), F.expr("count_if(mixed) AS mixed_units_months"))
+        .agg(F.expr("count(*) AS station_months"), F.expr("count_if(mixed_units) AS mixed_units_months"))
     )
 
 

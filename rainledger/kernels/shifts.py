@@ -12,7 +12,7 @@ SCHEMA = "station string, period string, amount bigint, segment int, shift strin
 # A neighbour testifies if it shares this many months on each side of a split.
 LEAST_MONTHS = 12
 # Standard errors that a shift needs: fewer where a move is on record, as only one month is tried.
-SCORE_UNDOCUMENTED, SCORE_AT_MOVE = 3.5, 2.5
+SCORE_UNDOCUMENTED, SCORE_AT_MOVE = 3.0, 2.0
 # Added to totals before taking logs, so that nearly dry months do not dominate.
 OFFSET = 25
 

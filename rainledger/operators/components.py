@@ -25,6 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contracted = materialize(
             edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
             .hint("rebalance", "a")
+            # A task that is run again after a lost executor must choose the same roots.
+            .sortWithinPartitions("a", "b")
             .selectExpr("*", *(f"xxhash64({len(passes)}, {end}) AS {end}_priority" for end in "ab"))
             .mapInArrow(contract_edges, f"node {kind}, root {kind}")
             .groupBy("node")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions import flags
 from rainledger.functions.calendar import clock_hour, date_and_hour, days_in
-from rainledger.schemas import MONTH_KEY
+from rainledger.schemas import COVERAGE, MONTH_KEY
 
 # The units of a gauge that measures to hundredths of an inch.
 FINE_UNITS = "HI"
@@ -104,8 +104,8 @@ def flag_sequence_anomalies(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _month_measures(hourly: DataFrame) -> DataFrame:
-    """Missing hours and the units flag of every station-month, in one scan.
+def month_measures(hourly: DataFrame) -> DataFrame:
+    """Per station-month, in one scan: missing hours, units flag, ``mixed_units`` and ``flagged``.
 
     Before the shuffle, all rows of a month that neither open nor close collapse into one row per
     units value. It has no clock hour, so it sorts first and leaves the spans alone.
@@ -117,12 +117,20 @@ def _month_measures(hourly: DataFrame) -> DataFrame:
         F.when(is_bound, clock_hour()).alias("clock"),
         F.when(is_bound, F.col("flag1")).alias("flag1"),
         _ends_missing_span().alias("ends_missing"),
-    ).agg(F.count_if(~is_bound & flags.flag_in("flag2", flags.UNUSABLE)).alias("unusable"))
+    ).agg(
+        F.count_if(~is_bound & flags.flag_in("flag2", flags.UNUSABLE)).alias("unusable"),
+        F.bool_or(flags.is_flagged_hour()).alias("flagged"),
+    )
     missing = "sum(unusable + if(was_open AND ends_missing, clock - start_clock + 1, 0))"
     return (
         _track_spans(condensed)
         .groupBy(*MONTH_KEY)
-        .agg(F.expr(missing).alias("missing_hours"), units_flag("least").alias("units_flag"))
+        .agg(
+            F.expr(missing).alias("missing_hours"),
+            units_flag("least").alias("units_flag"),
+            F.expr("min(units) < max(units) AS mixed_units"),
+            F.expr("bool_or(flagged) AS flagged"),
+        )
     )
 
 
@@ -131,20 +139,18 @@ def missing_hours(hourly: DataFrame) -> DataFrame:
 
     An unusable hour inside a missing span counts twice, and a span that is never closed not at all.
     """
-    return _month_measures(hourly).drop("units_flag")
+    return month_measures(hourly).select(*MONTH_KEY, "missing_hours")
 
 
-def monthly_coverage(hourly: DataFrame) -> DataFrame:
-    """Per station-month, the share of hours observed and its class: full, partial or missing."""
-    return (
-        _month_measures(hourly)
-        .withColumn("hours", days_in() * 24)
-        .selectExpr(
-            *MONTH_KEY,
-            "hours",
-            "missing_hours",
-            "1 - missing_hours / hours AS coverage",
-            "CASE missing_hours WHEN 0 THEN 'F' WHEN hours THEN 'M' ELSE 'P' END AS cov_flag",
-            "units_flag",
-        )
+def with_coverage(months: DataFrame) -> DataFrame:
+    """Add each month's ``hours``, the share observed, and its class: full, partial or missing."""
+    return months.withColumn("hours", days_in() * 24).selectExpr(
+        "*",
+        "1 - missing_hours / hours AS coverage",
+        "CASE missing_hours WHEN 0 THEN 'F' WHEN hours THEN 'M' ELSE 'P' END AS cov_flag",
     )
+
+
+def monthly_coverage(hourly: DataFrame) -> DataFrame:
+    """The coverage of every station-month that has hourly rows."""
+    return with_coverage(month_measures(hourly)).selectExpr(*COVERAGE.columns)

@@ -66,10 +66,10 @@ def as_lookup(aggregate: DataFrame) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the facts.
+    """Mark a join side that is far larger than the files it comes from.
 
-    Spark estimates sizes from files, and readings compress to a few bytes each, so it might
-    otherwise take millions of rows for a small table.
+    Spark estimates sizes from files, where a reading takes a few bytes, and does not allow for
+    exploded rows. It might otherwise take millions of rows for a small table.
     """
     return rows.hint("merge")
 

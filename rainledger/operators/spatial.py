@@ -107,7 +107,7 @@ def nearest_sites(
     )
     searches = (
         at_every_level(probes.withColumns(cartesian()))
-        .join(crowded, [*by, "level", "cube"], "left")
+        .join(never_broadcast(crowded), [*by, "level", "cube"], "left")
         .groupBy("station", *by, "lat", "lon", *_AXES)
         .agg(F.expr(f"least(min({_ACROSS_BOX}) + {_TIE_KM}D, {reach}D) AS reach"))
         .selectExpr("*", f"least(int(log2({reach}D / reach)), {finest}) AS level")
@@ -120,7 +120,7 @@ def nearest_sites(
     )
     return (
         _cubes_between(searches, "{0} - reach", "{0} + reach", side, "cube")
-        .join(others, [*by, "level", "cube"])
+        .join(never_broadcast(others), [*by, "level", "cube"])
         .withColumn("distance_km", distance_km("lat", "lon", "other_lat", "other_lon"))
         .where(f"station <> neighbour AND distance_km <= {radius_km}D")
         .select("station", *by, F.row_number().over(ranking).alias("place"), "neighbour", "distance_km")
@@ -144,14 +144,15 @@ def _cubes_in_reach(points: DataFrame, radius_km: float, *measures: Column) -> D
     cubes = _cubes_between(cubes, f"low_{{0}} - {margin}", f"high_{{0}} + {margin}", side, "area")
     return (
         points.selectExpr("*", _cube(side, "area"))
-        .join(cubes, "area")
+        .join(never_broadcast(cubes), "area")
         .where(f"{_TO_BOX} <= {margin}")
         .selectExpr("*", f"{_ACROSS_BOX} < {reach - _ROUNDING_KM}D AS wholly_in_reach")
     )
 
 
 def _salted(points: DataFrame) -> DataFrame:
-    return salted(points, *points.columns, salts=_TASKS_PER_CUBE)
+    given = [name for name in ("station", "lat", "lon") if name in points.columns]
+    return salted(points, *given, salts=_TASKS_PER_CUBE)
 
 
 def _points_in_reach(cubes: DataFrame, points: DataFrame, radius_km: float, kept: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.calendar import period_of
 from rainledger.functions.flags import REPAIRED
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
@@ -25,7 +26,7 @@ from rainledger.schemas import (
     YEARS_FROM_HOURS,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse
+from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse, in_periods_of
 
 
 def repair_tables(warehouse: Warehouse) -> list[Change]:
@@ -34,9 +35,10 @@ def repair_tables(warehouse: Warehouse) -> list[Change]:
     hours = materialize(repair.telling_hours(warehouse.read(HOURLY)))
     mismatches = materialize(repair.flag_mismatches(hours, daily))
     days = mismatches.select(*DAY_KEY)
-    repaired = daily.join(days, list(DAY_KEY), "left_semi").withColumn("flag1", F.lit(REPAIRED))
+    within = in_periods_of(days.select(period_of("read_date").alias("period")))
+    unflagged = warehouse.read(DAILY, within).join(days, list(DAY_KEY), "left_semi")
     return [
-        Merge(DAILY, repaired, days),
+        Merge(DAILY, unflagged.withColumn("flag1", F.lit(REPAIRED)), days, within),
         Replace(DAILY_ERROR_DAYS, repair.daily_error_days(daily)),
         Replace(HOURLY_ERROR_DAYS, repair.hourly_error_days(hours)),
         Replace(MARKER_DAYS, repair.accumulation_marker_counts(hours)),

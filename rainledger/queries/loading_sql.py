@@ -166,6 +166,8 @@ RELOAD_STATION_MONTHS = statement(
     FROM after a LEFT JOIN before b ON a.station = b.station AND a.period = b.period GROUP BY 1, 2, 3""",
 )
 
+REPLACE_TABLE = "FROM daily_raw"
+
 UPSERT_HOURLY_CORRECTIONS = statement(
     WINNERS,
     CORRECTED_HOURS,

@@ -44,7 +44,8 @@ def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.schema(schema)
+    # By default Spark ignores a file that lands with a timestamp a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)

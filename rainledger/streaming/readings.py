@@ -24,7 +24,7 @@ from rainledger.operators.feed import (
 )
 from rainledger.schemas import COVERAGE, DAY_KEY, FEED_QUARANTINE, HOUR_KEY, HOURLY, MONTH_KEY, Table
 from rainledger.scratch import materialize
-from rainledger.sources.warehouse import Append, Change, Merge, Warehouse, in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse, in_periods_of
 
 # A day takes messages until this many days after it has ended.
 DAYS_UNTIL_CLOSED = 3
@@ -52,6 +52,8 @@ STORMS = Table(
     _STORM_KEY,
     by_year=True,
 )
+# How many midnights any storm has ever crossed, which bounds how far back a batch must look.
+LONGEST_STORM = Table("longest_storm", "days int")
 
 
 class ReadingLog:
@@ -121,23 +123,16 @@ def update_alerts(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
     return [log.append, Merge(ALERTS, alerts, affected, within)]
 
 
-def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
-    """Take apart the storms within reach of a day that got a message, and build them anew.
-
-    Every other storm is too far from those days, and from those storms, to be joined to them.
-    """
-    log = ReadingLog(warehouse, STORMS, messages)
-    days = log.fresh.select(*DAY_KEY).distinct()
-    earliest, latest = days.selectExpr("min(unix_date(read_date))", "max(unix_date(read_date))").first()
-    if earliest is None:
-        return []
+def _disturbed_storms(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """The stored storms that a wet hour on one of the station-days could belong to or join."""
+    longest = warehouse.read(LONGEST_STORM).agg(F.max("days")).first()[0] or 0
+    starts = f"explode(sequence(read_date - {longest + 1}, read_date + 1)) AS read_date"
+    within = in_periods_of(_with_period(days.select("read_date").distinct().selectExpr(starts)))
     reach = F.sequence(
         date_of_clock(f"first - {STORM_GAP_HOURS}"), date_of_clock(f"last + {STORM_GAP_HOURS}")
     )
-    disturbed = materialize(
-        warehouse.read(STORMS)
-        .where(f"end_date >= date_from_unix_date({earliest - 1})")
-        .where(f"start_date <= date_from_unix_date({latest + 1})")
+    return materialize(
+        warehouse.read(STORMS, within)
         .withColumn("first", clock_hour("start_date", "start_hour"))
         .withColumn("last", clock_hour("end_date", "end_hour"))
         .withColumn("read_date", F.explode(reach))
@@ -145,19 +140,39 @@ def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
         .select(*_STORM_KEY, "end_date", "first", "last")
         .distinct()
     )
-    # The hours to rebuild from: all of a day with a message, and those inside a disturbed storm.
-    hours = days.select(*DAY_KEY, clock_hour(hour="100"), clock_hour(hour="2400")).union(
-        disturbed.selectExpr("station", "explode(sequence(start_date, end_date))", "first", "last")
-    ).toDF("scope_station", "scope_date", "first", "last")
-    scope = hours.selectExpr("scope_station AS station", "scope_date AS read_date")
+
+
+def _readings_to_rebuild_from(
+    log: ReadingLog, days: DataFrame, storms: DataFrame
+) -> tuple[DataFrame, Column]:
+    """The current readings on the station-days or inside the storms, and a filter to their months."""
+    whole_days = days.select(*DAY_KEY, clock_hour(hour="100"), clock_hour(hour="2400"))
+    storm_days = storms.selectExpr("station", "explode(sequence(start_date, end_date))", "first", "last")
+    spans = whole_days.union(storm_days).toDF("span_station", "span_date", "first", "last")
+    scope = spans.selectExpr("span_station AS station", "span_date AS read_date")
     within = in_periods_of(_with_period(scope))
-    in_scope = F.expr("station = scope_station AND read_date = scope_date") & clock_hour().between(
-        F.col("first"), F.col("last")
-    )
-    storms = storms_of(wet_hours(log.current(scope, within).join(hours, in_scope, "left_semi")))
+    same_day = F.expr("station = span_station AND read_date = span_date")
+    inside = same_day & clock_hour().between(F.col("first"), F.col("last"))
+    return log.current(scope, within).join(spans, inside, "left_semi"), within
+
+
+def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
+    """Take apart the storms within reach of a day that got a message, and build them anew.
+
+    Every other storm is too far from those days, and from those storms, to be joined to them.
+    """
+    log = ReadingLog(warehouse, STORMS, messages)
+    disturbed, readings, within = warehouse.read(STORMS), log.fresh, None
+    if warehouse.has(STORMS):
+        days = log.fresh.select(*DAY_KEY).distinct()
+        disturbed = _disturbed_storms(warehouse, days)
+        readings, within = _readings_to_rebuild_from(log, days, disturbed)
+    storms = materialize(_with_period(storms_of(wet_hours(readings)), "start_date"))
+    lengths = warehouse.read(LONGEST_STORM).union(storms.select(F.datediff("end_date", "start_date")))
     return [
         log.append,
-        Merge(STORMS, _with_period(storms, "start_date"), disturbed.select(*_STORM_KEY), within),
+        Merge(STORMS, storms, disturbed.select(*_STORM_KEY), within),
+        Replace(LONGEST_STORM, lengths.agg(F.max("days").alias("days"))),
     ]
 
 

@@ -69,12 +69,14 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     assert tuples(run("table", root, "heavy_rain_alerts"), "six_hour_amount") == [(200,)]
 
 
-def test_a_later_file_corrects_an_earlier_one_in_the_stream(run, tmp_path):
+def test_a_file_that_lands_later_corrects_the_stream_whatever_its_timestamp(run, tmp_path):
     root, folder = tmp_path / "warehouse", tmp_path / "landing"
     two_hours = record_line(readings=[(100, 1, "  "), (200, 2, "  ")])
     run("follow-records", root, land(folder, "z.dat", "noise", record_line(), two_hours))
     assert tuples(run("table", root, "hourly_raw"), "amount") == [(1,), (2,)]
-    run("follow-records", root, land(folder, "a.dat", record_line(readings=[(300, 3, "  ")])))
+    land(folder, "a.dat", record_line(readings=[(300, 3, "  ")]))
+    os.utime(folder / "a.dat", (0, 1_000_000_000))
+    run("follow-records", root, folder)
     assert tuples(run("table", root, "hourly_raw"), "amount") == [(3,)]
     assert tuples(run("table", root, "record_quarantine"), "file_name", "line") == [("z.dat", "noise")]
 
