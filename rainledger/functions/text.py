@@ -11,7 +11,6 @@ WHITE_SPACE = " " + "".join(c for c in map(chr, range(0x3001)) if c.isspace() an
 # Spark's own casts also accept "12f", "nan" or "0x1A", so the notation is checked first.
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _INTEGER = r"^[+-]?[0-9]+\z"
-_COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
 
 
 def cut(line: Column | str, first: int, last: int) -> Column:
@@ -45,10 +44,14 @@ def clean_int(text: Column | str) -> Column:
     return F.regexp_extract(stripped(text), _INTEGER, 0).try_cast("int")
 
 
-def compact_date(digits: Column) -> Column:
-    """Exactly eight digits ``YYYYMMDD`` that make a real date from the year 1 on."""
-    parts = F.substring(digits, 1, 4), F.substring(digits, 5, 2), F.substring(digits, 7, 2)
-    return F.when(digits.rlike(_COMPACT_DATE), F.concat_ws("-", *parts).try_cast("date"))
+def compact_date(text: Column | str, skipped: int = 0) -> Column:
+    """Digits ``YYYYMMDD`` that make a real date from the year 1 on.
+
+    Between month and day there may be a number of ``skipped`` characters, which are not read.
+    """
+    digits = rf"(?s)^(?!0000)[0-9]{{6}}.{{{skipped}}}[0-9]{{2}}\z"
+    parts = cut(text, 1, 4), cut(text, 5, 6), cut(text, 7 + skipped, 8 + skipped)
+    return F.when(F.regexp_like(text, F.lit(digits)), F.concat_ws("-", *parts).try_cast("date"))
 
 
 def clean_date(text: Column | str) -> Column:

@@ -17,44 +17,66 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import day_ordinal, period_of
+from rainledger.functions.calendar import READ_HOURS, day_ordinal, period_of
 from rainledger.functions.text import compact_date, is_blank
 from rainledger.operators.skew import per_salt, salted, salts_in_use
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY
 
+# What a record says about its station-day: ``groups`` runs up to the end of the total's amount.
+# Records are shuffled and staged in this form, a fifth of the size of their decoded readings.
+CONTENT = ("units", "groups", "total_flags")
+
 _HOUR = "(?:0[1-9]|1[0-9]|2[0-4])00"
 # Six characters: any spaces, an optional sign, and digits up to the end.
 _AMOUNT = "|".join(["[0-9]{6}", *(f"{' ' * pad}[ +-][0-9]{{{5 - pad}}}" for pad in range(5))])
 
-# These patterns see the groups up to the end of the total's amount.
 _HOURS_VALID = rf"(?s)^(?:{_HOUR}.{{8}})*.{{10}}\z"
 _HOUR_TWICE = r"(?s)^(?:.{12})*?(.{4}).{8}(?:.{12})*?\1.{18}"
 _AMOUNTS_VALID = rf"(?s)^(?:.{{4}}(?:{_AMOUNT})(?:..|\z))+\z"
-_AMOUNTS_PLAIN = r"(?s)^(?:.{4} [0-9]{5}..)*+.{4} [0-9]{5}\z"
-
-_READINGS = """
-    transform(
-        regexp_extract_all(groups, '(?s).{12}', 0),
-        g -> named_struct(
-            'read_hour', try_cast(substring(g, 1, 4) AS int),
-            'amount', try_cast(substring(g, 5, 6) AS int),
-            'flag1', substring(g, 11, 1),
-            'flag2', substring(g, 12, 1)))
+
+# Nearly all lines are in one standard form: hours in order, amounts padded with zeros, 2500 for the
+# total and nothing after it. A single pass recognises these and spares them the separate checks.
+_STANDARD_LINE = (
+    "(?s)^.{3}[0-9]{6}.{18}[0-9]{3}"
+    + "".join(f"(?:{hour:04d} [0-9]{{5}}..)?+" for hour in READ_HOURS)
+    + r"2500 [0-9]{5}.{0,3}\z"
+)
+_IS_STANDARD = f"(n = (length(line) - 28) div 12 AND line RLIKE r'{_STANDARD_LINE}')"
+
+_FAULT = rf"""
+    CASE
+        WHEN {_IS_STANDARD} AND read_date IS NOT NULL THEN NULL
+        WHEN station NOT RLIKE '[0-9]{{6}}' THEN 'station'
+        WHEN read_date IS NULL THEN 'date'
+        WHEN substring(line, 28, 3) NOT RLIKE '00[1-9]|01[0-9]|02[0-5]' THEN 'count'
+        WHEN length(line) - int(endswith(line, '\r')) < 28 + 12 * n THEN 'length'
+        WHEN groups NOT RLIKE r'{_HOURS_VALID}' OR groups RLIKE r'{_HOUR_TWICE}' THEN 'hour'
+        WHEN groups NOT RLIKE r'{_AMOUNTS_VALID}' THEN 'amount'
+    END
 """
-_TOTAL_FLAGS = r"rpad(regexp_replace(substring(line, 29 + 12 * n, 3), r'\r\z', ''), 2, ' ')"
 
-# The groups in one spelling: amounts zero-padded after their sign, and 2500 for the total's hour.
-_STANDARD_GROUPS = f"""
+# The groups as a standard line spells them, so that lines agree exactly when their text is equal.
+_RESPELT_GROUPS = """
     overlay(
-        if(groups RLIKE r'{_AMOUNTS_PLAIN}', groups, array_join(transform(
-            regexp_extract_all(groups, '(?s).{{10,12}}', 0),
-            g -> overlay(g, right(format_string('% 06d', try_cast(substring(g, 5, 6) AS int)), 6), 5)), '')),
-        '2500', 12 * hour_rows + 1)
+        array_join(transform(
+            regexp_extract_all(groups, '(?s).{10,12}', 0),
+            g -> overlay(g, right(format_string('% 06d', try_cast(substring(g, 5, 6) AS int)), 6), 5)), ''),
+        '2500', 12 * n - 11)
 """
 
-# What a record says about its station-day. It is shuffled and staged as text, a fifth of the size
-# that the decoded readings take.
-CONTENT = ("units", "groups", "total_flags")
+_TOTAL_FLAGS = r"rpad(regexp_replace(substring(line, 29 + 12 * n, 3), r'\r\z', ''), 2, ' ')"
+_TOTAL = {
+    "amount": "try_cast(right(groups, 6) AS int)",
+    "flag1": "left(total_flags, 1)",
+    "flag2": "right(total_flags, 1)",
+}
+_READING_TEXTS = "regexp_extract_all(groups, '(?s).{12}', 0)"
+_READING = (
+    "try_cast(substring(text, 1, 4) AS int) AS read_hour",
+    "try_cast(substring(text, 5, 6) AS int) AS amount",
+    "substring(text, 11, 1) AS flag1",
+    "substring(text, 12, 1) AS flag2",
+)
 
 
 class RejectedLines(ValueError):
@@ -75,8 +97,7 @@ def derive_time_keys(rows: DataFrame, column: Column | str) -> DataFrame:
 
     Only the last two of the four day digits are read. Text that is no date gives nulls.
     """
-    compact = F.concat(F.substring(column, 1, 6), F.substring(column, 9, 2))
-    return rows.withColumn("read_date", compact_date(compact)).withColumns(
+    return rows.withColumn("read_date", compact_date(column, skipped=2)).withColumns(
         {
             "day_ordinal": day_ordinal("read_date"),
             "period": period_of("read_date"),
@@ -86,48 +107,26 @@ def derive_time_keys(rows: DataFrame, column: Column | str) -> DataFrame:
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Drop blank lines, and give the others their header, their ``groups`` text and first ``fault``.
+    """Drop blank lines, and give the others their header, group count ``n``, content and ``fault``.
 
-    ``fault`` is null for a well-formed line. Otherwise it is 'station', 'date', 'count', 'length',
-    'hour' or 'amount', and the fields mean nothing.
-    """
-    headed = derive_time_keys(lines.where(~is_blank("line")), date_text())
-    headed = headed.selectExpr(
-        "*",
-        "substring(line, 4, 6) AS station",
-        "substring(line, 4, 2) AS state_code",
-        "substring(line, 16, 2) AS units",
-        "try_cast(substring(line, 28, 3) AS int) AS n",
-    ).selectExpr("*", "substring(line, 31, 12 * n - 2) AS groups")
-    fault = rf"""
-        CASE
-            WHEN station NOT RLIKE '[0-9]{{6}}' THEN 'station'
-            WHEN read_date IS NULL THEN 'date'
-            WHEN substring(line, 28, 3) NOT RLIKE '00[1-9]|01[0-9]|02[0-5]' THEN 'count'
-            WHEN length(line) - int(endswith(line, '\r')) < 28 + 12 * n THEN 'length'
-            WHEN groups NOT RLIKE r'{_HOURS_VALID}' OR groups RLIKE r'{_HOUR_TWICE}' THEN 'hour'
-            WHEN groups NOT RLIKE r'{_AMOUNTS_VALID}' THEN 'amount'
-        END
+    ``fault`` is null for a well-formed line. Otherwise it names the first check that fails:
+    'station', 'date', 'count', 'length', 'hour' or 'amount', and the other fields mean nothing.
     """
-    return headed.selectExpr(
-        "* EXCEPT (n)", "n - 1 AS hour_rows", f"{_TOTAL_FLAGS} AS total_flags", f"{fault} AS fault"
-    )
-
-
-def decode_groups(checked: DataFrame) -> DataFrame:
-    """Turn the text of well-formed lines' groups into typed ``readings`` and the daily total."""
-    return checked.selectExpr(
-        "* EXCEPT (groups, total_flags)",
-        f"{_READINGS} AS readings",
-        "try_cast(right(groups, 6) AS int) AS total_amount",
-        "left(total_flags, 1) AS total_flag1",
-        "right(total_flags, 1) AS total_flag2",
+    return (
+        derive_time_keys(lines.where(~is_blank("line")), date_text())
+        .selectExpr(
+            "*",
+            "substring(line, 4, 6) AS station",
+            "substring(line, 4, 2) AS state_code",
+            "substring(line, 16, 2) AS units",
+            "try_cast(substring(line, 28, 3) AS int) AS n",
+        )
+        .selectExpr("*", "substring(line, 31, 12 * n - 2) AS groups", f"{_TOTAL_FLAGS} AS total_flags")
+        .selectExpr("*", f"{_FAULT} AS fault")
     )
 
 
-def ingest_day_records(
-    lines: DataFrame, on_error: Literal["fail", "quarantine"] = "fail"
-) -> DataFrame:
+def ingest_day_records(lines: DataFrame, on_error: Literal["fail", "quarantine"] = "fail") -> DataFrame:
     """One typed record per well-formed line, with its ``readings`` nested and its daily total.
 
     A malformed line fails the job, or with 'quarantine' is left for :func:`rejected_lines` to list.
@@ -138,8 +137,15 @@ def ingest_day_records(
     }
     if on_error not in otherwise:
         raise ValueError(f"on_error must be 'fail' or 'quarantine', not {on_error!r}")
-    sound = check_lines(lines).where(f"if(fault IS NULL, true, {otherwise[on_error]})")
-    return decode_groups(sound.drop("line", "fault"))
+    return (
+        check_lines(lines)
+        .where(f"if(fault IS NULL, true, {otherwise[on_error]})")
+        .selectExpr(
+            "* EXCEPT (line, fault)",
+            f"transform({_READING_TEXTS}, text -> struct({', '.join(_READING)})) AS readings",
+            *(f"{value} AS total_{name}" for name, value in _TOTAL.items()),
+        )
+    )
 
 
 def _with_header(days: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def _with_header(days: DataFrame) -> DataFrame:
 
 
 def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
-    """One row per station-day, with the number of its well-formed ``lines`` and if they ``agree``.
+    """One record per station-day, with the number of its well-formed ``lines`` and if they ``agree``.
 
     The lines agree when their least and greatest contents are equal. Both combine before the
     shuffle, so a line repeated millions of times costs no more than any other. ``position`` names
@@ -157,7 +163,7 @@ def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)
     """
     return _with_header(
         salted(check_lines(lines).where("fault IS NULL"), *position)
-        .withColumn("groups", F.expr(_STANDARD_GROUPS))
+        .withColumn("groups", F.expr(f"if({_IS_STANDARD}, groups, {_RESPELT_GROUPS})"))
         .withColumn("content", F.struct(*CONTENT))
         .groupBy(*DAY_KEY)
         .agg(
@@ -171,7 +177,7 @@ def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)
 
 
 def latest_station_days(lines: DataFrame) -> DataFrame:
-    """One row per station-day, from its well-formed line with the greatest ``line_id``."""
+    """One record per station-day, from its well-formed line with the greatest ``line_id``."""
     return _with_header(
         check_lines(lines)
         .where("fault IS NULL")
@@ -180,9 +186,7 @@ def latest_station_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(
-    lines: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)
-) -> DataFrame:
+def rejected_lines(lines: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
     """The lines that a load does not take, untouched and with the ``reason``.
 
     ``days`` is :func:`settle_station_days` of the same lines. The reason is the line's fault, or
@@ -206,11 +210,11 @@ def rejected_lines(
 
 def ingest_hourly(records: DataFrame) -> DataFrame:
     """One row per reading of each record."""
-    header = "station", "state_code", "units", "read_date", "period"
-    return records.selectExpr(*header, "inline(readings)").selectExpr(*HOURLY.columns)
+    texts = records.selectExpr("*", f"explode({_READING_TEXTS}) AS text")
+    return texts.selectExpr("*", *_READING).selectExpr(*HOURLY.columns)
 
 
 def ingest_daily(records: DataFrame) -> DataFrame:
     """One row per record, with the total that the sender stated. It is never recomputed."""
-    totals = {"total_amount": "amount", "total_flag1": "flag1", "total_flag2": "flag2"}
-    return records.withColumnsRenamed(totals).selectExpr(*DAILY.columns)
+    totals = {name: F.expr(value) for name, value in _TOTAL.items()}
+    return records.withColumns(totals).selectExpr(*DAILY.columns)

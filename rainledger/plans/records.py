@@ -13,7 +13,6 @@ from rainledger.operators import audit
 from rainledger.operators.records import (
     RejectedLines,
     check_lines,
-    decode_groups,
     in_record_file,
     ingest_daily,
     ingest_hourly,
@@ -53,7 +52,7 @@ def sift_delivery(
     With ``strict``, a malformed or conflicting line raises instead of being set aside.
     """
     days = materialize(settle_station_days(lines, position))
-    delivery = Delivery(decode_groups(days.where("agree")), rejected_lines(lines, days, position))
+    delivery = Delivery(days.where("agree"), rejected_lines(lines, days, position))
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
         if examples := offending.take(3):
@@ -104,7 +103,7 @@ def append_record_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     lines = lines.where(in_record_file())
     checked = materialize(check_lines(lines).drop("line"))
     contents = checked.groupBy("file_name").agg(
-        F.count("fault").alias("faults"), F.count("*").alias("days"), F.sum("hour_rows").alias("hours")
+        F.count("fault").alias("faults"), F.count("*").alias("days"), F.expr("sum(n - 1) AS hours")
     )
     landed = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
     files = landed.join(contents, "file_name", "left").fillna(0).collect()
@@ -112,7 +111,7 @@ def append_record_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     for group in batched(sorted(files, key=lambda file: file.first_id), _FILES_PER_COMMIT):
         status = _admit_files(warehouse, checked, group)
         accepted = [name for name, verdict in status.items() if verdict == "appended"]
-        records = decode_groups(checked.where(F.col("file_name").isin(accepted)))
+        records = checked.where(F.col("file_name").isin(accepted))
         log = [
             (attempt, f.file_name, status[f.file_name], f.days, f.hours)
             if f.file_name in accepted
