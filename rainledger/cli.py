@@ -18,7 +18,7 @@ from rainledger import schemas
 from rainledger.operators.archives import archive_inventory
 from rainledger.operators.selection import Range
 from rainledger.plans import archives, corrections, dimensions, records, summaries
-from rainledger.plans.build import build_from_folders
+from rainledger.plans.build import build_from_folders, table_checks
 from rainledger.queries.catalog import all_queries
 from rainledger.scratch import scratch_scope
 from rainledger.session import build_session
@@ -76,9 +76,11 @@ def append(spark, warehouse, record_folder):
 
 
 def reload(spark, warehouse, record_folder):
-    """Replace the station-months that the record files have records for."""
-    lines = landing.scan_record_files(spark, record_folder)
-    return records.reload_station_months(Warehouse(spark, warehouse), lines).where("origin <> 'kept'")
+    """Replace the station-months that the record files have records for, and their summaries."""
+    target = Warehouse(spark, warehouse)
+    report = records.reload_station_months(target, landing.scan_record_files(spark, record_folder))
+    summaries.refresh_summaries(target, target.read(schemas.RELOADED_MONTHS))
+    return report.where("origin <> 'kept'")
 
 
 def inventory(spark, archive_folder):
@@ -126,12 +128,10 @@ def coverage(spark, warehouse, stations=None, periods=None):
     return summaries.coverage_over_range(Warehouse(spark, warehouse), *ranges)
 
 
-def totals(spark, warehouse):
-    """Rebuild the totals of complete months and years."""
-    target = Warehouse(spark, warehouse)
-    summaries.total_months_hourly(target)
-    summaries.total_months_daily(target)
-    target.commit(*summaries.year_tables(target))
+def summarise(spark, warehouse):
+    """Repair the daily flags, then rebuild the coverage and the totals of months and years."""
+    summaries.rebuild_summaries(Warehouse(spark, warehouse))
+    return table_checks(Warehouse(spark, warehouse), schemas.SUMMARY_TABLES)
 
 
 def correct(spark, warehouse, feed_folder):
@@ -190,7 +190,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     calendar,
     repair,
     coverage,
-    totals,
+    summarise,
     correct,
     extract,
     follow_records,

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger import schemas
-from rainledger.operators import totals
-from rainledger.operators.coverage import monthly_coverage
 from rainledger.plans import dimensions, records, summaries
+from rainledger.schemas import Table
 from rainledger.scratch import scratch_scope
 from rainledger.sources import landing
 from rainledger.sources.states import standard_states
@@ -85,21 +85,18 @@ def _load(
 
 
 def _summarise(warehouse: Warehouse, record_lines: DataFrame) -> list[Change]:
-    hourly, daily = warehouse.read(schemas.HOURLY), warehouse.read(schemas.DAILY)
     return [
         Replace(schemas.RECONCILIATION, records.reconcile_load(warehouse, record_lines)),
-        Replace(schemas.COVERAGE, monthly_coverage(hourly)),
-        Replace(schemas.MONTHS_FROM_HOURS, totals.complete_months_hourly(hourly)),
-        Replace(schemas.MONTHS_FROM_DAYS, totals.complete_months_daily(daily)),
+        *summaries.month_tables(warehouse),
         *dimensions.station_tables(warehouse),
         dimensions.date_table(warehouse),
     ]
 
 
-def table_checks(warehouse: Warehouse) -> DataFrame:
+def table_checks(warehouse: Warehouse, tables: Sequence[Table] = schemas.WAREHOUSE_TABLES) -> DataFrame:
     """The row count of each table as stored and, where it has a measure, that column's sum."""
     parts, empty = [], []
-    for table in schemas.WAREHOUSE_TABLES:
+    for table in tables:
         measure = next((name for name in _CHECK_SUMS if name in table.columns), None)
         empty.append((table.name, 0, 0 if measure else None))
         row = f"'{table.name}'", "1L", f"bigint({measure or 'NULL'})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import period_of
+from rainledger.functions.calendar import period_of, year_of
 from rainledger.functions.flags import REPAIRED
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
@@ -20,6 +20,7 @@ from rainledger.schemas import (
     HOURLY_ERROR_DAYS,
     MARKER_DAYS,
     MISMATCH_DAYS,
+    MONTH_KEY,
     MONTHS_FROM_DAYS,
     MONTHS_FROM_HOURS,
     YEARS_FROM_DAYS,
@@ -99,9 +100,51 @@ def total_years_hourly(warehouse: Warehouse) -> DataFrame:
     return replace_table(warehouse, YEARS_FROM_HOURS, years)
 
 
+def month_tables(warehouse: Warehouse) -> list[Change]:
+    """The coverage and both monthly totals. The daily table must be repaired already."""
+    hourly, daily = warehouse.read(HOURLY), warehouse.read(DAILY)
+    return [
+        Replace(COVERAGE, monthly_coverage(hourly)),
+        Replace(MONTHS_FROM_HOURS, totals.complete_months_hourly(hourly)),
+        Replace(MONTHS_FROM_DAYS, totals.complete_months_daily(daily)),
+    ]
+
+
 def year_tables(warehouse: Warehouse) -> list[Change]:
     """Both yearly tables from the stored monthly ones, without reading the facts again."""
     return [
         Replace(YEARS_FROM_DAYS, totals.complete_years(warehouse.read(MONTHS_FROM_DAYS))),
         Replace(YEARS_FROM_HOURS, totals.complete_years(warehouse.read(MONTHS_FROM_HOURS))),
     ]
+
+
+def rebuild_summaries(warehouse: Warehouse) -> None:
+    """Repair the daily table, then store the coverage and all four totals from scratch."""
+    repair_daily_table(warehouse)
+    warehouse.commit(*month_tables(warehouse))
+    warehouse.commit(*year_tables(warehouse))
+
+
+@scratch_scope()
+def refresh_summaries(warehouse: Warehouse, months: DataFrame) -> None:
+    """Recompute coverage and all four totals for just these station-months and their station-years.
+
+    If no other month's facts have changed, the five tables then equal a rebuild from scratch.
+    """
+    key = list(MONTH_KEY)
+    months = materialize(months.select(*key).distinct())
+    within = in_periods_of(months)
+    hourly, daily = (
+        materialize(warehouse.read(facts, within).join(months, key, "left_semi")) for facts in (HOURLY, DAILY)
+    )
+    years = months.select("station", year_of().alias("year")).distinct()
+    in_years = F.col("year").isin([row.year for row in years.select("year").distinct().collect()])
+    changes = [Merge(COVERAGE, monthly_coverage(hourly), months, within)]
+    for month_table, year_table, fresh in (
+        (MONTHS_FROM_HOURS, YEARS_FROM_HOURS, totals.complete_months_hourly(hourly)),
+        (MONTHS_FROM_DAYS, YEARS_FROM_DAYS, totals.complete_months_after_repair(hourly, daily)),
+    ):
+        untouched = warehouse.read(month_table, in_years).join(months, key, "left_anti")
+        year_totals = totals.complete_years(untouched.union(fresh)).join(years, years.columns, "left_semi")
+        changes += [Merge(month_table, fresh, months, within), Merge(year_table, year_totals, years)]
+    warehouse.commit(*changes)

@@ -16,8 +16,10 @@ from rainledger.schemas import (
     HOURLY,
     HOURLY_FEED,
     RECORD_LINES,
+    RELOADED_MONTHS,
     STATE_CODES,
     STATION_LINES,
+    SUMMARY_TABLES,
 )
 from rainledger.sources.tables import read_lines, read_table
 
@@ -99,6 +101,15 @@ def reload_station_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     return record_jobs.reload_station_months(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
 
 
+def refresh_reloaded_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summarise, reload the delivered months, recompute only their summaries, and check the tables."""
+    warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
+    summaries.rebuild_summaries(warehouse)
+    record_jobs.reload_station_months(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
+    summaries.refresh_summaries(warehouse, warehouse.read(RELOADED_MONTHS))
+    return build.table_checks(warehouse, SUMMARY_TABLES)
+
+
 def ingest_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The non-blank lines inside the sound archives, with year, archive, member and line number."""
     return archives.ingest_archives(read_table(spark, sf_dir, ARCHIVE_FILES)).lines

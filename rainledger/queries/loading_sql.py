@@ -33,6 +33,8 @@ _CHECKS = {
     "error_days_h": ("error_hour_days", None),
     "error_days_ha": ("marker_days", "count1"),
     "error_days_miss": ("mismatches", None),
+}
+_SUMMARY_CHECKS = {
     "station_period_coverage": ("month_coverage", "missing_hours"),
     "station_period_d": ("day_months", "amount"),
     "station_period_h": ("hour_months", "amount"),
@@ -40,6 +42,19 @@ _CHECKS = {
     "station_year_h": (f"({complete_years('hour_months')})", "amount"),
 }
 
+
+def _table_checks(checks: dict[str, tuple[str, str | None]]) -> str:
+    return " UNION ALL ".join(
+        f"""SELECT '{name}' AS table_name, count(*) AS row_count,
+            {f"coalesce(sum({measure}), 0)" if measure else "NULL"}::BIGINT AS check_sum FROM {rows}"""
+        for name, (rows, measure) in checks.items()
+    )
+
+
+def _reloaded(stored: str, loaded: str) -> str:
+    return f"FROM {stored} ANTI JOIN accepted USING (station, period) UNION ALL BY NAME FROM {loaded}"
+
+
 BUILD_WAREHOUSE = statement(
     LOADED,
     "hours AS MATERIALIZED (FROM loaded_hours), days AS MATERIALIZED (FROM loaded_days)",
@@ -47,11 +62,17 @@ BUILD_WAREHOUSE = statement(
     DAY_MONTHS,
     HOUR_MONTHS,
     COVERAGE,
-    " UNION ALL ".join(
-        f"""SELECT '{name}' AS table_name, count(*) AS row_count,
-            {f"coalesce(sum({measure}), 0)" if measure else "NULL"}::BIGINT AS check_sum FROM {rows}"""
-        for name, (rows, measure) in _CHECKS.items()
-    ),
+    _table_checks(_CHECKS | _SUMMARY_CHECKS),
+)
+
+REFRESH_RELOADED_SUMMARIES = statement(
+    LOADED,
+    f"hours AS MATERIALIZED ({_reloaded('hourly_raw', 'loaded_hours')})",
+    f"days AS MATERIALIZED ({_reloaded('daily_raw', 'loaded_days')})",
+    DAY_MONTHS,
+    HOUR_MONTHS,
+    COVERAGE,
+    _table_checks(_SUMMARY_CHECKS),
 )
 
 PARSE_DAY_RECORDS = statement(

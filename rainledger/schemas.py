@@ -145,6 +145,7 @@ MONTHS_FROM_HOURS = Table("station_period_h", _MONTH_TOTAL, MONTH_KEY, by_year=T
 YEARS_FROM_DAYS = Table("station_year_d", _YEAR_TOTAL, YEAR_KEY)
 YEARS_FROM_HOURS = Table("station_year_h", _YEAR_TOTAL, YEAR_KEY)
 
+SUMMARY_TABLES = (COVERAGE, MONTHS_FROM_DAYS, MONTHS_FROM_HOURS, YEARS_FROM_DAYS, YEARS_FROM_HOURS)
 WAREHOUSE_TABLES = (
     HOURLY,
     DAILY,
@@ -156,11 +157,7 @@ WAREHOUSE_TABLES = (
     HOURLY_ERROR_DAYS,
     MARKER_DAYS,
     MISMATCH_DAYS,
-    COVERAGE,
-    MONTHS_FROM_DAYS,
-    MONTHS_FROM_HOURS,
-    YEARS_FROM_DAYS,
-    YEARS_FROM_HOURS,
+    *SUMMARY_TABLES,
 )
 
 # What the jobs set aside, and their reports.

@@ -4,7 +4,7 @@ Plain Parquet has no transactions, so jobs never write over anything. They write
 then publish a small JSON manifest that says which folders make up each table::
 
     root/_manifests/0000000007.json
-    root/hourly_raw/batch=5f0c.../year=2004/part-00000.parquet
+    root/hourly_raw/batch=v0000000006-5f0c.../year=2004/part-00000.parquet
 
 One manifest covers all tables, so the hourly and daily tables change together or not at all. It
 also carries the jobs' progress marks, which is what makes builds resumable and streams
@@ -17,7 +17,7 @@ import json
 import threading
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,15 +50,18 @@ class Contents:
     batches: dict[str, int] = field(default_factory=dict)
     retired: list[str] = field(default_factory=list)
 
-    def plus(self, batches: dict[str, int], retired: Iterable[str] = ()) -> Contents:
-        batch_of = {name: name.partition("/")[0] for name in [*self.retired, *retired]}
-        spent = {b for b, files in Counter(batch_of.values()).items() if files == self.batches.get(b)}
+    def without(self, batches: Collection[str]) -> Contents:
         return Contents(
             self.adopted,
-            {batch: files for batch, files in (self.batches | batches).items() if batch not in spent},
-            [name for name, batch in batch_of.items() if batch not in spent],
+            {batch: files for batch, files in self.batches.items() if batch not in batches},
+            [name for name in self.retired if name.partition("/")[0] not in batches],
         )
 
+    def plus(self, batches: dict[str, int], retired: Iterable[str] = ()) -> Contents:
+        grown = Contents(self.adopted, self.batches | batches, sorted({*self.retired, *retired}))
+        lost = Counter(name.partition("/")[0] for name in grown.retired)
+        return grown.without({batch for batch, files in grown.batches.items() if lost[batch] == files})
+
 
 @dataclass(frozen=True)
 class Replace:
@@ -117,6 +120,10 @@ def _with_year(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn("year", year_of()) if table.by_year and "year" not in table.columns else rows
 
 
+def _batch_prefix(version: int) -> str:
+    return f"v{version:010d}-"
+
+
 def _manifest(version: int) -> str:
     return f"{version:010d}.json"
 
@@ -193,9 +200,15 @@ class Warehouse:
 
         self._publish(before, dict(side_by_side(self.spark, stage, changes)), marks or {})
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table that many small commits have scattered."""
-        self.commit(Replace(table, self.read(table)))
+    def compact(self, table: Table, since: int = 0) -> None:
+        """Rewrite as one the batches that a table has gained since the given version."""
+        self._refresh()
+        before = self._tables
+        contents = before.get(table.name, Contents())
+        recent = {batch: files for batch, files in contents.batches.items() if batch > _batch_prefix(since)}
+        if len(recent) > 1:
+            folded = self._write(table, self._scan(table, Contents(None, recent, contents.retired)))
+            self._publish(before, {table: contents.without(recent).plus(folded)}, {})
 
     def unused_folders(self) -> list[str]:
         """Batch folders that no table uses. They may be purged while no job is running."""
@@ -247,7 +260,7 @@ class Warehouse:
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
         """Write rows to a new batch. Returns its name and number of files, or nothing without files."""
-        batch = f"b{uuid.uuid4().hex}"
+        batch = _batch_prefix(self._version) + uuid.uuid4().hex
         folder = f"{table.name}/batch={batch}"
         rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()))
         if table.by_year:
@@ -287,3 +300,4 @@ class Warehouse:
             }
             if not self._manifests.create_text(_manifest(self._version + 1), json.dumps(manifest)):
                 raise ConcurrentChange("Another job published at the same moment.")
+        self._last_read = {name: seen for name, seen in self._last_read.items() if name not in changed}

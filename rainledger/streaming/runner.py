@@ -19,13 +19,23 @@ from rainledger.sources.warehouse import Change, Warehouse
 # Given the warehouse and a micro-batch, says how the tables change.
 Update = Callable[[Warehouse, DataFrame], list[Change]]
 
+# Every micro-batch adds a folder to its tables; this many are then rewritten as one.
+BATCHES_PER_COMPACTION = 64
+
 
 def apply_batch(warehouse: Warehouse, name: str, update: Update, batch: DataFrame, number: int) -> None:
     """Publish one micro-batch of the stream called ``name``, unless that has been done already."""
-    mark = f"stream/{name}"
-    if number > warehouse.mark(mark, -1):
-        with scratch_scope():
-            warehouse.commit(*update(warehouse, batch), marks={mark: number})
+    done, scattered = f"stream/{name}", f"scattered_since/{name}"
+    if number <= warehouse.mark(done, -1):
+        return
+    since = warehouse.mark(scattered, warehouse.version)
+    compacting = (number + 1) % BATCHES_PER_COMPACTION == 0
+    with scratch_scope():
+        changes = update(warehouse, batch)
+        warehouse.commit(*changes, marks={done: number, scattered: None if compacting else since})
+    if compacting:
+        for change in changes:
+            warehouse.compact(change.table, since)
 
 
 def start(
@@ -35,9 +45,10 @@ def start(
 
     The checkpoint lies inside the warehouse, so the two are always moved or restored together.
     """
+    own = Warehouse(warehouse.spark, warehouse.root)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        apply_batch(Warehouse(batch.sparkSession, warehouse.root), name, update, batch, number)
+        apply_batch(own, name, update, batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

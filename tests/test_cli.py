@@ -55,11 +55,12 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     checked = run("reconcile", root, first, "--control-totals", controls / "totals.csv")
     assert tuples(checked.where("as_expected AND balanced"), "year") == [(1999,)]
     assert tuples(run("append", root, december), "status") == [("appended",)]
-    assert tuples(run("reload", root, december), "period", "origin") == [("1999-12", "replaced")]
     assert run("repair", root).isEmpty()
     assert tuples(run("coverage", root, "--periods", "1999-12"), "cov_flag") == [("F",)]
+    assert tuples(run("reload", root, december), "period", "origin") == [("1999-12", "replaced")]
+    assert tuples(run("table", root, "station_year_d"), "amount") == [(120,)]
     assert tuples(run("correct", root, feed), "old_amount", "new_amount") == [(10, 200)]
-    run("totals", root)
+    run("summarise", root)
     run("compact", root, "hourly_raw")
     assert tuples(run("table", root, "station_year_h"), "amount") == [(310,)]
     assert tuples(run("extract", root, STATION, "1999-01..1999-02"), "amount") == [(10,), (200,)]

@@ -103,6 +103,25 @@ def test_reloading_replaces_whole_months_and_no_others(spark, warehouse):
     assert tuples(warehouse.read(schemas.RECORD_QUARANTINE), "line") == [("more noise",), ("noise",)]
 
 
+def test_refreshing_reloaded_months_equals_a_rebuild(spark, warehouse):
+    def month(year: int, number: int, flags: str = "  ") -> str:
+        return record_line(dt.date(year, number, 1), [(100, number, flags)], (number, "  "))
+
+    def stored_summaries() -> list[list[tuple]]:
+        return [tuples(warehouse.read(table)) for table in schemas.SUMMARY_TABLES]
+
+    all_but_one = [month(year, number) for year in (1999, 2000, 2001) for number in range(1, 13)][:-1]
+    records.load_record_files(warehouse, record_files(spark, {"a.txt": all_but_one}))
+    summaries.rebuild_summaries(warehouse)
+    delivery = record_files(spark, {"b.dat": [month(2000, 5, " Q"), month(2001, 12)]})
+    records.reload_station_months(warehouse, delivery)
+    summaries.refresh_summaries(warehouse, warehouse.read(schemas.RELOADED_MONTHS))
+    assert tuples(warehouse.read(schemas.YEARS_FROM_DAYS), "year", "amount") == [(1999, 78), (2001, 78)]
+    refreshed = stored_summaries()
+    summaries.rebuild_summaries(warehouse)
+    assert stored_summaries() == refreshed
+
+
 def test_repair_stores_its_evidence_as_it_was_before(spark, warehouse):
     hourly = frame(spark, HOURLY, flagged_hours("A/Q@1 [@25"))
     warehouse.commit(Replace(HOURLY, hourly), Replace(DAILY, frame(spark, DAILY, [day(NEW_YEAR)])))

@@ -19,7 +19,7 @@ from tests.comparison import assert_matches_sql, duckdb_over
 
 @pytest.fixture
 def stream_in_pieces(spark, warehouse, awkward_tables, tmp_path, monkeypatch):
-    """Streams a table in four shuffled pieces, with one stop before a commit and one just after."""
+    """Streams a table in four shuffled pieces, with stops before and after a commit, and a compaction."""
 
     def run(source: schemas.Table, update: runner.Update) -> None:
         rows = pq.read_table(table_path(awkward_tables, source))
@@ -42,6 +42,7 @@ def stream_in_pieces(spark, warehouse, awkward_tables, tmp_path, monkeypatch):
             stream = stream_parquet(spark, landing, source, files_per_batch=1)
             runner.start(warehouse, "test", stream, update).awaitTermination()
 
+        monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
         monkeypatch.setattr(Warehouse, "commit", unreliable_commit)
         for fate in ("stop before", "stop after"):
             with pytest.raises(StreamingQueryException, match=fate):

@@ -103,6 +103,16 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
     assert len(warehouse.unused_folders()) == 4
 
 
+def test_compacting_recent_batches_leaves_older_ones_alone(spark, warehouse):
+    warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS[1:])))
+    since = warehouse.version
+    correct(spark, warehouse)
+    warehouse.commit(Append(DAILY, frame(spark, DAILY, DAYS[:1])))
+    warehouse.compact(DAILY, since)
+    assert tuples(warehouse.read(DAILY)) == [*DAYS[:3], CORRECTED]
+    assert len(warehouse.unused_folders()) == 2
+
+
 @pytest.mark.parametrize("rows", [DAYS[1:], DAYS[2:] * 2, [day(dt.date(2001, 1, 1), units=None)]])
 def test_an_append_that_breaks_a_constraint_adds_nothing(spark, warehouse, rows):
     append_table(warehouse, DAILY, frame(spark, DAILY, DAYS[:2]))
