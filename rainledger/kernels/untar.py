@@ -7,6 +7,7 @@ import subprocess
 import tarfile
 import threading
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 
@@ -53,32 +54,44 @@ def _feed(pipe, content: bytes) -> None:
         pipe.write(content)
 
 
+@contextlib.contextmanager
+def _decompressed(content: bytes) -> Iterator[BinaryIO]:
+    """The plain bytes as a stream. Raises ``ReadError`` at the end if the data was corrupt."""
+    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "stderr": subprocess.DEVNULL}
+    gzip = subprocess.Popen(["gzip", "-dc"], **pipes)
+    feeder = threading.Thread(target=_feed, args=(gzip.stdin, content))
+    feeder.start()
+    try:
+        yield gzip.stdout
+    finally:
+        with gzip.stdout:
+            while gzip.stdout.read(PIECE_BYTES):
+                pass
+        feeder.join()
+        # A killed process says nothing about the archive, so the task must fail and be run again.
+        if gzip.wait() < 0:
+            raise ChildProcessError(f"gzip was ended by signal {-gzip.returncode}")
+    if gzip.returncode:
+        raise tarfile.ReadError("corrupt compressed data")
+
+
 def _pieces(content: bytes) -> Iterator[dict]:
     """Runs of whole lines from each regular file. A broken archive ends with a ``reason``."""
     if not content.startswith(COMPRESS_MAGIC):
         yield {"reason": "not_compressed" if content else "empty"}
         return
-    pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "stderr": subprocess.DEVNULL}
-    gzip = subprocess.Popen(["gzip", "-dc"], **pipes)
-    feeder = threading.Thread(target=_feed, args=(gzip.stdin, content))
-    feeder.start()
     reason = "not_tar"
     try:
-        with tarfile.open(fileobj=gzip.stdout, mode="r|", tarinfo=_StrictHeader) as archive:
+        with _decompressed(content) as plain, tarfile.open(None, "r|", plain, tarinfo=_StrictHeader) as tar:
             reason = "broken_off"
-            for member in filter(tarfile.TarInfo.isreg, archive):
-                file, first_line = archive.extractfile(member), 1
+            for member in filter(tarfile.TarInfo.isreg, tar):
+                file, first_line = tar.extractfile(member), 1
+                name = member.name.encode("utf-8", "replace").decode()
                 while piece := file.read(PIECE_BYTES) + file.readline():
-                    text = piece.decode("utf-8", "replace")
-                    name = member.name.encode("utf-8", "replace").decode()
-                    yield {"member": name, "first_line": first_line, "text": text}
+                    yield {"member": name, "first_line": first_line, "text": piece.decode("utf-8", "replace")}
                     first_line += piece.count(b"\n")
     except tarfile.TarError:
         yield {"reason": reason}
-    finally:
-        gzip.stdout.close()
-        gzip.wait()
-        feeder.join()
 
 
 def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -62,23 +62,20 @@ def merge_runs(
     """
     in_order = Window.partitionBy(*keys, "block").orderBy("first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = {
-        "step": F.col("first") - F.lag("last").over(in_order),
-        "following": F.lead("first").over(in_order),
-    }
+    step = F.col("first") - F.lag("last").over(in_order)
     run = F.count_if(F.expr(f"step > {max_step}")).over(so_far)
     combined = [
         F.expr("min(first) AS first"),
         F.expr("max(last) AS last"),
-        F.expr("bool_or(step IS NULL OR following IS NULL) AS at_edge"),
         *(F.expr(f"{combine}({name}) AS {name}") for name, combine in measures.items()),
     ]
 
     def merge(parts: DataFrame) -> DataFrame:
-        numbered = parts.withColumns(neighbours).withColumn("run", run)
+        numbered = parts.withColumn("step", step).withColumn("run", run)
         return numbered.groupBy(*keys, "block", "run").agg(*combined)
 
     partial = merge(spans.withColumn("block", F.expr(f"floor(first / {block})")))
-    # Only a block's first and last run can go on elsewhere. They all meet in the null block.
-    whole = merge(partial.withColumn("block", F.expr("if(at_edge, NULL, block)")))
+    # Only a block's first run, and one that nears its end, can go on elsewhere. They meet in the null block.
+    at_edge = f"run = 0 OR last + {max_step} >= (block + 1) * {block}"
+    whole = merge(partial.withColumn("block", F.expr(f"if({at_edge}, NULL, block)")))
     return whole.selectExpr(*keys, "first", "last", *measures)

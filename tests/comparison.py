@@ -1,7 +1,9 @@
-"""Comparing a DataFrame with the result of a DuckDB statement."""
+"""Comparing a DataFrame with the result of a DuckDB statement, and looking at its plan."""
 
 from __future__ import annotations
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -42,3 +44,9 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str | Path) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             got, wanted = next(pair for pair in pairs if pair[0][name] != pair[1][name])
             raise AssertionError(f"First difference in {name}: {got} != {wanted}")
+
+
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()

@@ -61,6 +61,7 @@ def test_a_broken_archive_gives_a_reason_and_no_lines(spark):
         compress(whole[:1100]): "broken_off",
         compress(whole[:1024] + b"?" * 512): "broken_off",
         compress(whole)[:2500]: "broken_off",
+        compress(whole[:1024])[:-1] + b"\xf0" + b"\xff" * 9: "broken_off",
     }
     without_end_marker = compress(whole[:1024])
     files = [(name(2000), content) for content in [*cases, without_end_marker]]

@@ -1,7 +1,5 @@
 """The physical plans keep the shapes that scale."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -11,6 +9,7 @@ from rainledger.queries.catalog import all_queries
 from rainledger.schemas import HOURLY
 from rainledger.sources.warehouse import Replace
 from tests.builders import STATION, frame, hour
+from tests.comparison import plan_of
 
 # The most shuffles that a query may need when no table is small enough to broadcast.
 SHUFFLES = {
@@ -32,12 +31,6 @@ SHUFFLES = {
 }
 
 
-def plan_of(rows, mode: str = "simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture(scope="module")
 def at_scale(spark, sample):
     session = spark.newSession()
