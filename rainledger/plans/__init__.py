@@ -1 +1,5 @@
-"""Batch jobs: they chain operators and publish the results to a warehouse."""
+"""Batch jobs: they chain operators and publish the results to a warehouse.
+
+Functions that return changes only describe tables, so that a larger job can publish several of them
+in one commit. The others commit by themselves.
+"""

@@ -30,6 +30,7 @@ from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse
 
 
 def history_tables(lines: DataFrame) -> list[Change]:
+    """The history table and its quarantine."""
     return [
         Replace(STATION_HISTORY, ingest_station_history(lines)),
         Replace(HISTORY_QUARANTINE, rejected_history_lines(lines)),

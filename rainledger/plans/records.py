@@ -63,10 +63,12 @@ def sift_delivery(
 
 
 def fact_tables(records: DataFrame) -> list[Change]:
+    """Both fact tables, from one record per station-day."""
     return [Replace(HOURLY, ingest_hourly(records)), Replace(DAILY, ingest_daily(records))]
 
 
 def loaded_tables(lines: DataFrame, strict: bool = False) -> list[Change]:
+    """Both fact tables and the quarantine, from the lines of record files."""
     delivery = sift_delivery(lines.where(in_record_file()), strict)
     return [*fact_tables(delivery.records), Replace(RECORD_QUARANTINE, delivery.rejected)]
 

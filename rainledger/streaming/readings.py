@@ -37,7 +37,10 @@ DAILY_TOTALS = Table(
     DAY_KEY,
     by_year=True,
 )
-UNUSED_MESSAGES = Table("feed_unused_messages", FEED_QUARANTINE.schema, ("feed_id",))
+# Here period is the month of arrival, which a redelivered message keeps.
+UNUSED_MESSAGES = Table(
+    "feed_unused_messages", f"{FEED_QUARANTINE.schema}, period string", ("period", "feed_id"), by_year=True
+)
 ALERTS = Table(
     "heavy_rain_alerts",
     "station string, read_date date, read_hour int, six_hour_amount bigint, wet_hours int,"
@@ -101,15 +104,13 @@ def update_daily_totals(warehouse: Warehouse, messages: DataFrame) -> list[Chang
         )
         .withColumn("flag1", F.expr(f"if({repair.NEEDS_FLAG}, '{flags.REPAIRED}', ' ')"))
     )
-    unused = (
-        messages.where(~(is_valid_message() & in_time))
-        .distinct()
-        .withColumn("reason", F.when(is_valid_message(), "late").otherwise("invalid"))
-    )
+    unused = materialize(
+        _with_period(messages.where(~(is_valid_message() & in_time)).distinct(), "received_at")
+    ).withColumn("reason", F.when(is_valid_message(), "late").otherwise("invalid"))
     return [
         log.append,
         Merge(DAILY_TOTALS, totals, days, within),
-        Merge(UNUSED_MESSAGES, unused, unused.select("feed_id")),
+        Merge(UNUSED_MESSAGES, unused, unused.select("feed_id"), in_periods_of(unused)),
     ]
 
 
