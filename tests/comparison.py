@@ -11,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+_SORTER = duckdb.connect(config={"threads": 1})
+
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table of the folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
@@ -24,7 +26,7 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sorted by the exact columns first, so that rounding cannot change the order."""
     fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    connection = duckdb.connect()
+    connection = _SORTER.cursor()
     connection.register("result", table)
     order = ", ".join(f'"{field.name}"' for field in fields)
     return pa.table(connection.sql(f"FROM result ORDER BY {order}"))

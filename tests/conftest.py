@@ -7,6 +7,8 @@ from rainledger.session import build_session
 from rainledger.sources.warehouse import Warehouse
 from tests import awkward
 
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,8 +16,10 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             # A zone with daylight saving, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/Sao_Paulo",
