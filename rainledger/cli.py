@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import schemas
 from rainledger.operators.archives import archive_inventory
+from rainledger.operators.feed import winning_readings
 from rainledger.operators.selection import Range
 from rainledger.plans import archives, corrections, dimensions, records, summaries
 from rainledger.plans.build import build_from_folders, table_checks
@@ -135,10 +136,13 @@ def summarise(spark, warehouse):
 
 
 def correct(spark, warehouse, feed_folder):
-    """Merge a Parquet batch of feed messages into the hourly table and its monthly totals."""
+    """Merge a Parquet batch of feed messages into the hourly table and the summaries."""
+    target = Warehouse(spark, warehouse)
     feed = spark.read.schema(schemas.HOURLY_FEED.schema).parquet(feed_folder)
-    corrections.upsert_hourly_corrections(Warehouse(spark, warehouse), feed)
-    return corrections.refresh_monthly_totals(Warehouse(spark, warehouse), feed)
+    corrections.upsert_hourly_corrections(target, feed)
+    changed_totals = corrections.refresh_monthly_totals(target, feed)
+    summaries.refresh_summaries(target, winning_readings(feed))
+    return changed_totals
 
 
 def extract(spark, warehouse, stations, periods):
