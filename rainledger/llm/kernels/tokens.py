@@ -18,28 +18,40 @@ from rainledger.llm.kernels.storage import new_file, open_file
 REMEMBERED_WORDS = 600_000
 
 
-def _encode(tokenizer: Tokenizer, text: bytes, id_type: str) -> np.ndarray:
-    return np.array(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids, id_type)
-
-
-def _encode_by_word(
-    tokenizer: Tokenizer, known: dict[bytes, bytes], texts: pa.Array, id_type: str
-) -> list[np.ndarray]:
-    """Encode each distinct word once, and put every text together from the ids of its words."""
-    if len(known) > REMEMBERED_WORDS:
-        # Common words come early, so the latest ones are the least likely to return.
-        while len(known) > REMEMBERED_WORDS * 3 // 4:
-            known.popitem()
-    words, bounds = split_words(texts, NOT_SPACE)
-    words = words.dictionary_encode()
-    encoded = []
-    for word in words.dictionary.to_numpy(zero_copy_only=False):
-        if (ids := known.get(word)) is None:
-            ids = known[word] = _encode(tokenizer, word, id_type).tobytes()
-        encoded.append(ids)
-    _, offsets, data = pa.array(encoded, pa.large_binary()).take(words.indices).buffers()
-    cuts = np.frombuffer(offsets, np.int64, len(words) + 1)[bounds].tolist()
-    return [np.frombuffer(data[start:stop], id_type) for start, stop in pairwise(cuts)]
+def encode_text(tokenizer: Tokenizer, text: bytes) -> list[int]:
+    return tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
+class WordEncoder(dict):
+    """Encodes each distinct word once, for a tokenizer that splits at white space and punctuation."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+        super().__init__()
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(b".,;:!?")
+        if stem != word and stem[-1:].isalpha():
+            return self[stem] + self[word[len(stem) :]]
+        if word.isalpha() and word.islower():
+            # Normalising and splitting leave such a word as it is, and cost more than the model does.
+            ids = [token.id for token in self._model.tokenize(word.decode())]
+        else:
+            ids = encode_text(self._tokenizer, word)
+        return self.setdefault(word, np.array(ids, self._id_type).tobytes())
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Put every text together from the ids of its words."""
+        if len(self) > REMEMBERED_WORDS:
+            # Common words come early, so the latest ones are the least likely to return.
+            while len(self) > REMEMBERED_WORDS * 3 // 4:
+                self.popitem()
+        words, bounds = split_words(texts, NOT_SPACE)
+        words = words.dictionary_encode()
+        encoded = list(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        _, offsets, data = pa.array(encoded, pa.large_binary()).take(words.indices).buffers()
+        cuts = np.frombuffer(offsets, np.int64, len(words) + 1)[bounds].tolist()
+        return [np.frombuffer(data[start:stop], self._id_type) for start, stop in pairwise(cuts)]
 
 
 def encode_texts(
@@ -53,14 +65,14 @@ def encode_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Turn (doc_id, text) into the document's part of the id range, and its frame.
 
-    ``shared`` holds the tokenizer and a memory of encoded words, which a worker keeps between tasks.
+    ``shared`` holds the tokenizer and a dictionary in which a worker keeps its encoder between tasks.
     """
-    (tokenizer, known), id_type = shared.value, end.dtype.str
+    tokenizer, kept = shared.value
     for batch in in_slices(batches, "text"):
         if by_word:
-            documents = _encode_by_word(tokenizer, known, batch["text"], id_type)
+            documents = kept.setdefault("encoder", WordEncoder(tokenizer, end.dtype)).encode(batch["text"])
         else:
-            documents = (_encode(tokenizer, text, id_type) for text in batch["text"].to_pylist())
+            documents = (np.array(encode_text(tokenizer, text.as_py()), end.dtype) for text in batch["text"])
         frames = compress_frames((np.concatenate([ids, end]) for ids in documents), level)
         parts = np.searchsorted(part_bounds, batch["doc_id"].fill_null(-(2**63)).to_numpy())
         yield pa.record_batch([parts, batch["doc_id"], *map(list, zip(*frames))], schema=schema)

@@ -8,12 +8,13 @@ A folder holds the files, whose names sort in the order of their documents, and
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.kernels.tokens import encode_texts, read_frames, write_frames
+from rainledger.llm.kernels.tokens import WordEncoder, encode_text, encode_texts, read_frames, write_frames
 from rainledger.llm.ordering import last_known, running_sum
 from rainledger.llm.tasks import empty_folder, run_kernel
 from rainledger.operators.skew import fan_out
@@ -37,8 +38,8 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, write the ids in id order, and return the index.
 
     ``tokenizer_file`` is a JSON file of the tokenizers library, and is read only where the job is
-    submitted. Set ``by_word`` for a tokenizer that splits at white space and drops it: the ids are the
-    same, but each distinct word is encoded only once. Ids take two bytes if the vocabulary allows.
+    submitted. Set ``by_word`` for a tokenizer that splits at punctuation and drops white space: the ids
+    are the same, but each distinct word is encoded only once. Ids take two bytes if the vocabulary allows.
 
     Texts are encoded and compressed where they are read, so only frames are shuffled. A null or empty
     text gives the end id alone. Ids are integers; null ones come first, and rows that share one are
@@ -103,13 +104,12 @@ def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
     tokenizer = Tokenizer.from_file(str(path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    probe = " It's  12\tdegrees,\r\nand\x0b\x0cdry. "
-    if by_word and encode(probe) != [token for word in probe.split() for token in encode(word)]:
-        raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
+    if by_word:
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = f" It's  12\tDegrees,\r\nand\x0b\x0cdry... isn't it? {added} ".encode()
+        (ids,) = WordEncoder(tokenizer, np.dtype("<u4")).encode(pa.array([probe]))
+        if ids.tolist() != encode_text(tokenizer, probe):
+            raise ValueError("This tokenizer does not split at white space and punctuation, and drop the space.")
     return tokenizer
 
 

@@ -12,8 +12,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rainledger.llm.kernels import tokens
 from rainledger.llm.kernels.frames import FrameReader
+from rainledger.llm.kernels.tokens import WordEncoder
 from rainledger.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
 
@@ -75,7 +75,7 @@ def test_damage_is_noticed_and_spares_the_other_frames(folder):
 
 @given(st.lists(st.text(st.sampled_from(" \t\n\x1c\u00a0\u0301'sİΣa1.") | st.characters(codec="utf-8")), min_size=1))
 def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
-    found = tokens._encode_by_word(TOKENIZERS[WORD_BPE], {}, pa.array(texts, pa.binary()), "<u2")
+    found = WordEncoder(TOKENIZERS[WORD_BPE], np.dtype("<u2")).encode(pa.array(texts, pa.binary()))
     assert [[*ids.tolist(), 2] for ids in found] == [encode(text) for text in texts]
 
 
