@@ -14,7 +14,7 @@ from rainledger.operators.skew import (
     never_broadcast,
     with_group_summary,
 )
-from rainledger.operators.spatial import gauge_sites, in_cubes, surroundings
+from rainledger.operators.spatial import Surroundings, gauge_sites, in_cubes, surroundings
 from rainledger.scratch import materialize
 
 LINKING_IDS = ("coop_id", "ncdcstn_id", "ghcnd_id")
@@ -57,7 +57,7 @@ def gauge_clusters(history: DataFrame, daily: DataFrame, radius_km: float = 25)
     sites = materialize(gauge_sites(history, daily))
     spots = materialize(
         surroundings(sites, radius_km)
-        .groupBy("lat", "lon", F.col("cube").alias("node"))
+        .reach.groupBy("lat", "lon", F.col("cube").alias("node"))
         .agg(F.expr("sum(sites) - 1 AS links"), F.expr("collect_set(other_cube) AS cubes"))
     )
     edges = spots.selectExpr("node AS a", "explode(cubes) AS b").where("a <> b").distinct()
@@ -72,10 +72,10 @@ def _cube_day(cube: str, day: str) -> str:
     return f"concat({cube}, '@', {day})"
 
 
-def _links_between_cube_days(heavy_days: DataFrame, reach: DataFrame) -> DataFrame:
-    """Edges from each heavy day to the cubes in ``reach`` that have one on that day or the next.
+def _links_between_cube_days(heavy_days: DataFrame, around: Surroundings) -> DataFrame:
+    """Edges from each heavy day to the cubes in reach that have one on that day or the next.
 
-    The geometry is worked out once. Each spot and each cube packs its heavy days into one array
+    The geometry is worked out once. Each spot and each place packs its heavy days into one array
     per year, and the edges are the intersections of two such arrays.
     """
     own = heavy_days.groupBy("lat", "lon", F.year("read_date").alias("year")).agg(
@@ -84,14 +84,14 @@ def _links_between_cube_days(heavy_days: DataFrame, reach: DataFrame) -> DataFra
     # New Year's Day also belongs to the year before, whose last day it follows.
     years = "explode(sequence(year(read_date - 1), year(read_date))) AS year"
     theirs = (
-        heavy_days.selectExpr("cube", "day", "stack(2, lat, lon, NULL, NULL) AS (lat, lon)", years)
-        .groupBy(F.struct("cube", "lat", "lon").alias("place"), "year")
+        heavy_days.select("day", "read_date", F.explode(around.places).alias("place"))
+        .selectExpr("*", years)
+        .groupBy("place", "year")
         .agg(F.collect_set("day").alias("other_days"))
     )
-    place = "struct(other_cube AS cube, other_lat AS lat, other_lon AS lon) AS place"
     lagged = "stack(2, 0, other_days, 1, transform(other_days, day -> day - 1)) AS (lag, lagged)"
     return (
-        fan_out(reach.selectExpr("*", place), "lat", "lon")
+        fan_out(around.reach, "lat", "lon")
         .join(never_broadcast(own), ["lat", "lon"])
         .join(never_broadcast(as_lookup(theirs)), ["place", "year"])
         .selectExpr("cube", "other_cube", "days", lagged)
@@ -109,7 +109,7 @@ def regional_rain_systems(
 
     The graph's nodes are the cubes that have a heavy day, one node for each such day.
     """
-    sites = materialize(in_cubes(gauge_sites(history, daily), radius_km).drop("x", "y", "z"))
+    sites = materialize(in_cubes(gauge_sites(history, daily), radius_km))
     heavy_days = materialize(
         daily.where(flags.is_wet_day(heavy))
         .selectExpr("station", "read_date", "unix_date(read_date) AS day", "amount")

@@ -9,13 +9,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.functions.geo import cartesian, chord_km, distance_km
 from rainledger.operators.dimensions import observed_stations
-from rainledger.operators.skew import as_lookup, fan_out, never_broadcast, per_salt, salted, salts_in_use
+from rainledger.operators.skew import (
+    as_lookup,
+    fan_out,
+    never_broadcast,
+    per_salt,
+    salted,
+    salted_join,
+    salts_in_use,
+)
+from rainledger.scratch import materialize
 
 _AXES = "xyz"
 # Three cube indices share one 64-bit number, which holds for cubes down to this side.
@@ -26,6 +37,7 @@ _ROUNDING_KM = 1e-6
 # Neighbours are ranked by whole metres, so a search must reach a little past the last of them.
 _TIE_KM = 0.002
 _TASKS_PER_CUBE = 64
+_SPOTS_MEASURED_SINGLY = 4
 
 
 def station_sites(history: DataFrame) -> DataFrame:
@@ -128,12 +140,22 @@ def nearest_sites(
     )
 
 
-def in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
-    """Place points in a ``cube`` so small that all its points are within the radius of each other."""
+def _cube_side(radius_km: float) -> float:
     side = (chord_km(radius_km) - _ROUNDING_KM) / math.sqrt(3)
     if side < _SMALLEST_SIDE_KM:
         raise ValueError(f"A radius of {radius_km} km is too small to search by.")
-    return points.withColumns(cartesian()).selectExpr("*", _cube(f"{side}D", "cube"))
+    return side
+
+
+def in_cubes(points: DataFrame, radius_km: float) -> DataFrame:
+    """Place points in a ``cube`` so small that all its points are within the radius of each other."""
+    return points.withColumns(cartesian()).selectExpr("*", _cube(f"{_cube_side(radius_km)}D", "cube"))
+
+
+def _within_reach(boxes: DataFrame, reach: float) -> DataFrame:
+    """Keep each point's boxes that are at least partly in reach, and say if they are wholly so."""
+    near = boxes.where(f"{_TO_BOX} <= {reach + _ROUNDING_KM}D")
+    return near.selectExpr("*", f"{_ACROSS_BOX} < {reach - _ROUNDING_KM}D AS wholly_in_reach")
 
 
 def _cubes_in_reach(points: DataFrame, radius_km: float, *measures: Column) -> DataFrame:
@@ -142,12 +164,7 @@ def _cubes_in_reach(points: DataFrame, radius_km: float, *measures: Column) -> D
     margin, side = f"{reach + _ROUNDING_KM}D", f"{3 * reach}D"
     cubes = _salted(points).groupBy(F.col("cube").alias("other_cube")).agg(salts_in_use(), *_box(), *measures)
     cubes = _cubes_between(cubes, f"low_{{0}} - {margin}", f"high_{{0}} + {margin}", side, "area")
-    return (
-        points.selectExpr("*", _cube(side, "area"))
-        .join(never_broadcast(cubes), "area")
-        .where(f"{_TO_BOX} <= {margin}")
-        .selectExpr("*", f"{_ACROSS_BOX} < {reach - _ROUNDING_KM}D AS wholly_in_reach")
-    )
+    return _within_reach(points.selectExpr("*", _cube(side, "area")).join(never_broadcast(cubes), "area"), reach)
 
 
 def _salted(points: DataFrame) -> DataFrame:
@@ -178,16 +195,62 @@ def site_pairs(sites: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def surroundings(sites: DataFrame, radius_km: float) -> DataFrame:
-    """What lies within the radius of each distinct spot (lat, lon, cube), the spot itself included.
+def _part(side: float, level: int) -> str:
+    """The piece of a cube that holds a point, after the cube's side has been halved ``level`` times."""
+    return f"named_struct('level', {level}, 'number', {_number(f'floor({{0}} / {side / 2**level}D)')})"
+
 
-    A row names an ``other_cube`` and counts the ``sites`` reached. Where the whole cube is in reach,
-    that one row stands for all of it, and ``other_lat`` and ``other_lon`` are null. Only cubes that
-    the edge of the radius cuts through are listed spot by spot.
+def _place(part: str, lat: str = "NULL", lon: str = "NULL") -> str:
+    return f"named_struct('part', {part}, 'lat', double({lat}), 'lon', double({lon}))"
+
+
+class Surroundings(NamedTuple):
+    """The ``reach`` of every spot, and an expression for all the ``places`` that hold a point.
+
+    A row of ``reach`` has a spot (lat, lon, cube), a ``place`` that lies wholly within the radius of it,
+    the ``other_cube`` that the place is in, and its number of ``sites``.
+    """
+
+    reach: DataFrame
+    places: Column
+
+
+def surroundings(sites: DataFrame, radius_km: float) -> Surroundings:
+    """What lies within the radius of each distinct spot, the spot itself included.
+
+    A cube that is wholly in reach is one place. One that the edge of the radius cuts is halved for as
+    long as it is crowded, and only the last few spots are measured singly. So among n gauges a spot
+    has about sqrt(n) places, and the result is exact.
     """
-    spots = in_cubes(sites.groupBy("lat", "lon").count(), radius_km)
-    cubes = _cubes_in_reach(spots, radius_km, F.sum("count").alias("in_cube"))
-    cut = _points_in_reach(cubes.where("NOT wholly_in_reach"), spots, radius_km, "count AS sites")
-    link = "lat", "lon", "cube", "other_cube"
-    whole = cubes.where("wholly_in_reach").selectExpr(*link, "NULL", "NULL", "in_cube")
-    return cut.selectExpr(*link, "other_lat", "other_lon", "sites").union(whole)
+    reach, side = chord_km(radius_km), _cube_side(radius_km)
+    spots = materialize(in_cubes(sites.groupBy("lat", "lon").count(), radius_km))
+    measures = F.sum("count").alias("sites"), F.count("*").alias("spots")
+    own = ["lat", "lon", "cube", *_AXES, "other_cube"]
+    met = _cubes_in_reach(spots, radius_km, *measures)
+    met = met.withColumn("part", F.expr("named_struct('level', 0, 'number', other_cube)"))
+    levels: list[DataFrame] = []
+    while True:
+        level = len(levels)
+        can_halve = side / 2 ** (level + 1) >= _SMALLEST_SIDE_KM
+        halve = f"NOT wholly_in_reach AND spots > {_SPOTS_MEASURED_SINGLY} AND {can_halve} AS halve"
+        levels.append(materialize(met.selectExpr(*own, "part", "sites", "wholly_in_reach", halve)))
+        cut = levels[-1].where("halve").selectExpr(*own, "part AS parent")
+        if cut.isEmpty():
+            break
+        nesting = F.expr(_part(side, level)).alias("parent"), F.expr(_part(side, level + 1)).alias("part")
+        halves = spots.groupBy(*nesting).agg(*_box(), *measures)
+        met = _within_reach(salted_join(cut, halves, ["parent"], ["lat", "lon"]), reach)
+
+    parts = [_part(side, level) for level in range(len(levels))]
+    settled = reduce(DataFrame.union, levels).where("NOT halve")
+    members = spots.selectExpr(
+        f"explode(array({', '.join(parts)})) AS part", "lat AS other_lat", "lon AS other_lon", "count AS sites"
+    )
+    singly = salted_join(settled.where("NOT wholly_in_reach").drop("sites"), members, ["part"], ["lat", "lon"])
+    singly = singly.where(distance_km("lat", "lon", "other_lat", "other_lon") <= radius_km)
+    link, no_part = ("lat", "lon", "cube", "other_cube", "sites"), "named_struct('level', -1, 'number', 0L)"
+    whole = settled.where("wholly_in_reach").selectExpr(*link, f"{_place('part')} AS place")
+    return Surroundings(
+        whole.union(singly.selectExpr(*link, _place(no_part, "other_lat", "other_lon"))),
+        F.expr(f"array({', '.join(map(_place, parts))}, {_place(no_part, 'lat', 'lon')})"),
+    )

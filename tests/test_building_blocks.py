@@ -84,5 +84,6 @@ def test_radius_searches_match_a_comparison_of_all(spark, crowded_sites, radius)
     pairs = [(a, b) for a, b in candidates if distance(crowded_sites[a], crowded_sites[b]) <= radius]
     sites = site_table(spark, crowded_sites)
     assert tuples(spatial.site_pairs(sites, radius), "station_a", "station_b") == pairs
-    counted = sites.join(spatial.surroundings(sites, radius), ["lat", "lon"]).groupBy("station").sum("sites")
+    reach = spatial.surroundings(sites, radius).reach
+    counted = sites.join(reach, ["lat", "lon"]).groupBy("station").sum("sites")
     assert dict(tuples(counted)) == Counter(itertools.chain(crowded_sites, *pairs))
