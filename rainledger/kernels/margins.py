@@ -7,12 +7,19 @@ equations of a step are sums over rows, so blocks of rows can each supply their
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 
 TOLERANCE = 1e-12
 MAX_STEPS = 200
 
+Frames = Iterator[pd.DataFrame]
+# Each state's log factors, by period.
+StateLogs = dict[str, pd.Series]
+
 
 def _fitted(amounts: np.ndarray, logs: np.ndarray) -> np.ndarray:
     weights = (amounts > 0) * np.exp(logs)
@@ -38,47 +45,40 @@ def _step(equations: np.ndarray) -> np.ndarray | None:
     return step * np.log1p(strain) / strain
 
 
-def _table(row: np.ndarray, column: np.ndarray, amount: pd.Series, columns: int) -> np.ndarray:
-    amounts = np.zeros((row.max() + 1, columns))
-    amounts[row, column] = amount
-    return amounts
-
-
-def fit_state(months: pd.DataFrame) -> pd.DataFrame:
-    """Add ``expected_amount`` to all the positive monthly totals of a state that fits in one task."""
-    row, column = (pd.factorize(months[name])[0] for name in ("station", "period"))
-    if column.max() > row.max():
-        row, column = column, row
-    logs = np.zeros(column.max() + 1)
-    amounts = _table(row, column, months["amount"], len(logs))
-    for _ in range(MAX_STEPS):
-        if (step := _step(_equations(amounts, logs))) is None:
-            return months.assign(expected_amount=_fitted(amounts, logs)[row, column])
-        logs += step
-    raise ArithmeticError("The station and month factors did not converge.")
-
-
-# The same for states that are split into blocks of stations, given their log factors by period.
-StateLogs = dict[str, pd.Series]
-
-
-def _unpack(block: pd.DataFrame, logs: StateLogs) -> tuple[np.ndarray, np.ndarray, tuple]:
-    own = logs[block["state_code"].iloc[0]]
-    cells = pd.factorize(block["station"])[0], own.index.get_indexer(block["period"])
-    return _table(*cells, block["amount"], len(own)), own.to_numpy(), cells
-
-
-def block_equations(block: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
-    amounts, own, _ = _unpack(block, logs)
-    return block[["state_code"]].head(1).assign(equations=[_equations(amounts, own).ravel()])
-
-
-def state_step(parts: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
-    periods = len(logs[parts["state_code"].iloc[0]])
-    step = _step(np.stack(parts["equations"]).sum(axis=0).reshape(-1, periods))
-    return parts[["state_code"]].head(1).assign(step=[step])
-
-
-def fit_block(block: pd.DataFrame, logs: StateLogs) -> pd.DataFrame:
-    amounts, own, cells = _unpack(block, logs)
-    return block.drop(columns="block").assign(expected_amount=_fitted(amounts, own)[cells])
+def _blocks(batches: Frames, logs: StateLogs) -> Iterator[tuple[str, pd.DataFrame, np.ndarray, tuple]]:
+    """Each batch's stations of one state, as a table of amounts, and where their months lie in it."""
+    for batch in batches:
+        for state, block in batch.groupby("state_code"):
+            rows = np.repeat(np.arange(len(block)), block["period"].map(len))
+            cells = rows, logs[state].index.get_indexer(np.concatenate(block["period"].to_list()))
+            amounts = np.zeros((len(block), len(logs[state])))
+            amounts[cells] = np.concatenate(block["amount"].to_list())
+            yield state, block, amounts, cells
+
+
+def station_equations(batches: Frames, logs: StateLogs) -> Frames:
+    """For each state, the sum of the equations of this task's stations."""
+    sums = defaultdict(float)
+    for state, _, amounts, _ in _blocks(batches, logs):
+        sums[state] += _equations(amounts, logs[state].to_numpy())
+    for state, equations in sums.items():
+        yield pd.DataFrame({"state_code": [state], "equations": [equations.tobytes()]})
+
+
+def state_steps(batches: Frames, logs: StateLogs) -> Frames:
+    """Add up the tasks' equations as they come, and give a step for each state that needs one."""
+    sums = defaultdict(float)
+    for batch in batches:
+        for state, equations in zip(batch["state_code"], batch["equations"]):
+            sums[state] += np.frombuffer(equations).reshape(-1, len(logs[state]))
+    for state, equations in sums.items():
+        if (step := _step(equations)) is not None:
+            yield pd.DataFrame({"state_code": [state], "step": [step]})
+
+
+def fit_stations(batches: Frames, logs: StateLogs) -> Frames:
+    """Add the ``expected_amount`` of each station's months."""
+    for state, block, amounts, cells in _blocks(batches, logs):
+        expected = _fitted(amounts, logs[state].to_numpy())[cells]
+        per_station = np.split(expected, block["period"].map(len).cumsum().to_numpy()[:-1])
+        yield block.assign(expected_amount=pd.Series(per_station, block.index, object))

@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from rainledger.analysis.climate import with_normals
 from rainledger.analysis.series import clean_month_totals
-from rainledger.functions.calendar import month_number
 from rainledger.scratch import materialize
 from rainledger.sources.tables import literal_table
 
 SCHEMA = "station string, mode_no int, loading double, variance_share double"
 
-# Up to this many months, their matrix of products (32 MB) is decomposed directly.
-DIRECT_MONTHS = 2000
 # A smaller share of the variance is rounding noise.
 _ZERO_SHARE = 1e-12
 
@@ -27,9 +24,6 @@ def _leading_patterns(rows: DataFrame, months: int, modes: int) -> tuple[np.ndar
     """Squared singular values and right singular vectors. The stations stay on the executors."""
     vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("series").alias("v")))
     matrix = RowMatrix(vectors, numCols=months)
-    if months > DIRECT_MONTHS:
-        decomposition = matrix.computeSVD(modes)
-        return decomposition.s.toArray() ** 2, decomposition.V.toArray().T
     values, patterns = np.linalg.eigh(matrix.computeGramianMatrix().toArray())
     return values[::-1][:modes], patterns.T[::-1][:modes]
 
@@ -38,27 +32,29 @@ def rain_anomaly_modes(daily: DataFrame, modes: int = 3) -> DataFrame:
     """Each station's ``loading`` on the leading singular vectors of the monthly anomalies.
 
     An anomaly is a clean month's total less the station's mean for that calendar month; other
-    months count as 0.
+    months count as 0. The matrix has one column for each period that occurs.
     """
+    totals = materialize(clean_month_totals(daily))
+    periods = sorted(row.period for row in totals.select("period").distinct().collect())
+    numbers = literal_table(daily.sparkSession, enumerate(periods), "number int, period string")
     anomalies = materialize(
-        with_normals(clean_month_totals(daily).repartition("station"))
-        .withColumn("number", month_number())
+        with_normals(totals.repartition("station"))
+        .join(F.broadcast(numbers), "period")
         .groupBy("station")
         .agg(
             F.expr("sort_array(collect_list(struct(number, amount - normal AS anomaly))) AS months"),
-            F.expr("min(number) AS first"),
             F.expr("max(number) AS last"),
             F.expr("sum(pow(amount - normal, 2)) AS squares"),
         )
     )
-    first, last, variance = anomalies.selectExpr("min(first)", "max(last)", "sum(squares)").first()
+    variance = anomalies.selectExpr("sum(squares)").first()[0]
     if not variance:
         return literal_table(daily.sparkSession, [], SCHEMA)
-    skipped = f"m.number - coalesce(get(months, i - 1).number + 1, {first})"
+    skipped = f"m.number - coalesce(get(months, i - 1).number + 1, 0)"
     series = f"""concat(
         flatten(transform(months, (m, i) -> array_append(array_repeat(0D, {skipped}), m.anomaly))),
-        array_repeat(0D, {last} - last)) AS series"""
-    squares, patterns = _leading_patterns(anomalies.selectExpr(series), last - first + 1, modes)
+        array_repeat(0D, {len(periods) - 1} - last)) AS series"""
+    squares, patterns = _leading_patterns(anomalies.selectExpr(series), len(periods), modes)
     found = [
         F.struct(
             F.lit(number).alias("mode_no"),
@@ -68,7 +64,7 @@ def rain_anomaly_modes(daily: DataFrame, modes: int = 3) -> DataFrame:
         for number, (square, pattern) in enumerate(zip(squares, patterns), start=1)
         if square / variance > _ZERO_SHARE
     ]
-    loading = f"aggregate(months, 0D, (sum, m) -> sum + m.anomaly * weights[m.number - {first}])"
+    loading = f"aggregate(months, 0D, (sum, m) -> sum + m.anomaly * weights[m.number])"
     return anomalies.select("station", "months", F.inline(F.array(*found))).selectExpr(
         "station", "mode_no", f"{loading} AS loading", "variance_share"
     )

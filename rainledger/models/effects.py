@@ -2,70 +2,47 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.analysis.series import clean_month_totals
-from rainledger.kernels.margins import MAX_STEPS, StateLogs, block_equations, fit_block, fit_state, state_step
+from rainledger.kernels.margins import MAX_STEPS, fit_stations, state_steps, station_equations
 from rainledger.scratch import materialize
 
-MONTHS_PER_TASK = 200_000
-
-_EQUATIONS = "state_code string, equations array<double>"
-_FITTED = "station string, period string, state_code string, amount bigint, expected_amount double"
-
-
-def _given(logs: StateLogs, kernel: Callable) -> Callable:
-    def on_group(group: pd.DataFrame) -> pd.DataFrame:
-        return kernel(group, logs)
-
-    return on_group
 
+def station_and_month_effects(daily: DataFrame) -> DataFrame:
+    """Fit each wet clean month as a station factor times a factor of its state and period.
 
-def _fit_in_blocks(months: DataFrame, periods: dict[str, list[str]], blocks: int) -> DataFrame:
-    """One Spark job per Newton step. Only one number per state and period is carried between them."""
-    split = months.selectExpr("*", f"pmod(hash(station), {blocks}) AS block")
-    by_block = split.groupBy("state_code", "block")
-    logs = {state: pd.Series(0.0, index=listed) for state, listed in periods.items()}
+    The fit keeps the sum of every station and of every state and period. Stations are stored once, one
+    row each. In a Newton step, every task adds up the equations of the stations that it reads, and only
+    those sums are shuffled. One number per state and period is carried from step to step.
+    """
+    stations = materialize(
+        clean_month_totals(daily)
+        .where("amount > 0")
+        .groupBy("station")
+        .agg(F.expr("sort_array(collect_list(struct(period, amount))) AS months"))
+        .selectExpr("station", "left(station, 2) AS state_code", "months.period", "months.amount")
+        .orderBy("station")
+    )
+    periods = stations.selectExpr("state_code", "explode(period) AS period").groupBy("state_code")
+    logs = {state: pd.Series(0.0, listed) for state, listed in periods.agg(F.collect_set("period")).collect()}
     for _ in range(MAX_STEPS):
         steps = (
-            by_block.applyInPandas(_given(logs, block_equations), _EQUATIONS)
-            .groupBy("state_code")
-            .applyInPandas(_given(logs, state_step), "state_code string, step array<double>")
-            .where("step IS NOT NULL")
+            stations.mapInPandas(partial(station_equations, logs=logs), "state_code string, equations binary")
+            .repartition("state_code")
+            .mapInPandas(partial(state_steps, logs=logs), "state_code string, step array<double>")
             .collect()
         )
         if not steps:
-            return by_block.applyInPandas(_given(logs, fit_block), _FITTED)
+            columns = f"{stations.schema.toDDL()}, expected_amount array<double>"
+            fitted = stations.mapInPandas(partial(fit_stations, logs=logs), columns)
+            months = fitted.selectExpr("station", "state_code", "inline(arrays_zip(period, amount, expected_amount))")
+            return months.selectExpr(
+                "station", "period", "state_code", "amount", "expected_amount", "amount / expected_amount AS ratio"
+            )
         logs = logs | {state: logs[state] + step for state, step in steps}
     raise ArithmeticError("The station and month factors did not converge.")
-
-
-def station_and_month_effects(daily: DataFrame, months_per_task: int = MONTHS_PER_TASK) -> DataFrame:
-    """Fit each wet clean month as a station factor times a factor of its state and period.
-
-    The fit keeps the sum of every station and of every state and period. States share no factor, so
-    each is a problem of its own. A small state is solved in one task, and a large one is split.
-    """
-    months = materialize(
-        clean_month_totals(daily)
-        .where("amount > 0")
-        .selectExpr("station", "period", "left(station, 2) AS state_code", "amount")
-    )
-    large = (
-        months.groupBy("state_code")
-        .agg(F.count("*").alias("months"), F.collect_set("period").alias("periods"))
-        .where(F.col("months") > months_per_task)
-        .collect()
-    )
-    periods = {state.state_code: state.periods for state in large}
-    is_large = F.col("state_code").isin(list(periods))
-    fitted = months.where(~is_large).groupBy("state_code").applyInPandas(fit_state, _FITTED)
-    if large:
-        blocks = math.ceil(max(state.months for state in large) / months_per_task)
-        fitted = fitted.union(_fit_in_blocks(months.where(is_large), periods, blocks))
-    return fitted.selectExpr("*", "amount / expected_amount AS ratio")

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rainledger.analysis.screening import SPIKE_ABOVE
 from rainledger.analysis.storms import RETURN_YEARS, full_year_maxima
+from rainledger.functions.flags import is_wet_hour
 from rainledger.functions.special import gamma_function
 from rainledger.operators.spatial import station_sites
 from rainledger.scratch import materialize
@@ -78,8 +78,8 @@ def _growth_curves(samples: DataFrame, return_years: Sequence[int]) -> DataFrame
             for name in ("n", "l2", "l3")
         }
     )
-    # Hosking's approximation of the shape, for skews that rain can have, and kept away from 0.
-    z = "(2 / (3 + least(greatest(coalesce(try_divide(l3, l2), 0), -0.2D), 0.6D)) - ln(2) / ln(3))"
+    # Hosking's approximation of the shape, kept away from 0 where the formulas divide by it.
+    z = "(2 / (3 + coalesce(try_divide(round(l3, 9), round(l2, 9)), 0)) - ln(2) / ln(3))"
     gamma = gamma_function("1 + shape")
     growth = f"""1 + spread * (1 - pow(-ln(1 - 1 / return_years), shape) / {gamma})
         / (1 - pow(2, -shape))"""
@@ -108,13 +108,20 @@ def regional_frequency_curves(
     history: DataFrame,
     return_years: Sequence[int] = RETURN_YEARS,
     least_pooled_years: int = 60,
+    spike_above: int | None = None,
 ) -> DataFrame:
     """Per gauge, duration and return period: the ``depth`` and its 90% band.
 
     A gauge takes the narrowest of its regions that pools enough years. The band allows for the
-    error of the pooled curve and of the gauge's own mean. Spikes are not taken for rain.
+    error of the pooled curve and of the gauge's own mean. Durations are fitted one by one, so a depth
+    and its band are raised to those of any shorter duration or return period that exceed them.
+
+    All wet hours count, unless ``spike_above`` is given. ``screened_hours`` then says how many of the
+    gauge's hours were above it and left out.
     """
-    screened = hourly.withColumn("amount", F.expr(f"if(amount > {SPIKE_ABOVE}, NULL, amount)"))
+    is_spike = F.lit(False) if spike_above is None else is_wet_hour() & (F.col("amount") > spike_above)
+    screened = hourly.withColumn("amount", F.when(~is_spike, F.col("amount")))
+    spikes = hourly.where(is_spike).groupBy("station").agg(F.count("*").alias("spikes"))
     samples = materialize(
         full_year_maxima(screened)
         .groupBy("station", "duration_hours")
@@ -133,11 +140,21 @@ def regional_frequency_curves(
     )
     narrowest = Window.partitionBy("station", "duration_hours", "return_years").orderBy("width")
     error = f"sqrt(variance / pow(growth, 2) + pow({_SD_PER_L2}D * spread, 2) / size(maxima))"
+    depths = {
+        "depth": "mean_maximum * growth",
+        "depth_low": f"mean_maximum * growth / exp({_BAND}D * {error})",
+        "depth_high": f"mean_maximum * growth * exp({_BAND}D * {error})",
+    }
+    longer = Window.partitionBy("station", "return_years").orderBy("duration_hours")
+    rarer = Window.partitionBy("station", "duration_hours").orderBy("return_years")
     return (
         samples.selectExpr("*", "posexplode(regions) AS (width, region)")
         .join(curves, ["region", "duration_hours"])
         .withColumn("choice", F.row_number().over(narrowest))
         .where("choice = 1")
+        .join(spikes, "station", "left")
+        .withColumns({name: F.max(F.expr(depth)).over(longer) for name, depth in depths.items()})
+        .withColumns({name: F.max(name).over(rarer) for name in depths})
         .selectExpr(
             "station",
             "duration_hours",
@@ -147,8 +164,7 @@ def regional_frequency_curves(
             "pooled_years",
             "mean_maximum",
             "growth",
-            "mean_maximum * growth AS depth",
-            f"mean_maximum * growth / exp({_BAND}D * {error}) AS depth_low",
-            f"mean_maximum * growth * exp({_BAND}D * {error}) AS depth_high",
+            *depths,
+            "coalesce(spikes, 0) AS screened_hours",
         )
     )

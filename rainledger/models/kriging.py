@@ -6,6 +6,7 @@ which lets all months and climates share one model, and errors are scaled by the
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -14,76 +15,110 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.analysis.grids import CENTRE_LAT, CENTRE_LON, cells_near
-from rainledger.analysis.neighbours import neighbour_months
 from rainledger.functions.geo import cartesian
 from rainledger.kernels.kriging import krige
 from rainledger.operators.skew import fan_out, never_broadcast
-from rainledger.operators.spatial import in_cubes, nearest_sites
+from rainledger.operators.spatial import in_cubes, site_pairs
 from rainledger.scratch import materialize
 
 _LAG_KM = 10
-_VARIOGRAM_NEIGHBOURS = 12
-# Gauges this close act as one point, so geometry bounds a system's size and no gauge is left out.
-_POOLING_KM = 20
 
 
 class Variogram(NamedTuple):
     """nugget + sill * (1 - exp(-distance / range_km)), per hundredth of an inch of rain."""
 
-    nugget: float = 1.0
-    sill: float = 10.0
-    range_km: float = 50.0
+    nugget: float
+    sill: float
+    range_km: float
 
 
 def empirical_variogram(totals: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """Half the squared difference of neighbours' totals per unit of rain, by distance class."""
-    links = nearest_sites(sites, sites, _VARIOGRAM_NEIGHBOURS, radius_km)
+    """Half the squared difference of totals per unit of rain, by distance, over all pairs of gauges.
+
+    Gauges are summed in cubes smaller than a distance class. The differences between two cubes follow
+    from their counts, sums and sums of squares, so the work grows with the area and not the density.
+    """
+    gauges = in_cubes(sites, _LAG_KM)
+    cubes = materialize(
+        gauges.groupBy(F.col("cube").alias("station")).agg(
+            F.expr("degrees(atan2(avg(z), hypot(avg(x), avg(y)))) AS lat"),
+            F.expr("degrees(atan2(avg(y), avg(x))) AS lon"),
+            F.expr("sqrt(2 * (var_samp(x) + var_samp(y) + var_samp(z))) AS inner_km"),
+        )
+    )
+    measures = "struct(double(count(*)) AS n, double(sum(amount)) AS sum, sum(pow(amount, 2)) AS squares)"
+    sums = materialize(totals.join(gauges, "station").groupBy("cube", "period").agg(F.expr(measures).alias("m")))
+    across = (
+        site_pairs(cubes.drop("inner_km"), radius_km)
+        .join(never_broadcast(sums.toDF("station_a", "period", "a")), "station_a")
+        .join(never_broadcast(sums.toDF("station_b", "period", "b")), ["station_b", "period"])
+        .selectExpr(
+            "distance_km",
+            "a.n * b.n AS pairs",
+            "b.n * a.squares + a.n * b.squares - 2 * a.sum * b.sum AS squares",
+            "b.n * a.sum + a.n * b.sum AS rain",
+        )
+    )
+    inside = sums.where("m.n > 1").join(cubes, F.col("cube") == F.col("station"))
+    inside = inside.selectExpr("inner_km", "m.n * (m.n - 1) / 2", "m.n * m.squares - m.sum * m.sum", "(m.n - 1) * m.sum")
     return (
-        neighbour_months(links, totals.withColumnRenamed("amount", "other"))
-        .join(never_broadcast(totals), ["station", "period"])
+        across.union(inside)
         .groupBy(F.expr(f"floor(distance_km / {_LAG_KM}) AS lag"))
         .agg(
-            F.expr("avg(distance_km) AS distance_km"),
-            F.expr("sum(pow(amount - other, 2)) / sum(amount + other + 2) AS semivariance"),
-            F.expr("count(*) AS months"),
+            F.expr("sum(pairs * distance_km) / sum(pairs) AS distance_km"),
+            F.expr("sum(squares) / sum(rain + 2 * pairs) AS semivariance"),
+            F.expr("sum(pairs) AS pairs"),
         )
         .drop("lag")
     )
 
 
-def fit_variogram(classes: DataFrame) -> Variogram:
-    """Weighted least squares over the few distance classes. Without three, defaults are used."""
+def fit_variogram(classes: DataFrame) -> Variogram | None:
+    """Least squares over the distance classes, weighted towards near ones with many pairs.
+
+    Fewer than three classes cannot show a curve and give a nugget alone. Without any there is no model.
+    """
     points = np.array(classes.collect(), dtype=float)
+    if not len(points):
+        return None
+    distance, observed, pairs = points.T
+    least = max(float(observed.max()), 1.0) * 1e-3
     if len(points) < 3:
-        return Variogram()
-    distance, observed, weight = points[:, 0], points[:, 1], np.sqrt(points[:, 2])
-    fits = []
+        return Variogram(max(float(np.average(observed, weights=pairs)), least), 0.0, math.inf)
+    weight, fits = np.sqrt(pairs) / (distance + _LAG_KM), []
     for range_km in np.geomspace(5, 500, 41):
         design = np.column_stack([np.ones_like(distance), 1 - np.exp(-distance / range_km)])
-        parts = np.linalg.lstsq(design * weight[:, None], observed * weight)[0]
-        parts = np.maximum(parts, max(observed.max(), 1.0) * 1e-3)
+        parts = np.maximum(np.linalg.lstsq(design * weight[:, None], observed * weight)[0], least)
         misfit = np.linalg.norm((design @ parts - observed) * weight)
         fits.append((misfit, Variogram(*parts.tolist(), float(range_km))))
     return min(fits)[1]
 
 
 def krige_monthly_rain(
-    totals: DataFrame, sites: DataFrame, radius_km: float = 50, variogram: Variogram | None = None
+    totals: DataFrame,
+    sites: DataFrame,
+    radius_km: float = 50,
+    variogram: Variogram | None = None,
+    pooling_km: float = 20,
 ) -> DataFrame:
     """``amount`` and ``standard_error`` per grid cell and month, from all gauges within the radius.
 
-    The error is that of predicting what a gauge at the cell's centre would have caught.
+    The error is that of predicting what a gauge at the cell's centre would have caught. Gauges in a cube
+    of ``pooling_km`` across act as one point, so geometry bounds a system's size. Each row shows the
+    variogram. If no two gauges can be compared, it and the error are null, and the amount is their mean.
     """
     totals = materialize(totals.select("station", "period", "amount"))
     sites = materialize(sites.join(totals.select("station").distinct(), "station", "left_semi"))
-    model = tuple(variogram or fit_variogram(empirical_variogram(totals, sites, 2 * radius_km)))
+    fitted = variogram or fit_variogram(empirical_variogram(totals, sites, 2 * radius_km))
+    model = tuple(fitted or (1.0, 0.0, math.inf))
+    shown = fitted._asdict() if fitted else dict.fromkeys(["standard_error", *Variogram._fields])
 
     @F.arrow_udf("amount double, standard_error double")
     def solve(points: pa.Array) -> pa.Array:
         return krige(points, *model)
 
     centre = cartesian(CENTRE_LAT, CENTRE_LON)
-    reach = cells_near(in_cubes(sites, _POOLING_KM), radius_km).withColumns(
+    reach = cells_near(in_cubes(sites, pooling_km), radius_km).withColumns(
         {axis: F.col(axis) - position for axis, position in centre.items()}
     )
     target = ["grid_row", "grid_col", "period"]
@@ -99,4 +134,5 @@ def krige_monthly_rain(
         )
         .withColumn("result", solve("points"))
         .select(*target, "stations", "result.*")
+        .withColumns({name: F.lit(value).cast("double") for name, value in shown.items()})
     )

@@ -21,14 +21,12 @@ def log_odds(hits: str, trials: str, prior: str, strength: float) -> str:
 def train(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Fit the model and store it at ``path``, which must not exist yet.
 
-    Examples that are equal to one decimal are counted instead of repeated, so they are read once
-    and the optimiser iterates over a table whose size does not depend on theirs. One more example
-    of each outcome keeps the fit defined when the data shows only one, or none.
+    Equal examples are counted instead of repeated. One more example of each outcome keeps the fit
+    defined when the data shows only one, or none.
     """
-    rounded = [f"round(double({name}), 1)" for name in features]
     prior = examples.sparkSession.range(2, numPartitions=1)
     counted = materialize(
-        examples.selectExpr(f"double({label}) AS label", *rounded)
+        examples.selectExpr(f"double({label}) AS label", *(f"double({name})" for name in features))
         .toDF("label", *features)
         .union(prior.selectExpr("double(id)", *["0D"] * len(features)))
         .groupBy("label", *features)

@@ -6,12 +6,15 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rainledger.analysis.grids import gridded_monthly_rain
 from rainledger.functions import special
-from rainledger.kernels.margins import fit_state
+from rainledger.functions.geo import cartesian
+from rainledger.kernels import margins
+from rainledger.kernels.kriging import krige
 from rainledger.models import (
     anomaly_modes,
     effects,
@@ -23,9 +26,11 @@ from rainledger.models import (
     ungauged,
     wet_days,
 )
+from rainledger.operators.spatial import gauge_sites
+from rainledger.queries import inputs, modelling, rainfall
 from rainledger.queries import inputs_sql as sql
-from rainledger.queries import modelling, rainfall
 from rainledger.schemas import DAILY, HOURLY, STATION_HISTORY
+from rainledger.scratch import materialize
 from rainledger.sources.tables import read_table
 from tests.builders import day, frame, hour, tuples, version
 from tests.comparison import assert_matches_sql, duckdb_over
@@ -155,9 +160,14 @@ def test_gamma_fits_solve_the_likelihood_equations(spark, tables):
         assert digamma(shape) + math.log(scale) == pytest.approx(np.log(amounts).mean(), abs=1e-8)
 
 
-@pytest.mark.parametrize("direct_months", [2000, 10])
-def test_anomaly_modes_match_a_dense_decomposition(spark, tables, direct_months, monkeypatch):
-    monkeypatch.setattr(anomaly_modes, "DIRECT_MONTHS", direct_months)
+def test_a_stray_date_adds_one_column_to_the_anomalies(spark, monkeypatch):
+    decompose, widths = anomaly_modes._leading_patterns, []
+    monkeypatch.setattr(anomaly_modes, "_leading_patterns", lambda *a: widths.append(a[1]) or decompose(*a))
+    anomaly_modes.rain_anomaly_modes(frame(spark, DAILY, [day(dt.date(y, 1, 1), y) for y in (201, 1999, 2000)]))
+    assert widths == [3]
+
+
+def test_anomaly_modes_match_a_dense_decomposition(spark, tables):
     anomalies = """SELECT station, period, amount - avg(amount) OVER (PARTITION BY station, period[6:])
         FROM clean_months"""
     matrix = pd.DataFrame(fetch(tables, sql.CLEAN_MONTHS, anomalies)).pivot(index=0, columns=1).fillna(0)
@@ -185,9 +195,11 @@ def assert_is_product_with_the_right_margins(state: pd.DataFrame) -> None:
     np.testing.assert_allclose(design @ np.linalg.lstsq(design, logs)[0], logs, atol=1e-8)
 
 
-@pytest.mark.parametrize("months_per_task", [effects.MONTHS_PER_TASK, 150])
-def test_station_and_month_effects_keep_all_margins(spark, tables, months_per_task):
-    fitted = effects.station_and_month_effects(read_table(spark, tables, DAILY), months_per_task)
+@pytest.mark.parametrize("stations_per_batch", [10_000, 2])
+def test_station_and_month_effects_keep_all_margins(spark, tables, stations_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", stations_per_batch)
+    fitted = effects.station_and_month_effects(read_table(session, tables, DAILY))
     months = "SELECT station, period, station[:2] AS state_code, amount FROM clean_months WHERE amount > 0"
     totals = fitted.drop("expected_amount", "ratio")
     assert_matches_sql(totals, sql.statement(sql.CLEAN_MONTHS, months), tables)
@@ -200,7 +212,15 @@ def test_effects_converge_when_records_barely_overlap(overlap):
     rng = np.random.default_rng(overlap)
     rows = [(f"s{n}", f"p{n + k}", int(10 ** rng.uniform(0, 4))) for n in range(120) for k in range(overlap)]
     months = pd.DataFrame(rows, columns=["station", "period", "amount"])
-    assert_is_product_with_the_right_margins(fit_state(months))
+    stations = months.groupby("station", as_index=False).agg(list).assign(state_code="01")
+    tasks, logs = [stations[:50], stations[50:]], {"01": pd.Series(0.0, months.period.unique())}
+    for _ in range(margins.MAX_STEPS):
+        parts = [part for task in tasks for part in margins.station_equations([task], logs)]
+        if not (steps := list(margins.state_steps(parts, logs))):
+            break
+        logs["01"] += steps[0].step[0]
+    (fitted,) = margins.fit_stations([stations], logs)
+    assert_is_product_with_the_right_margins(fitted.explode(["period", "amount", "expected_amount"]).infer_objects())
 
 
 def test_sketched_counts_are_close_to_the_exact_ones(spark, tables):
@@ -252,7 +272,9 @@ def test_regional_curves_recover_a_known_distribution(spark):
     curves = frequency.regional_frequency_curves(
         frame(spark, HOURLY, [*rows, hour(9, 5000, station="000001", start=dt.date(2001, 1, 1))]),
         frame(spark, STATION_HISTORY, history[1:]),
+        spike_above=400,
     ).toPandas()
+    assert set(curves.station[curves.screened_hours == 1]) == {"000001"}
     truth = curves.station.map(scales) * (4 - np.log(-np.log(1 - 1 / curves.return_years)))
     assert len(curves) == 30 * 6 * 4
     assert set(curves.station[curves.region == "network"]) == {"000000"}
@@ -282,3 +304,70 @@ def test_kriging_predicts_held_out_places_and_knows_its_error(spark):
     assert (len(kriged), kriged.stations.sum()) == (16 * 60, weighted.stations.sum())
     assert kriged.error.std() < weighted.error.std()
     assert (kriged.error / kriged.standard_error).std() == pytest.approx(1, abs=0.15)
+
+
+def test_a_dense_network_recovers_a_planted_variogram(spark):
+    rng = np.random.default_rng(7)
+    places = rng.uniform((-1, 20), (1, 22), (4000, 2))
+    apart = np.hypot(*(np.subtract.outer(axis, axis) for axis in places.T)) * 111.2
+    covariance = 900 * (25 * np.exp(-apart / 30) + 5 * (apart == 0))
+    fields = (900 + np.linalg.cholesky(covariance) @ rng.normal(size=(4000, 30))).round().astype(int)
+    totals = frame(spark, TOTALS, [(f"{s:06d}", str(n), int(x)) for (s, n), x in np.ndenumerate(fields)])
+    sites = frame(spark, SITES, [(f"{s:06d}", *place) for s, place in enumerate(places.tolist())])
+    fitted = kriging.fit_variogram(kriging.empirical_variogram(totals, sites, 100))
+    assert fitted == pytest.approx((5, 25, 30), rel=0.25)
+
+
+@pytest.fixture(scope="module")
+def network(data_dir) -> str:
+    """The largest sample, in which most gauges have neighbours."""
+    return str(data_dir / "sf0.1")
+
+
+def test_sample_curves_never_fall_and_feel_one_heavy_hour(spark, network):
+    hourly, history = (read_table(spark, network, table) for table in (HOURLY, STATION_HISTORY))
+    curves = frequency.regional_frequency_curves(hourly, history).toPandas()
+    assert curves.depth.between(curves.depth_low, curves.depth_high).all() and curves.screened_hours.max() == 0
+    for fixed, rising in (("return_years", "duration_hours"), ("duration_hours", "return_years")):
+        lines = curves.sort_values(rising).groupby(["station", fixed])[["depth", "depth_low", "depth_high"]]
+        assert not (lines.diff() < 0).any(axis=None)
+    mildest = curves.query("duration_hours == 1 and return_years == 100").nsmallest(1, "depth").iloc[0]
+    planted = f"station = '{mildest.station}' AND dayofyear(read_date) = 1 AND read_hour = 100"
+    again = frequency.regional_frequency_curves(hourly.withColumn("amount", F.expr(f"if({planted}, 450, amount)")), history)
+    raised = again.where(f"station = '{mildest.station}' AND duration_hours = 1 AND return_years = 100")
+    assert raised.first().depth > max(mildest.depth, 400)
+
+
+def test_kriging_predicts_held_out_sample_gauges(spark, network):
+    totals = materialize(inputs.month_totals(spark, network).select("station", "period", "amount"))
+    sites = materialize(gauge_sites(*inputs.read_tables(spark, network, STATION_HISTORY, DAILY)))
+    held = F.expr("int(station) % 5 = 0")
+    variogram = kriging.fit_variogram(kriging.empirical_variogram(totals.where(~held), sites.where(~held), 100))
+    gauges = totals.join(sites, "station").withColumns({**cartesian(), "held": held}).toPandas()
+    systems, truths, means = [], [], []
+    for _, month in gauges.groupby("period"):
+        known = month[~month.held][["x", "y", "z", "amount"]].assign(gauges=1).to_numpy()
+        for target in month[month.held].itertuples():
+            points = known - [target.x, target.y, target.z, 0, 0]
+            if len(points := points[np.linalg.norm(points[:, :3], axis=1) <= 50]):
+                systems.append(points.ravel())
+                truths.append(target.amount)
+                means.append(known[:, 3].mean())
+    estimates, errors = map(np.array, krige(pa.array(systems), *variogram).flatten())
+    misses = np.abs(estimates - truths)
+    assert len(truths) > 1000 and misses.mean() < 0.6 * np.abs(np.subtract(means, truths)).mean()
+    assert np.mean(misses < 1.96 * errors) >= 0.9
+
+
+def test_shifts_planted_in_the_sample_totals_are_found(spark, network):
+    chosen = "int(station) % 7 = 3"
+    totals = inputs.month_totals(spark, network).selectExpr(
+        "station", "period", f"if({chosen} AND period < '2006-07', bigint(amount / 2), amount) AS amount"
+    )
+    rows = homogenization.homogenize_monthly_series(totals, read_table(spark, network, STATION_HISTORY))
+    stations = rows.groupBy("station").agg(
+        F.expr("least(count_if(period < '2006-07'), count_if(period >= '2006-07')) >= 24 AS spans"),
+        F.expr("count_if(shift IS NOT NULL AND period BETWEEN '2005-07' AND '2007-07') > 0 AS found"),
+    )
+    rates = dict(stations.where("spans").groupBy(F.expr(chosen)).agg(F.expr("avg(int(found))")).collect())
+    assert rates[True] >= 0.6 and rates[False] <= 0.1
