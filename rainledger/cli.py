@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rainledger import schemas
 from rainledger.operators.archives import archive_inventory
-from rainledger.operators.feed import winning_readings
 from rainledger.operators.selection import Range
 from rainledger.plans import archives, corrections, dimensions, records, summaries
 from rainledger.plans.build import build_from_folders, table_checks
+from rainledger.plans.export import export_record_files
 from rainledger.queries.catalog import all_queries
 from rainledger.scratch import scratch_scope
 from rainledger.session import build_session
@@ -50,9 +50,17 @@ def _choice(name: str, choices: dict):
     return choices[name]
 
 
-def build(spark, warehouse, record_folder, history_file, strict=False):
-    """Build all tables from raw text, or resume a build that was stopped."""
-    return build_from_folders(spark, record_folder, history_file, warehouse, strict)
+def _csv(spark: SparkSession, path: str | None, table: schemas.Table) -> DataFrame | None:
+    return spark.read.csv(path, table.schema, header=True, mode="FAILFAST") if path else None
+
+
+def build(spark, warehouse, record_folder, history_file, states=None, control_totals=None, strict=False):
+    """Build all tables from raw text, or resume a stopped build. States and control totals are CSV."""
+    given = _csv(spark, states, schemas.STATE), _csv(spark, control_totals, schemas.CONTROL_TOTALS)
+    report = build_from_folders(spark, record_folder, history_file, warehouse, *given, strict)
+    if report.unbalanced_years:
+        print("Unbalanced years:", *report.unbalanced_years)
+    return report.tables
 
 
 def load(spark, warehouse, record_folder, strict=False):
@@ -64,8 +72,7 @@ def load(spark, warehouse, record_folder, strict=False):
 
 def reconcile(spark, warehouse, record_folder, control_totals=None):
     """Compare the fact tables with the files, and with a CSV of year, day_count, hour_count."""
-    schema = "year int, day_count bigint, hour_count bigint"
-    expected = spark.read.csv(control_totals, schema, header=True) if control_totals else None
+    expected = _csv(spark, control_totals, schemas.CONTROL_TOTALS)
     lines = landing.scan_record_files(spark, record_folder)
     return records.reconcile_load(Warehouse(spark, warehouse), lines, expected)
 
@@ -77,10 +84,9 @@ def append(spark, warehouse, record_folder):
 
 
 def reload(spark, warehouse, record_folder):
-    """Replace the station-months that the record files have records for, and their summaries."""
-    target = Warehouse(spark, warehouse)
-    report = records.reload_station_months(target, landing.scan_record_files(spark, record_folder))
-    summaries.refresh_summaries(target, target.read(schemas.RELOADED_MONTHS))
+    """Replace the station-months that the record files have records for, and all that follows from them."""
+    lines = landing.scan_record_files(spark, record_folder)
+    report = records.reload_station_months(Warehouse(spark, warehouse), lines, refresh=True)
     return report.where("origin <> 'kept'")
 
 
@@ -136,13 +142,10 @@ def summarise(spark, warehouse):
 
 
 def correct(spark, warehouse, feed_folder):
-    """Merge a Parquet batch of feed messages into the hourly table and the summaries."""
-    target = Warehouse(spark, warehouse)
+    """Merge a Parquet batch of feed messages into the facts and summaries, and list the changed days."""
     feed = spark.read.schema(schemas.HOURLY_FEED.schema).parquet(feed_folder)
-    corrections.upsert_hourly_corrections(target, feed)
-    changed_totals = corrections.refresh_monthly_totals(target, feed)
-    summaries.refresh_summaries(target, winning_readings(feed))
-    return changed_totals
+    days = corrections.refresh_repaired_days(Warehouse(spark, warehouse), feed)
+    return days.where("outcome <> 'unchanged'")
 
 
 def extract(spark, warehouse, stations, periods):
@@ -164,16 +167,15 @@ def follow_feed(spark, warehouse, feed_folder, job, every=None):
 
 
 def table(spark, warehouse, name):
-    """A stored table. With --output, export it as plain Parquet."""
+    """A stored table, by its name."""
     source = Warehouse(spark, warehouse)
     return source.read(_choice(name, source.tables()))
 
 
-def compact(spark, warehouse, name):
-    """Rewrite a table that many commits have scattered, and print the folders no longer in use."""
-    target = Warehouse(spark, warehouse)
-    target.compact(_choice(name, target.tables()))
-    print(*target.unused_folders(), sep="\n")
+def export(spark, warehouse):
+    """Write the repaired facts as fixed-width record files, and list the days that do not fit."""
+    export_record_files(Warehouse(spark, warehouse))
+    return Warehouse(spark, warehouse).read(schemas.UNEXPORTED_DAYS)
 
 
 def query(spark, name, table_folder):
@@ -200,7 +202,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     follow_records,
     follow_feed,
     table,
-    compact,
+    export,
     query,
 )
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.text import is_blank
 from rainledger.kernels import untar
+from rainledger.operators.skew import broadcast_if_small, fan_out
 from rainledger.schemas import UNREADABLE_ARCHIVES
 from rainledger.scratch import materialize
 
@@ -25,8 +26,9 @@ _ARCHIVE_NAME = r"^3240_[0-9]{2}_[0-9]{4}-[0-9]{4}\.tar\.Z\z"
 
 
 class Unpacked(NamedTuple):
-    """The non-blank ``lines`` of the sound archives, and the ``unreadable`` ones with a reason."""
+    """The distinct ``archives``, the sound ones' non-blank ``lines`` and ``years``, and the others."""
 
+    archives: DataFrame
     lines: DataFrame
     unreadable: DataFrame
     years: list[int]
@@ -67,17 +69,17 @@ def ingest_archives(files: DataFrame) -> Unpacked:
     Tasks stream the text out in pieces and Spark splits them into lines. An archive that turns out
     to be broken gives no lines at all, so its earlier pieces are dropped afterwards.
     """
-    distinct = (
-        files.where(F.col("file_name").rlike(_ARCHIVE_NAME))
-        .groupBy("file_name", F.sha2("content", 256))
-        .agg(F.expr("min(struct(archive_id, folder, content)) AS first"))
-        .select("first.archive_id", "first.folder", "file_name", "first.content")
-    )
-    pieces = materialize(
-        distinct.mapInArrow(untar.unpack_archives, untar.SCHEMA).selectExpr(
-            "*", "int(substring(file_name, 14, 4)) AS year"
-        )
+    named = files.where(F.col("file_name").rlike(_ARCHIVE_NAME))
+    year = "int(substring(file_name, 14, 4)) AS year"
+    distinct = materialize(
+        named.groupBy("file_name", F.sha2("content", 256))
+        .agg(F.min("archive_id").alias("archive_id"))
+        .selectExpr("archive_id", year)
     )
+    chosen = named.join(broadcast_if_small(distinct), "archive_id", "left_semi")
+    # Archives swell when unpacked, so tasks are not sized by the bytes that they read.
+    chosen = fan_out(chosen.select("archive_id", "folder", "file_name", "content"), "archive_id")
+    pieces = materialize(chosen.mapInArrow(untar.unpack_archives, untar.SCHEMA).selectExpr("*", year))
     unreadable = pieces.where("reason IS NOT NULL").selectExpr(*UNREADABLE_ARCHIVES.columns)
     sound = pieces.join(materialize(unreadable.select("archive_id")), "archive_id", "left_anti")
     lines = (
@@ -88,4 +90,4 @@ def ingest_archives(files: DataFrame) -> Unpacked:
         )
     )
     years = sorted(row.year for row in sound.select("year").distinct().collect())
-    return Unpacked(lines, unreadable, years)
+    return Unpacked(distinct, lines, unreadable, years)

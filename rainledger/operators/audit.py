@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.flags import UNKNOWN_AMOUNT
 from rainledger.functions.text import is_blank
-from rainledger.operators.records import in_record_file
+from rainledger.operators.records import check_lines, in_record_file
 from rainledger.schemas import DAY_KEY, Table
 
 # The years that the archive spans.
@@ -18,6 +18,8 @@ FIRST_YEAR, LAST_YEAR = 1999, 2013
 # Yearly files are named like 2004.txt, and monthly ones like 3240feb2012.dat.
 _DATED_FILE = r"(?s)^([0-9]{4}\.txt|3240.*[0-9]{4}\.dat)\z"
 
+_STATED_GROUPS = "try_cast(regexp_extract(substring(line, 28, 3), '(?!000)[0-9]{3}', 0) AS int)"
+
 FACT_TOTALS = {
     "day_rows": "count_if(NOT is_hour)",
     "hour_rows": "count_if(is_hour)",
@@ -35,7 +37,7 @@ def file_record_counts(lines: DataFrame) -> DataFrame:
     counts = lines.where(in_record_file()).select(
         "file_name",
         is_blank("line").alias("blank"),
-        F.expr("try_cast(regexp_extract(substring(line, 28, 3), '(?!000)[0-9]{3}', 0) AS int) AS n"),
+        F.expr(f"{_STATED_GROUPS} AS n"),
     )
     return counts.groupBy("file_name").agg(
         F.expr("count_if(NOT blank) AS day_count"),
@@ -109,6 +111,66 @@ def reconcile_counts(
     return years.fillna(0, counts).selectExpr(*report)
 
 
+def reconcile_archives(
+    archives: DataFrame, lines: DataFrame, hourly: DataFrame, daily: DataFrame, years: range
+) -> DataFrame:
+    """Archives and their lines by the year in the archive's name, against the loaded rows by their own.
+
+    Hours are counted from the count fields alone. The given ``years`` always have a row.
+    """
+    contents = check_lines(lines).groupBy("archive_id").agg(
+        F.expr("count(*) AS source_days"),
+        F.expr(f"sum({_STATED_GROUPS} - 1) AS source_hours"),
+        F.expr("count(fault) AS malformed_lines"),
+    )
+    expected = archives.sparkSession.range(years.start, years.stop, numPartitions=1)
+    source = (
+        archives.join(contents, "archive_id", "left")
+        .unionByName(expected.selectExpr("int(id) AS year"), allowMissingColumns=True)
+        .groupBy("year")
+        .agg(
+            F.expr("count(archive_id) AS archives"),
+            F.expr("count(archive_id) - count(source_days) AS archives_without_lines"),
+            *(F.sum(name).alias(name) for name in contents.columns[1:]),
+        )
+    )
+    lost = source.drop("source_days", "source_hours")
+    return reconcile_counts(source, hourly, daily).join(lost, "year", "left").fillna(0)
+
+
+def audit_years(
+    hourly: DataFrame, daily: DataFrame, stations: DataFrame, states: DataFrame, controls: DataFrame
+) -> DataFrame:
+    """Each year's stored rows against its control totals, and its days that a dimension fails.
+
+    ``controls`` has year, day_count and hour_count. A year without them is 'unchecked'.
+    """
+    known = states.selectExpr("state_code", "true AS has_state")
+    faults = (
+        daily.groupBy(F.year("read_date").alias("year"), "station", "state_code")
+        .agg(F.count("*").alias("days"))
+        .join(stations.groupBy("station").agg(F.count("*").alias("versions")), "station", "left")
+        .join(known, "state_code", "left")
+        .groupBy("year")
+        .agg(
+            F.expr("sum(days) AS day_rows"),
+            F.expr("sum(days) FILTER (WHERE versions IS NULL) AS no_station_days"),
+            F.expr("sum(days) FILTER (WHERE versions > 1) AS ambiguous_station_days"),
+            F.expr("sum(days) FILTER (WHERE has_state IS NULL) AS no_state_days"),
+        )
+    )
+    hours = hourly.groupBy(F.year("read_date").alias("year")).agg(F.count("*").alias("hour_rows"))
+    status = """CASE WHEN control_days IS NULL THEN 'unchecked'
+        WHEN day_diff = 0 AND hour_diff = 0 THEN 'balanced' ELSE 'unbalanced' END AS status"""
+    return (
+        controls.selectExpr("year", "day_count AS control_days", "hour_count AS control_hours")
+        .join(faults, "year", "full")
+        .join(hours, "year", "left")
+        .fillna(0, [*faults.columns, "hour_rows"])
+        .selectExpr("*", "day_rows - control_days AS day_diff", "hour_rows - control_hours AS hour_diff", status)
+    )
+
+
 def key_violations(
     rows: DataFrame,
     keys: Sequence[str],

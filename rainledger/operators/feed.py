@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import READ_HOURS, period_of
-from rainledger.schemas import HOUR_KEY, HOURLY, HOURLY_FEED
+from rainledger.functions.flags import UNKNOWN_AMOUNT
+from rainledger.schemas import DAY_KEY, HOUR_KEY, HOURLY, HOURLY_FEED
 
 # What a message sets in the row of its hour.
 VALUES = ("units", "amount", "flag1", "flag2")
@@ -59,3 +60,23 @@ def effective_readings(hourly: DataFrame, readings: DataFrame) -> DataFrame:
         .where(f"NOT (stored <=> {values})")
         .selectExpr(*HOURLY.columns, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
     )
+
+
+def retotal_days(daily: DataFrame, hourly: DataFrame) -> DataFrame:
+    """The daily rows, with each day of ``hourly`` totalled from it. A day without a row gets one.
+
+    Flags are ignored, and unknown or null amounts count as 0.
+    """
+    totals = hourly.groupBy(*DAY_KEY, "state_code", "period").agg(
+        F.expr(f"int(sum(if(amount <> {UNKNOWN_AMOUNT}, amount, 0))) AS total"),
+        F.max("units").alias("hour_units"),
+    )
+    return daily.join(totals, [*DAY_KEY, "state_code", "period"], "full").selectExpr(
+        "station",
+        "state_code",
+        "coalesce(units, hour_units) AS units",
+        "read_date",
+        "coalesce(total, amount) AS amount",
+        *(f"if(units IS NULL, ' ', {flag}) AS {flag}" for flag in ("flag1", "flag2")),
+        "period",
+    )

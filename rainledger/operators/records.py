@@ -19,8 +19,12 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import READ_HOURS, day_ordinal, period_of
 from rainledger.functions.text import compact_date, is_blank
-from rainledger.operators.skew import per_salt, salted, salts_in_use
+from rainledger.operators.skew import broadcast_if_small, per_salt, salted, salts_in_use
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY
+from rainledger.scratch import materialize
+
+# The hour under which a day's total stands beside its readings.
+TOTAL_HOUR = 2500
 
 # What a record says about its station-day: ``groups`` runs up to the end of the total's amount.
 # Records are shuffled and staged in this form, a fifth of the size of their decoded readings.
@@ -154,16 +158,25 @@ def _with_header(days: DataFrame) -> DataFrame:
     return unpacked.withColumn("period", period_of("read_date"))
 
 
-def settle_station_days(lines: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
-    """One record per station-day, with the number of its well-formed ``lines`` and if they ``agree``.
+def stage_lines(lines: DataFrame) -> DataFrame:
+    """Check the lines once, and store them with their ``fault``, their station-day and their content."""
+    checked = check_lines(lines).selectExpr(
+        *lines.columns, "fault", *DAY_KEY, "n", "units", "total_flags",
+        f"if(fault IS NULL AND NOT {_IS_STANDARD}, {_RESPELT_GROUPS}, NULL) AS respelt",
+    )
+    groups = F.expr("coalesce(respelt, substring(line, 31, 12 * n - 2))")
+    return materialize(checked).withColumn("groups", groups).drop("n", "respelt")
+
+
+def settle_station_days(staged: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+    """One record per station-day of :func:`stage_lines`, its number of ``lines`` and if they ``agree``.
 
     The lines agree when their least and greatest contents are equal. Both combine before the
     shuffle, so a line repeated millions of times costs no more than any other. ``position`` names
     the columns that put the lines in order.
     """
     return _with_header(
-        salted(check_lines(lines).where("fault IS NULL"), *position)
-        .withColumn("groups", F.expr(f"if({_IS_STANDARD}, groups, {_RESPELT_GROUPS})"))
+        salted(staged.where("fault IS NULL"), *position)
         .withColumn("content", F.struct(*CONTENT))
         .groupBy(*DAY_KEY)
         .agg(
@@ -186,25 +199,33 @@ def latest_station_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
-    """The lines that a load does not take, untouched and with the ``reason``.
+def breaks_constraints() -> Column:
+    """A settled record lacks a required value, or would give two hourly rows the same key."""
+    lacking = " OR ".join(f"{name} IS NULL" for name in (*DAILY.key, *DAILY.required))
+    hours = "array_distinct(regexp_extract_all(groups, '(?s)([0-9]{4}).{8}'))"
+    return F.expr(f"{lacking} OR size({hours}) <> length(groups) div 12")
+
+
+def rejected_lines(staged: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+    """The staged lines that a load does not take, untouched and with the ``reason``.
 
     ``days`` is :func:`settle_station_days` of the same lines. The reason is the line's fault, or
     'conflict' if its station-day's lines disagree, or 'repeat' if an earlier line says the same.
     """
+    columns = staged.drop("fault", *DAY_KEY, *CONTENT).columns
+    losers = broadcast_if_small(materialize(losing_positions(staged, days, position)))
+    malformed = staged.where("fault IS NOT NULL").selectExpr(*columns, "fault AS reason")
+    return malformed.union(staged.join(losers, list(position)).select(*columns, "reason"))
+
+
+def losing_positions(staged: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Where the repeats and conflicts stand. Only keys are shuffled, with a common day's spread out."""
     contested = days.where("lines > 1").select(*DAY_KEY, "agree", "first_line", "salts")
-    reason = f"""
-        CASE
-            WHEN fault IS NOT NULL THEN fault
-            WHEN NOT agree THEN 'conflict'
-            WHEN struct({", ".join(position)}) > first_line THEN 'repeat'
-        END AS reason
-    """
     return (
-        salted(check_lines(lines), *position)
-        .join(per_salt(contested), [*DAY_KEY, "salt"], "left")
-        .selectExpr(*lines.columns, reason)
-        .where("reason IS NOT NULL")
+        salted(staged.where("fault IS NULL"), *position)
+        .join(per_salt(contested), [*DAY_KEY, "salt"])
+        .where(f"NOT agree OR struct({', '.join(position)}) > first_line")
+        .selectExpr(*position, "if(agree, 'repeat', 'conflict') AS reason")
     )
 
 

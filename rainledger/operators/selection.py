@@ -19,14 +19,6 @@ def in_ranges(stations: Range, periods: Range) -> Column:
     return F.col("station").between(*bounds(stations)) & F.col("period").between(*bounds(periods))
 
 
-def in_years_of(periods: Range) -> Column:
-    """The ``year`` folders that a period range can touch; Spark cannot infer them by itself."""
-    first, last = (period[:4] for period in bounds(periods))
-    if not all(len(year) == 4 and year.isascii() and year.isdigit() for year in (first, last)):
-        return F.lit(True)
-    return F.col("year").between(int(first), int(last))
-
-
 def select_hourly_range(hourly: DataFrame, stations: Range, periods: Range) -> DataFrame:
     """The hourly rows of the requested stations and months, by station and in time order."""
     return hourly.where(in_ranges(stations, periods)).orderBy(

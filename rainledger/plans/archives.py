@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import year_of
-from rainledger.operators.archives import ingest_archives
-from rainledger.operators.audit import FACT_TOTALS, fact_totals
+from rainledger.operators.archives import ARCHIVE_YEARS, ingest_archives
+from rainledger.operators.audit import FACT_TOTALS, fact_totals, reconcile_archives
 from rainledger.plans.records import fact_tables, sift_delivery
-from rainledger.schemas import ARCHIVE_QUARANTINE, DAILY, HOURLY, UNREADABLE_ARCHIVES, YEAR_LINES
+from rainledger.schemas import (
+    ARCHIVE_QUARANTINE,
+    ARCHIVE_RECONCILIATION,
+    DAILY,
+    HOURLY,
+    UNREADABLE_ARCHIVES,
+    YEAR_LINES,
+)
 from rainledger.scratch import scratch_scope
-from rainledger.sources.warehouse import Replace, ReplaceYears, Warehouse
+from rainledger.sources.warehouse import Replace, Warehouse
+
+log = logging.getLogger(__name__)
 
 _POSITION = ("archive_id", "member", "line_no")
 
@@ -21,22 +32,30 @@ def unpack_year_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
 
     A year that is unpacked again is replaced, and other years stay.
     """
-    lines, unreadable, years = ingest_archives(files)
-    warehouse.commit(ReplaceYears(YEAR_LINES, lines, years), Replace(UNREADABLE_ARCHIVES, unreadable))
+    _, lines, unreadable, years = ingest_archives(files)
+    warehouse.commit(Replace(YEAR_LINES, lines, years), Replace(UNREADABLE_ARCHIVES, unreadable))
     return lines.select("year", *_POSITION, "line")
 
 
 @scratch_scope()
 def load_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
-    """Make the archives' records the whole of both fact tables, and report them by state and year."""
-    lines, unreadable, _ = ingest_archives(files)
+    """Make the archives' records the whole of both fact tables, and report them by state and year.
+
+    The archives' text is then recounted against the stored rows. That yearly comparison is stored as
+    ``archive_reconciliation``, and unbalanced years are logged.
+    """
+    archives, lines, unreadable, _ = ingest_archives(files)
     records, rejected = sift_delivery(lines, position=_POSITION)
     warehouse.commit(
-        *fact_tables(records),
+        *fact_tables(warehouse, records),
         Replace(ARCHIVE_QUARANTINE, rejected),
         Replace(UNREADABLE_ARCHIVES, unreadable),
     )
     hourly, daily = (warehouse.read(table).withColumn("year", year_of()) for table in (HOURLY, DAILY))
+    report = reconcile_archives(archives, lines, hourly, daily, ARCHIVE_YEARS)
+    warehouse.commit(Replace(ARCHIVE_RECONCILIATION, report))
+    if unbalanced := warehouse.read(ARCHIVE_RECONCILIATION).where("NOT balanced").collect():
+        log.warning("Archives and tables differ in %s", sorted(row.year for row in unbalanced))
     return (
         fact_totals(hourly, daily, ["state_code", "year", "station"])
         .groupBy("state_code", "year")

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger import schemas
+from rainledger.operators import audit
 from rainledger.plans import dimensions, records, summaries
 from rainledger.schemas import Table
 from rainledger.scratch import scratch_scope
@@ -24,42 +26,61 @@ _PROGRESS = "build"
 _CHECK_SUMS = ("amount", "missing_hours", "count1")
 
 
-@scratch_scope()
+class BuildInputs(NamedTuple):
+    """What a build starts from. The lines are functions, because only the first step needs them."""
+
+    record_lines: Callable[[], DataFrame]
+    station_lines: Callable[[], DataFrame]
+    states: DataFrame
+    control_totals: DataFrame | None = None
+
+
+class BuildReport(NamedTuple):
+    """The :func:`table_checks`, and the years that differ from the controls, or else from the files."""
+
+    tables: DataFrame
+    unbalanced_years: list[int]
+
+
 def build_from_folders(
-    spark: SparkSession, record_folder: str, history_path: str, output: str, strict: bool = False
-) -> DataFrame:
+    spark: SparkSession,
+    record_folder: str,
+    history_path: str,
+    output: str,
+    states: DataFrame | None = None,
+    control_totals: DataFrame | None = None,
+    strict: bool = False,
+) -> BuildReport:
     """Build the warehouse at ``output`` from a folder of record files and a station history file.
 
-    A build that was stopped is resumed, unless the input files have changed since.
+    ``states`` defaults to the standard list. With ``control_totals`` (year, day_count, hour_count), the
+    yearly ``build_audit`` is stored too. A stopped build is resumed, unless an input has changed since.
     """
-    return build_warehouse(
-        Warehouse(spark, output),
-        landing.scan_record_files(spark, record_folder),
-        landing.scan_history_file(spark, history_path),
-        standard_states(spark),
-        build_id=landing.listing_fingerprint(spark, record_folder, history_path),
-        strict=strict,
+    inputs = BuildInputs(
+        partial(landing.scan_record_files, spark, record_folder),
+        partial(landing.scan_history_file, spark, history_path),
+        standard_states(spark) if states is None else states,
+        control_totals,
     )
+    given = (rows for rows in (inputs.states, control_totals) if rows is not None)
+    digests = [str(rows.selectExpr("bit_xor(xxhash64(*))").first()[0]) for rows in given]
+    build_id = "/".join([landing.listing_fingerprint(spark, record_folder, history_path), *digests])
+    return build_warehouse(Warehouse(spark, output), inputs, build_id, strict)
 
 
 def build_warehouse(
-    warehouse: Warehouse,
-    record_lines: DataFrame,
-    station_lines: DataFrame,
-    states: DataFrame,
-    build_id: str = "",
-    strict: bool = False,
-) -> DataFrame:
-    """Load, repair and summarise, replacing all tables, and return :func:`table_checks`.
+    warehouse: Warehouse, inputs: BuildInputs, build_id: str = "", strict: bool = False
+) -> BuildReport:
+    """Load, repair, summarise and check, replacing all tables. Rows of an unbalanced year stay stored.
 
     Each step publishes its tables together with a note that it is done. After a stop, a call with
     the same ``build_id`` goes on from the first unfinished step; after success it starts afresh.
     """
     steps = {
-        "load": lambda: _load(record_lines, station_lines, states, strict),
+        "load": lambda: _load(warehouse, inputs, strict),
         "repair": lambda: summaries.repair_tables(warehouse),
-        "summarise": lambda: _summarise(warehouse, record_lines),
-        "total years": lambda: summaries.year_tables(warehouse),
+        "summarise": lambda: _summarise(warehouse),
+        "total years": lambda: [*summaries.year_tables(warehouse), *_audit(warehouse, inputs.control_totals)],
     }
     done = warehouse.mark(_PROGRESS, {}).get(build_id, [])
     for name, changes in steps.items():
@@ -71,28 +92,45 @@ def build_warehouse(
         progress = {build_id: done} if len(done) < len(steps) else None
         with scratch_scope():
             warehouse.commit(*changes(), marks={_PROGRESS: progress})
-    return table_checks(warehouse)
+    if inputs.control_totals is None:
+        unbalanced = warehouse.read(schemas.RECONCILIATION).where("NOT balanced")
+    else:
+        unbalanced = warehouse.read(schemas.BUILD_AUDIT).where("status = 'unbalanced'")
+    return BuildReport(table_checks(warehouse), sorted(row.year for row in unbalanced.collect()))
 
 
-def _load(
-    record_lines: DataFrame, station_lines: DataFrame, states: DataFrame, strict: bool
-) -> list[Change]:
+def _load(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Change]:
+    if inputs.control_totals is not None:
+        audit.require_constraints(inputs.control_totals, schemas.CONTROL_TOTALS)
+    lines = inputs.record_lines()
     return [
-        dimensions.state_table(states),
-        *records.loaded_tables(record_lines, strict),
-        *dimensions.history_tables(station_lines),
+        dimensions.state_table(inputs.states),
+        Replace(schemas.SOURCE_COUNTS, audit.yearly_source_counts(lines)),
+        *records.loaded_tables(warehouse, lines, strict),
+        *dimensions.history_tables(inputs.station_lines()),
     ]
 
 
-def _summarise(warehouse: Warehouse, record_lines: DataFrame) -> list[Change]:
+def _summarise(warehouse: Warehouse) -> list[Change]:
+    counted = map(warehouse.read, (schemas.SOURCE_COUNTS, schemas.HOURLY, schemas.DAILY))
     return [
-        Replace(schemas.RECONCILIATION, records.reconcile_load(warehouse, record_lines)),
+        Replace(schemas.RECONCILIATION, audit.reconcile_counts(*counted)),
         *summaries.month_tables(warehouse),
         *dimensions.station_tables(warehouse),
         dimensions.date_table(warehouse),
     ]
 
 
+def _audit(warehouse: Warehouse, controls: DataFrame | None) -> list[Change]:
+    """The yearly audit. Without controls it is only renewed, so that an earlier build's cannot linger."""
+    if controls is None:
+        if not warehouse.has(schemas.BUILD_AUDIT):
+            return []
+        controls = literal_table(warehouse.spark, [], schemas.CONTROL_TOTALS.schema)
+    stored = map(warehouse.read, (schemas.HOURLY, schemas.DAILY, schemas.STATION, schemas.STATE))
+    return [Replace(schemas.BUILD_AUDIT, audit.audit_years(*stored, controls))]
+
+
 def table_checks(warehouse: Warehouse, tables: Sequence[Table] = schemas.WAREHOUSE_TABLES) -> DataFrame:
     """The row count of each table as stored and, where it has a measure, that column's sum."""
     parts, empty = [], []

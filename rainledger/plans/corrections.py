@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from rainledger.operators.feed import (
     apply_readings,
     effective_readings,
     invalid_messages,
+    retotal_days,
     winning_readings,
 )
 from rainledger.operators.totals import complete_months_hourly
+from rainledger.plans import summaries
 from rainledger.schemas import (
+    DAILY,
+    DAILY_CHANGES,
+    DAY_KEY,
     FEED_QUARANTINE,
     HOUR_KEY,
     HOURLY,
@@ -19,9 +24,27 @@ from rainledger.schemas import (
     MONTH_KEY,
     MONTHS_FROM_HOURS,
     TOTAL_CHANGES,
+    Table,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse, in_periods_of
+
+
+def _merged_hours(warehouse: Warehouse, feed: DataFrame, readings: DataFrame, within: Column) -> list[Change]:
+    changes = materialize(effective_readings(warehouse.read(HOURLY, within), readings))
+    invalid = invalid_messages(feed)
+    return [
+        Merge(HOURLY, changes, changes.where("outcome = 'updated'").select(*HOUR_KEY), within),
+        Merge(FEED_QUARANTINE, invalid, invalid.select("feed_id")),
+        Replace(HOURLY_CHANGES, changes),
+    ]
+
+
+def _with_outcome(warehouse: Warehouse, table: Table, changes: Table, within: Column) -> DataFrame:
+    """The whole table with each row's ``outcome``. Only the months that were touched are joined."""
+    touched = warehouse.read(table, within).join(warehouse.read(changes), list(table.key), "left")
+    rows = touched.unionByName(warehouse.read(table, ~within), allowMissingColumns=True)
+    return rows.selectExpr(*table.columns, "coalesce(outcome, 'unchanged') AS outcome")
 
 
 @scratch_scope()
@@ -32,18 +55,33 @@ def upsert_hourly_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFram
     """
     readings = materialize(winning_readings(feed))
     within = in_periods_of(readings)
-    changes = materialize(effective_readings(warehouse.read(HOURLY, within), readings))
-    invalid = invalid_messages(feed)
-    warehouse.commit(
-        Merge(HOURLY, changes, changes.where("outcome = 'updated'").select(*HOUR_KEY), within),
-        Merge(FEED_QUARANTINE, invalid, invalid.select("feed_id")),
-        Replace(HOURLY_CHANGES, changes),
-    )
-    return (
-        warehouse.read(HOURLY)
-        .join(warehouse.read(HOURLY_CHANGES), list(HOUR_KEY), "left")
-        .selectExpr(*HOURLY.columns, "coalesce(outcome, 'unchanged') AS outcome")
+    warehouse.commit(*_merged_hours(warehouse, feed, readings, within))
+    return _with_outcome(warehouse, HOURLY, HOURLY_CHANGES, within)
+
+
+@scratch_scope()
+def refresh_repaired_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """Merge the feed, and in the same commit renew all that follows from the days that it touches.
+
+    Those days are totalled from their hours and repaired afresh, so a repair whose cause has gone is
+    withdrawn. Only their months are read. Returns the daily table with each row's ``outcome``.
+    """
+    key = list(MONTH_KEY)
+    readings = materialize(winning_readings(feed))
+    months, within = materialize(readings.select(*key).distinct()), in_periods_of(readings)
+    hourly, stored = (warehouse.read(facts, within).join(months, key, "left_semi") for facts in (HOURLY, DAILY))
+    hourly = materialize(apply_readings(hourly, readings))
+    touched_hours = hourly.join(readings, list(DAY_KEY), "left_semi")
+    sent = materialize(retotal_days(summaries.as_sent(warehouse, stored), touched_hours))
+    days, *derived = summaries.refreshed_tables(warehouse, months, hourly, sent)
+    outcomes = (
+        days.rows.join(stored.selectExpr(*DAY_KEY, "struct(amount, flag1) AS old"), list(DAY_KEY), "left")
+        .where("NOT old <=> struct(amount, flag1)")
+        .selectExpr(*DAY_KEY, "if(old IS NULL, 'inserted', 'updated') AS outcome")
     )
+    merged = _merged_hours(warehouse, feed, readings, within)
+    warehouse.commit(*merged, days, *derived, Replace(DAILY_CHANGES, outcomes))
+    return _with_outcome(warehouse, DAILY, DAILY_CHANGES, within)
 
 
 @scratch_scope()

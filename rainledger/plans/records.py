@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 from rainledger.operators import audit
 from rainledger.operators.records import (
     RejectedLines,
+    breaks_constraints,
     check_lines,
     in_record_file,
     ingest_daily,
     ingest_hourly,
     rejected_lines,
     settle_station_days,
+    stage_lines,
 )
+from rainledger.plans import summaries
 from rainledger.schemas import (
     APPEND_LOG,
     DAILY,
@@ -51,39 +54,41 @@ def sift_delivery(
 
     With ``strict``, a malformed or conflicting line raises instead of being set aside.
     """
-    days = materialize(settle_station_days(lines, position))
-    delivery = Delivery(days.where("agree"), rejected_lines(lines, days, position))
+    staged = stage_lines(lines)
+    days = materialize(settle_station_days(staged, position).withColumn("broken", breaks_constraints()))
+    if examples := days.where("broken").select(*DAY_KEY).take(3):
+        raise audit.ConstraintViolation(f"Records such as {[row.asDict() for row in examples]}")
+    delivery = Delivery(days.where("agree"), rejected_lines(staged, days, position))
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
         if examples := offending.take(3):
             raise RejectedLines(f"Lines such as {[row.asDict() for row in examples]}")
-    # No well-formed record has an hour twice, so unique days make the hourly key unique too.
-    audit.require_constraints(ingest_daily(delivery.records), DAILY)
     return delivery
 
 
-def fact_tables(records: DataFrame) -> list[Change]:
+def fact_tables(warehouse: Warehouse, records: DataFrame) -> list[Change]:
     """Both fact tables, from one record per station-day."""
-    return [Replace(HOURLY, ingest_hourly(records)), Replace(DAILY, ingest_daily(records))]
+    facts = Replace(HOURLY, ingest_hourly(records)), Replace(DAILY, ingest_daily(records))
+    return [*facts, *summaries.forgotten_repairs(warehouse)]
 
 
-def loaded_tables(lines: DataFrame, strict: bool = False) -> list[Change]:
+def loaded_tables(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> list[Change]:
     """Both fact tables and the quarantine, from the lines of record files."""
     delivery = sift_delivery(lines.where(in_record_file()), strict)
-    return [*fact_tables(delivery.records), Replace(RECORD_QUARANTINE, delivery.rejected)]
+    return [*fact_tables(warehouse, delivery.records), Replace(RECORD_QUARANTINE, delivery.rejected)]
 
 
 @scratch_scope()
 def load_record_files(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> None:
     """Make the record files' lines the whole of both fact tables, so a retry never doubles them."""
-    warehouse.commit(*loaded_tables(lines, strict))
+    warehouse.commit(*loaded_tables(warehouse, lines, strict))
 
 
+@scratch_scope()
 def quarantine_record_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the lines that a load would not take, without loading anything."""
-    lines = lines.where(in_record_file())
-    days = settle_station_days(lines)
-    warehouse.commit(Replace(RECORD_QUARANTINE, rejected_lines(lines, days)))
+    staged = stage_lines(lines.where(in_record_file()))
+    warehouse.commit(Replace(RECORD_QUARANTINE, rejected_lines(staged, settle_station_days(staged))))
     return warehouse.read(RECORD_QUARANTINE)
 
 
@@ -163,11 +168,11 @@ def _admit_files(warehouse: Warehouse, checked: DataFrame, files: Sequence[Row])
 
 
 @scratch_scope()
-def reload_station_months(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool = False) -> DataFrame:
     """Replace every station-month that the delivery has a record for, in both fact tables.
 
-    Returns rows and amounts per stored station-month, with its ``origin``: 'kept', 'replaced' or
-    'new'.
+    With ``refresh``, the same commit repairs those months and renews their evidence and summaries.
+    Returns rows and amounts per stored station-month, with its ``origin``: 'kept', 'replaced' or 'new'.
     """
     lines = lines.where(in_record_file())
     records, rejected = sift_delivery(lines)
@@ -178,9 +183,15 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     origins = months.join(before, key, "left").selectExpr(
         *key, "if(day_rows IS NULL, 'new', 'replaced') AS origin"
     )
+    hourly, daily = ingest_hourly(records), ingest_daily(records)
+    if refresh:
+        from_days = summaries.refreshed_tables(warehouse, months, hourly, daily)
+    else:
+        forgotten = summaries.forgotten_repairs(warehouse, summaries.days_of(months))
+        from_days = [Merge(DAILY, daily, months, within), *forgotten]
     warehouse.commit(
-        Merge(HOURLY, ingest_hourly(records), months, within),
-        Merge(DAILY, ingest_daily(records), months, within),
+        Merge(HOURLY, hourly, months, within),
+        *from_days,
         Merge(RECORD_QUARANTINE, rejected, lines.select("file_name").distinct()),
         Replace(RELOADED_MONTHS, origins),
     )

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import period_of, year_of
+from rainledger.functions.calendar import first_day, year_of
 from rainledger.functions.flags import REPAIRED
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
-from rainledger.operators.selection import Range, in_ranges, in_years_of, select_hourly_range
+from rainledger.operators.selection import Range, in_ranges, select_hourly_range
 from rainledger.plans.tables import append_table, replace_table
 from rainledger.schemas import (
     COVERAGE,
@@ -23,28 +23,66 @@ from rainledger.schemas import (
     MONTH_KEY,
     MONTHS_FROM_DAYS,
     MONTHS_FROM_HOURS,
+    SENT_FLAGS,
     YEARS_FROM_DAYS,
     YEARS_FROM_HOURS,
+    Table,
 )
 from rainledger.scratch import materialize, scratch_scope
 from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse, in_periods_of
 
 
+def days_of(months: DataFrame) -> DataFrame:
+    """Every station-day of the station-months."""
+    return months.select("station", F.explode(F.sequence(first_day(), F.last_day(first_day()))).alias("read_date"))
+
+
+def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
+    """Stored daily rows with the flags that they had before any repair."""
+    if not warehouse.has(SENT_FLAGS):
+        return daily
+    sent = warehouse.read(SENT_FLAGS).withColumn("was_repaired", F.lit(True))
+    restored = daily.join(sent, list(DAY_KEY), "left")
+    return restored.withColumn("flag1", F.expr("if(was_repaired, sent_flag, flag1)")).select(*daily.columns)
+
+
+def forgotten_repairs(warehouse: Warehouse, days: DataFrame | None = None) -> list[Change]:
+    """Drop the record of repairs for station-days, by default all, whose daily rows are sent anew."""
+    if not warehouse.has(SENT_FLAGS):
+        return []
+    nothing = warehouse.read(SENT_FLAGS).limit(0)
+    return [Replace(SENT_FLAGS, nothing) if days is None else Merge(SENT_FLAGS, nothing, days)]
+
+
+def _evidence(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
+    """The rows of the four error tables, and the daily rows to repair. Scans the hours once."""
+    hours = materialize(repair.telling_hours(hourly))
+    mismatches = materialize(repair.flag_mismatches(hours, sent))
+    return {
+        DAILY_ERROR_DAYS: repair.daily_error_days(sent),
+        HOURLY_ERROR_DAYS: repair.hourly_error_days(hours),
+        MARKER_DAYS: repair.accumulation_marker_counts(hours),
+        MISMATCH_DAYS: mismatches,
+        SENT_FLAGS: sent.join(mismatches, list(DAY_KEY), "left_semi").withColumnRenamed("flag1", "sent_flag"),
+    }
+
+
 def repair_tables(warehouse: Warehouse) -> list[Change]:
-    """The evidence as it is before repair, and the daily rows to flag. Scans the hours once."""
-    daily = warehouse.read(DAILY)
-    hours = materialize(repair.telling_hours(warehouse.read(HOURLY)))
-    mismatches = materialize(repair.flag_mismatches(hours, daily))
-    days = mismatches.select(*DAY_KEY)
-    within = in_periods_of(days.select(period_of("read_date").alias("period")))
-    unflagged = warehouse.read(DAILY, within).join(days, list(DAY_KEY), "left_semi")
-    return [
-        Merge(DAILY, unflagged.withColumn("flag1", F.lit(REPAIRED)), days, within),
-        Replace(DAILY_ERROR_DAYS, repair.daily_error_days(daily)),
-        Replace(HOURLY_ERROR_DAYS, repair.hourly_error_days(hours)),
-        Replace(MARKER_DAYS, repair.accumulation_marker_counts(hours)),
-        Replace(MISMATCH_DAYS, mismatches),
-    ]
+    """The evidence as it is before any repair, and the daily rows whose flag must change.
+
+    Earlier repairs whose cause has gone are withdrawn, so repairing again changes nothing.
+    """
+    stored = warehouse.read(DAILY)
+    sent = as_sent(warehouse, stored)
+    evidence = _evidence(warehouse.read(HOURLY), sent)
+    changed = evidence[SENT_FLAGS].withColumn("flag1", F.lit(REPAIRED)).select(*DAILY.columns)
+    if warehouse.has(SENT_FLAGS):
+        key, earlier = list(DAY_KEY), warehouse.read(SENT_FLAGS)
+        withdrawn = sent.join(earlier.join(evidence[MISMATCH_DAYS], key, "left_anti"), key, "left_semi")
+        changed = changed.join(earlier, key, "left_anti").unionByName(withdrawn)
+    changed = materialize(changed)
+    flagged = Merge(DAILY, changed, changed.select(*DAY_KEY), in_periods_of(changed))
+    return [flagged, *(Replace(table, rows) for table, rows in evidence.items())]
 
 
 @scratch_scope()
@@ -61,13 +99,13 @@ def build_monthly_coverage(warehouse: Warehouse) -> DataFrame:
 
 def coverage_over_range(warehouse: Warehouse, stations: Range, periods: Range) -> DataFrame:
     """Append the coverage of the requested station-months, or none if one is stored already."""
-    wanted = in_years_of(periods) & in_ranges(stations, periods)
+    wanted = in_ranges(stations, periods)
     return append_table(warehouse, COVERAGE, monthly_coverage(warehouse.read(HOURLY, wanted)), wanted)
 
 
 def extract_hourly_range(warehouse: Warehouse, stations: Range, periods: Range) -> DataFrame:
-    """The stored hourly rows of the request, in order, reading only its years' folders."""
-    return select_hourly_range(warehouse.read(HOURLY, in_years_of(periods)), stations, periods)
+    """The stored hourly rows of the request, in order, reading only its months' folders."""
+    return select_hourly_range(warehouse.read(HOURLY), stations, periods)
 
 
 def _months_from_days(warehouse: Warehouse) -> DataFrame:
@@ -125,26 +163,41 @@ def rebuild_summaries(warehouse: Warehouse) -> None:
     warehouse.commit(*year_tables(warehouse))
 
 
-@scratch_scope()
-def refresh_summaries(warehouse: Warehouse, months: DataFrame) -> None:
-    """Recompute coverage and all four totals for just these station-months and their station-years.
+def refreshed_tables(
+    warehouse: Warehouse, months: DataFrame, hourly: DataFrame, sent: DataFrame
+) -> list[Change]:
+    """Everything that follows from some station-months, given all their hours and unrepaired days.
 
-    If no other month's facts have changed, the five tables then equal a rebuild from scratch.
+    That is their repaired daily rows, which come first, their evidence, coverage and totals, and the
+    totals of their station-years. If no other month has changed, the tables then equal a rebuild.
     """
-    key = list(MONTH_KEY)
-    months = materialize(months.select(*key).distinct())
-    within = in_periods_of(months)
-    hourly, daily = (
-        materialize(warehouse.read(facts, within).join(months, key, "left_semi")) for facts in (HOURLY, DAILY)
-    )
-    years = months.select("station", year_of().alias("year")).distinct()
-    in_years = F.col("year").isin([row.year for row in years.select("year").distinct().collect()])
-    changes = [Merge(COVERAGE, monthly_coverage(hourly), months, within)]
+    key, within = list(MONTH_KEY), in_periods_of(months)
+    years, days = months.select("station", year_of().alias("year")).distinct(), days_of(months)
+    listed = [row.year for row in years.select("year").distinct().collect()]
+    in_years = F.col("year").isin(listed)
+    repaired = materialize(repair.repair_daily_flags(hourly, sent))
+    changes = [
+        Merge(DAILY, repaired, months, within),
+        Merge(COVERAGE, monthly_coverage(hourly), months, within),
+        *(Merge(table, rows, days, in_years) for table, rows in _evidence(hourly, sent).items()),
+    ]
     for month_table, year_table, fresh in (
         (MONTHS_FROM_HOURS, YEARS_FROM_HOURS, totals.complete_months_hourly(hourly)),
-        (MONTHS_FROM_DAYS, YEARS_FROM_DAYS, totals.complete_months_after_repair(hourly, daily)),
+        (MONTHS_FROM_DAYS, YEARS_FROM_DAYS, totals.complete_months_daily(repaired)),
     ):
-        untouched = warehouse.read(month_table, in_years).join(months, key, "left_anti")
+        untouched = warehouse.read(month_table, year_of().isin(listed)).join(months, key, "left_anti")
         year_totals = totals.complete_years(untouched.union(fresh)).join(years, years.columns, "left_semi")
-        changes += [Merge(month_table, fresh, months, within), Merge(year_table, year_totals, years)]
-    warehouse.commit(*changes)
+        changes += [Merge(month_table, fresh, months, within), Merge(year_table, year_totals, years, in_years)]
+    # A table that was never built is not begun here, as it would hold only these months.
+    return [change for change in changes if change.table in (DAILY, SENT_FLAGS) or warehouse.has(change.table)]
+
+
+@scratch_scope()
+def refresh_summaries(warehouse: Warehouse, months: DataFrame) -> None:
+    """Repair these stored station-months again, and renew their evidence, coverage and totals."""
+    key = list(MONTH_KEY)
+    months = materialize(months.select(*key).distinct())
+    within = in_periods_of(months)
+    hourly, daily = (warehouse.read(facts, within).join(months, key, "left_semi") for facts in (HOURLY, DAILY))
+    sent = materialize(as_sent(warehouse, daily))
+    warehouse.commit(*refreshed_tables(warehouse, months, materialize(hourly), sent))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.operators.totals import usable_month_totals
-from rainledger.schemas import DAILY, HOURLY, Table
+from rainledger.plans.build import BuildInputs
+from rainledger.schemas import DAILY, HOURLY, RECORD_LINES, STATE_CODES, STATION_LINES, Table
 from rainledger.scratch import scratch_folder
 from rainledger.sources.tables import read_table, table_path
 from rainledger.sources.warehouse import Warehouse
@@ -23,5 +26,10 @@ def new_warehouse(spark: SparkSession, folder: str, *stored: Table) -> Warehouse
     return warehouse
 
 
+def build_inputs(spark: SparkSession, folder: str, control_totals: DataFrame | None = None) -> BuildInputs:
+    lines = (partial(read_table, spark, folder, table) for table in (RECORD_LINES, STATION_LINES))
+    return BuildInputs(*lines, read_table(spark, folder, STATE_CODES), control_totals)
+
+
 def month_totals(spark: SparkSession, folder: str) -> DataFrame:
     return usable_month_totals(*read_tables(spark, folder, HOURLY, DAILY))

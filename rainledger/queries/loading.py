@@ -3,42 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rainledger.functions.text import is_blank
 from rainledger.operators import archives, records
 from rainledger.plans import archives as archive_jobs
-from rainledger.plans import build, corrections, summaries, tables
+from rainledger.plans import build, corrections, export, summaries, tables
 from rainledger.plans import records as record_jobs
-from rainledger.queries.inputs import new_warehouse
+from rainledger.queries.inputs import build_inputs, new_warehouse
 from rainledger.schemas import (
     ARCHIVE_FILES,
+    ARCHIVE_RECONCILIATION,
     DAILY,
     HOURLY,
     HOURLY_FEED,
     RECORD_LINES,
-    RELOADED_MONTHS,
-    STATE_CODES,
-    STATION_LINES,
     SUMMARY_TABLES,
 )
-from rainledger.sources.tables import read_lines, read_table
-
-# The hour under which a day's total is listed beside its readings.
-TOTAL_HOUR = 2500
+from rainledger.sources.tables import read_table
 
 
 def _day_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return records.ingest_day_records(read_lines(spark, sf_dir, RECORD_LINES), "quarantine")
+    return records.ingest_day_records(read_table(spark, sf_dir, RECORD_LINES), "quarantine")
 
 
 def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build all 15 tables from raw lines, and report each one's row count and check sum."""
-    return build.build_warehouse(
-        new_warehouse(spark, sf_dir),
-        read_lines(spark, sf_dir, RECORD_LINES),
-        read_lines(spark, sf_dir, STATION_LINES),
-        read_table(spark, sf_dir, STATE_CODES),
-    )
+    return build.build_warehouse(new_warehouse(spark, sf_dir), build_inputs(spark, sf_dir)).tables
 
 
 def parse_day_records(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -68,23 +59,23 @@ def ingest_daily(spark: SparkSession, sf_dir: str) -> DataFrame:
 def load_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the record files into empty fact tables, and list the rows of both."""
     warehouse = new_warehouse(spark, sf_dir)
-    record_jobs.load_record_files(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
+    record_jobs.load_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES))
     hourly = warehouse.read(HOURLY).selectExpr(f"'{HOURLY.name}' AS table_name", "*")
     daily = warehouse.read(DAILY).selectExpr(
-        f"'{DAILY.name}' AS table_name", f"{TOTAL_HOUR} AS read_hour", "*"
+        f"'{DAILY.name}' AS table_name", f"{records.TOTAL_HOUR} AS read_hour", "*"
     )
     return hourly.unionByName(daily)
 
 
 def quarantine_record_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every line that a load would not take, with the reason."""
-    lines = read_lines(spark, sf_dir, RECORD_LINES)
+    lines = read_table(spark, sf_dir, RECORD_LINES)
     return record_jobs.quarantine_record_lines(new_warehouse(spark, sf_dir), lines).drop("line")
 
 
 def reconcile_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the record files, then compare the stored rows with a separate count, year by year."""
-    warehouse, lines = new_warehouse(spark, sf_dir), read_lines(spark, sf_dir, RECORD_LINES)
+    warehouse, lines = new_warehouse(spark, sf_dir), read_table(spark, sf_dir, RECORD_LINES)
     record_jobs.load_record_files(warehouse, lines)
     return record_jobs.reconcile_load(warehouse, lines)
 
@@ -92,21 +83,20 @@ def reconcile_load_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def append_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each record file to the stored facts, whole or not at all, and say what became of it."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
-    return record_jobs.append_record_files(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
+    return record_jobs.append_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES))
 
 
 def reload_station_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the delivered station-months in the stored facts, and total every station-month."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
-    return record_jobs.reload_station_months(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
+    return record_jobs.reload_station_months(warehouse, read_table(spark, sf_dir, RECORD_LINES))
 
 
 def refresh_reloaded_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Summarise, reload the delivered months, recompute only their summaries, and check the tables."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
     summaries.rebuild_summaries(warehouse)
-    record_jobs.reload_station_months(warehouse, read_lines(spark, sf_dir, RECORD_LINES))
-    summaries.refresh_summaries(warehouse, warehouse.read(RELOADED_MONTHS))
+    record_jobs.reload_station_months(warehouse, read_table(spark, sf_dir, RECORD_LINES), refresh=True)
     return build.table_checks(warehouse, SUMMARY_TABLES)
 
 
@@ -127,8 +117,20 @@ def load_archives_to_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return archive_jobs.load_archives(new_warehouse(spark, sf_dir), files)
 
 
+def reconcile_archive_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the archives, then compare a recount of their text with the stored rows, year by year."""
+    warehouse = new_warehouse(spark, sf_dir)
+    archive_jobs.load_archives(warehouse, read_table(spark, sf_dir, ARCHIVE_FILES))
+    return warehouse.read(ARCHIVE_RECONCILIATION)
+
+
+def export_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the repaired facts as yearly and monthly record files, and list their lines."""
+    return export.export_record_files(new_warehouse(spark, sf_dir, HOURLY, DAILY))
+
+
 def replace_table(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the daily table anew, sorted and in one folder per year, and read it back."""
+    """Store the daily table anew, sorted and in one folder per month, and read it back."""
     warehouse = new_warehouse(spark, sf_dir, DAILY)
     return tables.replace_table(warehouse, DAILY, warehouse.read(DAILY))
 
@@ -139,6 +141,14 @@ def upsert_hourly_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     return corrections.upsert_hourly_corrections(warehouse, read_table(spark, sf_dir, HOURLY_FEED))
 
 
+def refresh_repaired_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair and summarise, carry the feed through to the days, and say what happened to each."""
+    warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
+    summaries.rebuild_summaries(warehouse)
+    days = corrections.refresh_repaired_days(warehouse, read_table(spark, sf_dir, HOURLY_FEED))
+    return days.withColumn("amount", F.col("amount").cast("bigint"))
+
+
 def refresh_monthly_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the monthly totals, bring them up to date with the feed, and list what changed."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY)

@@ -9,7 +9,9 @@ from rainledger.queries.inputs_sql import (
     LOADED,
     PARSED,
     RECORD_FILE_LINES,
+    REPAIRED,
     SOURCE_COUNTS,
+    STORED,
     WINNERS,
     complete_months,
     complete_years,
@@ -215,3 +217,47 @@ REFRESH_MONTHLY_TOTALS = statement(
     FROM ({complete_months("hourly_raw", FLAGGED_HOUR)}) o FULL JOIN hour_months n USING (station, period)
     WHERE o.amount IS DISTINCT FROM n.amount OR o.units_flag IS DISTINCT FROM n.units_flag""",
 )
+
+REFRESH_REPAIRED_DAYS = statement(
+    f"started AS MATERIALIZED ({statement(STORED, REPAIRED, 'FROM repaired')})",
+    WINNERS,
+    CORRECTED_HOURS,
+    """
+    touched AS (
+        SELECT station, state_code, max(units) AS units, read_date,
+            coalesce(sum(nullif(amount, 99999)), 0) AS amount, ' ' AS flag1, ' ' AS flag2, period
+        FROM hours SEMI JOIN winners USING (station, read_date)
+        GROUP BY station, state_code, read_date, period),
+    days AS (
+        SELECT d.* REPLACE (coalesce(t.amount, d.amount) AS amount)
+        FROM daily_raw d LEFT JOIN touched t ON t.station = d.station AND t.read_date = d.read_date
+        UNION ALL BY NAME FROM touched ANTI JOIN daily_raw USING (station, read_date))""",
+    REPAIRED,
+    """
+    SELECT r.* REPLACE (r.amount::BIGINT AS amount), CASE
+        WHEN s.station IS NULL THEN 'inserted'
+        WHEN r.amount IS DISTINCT FROM s.amount OR r.flag1 IS DISTINCT FROM s.flag1 THEN 'updated'
+        ELSE 'unchanged' END AS outcome
+    FROM repaired r LEFT JOIN started s ON s.station = r.station AND s.read_date = r.read_date""",
+)
+
+_GROUP = """CASE WHEN amount < 0 THEN '-' ELSE ' ' END || printf('%05d', abs(coalesce(amount, 99999)::BIGINT))
+    || coalesce(nullif(flag1, ''), ' ') || coalesce(nullif(flag2, ''), ' ')"""
+
+EXPORT_RECORD_FILES = statement(
+    STORED,
+    REPAIRED,
+    f"""
+    readings AS (
+        SELECT station, read_date, count(*) AS n,
+            string_agg(printf('%04d', read_hour) || {_GROUP}, '' ORDER BY read_hour) AS text
+        FROM hours GROUP BY ALL)""",
+    f"""
+    SELECT station, read_date,
+        CASE WHEN period < '2011-12' THEN strftime(read_date, '%Y.txt')
+            ELSE lower(strftime(read_date, '3240%b%Y.dat')) END AS file_name,
+        concat('HPD', station, '00HPCP', units, strftime(read_date, '%Y%m00%d'),
+            printf('%03d', coalesce(n, 0) + 1), text, '2500', {_GROUP}) AS line
+    FROM repaired LEFT JOIN readings USING (station, read_date)
+    WHERE length(station) = 6 AND length(units) = 2 AND length(line) = 42 + 12 * coalesce(n, 0)""",
+)

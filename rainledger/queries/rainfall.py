@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rainledger.analysis import climate, days, hours, storms, summaries
+from rainledger.analysis import climate, days, hours, storage, storms, summaries
 from rainledger.plans.tables import replace_table
 from rainledger.queries.inputs import month_totals, new_warehouse, read_tables
 from rainledger.schemas import DAILY, HOURLY, STATE_CODES, STATION_HISTORY
@@ -46,6 +46,11 @@ def design_rain_depths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return storms.design_rain_depths(read_table(spark, sf_dir, HOURLY))
 
 
+def simulate_storm_storage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each station-year's rain would overflow stormwater tanks of four sizes."""
+    return storage.simulate_storm_storage(read_table(spark, sf_dir, HOURLY))
+
+
 def dry_and_wet_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs of consecutive dry or wet days at each station."""
     return days.dry_and_wet_spells(read_table(spark, sf_dir, DAILY))

@@ -34,7 +34,7 @@ def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_silent_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The times when a gauge sent nothing for more than two weeks."""
     warehouse = _caught_up(spark, sf_dir, HOURLY_FEED, monitoring.update_silences)
-    return warehouse.read(monitoring.SILENCES)
+    return warehouse.read(monitoring.SILENCES).drop("period")
 
 
 def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,14 +10,15 @@ from typing import NamedTuple
 class Table:
     """A table's name, flat DDL schema, unique key and the other columns that may not be null.
 
-    ``by_year`` tables are stored in one folder per year, taken from ``period`` or ``year``.
+    A table with a ``partition`` is stored in one folder per value of that column. Tables of days may
+    name ``year`` without having it.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    by_year: bool = False
+    partition: str | None = None
     format: str = "parquet"
 
     @property
@@ -97,7 +98,7 @@ HOURLY = Table(
     " flag1 string, flag2 string, period string",
     HOUR_KEY,
     required=("state_code", "units", "period"),
-    by_year=True,
+    partition="period",
 )
 DAILY = Table(
     "daily_raw",
@@ -105,7 +106,7 @@ DAILY = Table(
     " flag2 string, period string",
     DAY_KEY,
     required=("state_code", "units", "period"),
-    by_year=True,
+    partition="period",
 )
 
 # Dimensions.
@@ -123,12 +124,13 @@ DATE = Table(
 STATE = Table("state", STATE_CODES.schema, STATE_CODES.key, required=("state_abbr", "state_name"))
 
 # Evidence for the repair of daily flags.
-DAILY_ERROR_DAYS = Table("error_days_d", "station string, read_date date", DAY_KEY)
-HOURLY_ERROR_DAYS = Table("error_days_h", "station string, read_date date", DAY_KEY)
-MARKER_DAYS = Table("error_days_ha", "station string, read_date date, count1 bigint", DAY_KEY)
-MISMATCH_DAYS = Table(
-    "error_days_miss", "station string, read_date date, flag string", (*DAY_KEY, "flag")
-)
+_DAY = "station string, read_date date"
+DAILY_ERROR_DAYS = Table("error_days_d", _DAY, DAY_KEY, partition="year")
+HOURLY_ERROR_DAYS = Table("error_days_h", _DAY, DAY_KEY, partition="year")
+MARKER_DAYS = Table("error_days_ha", f"{_DAY}, count1 bigint", DAY_KEY, partition="year")
+MISMATCH_DAYS = Table("error_days_miss", f"{_DAY}, flag string", (*DAY_KEY, "flag"), partition="year")
+# What repair wrote over, so that it can be withdrawn.
+SENT_FLAGS = Table("sent_flags", f"{_DAY}, sent_flag string", DAY_KEY, partition="year")
 
 # Summaries.
 COVERAGE = Table(
@@ -136,14 +138,14 @@ COVERAGE = Table(
     "station string, period string, hours int, missing_hours bigint, coverage double,"
     " cov_flag string, units_flag int",
     MONTH_KEY,
-    by_year=True,
+    partition="period",
 )
 _MONTH_TOTAL = "station string, period string, amount bigint, units_flag int"
 _YEAR_TOTAL = "station string, year int, amount bigint, units_flag int"
-MONTHS_FROM_DAYS = Table("station_period_d", _MONTH_TOTAL, MONTH_KEY, by_year=True)
-MONTHS_FROM_HOURS = Table("station_period_h", _MONTH_TOTAL, MONTH_KEY, by_year=True)
-YEARS_FROM_DAYS = Table("station_year_d", _YEAR_TOTAL, YEAR_KEY)
-YEARS_FROM_HOURS = Table("station_year_h", _YEAR_TOTAL, YEAR_KEY)
+MONTHS_FROM_DAYS = Table("station_period_d", _MONTH_TOTAL, MONTH_KEY, partition="period")
+MONTHS_FROM_HOURS = Table("station_period_h", _MONTH_TOTAL, MONTH_KEY, partition="period")
+YEARS_FROM_DAYS = Table("station_year_d", _YEAR_TOTAL, YEAR_KEY, partition="year")
+YEARS_FROM_HOURS = Table("station_year_h", _YEAR_TOTAL, YEAR_KEY, partition="year")
 
 SUMMARY_TABLES = (COVERAGE, MONTHS_FROM_DAYS, MONTHS_FROM_HOURS, YEARS_FROM_DAYS, YEARS_FROM_HOURS)
 WAREHOUSE_TABLES = (
@@ -173,7 +175,15 @@ ARCHIVE_QUARANTINE = Table(
     "archive_quarantine",
     "archive_id bigint, file_name string, member string, line_no int, reason string, line string",
 )
-YEAR_LINES = Table("year_lines", "line string, year int", by_year=True, format="text")
+YEAR_LINES = Table("year_lines", "line string, year int", partition="year", format="text")
+RECORD_FILES = Table(
+    "record_files",
+    "line string, file_name string",
+    ("substring(line, 4, 6)", "substring(line, 18, 10)"),
+    partition="file_name",
+    format="text",
+)
+UNEXPORTED_DAYS = Table("unexported_days", "station string, read_date date, reason string", DAY_KEY)
 APPEND_LOG = Table(
     "append_log",
     "attempt bigint, file_name string, status string, days_added bigint, hours_added bigint",
@@ -184,11 +194,30 @@ RECONCILIATION = Table(
     " day_diff bigint, hour_diff bigint, balanced boolean",
     ("year",),
 )
+SOURCE_COUNTS = Table("source_counts", "year int, source_days bigint, source_hours bigint", ("year",))
+CONTROL_TOTALS = Table(
+    "control_totals", "year int, day_count bigint, hour_count bigint", ("year",), ("day_count", "hour_count")
+)
+BUILD_AUDIT = Table(
+    "build_audit",
+    "year int, control_days bigint, control_hours bigint, day_rows bigint, hour_rows bigint,"
+    " day_diff bigint, hour_diff bigint, status string, no_station_days bigint,"
+    " ambiguous_station_days bigint, no_state_days bigint",
+    ("year",),
+)
+ARCHIVE_RECONCILIATION = Table(
+    "archive_reconciliation",
+    "year int, archives bigint, archives_without_lines bigint, source_days bigint, source_hours bigint,"
+    " malformed_lines bigint, loaded_days bigint, loaded_hours bigint, day_diff bigint, hour_diff bigint,"
+    " balanced boolean",
+    ("year",),
+)
 AMBIGUOUS_STATIONS = Table("ambiguous_stations", "station string, row_count bigint", ("station",))
 RELOADED_MONTHS = Table("reloaded_months", "station string, period string, origin string", MONTH_KEY)
 HOURLY_CHANGES = Table(
     "hourly_changes", "station string, read_date date, read_hour int, outcome string", HOUR_KEY
 )
+DAILY_CHANGES = Table("daily_changes", "station string, read_date date, outcome string", DAY_KEY)
 TOTAL_CHANGES = Table(
     "total_changes",
     "station string, period string, outcome string, old_amount bigint, old_units_flag int,"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -65,3 +65,12 @@ def scratch_scope() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.remove()
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Store a job's result as :func:`materialize` does, and remove the scratch tables behind it."""
+    path = f"{scratch_folder(spark, 'result')}/rows"
+    with scratch_scope():
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

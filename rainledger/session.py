@@ -14,6 +14,13 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A few kilobytes of rows can stand for a file in every month's folder, so keep them on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing one folder per month is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # On a local disk, do without a checksum file beside every file. Parquet pages carry their own.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.page.verify-checksum.enabled": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # No job adds session artifacts, and isolating them slows down every compilation of generated code.

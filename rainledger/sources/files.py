@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -22,21 +23,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def _visible(self, subfolder: str) -> Iterator[str]:
+        entries = self._fs.listStatus(self._path(subfolder)) if self.has(subfolder) else ()
+        found = (entry.getPath().getName() for entry in entries)
+        return (name for name in found if not name.startswith(("_", ".")))
+
     def names(self, subfolder: str = "") -> list[str]:
         """Names of the entries of a subfolder, leaving out hidden ones as Spark does."""
-        if not self.has(subfolder):
-            return []
-        found = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder)))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a wildcard pattern."""
-        return len(self._fs.globStatus(self._path(pattern)))
+        return sorted(self._visible(subfolder))
 
-    def size(self) -> tuple[int, int]:
-        """The number of files at or below this path, and their bytes."""
-        summary = self._fs.getContentSummary(self._new_path(self.uri))
-        return summary.getFileCount(), summary.getLength()
+    def has_entries(self, subfolder: str = "") -> bool:
+        return any(self._visible(subfolder))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -58,6 +55,18 @@ class Folder:
             self._fs.delete(draft, False)
         return created
 
+    def rename_all(self, renames: Sequence[Sequence[str]]) -> None:
+        """Rename each (source, target) in order. Targets that exist are skipped, so this can be resumed.
+
+        A name that one pair frees may be the target of a later pair.
+        """
+        for parent in {target.rpartition("/")[0] for _, target in renames}:
+            self._fs.mkdirs(self._path(parent))
+        for source, target in renames:
+            path = self._path(target)
+            if not self._fs.exists(path) and not self._fs.rename(self._path(source), path):
+                raise OSError(f"Could not rename {source} to {target} in {self.uri}")
+
     def new_subfolder(self, label: str) -> OwnFolder:
         """Create a subfolder under a name that nothing else has."""
         name = f"{label}-{uuid.uuid4().hex}"

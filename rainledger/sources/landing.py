@@ -13,6 +13,11 @@ RECORD_FILES = "*.{dat,txt}"
 # line_id is the file's number in landing order times this, plus the line's number in the file.
 IDS_PER_FILE = 10**12
 
+# The parts of an exported file, or of an unpacked year, go by the name of the whole.
+_WHOLE_NAME = """coalesce(
+    nullif(regexp_extract(file_path, '/file_name=([^/]+)/part-[^/]*$'), ''),
+    nullif(regexp_extract(file_path, '/year=([0-9]{4})/part-[^/]*$'), '') || '.txt')"""
+
 _LOCATED_LINE = (
     "value AS line",
     "_metadata.file_name",
@@ -58,9 +63,10 @@ def number_lines(located: DataFrame, files_before: int = 0) -> DataFrame:
         lines.groupBy("landed_at", *block)
         .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
         .select(*block, (file_no * IDS_PER_FILE + lines_so_far - F.col("last_row")).alias("shift"))
+        .withColumn("whole_name", F.expr(_WHOLE_NAME))
     )
     return lines.join(materialize(shifts), block).selectExpr(
-        "row + shift AS line_id", "file_name", "line"
+        "row + shift AS line_id", "coalesce(whole_name, file_name) AS file_name", "line"
     )
 
 

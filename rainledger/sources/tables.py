@@ -11,15 +11,11 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from rainledger.schemas import Table
-from rainledger.scratch import materialize
 from rainledger.sources.files import Folder
 
 # A backlog is worked off in micro-batches of about this much input.
 BYTES_PER_BATCH = 64 * 2**30
 
-_BYTES_PER_TASK = 2**17
-_BYTES_WORTH_SPREADING = range(4 * _BYTES_PER_TASK, 2**27)
-
 
 def table_path(folder: str, table: Table) -> str:
     return f"{str(folder).rstrip('/')}/{table.name}.parquet"
@@ -30,19 +26,6 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
-def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table of text that is about to be parsed, so that all cores get some of it.
-
-    A Parquet row group cannot be split, and one can hold a minute's parsing. A table of moderate
-    size in very few files is therefore spread out first; any other is read in place.
-    """
-    lines, cores = read_table(spark, folder, table), spark.sparkContext.defaultParallelism
-    files, size = Folder(spark, table_path(folder, table)).size()
-    if 2 * files <= cores and size in _BYTES_WORTH_SPREADING:
-        return materialize(lines.repartition(min(cores, size // _BYTES_PER_TASK), "line_id"))
-    return lines
-
-
 def stream_reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark ignores a file that lands with a timestamp a week older than the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")

@@ -1,98 +1,55 @@
-"""Publishing tables so that a stop never leaves them half written.
+"""Plain Parquet tables that change together or not at all.
 
-Plain Parquet has no transactions, so jobs never write over anything. They write new folders and
-then publish a small JSON manifest that says which folders make up each table::
+Any reader can open a table's folder. Large tables have one subfolder per month or year, in which each
+file holds a range of stations, and a change replaces whole subfolders::
 
-    root/_manifests/0000000007.json
-    root/hourly_raw/batch=v0000000006-5f0c.../year=2004/part-00000.parquet
+    root/hourly_raw/period=2004-07/part-00000.parquet
 
-One manifest covers all tables, so the hourly and daily tables change together or not at all. It
-also carries the jobs' progress marks, which is what makes builds resumable and streams
-exactly-once. Nothing is deleted: a DataFrame read before a commit keeps its contents afterwards.
+A job first writes all its new folders under ``_staging``. It then notes them in ``_commits``, with its
+progress marks, and renames them into place. Whoever opens the warehouse after a stop finishes the
+renames. Replaced folders are kept under ``_superseded``. One process at a time may use a warehouse.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import uuid
-from collections import Counter
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import year_of
 from rainledger.schemas import Table
+from rainledger.scratch import materialize, scratch_scope
 from rainledger.session import side_by_side
 from rainledger.sources.files import Folder
 from rainledger.sources.tables import literal_table
 
-# A file's name from its batch folder on, which stays the same if the warehouse is moved.
-_FILE = "substring_index(_metadata.file_path, '/batch=', -1) AS _file"
-
-_publishing = threading.Lock()
-
-
-class ConcurrentChange(RuntimeError):
-    """Another job changed a table that this one was about to change. Nothing was published."""
-
-
-@dataclass(frozen=True)
-class Contents:
-    """A table's files: an adopted dataset and batch folders, less the files rewritten since.
-
-    ``batches`` gives the number of files in each, so that a batch with none left can be let go.
-    """
-
-    adopted: str | None = None
-    batches: dict[str, int] = field(default_factory=dict)
-    retired: list[str] = field(default_factory=list)
-
-    def without(self, batches: Collection[str]) -> Contents:
-        return Contents(
-            self.adopted,
-            {batch: files for batch, files in self.batches.items() if batch not in batches},
-            [name for name in self.retired if name.partition("/")[0] not in batches],
-        )
-
-    def plus(self, batches: dict[str, int], retired: Iterable[str] = ()) -> Contents:
-        grown = Contents(self.adopted, self.batches | batches, sorted({*self.retired, *retired}))
-        lost = Counter(name.partition("/")[0] for name in grown.retired)
-        return grown.without({batch for batch, files in grown.batches.items() if lost[batch] == files})
+_publishing = threading.RLock()
 
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table."""
+    """Make ``rows`` the whole table, or the whole of the given ``partitions``."""
 
     table: Table
     rows: DataFrame
+    partitions: list | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to the table without looking at what it holds."""
+    """Add ``rows`` to the table as new files."""
 
     table: Table
     rows: DataFrame
 
 
-@dataclass(frozen=True)
-class ReplaceYears:
-    """Make ``rows`` the whole of the given years, and keep the other years."""
-
-    table: Table
-    rows: DataFrame
-    years: list[int]
-
-
 @dataclass(frozen=True)
 class Merge:
     """Delete the stored rows that match a row of ``keys`` on all its columns, then add ``rows``.
 
-    Only files that hold a match are rewritten. ``within`` narrows the search for those files.
+    Only partitions with a match or a new row are rewritten. ``within`` narrows the search for matches.
     """
 
     table: Table
@@ -101,31 +58,27 @@ class Merge:
     within: Column | None = None
 
 
-Change = Replace | Append | ReplaceYears | Merge
+Change = Replace | Append | Merge
 
 
 def in_periods_of(rows: DataFrame) -> Column:
-    """A filter for :meth:`Warehouse.read` to the months of ``rows``; the calendar bounds their number.
-
-    It skips the folders of other years, and the row groups of other months.
-    """
+    """A filter to the months of ``rows``, whose number the calendar bounds. It skips other folders."""
     periods = sorted(row.period for row in rows.select("period").distinct().collect())
-    if not periods:
-        return F.lit(False)
-    years = ", ".join(sorted({period[:4] for period in periods}))
-    return F.expr(f"year IN ({years}) AND period IN ({', '.join(map(repr, periods))})")
+    return F.expr(f"period IN ({', '.join(map(repr, periods))})") if periods else F.lit(False)
 
 
-def _with_year(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.withColumn("year", year_of()) if table.by_year and "year" not in table.columns else rows
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns in their types, and the ``year`` of a table of days that is stored by year."""
+    derived = [] if table.partition in (None, *table.columns) else ["year(read_date) AS year"]
+    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()), *derived)
 
 
-def _batch_prefix(version: int) -> str:
-    return f"v{version:010d}-"
-
-
-def _manifest(version: int) -> str:
-    return f"{version:010d}.json"
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    rows, partitions = _with_partition(table, rows), []
+    if table.partition:
+        order = [F.expr(term) for term in dict.fromkeys([table.partition, *(table.key or table.columns)])]
+        rows, partitions = rows.repartitionByRange(*order).sortWithinPartitions(*order), [table.partition]
+    rows.write.save(path, table.format, partitionBy=partitions)
 
 
 class Warehouse:
@@ -135,169 +88,120 @@ class Warehouse:
         self.spark = spark
         self._folder = Folder(spark, root)
         self.root = self._folder.uri
-        self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._version = 0
-        self._tables: dict[str, Contents] = {}
-        self._definitions: dict[str, dict] = {}
-        self._marks: dict[str, object] = {}
-        self._last_read: dict[str, Contents | None] = {}
-        if published := self._manifests.names():
-            self._load(int(published[-1].removesuffix(".json")))
+        self._commits = Folder(spark, f"{self.root}/_commits")
+        self._version = max((int(name[:10]) - 1 for name in self._commits.names()), default=0)
+        self._latest: dict = {"tables": {}, "adopted": {}, "marks": {}}
+        self._state()
 
     @property
     def version(self) -> int:
         """How many commits have been published."""
-        self._refresh()
+        self._state()
         return self._version
 
     def tables(self) -> dict[str, Table]:
         """The definitions of the stored tables, by name."""
-        self._refresh()
         return {
             name: Table(**{k: tuple(v) if isinstance(v, list) else v for k, v in stored.items()})
-            for name, stored in self._definitions.items()
+            for name, stored in self._state()["tables"].items()
         }
 
     def has(self, table: Table) -> bool:
-        self._refresh()
-        return table.name in self._tables
+        return table.name in self._state()["tables"]
 
     def mark(self, name: str, default=None):
         """The value that a job last published under ``name``."""
-        self._refresh()
-        value = self._marks.get(name)
+        value = self._state()["marks"].get(name)
         return default if value is None else value
 
     def read(self, table: Table, where: Column | None = None) -> DataFrame:
-        """The table as it is now, empty if it was never written.
-
-        For tables stored by year, ``where`` may also use a ``year`` column to skip folders.
-        """
-        self._refresh()
-        contents = self._last_read[table.name] = self._tables.get(table.name)
-        rows = self._scan(table, contents or Contents())
+        """The table until its next change, empty if it was never written."""
+        rows = self._scan(table)
         return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
     def adopt(self, datasets: dict[Table, str]) -> None:
-        """Start tables from existing Parquet datasets, without copying or ever changing them."""
-        self._refresh()
-        contents = {table: Contents(Folder(self.spark, path).uri) for table, path in datasets.items()}
-        self._publish(self._tables, contents, {})
+        """Start tables from Parquet datasets. They are read in place, and copied by their first change."""
+        paths = {table.name: Folder(self.spark, path).uri for table, path in datasets.items()}
+        self._publish(list(datasets), paths, {}, [])
 
     def commit(self, *changes: Change, marks: dict[str, object] | None = None) -> None:
-        """Write the changes side by side, then publish them and the marks in one step.
-
-        It is refused if another job has changed one of these tables since it was last read here.
-        """
+        """Write the changes side by side, then publish them and the marks in one step."""
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit takes one change per table, but got {names}")
-        self._refresh()
-        before, self._last_read = self._tables | self._last_read, {}
-
-        def stage(change: Change) -> tuple[Table, Contents]:
-            return change.table, self._stage(change, before.get(change.table.name) or Contents())
-
-        self._publish(before, dict(side_by_side(self.spark, stage, changes)), marks or {})
-
-    def compact(self, table: Table, since: int = 0) -> None:
-        """Rewrite as one the batches that a table has gained since the given version."""
-        self._refresh()
-        before = self._tables
-        contents = before.get(table.name, Contents())
-        recent = {batch: files for batch, files in contents.batches.items() if batch > _batch_prefix(since)}
-        if len(recent) > 1:
-            folded = self._write(table, self._scan(table, Contents(None, recent, contents.retired)))
-            self._publish(before, {table: contents.without(recent).plus(folded)}, {})
-
-    def unused_folders(self) -> list[str]:
-        """Batch folders that no table uses. They may be purged while no job is running."""
-        self._refresh()
-        used = {f"{name}/batch={b}" for name, table in self._tables.items() for b in table.batches}
-        found = (f"{name}/{entry}" for name in self._folder.names() for entry in self._folder.names(name))
-        return [f"{self.root}/{path}" for path in found if "/batch=" in path and path not in used]
-
-    def _scan(self, table: Table, contents: Contents) -> DataFrame:
-        """The table's columns, the ``_file`` of each row and, if stored by year, its ``year``."""
-        columns, schema = table.columns, table.schema
-        if table.by_year and "year" not in columns:
-            columns, schema = [*columns, "year"], f"{schema}, year int"
-        parts = []
-        if contents.adopted:
-            adopted = self.spark.read.schema(table.schema).parquet(contents.adopted)
-            parts.append(_with_year(table, adopted.selectExpr("*", _FILE)).selectExpr(*columns, "_file"))
-        if contents.batches:
-            base = f"{self.root}/{table.name}"
-            folders = [f"{base}/batch={batch}" for batch in contents.batches]
-            written = self.spark.read.load(folders, table.format, schema, basePath=base, lineSep="\n")
-            parts.append(written.selectExpr(*columns, _FILE))
-        if not parts:
-            return literal_table(self.spark, [], f"{schema}, _file string")
-        rows = parts[0].union(parts[1]) if len(parts) == 2 else parts[0]
-        return rows.where(~F.col("_file").isin(contents.retired)) if contents.retired else rows
-
-    def _stage(self, change: Change, contents: Contents) -> Contents:
-        """Write a change's files and say what the table will consist of once it is published."""
-        table, rows = change.table, change.rows
-        if isinstance(change, Replace) or contents == Contents():
-            return Contents(batches=self._write(table, rows))
-        if isinstance(change, Append):
-            return contents.plus(self._write(table, rows))
-        stored = self._scan(table, contents)
-        if isinstance(change, ReplaceYears):
-            files = (path.rsplit("/batch=", 1)[-1] for path in stored.inputFiles())
-            folders = {f"year={year}" for year in change.years}
-            stale = [name for name in files if name.split("/")[1] in folders]
-            return contents.plus(self._write(table, rows), stale)
-        key = change.keys.columns
-        searched = stored if change.within is None else stored.where(change.within)
-        matches = searched.join(change.keys, key, "left_semi")
-        stale = [row["_file"] for row in matches.select("_file").distinct().collect()]
-        if stale:
-            kept = stored.where(F.col("_file").isin(stale)).join(change.keys, key, "left_anti")
+        own = self._folder.new_subfolder(f"_staging/{self.version + 1:010d}")
+        label = own.uri.rpartition("/")[2]
+        try:
+            renames = side_by_side(self.spark, lambda change: self._stage(change, label), changes)
+        except BaseException:
+            own.remove()
+            raise
+        self._publish([c.table for c in changes], dict.fromkeys(names), marks or {}, sum(renames, []))
+        own.remove()
+
+    def _scan(self, table: Table) -> DataFrame:
+        if adopted := self._state()["adopted"].get(table.name):
+            return _with_partition(table, self.spark.read.schema(table.schema).parquet(adopted))
+        schema = table.schema if table.partition in (None, *table.columns) else f"{table.schema}, year int"
+        if not (self.has(table) and self._folder.has_entries(table.name)):
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.load(f"{self.root}/{table.name}", table.format, schema, lineSep="\n")
+
+    @scratch_scope()
+    def _stage(self, change: Change, label: str) -> list[tuple[str, str]]:
+        """Write a change's files, and list the renames that will put them in place."""
+        table, rows, staged = change.table, change.rows, f"_staging/{label}"
+        is_own = self.has(table) and not self._state()["adopted"].get(table.name)
+        partitions = change.partitions if isinstance(change, Replace) and is_own else None
+        if isinstance(change, Merge) and self.has(table):
+            stored, key = self._scan(table), change.keys.columns
+            if is_own and table.partition:
+                rows = materialize(_with_partition(table, rows))
+                searched = stored if change.within is None else stored.where(change.within)
+                touched = searched.join(change.keys, key, "left_semi").unionByName(rows)
+                partitions = [row[0] for row in touched.select(table.partition).distinct().collect()]
+                stored = stored.where(F.col(table.partition).isin(partitions))
+            kept = stored.join(change.keys, key, "left_anti")
             rows = kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns))
-        return contents.plus(self._write(table, rows), stale)
-
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        """Write rows to a new batch. Returns its name and number of files, or nothing without files."""
-        batch = _batch_prefix(self._version) + uuid.uuid4().hex
-        folder = f"{table.name}/batch={batch}"
-        rows = rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()))
-        if table.by_year:
-            # Rebalancing splits a large year over many tasks and packs small years together.
-            rows = _with_year(table, rows).hint("rebalance", "year").sortWithinPartitions("year", *table.key)
-        writer = rows.write.partitionBy("year") if table.by_year else rows.write
-        writer.save(f"{self.root}/{folder}", table.format)
-        files = self._folder.count(f"{folder}/*/part-*" if table.by_year else f"{folder}/part-*")
-        return {batch: files} if files else {}
-
-    def _load(self, version: int) -> None:
-        manifest = json.loads(self._manifests.read_text(_manifest(version)))
-        self._tables = {name: Contents(**entry) for name, entry in manifest["tables"].items()}
-        self._definitions, self._marks = manifest["definitions"], manifest["marks"]
-        self._version = version
-
-    def _refresh(self) -> None:
+        elif isinstance(change, Append) and not is_own:
+            rows = self.read(table).union(rows.selectExpr(*table.columns))
+        _write(table, rows, f"{self.root}/{staged}/{table.name}")
+
+        written = Folder(self.spark, f"{self.root}/{staged}/{table.name}")
+        if isinstance(change, Append) and is_own:
+            folders = [f"/{name}" for name in written.names()] if table.partition else [""]
+            leaving, arriving = [], [f"{folder}/{name}" for folder in folders for name in written.names(folder)]
+        elif partitions is not None:
+            replaced = {f"{table.partition}={value}" for value in partitions}.union(written.names())
+            leaving = [f"/{name}" for name in self._folder.names(table.name) if name in replaced]
+            arriving = [f"/{name}" for name in written.names()]
+        else:
+            leaving, arriving = [""] if self._folder.has(table.name) else [], [""]
+        return [
+            *((f"{table.name}{path}", f"_superseded/{label}/{table.name}{path}") for path in leaving),
+            *((f"{staged}/{table.name}{path}", f"{table.name}{path}") for path in arriving),
+        ]
+
+    def _state(self) -> dict:
+        """The latest commit, once all its renames are done."""
         with _publishing:
-            self._catch_up()
-
-    def _catch_up(self) -> None:
-        while self._manifests.has(_manifest(self._version + 1)):
-            self._load(self._version + 1)
-
-    def _publish(
-        self, before: dict[str, Contents | None], staged: dict[Table, Contents], marks: dict[str, object]
-    ) -> None:
-        changed = {table.name: contents for table, contents in staged.items()}
+            while self._commits.has(f"{(name := f'{self._version + 1:010d}')}.json"):
+                latest = json.loads(self._commits.read_text(f"{name}.json"))
+                if not self._commits.has(f"{name}.done"):
+                    self._folder.rename_all(latest["renames"])
+                    self._commits.create_text(f"{name}.done", "")
+                self._latest, self._version = latest, self._version + 1
+            return self._latest
+
+    def _publish(self, tables: list[Table], adopted: dict, marks: dict, renames: list[tuple[str, str]]) -> None:
         with _publishing:
-            self._catch_up()
-            if clashes := [name for name in changed if self._tables.get(name) != before.get(name)]:
-                raise ConcurrentChange(f"Changed by another job in the meantime: {clashes}")
-            manifest = {
-                "tables": {name: asdict(entry) for name, entry in (self._tables | changed).items()},
-                "definitions": self._definitions | {table.name: asdict(table) for table in staged},
-                "marks": self._marks | marks,
+            before = self._state()
+            commit = {
+                "tables": before["tables"] | {table.name: asdict(table) for table in tables},
+                "adopted": before["adopted"] | adopted,
+                "marks": before["marks"] | marks,
+                "renames": renames,
             }
-            if not self._manifests.create_text(_manifest(self._version + 1), json.dumps(manifest)):
-                raise ConcurrentChange("Another job published at the same moment.")
-        self._last_read = {name: seen for name, seen in self._last_read.items() if name not in changed}
+            if not self._commits.create_text(f"{self._version + 1:010d}.json", json.dumps(commit)):
+                raise RuntimeError("Another process is publishing to this warehouse.")
+            self._state()

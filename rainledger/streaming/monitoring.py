@@ -19,19 +19,22 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _COUNTS = ("messages", "invalid_messages", "late_messages")
 
 # In these two tables, period is the month of arrival.
-SEEN_MESSAGES = Table("feed_seen", "period string, feed_id bigint", ("period", "feed_id"), by_year=True)
+SEEN_MESSAGES = Table("feed_seen", "period string, feed_id bigint", ("period", "feed_id"), partition="period")
 FEED_HEALTH = Table(
     "feed_health",
     "arrival_date date, state_code string, messages bigint, invalid_messages bigint,"
     " late_messages bigint, period string",
     ("arrival_date", "state_code"),
-    by_year=True,
+    partition="period",
 )
-ACTIVE_SPELLS = Table("active_spells", "station string, first timestamp_ntz, last timestamp_ntz")
+HEARD = Table("stations_heard", "station string, first timestamp_ntz, last timestamp_ntz", ("station",))
+# Here period is the month in which the silence ended, or 'open', which sorts after all months.
 SILENCES = Table(
     "silences",
-    "station string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_hours bigint",
+    "station string, silent_from timestamp_ntz, silent_until timestamp_ntz, silent_hours bigint,"
+    " period string",
     ("station", "silent_from"),
+    partition="period",
 )
 
 
@@ -81,38 +84,49 @@ def _whole_hours(interval: str) -> str:
     return f"bigint(CAST({interval} AS INTERVAL HOUR))"
 
 
+def _spells_between(heard: DataFrame, silences: DataFrame) -> DataFrame:
+    """Each station's time from its ``first`` to its ``last`` message, cut at the given silences."""
+    ends = silences.selectExpr("station", "silent_from AS last", "silent_until").unionByName(
+        heard, allowMissingColumns=True
+    )
+    station = Window.partitionBy("station")
+    first = F.coalesce(F.lag("silent_until").over(station.orderBy("last")), F.max("first").over(station))
+    return ends.select("station", first.alias("first"), "last")
+
+
 def update_silences(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
-    """Merge the batch into each station's spells of activity; the silences are the gaps between.
+    """Work out again the open silences, and the closed ones that the batch's messages could fall into.
 
-    A message inside a spell changes nothing, so the spells are all the state there is: one row per
-    station and silence. Messages without a station form spells too, as they move the feed's clock.
+    Besides the silences, the only state is when each station was first and last heard. Messages
+    without a station are kept there too, as they move the feed's clock.
     """
     limit = f"INTERVAL {SILENT_AFTER_HOURS} HOURS"
     # No silence fits between two messages of one slot, so a slot's first and last stand for all.
     slot = f"floor({_whole_hours(f'received_at - {_EPOCH}')} / {SILENT_AFTER_HOURS // 2})"
-    signs = messages.groupBy("station", F.expr(slot).alias("slot")).agg(
-        F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    signs = materialize(
+        messages.groupBy("station", F.expr(slot).alias("slot"))
+        .agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        .drop("slot")
     )
-    in_order = Window.partitionBy("station").orderBy("first", "last")
-    heard_until = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spells = materialize(
-        signs.drop("slot")
-        .union(warehouse.read(ACTIVE_SPELLS))
-        .withColumn("heard_until", heard_until)
-        .withColumn("spell", F.count_if(F.expr(f"first - heard_until > {limit}")).over(in_order))
-        .groupBy("station", "spell")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-        .withColumn("resumed", F.lead("first").over(in_order))
+    before, span = warehouse.read(HEARD), (F.min("first").alias("first"), F.max("last").alias("last"))
+    heard = materialize(before.union(signs).groupBy("station").agg(*span))
+    now = F.lit(heard.selectExpr("string(max(last))").first()[0]).cast("timestamp_ntz")
+    recent = F.col("period") >= signs.selectExpr("coalesce(left(string(min(first)), 7), 'open')").first()[0]
+    stored = warehouse.read(SILENCES, recent)
+    doubted = stored.where("period <> 'open'").join(signs, "station", "left_semi")
+
+    earlier = Window.partitionBy("station").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (
+        _spells_between(before.join(signs, "station", "left_semi"), doubted)
+        .union(signs)
+        .select("station", F.max("last").over(earlier).alias("silent_from"), F.expr("first AS silent_until"))
     )
-    now = F.lit(spells.selectExpr("string(max(last))").first()[0]).cast("timestamp_ntz")
     silences = (
-        spells.withColumn("length", F.coalesce("resumed", now) - F.col("last"))
+        gaps.union(heard.selectExpr("station", "last", "NULL"))
+        .withColumn("length", F.coalesce("silent_until", now) - F.col("silent_from"))
         .where(f"station IS NOT NULL AND length > {limit}")
-        .selectExpr(
-            "station",
-            "last AS silent_from",
-            "resumed AS silent_until",
-            f"{_whole_hours('length')} AS silent_hours",
-        )
+        .withColumn("silent_hours", F.expr(_whole_hours("length")))
+        .withColumn("period", F.coalesce(period_of("silent_until"), F.lit("open")))
     )
-    return [Replace(ACTIVE_SPELLS, spells), Replace(SILENCES, silences)]
+    outdated = doubted.unionByName(stored.where("period = 'open'")).select(*SILENCES.key)
+    return [Replace(HEARD, heard), Merge(SILENCES, silences, outdated, recent)]

@@ -24,7 +24,7 @@ from rainledger.operators.feed import (
 )
 from rainledger.schemas import COVERAGE, DAY_KEY, FEED_QUARANTINE, HOUR_KEY, HOURLY, MONTH_KEY, Table
 from rainledger.scratch import materialize
-from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Warehouse, in_periods_of
 
 # A day takes messages until this many days after it has ended.
 DAYS_UNTIL_CLOSED = 3
@@ -35,28 +35,27 @@ DAILY_TOTALS = Table(
     "feed_daily_totals",
     "station string, read_date date, hour_rows int, amount bigint, flag1 string, period string",
     DAY_KEY,
-    by_year=True,
+    partition="period",
 )
 # Here period is the month of arrival, which a redelivered message keeps.
 UNUSED_MESSAGES = Table(
-    "feed_unused_messages", f"{FEED_QUARANTINE.schema}, period string", ("period", "feed_id"), by_year=True
+    "feed_unused_messages", f"{FEED_QUARANTINE.schema}, period string", ("period", "feed_id"), partition="period"
 )
 ALERTS = Table(
     "heavy_rain_alerts",
     "station string, read_date date, read_hour int, six_hour_amount bigint, wet_hours int,"
     " period string",
     HOUR_KEY,
-    by_year=True,
+    partition="period",
 )
+# Here period is the month in which the storm ends, so a batch never has to look at earlier months.
 STORMS = Table(
     "storms",
     "station string, start_date date, start_hour int, end_date date, end_hour int, wet_hours int,"
     " total_amount bigint, period string",
     _STORM_KEY,
-    by_year=True,
+    partition="period",
 )
-# How many midnights any storm has ever crossed, which bounds how far back a batch must look.
-LONGEST_STORM = Table("longest_storm", "days int")
 
 
 class ReadingLog:
@@ -65,7 +64,7 @@ class ReadingLog:
     def __init__(self, warehouse: Warehouse, result: Table, messages: DataFrame):
         schema, order = f"{HOURLY.schema}, feed_id bigint", ("period", *HOUR_KEY, "feed_id")
         self._warehouse = warehouse
-        self._table = Table(f"{result.name}_log", schema, order, by_year=True)
+        self._table = Table(f"{result.name}_log", schema, order, partition="period")
         self.fresh = materialize(winning_readings(messages))
         self.append = Append(self._table, self.fresh)
 
@@ -126,9 +125,8 @@ def update_alerts(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
 
 def _disturbed_storms(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """The stored storms that a wet hour on one of the station-days could belong to or join."""
-    longest = warehouse.read(LONGEST_STORM).agg(F.max("days")).first()[0] or 0
-    starts = f"explode(sequence(read_date - {longest + 1}, read_date + 1)) AS read_date"
-    within = in_periods_of(_with_period(days.select("read_date").distinct().selectExpr(starts)))
+    first, last = map(F.lit, days.selectExpr("string(min(read_date) - 1)", "string(max(read_date) + 1)").first())
+    within = (F.col("period") >= F.substring(first, 1, 7)) & (F.col("start_date") <= last.cast("date"))
     reach = F.sequence(
         date_of_clock(f"first - {STORM_GAP_HOURS}"), date_of_clock(f"last + {STORM_GAP_HOURS}")
     )
@@ -168,13 +166,8 @@ def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
         days = log.fresh.select(*DAY_KEY).distinct()
         disturbed = _disturbed_storms(warehouse, days)
         readings, within = _readings_to_rebuild_from(log, days, disturbed)
-    storms = materialize(_with_period(storms_of(wet_hours(readings)), "start_date"))
-    lengths = warehouse.read(LONGEST_STORM).union(storms.select(F.datediff("end_date", "start_date")))
-    return [
-        log.append,
-        Merge(STORMS, storms, disturbed.select(*_STORM_KEY), within),
-        Replace(LONGEST_STORM, lengths.agg(F.max("days").alias("days"))),
-    ]
+    storms = materialize(_with_period(storms_of(wet_hours(readings)), "end_date"))
+    return [log.append, Merge(STORMS, storms, disturbed.select(*_STORM_KEY), within)]
 
 
 def update_coverage(warehouse: Warehouse, messages: DataFrame) -> list[Change]:

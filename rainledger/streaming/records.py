@@ -13,6 +13,7 @@ from rainledger.operators.records import (
     latest_station_days,
 )
 from rainledger.operators.skew import never_broadcast
+from rainledger.plans.summaries import forgotten_repairs
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
 from rainledger.sources.landing import IDS_PER_FILE, number_lines
@@ -22,7 +23,7 @@ WINNING_LINES = Table(
     "winning_lines",
     "station string, read_date date, period string, line_id bigint",
     DAY_KEY,
-    by_year=True,
+    partition="period",
 )
 LANDED_FILES = Table("landed_files", "file_no bigint, file_name string", ("file_no",))
 
@@ -44,6 +45,7 @@ def update_facts(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
         Merge(DAILY, ingest_daily(records), days, within),
         Merge(WINNING_LINES, records, days, within),
         Append(RECORD_QUARANTINE, malformed),
+        *forgotten_repairs(warehouse, days),
     ]
 
 

@@ -14,28 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.scratch import scratch_scope
-from rainledger.sources.warehouse import Change, Warehouse
+from rainledger.sources.warehouse import Append, Change, Merge, Warehouse
 
 # Given the warehouse and a micro-batch, says how the tables change.
 Update = Callable[[Warehouse, DataFrame], list[Change]]
 
-# Every micro-batch adds a folder to its tables; this many are then rewritten as one.
+# Micro-batches append small files. After this many, the months that one appends to are rewritten.
 BATCHES_PER_COMPACTION = 64
 
 
+def _compacting(change: Change) -> Change:
+    if isinstance(change, Append) and change.table.partition:
+        return Merge(change.table, change.rows, change.rows.select(change.table.partition).limit(0))
+    return change
+
+
+@scratch_scope()
 def apply_batch(warehouse: Warehouse, name: str, update: Update, batch: DataFrame, number: int) -> None:
     """Publish one micro-batch of the stream called ``name``, unless that has been done already."""
-    done, scattered = f"stream/{name}", f"scattered_since/{name}"
+    done = f"stream/{name}"
     if number <= warehouse.mark(done, -1):
         return
-    since = warehouse.mark(scattered, warehouse.version)
-    compacting = (number + 1) % BATCHES_PER_COMPACTION == 0
-    with scratch_scope():
-        changes = update(warehouse, batch)
-        warehouse.commit(*changes, marks={done: number, scattered: None if compacting else since})
-    if compacting:
-        for change in changes:
-            warehouse.compact(change.table, since)
+    changes = update(warehouse, batch)
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
+        changes = map(_compacting, changes)
+    warehouse.commit(*changes, marks={done: number})
 
 
 def start(

@@ -78,7 +78,8 @@ def test_unpacking_a_year_again_replaces_only_that_year(spark, warehouse, tmp_pa
     for _ in range(2):
         archives.unpack_year_archives(warehouse, landed(spark, archive(2000, "new")))
     assert tuples(warehouse.read(schemas.YEAR_LINES)) == [("new", 2000), ("other", 2001)]
-    assert [file.read_text() for file in tmp_path.rglob("year=2001/*.txt")] == ["other\n"]
+    files = sorted((tmp_path / "warehouse" / "year_lines").rglob("*.txt"))
+    assert [(f.parent.name, f.read_text()) for f in files] == [("year=2000", "new\n"), ("year=2001", "other\n")]
 
 
 def test_a_backfill_sets_bad_lines_and_archives_aside(spark, warehouse):
@@ -98,6 +99,15 @@ def test_a_backfill_sets_bad_lines_and_archives_aside(spark, warehouse):
         (1, 2, "conflict"),
     ]
     assert tuples(warehouse.read(schemas.UNREADABLE_ARCHIVES)) == [(2, "d2", name(2007), "empty")]
+    report = warehouse.read(schemas.ARCHIVE_RECONCILIATION)
+    assert tuples(report, "year") == [(year,) for year in range(1999, 2012)]
+    assert tuples(report.where("year IN (1999, 2000, 2005, 2006, 2007)")) == [
+        (1999, 0, 0, 0, 0, 0, 1, 1, 1, 1, False),
+        (2000, 0, 0, 0, 0, 0, 0, 0, 0, 0, True),
+        (2005, 1, 0, 3, 2, 1, 0, 0, -3, -2, False),
+        (2006, 1, 0, 2, 2, 0, 0, 0, -2, -2, False),
+        (2007, 1, 1, 0, 0, 0, 0, 0, 0, 0, True),
+    ]
 
 
 def unpacked_one_by_one(folder: str) -> list[tuple]:

@@ -59,10 +59,14 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     assert tuples(run("coverage", root, "--periods", "1999-12"), "cov_flag") == [("F",)]
     assert tuples(run("reload", root, december), "period", "origin") == [("1999-12", "replaced")]
     assert tuples(run("table", root, "station_year_d"), "amount") == [(120,)]
-    assert tuples(run("correct", root, feed), "old_amount", "new_amount") == [(10, 200)]
+    assert tuples(run("correct", root, feed), "amount", "outcome") == [(200, "updated")]
+    assert tuples(run("table", root, "station_year_d"), "amount") == [(310,)]
     assert tuples(run("table", root, "station_year_h"), "amount") == [(310,)]
     run("summarise", root)
-    run("compact", root, "hourly_raw")
+    assert run("export", root).isEmpty()
+    assert tuples(run("load", tmp_path / "copy", root / "record_files").where("NOT balanced")) == []
+    for name in ("hourly_raw", "daily_raw"):
+        assert tuples(run("table", tmp_path / "copy", name)) == tuples(run("table", root, name))
     assert tuples(run("table", root, "station_year_h"), "amount") == [(310,)]
     assert tuples(run("extract", root, STATION, "1999-01..1999-02"), "amount") == [(10,), (200,)]
     assert tuples(run("history", root, history, "--merge"), "lat") == [(31.5,)]
@@ -93,6 +97,8 @@ def test_archives_are_read_from_nested_folders(run, tmp_path):
     unreadable = tuples(run("unpack", root, deliveries), "right(folder, 6)", "reason")
     assert unreadable == [("a + b ", "empty"), ("failed", "not_compressed")]
     assert tuples(run("load-archives", root, deliveries), "day_rows") == [(1,)]
+    recounted = run("reconcile", root, root / "year_lines").where("year = 1999")
+    assert tuples(recounted, "source_days", "balanced") == [(1, True)]
 
 
 def test_queries_run_by_name(run, data_dir):

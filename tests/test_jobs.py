@@ -10,9 +10,9 @@ from rainledger.operators.records import RejectedLines
 from rainledger.operators.totals import complete_months_hourly
 from rainledger.plans import build, corrections, records, summaries
 from rainledger.schemas import DAILY, HOURLY, HOURLY_FEED
-from rainledger.sources.states import standard_states
+from rainledger.sources import landing
 from rainledger.sources.tables import read_table, table_path
-from rainledger.sources.warehouse import Replace
+from rainledger.sources.warehouse import Replace, Warehouse
 from tests.builders import (
     NEW_YEAR,
     STATION,
@@ -21,6 +21,7 @@ from tests.builders import (
     frame,
     history_line,
     hour,
+    message,
     record_files,
     record_line,
     tuples,
@@ -103,19 +104,22 @@ def test_reloading_replaces_whole_months_and_no_others(spark, warehouse):
     assert tuples(warehouse.read(schemas.RECORD_QUARANTINE), "line") == [("more noise",), ("noise",)]
 
 
-def test_refreshing_reloaded_months_equals_a_rebuild(spark, warehouse):
+@pytest.mark.parametrize("at_once", [True, False])
+def test_refreshing_reloaded_months_equals_a_rebuild(spark, warehouse, at_once):
     def month(year: int, number: int, flags: str = "  ") -> str:
         return record_line(dt.date(year, number, 1), [(100, number, flags)], (number, "  "))
 
     def stored_summaries() -> list[list[tuple]]:
-        return [tuples(warehouse.read(table)) for table in schemas.SUMMARY_TABLES]
+        return [tuples(warehouse.read(table)) for table in (DAILY, *schemas.WAREHOUSE_TABLES[6:])]
 
     all_but_one = [month(year, number) for year in (1999, 2000, 2001) for number in range(1, 13)][:-1]
     records.load_record_files(warehouse, record_files(spark, {"a.txt": all_but_one}))
     summaries.rebuild_summaries(warehouse)
     delivery = record_files(spark, {"b.dat": [month(2000, 5, " Q"), month(2001, 12)]})
-    records.reload_station_months(warehouse, delivery)
-    summaries.refresh_summaries(warehouse, warehouse.read(schemas.RELOADED_MONTHS))
+    records.reload_station_months(warehouse, delivery, refresh=at_once)
+    if not at_once:
+        summaries.refresh_summaries(warehouse, warehouse.read(schemas.RELOADED_MONTHS))
+    assert tuples(warehouse.read(DAILY).where("flag1 = 'P'"), "period", "amount") == [("2000-05", 5)]
     assert tuples(warehouse.read(schemas.YEARS_FROM_DAYS), "year", "amount") == [(1999, 78), (2001, 78)]
     refreshed = stored_summaries()
     summaries.rebuild_summaries(warehouse)
@@ -157,24 +161,62 @@ def test_corrections_can_be_repeated_and_leave_totals_as_a_rebuild_would(spark,
     assert tuples(warehouse.read(schemas.MONTHS_FROM_HOURS)) == tuples(rebuilt)
 
 
-def test_a_stopped_build_resumes_without_redoing_steps(spark, warehouse, monkeypatch):
-    year = [record_line(dt.date(1999, month, 1)) for month in range(1, 13)]
-    inputs = (
-        record_files(spark, {"1999.txt": [*year, record_line(dt.date(2000, 1, 1), [(100, 5, " Q")])]}),
-        frame(spark, schemas.STATION_LINES, [(1, history_line(coop_id=STATION))]),
-        standard_states(spark),
-    )
+def test_corrections_withdraw_and_add_repairs_as_a_full_repair_would(spark, warehouse):
+    dates = [NEW_YEAR + dt.timedelta(n) for n in range(5)]
+    hours = [hour(1, flag2="Q"), hour(2, 99999), hour(25, flag2="Q"), hour(49), hour(73, flag2="Q")]
+    days = [day(dates[0], flag1=None), day(dates[1], flag1="I"), day(dates[2], 77), day(dates[3], 77)]
+    warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, hours)), Replace(DAILY, frame(spark, DAILY, days)))
+    summaries.rebuild_summaries(warehouse)
+    sent = [hour(1, -3), hour(25), hour(49, flag1="["), hour(97, None, units="HT")]
+    feed = frame(spark, HOURLY_FEED, [message(number, row) for number, row in enumerate(sent)])
+    derived = [*schemas.WAREHOUSE_TABLES[6:], DAILY, schemas.SENT_FLAGS]
+
+    assert tuples(corrections.refresh_repaired_days(warehouse, feed)) == [
+        (*day(dates[0], -3, None), "updated"),
+        (*day(dates[1], 10, "I"), "unchanged"),
+        (*day(dates[2], 10, "P"), "updated"),
+        (*day(dates[3], 77, "P"), "unchanged"),
+        (*day(dates[4], 0, units="HT"), "inserted"),
+    ]
+    refreshed = [tuples(warehouse.read(table)) for table in derived]
+    assert tuples(warehouse.read(schemas.MISMATCH_DAYS), "read_date") == [(dates[2],), (dates[3],)]
+    assert tuples(corrections.refresh_repaired_days(warehouse, feed), "outcome") == [("unchanged",)] * 5
+    summaries.rebuild_summaries(warehouse)
+    assert [tuples(warehouse.read(table)) for table in derived] == refreshed
 
-    def stop(*_):
+
+def test_a_build_from_folders_resumes_after_each_step_without_reading_text(spark, tmp_path, monkeypatch):
+    year = [record_line(dt.date(1999, month, 1)) for month in range(1, 13)]
+    (tmp_path / "records").mkdir()
+    lines = [*year, record_line(dt.date(2000, 1, 1), [(100, 5, " Q")], station="990001")]
+    (tmp_path / "records" / "1999.txt").write_text("\n".join(lines))
+    (tmp_path / "history.txt").write_text(history_line(coop_id=STATION))
+    states = frame(spark, schemas.STATE, [("01", "XX", "Made Up")])
+    controls = frame(spark, schemas.CONTROL_TOTALS, [(1998, 0, 0), (1999, 12, 13)])
+    paths = [str(tmp_path / name) for name in ("records", "history.txt", "warehouse")]
+    commit = Warehouse.commit
+
+    def commit_and_stop(*changes, **marks):
+        commit(*changes, **marks)
+        monkeypatch.setattr(landing, "number_lines", None)
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(summaries, "year_tables", stop)
-        build.build_warehouse(warehouse, *inputs)
-    stopped_at = warehouse.version
-    resumed = tuples(build.build_warehouse(warehouse, *inputs))
-    assert warehouse.version == stopped_at + 1
+    monkeypatch.setattr(Warehouse, "commit", commit_and_stop)
+    for _ in range(3):
+        with pytest.raises(InterruptedError):
+            build.build_from_folders(spark, *paths, states, controls)
+    monkeypatch.setattr(Warehouse, "commit", commit)
+    report, warehouse = build.build_from_folders(spark, *paths, states, controls), Warehouse(spark, paths[2])
+    resumed = tuples(report.tables)
+
+    assert (warehouse.version, report.unbalanced_years) == (4, [1999])
     assert {("station_year_d", 1, 120), ("station_period_d", 12, 120), ("error_days_ha", 0, 0)} < set(resumed)
-    assert tuples(build.build_warehouse(warehouse, *inputs)) == resumed
-    assert warehouse.version == 2 * (stopped_at + 1)
-    assert warehouse.read(DAILY).where("flag1 = 'P'").count() == 1
+    assert tuples(warehouse.read(schemas.STATE)) == tuples(states)
+    assert tuples(warehouse.read(schemas.BUILD_AUDIT)) == [
+        (1998, 0, 0, 0, 0, 0, 0, "balanced", 0, 0, 0),
+        (1999, 12, 13, 12, 12, 0, -1, "unbalanced", 0, 0, 0),
+        (2000, None, None, 1, 1, None, None, "unchecked", 1, 0, 1),
+    ]
+    monkeypatch.undo()
+    assert tuples(build.build_from_folders(spark, *paths, states).tables) == resumed
+    assert (warehouse.version, warehouse.read(DAILY).where("flag1 = 'P'").count()) == (8, 1)

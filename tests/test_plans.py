@@ -67,10 +67,10 @@ def test_flag_filters_reach_the_scan(at_scale):
     assert re.search(r"PushedFilters: .*In\(flag1", at_scale("flag_intervals", "formatted"))
 
 
-def test_a_range_request_skips_years_and_row_groups(spark, warehouse):
+def test_a_range_request_skips_months_and_row_groups(spark, warehouse):
     warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, [hour(9000), hour(30), hour(2)])))
     rows = extract_hourly_range(warehouse, STATION, "1999-01")
     plan = plan_of(rows, "formatted")
-    assert re.search(r"PartitionFilters: .*year#\d+ >= 1999", plan)
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(station,.*LessThanOrEqual\(period,", plan)
+    assert re.search(r"PartitionFilters: .*period#\d+ >= 1999-01.*period#\d+ <= 1999-01", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(station,.*LessThanOrEqual\(station,", plan)
     assert list(map(tuple, rows.collect())) == [hour(2), hour(30)]

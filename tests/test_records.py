@@ -59,6 +59,7 @@ def test_the_first_failing_check_names_the_fault(spark):
 def test_lines_agree_however_they_are_written(spark):
     spellings = [LINE, LINE.rstrip(), LINE.rstrip() + "\r", LINE + "tail", overwritten(LINE, 35, "   +10")]
     lines = record_files(spark, {"2000.txt": spellings})
+    lines = records.stage_lines(lines)
     days = records.settle_station_days(lines)
     assert tuples(days, "lines", "agree") == [(5, True)]
     assert tuples(records.rejected_lines(lines, days), "line_id", "reason") == [
@@ -68,7 +69,8 @@ def test_lines_agree_however_they_are_written(spark):
 
 def test_one_differing_line_puts_all_of_its_day_in_conflict(spark):
     lines = record_files(spark, {"2000.txt": [LINE, LINE, overwritten(LINE, 54, "q")]})
-    rejected = records.rejected_lines(lines, records.settle_station_days(lines))
+    staged = records.stage_lines(lines)
+    rejected = records.rejected_lines(staged, records.settle_station_days(staged))
     assert tuples(rejected, "reason") == [("conflict",)] * 3
 
 

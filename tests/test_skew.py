@@ -1,5 +1,6 @@
 """When one key holds half of all rows, no task gets that half. The rows are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +8,7 @@ from rainledger.analysis.screening import copied_months
 from rainledger.analysis.storms import storms_of
 from rainledger.operators import records, skew, spatial
 from rainledger.operators.history import latest_station_versions
-from tests.builders import record_line
+from tests.builders import frame, record_line, tuples
 from tests.comparison import plan_of
 
 ROWS = 20_000
@@ -19,6 +20,7 @@ def ids(spark):
     session = spark.newSession()
     for setting, value in {
         "autoBroadcastJoinThreshold": "-1",
+        "leafNodeDefaultParallelism": "8",
         "adaptive.coalescePartitions.enabled": "false",
         "adaptive.advisoryPartitionSizeInBytes": "1k",
         "adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -35,7 +37,9 @@ def assert_spread(rows, expected_count: int) -> None:
 
 def test_copies_of_one_line(ids):
     lines = ids.select(F.col("id").alias("line_id"), F.overlay(F.lit(record_line()), "key", 4).alias("line"))
-    assert_spread(records.rejected_lines(lines, records.settle_station_days(lines)), ROWS // 2 - 1)
+    staged = records.stage_lines(lines)
+    for step in (records.losing_positions, records.rejected_lines):
+        assert_spread(step(staged, records.settle_station_days(staged)), ROWS // 2 - 1)
 
 
 def test_copies_of_one_month(ids):
@@ -62,11 +66,24 @@ def test_storms_of_one_very_long_record(ids):
 
 def test_a_crowd_of_gauges_is_counted_without_pairing_them(ids):
     sites = ids.selectExpr("40 + id % 100 / 1e5 AS lat", "5 + id div 100 / 1e5 AS lon")
-    links, reached = spatial.surroundings(sites, 25).selectExpr("count(*)", "sum(sites)").first()
+    links, reached = spatial.surroundings(sites, 25).reach.selectExpr("count(*)", "sum(sites)").first()
     assert reached == ROWS**2
     assert links <= 8 * ROWS
 
 
+def test_gauges_spread_over_several_radii_are_counted_exactly_in_far_fewer_than_all_pairs(spark):
+    def rows_for(gauges: int) -> int:
+        places = sorted(np.random.default_rng(1).uniform((40, 5), (41, 6), (gauges, 2)).tolist())
+        reach = spatial.surroundings(frame(spark, "lat double, lon double", places), 25).reach
+        found = tuples(reach.groupBy("lat").agg(F.sum("sites"), F.count("*")))
+        lat, lon = np.radians(places).T[:, :, None]
+        cosines = np.sin(lat) * np.sin(lat.T) + np.cos(lat) * np.cos(lat.T) * np.cos(lon - lon.T)
+        assert [row[1] for row in found] == (cosines >= np.cos(25 / 6371)).sum(axis=1).tolist()
+        return sum(row[2] for row in found)
+
+    assert rows_for(4000) < 10 * rows_for(1000)
+
+
 def test_a_table_is_broadcast_only_up_to_its_limit(ids):
     def plan(limit: int) -> str:
         return plan_of(ids.join(skew.broadcast_if_small(ids.select("id"), limit), "id"))

@@ -13,7 +13,7 @@ from rainledger.schemas import HOURLY, HOURLY_FEED, RECORD_LINES
 from rainledger.sources.tables import read_table, stream_parquet, table_path
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming import monitoring, readings, records, runner
-from tests.builders import frame, hour, message, tuples
+from tests.builders import frame, hour, message, record_line, tuples
 from tests.comparison import assert_matches_sql, duckdb_over
 
 
@@ -74,7 +74,7 @@ def test_feed_health(spark, stream_in_pieces, warehouse, awkward_tables):
 
 def test_silences(stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, monitoring.update_silences)
-    silences = warehouse.read(monitoring.SILENCES)
+    silences = warehouse.read(monitoring.SILENCES).drop("period")
     assert_matches_sql(silences, streams_sql.STREAM_SILENT_STATIONS, awkward_tables)
 
 
@@ -142,3 +142,29 @@ def test_a_silence_opens_closes_and_vanishes(send, warehouse):
     assert silences() == [(dt.datetime(1999, 1, 21, 1, 5), 480)]
     send(monitoring.update_silences, message(4, hour(240)))
     assert silences() == []
+
+
+@pytest.mark.parametrize(
+    "update",
+    [
+        readings.update_daily_totals,
+        readings.update_alerts,
+        readings.update_storms,
+        readings.update_coverage,
+        monitoring.update_silences,
+        records.update_facts,
+    ],
+)
+def test_rows_written_per_batch_do_not_grow_with_the_age_of_the_tables(spark, warehouse, tmp_path, update):
+    seen, written = set(), []
+    for month in range(1, 5):
+        date, stations = dt.date(1999, month, 15), [(100 * month + n, f"{n:06d}") for n in range(20)]
+        if update is records.update_facts:
+            batch = frame(spark, RECORD_LINES, [(n, "a.dat", record_line(date, station=s)) for n, s in stations])
+        else:
+            batch = frame(spark, HOURLY_FEED, [message(n, hour(1, 200, station=s, start=date)) for n, s in stations])
+        runner.apply_batch(warehouse, "test", update, batch, month)
+        files = set((tmp_path / "warehouse").glob("[a-z]*/**/*.parquet"))
+        written.append(sum(pq.read_metadata(file).num_rows for file in files - seen))
+        seen = files
+    assert written[1] == written[2] == written[3] > 0

@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,8 @@ from rainledger import scratch
 from rainledger.operators.audit import ConstraintViolation
 from rainledger.plans.tables import append_table
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY
-from rainledger.sources.warehouse import Append, ConcurrentChange, Merge, Replace, Warehouse
+from rainledger.sources.files import Folder
+from rainledger.sources.warehouse import Append, Merge, Replace, Warehouse
 from tests.builders import day, frame, hour, tuples
 
 DAYS = [day(dt.date(year, 1, number)) for year in (1999, 2000) for number in (1, 2)]
@@ -30,13 +32,30 @@ def test_a_table_that_was_never_written_is_empty(warehouse):
     assert warehouse.read(HOURLY).isEmpty()
 
 
-def test_a_merge_rewrites_only_files_with_a_match(spark, warehouse, tmp_path):
-    warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS)))
-    before, files = warehouse.read(DAILY), set(tmp_path.rglob("*.parquet"))
+def test_a_merge_rewrites_only_its_month_and_any_reader_sees_the_same_rows(spark, warehouse, tmp_path):
+    folder, february = tmp_path / "warehouse" / DAILY.name, day(dt.date(2000, 2, 1))
+    warehouse.commit(Replace(DAILY, frame(spark, DAILY, [*DAYS, february])))
+    files = set(folder.rglob("*.parquet"))
     correct(spark, warehouse)
-    assert tuples(warehouse.read(DAILY)) == [*DAYS[:3], CORRECTED]
-    assert tuples(before) == DAYS
-    assert {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - files} == {"year=2000"}
+    assert {file.parent.name for file in set(folder.rglob("*.parquet")) ^ files} == {"period=2000-01"}
+    plain = spark.read.parquet(str(folder)).select(*DAILY.columns)
+    assert tuples(warehouse.read(DAILY)) == tuples(plain) == [*DAYS[:3], CORRECTED, february]
+
+
+def test_a_month_that_loses_its_last_row_goes(spark, warehouse):
+    warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS)))
+    warehouse.commit(Merge(DAILY, frame(spark, DAILY, []), frame(spark, "period string", [("1999-01",)])))
+    assert tuples(warehouse.read(DAILY)) == DAYS[2:]
+
+
+def test_the_files_of_a_large_month_hold_separate_ranges_of_stations(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [day(dt.date(1999, 1, 1), station=f"{n * 7 % 400:06d}") for n in range(400)]
+    Warehouse(session, str(tmp_path)).commit(Replace(DAILY, frame(session, DAILY, rows)))
+    files = sorted(tmp_path.glob("daily_raw/*/*.parquet"))
+    stations = [station for file in files for station in pq.read_table(file)["station"].to_pylist()]
+    assert len(files) > 4 and stations == sorted(row[0] for row in rows)
 
 
 def test_a_copied_warehouse_holds_the_same_rows(spark, warehouse, tmp_path):
@@ -64,53 +83,22 @@ def test_a_failed_write_publishes_no_table_and_no_mark(spark, warehouse):
     assert (reopened.version, reopened.mark("m"), reopened.read(DAILY).count()) == (0, None, 0)
 
 
-def test_a_second_writer_to_the_same_table_is_refused(spark, warehouse, monkeypatch):
-    stage = warehouse._stage
-
-    def stage_while_another_job_commits(change, contents):
-        Warehouse(spark, warehouse.root).commit(Append(DAILY, frame(spark, DAILY, DAYS[:1])))
-        return stage(change, contents)
-
-    monkeypatch.setattr(warehouse, "_stage", stage_while_another_job_commits)
-    with pytest.raises(ConcurrentChange):
-        warehouse.commit(Append(DAILY, frame(spark, DAILY, DAYS)))
-    assert tuples(warehouse.read(DAILY)) == DAYS[:1]
-    warehouse.commit(Append(HOURLY, frame(spark, HOURLY, [hour(1)])))
-    assert (warehouse.read(HOURLY).count(), warehouse.read(DAILY).count()) == (1, 2)
+@pytest.mark.parametrize("done", range(4))
+def test_a_stop_between_renames_is_finished_by_the_next_reader(spark, warehouse, monkeypatch, done):
+    warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS)), Replace(HOURLY, frame(spark, HOURLY, [hour(1)])))
+    rename_all, rows = Folder.rename_all, frame(spark, DAILY, [CORRECTED])
 
+    def stopping(folder, renames):
+        rename_all(folder, renames[:done])
+        raise InterruptedError
 
-def test_a_change_based_on_an_outdated_read_is_refused(spark, warehouse):
-    outdated = warehouse.read(DAILY)
-    Warehouse(spark, warehouse.root).commit(Append(DAILY, frame(spark, DAILY, DAYS)))
-    with pytest.raises(ConcurrentChange):
-        warehouse.commit(Replace(DAILY, outdated))
-    assert tuples(warehouse.read(DAILY)) == DAYS
-
-
-def test_a_batch_whose_files_were_all_rewritten_is_let_go(spark, warehouse):
-    for _ in range(3):
-        correct(spark, warehouse)
-    assert tuples(warehouse.read(DAILY)) == [CORRECTED]
-    assert len(warehouse.unused_folders()) == 2
-
-
-def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, warehouse):
-    for row in DAYS:
-        warehouse.commit(Append(DAILY, frame(spark, DAILY, [row])))
-    assert warehouse.unused_folders() == []
-    warehouse.compact(DAILY)
-    assert tuples(warehouse.read(DAILY)) == DAYS
-    assert len(warehouse.unused_folders()) == 4
-
-
-def test_compacting_recent_batches_leaves_older_ones_alone(spark, warehouse):
-    warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS[1:])))
-    since = warehouse.version
-    correct(spark, warehouse)
-    warehouse.commit(Append(DAILY, frame(spark, DAILY, DAYS[:1])))
-    warehouse.compact(DAILY, since)
-    assert tuples(warehouse.read(DAILY)) == [*DAYS[:3], CORRECTED]
-    assert len(warehouse.unused_folders()) == 2
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename_all", stopping)
+        changes = Merge(DAILY, rows, rows.select(*DAY_KEY)), Append(HOURLY, frame(spark, HOURLY, [hour(2)]))
+        warehouse.commit(*changes, marks={"m": 1})
+    reopened = Warehouse(spark, warehouse.root)
+    assert tuples(reopened.read(DAILY)) == [*DAYS[:3], CORRECTED]
+    assert (tuples(reopened.read(HOURLY)), reopened.mark("m")) == ([hour(1), hour(2)], 1)
 
 
 @pytest.mark.parametrize("rows", [DAYS[1:], DAYS[2:] * 2, [day(dt.date(2001, 1, 1), units=None)]])
