@@ -6,6 +6,8 @@ All but the last return the documents that they keep, with their columns unchang
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.llm.decontamination import drop_contaminated
@@ -13,7 +15,7 @@ from rainledger.llm.mixing import mix_documents
 from rainledger.llm.near_duplicates import drop_near_duplicates
 from rainledger.llm.quality import drop_low_quality
 from rainledger.llm.queries import MIXTURE, read_table, store_tokens
-from rainledger.scratch import materialize
+from rainledger.scratch import materialize_job
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,5 +56,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is stored as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_job(spark, partial(stage, spark, docs, sf_dir))
     return docs
