@@ -7,26 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.operators.skew import broadcast_if_small, never_broadcast, salted
+from rainledger.operators.skew import broadcast_if_small, salted_join
 from rainledger.scratch import materialize
 
 # Rows of up to a kilobyte make a broadcast of at most 100 MB.
 LOOKUP_ROWS = 100_000
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys``, spreading each key's rows over tasks by the ``spread_by`` columns.
-
-    A row of ``table`` is repeated once for each salt that its key has in ``rows``, so only common
-    keys are repeated much. ``rows`` is evaluated twice and should be cheap to read.
-    """
-    rows = salted(rows, *spread_by)
-    copies = rows.select(*keys, "salt").distinct().join(never_broadcast(table), list(keys))
-    return rows.join(never_broadcast(copies), [*keys, "salt"], how).drop("salt")
-
-
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -17,11 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.joins import salted_join
 from rainledger.llm.kernels.sketches import confirm_pairs, screen_tiles, sketch_texts
 from rainledger.llm.tasks import run_kernel
 from rainledger.operators.components import connected_components, label_components
-from rainledger.operators.skew import broadcast_if_small, fan_out, never_broadcast, with_group_summary
+from rainledger.operators.skew import broadcast_if_small, fan_out, salted_join, with_group_summary
 from rainledger.scratch import materialize
 
 BAND_ROWS = 5

@@ -6,6 +6,7 @@ A query is a function of ``(spark, folder)``, where the folder holds ``documents
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,10 @@ from rainledger.llm.sharding import assign_shards
 from rainledger.llm.token_files import read_token_files, write_token_files
 from rainledger.llm.url_rules import RULE_COLUMNS, judge_urls
 from rainledger.llm.warc import read_archives, resolve_revisits, write_archives
-from rainledger.scratch import scratch_folder
+from rainledger.scratch import scratch_folder, scratch_root
+from rainledger.sources.files import Folder
+
+log = logging.getLogger(__name__)
 
 SHARDS = 8
 
@@ -88,8 +92,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def store_tokens(docs: DataFrame, target: str | None = None) -> DataFrame:
     """Write token files, by default to a new shared folder, and list what they hold of each document."""
     spark = docs.sparkSession
-    target = target or scratch_folder(spark, "tokens")
+    target = target or Folder(spark, scratch_root(spark)).new_subfolder("tokens").uri
     write_token_files(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_word=True)
+    log.info("Token files are in %s", target)
     stored = read_token_files(spark, target, packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(tokens) AS ids_crc32", "file")
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm.joins import salted_join
 from rainledger.llm.kernels.loads import plan_shards
 from rainledger.llm.ordering import number_rows
 from rainledger.llm.tasks import run_kernel
-from rainledger.operators.skew import fan_out, never_broadcast
+from rainledger.operators.skew import fan_out, never_broadcast, salted_join
 from rainledger.scratch import materialize
 
 

@@ -21,6 +21,6 @@ def run_kernel(rows: DataFrame, kernel: Callable, columns: str, **parameters) ->
 def empty_folder(spark: SparkSession, path: str) -> str:
     """The full URI of an output folder. One that holds files is refused, never cleared."""
     folder = Folder(spark, path)
-    if folder.names():
+    if folder.has_entries():
         raise FileExistsError(f"{folder.uri} is not empty.")
     return folder.uri

@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import let, lower_ascii, text_or_empty
-from rainledger.llm.joins import salted_join
 from rainledger.llm.ordering import in_sorted_ranges
-from rainledger.operators.skew import broadcast_if_small
+from rainledger.operators.skew import broadcast_if_small, salted_join
 from rainledger.scratch import materialize
 
 RULE_COLUMNS = "host string, path string, verdict string"

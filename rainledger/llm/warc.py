@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.joins import salted_join
 from rainledger.llm.kernels.warc_records import read_records, write_records
 from rainledger.llm.tasks import empty_folder, run_kernel
-from rainledger.operators.skew import broadcast_if_small, fan_out, with_group_summary
+from rainledger.operators.skew import broadcast_if_small, fan_out, salted_join, with_group_summary
 from rainledger.scratch import materialize
 
 INDEX = "_index/files"

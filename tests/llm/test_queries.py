@@ -13,7 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from rainledger.llm import queries, queries_sql
-from rainledger.scratch import materialize
+from rainledger.scratch import materialize_job
 from tests.comparison import assert_matches_sql, plan_of
 from tests.llm.corpus import sorted_rows
 from tests.llm.test_near_duplicates import brute_force
@@ -124,11 +124,11 @@ def test_quality_verdicts(spark, sample, texts, without_python_tasks):
 def test_each_pipeline_stage_takes_effect_on_what_the_last_one_kept(spark, sample, texts, leaks, monkeypatch):
     results = []
 
-    def recorded(rows):
-        results.append(materialize(rows))
+    def recorded(*job):
+        results.append(materialize_job(*job))
         return results[-1]
 
-    monkeypatch.setattr(corpus_pipeline, "materialize", recorded)
+    monkeypatch.setattr(corpus_pipeline, "materialize_job", recorded)
     stored = corpus_pipeline.run(spark, sample)
     assert all(rows.dtypes == queries.read_table(spark, sample, "documents").dtypes for rows in results[:-1])
     good, single, clean, mixed = ({row.doc_id for row in rows.collect()} for rows in results[:-1])
