@@ -20,12 +20,22 @@ from rainledger.llm.columns import text_or_empty
 from rainledger.llm.kernels.sketches import confirm_pairs, screen_tiles, sketch_texts
 from rainledger.llm.tasks import run_kernel
 from rainledger.operators.components import connected_components, label_components
-from rainledger.operators.skew import broadcast_if_small, fan_out, salted_join, with_group_summary
+from rainledger.operators.skew import (
+    broadcast_if_small,
+    fan_out,
+    per_salt,
+    salted,
+    salted_join,
+    salts_in_use,
+    with_group_summary,
+)
 from rainledger.scratch import materialize
 
 BAND_ROWS = 5
 BLOCK_NODES = 256
 
+_SKETCHED = ("node", "n_shingles", "sketch")
+
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
     """How many bands let a pair at the threshold go unnoticed with a chance of at most ``miss_rate``."""
@@ -59,16 +69,17 @@ def group_near_duplicates(
     sketched = materialize(run_kernel(texts, sketch_texts, columns, **shape))
     linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")
     shared = (F.any_value(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
-    nodes = materialize(sketched.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("node"), *shared))
+    copies = salted(sketched.where(linkable), "doc_id")
+    nodes = materialize(copies.groupBy("digest").agg(F.min("doc_id").alias("node"), salts_in_use(), *shared))
 
     components = _components(nodes, texts, shingle_words, Fraction(threshold).limit_denominator(10**6))
     least = with_group_summary(components, ["component"], [F.min("node").alias("least")], ["node"])
-    groups = nodes.join(least, "node", "left").selectExpr("digest", "coalesce(least, node) AS component_id")
-    rows = sketched.select("doc_id", "n_shingles", "digest")
+    groups = per_salt(nodes.select("node", "digest", "salts").join(least, "node", "left"))
     return (
-        salted_join(rows.where(linkable), groups, ["digest"], ["doc_id"])
-        .unionByName(rows.where(~linkable).withColumn("component_id", F.col("doc_id")))
-        .selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+        copies.join(groups, ["digest", "salt"])
+        .selectExpr("doc_id", "n_shingles", "coalesce(least, node) AS component_id")
+        .union(sketched.where(~linkable).select("doc_id", "n_shingles", "doc_id"))
+        .selectExpr("*", "doc_id <=> component_id AS kept")
     )
 
 
@@ -89,13 +100,16 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
     """The ``component`` of every ``node`` that has a confirmed link."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     measures = [F.count("*").alias("nodes"), F.min("node").alias("leader")]
-    members = materialize(with_group_summary(banded, ["bucket"], measures, ["node"], having="nodes > 1"))
-    sketches = materialize(nodes.join(members.select("node").distinct(), "node").drop("digest", "bands"))
-    texts = texts.selectExpr("doc_id AS node", "binary(text) AS text")
-    texts = materialize(texts.join(broadcast_if_small(sketches.select("node")), "node", "left_semi"))
+    members = materialize(
+        with_group_summary(banded, ["bucket"], measures, ["node"], having="nodes > 1")
+        .join(nodes.select(*_SKETCHED), "node")
+        .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY node ORDER BY bucket) = 1"))
+    )
+    candidates = broadcast_if_small(members.where("is_first").select("node"))
+    texts = materialize(texts.selectExpr("doc_id AS node", "binary(text) AS text").join(candidates, "node"))
 
     def links(tiles: DataFrame, exhaustive: bool) -> DataFrame:
-        filled = fan_out(salted_join(tiles, sketches, ["node"], ["block"]), "tile").sortWithinPartitions("tile")
+        filled = fan_out(tiles, "tile").sortWithinPartitions("tile")
         columns = "a bigint, b bigint, distance double"
         pairs = run_kernel(filled, screen_tiles, columns, threshold=threshold, exhaustive=exhaustive)
         if not exhaustive:
@@ -106,9 +120,8 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
 
     first = links(_tiles_within_blocks(members), exhaustive=False)
     components = materialize(connected_components(first))
-    labelled = label_components(members.select("bucket", "node"), components)
-    labelled = materialize(labelled.withColumnRenamed("component", "label"))
-    second = links(materialize(_tiles_across_groups(labelled)), exhaustive=True)
+    labelled = materialize(label_components(members, components).withColumnRenamed("component", "label"))
+    second = links(_tiles_across_groups(labelled), exhaustive=True)
     return components if second.isEmpty() else materialize(connected_components(first.union(second)))
 
 
@@ -122,7 +135,7 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
     own = F.array(F.pmod(F.xxhash64("bucket", "node"), blocks))
     visited = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
     return members.withColumn("block", F.explode(visited)).selectExpr(
-        "xxhash64(bucket, block) AS tile", "block", "0 AS side", "node", "node AS label"
+        "xxhash64(bucket, block) AS tile", "0 AS side", "node AS label", *_SKETCHED
     )
 
 
@@ -131,11 +144,17 @@ def _tiles_across_groups(members: DataFrame) -> DataFrame:
 
     Strays are the nodes outside the bucket's largest group. Their blocks are numbered first.
     """
+    members = salted(members, "node")
     buckets = (
         members.groupBy("bucket", "label")
-        .count()
+        .agg(F.count("*").alias("count"), salts_in_use())
+        .selectExpr("bucket", "label", "count", "posexplode(salts) AS (nth, salt)")
         .groupBy("bucket")
-        .agg(F.expr("max(struct(count, label)) AS main"), F.expr("sum(count) - max(count) AS strays"))
+        .agg(
+            F.expr("max(struct(count, label)) AS main"),
+            F.expr("sum(count) FILTER (WHERE nth = 0) - max(count) AS strays"),
+            salts_in_use(),
+        )
         .where("strays > 0")
     )
     stray_blocks, main_blocks = _blocks(F.col("strays")), _blocks(F.col("main.count"))
@@ -143,11 +162,11 @@ def _tiles_across_groups(members: DataFrame) -> DataFrame:
     own = F.when(is_stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, main_blocks))
     opposite = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, main_blocks).otherwise(0) - 1)
     return (
-        salted_join(members, buckets, ["bucket"], ["node"])
-        .select("bucket", "node", "label", own.alias("own"), F.explode(opposite).alias("block"))
+        members.join(per_salt(buckets), ["bucket", "salt"])
+        .select("bucket", "label", *_SKETCHED, own.alias("own"), F.explode(opposite).alias("block"))
         .selectExpr(
             "xxhash64(bucket, least(own, block), greatest(own, block)) AS tile",
-            "block", "int(sign(own - block)) AS side", "node", "label",
+            "int(sign(own - block)) AS side", "label", *_SKETCHED,
         )
     )
 
