@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -54,32 +54,47 @@ class WordEncoder(dict):
         return [np.frombuffer(data[start:stop], self._id_type) for start, stop in pairwise(cuts)]
 
 
+def _load(definition: str, by_word: bool, end_id: int) -> tuple[Callable[[pa.Array], Iterable], np.ndarray]:
+    """A function from texts to their ids, and the end id in the narrowest type that holds all ids."""
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    end = np.array([end_id], "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
+    if not by_word:
+        return lambda texts: (np.array(encode_text(tokenizer, text.as_py()), end.dtype) for text in texts), end
+    encode = WordEncoder(tokenizer, end.dtype).encode
+    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    probe = f" It's  12\tDegrees,\r\nand\x0b\x0cdry... isn't it? {added} ".encode()
+    if encode(pa.array([probe]))[0].tolist() != encode_text(tokenizer, probe):
+        raise ValueError("This tokenizer does not split at white space and punctuation, and drop the space.")
+    return encode, end
+
+
 def encode_texts(
     batches: Iterator[pa.RecordBatch],
     schema: pa.Schema,
     shared: Broadcast,
     by_word: bool,
-    end: np.ndarray,
+    end_id: int,
     level: int,
     part_bounds: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn (doc_id, text) into the document's part of the id range, and its frame.
+    """Turn (doc_id, text) into the document's part of the id range, the bytes per id, and its frame.
 
-    ``shared`` holds the tokenizer and a dictionary in which a worker keeps its encoder between tasks.
+    ``shared`` holds the tokenizer's ``definition``. A worker keeps its encoder there between tasks.
     """
-    tokenizer, kept = shared.value
+    if "loaded" not in shared.value:
+        shared.value["loaded"] = _load(shared.value["definition"], by_word, end_id)
+    encode, end = shared.value["loaded"]
     for batch in in_slices(batches, "text"):
-        if by_word:
-            documents = kept.setdefault("encoder", WordEncoder(tokenizer, end.dtype)).encode(batch["text"])
-        else:
-            documents = (np.array(encode_text(tokenizer, text.as_py()), end.dtype) for text in batch["text"])
-        frames = compress_frames((np.concatenate([ids, end]) for ids in documents), level)
+        frames = compress_frames((np.concatenate([ids, end]) for ids in encode(batch["text"])), level)
         parts = np.searchsorted(part_bounds, batch["doc_id"].fill_null(-(2**63)).to_numpy())
-        yield pa.record_batch([parts, batch["doc_id"], *map(list, zip(*frames))], schema=schema)
+        widths = [end.itemsize] * batch.num_rows
+        yield pa.record_batch([parts, widths, batch["doc_id"], *map(list, zip(*frames))], schema=schema)
 
 
 def write_frames(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, folder: str, id_bytes: int, file_bytes: int
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, folder: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     """Write frames that are sorted by part and id, and describe each file."""
 
@@ -88,9 +103,9 @@ def write_frames(
             for number, first in enumerate(rows):
                 name = f"tokens-{part:06d}-{number:04d}.zst"
                 with new_file(folder, name) as stream:
-                    writer = FrameWriter(stream, id_bytes)
+                    writer = FrameWriter(stream, id_bytes=first[1])
                     for row in chain([first], rows):
-                        writer.append(*row[1:])
+                        writer.append(*row[2:])
                         if writer.size >= file_bytes:
                             break
                     writer.finish()

@@ -7,14 +7,14 @@ A folder holds the files, whose names sort in the order of their documents, and
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.kernels.tokens import WordEncoder, encode_text, encode_texts, read_frames, write_frames
+from rainledger.llm.kernels.tokens import encode_texts, read_frames, write_frames
 from rainledger.llm.ordering import last_known, running_sum
 from rainledger.llm.tasks import empty_folder, run_kernel
 from rainledger.operators.skew import fan_out
@@ -47,8 +47,6 @@ def write_token_files(
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, folder)
-    tokenizer = _load_tokenizer(tokenizer_file, by_word)
-    end = np.array([end_id], "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).cast("binary").alias("text")
     )
@@ -59,10 +57,10 @@ def write_token_files(
     frames = run_kernel(
         texts,
         encode_texts,
-        "part bigint, doc_id bigint, n_tokens bigint, checksum bigint, frame binary",
-        shared=spark.sparkContext.broadcast((tokenizer, {})),
+        "part bigint, id_bytes int, doc_id bigint, n_tokens bigint, checksum bigint, frame binary",
+        shared=spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")}),
         by_word=by_word,
-        end=end,
+        end_id=end_id,
         level=level,
         part_bounds=bounds[:-1],
     )
@@ -72,7 +70,6 @@ def write_token_files(
         write_frames,
         "part bigint, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, file string",
         folder=folder,
-        id_bytes=end.itemsize,
         file_bytes=file_bytes,
     )
     index = running_sum(materialize(files), "n_tokens", [], "part", ["file"], "start")
@@ -100,19 +97,6 @@ def read_token_files(
     return run_kernel(fan_out(requests), read_frames, columns, folder=folder, packed=packed)
 
 
-def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(str(path))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if by_word:
-        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-        probe = f" It's  12\tDegrees,\r\nand\x0b\x0cdry... isn't it? {added} ".encode()
-        (ids,) = WordEncoder(tokenizer, np.dtype("<u4")).encode(pa.array([probe]))
-        if ids.tolist() != encode_text(tokenizer, probe):
-            raise ValueError("This tokenizer does not split at white space and punctuation, and drop the space.")
-    return tokenizer
-
-
 def _requests(index: DataFrame, doc_ids: DataFrame) -> DataFrame:
     """The ``wanted`` ids in each file's range, by merging the ids with the files' first ids."""
     ids = doc_ids.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()

@@ -10,6 +10,7 @@ import pytest
 import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from rainledger.llm.kernels.frames import FrameReader
@@ -81,7 +82,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
 
 def test_a_tokenizer_that_keeps_spaces_and_wide_ids(spark, tmp_path):
     docs = documents(spark, enumerate(ODD_TEXTS))
-    with pytest.raises(ValueError, match="white space"):
+    with pytest.raises(PythonException, match="ValueError: .*white space"):
         write_token_files(docs, str(tmp_path), BYTE_BPE, 70_000, by_word=True)
     write_token_files(docs, str(tmp_path), BYTE_BPE, 70_000)
     stored = read_token_files(spark, str(tmp_path), packed=True).collect()
