@@ -122,7 +122,16 @@ def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fract
     components = materialize(connected_components(first))
     labelled = materialize(label_components(members, components).withColumnRenamed("component", "label"))
     second = links(_tiles_across_groups(labelled), exhaustive=True)
-    return components if second.isEmpty() else materialize(connected_components(first.union(second)))
+    return components if second.isEmpty() else materialize(_joined(components, second))
+
+
+def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Add links to known components. Only the small graph between the components is searched."""
+    ends = label_components(links.selectExpr("struct(a, b) AS link", "explode(array(a, b)) AS node"), components)
+    edges = ends.groupBy("link").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    merged = connected_components(edges)
+    members = components.select("node", "component").union(merged.select("node", "node")).distinct()
+    return label_components(members.toDF("member", "node"), merged).selectExpr("member AS node", "component")
 
 
 def _blocks(nodes: Column) -> Column:
