@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, pairwise
 
@@ -28,17 +30,22 @@ class WordEncoder(dict):
     def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
         super().__init__()
         self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+        self.added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._endings = "".join(set(string.punctuation) - set(f"'_{self.added}")).encode()
+        self._ignores_case = encode_text(tokenizer, b"Rain DAY") == encode_text(tokenizer, b"rain day")
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,;:!?")
+        stem = word.rstrip(self._endings)
         if stem != word and stem[-1:].isalpha():
             return self[stem] + self[word[len(stem) :]]
+        if self._ignores_case and word.isalpha() and not word.islower():
+            return self[word.lower()]
         if word.isalpha() and word.islower():
             # Normalising and splitting leave such a word as it is, and cost more than the model does.
             ids = [token.id for token in self._model.tokenize(word.decode())]
         else:
             ids = encode_text(self._tokenizer, word)
-        return self.setdefault(word, np.array(ids, self._id_type).tobytes())
+        return self.setdefault(word, struct.pack(f"<{len(ids)}{self._id_type.char}", *ids))
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """Put every text together from the ids of its words."""
@@ -62,12 +69,11 @@ def _load(definition: str, by_word: bool, end_id: int) -> tuple[Callable[[pa.Arr
     end = np.array([end_id], "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4")
     if not by_word:
         return lambda texts: (np.array(encode_text(tokenizer, text.as_py()), end.dtype) for text in texts), end
-    encode = WordEncoder(tokenizer, end.dtype).encode
-    added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
-    probe = f" It's  12\tDegrees,\r\nand\x0b\x0cdry... isn't it? {added} ".encode()
-    if encode(pa.array([probe]))[0].tolist() != encode_text(tokenizer, probe):
+    encoder = WordEncoder(tokenizer, end.dtype)
+    probe = f" It's  12\tDegrees,\r\nand\x0b\x0cdry... isn't it? {encoder.added} ".encode()
+    if encoder.encode(pa.array([probe]))[0].tolist() != encode_text(tokenizer, probe):
         raise ValueError("This tokenizer does not split at white space and punctuation, and drop the space.")
-    return encode, end
+    return encoder.encode, end
 
 
 def encode_texts(

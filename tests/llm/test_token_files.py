@@ -74,7 +74,7 @@ def test_damage_is_noticed_and_spares_the_other_frames(folder):
         list(reader.documents([first[0]]))
 
 
-@given(st.lists(st.text(st.sampled_from(" \t\n\x1c\u00a0\u0301'sİΣa1.") | st.characters(codec="utf-8")), min_size=1))
+@given(st.lists(st.text(st.sampled_from(" \t\n\x1c\u00a0\u0301'sİΣaA1.#-") | st.characters(codec="utf-8")), min_size=1))
 def test_word_by_word_gives_the_ids_of_the_whole_text(texts):
     found = WordEncoder(TOKENIZERS[WORD_BPE], np.dtype("<u2")).encode(pa.array(texts, pa.binary()))
     assert [[*ids.tolist(), 2] for ids in found] == [encode(text) for text in texts]
