@@ -60,7 +60,9 @@ def empirical_variogram(totals: DataFrame, sites: DataFrame, radius_km: float) -
         )
     )
     inside = sums.where("m.n > 1").join(cubes, F.col("cube") == F.col("station"))
-    inside = inside.selectExpr("inner_km", "m.n * (m.n - 1) / 2", "m.n * m.squares - m.sum * m.sum", "(m.n - 1) * m.sum")
+    inside = inside.selectExpr(
+        "inner_km", "m.n * (m.n - 1) / 2", "m.n * m.squares - m.sum * m.sum", "(m.n - 1) * m.sum"
+    )
     return (
         across.union(inside)
         .groupBy(F.expr(f"floor(distance_km / {_LAG_KM}) AS lag"))

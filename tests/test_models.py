@@ -324,7 +324,7 @@ def network(data_dir) -> str:
     return str(data_dir / "sf0.1")
 
 
-def test_sample_curves_never_fall_and_feel_one_heavy_hour(spark, network):
+def test_sample_curves_never_fall_and_feel_planted_heavy_hours(spark, network):
     hourly, history = (read_table(spark, network, table) for table in (HOURLY, STATION_HISTORY))
     curves = frequency.regional_frequency_curves(hourly, history).toPandas()
     assert curves.depth.between(curves.depth_low, curves.depth_high).all() and curves.screened_hours.max() == 0
@@ -333,7 +333,8 @@ def test_sample_curves_never_fall_and_feel_one_heavy_hour(spark, network):
         assert not (lines.diff() < 0).any(axis=None)
     mildest = curves.query("duration_hours == 1 and return_years == 100").nsmallest(1, "depth").iloc[0]
     planted = f"station = '{mildest.station}' AND dayofyear(read_date) = 1 AND read_hour = 100"
-    again = frequency.regional_frequency_curves(hourly.withColumn("amount", F.expr(f"if({planted}, 450, amount)")), history)
+    heavier = hourly.withColumn("amount", F.expr(f"if({planted}, 450, amount)"))
+    again = frequency.regional_frequency_curves(heavier, history)
     raised = again.where(f"station = '{mildest.station}' AND duration_hours = 1 AND return_years = 100")
     assert raised.first().depth > max(mildest.depth, 400)
 
