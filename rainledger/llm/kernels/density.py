@@ -3,17 +3,29 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 
 from rainledger.llm.kernels.batches import batches_of, rows_of
-from rainledger.llm.kernels.dom import BLOCKS, FURNITURE_TAGS, HEADINGS, PARAGRAPHS, Element, Page
+from rainledger.llm.kernels.dom import BLOCKS, FURNITURE_TAGS, HEADINGS, PARAGRAPHS, STORY_CLASSES, Element, Page
 
 # How much a density sum counts for more inside an article element, or beside the page's headline.
 ARTICLE_BONUS = 8.0
 
+# Containers that are only a part of the text around them, and those that make up a table.
+TEXT_PARTS = frozenset("blockquote dd dl figure li ol ul".split())
+TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
+
+# Headings that open reader comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
+    r"|\d+ (?:responses?|repl(?:y|ies))|leave a (?:comment|reply)"
+)
+
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
     """Characters per tag, scaled by how rare links are in a subtree compared with the whole page."""
@@ -34,7 +46,8 @@ class MeasuredPage:
         for number, text in filter(None, self.pieces):
             own[number] += len(text.strip())
         self.chars = self._totals(own)
-        self.furniture = self._inherited(self._furniture())
+        self.marked = self._furniture()
+        self.furniture = self._inherited(self.marked)
         is_link = [element.tag == "a" for element in self.elements]
         linked = zip(own, self._inherited(is_link), self.furniture)
         own_linked = [chars if link or furniture else 0 for chars, link, furniture in linked]
@@ -76,9 +89,28 @@ class MeasuredPage:
             yield self.elements[number]
             number = self.elements[number].end
 
+    def _comment_sections(self) -> Iterator[Element]:
+        """A heading that announces comments, and all after it, if it opens its container's last section."""
+        heading_of, titles, last_sections = [0] * len(self.elements), defaultdict(list), defaultdict(list)
+        for element in self.elements[1:]:
+            heading_of[element.number] = heading_of[element.parent]
+            if element.tag in HEADINGS:
+                heading_of[element.number] = element.number
+                outer = [each for each in last_sections[element.parent] if each.tag < element.tag]
+                last_sections[element.parent] = [*outer, element]
+        for number, text in filter(None, self.pieces):
+            titles[heading_of[number]].append(text)
+        for parent, headings in last_sections.items():
+            for heading in headings:
+                title = " ".join("".join(titles[heading.number]).lower().split())
+                if heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(title):
+                    yield from (each for each in self._children(self.elements[parent]) if each.end > heading.number)
+
     def _furniture(self) -> list[bool]:
-        """What is marked as furniture, except a form or a class that wraps the page's only article."""
+        """Comments and what is marked as furniture, except a form or a class that wraps the only article."""
         marked = [element.furniture for element in self.elements]
+        for element in self._comment_sections():
+            marked[element.number] = True
         anchors = [element for element in self.elements if element.is_article or element.tag == "h1"]
         covered = self._inherited(marked)
         if anchors and all(covered[anchor.number] for anchor in anchors):
@@ -107,9 +139,11 @@ class MeasuredPage:
         return is_list and self.density[number] < threshold and 3 * self.link_chars[number] > 2 * self.chars[number]
 
     def _continues(self, sibling: Element, chosen: Element, threshold: float) -> bool:
-        """Whether a sibling is a heading, a dense paragraph or another part of the same kind."""
+        """Whether a sibling is a heading, a dense paragraph, a like part, or running text of the main area."""
         if 2 * self.link_chars[sibling.number] > self.chars[sibling.number]:
             return False
+        if self.elements[sibling.parent].is_article and (sibling.tag in PARAGRAPHS or sibling.tag in TEXT_PARTS):
+            return True
         dense = self.density[sibling.number] >= threshold
         if (sibling.tag, sibling.style_class) == (chosen.tag, chosen.style_class):
             named = bool(sibling.style_class) or sibling.tag == "section"
@@ -118,6 +152,29 @@ class MeasuredPage:
             return sibling.number < chosen.number
         return sibling.tag in PARAGRAPHS and sibling.parent > 0 and dense
 
+    def _whole(self, path: list[Element]) -> Element:
+        """The story around the densest container, or else the nearest container that is no mere part."""
+        headlines = self._totals([each.tag == "h1" for each in self.elements])
+        for each in path:
+            if each.is_story or (headlines[each.number] and STORY_CLASSES.intersection(each.style_class.split())):
+                return each
+        whole = next(each for each in path if each.tag not in TEXT_PARTS)
+        around = next(each for each in path if each.tag not in TEXT_PARTS and each.tag not in TABLE_PARTS)
+        # A table beside the headline and a paragraph holds data. Any other lays out the page.
+        beside = {each.tag for each in self._children(around)}
+        return around if around.number and {"h1", "p"} <= beside and not headlines[whole.number] else whole
+
+    def _headlines(self, keep: list[bool]) -> Iterator[Element]:
+        """The headings in the article's own headers. The rest of a header, such as a byline, stays out."""
+        in_header = [False] * len(self.elements)
+        for element in self.elements[1:]:
+            if element.is_header or not self.marked[element.number]:
+                opens = element.is_header and element.parent > 0 and keep[element.parent]
+                in_header[element.number] = opens or in_header[element.parent]
+            if in_header[element.number] and element.tag in HEADINGS:
+                in_header[element.number] = False
+                yield element
+
     def content(self) -> list[bool]:
         """For each element, whether its own text belongs to the main text.
 
@@ -126,21 +183,17 @@ class MeasuredPage:
         """
         path = self._path_to_body(self._densest())
         threshold = min(self.density[element.number] for element in path)
-        # A long quotation, list or section is only a part of the text around it.
-        wholes = [each for each in path if each.tag not in ("blockquote", "dl", "figure", "li", "ol", "ul")]
-        chosen = next((each for each in wholes if each.tag == "article"), wholes[0])
+        chosen = self._whole(path)
         roots = {chosen.number}
-        if chosen.number and chosen.tag != "article":
+        if chosen.number and not chosen.is_story:
             siblings = self._children(self.elements[chosen.parent])
             roots.update(each.number for each in siblings if self._continues(each, chosen, threshold))
         keep = [False] * len(self.elements)
         for element in self.elements:
             inside = element.number and keep[element.parent] and not self._is_link_list(element, threshold)
             keep[element.number] = (inside or element.number in roots) and not self.furniture[element.number]
-        for heading in self.elements[chosen.number + 1 : chosen.end]:
-            holder = self.elements[heading.parent]
-            if heading.tag in HEADINGS and holder.tag == "header" and holder.parent and keep[holder.parent]:
-                keep[heading.number : heading.end] = [True] * (heading.end - heading.number)
+        for heading in self._headlines(keep):
+            keep[heading.number : heading.end] = [True] * (heading.end - heading.number)
         return keep
 
 

@@ -32,28 +32,46 @@ IMPLIED_ENDS = {
 # Tags, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav
+    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav
     navbar navigation newsletter notice notices pagination popup promo related replies reply share sharing
     sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
 
+# Classes that stand in for the article tag.
+STORY_CLASSES = frozenset("article entry post story".split())
+
+# A class such as "tag-social" or "has-sidebar" gives a topic or a state, not what the element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
+    """The furniture words among an element's names. A heading's id only spells its text."""
+    own_id = "" if tag in HEADINGS else attributes.get("id", "")
+    names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {own_id} {attributes.get('role', '')}")
+    return {word.lower() for word in re.findall("[A-Z]*[a-z]*", names)} & FURNITURE_WORDS
+
 
 class Element:
-    """One element. Its subtree is the elements from ``number`` up to ``end`` in page order."""
+    """One element. Its subtree is the elements from ``number`` up to ``end`` in page order.
+
+    A story is one article from its headline to its end. ``is_article`` also holds for a main area.
+    """
 
-    def __init__(self, number: int, parent: int, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, number: int, parent: int, tag: str, attributes: dict[str, str]):
         self.number, self.end, self.parent, self.tag = number, number + 1, parent, tag
-        self.style_class = attributes.get("class") or ""
+        self.style_class = attributes.get("class", "")
         self.unseen = tag in UNSEEN
-        self.furniture = tag in FURNITURE_TAGS or tag == "form"
-        self.is_article = tag in ("article", "main")
+        self.is_story = tag == "article"
+        marks = {tag} if tag in FURNITURE_TAGS or tag == "form" else set()
         if attributes:
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-            style = (attributes.get("style") or "").replace(" ", "")
-            self.unseen |= "hidden" in attributes or "display:none" in style
-            self.furniture |= any(word.lower() in FURNITURE_WORDS for word in re.findall("[A-Z]*[a-z]*", names))
-            self.is_article |= attributes.get("role") in ("article", "main")
+            self.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+            self.is_story |= attributes.get("role") == "article"
+            marks |= _furniture_marks(tag, attributes)
+        self.is_article = self.is_story or "main" in (tag, attributes.get("role"))
+        self.is_header = marks == {"header"}
+        self.furniture = bool(marks)
 
 
 class Page(HTMLParser):
@@ -65,6 +83,8 @@ class Page(HTMLParser):
         self.pieces: list[tuple[int, str] | None] = []
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._block_depths = [0]
+        self._ending: set[int] = set()
         # Browsers read a marked section as a comment, while this parser can reject it.
         self.feed(html.replace("<![", "<! ["))
         self.close()
@@ -72,11 +92,12 @@ class Page(HTMLParser):
         self.elements[0].end = len(self.elements)
 
     def _close_from(self, depth: int) -> None:
-        while len(self._open) > depth:
+        while len(self._open) > depth or self._open[-1].number in self._ending:
             element = self._open.pop()
             element.end = len(self.elements)
             self._depths[element.tag].pop()
             if element.tag in BLOCKS:
+                self._block_depths.pop()
                 self.pieces.append(None)
 
     def _close_nearest(self, tags: tuple[str, ...], shields: tuple[str, ...] = ()) -> None:
@@ -94,14 +115,22 @@ class Page(HTMLParser):
         if tag in BLOCKS or tag == "br":
             self.pieces.append(None)
         if tag not in VOID:
-            element = Element(len(self.elements), self._open[-1].number, tag, dict(attrs))
+            attributes = {name: value or "" for name, value in attrs}
+            element = Element(len(self.elements), self._open[-1].number, tag, attributes)
             element.unseen |= self._open[-1].unseen
             self.elements.append(element)
             self._depths[tag].append(len(self._open))
+            if tag in BLOCKS:
+                self._block_depths.append(len(self._open))
             self._open.append(element)
 
     def handle_endtag(self, tag: str) -> None:
-        self._close_nearest(tuple(HEADINGS) if tag in HEADINGS else (tag,))
+        depth = self._depths[tag][-1]
+        if tag not in BLOCKS and tag not in UNSEEN and 0 < depth < self._block_depths[-1]:
+            # An inline end tag cuts no block short. It takes effect when the blocks inside it have ended.
+            self._ending.add(self._open[depth].number)
+        else:
+            self._close_nearest(tuple(HEADINGS) if tag in HEADINGS else (tag,))
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].unseen:

@@ -13,6 +13,7 @@ BODY = "".join(f"<p>{line}</p>" for line in LINES)
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
 ASIDE = " ".join(prose(50, 25).split())
 LONG_ASIDE = "".join(f"<p>{prose(seed, 80)}</p>" for seed in range(60, 68))
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <header> <h1> <h2> comments <![x <!-- &# < x <form>".split()
 
 # Page layouts made up for the test. Each holds the same headline and article.
 LAYOUTS = {
@@ -36,6 +37,32 @@ LAYOUTS = {
     "wrapped in a form": f"""
         <form><div class="with-sidebar"><div><h1>Headline</h1>{BODY}<p hidden>{ASIDE}</p></div>
         <div class="sidebar">{ASIDE}</div></div></form>""",
+    "comments inside the article": f"""
+        <article><h1>Headline</h1>{BODY}<section><h2>Comments (8)</h2><article>{LONG_ASIDE}</article></section>""",
+    "comments without a class": f"""
+        <main><div><h1>Headline</h1>{BODY}</div><div><h3>8 <b>Kommentare</b></h3><h4>Ann</h4>{LONG_ASIDE}</div>""",
+    "headline deep in a header": f"""
+        <article><div class="entry-header"><div><h1>Headline</h1></div><p>By someone</p>
+        <div class="share"><h3>Share</h3></div></div><div class="entry-content">{BODY}</div></article>""",
+    "header beside the body": f"""
+        <div><header><h1>Site</h1></header>
+        <div class="post"><header><h1>Headline</h1></header><div>{BODY}</div></div></div>""",
+    "headings named like furniture": f"""
+        <article><h1 id="social-work">Headline</h1><p>{LINES[0]}<h2 class="section-header">{LINES[1]}</h2>
+        <p>{'<p>'.join(LINES[2:])}</article>""",
+    "topics as classes": f"""
+        <h1>Site</h1><article class="tag-social category-ads has-comments"><h2>Headline</h2>{BODY}</article>""",
+    "hidden by style": f"""
+        <article><h1>Headline</h1><div style="DISPLAY: none">{ASIDE}</div>{BODY}
+        <p style="visibility:hidden">{ASIDE}</p><ins class="adsbygoogle">{ASIDE}</ins></article>""",
+    "table of long cells": f"""
+        <ul>{LINKS}</ul><div><h1>Headline</h1><table><tr><td><p>{'<p>'.join(LINES[:5])}</table>
+        <p>{LINES[5]}</p></div>""",
+    "section among other text": f"""
+        <ul>{LINKS}</ul><main><h1>Headline</h1><section><p>{'<p>'.join(LINES[:4])}</section>
+        <ul><li>{LINES[4]}</ul><blockquote>{LINES[5]}</blockquote><ul>{LINKS}</ul></main>""",
+    "misnested inline tag": f"""
+        <span><article><h1>Headline</span></h1>{BODY}</article><div>{ASIDE}</div>""",
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Headline</h2><p><b>{'<br><p><b>'.join(LINES)}",
 }
 
@@ -50,12 +77,17 @@ def test_references_spaces_and_inline_markup():
     assert main_text(html) == "a & b <i> \U0001f327 unbroken link\nc\nd\ne"
 
 
+def test_a_section_about_comments_is_no_comment_section():
+    html = "<article><h1>Syntax</h1><h2>Comments</h2><p>Use a hash.</p><h2>Strings</h2><p>Use quotes.</p>"
+    assert main_text(html) == "Syntax\nComments\nUse a hash.\nStrings\nUse quotes."
+
+
 def test_density_follows_its_formula():
     base = math.log(200 / 160 * 40 + 0.25 * 200 + math.e)
     assert composite_density(200, 8, 40, 2, 0.25) == pytest.approx(25 * math.log(5 * 4) / math.log(base))
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <nav> <h1> <![x <!-- &# < x <form>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_trimmed_lines(parts):
     text = main_text("".join(parts))
     assert all(line and line == line.strip() for line in text.splitlines())
