@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.columns import find_all
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+NUMBER, NAME, UNIT, PRONOUN = "<number>", "<name>", "<unit>", "<pronoun>"
 
 # English number words.
 NUMBER_WORDS = """
@@ -27,6 +27,9 @@ UNITS = """
     $ € £ ¥ cent cents dollar dollars euro euros yen % percent
 """.split()
 
+# English pronouns that change along with a name. They share a placeholder, but fill no slot.
+PRONOUNS = "he she him her his hers himself herself".split()
+
 # English words that often open a sentence. Their capital does not make them a name.
 OPENERS = """
     A After All Also An And Are As At Before But By Calculate Can Compute Did Do Does During Each Every
@@ -52,12 +55,13 @@ def slot_tokens(text: Column) -> Column:
 
 
 def template_of(tokens: Column) -> Column:
-    """Replace the numbers, units and names among :func:`slot_tokens`, and lower-case the rest."""
+    """Replace the numbers, units, names and pronouns among :func:`slot_tokens`, and lower-case the rest."""
 
     def placeholder(token: Column, lowered: Column) -> Column:
+        listed = F.when(lowered.isin(UNITS), UNIT).when(lowered.isin(PRONOUNS), PRONOUN).otherwise(NUMBER)
         return (
-            F.when(lowered.isin(UNITS), UNIT)
-            .when(lowered.isin(NUMBER_WORDS) | ((token >= "0") & (token < ":")), NUMBER)
+            F.when(lowered.isin(*UNITS, *PRONOUNS, *NUMBER_WORDS), listed)
+            .when((token >= "0") & (token < ":"), NUMBER)
             .when((token != lowered) & token.rlike(f"^{_NAME_PART}"), NAME)
             .otherwise(lowered)
         )

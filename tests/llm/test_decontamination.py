@@ -13,6 +13,7 @@ ORIGINAL = QUESTION.format(a="Alice", b="Bob", x="3", y="12", unit="miles")
 PASSAGE = prose(1, 40)
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, None), (4, "too short"), (None, prose(2, 30))]
 ITEMS += [(5, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15")]
+ITEMS += [(6, "Nina has 9 pears. She eats 2 and gives her aunt 3 of them. Has she any left?")]
 
 OTHER_VALUES = QUESTION.format(a="Mary Ann", b="Zoë", x="1,250.5", y="seven", unit="km")
 OTHER_ROLES = (
@@ -27,6 +28,10 @@ CASES = {
         f"{OTHER_VALUES} {QUESTION.format(a='Ian', b='Jo', x=4, y=5, unit='feet')}",
         (1, "template"),
     ),
+    "pronouns that follow the name": (
+        "Omar has 14 pears. He eats 5 and gives his aunt 6 of them. Has he any left?",
+        (6, "template"),
+    ),
     "words put in": (OTHER_VALUES.replace("how many", "then just how many"), (1, "template")),
     "part of a passage": (" ".join(PASSAGE.split()[10:25]), (2, "literal")),
     "item without an id": (prose(2, 30), (None, "literal")),
