@@ -15,8 +15,12 @@ from rainledger.scratch import materialize
 
 MAX_SOURCES = 10_000
 
-# Weights are rounded to whole slots of a cycle of about this length.
-SLOTS_PER_CYCLE = 3600
+# Weights are rounded to whole slots of a cycle, which has about this many for every hundred sources.
+# Each source gets a slot at least, and that takes under 3% of their weight from the others.
+SLOTS_PER_HUNDRED_SOURCES = 3600
+
+# Appending copies an array, so a cycle's winners are gathered in stretches of this many slots.
+_STRETCH = 512
 
 # A source's shuffled order is cut into 2**12 cells, each summed in a task of its own.
 _CELL_BITS = 12
@@ -49,8 +53,9 @@ def schedule_mixture(
     empty. So 0 stops at the first source that runs out, and 1 selects everything.
 
     Null is a source like any other, and a null text has size 1. A source without a positive weight
-    gets no slot. Ties on a deadline go to the source that sorts first. Repeated rows are each placed,
-    other columns are ignored, and an empty table gives no rows. More than ``MAX_SOURCES`` are refused.
+    gets no slot. Ties on a deadline go to the heavier source, then to the one that sorts first. Repeated
+    rows are each placed, other columns are ignored, and an empty table gives no rows. More than
+    ``MAX_SOURCES`` are refused.
     """
     if min(block_size, epochs) < 1:
         raise ValueError("block_size and epochs must be at least 1.")
@@ -106,7 +111,8 @@ def _quotas(supply: DataFrame, weights: Mapping[str | None, float] | None, tempe
     else:
         given = constant_rows(supply.sparkSession, weights.items(), "source string, weight double")
         weighted = supply.join(given.select(group_key("source").alias("source_key"), "weight"), "source_key")
-    quota = f"greatest(bigint(rint({SLOTS_PER_CYCLE} * weight / sum(weight) OVER ())), 1) AS quota"
+    slots = f"{SLOTS_PER_HUNDRED_SOURCES} * ceil(count(*) OVER () / 100)"
+    quota = f"greatest(bigint(rint({slots} * weight / sum(weight) OVER ())), 1) AS quota"
     return weighted.where("weight > 0").selectExpr("*", quota).selectExpr("*", "sum(quota) OVER () AS cycle")
 
 
@@ -124,29 +130,48 @@ def _with_turns(quotas: DataFrame) -> DataFrame:
     """Add each source's ``turns``: its slots in one cycle of earliest-deadline-first.
 
     Every source has had exactly its quota when a cycle ends, so the schedule repeats. Only this one
-    cycle is sequential, and its length does not depend on the number of documents.
+    cycle is sequential, and its length does not depend on the number of documents. Sources with equal
+    quotas have equal releases and deadlines, so they compete as one tier and take its slots in turn.
     """
-    cycle, shares = F.col("cycle"), F.col("sources.quota")
+    nth = "row_number() OVER (PARTITION BY quota ORDER BY {}) - 1"
+    turns = (
+        quotas.groupBy("cycle", "quota")
+        .agg(F.count("*").alias("members"))
+        .groupBy("cycle")
+        .agg(F.expr("sort_array(collect_list(struct(quota, members)), false) AS tiers"))
+        .select("tiers", F.posexplode(_winners(F.col("tiers"), F.col("cycle"))).alias("slot", "winner"))
+        .selectExpr("slot", "tiers[winner].quota AS quota", "tiers[winner].members AS members")
+        .withColumn("member", F.expr(f"({nth.format('slot')}) % members"))
+        .groupBy("quota", "member")
+        .agg(F.expr("sort_array(collect_list(slot)) AS turns"))
+    )
+    members = quotas.selectExpr("source_key", "quota", "cycle", "horizon", f"{nth.format('source_key')} AS member")
+    return members.join(turns, ["quota", "member"]).drop("member")
+
+
+def _winners(tiers: Column, cycle: Column) -> Column:
+    """For each slot of a cycle, the number of the tier whose released block is due first."""
+
+    def progress(served: Column, winners: Column) -> Column:
+        return F.struct(served.alias("served"), winners.alias("winners"))
 
     def next_slot(state: Column, slot: Column) -> Column:
-        def due(served: Column, source: Column) -> Column:
-            released = F.floor(served * cycle / shares[source]) <= slot
-            deadline = F.ceil((served + 1) * cycle / shares[source])
-            return F.when(released, F.struct(deadline.alias("deadline"), source.alias("source")))
+        def due(served: Column, tier: Column) -> Column:
+            block, quota = F.floor(served / tiers[tier].members), tiers[tier].quota
+            deadline = F.ceil((block + 1) * cycle / quota).alias("deadline")
+            return F.when(F.floor(block * cycle / quota) <= slot, F.struct(deadline, tier.alias("tier")))
 
         def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda count, source: count + (source == winner).cast("int"))
-            return F.struct(served.alias("served"), F.concat(state.winners, F.array(winner)).alias("winners"))
+            served = F.transform(state.served, lambda count, tier: count + (tier == winner).cast("int"))
+            return progress(served, F.concat(state.winners, F.array(winner)))
 
-        return let(F.array_min(F.transform(state.served, due)).source, serve)
+        return let(F.array_min(F.transform(state.served, due)).tier, serve)
 
-    start = F.expr("struct(array_repeat(0, size(sources)) AS served, array_repeat(0, 0) AS winners)")
-    winners = F.aggregate(F.sequence(F.lit(0), cycle - 1), start, next_slot).winners
-    turns = (
-        quotas.groupBy("cycle")
-        .agg(F.expr("sort_array(collect_list(struct(source_key, quota))) AS sources"))
-        .select("sources", F.posexplode(winners).alias("slot", "winner"))
-        .groupBy(F.expr("sources[winner].source_key AS source_key"))
-        .agg(F.expr("sort_array(collect_list(slot)) AS turns"))
-    )
-    return quotas.select("source_key", "quota", "cycle", "horizon").join(turns, "source_key")
+    def next_stretch(state: Column, first: Column) -> Column:
+        slots = F.sequence(first, F.least(first + _STRETCH, cycle) - 1)
+        stretch = F.aggregate(slots, progress(state.served, nobody), next_slot)
+        return let(stretch, lambda end: progress(end.served, F.concat(state.winners, end.winners)))
+
+    nobody = F.array_repeat(F.lit(0), 0)
+    start = progress(F.array_repeat(F.lit(0), F.size(tiers)), nobody)
+    return F.aggregate(F.sequence(F.lit(0), cycle - 1, F.lit(_STRETCH)), start, next_stretch).winners

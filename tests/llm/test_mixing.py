@@ -75,5 +75,17 @@ def test_a_tiny_source_need_not_end_the_stream(spark):
     assert Counter(row.source for row in schedule.collect() if row.selected) == {"a": 90, "b": 90, "tiny": 1}
 
 
+def test_thousands_of_light_sources_leave_a_heavy_one_its_weight(spark):
+    light = [f"site {n}" for n in range(2000)]
+    docs = corpus(spark, {"heavy": 3000} | dict.fromkeys(light, 1))
+    weights = {"heavy": 0.9} | dict.fromkeys(light, 0.1 / len(light))
+    rows = schedule_mixture(docs, weights, size=F.lit(1), block_size=1).collect()
+    stream = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
+
+    assert [row.slot for row in stream] == list(range(len(stream)))
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert sum(row.source == "heavy" for row in stream) / len(stream) == pytest.approx(0.9, rel=0.03)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mix_documents(documents(spark, [])).isEmpty()
