@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators import audit
+from rainledger.operators.admission import admit_files
 from rainledger.operators.records import (
     RejectedLines,
     breaks_constraints,
@@ -21,6 +21,7 @@ from rainledger.operators.records import (
     settle_station_days,
     stage_lines,
 )
+from rainledger.operators.skew import broadcast_if_small
 from rainledger.plans import summaries
 from rainledger.schemas import (
     APPEND_LOG,
@@ -32,13 +33,8 @@ from rainledger.schemas import (
     RELOADED_MONTHS,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.tables import literal_table
 from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse, in_periods_of
 
-# Files are compared as bits of one 64-bit number; bit 0 stands for the stored tables.
-_FILES_PER_COMMIT = 62
-_STORED = 1
-
 
 class Delivery(NamedTuple):
     """One of the ``records`` for each station-day that can be loaded, and the ``rejected`` lines."""
@@ -105,66 +101,23 @@ def append_record_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Append each file whole or not at all, in landing order, and log what became of it.
 
     A file is refused as 'malformed' if a line is, or as 'duplicate' if it holds a station-day
-    twice, or one that is stored or that an accepted earlier file brought.
+    twice, or one that is stored or that an accepted earlier file brought. However many files there
+    are, the stored keys are read once, and the rows and the log are published in one commit.
     """
     lines = lines.where(in_record_file())
     checked = materialize(check_lines(lines).drop("line"))
-    contents = checked.groupBy("file_name").agg(
-        F.count("fault").alias("faults"), F.count("*").alias("days"), F.expr("sum(n - 1) AS hours")
-    )
-    landed = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
-    files = landed.join(contents, "file_name", "left").fillna(0).collect()
+    months = in_periods_of(checked.where("fault IS NULL"))
+    daily, hourly = (warehouse.read(table, months).select(*DAY_KEY) for table in (DAILY, HOURLY))
+    outcome = materialize(admit_files(lines, checked, daily.union(hourly)))
+    accepted = outcome.where("status = 'appended'").select("file_name")
+    records = checked.join(broadcast_if_small(accepted), "file_name", "left_semi")
     attempt = warehouse.version + 1
-    for group in batched(sorted(files, key=lambda file: file.first_id), _FILES_PER_COMMIT):
-        status = _admit_files(warehouse, checked, group)
-        accepted = [name for name, verdict in status.items() if verdict == "appended"]
-        records = checked.where(F.col("file_name").isin(accepted))
-        log = [
-            (attempt, f.file_name, status[f.file_name], f.days, f.hours)
-            if f.file_name in accepted
-            else (attempt, f.file_name, status[f.file_name], 0, 0)
-            for f in group
-        ]
-        warehouse.commit(
-            Append(HOURLY, ingest_hourly(records)),
-            Append(DAILY, ingest_daily(records)),
-            Append(APPEND_LOG, literal_table(warehouse.spark, log, APPEND_LOG.schema)),
-        )
-    return warehouse.read(APPEND_LOG).where(F.col("attempt") == attempt).drop("attempt")
-
-
-def _admit_files(warehouse: Warehouse, checked: DataFrame, files: Sequence[Row]) -> dict[str, str]:
-    """Decide the files' fates. One aggregation finds who shares a station-day with whom."""
-    status = {file.file_name: "malformed" if file.faults else "appended" for file in files}
-    sound = [file for file in files if file.days and not file.faults]
-    if not sound:
-        return status
-    names = [file.file_name for file in sound]
-    records = checked.where(F.col("file_name").isin(names))
-    claims = records.withColumn("bit", F.array_position(F.lit(names), F.col("file_name")))
-    claims = claims.selectExpr(*DAY_KEY, "shiftleft(1L, int(bit)) AS holder")
-    months = in_periods_of(records)
-    for table in (DAILY, HOURLY):
-        claims = claims.union(warehouse.read(table, months).selectExpr(*DAY_KEY, f"{_STORED}L"))
-    overlaps = (
-        claims.groupBy(*DAY_KEY)
-        .agg(F.bit_or("holder").alias("holders"))
-        .where(f"holders <> {_STORED}")
-        .groupBy("holders")
-        .count()
-        .selectExpr("*", f"explode(sequence(1, {len(sound)})) AS bit")
-        .where("getbit(holders, bit) = 1")
-        .groupBy("bit")
-        .agg(F.bit_or("holders").alias("shares_with"), F.sum("count").alias("distinct_days"))
+    warehouse.commit(
+        Append(HOURLY, ingest_hourly(records)),
+        Append(DAILY, ingest_daily(records)),
+        Append(APPEND_LOG, outcome.withColumn("attempt", F.lit(attempt))),
     )
-    admitted = _STORED
-    for bit, shares_with, distinct_days in sorted(overlaps.collect()):
-        file = sound[bit - 1]
-        if shares_with & admitted or distinct_days < file.days:
-            status[file.file_name] = "duplicate"
-        else:
-            admitted |= 1 << bit
-    return status
+    return warehouse.read(APPEND_LOG).where(F.col("attempt") == attempt).drop("attempt")
 
 
 @scratch_scope()

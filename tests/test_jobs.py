@@ -1,6 +1,7 @@
 """The batch jobs on stored tables: what they keep, refuse and resume. Damaged lines are made up."""
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -73,7 +74,7 @@ def test_reconciliation_shows_late_records_and_control_totals(spark, warehouse):
 
 
 def test_a_refused_file_blocks_no_later_one(spark, warehouse):
-    # Each file shares a day with the next, and there are more files than one commit takes.
+    # Each file shares a day with the next.
     lines = record_files(spark, {f"{n:03d}.dat": [line_of(n + 1), line_of(n + 2)] for n in range(70)})
     outcome = tuples(records.append_record_files(warehouse, lines))
     assert [row[1:] for row in outcome] == [("appended", 2, 2), ("duplicate", 0, 0)] * 35
@@ -83,6 +84,20 @@ def test_a_refused_file_blocks_no_later_one(spark, warehouse):
     assert warehouse.read(schemas.APPEND_LOG).count() == 140
 
 
+def test_hundreds_of_files_are_appended_in_one_commit_as_if_one_by_one(spark, warehouse):
+    draw = random.Random(7)
+    files = {f"{999 - n}.dat": draw.choices(range(1, 330), k=draw.randint(1, 3)) for n in range(400)}
+    taken, expected = set(), []
+    for name, days in files.items():
+        fits = len(set(days) - taken) == len(days)
+        taken.update(days if fits else ())
+        expected.append((name, "appended" if fits else "duplicate", fits * len(days), fits * len(days)))
+    lines = record_files(spark, {name: list(map(line_of, days)) for name, days in files.items()})
+    assert tuples(records.append_record_files(warehouse, lines)) == sorted(expected)
+    assert stored_days(warehouse) == [(number, 10) for number in sorted(taken)]
+    assert warehouse.version == 1
+
+
 def test_a_day_that_only_the_hourly_table_has_is_a_duplicate(spark, warehouse):
     warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, [hour(5)])))
     lines = record_files(spark, {"a.dat": [line_of(1)], "b.dat": [line_of(2), "noise"], "c.dat": [""]})
