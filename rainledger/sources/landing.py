@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rainledger.numbering import numbered
 from rainledger.scratch import materialize
 from rainledger.sources.tables import literal_table, stream_reader
 
@@ -51,19 +52,24 @@ def scan_history_file(spark: SparkSession, path: str) -> DataFrame:
 def number_lines(located: DataFrame, files_before: int = 0) -> DataFrame:
     """Give each line a ``line_id`` that rises through its file and from file to file.
 
-    Large files are read in blocks by many tasks, so lines are counted per block and only the list
-    of blocks is put in order. The scan is stored first, because two scans need not cut the files
+    Large files are read in blocks by many tasks, so lines are counted per block, and only the blocks
+    and files are put in order. The scan is stored first, because two scans need not cut the files
     into the same blocks; later passes then also read compressed columns instead of text.
     """
     lines = materialize(located.withColumn("row", F.monotonically_increasing_id()))
-    block = ["file_path", "block_start"]
-    file_no = F.dense_rank().over(Window.orderBy("landed_at", "file_path")) + files_before
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = (
+    file, block = ["landed_at", "file_path"], ["file_path", "block_start"]
+    lines_so_far = F.sum("lines").over(Window.partitionBy(*file).orderBy("block_start"))
+    files = (
         lines.groupBy("landed_at", *block)
         .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
-        .select(*block, (file_no * IDS_PER_FILE + lines_so_far - F.col("last_row")).alias("shift"))
-        .withColumn("whole_name", F.expr(_WHOLE_NAME))
+        .withColumn("shift", lines_so_far - F.col("last_row"))
+        .groupBy(*file)
+        .agg(F.expr("collect_list(struct(block_start, shift)) AS blocks"))
+    )
+    shifts = (
+        numbered(files, file, "file_no")
+        .selectExpr("file_path", "file_no", f"{_WHOLE_NAME} AS whole_name", "inline(blocks)")
+        .selectExpr(*block, "whole_name", f"(file_no + {files_before}) * {IDS_PER_FILE} + shift AS shift")
     )
     return lines.join(materialize(shifts), block).selectExpr(
         "row + shift AS line_id", "coalesce(whole_name, file_name) AS file_name", "line"
@@ -73,10 +79,10 @@ def number_lines(located: DataFrame, files_before: int = 0) -> DataFrame:
 def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a folder of deliveries, as bytes. ``archive_id`` follows the path order."""
     files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    numbered = enumerate(sorted(files.inputFiles()), start=1)
-    listed = literal_table(spark, numbered, "archive_id bigint, uri string")
-    filled = files.select(F.input_file_name().alias("uri"), "content")
     # Spark lists empty files but reads no row from them, and a failed transfer must be reported.
+    listing = literal_table(spark, zip(files.inputFiles()), "uri string")
+    listed = materialize(numbered(listing, ["uri"], "archive_id"))
+    filled = files.select(F.input_file_name().alias("uri"), "content")
     empty = listed.join(filled, "uri", "left_anti").withColumn("content", F.lit(b""))
     path = "url_decode(replace(uri, '+', '%2B'))"
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rainledger.analysis.screening import copied_months
 from rainledger.analysis.storms import storms_of
+from rainledger.numbering import numbered
 from rainledger.operators import records, skew, spatial
 from rainledger.operators.history import latest_station_versions
 from tests.builders import frame, record_line, tuples
@@ -42,6 +43,13 @@ def test_copies_of_one_line(ids):
         assert_spread(step(staged, records.settle_station_days(staged)), ROWS // 2 - 1)
 
 
+def test_rows_are_numbered_in_many_tasks(ids):
+    rows = numbered(ids, ["key", "id"], "number")
+    assert [n for _, n in tuples(rows, "number", "id")] == [*range(0, ROWS, 2), *range(1, ROWS, 2)]
+    assert tuples(rows, "number") == list(zip(range(1, ROWS + 1)))
+    assert len({row[0] for row in rows.select(F.spark_partition_id(), "number").collect()}) > 3
+
+
 def test_copies_of_one_month(ids):
     hourly = ids.selectExpr(
         "string(id) AS station",
