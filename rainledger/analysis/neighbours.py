@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from rainledger.analysis.series import clean_month_days
 from rainledger.functions.calendar import first_day, month_number, period_of_month_number
 from rainledger.functions.geo import inverse_square_weight
-from rainledger.operators.skew import fan_out, never_broadcast
+from rainledger.numbering import numbered
+from rainledger.operators.skew import broadcast_if_small, fan_out, never_broadcast
 from rainledger.operators.spatial import gauge_sites, nearest_sites, site_pairs
 from rainledger.schemas import MONTH_KEY
 from rainledger.scratch import materialize
 
+_GAUGES_PER_BLOCK = 32
+
 
 def nearest_stations(
     history: DataFrame, daily: DataFrame, count: int = 5, radius_km: float = 100
@@ -64,36 +67,62 @@ def neighbour_check(
 def neighbour_correlation(daily: DataFrame, history: DataFrame, radius_km: float = 50) -> DataFrame:
     """Pearson's correlation of daily rain for gauges within the radius, over their shared clean months.
 
-    The sums are whole numbers, so a gauge whose days are all equal has a variance of exactly 0.
+    Nearby gauges travel together in blocks, so a month's amounts are shuffled once for each block
+    within reach, not once for each partner. The sums are whole numbers, so a gauge whose days are all
+    equal has a variance of exactly 0.
     """
+    sites = materialize(gauge_sites(history, daily))
+    seats = broadcast_if_small(materialize(_seats(sites)))
+    pairs = site_pairs(sites, radius_km)
+    for x in "ab":
+        pairs = pairs.join(seats.toDF(f"station_{x}", f"block_{x}", f"seat_{x}"), f"station_{x}")
+    pairs = materialize(pairs)
+    measured = _correlations(pairs, clean_month_days(daily).join(seats, "station"))
+    return pairs.join(measured, ["block_a", "block_b", "seat_a", "seat_b"]).select(
+        "station_a", "station_b", "distance_km", "shared_days", "correlation"
+    )
+
+
+def _seats(sites: DataFrame) -> DataFrame:
+    """Each station's ``block`` and its ``seat`` in it. Blocks fill from west to east along degrees of latitude."""
+    in_line = numbered(sites.withColumn("band", F.floor("lat")), ["band", "lon", "station"], "number")
+    return in_line.selectExpr(
+        "station", f"number DIV {_GAUGES_PER_BLOCK} AS block", f"tinyint(number % {_GAUGES_PER_BLOCK}) AS seat"
+    )
+
+
+def _correlations(pairs: DataFrame, months: DataFrame) -> DataFrame:
+    """``shared_days`` and ``correlation`` for each pair of seats that has a month in common."""
 
     def dot(left: str, right: str) -> str:
         terms = (f"coalesce(bigint(get({left}, {day})) * get({right}, {day}), 0)" for day in range(31))
         return " + ".join(terms)
 
     def spread(product: str, left: str, right: str) -> str:
-        n, xy, x, y = (f"CAST(sum({term}) AS decimal(19))" for term in ("size(a)", product, left, right))
+        n, xy, x, y = (f"CAST(sum({term}) AS decimal(19))" for term in ("size(a.amounts)", product, left, right))
         return f"double({n} * {xy} - {x} * {y})"
 
-    months = materialize(
-        clean_month_days(daily).selectExpr(
-            "*",
-            "aggregate(amounts, 0L, (sum, amount) -> sum + amount) AS total",
-            f"{dot('amounts', 'amounts')} AS squares",
-        )
+    total = "aggregate(amounts, 0L, (sum, amount) -> sum + amount)"
+    gauge = f"struct(amounts, {total} AS total, {dot('amounts', 'amounts')} AS squares)"
+    blocks = materialize(
+        months.groupBy("block", "period").agg(F.expr(f"map_from_entries(collect_list((seat, {gauge}))) AS gauges"))
     )
-    a, b = (months.toDF(f"station_{x}", "period", x, f"total_{x}", f"squares_{x}") for x in "ab")
-    covariance = spread(dot("a", "b"), "total_a", "total_b")
-    variances = " * ".join(spread(f"squares_{x}", f"total_{x}", f"total_{x}") for x in "ab")
-    pairs = site_pairs(materialize(gauge_sites(history, daily)), radius_km)
+    a, b = (never_broadcast(blocks.toDF(f"block_{x}", "period", f"gauges_{x}")) for x in "ab")
+    tile, seats = ["block_a", "block_b"], ["seat_a", "seat_b"]
+    tiles = pairs.groupBy(*tile).agg(F.collect_list(F.struct(*seats)).alias("pairs"))
+    covariance = spread(dot("a.amounts", "b.amounts"), "a.total", "b.total")
+    variances = " * ".join(spread(f"{x}.squares", f"{x}.total", f"{x}.total") for x in "ab")
     return (
-        fan_out(pairs, "station_a")
-        .join(never_broadcast(a), "station_a")
-        .join(never_broadcast(b), ["station_b", "period"])
-        .groupBy("station_a", "station_b")
+        fan_out(tiles.selectExpr(*tile, "pairs.seat_a AS seats_a", "pairs.seat_b AS seats_b"), "block_a")
+        .join(a, "block_a")
+        .join(b, ["block_b", "period"])
+        .selectExpr("*", "posexplode(seats_a) AS (nth, seat_a)")
+        .selectExpr("*", "seats_b[nth] AS seat_b")
+        .selectExpr(*tile, *seats, *(f"try_element_at(gauges_{x}, seat_{x}) AS {x}" for x in "ab"))
+        .where("a IS NOT NULL AND b IS NOT NULL")
+        .groupBy(*tile, *seats)
         .agg(
-            F.expr("min(distance_km) AS distance_km"),
-            F.expr("int(sum(size(a))) AS shared_days"),
+            F.expr("int(sum(size(a.amounts))) AS shared_days"),
             F.expr(f"try_divide({covariance}, sqrt({variances})) AS correlation"),
         )
     )
