@@ -45,10 +45,10 @@ def load_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     ``archive_reconciliation``, and unbalanced years are logged.
     """
     archives, lines, unreadable, _ = ingest_archives(files)
-    records, rejected = sift_delivery(lines, position=_POSITION)
+    delivery = sift_delivery(lines, position=_POSITION)
     warehouse.commit(
-        *fact_tables(warehouse, records),
-        Replace(ARCHIVE_QUARANTINE, rejected),
+        *fact_tables(warehouse, delivery.records),
+        lambda: [Replace(ARCHIVE_QUARANTINE, delivery.rejected)],
         Replace(UNREADABLE_ARCHIVES, unreadable),
     )
     hourly, daily = (warehouse.read(table).withColumn("year", year_of()) for table in (HOURLY, DAILY))

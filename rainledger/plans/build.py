@@ -18,7 +18,7 @@ from rainledger.scratch import scratch_scope
 from rainledger.sources import landing
 from rainledger.sources.states import standard_states
 from rainledger.sources.tables import literal_table
-from rainledger.sources.warehouse import Change, Replace, Warehouse
+from rainledger.sources.warehouse import Change, Pending, Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -99,25 +99,25 @@ def build_warehouse(
     return BuildReport(table_checks(warehouse), sorted(row.year for row in unbalanced.collect()))
 
 
-def _load(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Change]:
+def _load(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Change | Pending]:
     if inputs.control_totals is not None:
         audit.require_constraints(inputs.control_totals, schemas.CONTROL_TOTALS)
     lines = inputs.record_lines()
     return [
-        dimensions.state_table(inputs.states),
+        lambda: records.loaded_tables(warehouse, lines, strict),
+        lambda: dimensions.history_tables(inputs.station_lines()),
+        lambda: [dimensions.state_table(inputs.states)],
         Replace(schemas.SOURCE_COUNTS, audit.yearly_source_counts(lines)),
-        *records.loaded_tables(warehouse, lines, strict),
-        *dimensions.history_tables(inputs.station_lines()),
     ]
 
 
-def _summarise(warehouse: Warehouse) -> list[Change]:
+def _summarise(warehouse: Warehouse) -> list[Pending]:
     counted = map(warehouse.read, (schemas.SOURCE_COUNTS, schemas.HOURLY, schemas.DAILY))
     return [
-        Replace(schemas.RECONCILIATION, audit.reconcile_counts(*counted)),
-        *summaries.month_tables(warehouse),
-        *dimensions.station_tables(warehouse),
-        dimensions.date_table(warehouse),
+        lambda: summaries.month_tables(warehouse),
+        lambda: dimensions.station_tables(warehouse),
+        lambda: [dimensions.date_table(warehouse)],
+        lambda: [Replace(schemas.RECONCILIATION, audit.reconcile_counts(*counted))],
     ]
 
 

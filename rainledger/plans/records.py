@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +34,26 @@ from rainledger.schemas import (
     RELOADED_MONTHS,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse, in_periods_of
 
 
-class Delivery(NamedTuple):
-    """One of the ``records`` for each station-day that can be loaded, and the ``rejected`` lines."""
+@dataclass
+class Delivery:
+    """Checked lines, and what they say about each station-day."""
 
-    records: DataFrame
-    rejected: DataFrame
+    staged: DataFrame
+    days: DataFrame
+    position: Sequence[str]
+
+    @property
+    def records(self) -> DataFrame:
+        """One record for each station-day that can be loaded."""
+        return self.days.where("agree")
+
+    @cached_property
+    def rejected(self) -> DataFrame:
+        """The lines that are set aside. Finding them runs jobs that the fact tables need not wait for."""
+        return rejected_lines(self.staged, self.days, self.position)
 
 
 def sift_delivery(
@@ -54,7 +67,7 @@ def sift_delivery(
     days = materialize(settle_station_days(staged, position).withColumn("broken", breaks_constraints()))
     if examples := days.where("broken").select(*DAY_KEY).take(3):
         raise audit.ConstraintViolation(f"Records such as {[row.asDict() for row in examples]}")
-    delivery = Delivery(days.where("agree"), rejected_lines(staged, days, position))
+    delivery = Delivery(staged, days, position)
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
         if examples := offending.take(3):
@@ -68,10 +81,10 @@ def fact_tables(warehouse: Warehouse, records: DataFrame) -> list[Change]:
     return [*facts, *summaries.forgotten_repairs(warehouse)]
 
 
-def loaded_tables(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> list[Change]:
+def loaded_tables(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> list[Change | Pending]:
     """Both fact tables and the quarantine, from the lines of record files."""
     delivery = sift_delivery(lines.where(in_record_file()), strict)
-    return [*fact_tables(warehouse, delivery.records), Replace(RECORD_QUARANTINE, delivery.rejected)]
+    return [*fact_tables(warehouse, delivery.records), lambda: [Replace(RECORD_QUARANTINE, delivery.rejected)]]
 
 
 @scratch_scope()
@@ -128,8 +141,8 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
     Returns rows and amounts per stored station-month, with its ``origin``: 'kept', 'replaced' or 'new'.
     """
     lines = lines.where(in_record_file())
-    records, rejected = sift_delivery(lines)
-    key = list(MONTH_KEY)
+    delivery = sift_delivery(lines)
+    records, key = delivery.records, list(MONTH_KEY)
     months = materialize(records.select(*key).distinct())
     within = in_periods_of(months)
     before = audit.fact_totals(warehouse.read(HOURLY, within), warehouse.read(DAILY, within), key)
@@ -145,7 +158,7 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
     warehouse.commit(
         Merge(HOURLY, hourly, months, within),
         *from_days,
-        Merge(RECORD_QUARANTINE, rejected, lines.select("file_name").distinct()),
+        Merge(RECORD_QUARANTINE, delivery.rejected, lines.select("file_name").distinct()),
         Replace(RELOADED_MONTHS, origins),
     )
     after = audit.fact_totals(warehouse.read(HOURLY), warehouse.read(DAILY), key)

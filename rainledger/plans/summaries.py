@@ -80,9 +80,7 @@ def repair_tables(warehouse: Warehouse) -> list[Change]:
         key, earlier = list(DAY_KEY), warehouse.read(SENT_FLAGS)
         withdrawn = sent.join(earlier.join(evidence[MISMATCH_DAYS], key, "left_anti"), key, "left_semi")
         changed = changed.join(earlier, key, "left_anti").unionByName(withdrawn)
-    changed = materialize(changed)
-    flagged = Merge(DAILY, changed, changed.select(*DAY_KEY), in_periods_of(changed))
-    return [flagged, *(Replace(table, rows) for table, rows in evidence.items())]
+    return [Merge(DAILY, changed), *(Replace(table, rows) for table, rows in evidence.items())]
 
 
 @scratch_scope()

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import threading
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,16 +51,20 @@ class Merge:
     """Delete the stored rows that match a row of ``keys`` on all its columns, then add ``rows``.
 
     Only partitions with a match or a new row are rewritten. ``within`` narrows the search for matches.
+    Without ``keys``, each row replaces the one with its key in its own partition, and nothing is searched.
     """
 
     table: Table
     rows: DataFrame
-    keys: DataFrame
+    keys: DataFrame | None = None
     within: Column | None = None
 
 
 Change = Replace | Append | Merge
 
+# Changes that take Spark jobs to work out can be given as a function, so that the others need not wait.
+type Pending = Callable[[], Sequence[Change | Pending]]
+
 
 def in_periods_of(rows: DataFrame) -> Column:
     """A filter to the months of ``rows``, whose number the calendar bounds. It skips other folders."""
@@ -124,19 +129,27 @@ class Warehouse:
         paths = {table.name: Folder(self.spark, path).uri for table, path in datasets.items()}
         self._publish(list(datasets), paths, {}, [])
 
-    def commit(self, *changes: Change, marks: dict[str, object] | None = None) -> None:
-        """Write the changes side by side, then publish them and the marks in one step."""
-        names = [change.table.name for change in changes]
-        if len(set(names)) < len(names):
-            raise ValueError(f"A commit takes one change per table, but got {names}")
+    def commit(self, *changes: Change | Pending, marks: dict[str, object] | None = None) -> None:
+        """Work out and write the changes side by side, then publish them and the marks in one step."""
         own = self._folder.new_subfolder(f"_staging/{self.version + 1:010d}")
         label = own.uri.rpartition("/")[2]
+        tables: list[Table] = []
+
+        @scratch_scope()
+        def stage(change: Change | Pending) -> list[tuple[str, str]]:
+            if callable(change):
+                return sum(side_by_side(self.spark, stage, change()), [])
+            tables.append(change.table)
+            if [table.name for table in tables].count(change.table.name) > 1:
+                raise ValueError(f"A commit takes one change per table, but got several for {change.table.name}")
+            return self._stage(change, label)
+
         try:
-            renames = side_by_side(self.spark, lambda change: self._stage(change, label), changes)
+            renames = stage(lambda: changes)
         except BaseException:
             own.remove()
             raise
-        self._publish([c.table for c in changes], dict.fromkeys(names), marks or {}, sum(renames, []))
+        self._publish(tables, {table.name: None for table in tables}, marks or {}, renames)
         own.remove()
 
     def _scan(self, table: Table) -> DataFrame:
@@ -147,22 +160,13 @@ class Warehouse:
             return literal_table(self.spark, [], schema)
         return self.spark.read.load(f"{self.root}/{table.name}", table.format, schema, lineSep="\n")
 
-    @scratch_scope()
     def _stage(self, change: Change, label: str) -> list[tuple[str, str]]:
         """Write a change's files, and list the renames that will put them in place."""
         table, rows, staged = change.table, change.rows, f"_staging/{label}"
         is_own = self.has(table) and not self._state()["adopted"].get(table.name)
         partitions = change.partitions if isinstance(change, Replace) and is_own else None
         if isinstance(change, Merge) and self.has(table):
-            stored, key = self._scan(table), change.keys.columns
-            if is_own and table.partition:
-                rows = materialize(_with_partition(table, rows))
-                searched = stored if change.within is None else stored.where(change.within)
-                touched = searched.join(change.keys, key, "left_semi").unionByName(rows)
-                partitions = [row[0] for row in touched.select(table.partition).distinct().collect()]
-                stored = stored.where(F.col(table.partition).isin(partitions))
-            kept = stored.join(change.keys, key, "left_anti")
-            rows = kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns))
+            rows, partitions = self._merged(change, by_partition=bool(is_own and table.partition))
         elif isinstance(change, Append) and not is_own:
             rows = self.read(table).union(rows.selectExpr(*table.columns))
         _write(table, rows, f"{self.root}/{staged}/{table.name}")
@@ -182,6 +186,23 @@ class Warehouse:
             *((f"{staged}/{table.name}{path}", f"{table.name}{path}") for path in arriving),
         ]
 
+    def _merged(self, merge: Merge, by_partition: bool) -> tuple[DataFrame, list | None]:
+        """The rows after a merge: of the whole table, or of the partitions that it touches, with their list."""
+        table, rows, partitions = merge.table, merge.rows, None
+        stored = self._scan(table)
+        if by_partition or merge.keys is None:
+            rows = materialize(_with_partition(table, rows))
+        keys = rows.select(*table.key) if merge.keys is None else merge.keys
+        if by_partition:
+            touched = rows
+            if merge.keys is not None:
+                searched = stored if merge.within is None else stored.where(merge.within)
+                touched = searched.join(keys, keys.columns, "left_semi").unionByName(rows)
+            partitions = [row[0] for row in touched.select(table.partition).distinct().collect()]
+            stored = stored.where(F.col(table.partition).isin(partitions))
+        kept = stored.join(keys, keys.columns, "left_anti")
+        return kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns)), partitions
+
     def _state(self) -> dict:
         """The latest commit, once all its renames are done."""
         with _publishing:

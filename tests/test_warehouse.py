@@ -2,6 +2,7 @@
 
 import datetime as dt
 import shutil
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -42,6 +43,33 @@ def test_a_merge_rewrites_only_its_month_and_any_reader_sees_the_same_rows(spark
     assert tuples(warehouse.read(DAILY)) == tuples(plain) == [*DAYS[:3], CORRECTED, february]
 
 
+def test_a_merge_without_keys_replaces_the_rows_that_share_a_key_with_its_own(spark, warehouse, tmp_path):
+    folder, february = tmp_path / "warehouse" / DAILY.name, day(dt.date(2000, 2, 1))
+    warehouse.commit(Merge(DAILY, frame(spark, DAILY, DAYS)))
+    untouched = set(folder.glob("period=1999-01/*"))
+    warehouse.commit(Merge(DAILY, frame(spark, DAILY, [CORRECTED, february])))
+    assert tuples(warehouse.read(DAILY)) == [*DAYS[:3], CORRECTED, february]
+    assert set(folder.glob("period=1999-01/*")) == untouched != set()
+
+
+def test_changes_given_as_functions_are_worked_out_together_and_published_as_one(spark, warehouse):
+    both_running = threading.Barrier(2, timeout=60)
+
+    def days():
+        both_running.wait()
+        stored = scratch.materialize(frame(spark, DAILY, DAYS))
+        return [lambda: [Replace(DAILY, stored)]]
+
+    def hours():
+        both_running.wait()
+        return [Replace(HOURLY, frame(spark, HOURLY, [hour(1)]))]
+
+    warehouse.commit(days, hours)
+    with pytest.raises(ValueError, match="one change per table"):
+        warehouse.commit(days, hours, Replace(DAILY, frame(spark, DAILY, [])))
+    assert (warehouse.version, tuples(warehouse.read(DAILY)), tuples(warehouse.read(HOURLY))) == (1, DAYS, [hour(1)])
+
+
 def test_a_month_that_loses_its_last_row_goes(spark, warehouse):
     warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS)))
     warehouse.commit(Merge(DAILY, frame(spark, DAILY, []), frame(spark, "period string", [("1999-01",)])))
