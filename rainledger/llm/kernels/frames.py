@@ -4,8 +4,8 @@
 
 A frame holds a document's ids as little-endian unsigned integers. Both tables are skippable frames, so
 any zstd tool decompresses a file to the plain stream of ids. The document table gives the bytes per
-id, the number of leading documents without an id, and the other documents' ids. The seek table gives
-the compressed size, the plain size and the checksum of every frame before it.
+token id, the number of documents, each document's id, and a byte for each that is 0 if it has none. The
+seek table gives the compressed size, the plain size and the checksum of every frame before it.
 """
 
 from __future__ import annotations
@@ -42,12 +42,12 @@ def compress_frames(documents: Iterable[np.ndarray], level: int) -> Iterator[tup
 
 
 class FrameWriter:
-    """Appends frames in ascending order of document id, nulls first, and closes with the two tables."""
+    """Appends frames, and closes with the two tables."""
 
     def __init__(self, stream: pa.NativeFile, id_bytes: int):
         self._stream, self._id_bytes = stream, id_bytes
         self._entries = array("I")
-        self.doc_ids = array("q")
+        self._doc_ids, self._has_id = array("q"), bytearray()
         self.documents = self.tokens = self.size = 0
 
     def append(self, doc_id: int | None, tokens: int, checksum: int, frame: bytes) -> None:
@@ -55,12 +55,15 @@ class FrameWriter:
         self._entries.extend((len(frame), tokens * self._id_bytes, checksum))
         self.documents += 1
         self.tokens += tokens
-        if doc_id is not None:
-            self.doc_ids.append(doc_id)
+        self._doc_ids.append(doc_id or 0)
+        self._has_id.append(doc_id is not None)
+
+    def distinct_ids(self) -> np.ndarray:
+        return np.unique(np.asarray(self._doc_ids)[np.frombuffer(self._has_id, bool)])
 
     def finish(self) -> None:
-        head = struct.pack("<II", self._id_bytes, self.documents - len(self.doc_ids))
-        table = _skippable(SKIPPABLE_MAGIC, head + np.asarray(self.doc_ids, "<i8").tobytes())
+        head = struct.pack("<II", self._id_bytes, self.documents)
+        table = _skippable(SKIPPABLE_MAGIC, head + np.asarray(self._doc_ids, "<i8").tobytes() + self._has_id)
         self._entries.extend((len(table), 0, _checksum(b"")))
         footer = struct.pack(FOOTER, self.documents + 1, HAS_CHECKSUMS, FOOTER_MAGIC)
         self._stream.write(table)
@@ -80,8 +83,9 @@ class FrameReader:
         self._sizes, plain_sizes, self._checksums = entries.reshape(frames, 3).astype(np.int64).T
         self._offsets = np.cumsum(self._sizes) - self._sizes
         table = self._frame(frames - 1)
-        id_bytes, self._unnamed = struct.unpack_from("<II", table, 8)
-        self._doc_ids, self._type = np.frombuffer(table, "<i8", offset=16), f"<u{id_bytes}"
+        id_bytes, documents = struct.unpack_from("<II", table, 8)
+        self._doc_ids, self._type = np.frombuffer(table, "<i8", documents, 16), f"<u{id_bytes}"
+        self._has_id = np.frombuffer(table, bool, documents, 16 + 8 * documents)
         self._starts = (np.cumsum(plain_sizes) - plain_sizes) // id_bytes
 
     def _frame(self, number: int) -> bytes:
@@ -91,10 +95,10 @@ class FrameReader:
         """The id, the start within the file and the token ids of all documents, or of the wanted ones."""
         numbers = range(len(self._sizes) - 1)
         if wanted is not None:
-            numbers = (self._unnamed + np.flatnonzero(np.isin(self._doc_ids, wanted))).tolist()
+            numbers = np.flatnonzero(np.isin(self._doc_ids, wanted) & self._has_id).tolist()
         for number in numbers:
             content = self._decompressor.decompress(self._frame(number))
             if _checksum(content) != self._checksums[number]:
                 raise ValueError(f"Frame {number} does not match its checksum in the seek table.")
-            doc_id = int(self._doc_ids[number - self._unnamed]) if number >= self._unnamed else None
+            doc_id = int(self._doc_ids[number]) if self._has_id[number] else None
             yield doc_id, int(self._starts[number]), np.frombuffer(content, self._type)

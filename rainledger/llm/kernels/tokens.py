@@ -85,7 +85,7 @@ def encode_texts(
     level: int,
     part_bounds: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Turn (doc_id, text) into the document's part of the id range, the bytes per id, and its frame.
+    """Give each (place, doc_id, text) its part of the stream, the bytes per id, and its frame.
 
     ``shared`` holds the tokenizer's ``definition``. A worker keeps its encoder there between tasks.
     """
@@ -94,15 +94,16 @@ def encode_texts(
     encode, end = shared.value["loaded"]
     for batch in in_slices(batches, "text"):
         frames = compress_frames((np.concatenate([ids, end]) for ids in encode(batch["text"])), level)
-        parts = np.searchsorted(part_bounds, batch["doc_id"].fill_null(-(2**63)).to_numpy())
+        parts = np.searchsorted(part_bounds, batch["place"].fill_null(-(2**63)).to_numpy())
         widths = [end.itemsize] * batch.num_rows
-        yield pa.record_batch([parts, widths, batch["doc_id"], *map(list, zip(*frames))], schema=schema)
+        columns = [batch["place"], parts, widths, batch["doc_id"], *map(list, zip(*frames))]
+        yield pa.record_batch(columns, schema=schema)
 
 
 def write_frames(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, folder: str, file_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Write frames that are sorted by part and id, and describe each file."""
+    """Write frames that are sorted by part and place, and describe each file."""
 
     def files() -> Iterator[tuple]:
         for part, rows in groupby(rows_of(batches), key=lambda row: row[0]):
@@ -115,8 +116,7 @@ def write_frames(
                         if writer.size >= file_bytes:
                             break
                     writer.finish()
-                ids = writer.doc_ids or [None]
-                yield part, ids[0], ids[-1], writer.documents, writer.tokens, name
+                yield part, writer.documents, writer.tokens, name, writer.distinct_ids()
 
     return batches_of(files(), schema)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm.joins import lookup
+from rainledger.numbering import numbered
+from rainledger.operators.skew import broadcast_if_small
 from rainledger.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
@@ -43,14 +46,22 @@ def number_rows(rows: DataFrame, within: str, order: Sequence[str], name: str) -
     return numbered.withColumn(name, F.col("place") + F.col("shift")).drop("place", "range", "shift")
 
 
-def last_known(rows: DataFrame, rising: str, order: Sequence[str]) -> DataFrame:
-    """Fill the nulls of a column that rises along ``order`` with the last value before them."""
-    placed = _stored_ranges(rows, *order)
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ends = placed.groupBy("range").agg(F.max(rising).alias("end"))
-    carried = ends.select("range", F.max("end").over(earlier).alias("carried"))
-    filled = F.coalesce(F.max(rising).over(Window.partitionBy("range").orderBy("place")), "carried")
-    return placed.join(carried, "range").withColumn(rising, filled).drop("place", "range", "carried")
+def with_stored_place(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that rises through the rows of a Parquet table, its files taken by name.
+
+    A sorted table keeps its order on disk, but Spark reads its files back by size; this restores it.
+    Rows that come from no Parquet files are stored first. A column called ``name`` is replaced.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        file, nth = F.xxhash64(stored["file_path"]).alias("file"), stored["row_index"].alias("nth")
+        located = rows.select(F.struct("*").alias("row"), stored["file_path"].alias("path"), file, nth)
+    except AnalysisException:
+        return with_stored_place(materialize(rows), name)
+    files = numbered(located.select("path", "file").distinct(), ["path"], "file_no")
+    placed = located.drop("path").join(broadcast_if_small(files.drop("path")), "file")
+    kept = (F.col("row")[column].alias(column) for column in rows.drop(name).columns)
+    return placed.select(*kept, (F.shiftleft("file_no", _ROW_BITS) + F.col("nth")).alias(name))
 
 
 def running_sum(

@@ -89,11 +89,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, threshold=0.85)
 
 
-def store_tokens(docs: DataFrame, target: str | None = None) -> DataFrame:
+def store_tokens(docs: DataFrame, target: str | None = None, order_col: str | None = None) -> DataFrame:
     """Write token files, by default to a new shared folder, and list what they hold of each document."""
     spark = docs.sparkSession
     target = target or Folder(spark, scratch_root(spark)).new_subfolder("tokens").uri
-    write_token_files(docs, target, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID, by_word=True)
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    write_token_files(docs, target, tokenizer, END_ID, by_word=True, order_col=order_col)
     log.info("Token files are in %s", target)
     stored = read_token_files(spark, target, packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(tokens) AS ids_crc32", "file")

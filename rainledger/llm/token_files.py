@@ -1,8 +1,8 @@
 """Token ids as seekable Zstandard files, from which a reader decompresses only what it asks for.
 
-A folder holds the files, whose names sort in the order of their documents, and the Parquet table
-``_index`` with one row per file. The index is written last and marks the folder as complete.
-``kernels/frames.py`` describes the format of a file.
+A folder holds the files, whose names sort in the order of the stream, and two Parquet tables under
+``_index``: the file of each document, and the index with one row per file. The index is written last
+and marks the folder as complete. ``kernels/frames.py`` describes the format of a file.
 """
 
 from __future__ import annotations
@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
 from rainledger.llm.kernels.tokens import encode_texts, read_frames, write_frames
-from rainledger.llm.ordering import last_known, running_sum
+from rainledger.llm.ordering import running_sum
 from rainledger.llm.tasks import empty_folder, run_kernel
 from rainledger.operators.skew import fan_out
 from rainledger.scratch import materialize
 from rainledger.sources.files import Folder
 
 INDEX = "_index/files"
+DOCUMENTS = "_index/documents"
 
 
 def write_token_files(
@@ -34,30 +35,34 @@ def write_token_files(
     level: int = 3,
     id_col: str = "doc_id",
     text_col: str = "text",
+    order_col: str | None = None,
 ) -> DataFrame:
-    """Encode every whole text, append ``end_id``, write the ids in id order, and return the index.
+    """Encode every whole text, append ``end_id``, write the ids as one stream, and return the index.
 
+    Documents follow the integers in ``order_col``, by default their ids, and on a tie their ids.
     ``tokenizer_file`` is a JSON file of the tokenizers library, and is read only where the job is
     submitted. Set ``by_word`` for a tokenizer that splits at punctuation and drops white space: the ids
     are the same, but each distinct word is encoded only once. Ids take two bytes if the vocabulary allows.
 
     Texts are encoded and compressed where they are read, so only frames are shuffled. A null or empty
-    text gives the end id alone. Ids are integers; null ones come first, and rows that share one are
+    text gives the end id alone. Ids are integers, nulls come first, and rows that share an id are
     all written. Other columns are ignored. An empty table gives an empty index and no files.
     """
     spark = docs.sparkSession
     folder = empty_folder(spark, folder)
     texts = docs.select(
-        F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).cast("binary").alias("text")
+        F.col(order_col or id_col).cast("bigint").alias("place"),
+        F.col(id_col).cast("bigint").alias("doc_id"),
+        text_or_empty(text_col).cast("binary").alias("text"),
     )
-    # Range partitioning would encode everything twice, once to sample it. These bounds read only the ids.
+    # Range partitioning would encode everything twice, once to sample it. These bounds read no text.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [part / parts for part in range(1, parts + 1)]
-    bounds = np.array(texts.select(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0] or [], "i8")
+    bounds = np.array(texts.select(F.percentile_approx("place", shares, 100 * parts)).first()[0] or [], "i8")
     frames = run_kernel(
         texts,
         encode_texts,
-        "part bigint, id_bytes int, doc_id bigint, n_tokens bigint, checksum bigint, frame binary",
+        "place bigint, part bigint, id_bytes int, doc_id bigint, n_tokens bigint, checksum bigint, frame binary",
         shared=spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")}),
         by_word=by_word,
         end_id=end_id,
@@ -66,13 +71,15 @@ def write_token_files(
     )
     in_order = frames.repartitionById(parts, F.col("part").cast("int"))
     files = run_kernel(
-        in_order.sortWithinPartitions("part", "doc_id", "frame"),
+        in_order.sortWithinPartitions("part", "place", "doc_id", "frame").drop("place"),
         write_frames,
-        "part bigint, first_id bigint, last_id bigint, n_docs bigint, n_tokens bigint, file string",
+        "part bigint, n_docs bigint, n_tokens bigint, file string, doc_ids array<bigint>",
         folder=folder,
         file_bytes=file_bytes,
     )
-    index = running_sum(materialize(files), "n_tokens", [], "part", ["file"], "start")
+    files = materialize(files)
+    files.selectExpr("explode(doc_ids) AS doc_id", "file").write.parquet(f"{folder}/{DOCUMENTS}")
+    index = running_sum(files.drop("doc_ids"), "n_tokens", [], "part", ["file"], "start")
     index.drop("part").write.parquet(f"{folder}/{INDEX}")
     return spark.read.parquet(f"{folder}/{INDEX}")
 
@@ -91,20 +98,10 @@ def read_token_files(
     if doc_ids is None:
         requests = index.selectExpr("file", "start", "CAST(NULL AS array<bigint>) AS wanted")
     else:
-        requests = _requests(index, doc_ids)
+        ids = doc_ids.selectExpr("bigint(doc_id) AS doc_id").distinct()
+        found = spark.read.parquet(f"{folder}/{DOCUMENTS}").join(ids, "doc_id", "left_semi")
+        wanted = found.groupBy("file").agg(F.collect_list("doc_id").alias("wanted"))
+        requests = index.join(wanted, "file").select("file", "start", "wanted")
     tokens = "binary" if packed else "array<int>"
     columns = f"doc_id bigint, start bigint, n_tokens bigint, file string, tokens {tokens}"
     return run_kernel(fan_out(requests), read_frames, columns, folder=folder, packed=packed)
-
-
-def _requests(index: DataFrame, doc_ids: DataFrame) -> DataFrame:
-    """The ``wanted`` ids in each file's range, by merging the ids with the files' first ids."""
-    ids = doc_ids.selectExpr("bigint(doc_id) AS doc_id").dropna().distinct()
-    openings = index.selectExpr("first_id AS doc_id", "first_id", "false AS is_request").dropna()
-    merged = openings.unionByName(ids.selectExpr("doc_id", "true AS is_request"), allowMissingColumns=True)
-    located = last_known(merged, "first_id", ["doc_id", "is_request"]).where("is_request")
-    inner = located.join(index, "first_id").where("doc_id < last_id")
-    # A repeated id can run on into later files, so the files that end on it are looked up by their end.
-    closing = ids.join(index, F.col("doc_id") == F.col("last_id"))
-    found = inner.select("file", "start", "doc_id").union(closing.select("file", "start", "doc_id"))
-    return found.groupBy("file", "start").agg(F.collect_list("doc_id").alias("wanted"))

@@ -1,11 +1,12 @@
 import io
 import os
 import random
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from hypothesis import given
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer
 
 from rainledger.llm.kernels.frames import FrameReader
 from rainledger.llm.kernels.tokens import WordEncoder
+from rainledger.llm.ordering import with_stored_place
 from rainledger.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
 
@@ -63,6 +65,31 @@ def test_requested_documents_are_found_across_files(spark, folder):
     assert sorted_rows(stored) == sorted_rows(row for row in expected_rows() if row[0] in wanted)
 
 
+def test_documents_can_follow_the_order_of_a_stored_table(spark, tmp_path):
+    # Each file is larger than the one before it, so Spark reads them backwards.
+    (tmp_path / "docs").mkdir()
+    rows = sorted(ROWS, key=lambda row: len(row[1] or ""))
+    for number, (first, end) in enumerate(pairwise([0, 5, 30, len(rows)])):
+        part = pa.table(list(map(list, zip(*rows[first:end]))), ["doc_id", "text"])
+        pq.write_table(part, tmp_path / "docs" / f"{number}.parquet", row_group_size=7)
+    docs, target = with_stored_place(spark.read.parquet(str(tmp_path / "docs")), "place"), str(tmp_path / "tokens")
+    write_token_files(docs, target, WORD_BPE, 2, by_word=True, file_bytes=2000, order_col="place")
+
+    ids = [encode(text) for _, text in rows]
+    expected = list(zip((doc_id for doc_id, _ in rows), accumulate(map(len, ids), initial=0), ids))
+    assert sorted_rows(read_token_files(spark, target).select("doc_id", "start", "tokens")) == sorted_rows(expected)
+    found = read_token_files(spark, target, documents(spark, [(0, None), (100, None), (100, None)]))
+    wanted = [row for row in expected if row[0] in (0, 100)]
+    assert sorted_rows(found.select("doc_id", "start", "tokens")) == sorted_rows(wanted)
+
+
+@pytest.mark.parametrize("rows", [[(3, "c"), (None, None), (1, "a"), (1, "a")], []])
+def test_rows_that_come_from_no_files_keep_their_order_and_columns(spark, rows):
+    docs = documents(spark, rows)
+    placed = with_stored_place(docs, "place")
+    assert placed.orderBy("place").drop("place").collect() == docs.drop("place").collect()
+
+
 def test_damage_is_noticed_and_spares_the_other_frames(folder):
     content = bytearray(sorted(folder.glob("tokens-000001-*.zst"))[0].read_bytes())
     first, second, *_ = FrameReader(pa.BufferReader(bytes(content))).documents()
@@ -95,3 +122,4 @@ def test_a_tokenizer_that_keeps_spaces_and_wide_ids(spark, tmp_path):
 def test_an_empty_table_gives_no_files(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), WORD_BPE, 2).isEmpty()
     assert read_token_files(spark, str(tmp_path)).isEmpty()
+    assert read_token_files(spark, str(tmp_path), documents(spark, [(1, None)])).isEmpty()
