@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rainledger.llm.decontamination import drop_contaminated
 from rainledger.llm.mixing import mix_documents
 from rainledger.llm.near_duplicates import drop_near_duplicates
+from rainledger.llm.ordering import with_stored_place
 from rainledger.llm.quality import drop_low_quality
 from rainledger.llm.queries import MIXTURE, read_table, store_tokens
 from rainledger.scratch import materialize_job
@@ -39,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files to the shared folder, and list each document's place in them."""
-    return store_tokens(docs)
+    """Write token files to the shared folder, and list each document's place in them.
+
+    Documents keep the order in which they are stored, so every stretch of the tokens holds the mixture.
+    """
+    return store_tokens(with_stored_place(docs, "place"), order_col="place")
 
 
 STAGES = [
