@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from rainledger.llm import queries, queries_sql
+from rainledger.llm.mixing import schedule_mixture
 from rainledger.scratch import materialize_job
 from tests.comparison import assert_matches_sql, plan_of
 from tests.llm.corpus import sorted_rows
@@ -27,8 +28,8 @@ def column(folder, table, name):
     return dict(zip(rows[0].to_pylist(), rows[name].to_pylist()))
 
 
-def token_digests(texts):
-    ids = {doc_id: encode(texts[doc_id]) for doc_id in sorted(texts)}
+def token_digests(texts, order):
+    ids = {doc_id: encode(texts[doc_id]) for doc_id in order}
     starts = accumulate(map(len, ids.values()), initial=0)
     return [(n, start, len(own), zlib.crc32(np.array(own, "<u4"))) for (n, own), start in zip(ids.items(), starts)]
 
@@ -89,7 +90,7 @@ def test_near_duplicate_groups(spark, sample):
 
 
 def test_token_stream(spark, sample, texts):
-    assert sorted_rows(queries.token_stream(spark, sample)) == sorted_rows(token_digests(texts))
+    assert sorted_rows(queries.token_stream(spark, sample)) == sorted_rows(token_digests(texts, sorted(texts)))
 
 
 def test_url_verdicts(spark, sample, without_python_tasks):
@@ -137,4 +138,7 @@ def test_each_pipeline_stage_takes_effect_on_what_the_last_one_kept(spark, sampl
     assert single == {row[0] for row in brute_force([(n, texts[n]) for n in good], 5, 80) if row[-1]}
     assert clean == single - leaks < single < good
     assert mixed < clean and len(mixed) > 0.7 * len(clean)
-    assert sorted_rows(stored.drop("file")) == sorted_rows(token_digests({n: texts[n] for n in mixed}))
+    schedule = schedule_mixture(results[2], **queries.MIXTURE).where("selected").orderBy("slot", "offset")
+    interleaved = [row.doc_id for row in schedule.collect()]
+    assert set(interleaved) == mixed and interleaved != sorted(mixed)
+    assert sorted_rows(stored.drop("file")) == sorted_rows(token_digests(texts, interleaved))
