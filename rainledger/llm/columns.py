@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+# Everything between ASCII white space.
+WORD = r"[^\x20\x09-\x0D]+"
+
 
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -34,8 +37,29 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of parameters as a literal in the plan."""
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element of an array combined with all before it, such as its running sum.
+
+    Appending to an array copies it, so this doubles the reach in each of log n passes instead.
+    """
+
+    def widened(so_far: Column, power: Column) -> Column:
+        reach = F.pow(2, power).cast("int")
+        return F.transform(so_far, lambda own, i: F.when(i < reach, own).otherwise(combine(so_far[i - reach], own)))
+
+    def scanned(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 0.5).cast("int")), array, widened)
+
+    return let(values, scanned)
+
+
+def constant_array(rows: Iterable[Sequence], schema: str) -> Column:
+    """A few rows of parameters as one literal array of structs."""
     struct = StructType.fromDDL(schema)
     named = json.dumps([dict(zip(struct.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(named), ArrayType(struct))))
+    return F.from_json(F.lit(named), ArrayType(struct))
+
+
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of parameters as a literal in the plan."""
+    return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, schema)))
