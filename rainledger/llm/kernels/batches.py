@@ -49,12 +49,16 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
         yield batch(held)
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts as one binary array, and the ``bounds`` of each text's share of it."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the offsets at which they are cut."""
     texts = texts.cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def split_words(texts: pa.Array, word_bytes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as one binary array, and the ``bounds`` of each text's share of it."""
+    data, offsets = text_bytes(texts)
     inside = word_bytes[data]
     after_gap = np.concatenate([[True], ~inside])
     after_gap[offsets] = True
