@@ -1,7 +1,7 @@
 """Each operator applied with its production settings to a whole table.
 
 A query is a function of ``(spark, folder)``, where the folder holds ``documents.parquet``,
-``pages.parquet`` and ``benchmark.parquet``.
+``pages.parquet``, ``benchmark.parquet`` and ``labels.parquet``.
 """
 
 from __future__ import annotations
@@ -12,13 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.llm.collocations import top_collocations
 from rainledger.llm.columns import constant_rows, text_or_empty
 from rainledger.llm.decontamination import flag_contaminated
+from rainledger.llm.filter_audit import audit_text_filters
 from rainledger.llm.html_text import extract_main_text
 from rainledger.llm.license_texts import TEMPLATES
 from rainledger.llm.licenses import scan_licenses
 from rainledger.llm.mixing import schedule_mixture
 from rainledger.llm.near_duplicates import group_near_duplicates
+from rainledger.llm.pii import find_personal_data, fit_span_model
+from rainledger.llm.pii_candidates import BASE_KINDS
+from rainledger.llm.pii_examples import synthetic_examples
 from rainledger.llm.quality import judge_quality
 from rainledger.llm.sharding import assign_shards
 from rainledger.llm.token_files import read_token_files, write_token_files
@@ -141,3 +146,28 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "cohort", "distance",
     )
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data: those that fixed rules find, and those that the model adds."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    found = find_personal_data(read_table(spark, folder, "documents"), fit_span_model(synthetic_examples(spark)))
+    return found.withColumn("base", F.filter("spans", lambda span: span.base)).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, at every step of all 120 orders."""
+    return audit_text_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur at least 100 times."""
+    return top_collocations(read_table(spark, folder, "documents"), top=2000, min_count=100, max_words=5)

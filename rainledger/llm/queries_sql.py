@@ -41,3 +41,72 @@ SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'a
 FROM parsed p LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS t,
+        regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), judged AS (
+    SELECT part, quality = 1 AS good, toxic = 1 AS toxic, concat(
+        if(len(w) < 50, 'A', ''),
+        if(100 * len(list_distinct(w)) < 65 * len(w), 'B', ''),
+        if(100 * len(regexp_extract_all(t, '[A-Z]')) > 5 * length(t), 'C', ''),
+        if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), applied AS (
+    SELECT *, filter_order[step] AS letter,
+        coalesce(list_min([i FOR i IN range(1, 6) IF contains(failed, filter_order[i])]), 6) AS removed_at
+    FROM judged, (FROM orders WHERE length(filter_order) = 5), range(1, 6) steps(step)
+), counted AS (
+    SELECT part, filter_order, step::INT AS step,
+        count(*) FILTER (removed_at > step) AS kept,
+        count(*) FILTER (removed_at = step) AS removed,
+        count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+        count(*) FILTER (failed = letter) AS unique_fails,
+        count(*) FILTER (removed_at = step AND good) AS good_lost,
+        count(*) FILTER (removed_at = step AND toxic) AS toxic_lost,
+        letter
+    FROM applied GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley, letter AS "filter"
+FROM counted
+"""
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS w
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+), counts AS (
+    SELECT lang, phrase, words, count(*) AS f
+    FROM (
+        SELECT lang, words, unnest([array_to_string(w[i:i + words - 1], ' ') FOR i IN range(1, len(w) - words + 2)])
+            AS phrase
+        FROM pieces, range(1, 6) lengths(words))
+    GROUP BY ALL
+), candidates AS (
+    SELECT *, string_split(phrase, ' ') AS w FROM counts WHERE words > 1 AND f >= 100
+), weakest AS (
+    SELECT c.lang, c.phrase, c.f AS a, x.f AS l, y.f AS r, n,
+        (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score, cut
+    FROM (SELECT *, unnest(range(1, words)) AS cut FROM candidates) c
+    JOIN counts x ON x.lang = c.lang AND x.phrase = array_to_string(w[:cut], ' ')
+    JOIN counts y ON y.lang = c.lang AND y.phrase = array_to_string(w[cut + 1:], ' ')
+    JOIN (SELECT lang, sum(len(w))::BIGINT AS n FROM pieces GROUP BY lang) totals ON totals.lang = c.lang
+    WHERE NOT EXISTS (
+        FROM candidates longer WHERE longer.lang = c.lang AND longer.words > c.words AND longer.f >= c.f
+            AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM weakest QUALIFY rank <= 2000
+"""

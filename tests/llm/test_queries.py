@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline on the sample tables."""
 
+import hashlib
 import html
 import re
 import zlib
@@ -18,6 +19,7 @@ from rainledger.scratch import materialize_job
 from tests.comparison import assert_matches_sql, plan_of
 from tests.llm.corpus import sorted_rows
 from tests.llm.test_near_duplicates import brute_force
+from tests.llm.test_pii import BASE_RULES, base_spans
 from tests.llm.test_quality import COUNTS, base_counts
 from tests.llm.test_token_files import encode
 
@@ -122,6 +124,27 @@ def test_quality_verdicts(spark, sample, texts, without_python_tasks):
     assert np.mean([row.kept for row in judged if not good[row.doc_id]]) <= 0.05
 
 
+def test_personal_data_spans(spark, sample, texts, without_python_tasks):
+    rows = queries.personal_data_spans(spark, sample).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        text, base = texts[row.doc_id], base_spans(texts[row.doc_id])
+        listed = [":".join(map(str, span)) for span in base]
+        assert row[1:5] == tuple(sum(span[0] == kind for span in base) for kind in BASE_RULES)
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in listed] == listed
+        assert row.spans.count("secret") >= len(re.findall('token = "[0-9a-f]{40}"', text))
+        assert re.search("[0-9@]", text) or not row.spans
+
+
+def test_filter_interactions(spark, sample):
+    assert_matches_sql(queries.filter_interactions(spark, sample), queries_sql.FILTER_INTERACTIONS, sample)
+
+
+def test_phrase_collocations(spark, sample):
+    assert_matches_sql(queries.phrase_collocations(spark, sample), queries_sql.PHRASE_COLLOCATIONS, sample)
+
+
 def test_each_pipeline_stage_takes_effect_on_what_the_last_one_kept(spark, sample, texts, leaks, monkeypatch):
     results = []
 
