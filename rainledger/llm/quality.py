@@ -7,17 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm.columns import find_all, group_key, let, text_or_empty
+from rainledger.llm.columns import WORD, find_all, group_key, let, text_or_empty
 from rainledger.llm.joins import document_key, drop_documents, lookup
-from rainledger.llm.robust import as_point, chi_square_quantile, fit_minimum_covariance, squared_distance
+from rainledger.llm.robust import (
+    as_point,
+    chi_square_quantile,
+    fit_minimum_covariance,
+    shrink_inwards,
+    squared_distance,
+)
 from rainledger.scratch import materialize
 
-WORD = r"[^\x20\x09-\x0D]+"
 WINDOW_WORDS = 5
 
-# The statistics of a short text are noisy. At this length their variance is taken to be doubled.
-NOISY_WORDS = 20
-
 CHARACTER_COUNTS = {
     "n_symbols": r"[#*$%&|<>]",
     "n_punctuation": r"[\p{P}\p{S}]",
@@ -25,18 +27,22 @@ CHARACTER_COUNTS = {
     "n_digits": r"[0-9]",
 }
 
-# Each statistic, transformed to steady its variance, and the least standard deviation that it is given.
+# Each statistic, and the number of trials behind it. All are transformed so that chance alone gives
+# them a variance of about 1 / (4 * trials).
 STATISTICS = {
-    "ln(word_chars / n_words)": 0.08,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_punctuation / word_chars))": 0.05,
-    "asin(sqrt(n_capitals / word_chars))": 0.06,
-    "asin(sqrt(n_digits / word_chars))": 0.10,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
-    "asin(sqrt(n_stutters / n_words))": 0.05,
+    "ln(word_chars / n_words)": "n_words",
+    "asin(sqrt(n_symbols / word_chars))": "n_words",
+    "asin(sqrt(n_punctuation / word_chars))": "n_words",
+    "asin(sqrt(n_capitals / word_chars))": "n_words",
+    "asin(sqrt(n_digits / word_chars))": "n_words",
+    "asin(sqrt(n_dup_lines / n_lines))": "n_lines",
+    "asin(sqrt(n_repeat_words / n_words))": f"n_words / {2 * WINDOW_WORDS}",
+    "asin(sqrt(n_stutters / n_words))": "n_words",
 }
 
+# A centre and a covariance have this many entries, and it takes about as many texts to estimate them.
+FITTED_NUMBERS = len(STATISTICS) * (len(STATISTICS) + 3) // 2
+
 
 def judge_quality(
     docs: DataFrame,
@@ -45,22 +51,27 @@ def judge_quality(
     max_repeat_percent: int = 20,
     support: float = 0.75,
     false_alarms: float = 1e-5,
-    min_cohort: int = 50,
+    prior_texts: float = FITTED_NUMBERS,
+    max_steps: int = 100,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per document with its counts, ``base_failed``, ``cohort``, ``distance`` and ``kept``.
+    """One row per document with its counts, ``base_failed``, ``kept``, ``cohort``, ``distance`` and ``converged``.
 
     A document fails the base rules if it has fewer than ``min_words`` words, or if more than
     ``max_repeat_percent`` of them lie in five-word windows that it repeats. The others are compared
     with their cohort: the minimum-covariance-determinant estimate over the inner ``support`` gives a
     Mahalanobis ``distance``, and those beyond the chi-square bound for ``false_alarms`` are rejected.
+    A text shorter than the median is allowed the greater variance that its fewer words explain.
+
+    Every cohort is fitted, whatever its size, and so are the wider ones that dropping cohort columns
+    from the right gives. The fewer texts one has beside ``prior_texts``, the more it leans on the one
+    around it. ``converged`` is false if one of those fits was still improving after ``max_steps``.
 
-    A cohort with fewer than ``min_cohort`` texts gives way to the next wider one, by dropping cohort
-    columns from the right. If even the corpus is smaller, the distance is null and the base rules
-    alone decide. Null is a language or source like any other. A null or empty text has no words and
-    fails. Copies and repeated rows count once in the fit, and each gets its row. Texts of any length
-    are read whole, other columns are ignored, and an empty table gives no rows.
+    Null is a language or source like any other. A null or empty text has no words and fails. Copies
+    and repeated rows count once in the fit, and each gets its row. Texts that tie at the edge of the
+    support share its last places, and a distance that equals the bound is kept. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     widths = range(len(cohort_cols) + 1)
     cohorts = F.array(*(group_key(*cohort_cols[:width]) for width in widths)).alias("cohorts")
@@ -68,21 +79,21 @@ def judge_quality(
     failed = f"n_words < {max(min_words, 1)} OR 100 * n_repeat_words > {max_repeat_percent} * n_words"
     counted = _with_counts(texts).withColumn("base_failed", F.expr(failed))
     point = F.when(~F.col("base_failed"), as_point([F.expr(formula) for formula in STATISTICS]))
-    measured = materialize(counted).withColumns({"point": point, "own": F.element_at("cohorts", -1)})
+    measured = materialize(counted).withColumns({"point": point, "cohort": F.element_at("cohorts", -1)})
 
-    points = materialize(measured.where("NOT base_failed").select("cohorts", "text_hash", "point").distinct())
-    chosen = materialize(_narrowest_cohorts(points, min_cohort))
-    members = points.select(F.explode("cohorts").alias("cohort"), "point")
-    members = lookup(members, materialize(chosen.select("cohort").distinct()), ["cohort"], ["point"])
-    models = fit_minimum_covariance(members, list(STATISTICS.values()), support)
+    sound = measured.where("NOT base_failed").select("cohorts", "text_hash", "n_words", "n_lines", "point")
+    points = materialize(sound.distinct())
+    usual_words, *usual_trials = points.agg(*map(F.median, map(F.expr, ["n_words", *STATISTICS.values()]))).first()
+    weight = F.least(F.col("n_words") / (usual_words or 1), F.lit(1.0))
+    noise = [1 / (4 * (trials or 1)) for trials in usual_trials]
+    models = _cohort_models(points.withColumn("weight", weight), noise, support, prior_texts, max_steps)
 
     bound = chi_square_quantile(1 - false_alarms, len(STATISTICS)) ** 0.5
-    squared = F.abs(squared_distance(len(STATISTICS))) * F.expr(f"n_words / (n_words + {NOISY_WORDS})")
     return (
-        lookup(measured, materialize(chosen.join(models, "cohort")), ["own"], ["doc_id"], "left")
-        .withColumn("distance", F.sqrt(squared))
-        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= bound, F.lit(True)))
-        .select(*counted.drop("cohorts").columns, "kept", "cohort", "distance")
+        lookup(measured.withColumn("weight", weight), models, ["cohort"], ["doc_id"], "left")
+        .withColumn("distance", F.sqrt(squared_distance(len(STATISTICS))))
+        .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= bound))
+        .select(*counted.drop("cohorts").columns, "kept", "cohort", "distance", "converged")
     )
 
 
@@ -138,12 +149,22 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
-def _narrowest_cohorts(points: DataFrame, min_cohort: int) -> DataFrame:
-    """For each document's ``own`` cohort, the narrowest ``cohort`` around it that is large enough."""
+def _cohort_models(
+    points: DataFrame, noise: Sequence[float], support: float, prior_texts: float, max_steps: int
+) -> DataFrame:
+    """The ``centre`` and ``precision`` of each narrowest ``cohort``, pooled with those around it.
+
+    An axis without any spread of its own gets the variance of the whole corpus, and that of chance.
+    """
+    axes = (f"point[{axis}]" for axis in range(len(noise)))
+    spreads = (f"avg(weight * {x} * {x}) - pow(avg(weight * {x}), 2) / avg(weight)" for x in axes)
+    spare = [(spread or 0) + chance for spread, chance in zip(points.selectExpr(*spreads).first(), noise)]
+    members = points.select(F.explode("cohorts").alias("cohort"), "point", "weight")
+    fits = fit_minimum_covariance(members, spare, support, max_steps=max_steps)
+    levels = points.select("cohorts").distinct().select("cohorts", F.posexplode("cohorts").alias("width", "cohort"))
     nested = (
-        points.groupBy("cohorts")
-        .count()
-        .selectExpr("element_at(cohorts, -1) AS own", "count", "posexplode(cohorts) AS (width, cohort)")
+        lookup(levels, fits, ["cohort"], ["cohorts"])
+        .groupBy(F.element_at("cohorts", -1).alias("cohort"))
+        .agg(F.expr("sort_array(collect_list(struct(width, centre, scatter, evidence, converged))) AS fits"))
     )
-    large = nested.groupBy("cohort").agg(F.sum("count").alias("texts")).where(F.col("texts") >= min_cohort)
-    return nested.join(large, "cohort").groupBy("own").agg(F.max_by("cohort", "width").alias("cohort"))
+    return materialize(shrink_inwards(nested, noise, prior_texts).drop("scatter"))

@@ -1,12 +1,16 @@
 """Minimum-covariance-determinant estimates for many cohorts at once, in plain Spark SQL.
 
 The estimate is the mean and covariance of the share of a cohort's points whose covariance has the
-least determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from a ball
-around the median. Each step is one aggregation over all points, and nothing is sampled.
+least determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from the
+median and the quartiles. Each step is one aggregation over all points, and nothing is sampled.
+
+A point with a ``weight`` below 1 was measured less precisely: its covariance is the cohort's divided
+by that weight.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
@@ -18,9 +22,15 @@ from rainledger.llm.joins import lookup
 from rainledger.llm.ordering import sum_before
 from rainledger.scratch import materialize
 
-# Points lie on a binary grid. Their sums are then exact in any order, and a median needs little state.
+log = logging.getLogger(__name__)
+
+# Points lie on a binary grid, so that exact quartiles need little state.
 _GRID = 1024
 _SHELLS_PER_DOUBLING = 16
+_COHORTS_PER_TASK = 1000
+
+# The distance between the quartiles of a standard normal distribution.
+_QUARTILE_GAP = 1.349
 
 # Gauss-Jordan elimination in place. A positive definite matrix needs no pivoting.
 _INVERTED = """
@@ -51,81 +61,125 @@ def chi_square_quantile(share: float, dimensions: int) -> float:
     return high
 
 
+def consistency_factor(support: float, dimensions: int) -> float:
+    """By how much the inner ``support`` of a normal cloud is tighter than the whole."""
+    return support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
+
+
 def as_point(coordinates: Sequence[Column]) -> Column:
     return F.array(*(F.rint(value * _GRID) / _GRID for value in coordinates))
 
 
 def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of ``point`` from ``centre`` under ``precision``."""
+    """The squared Mahalanobis distance of a ``point`` with its ``weight`` from ``centre`` under ``precision``."""
     terms = (
         f"{1 + (i < j)} * precision[{i}][{j}] * (point[{i}] - centre[{i}]) * (point[{j}] - centre[{j}])"
         for i, j in combinations_with_replacement(range(dimensions), 2)
     )
-    return F.expr(" + ".join(terms))
+    return F.expr(f"weight * abs({' + '.join(terms)})")
 
 
 def fit_minimum_covariance(
-    points: DataFrame, floors: Sequence[float], support: float, tolerance: float = 0.01, max_steps: int = 20
+    points: DataFrame, spare_variances: Sequence[float], support: float, tolerance: float = 0.05, max_steps: int = 100
 ) -> DataFrame:
-    """The ``centre``, ``precision`` and ``log_det`` of each ``cohort`` of ``point`` rows.
+    """The ``centre``, ``scatter``, ``precision`` and ``log_det`` of each ``cohort`` of (point, weight) rows.
+
+    ``support`` is the share of points that the estimate rests on, and ``evidence`` their total weight.
+    An axis on which a cohort's median equals a quartile, such as a count that is mostly 0, would make
+    the determinant vanish. Such an axis, and no other, is widened by its entry in ``spare_variances``.
 
-    ``support`` is the share of points that the estimate rests on. The squares of ``floors`` are added
-    to the variances, so a coordinate that is 0 for most points leaves the matrix regular. Steps end
-    when no cohort's log determinant falls by more than ``tolerance``.
+    A cohort has ``converged`` once a step lowers its log determinant by at most ``tolerance``. One that
+    has not after ``max_steps`` keeps its latest estimate, and is reported in that column and in the log.
     """
-    axes = range(len(floors))
-    ball = [[floor**-2 if i == j else 0.0 for j in axes] for i, floor in enumerate(floors)]
-    models = materialize(
-        points.groupBy("cohort").agg(
-            F.array(*(F.median(F.col("point")[i]) for i in axes)).alias("centre"),
-            F.lit(ball).alias("precision"),
-            F.lit(math.inf).alias("log_det"),
-        )
+    quartiles = ", ".join(f"percentile(point[{i}], array(0.25, 0.5, 0.75))" for i in range(len(spare_variances)))
+    # Rounding to the grid has a variance too, which keeps a cohort with fewer points than axes regular.
+    widening = f"zip_with(quartiles, spare, (q, v) -> IF(q[1] IN (q[0], q[2]), v, 0) + {_GRID**-2 / 12}D)"
+    diagonal = f"(own, j) -> IF(i = j, pow((q[2] - q[0]) / {_QUARTILE_GAP}, 2) + own, 0)"
+    start = (
+        points.groupBy("cohort")
+        .agg(F.expr(f"array({quartiles}) AS quartiles"), (support * F.sum("weight")).alias("evidence"))
+        .withColumn("spare", F.lit(list(spare_variances)))
+        .selectExpr("*", "transform(quartiles, q -> q[1]) AS centre", f"{widening} AS widening")
+        .withColumn("scatter", F.expr(f"transform(quartiles, (q, i) -> transform(widening, {diagonal}))"))
     )
+    # The start is the estimate of no subset, so it has no determinant for the first step to be held against.
+    unproven = {"log_det": F.lit(None).cast("double"), "converged": F.lit(False)}
+    models = materialize(_with_inverse(start).drop("quartiles", "spare").withColumns(unproven))
+    cohorts = unsettled = models.count()
     for _ in range(max_steps):
-        models = materialize(_concentrate(points, models, floors, support))
-        if models.where(F.col("gain") > tolerance).isEmpty():
+        if not unsettled:
             break
-    return models.drop("gain")
-
-
-def _concentrate(points: DataFrame, models: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
+        refitted = _concentrate(points, models.where("NOT converged"), len(spare_variances), support, tolerance)
+        models = refitted.unionByName(models.where("converged"))
+        models = materialize(models.coalesce(math.ceil(cohorts / _COHORTS_PER_TASK)))
+        unsettled = models.where("NOT converged").count()
+    if unsettled:
+        log.warning("%d of %d cohorts have not converged after %d steps.", unsettled, cohorts, max_steps)
+    return models
+
+
+def shrink_inwards(nested: DataFrame, prior_variances: Sequence[float], prior_evidence: float) -> DataFrame:
+    """Replace ``fits``, the estimates of nested cohorts from the widest on, by one for the narrowest.
+
+    Each cohort's cloud is pooled with that of the cohort around it, whose share fades as the evidence
+    passes ``prior_evidence``. Correlations are averaged, but spreads by their logarithm, because even a
+    small share of a much wider parent would otherwise hide outliers. The pull on the centre counts as
+    spread too. Around the widest cohort lies a cloud with its own centre and the ``prior_variances``.
+    """
+    rest = f"exp(-pow(own.evidence / {prior_evidence}, 2))"
+    own, around = (f"sqrt({cloud}.scatter[i][i] * {cloud}.scatter[j][j])" for cloud in ("own", "around"))
+    correlation = f"(1 - {rest}) * own.scatter[i][j] / {own} + {rest} * around.scatter[i][j] / {around}"
+    pull = " * ".join(f"{rest} * (around.centre[{axis}] - own.centre[{axis}])" for axis in "ij")
+    pooled = f"""aggregate(
+        fits,
+        struct(fits[0].centre, transform(prior, (v, i) -> transform(prior, (w, j) -> IF(i = j, v, 0))) AS scatter),
+        (around, own) -> struct(
+            zip_with(own.centre, around.centre, (a, b) -> a + {rest} * (b - a)) AS centre,
+            transform(prior, (v, i) -> transform(prior, (w, j) ->
+                ({correlation}) * {own} * pow({around} / {own}, {rest}) + (1 - {rest}) * {pull})) AS scatter))"""
+    blended = nested.withColumn("prior", F.lit(list(prior_variances))).withColumn("pooled", F.expr(pooled))
+    kept = nested.drop("fits").columns
+    return _with_inverse(blended.selectExpr(*kept, "pooled.*", "forall(fits, own -> own.converged) AS converged"))
+
+
+def _with_inverse(models: DataFrame) -> DataFrame:
+    inverted = models.withColumn("inverse", F.expr(_INVERTED))
+    return inverted.selectExpr(*models.columns, "inverse.m AS precision", "inverse.log_det")
+
+
+def _concentrate(points: DataFrame, models: DataFrame, dimensions: int, support: float, tolerance: float) -> DataFrame:
     """Refit each model to the points nearest to it.
 
     Moments are summed in thin shells of distance, which spares sorting a cohort. Whole shells are
-    taken from the inside out, and the last one with the weight that completes the support.
+    taken from the inside out, and the last one to the part that completes the support.
     """
-    dimensions, axes = len(floors), range(len(floors))
-    moments = {f"m{i}": f"point[{i}]" for i in axes}
+    axes = range(dimensions)
+    moments = {"m": "1"} | {f"m{i}": f"point[{i}]" for i in axes}
     moments |= {f"m{i}_{j}": f"point[{i}] * point[{j}]" for i, j in combinations_with_replacement(axes, 2)}
     shell = F.floor(F.log2(squared_distance(dimensions) + 2**-10) * _SHELLS_PER_DOUBLING)
     shells = (
         lookup(points, models, ["cohort"], ["point"])
-        .groupBy("cohort", "log_det", shell.alias("shell"))
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum({term}) AS {name}") for name, term in moments.items()))
+        .groupBy("cohort", shell.alias("shell"))
+        .agg(F.count("*").alias("n"), *(F.expr(f"sum(weight * {term}) AS {name}") for name, term in moments.items()))
     )
     wanted = F.ceil(support * F.sum("n").over(Window.partitionBy("cohort")))
-    weight = F.least((wanted - sum_before("n", ["cohort"], ["shell"])) / F.col("n"), F.lit(1.0))
-    means = (
-        shells.withColumn("weight", weight)
-        .where("weight > 0")
-        .groupBy("cohort", "log_det")
-        .agg(*(F.expr(f"sum(weight * {name}) / sum(weight * n) AS {name}") for name in moments))
-    )
-    # The inner part of a normal cloud is tighter than the whole by this factor.
-    widen = support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2)
+    taken = F.least((wanted - sum_before("n", ["cohort"], ["shell"])) / F.col("n"), F.lit(1.0))
+    factor = consistency_factor(support, dimensions)
 
     def covariance(i: int, j: int) -> str:
-        return f"{widen}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j}) + {floors[i] ** 2 * (i == j)}D"
+        return f"{factor}D * (m{min(i, j)}_{max(i, j)} - m{i} * m{j} / m) / n" + f" + widening[{i}]" * (i == j)
 
     lines = (f"array({', '.join(covariance(i, j) for j in axes)})" for i in axes)
-    return (
-        means.selectExpr(
-            "cohort",
-            "log_det",
-            f"array({', '.join(f'm{i}' for i in axes)}) AS centre",
-            f"array({', '.join(lines)}) AS scatter",
+    refitted = (
+        shells.withColumn("taken", taken)
+        .where("taken > 0")
+        .groupBy("cohort")
+        .agg(*(F.expr(f"sum(taken * {name}) AS {name}") for name in ("n", *moments)))
+        .join(models, "cohort")
+        .selectExpr(
+            "cohort", "widening", "m AS evidence", "log_det AS before",
+            f"array({', '.join(f'm{i} / m' for i in axes)}) AS centre", f"array({', '.join(lines)}) AS scatter",
         )
-        .withColumn("fit", F.expr(_INVERTED))
-        .selectExpr("cohort", "centre", "fit.m AS precision", "log_det - fit.log_det AS gain", "fit.log_det")
     )
+    converged = F.expr(f"coalesce(before - log_det <= {tolerance}, false)")
+    return _with_inverse(refitted).withColumn("converged", converged).drop("before")

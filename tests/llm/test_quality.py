@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.llm import joins
 from rainledger.llm.quality import drop_low_quality, judge_quality
-from rainledger.llm.robust import as_point, chi_square_quantile, fit_minimum_covariance
+from rainledger.llm.robust import as_point, chi_square_quantile, consistency_factor, fit_minimum_covariance
 from rainledger.sources.tables import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
 
@@ -26,7 +27,7 @@ def base_counts(text):
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def test_counts_equal_brute_force_and_decide_alone_in_a_small_corpus(spark):
+def test_counts_equal_brute_force_and_even_a_tiny_corpus_is_fitted(spark):
     draw, filler = random.Random(1), [f"w{n}" for n in range(40)]
     texts = ["".join(draw.choices(["a ", "b\t", "a\n", "é#\r\n", "\x0c", "<|> "], k=50)) for _ in range(30)]
     texts += [" ".join(["a b c d e", *filler[:kept], "a b c d e"]) for kept in (40, 39)]
@@ -34,7 +35,8 @@ def test_counts_equal_brute_force_and_decide_alone_in_a_small_corpus(spark):
     rows = [*enumerate(texts), (None, prose(2, 10)), (None, prose(2, 9)), (0, texts[0])]
     judged = judge_quality(documents(spark, rows)).select(*COUNTS, "kept", "distance").collect()
     assert sorted_rows(row[:-2] for row in judged) == sorted_rows((n, *base_counts(text)) for n, text in rows)
-    assert all(row.kept != row.base_failed and row.distance is None for row in judged)
+    assert all((row.distance is None) == row.base_failed and not (row.kept and row.base_failed) for row in judged)
+    assert [row.kept for row in judge_quality(documents(spark, [(1, prose(1, 50))])).collect()] == [True]
 
 
 @pytest.mark.parametrize("broadcast_rows", [joins.LOOKUP_ROWS, 0])
@@ -54,14 +56,55 @@ def test_outliers_are_judged_within_their_cohort(spark, monkeypatch, broadcast_r
     assert sorted_rows(kept) == sorted_rows(documents(spark, rows[: len(clean)]))
 
 
+def test_outliers_that_only_a_correlation_reveals_need_the_concentration_steps(spark, caplog):
+    def text(seed, stops, capitals):
+        draw, words = random.Random(seed), re.findall("[a-z]+", prose(seed, 400).lower())
+        ends, names = (set(draw.sample(range(400), count)) for count in (stops, capitals))
+        return " ".join((word.title() if n in names else word) + "." * (n in ends) for n, word in enumerate(words))
+
+    # Sentences may be long or short, but have a capital each. The made-up outliers have usual numbers of both.
+    usual = [text(n, 10 + n % 70, 10 + n % 70 + n % 3) for n in range(700)]
+    docs = documents(spark, enumerate([*usual, text(1, 25, 60), text(2, 60, 25), text(3, 30, 55)]))
+    judged = judge_quality(docs).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [700, 701, 702]
+    assert all(row.converged for row in judged) and "not converged" not in caplog.text
+    assert all(row.kept and not row.converged for row in judge_quality(docs, max_steps=0).collect())
+    assert "3 of 3 cohorts have not converged" in caplog.text
+
+
+def fitted(spark, clouds):
+    rows = [(str(name), point) for name, cloud in clouds.items() for point in cloud.tolist()]
+    axes = [F.col("raw")[axis] for axis in range(len(rows[0][1]))]
+    points = literal_table(spark, rows, "cohort string, raw array<double>")
+    points = points.select("cohort", as_point(axes).alias("point"), F.lit(1.0).alias("weight"))
+    return {row.cohort: row for row in fit_minimum_covariance(points, [100.0] * len(axes), 0.75, 0.002).collect()}
+
+
+def test_the_determinant_is_the_least_of_all_subsets_and_only_a_flat_axis_is_widened(spark):
+    draw, factor = np.random.default_rng(2), consistency_factor(0.75, 2)
+
+    def cloud(outliers):
+        inner = draw.multivariate_normal([0, 0], [[1, 0.9], [0.9, 1]], 12 - outliers)
+        return np.round(np.vstack([inner, draw.normal([6, -6], 2, (outliers, 2))]) * 1024) / 1024
+
+    def least(points):
+        scatters = (factor * np.cov(np.transpose(subset), bias=True) for subset in combinations(points, 9))
+        return min(np.linalg.slogdet(scatter)[1] for scatter in scatters)
+
+    clouds = {n: cloud(outliers=3 - n % 2) for n in range(40)}
+    fits = fitted(spark, clouds | {"flat": np.column_stack([draw.normal(size=500), np.arange(500) > 450])})
+    excess = [fits[str(n)].log_det - least(points) for n, points in clouds.items()]
+    # With a spare point to leave out, the steps may end in a local minimum, but never in a far worse one.
+    assert excess[::2] == pytest.approx([0] * 20, abs=1e-4)
+    assert min(excess) > -1e-4 and np.median(excess[1::2]) < 0.1 and max(excess) < 1
+    assert np.diag(fits["flat"].scatter) == pytest.approx([1, 100], rel=0.5)
+
+
 def test_the_estimate_recovers_a_cloud_that_outliers_would_mask(spark):
     draw, covariance = np.random.default_rng(1), np.array([[1, 0.8, 0], [0.8, 1, 0], [0, 0, 4]])
     pure = draw.multivariate_normal([5, -3, 0], covariance, 8000)
     spoiled = np.vstack([pure[:1600], draw.normal([9, -7, 0], 0.2, (400, 3))])
-    rows = [("pure", *point) for point in pure.tolist()] + [("spoiled", *point) for point in spoiled.tolist()]
-    points = literal_table(spark, rows, "cohort string, x double, y double, z double")
-    points = points.select("cohort", as_point([F.col(name) for name in "xyz"]).alias("point"))
-    fits = {row.cohort: row for row in fit_minimum_covariance(points, [0.01] * 3, 0.75, 0.002).collect()}
+    fits = fitted(spark, {"pure": pure, "spoiled": spoiled})
 
     np.testing.assert_allclose(np.linalg.inv(fits["pure"].precision), covariance, rtol=0.1, atol=0.1)
     assert fits["pure"].log_det == pytest.approx(-np.linalg.slogdet(fits["pure"].precision)[1])
