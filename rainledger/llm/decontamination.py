@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
 from rainledger.llm.joins import document_key, drop_documents, lookup
-from rainledger.llm.templates import is_slot, plain_tokens, slot_tokens, template_of
+from rainledger.llm.templates import NAME, is_slot, plain_tokens, slot_tokens, spaced, template_of
+from rainledger.operators.skew import with_group_summary
 from rainledger.scratch import materialize
 
-_DOCUMENT = ["doc_id", "text_hash"]
+# A template window with fewer words than this, beside its placeholders, fits any list or table.
+TELLING_WORDS = 3
 
 # A Bloom filter of at most 2**20 words, three bits a window, whatever the size of the benchmark.
 _FILTER_WORD = "shiftrightunsigned(window_hash, 44)"
@@ -30,38 +34,44 @@ def find_benchmark_items(
     """One row for each document and each benchmark item (``item_id``, ``text``) that it contains.
 
     Both sides are cut into windows of tokens twice: as templates, with typed placeholders, and
-    literally, which also finds copies whose case was changed. Windows are joined on their hash, and
-    those that line up form an occurrence. It counts if it covers ``min_tokens`` tokens or
-    ``min_coverage`` of the item, and if its slots are consistent: where the item repeats a value, the
-    document must repeat its own. ``slot_consistency`` is the share of slots that need no second
-    binding. ``match`` says whether the longest occurrence is ``literal`` or a ``template``.
-
-    Null and empty texts, and texts or items shorter than a window, match nothing. Texts of any length
-    are read whole. Repeated rows on either side count once, and other columns are ignored.
+    literally, which also finds copies whose case was changed. An item shorter than ``window`` is one
+    window of its own length. Windows are joined on their hash, and those that line up form an
+    occurrence. A window of nearly all placeholders extends one that a worded window has started, but
+    starts none, unless it is the most worded of an item that fills a window and has a word at all.
+
+    An occurrence counts if it covers ``min_tokens`` tokens or ``min_coverage`` of the item, and if its
+    slots are consistent. Where the item repeats a name, the document must repeat its own. Numbers and
+    units can be equal by chance, so they are free if the whole item is covered; otherwise
+    ``slot_consistency``, the share of slots that need no second binding, must reach ``min_consistency``.
+    ``match`` says whether the best covered occurrence is ``literal`` or a ``template``.
+
+    Every item that a document holds whole is listed. A part that several items share word for word,
+    such as a common instruction, is listed under the shortest of them only.
+
+    Texts and items that are null or have no token match nothing, and those of any length are read
+    whole. Repeated rows on either side count once, and other columns are ignored.
     """
     items = benchmark.select("item_id", text_or_empty("text").alias("text")).distinct()
-    items = items.select("item_id", F.xxhash64("text").alias("item_hash"), "text")
-    item_windows = materialize(
-        _windows(items, window)
-        .withColumn("slots", F.transform("shape", is_slot))
-        # A window that is mostly placeholders would match any list of names or table of numbers.
-        .where(2 * F.size(F.array_remove("slots", False)) <= window + 2)
-        .selectExpr(
-            "window_hash", "item_id", "item_hash", "match", "tokens AS item_tokens",
-            "start AS item_start", "fillers AS item_fillers", "slots",
-        )
-    )
-    texts = docs.select(*document_key(id_col, text_col), text_or_empty(text_col).alias("text"))
-    likely = _maybe_among(_windows(texts, window), item_windows)
-    likely = materialize(likely.select(*_DOCUMENT, "window_hash", "start", "fillers"))
-    occurrences = _occurrences(lookup(likely, item_windows, ["window_hash"], _DOCUMENT), window)
+    items = materialize(_forms(items.withColumn("item_hash", F.xxhash64("item_id", "text"))).where("size(form) > 0"))
+    own_width = F.least(F.size("form"), F.lit(window))
+    widths = sorted(row[0] for row in items.select(own_width).distinct().collect()) or [window]
+    item_windows = materialize(_item_windows(_windows(items, widths).where(F.col("width") == own_width), window))
+
+    texts = docs.select(F.struct(*document_key(id_col, text_col)).alias("doc"), text_or_empty(text_col).alias("text"))
+    likely = _maybe_among(_windows(_forms(texts), widths), item_windows)
+    likely = materialize(likely.select("doc", "window_hash", "start", "fillers"))
+    suspects = lookup(likely, materialize(_seeds(item_windows)), ["window_hash"], ["doc"])
+    expected = lookup(suspects.select("doc", "variant").distinct(), item_windows, ["variant"], ["doc"])
+    occurrences = _occurrences(expected.join(likely.distinct(), ["doc", "window_hash"]), window)
+
     long_enough = (F.col("matched_tokens") >= min_tokens) | (F.col("coverage") >= min_coverage)
+    consistent = F.col("names_hold") & ((F.col("coverage") == 1) | (F.col("slot_consistency") >= min_consistency))
     details = F.struct("match", "matched_tokens", "coverage", "slot_consistency")
     return (
-        occurrences.where(long_enough & (F.col("slot_consistency") >= min_consistency))
-        .groupBy(*_DOCUMENT, "item_id")
+        occurrences.where(long_enough & consistent)
+        .groupBy("doc", "item_id")
         .agg(F.max(F.struct("coverage", F.col("match") == "literal", details.alias("details"))).alias("best"))
-        .select(*_DOCUMENT, "item_id", "best.details.*")
+        .select("doc.*", "item_id", "best.details.*")
     )
 
 
@@ -75,7 +85,7 @@ def flag_contaminated(
     """
     found = find_benchmark_items(docs, benchmark, id_col=id_col, text_col=text_col, **matching)
     best = F.max(F.struct("coverage", "item_id", "match", "matched_tokens", "slot_consistency"))
-    summary = found.groupBy(F.struct(*_DOCUMENT).alias("key")).agg(F.count("*").alias("n"), best.alias("best"))
+    summary = found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.count("*").alias("n"), best.alias("best"))
     return (
         docs.select(F.struct(*document_key(id_col, text_col)).alias("key"))
         .join(summary, "key", "left")
@@ -91,27 +101,65 @@ def drop_contaminated(
     return drop_documents(docs, found, id_col, text_col)
 
 
-def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by its windows in both forms: their hash, ``shape`` and own ``fillers``."""
-    keys = texts.drop("text").columns
-    forms = (
-        texts.withColumns({"plain": plain_tokens(F.col("text")), "cased": slot_tokens(F.col("text"))})
-        .select(*keys, "plain", "cased", template_of(F.col("cased")).alias("template"))
-        .selectExpr(*keys, "stack(2, 'literal', plain, plain, 'template', template, cased) AS (match, form, own)")
+def _forms(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by a row for each kind of ``match``: the tokens to compare, and the text's ``own``."""
+    return (
+        texts.withColumn("text", spaced(F.col("text")))
+        .withColumns({"plain": plain_tokens(F.col("text")), "cased": slot_tokens(F.col("text"))})
+        .withColumn("template", template_of(F.col("cased")))
+        .selectExpr(
+            *texts.drop("text").columns,
+            "stack(2, 'literal', plain, plain, 'template', template, cased) AS (match, form, own)",
+        )
+    )
+
+
+def _windows(forms: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Replace the tokens by their windows of each ``width``: their hash, ``shape`` and own ``fillers``."""
+    hashes = " ".join(
+        f"WHEN {width} THEN xxhash64(match, {', '.join(f'form[start + {step}]' for step in range(width))})"
+        for width in widths
     )
-    starts = f"IF(size(form) < {width}, array(), sequence(0, size(form) - {width}))"
-    tokens = ", ".join(f"form[start + {step}]" for step in range(width))
-    return forms.selectExpr("*", f"explode({starts}) AS start").selectExpr(
-        *keys,
-        "match",
-        "start",
-        "size(form) AS tokens",
-        f"xxhash64(match, {tokens}) AS window_hash",
-        f"slice(form, start + 1, {width}) AS shape",
-        f"slice(own, start + 1, {width}) AS fillers",
+    return (
+        forms.withColumn("width", F.explode(F.lit(list(widths))))
+        .selectExpr("*", "explode(IF(size(form) < width, array(), sequence(0, size(form) - width))) AS start")
+        .selectExpr(
+            "* EXCEPT (form, own)",
+            "size(form) AS tokens",
+            f"CASE width {hashes} END AS window_hash",
+            "slice(form, start + 1, width) AS shape",
+            "slice(own, start + 1, width) AS fillers",
+        )
     )
 
 
+def _item_windows(windows: DataFrame, full_width: int) -> DataFrame:
+    """The windows of each ``variant``, which is one form of one item, and whether they are ``telling``."""
+    most = F.max("words").over(Window.partitionBy("variant"))
+    best_there_is = (F.col("words") == F.greatest(most, F.lit(1))) & (F.col("width") == full_width)
+    return (
+        windows.withColumn("variant", F.xxhash64("item_hash", "match"))
+        .withColumn("words", F.size(F.filter("shape", lambda token: ~is_slot(token))))
+        .withColumn("telling", F.expr(f"match = 'literal' OR words >= {TELLING_WORDS}") | best_there_is)
+        .selectExpr(
+            "window_hash", "variant", "item_id", "match", "telling", "shape",
+            "tokens AS item_tokens", "start AS item_start", "fillers AS item_fillers",
+        )
+    )
+
+
+def _seeds(item_windows: DataFrame) -> DataFrame:
+    """The variants that a window leads to: the shortest that has it, and those that have no rarer window.
+
+    So an instruction that a thousand items share brings a document one suspect, not a thousand.
+    """
+    telling = item_windows.where("telling").select("window_hash", "variant", "item_tokens").distinct()
+    measures = [F.count("*").alias("sharers"), F.expr("min(struct(item_tokens, variant)).variant AS shortest")]
+    shared = with_group_summary(telling, ["window_hash"], measures, ["variant"])
+    rarest = shared.groupBy("variant").agg(F.expr("min(struct(sharers, window_hash)).window_hash AS window_hash"))
+    return rarest.union(shared.select("shortest", "window_hash")).distinct()
+
+
 def _maybe_among(windows: DataFrame, known: DataFrame) -> DataFrame:
     """Drop, inside the scan, nearly all windows that are not among the known ones."""
     word = F.expr(_FILTER_WORD).alias("word")
@@ -122,28 +170,36 @@ def _maybe_among(windows: DataFrame, known: DataFrame) -> DataFrame:
 def _occurrences(hits: DataFrame, drift: int) -> DataFrame:
     """Gather matching windows into occurrences, and measure each one's extent and slots.
 
-    Windows of one occurrence have nearly the same shift between document and item. Words that were
-    put in or left out move it by less than ``drift``; a second occurrence moves it by an item's length.
+    Windows with the same shift between document and item lie on one diagonal. Words that were put in
+    or left out move it by less than ``drift``; a second occurrence moves it by an item's length. A token
+    that several diagonals of an occurrence reach is read on the longest, and then on the first.
     """
-    pair = [*_DOCUMENT, "item_id", "item_hash", "match", "item_tokens"]
-    by_shift = Window.partitionBy(*pair).orderBy("shift")
-    jump = F.col("shift") - F.lag("shift").over(by_shift) >= drift
-    aligned = (
+    pair = ["doc", "variant", "item_id", "match", "item_tokens"]
+    by_shift, diagonal = Window.partitionBy(*pair).orderBy("shift"), Window.partitionBy(*pair, "shift")
+    # A window stands for its tokens up to the next window, so that each is listed once per diagonal.
+    stride = F.lead("start").over(diagonal.orderBy("start")) - F.col("start")
+    tokens = (
         hits.withColumn("shift", F.col("start") - F.col("item_start"))
-        .withColumn("jump", jump)
+        .repartition(*pair)
+        .withColumns({"started": F.bool_or("telling").over(diagonal), "length": F.count("*").over(diagonal)})
+        .withColumn("stride", F.least(stride, F.size("shape")))
+        .where("started")
+        .withColumn("jump", F.col("shift") - F.lag("shift").over(by_shift) >= drift)
         .withColumn("occurrence", F.count_if("jump").over(by_shift))
-        .selectExpr("*", "posexplode(slots) AS (step, is_slot)")
+        .selectExpr("*", "posexplode(slice(shape, 1, stride)) AS (step, kind)")
+        .selectExpr("*", "item_start + step AS place", "lower(item_fillers[step]) AS original")
+        .groupBy(*pair, "occurrence", "place", "kind", "original")
+        .agg(F.expr("lower(max_by(fillers[step], struct(length, -shift))) AS filler"))
     )
-    binding = "struct(lower(item_fillers[step]) AS original, lower(fillers[step]) AS filler)"
-    gathered = aligned.groupBy(*pair, "occurrence").agg(
-        F.expr("size(collect_set(item_start + step)) AS matched_tokens"),
-        F.expr("size(collect_set(item_start + step) FILTER (WHERE is_slot)) AS n_slots"),
-        F.expr(f"collect_set({binding}) FILTER (WHERE is_slot) AS bindings"),
-    )
-    conflicts = "size(bindings) - size(array_distinct(bindings.original))"
-    return gathered.selectExpr(
-        *pair,
-        "matched_tokens",
-        "matched_tokens / item_tokens AS coverage",
-        f"greatest(1 - ({conflicts}) / greatest(n_slots, 1), 0) AS slot_consistency",
+
+    def second_bindings(among: Column) -> Column:
+        bindings = F.collect_set(F.when(among, F.struct("original", "filler")))
+        return F.size(bindings) - F.size(F.array_distinct(bindings.original))
+
+    slot = is_slot(F.col("kind"))
+    return tokens.groupBy(*pair, "occurrence").agg(
+        F.count("*").cast("int").alias("matched_tokens"),
+        (F.count("*") / F.col("item_tokens")).alias("coverage"),
+        (1 - second_bindings(slot) / F.greatest(F.count_if(slot), F.lit(1))).alias("slot_consistency"),
+        (second_bindings(F.col("kind") == NAME) == 0).alias("names_hold"),
     )

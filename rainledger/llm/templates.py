@@ -37,6 +37,9 @@ OPENERS = """
     That The Their Then There These They This To Was We What When Where Which While Who Why Will With You
 """.split()
 
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+
 _PLAIN = r"[\p{L}\p{M}]+|\p{N}++(?:[.,/:]\p{N}++)*+|[\p{Sc}%]"
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _NOT_NAMES = "|".join([*OPENERS, *map(str.capitalize, NUMBER_WORDS)])
@@ -44,6 +47,12 @@ _NAME_PART = rf"(?=\p{{Lu}})(?!(?:{_NOT_NAMES})(?![\p{{L}}\p{{M}}])){_CAPITALISE
 _NAME = rf"{_NAME_PART}(?: {_NAME_PART})*+"
 
 
+def spaced(text: Column) -> Column:
+    """Make each character of an unspaced script, with its marks, a word of its own."""
+    may_have_any = text.rlike(r"[^\x00-\u0DFF]")
+    return F.when(may_have_any, F.regexp_replace(text, rf"{_UNSPACED}\p{{M}}*+", " $0 ")).otherwise(text)
+
+
 def plain_tokens(text: Column) -> Column:
     """Words, numbers and unit signs in lower case. Punctuation and spacing are dropped."""
     return find_all(F.lower(text), _PLAIN)

@@ -1,7 +1,11 @@
+import random
+import re
+from collections import defaultdict
+
 import pytest
 
-from rainledger.llm import joins
-from rainledger.llm.decontamination import drop_contaminated, flag_contaminated
+from rainledger.llm import decontamination, joins, templates
+from rainledger.llm.decontamination import drop_contaminated, find_benchmark_items, flag_contaminated
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows, table
 
 # Benchmark questions made up for the test.
@@ -14,6 +18,9 @@ PASSAGE = prose(1, 40)
 ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, PASSAGE), (3, None), (4, "too short"), (None, prose(2, 30))]
 ITEMS += [(5, "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15")]
 ITEMS += [(6, "Nina has 9 pears. She eats 2 and gives her aunt 3 of them. Has she any left?")]
+ITEMS += [(7, "What is the capital of Australia?"), (8, "小明有5个苹果，吃了2个，还剩几个苹果？")]
+ITEMS += [(9, "Find the mean of 4, 8, 15, 16, 23, 42, 7, 9, 11 and 30"), (10, "Compute 9, 4, 7, 1, 8, 2, 6, 3")]
+ITEMS += [(11, "Tom buys 3 boxes of pencils at the corner shop and then gives away 3 pencils. How many are left?")]
 
 OTHER_VALUES = QUESTION.format(a="Mary Ann", b="Zoë", x="1,250.5", y="seven", unit="km")
 OTHER_ROLES = (
@@ -38,7 +45,17 @@ CASES = {
     "inconsistent slots": (OTHER_ROLES, None),
     "a few shared words": (" ".join(PASSAGE.split()[10:19]), None),
     "any table of numbers": (" ".join(map(str, range(50, 90))), None),
-    "item shorter than a window": ("too short", None),
+    "item shorter than a window": ("too short", (4, "literal")),
+    "six words": ("what is the capital of australia", (7, "literal")),
+    "six words with another name": ("What is the capital of New Zealand?", (7, "template")),
+    "unspaced script": ("老师问小明有5个苹果，吃了2个，还剩几个苹果呢", (8, "literal")),
+    "unspaced script with other numbers": ("小明有12个苹果，吃了7个，还剩几个苹果？", (8, "template")),
+    "another list of numbers": ("Find the mean of 1, 2, 3, 5, 8, 13, 21, 34, 55 and 89", (9, "template")),
+    "one word and other numbers": ("Compute 10, 40, 70, 11, 80, 20, 60, 30", (10, "template")),
+    "equal numbers that become different": (
+        "Ada buys 5 boxes of pencils at the corner shop and then gives away 7 pencils. How many are left?",
+        (11, "template"),
+    ),
 }
 PLANTED = [(n, f"{prose(10 + n, 50)}. {text} {prose(40 + n, 50)}") for n, (text, _) in enumerate(CASES.values())]
 ODD = [*enumerate(ODD_TEXTS, 100), (None, prose(3, 30)), (None, PASSAGE), (200, PASSAGE), (200, PASSAGE)]
@@ -77,3 +94,83 @@ def test_empty_tables(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).isEmpty()
     flags = flag_contaminated(documents(spark, ODD), benchmark.limit(0)).collect()
     assert [row.contaminated for row in flags] == [False] * len(ODD)
+
+
+def forms(text):
+    """The literal and the template tokens of a plain English text, each with the tokens as written."""
+    written = re.findall(r"[A-Za-z]+|[0-9]+", text)
+    lowered = [token.lower() for token in written]
+
+    def placeholder(token):
+        if token.isdigit() or token.lower() in templates.NUMBER_WORDS:
+            return templates.NUMBER
+        if token in templates.UNITS:
+            return templates.UNIT
+        return templates.NAME if token.istitle() and token not in templates.OPENERS else token.lower()
+
+    return {"literal": (lowered, lowered), "template": (list(map(placeholder, written)), lowered)}
+
+
+def plainly_matched(item, doc):
+    """The matched tokens and slot consistency of each occurrence that counts, by trying every shift."""
+    (shape, originals), (form, fillers), groups = item, doc, []
+    for shift in range(-len(shape), len(form)):
+        starts = [at for at in range(max(-shift, 0), len(shape) - 7) if shape[at : at + 8] == form[at + shift :][:8]]
+        if any(sum(token[0] != "<" for token in shape[at : at + 8]) >= 3 for at in starts):
+            if not groups or shift - max(groups[-1]) >= 8:
+                groups.append({})
+            groups[-1][shift] = starts
+    for group in groups:
+        weakest_first = sorted(group, key=lambda shift: (len(group[shift]), -shift))
+        filled = {at + n: fillers[at + n + shift] for shift in weakest_first for at in group[shift] for n in range(8)}
+        slots, bound = [at for at in filled if shape[at][0] == "<"], defaultdict(set)
+        for at in slots:
+            bound[shape[at], originals[at]].add(filled[at])
+        consistency = 1 - sum(len(values) - 1 for values in bound.values()) / max(len(slots), 1)
+        names_hold = all(len(values) == 1 for (kind, _), values in bound.items() if kind == templates.NAME)
+        long_enough = len(filled) >= 13 or len(filled) / len(shape) >= 0.7
+        if long_enough and names_hold and (len(filled) == len(shape) or consistency >= 0.9):
+            yield len(filled), len(filled) / len(shape), consistency
+
+
+def test_random_restatements_equal_a_plain_matcher(spark):
+    draw = random.Random(4)
+    values = {"{name}": ["Ann", "Bob", "Cleo"], "{number}": ["3", "40", "seven"], "{unit}": ["km", "hours"]}
+
+    def pattern():
+        words = re.findall("[a-z]{4,}", prose(draw.random(), 60))[: draw.randint(8, 22)]
+        followers = ["", "", "", " {name}", " {number}", " {number} {unit}", " {number}" * 9]
+        return " ".join(word + (draw.choice(followers) if n > 2 else "") for n, word in enumerate(words)).split()
+
+    def restated(parts, original):
+        swap = {old: new for kind in values.values() for old, new in zip(kind, draw.sample(kind, len(kind)))}
+        slip, edits = draw.choice([0, 0, 0.3]), draw.choice([0, 0, 0.05])
+        redrawn = (draw.choice(values.get(part, [part])) for part in parts)
+        words = [other if draw.random() < slip else swap.get(word, word) for word, other in zip(original, redrawn)]
+        words = [draw.choice(["", f"{word} extra"]) if draw.random() < edits else word for word in words]
+        return " , ".join(words[draw.choice([0, 0, 3, 9]) :])
+
+    patterns = [pattern() for _ in range(25)]
+    originals = [[draw.choice(values.get(part, [part])) for part in parts] for parts in patterns]
+    items = list(enumerate(map(" ".join, originals)))
+    picks = [draw.choices(range(len(items)), k=2) for _ in range(200)]
+    texts = [" and so on ".join(restated(patterns[n], originals[n]) for n in picked) for picked in picks]
+
+    expected = []
+    for doc_id, doc in enumerate(map(forms, texts)):
+        for item_id, item in items:
+            if found := [(kind, *each) for kind in doc for each in plainly_matched(forms(item)[kind], doc[kind])]:
+                expected.append((doc_id, item_id, *max(found, key=lambda each: (each[2], each[0] == "literal", each))))
+    matched = find_benchmark_items(documents(spark, enumerate(texts)), table(spark, items, "item_id int, text string"))
+    assert sorted_rows(matched.drop("text_hash")) == sorted_rows(expected)
+    assert 200 < len(expected) < 380 and {row[2] for row in expected} == {"literal", "template"}
+
+
+def test_an_instruction_that_all_items_share_does_not_multiply_the_hits(spark, monkeypatch):
+    gather, hits, instruction = decontamination._occurrences, [], prose(7, 30)
+    monkeypatch.setattr(decontamination, "_occurrences", lambda rows, n: hits.append(rows.count()) or gather(rows, n))
+    items = [(n, f"{instruction} {prose(100 + n, 9 + bool(n))}".lower()) for n in range(500)]
+    docs = documents(spark, [*((n, f"{instruction} and more") for n in range(100)), (100, items[77][1])])
+    found = find_benchmark_items(docs, table(spark, items, "item_id int, text string")).select("doc_id", "item_id")
+    assert sorted_rows(found) == sorted_rows([*((n, 0) for n in range(101)), (100, 77)])
+    assert hits[0] < 101 * 60
