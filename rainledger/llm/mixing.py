@@ -7,23 +7,20 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.llm.columns import constant_rows, group_key, let, text_or_empty
-from rainledger.llm.joins import document_key, same_document
+from rainledger.llm.columns import constant_rows, group_key, text_or_empty
+from rainledger.llm.deadlines import earliest_deadline_first
+from rainledger.llm.joins import document_key, lookup, same_document
 from rainledger.llm.ordering import running_sum
-from rainledger.operators.skew import broadcast_if_small
+from rainledger.operators.skew import broadcast_if_small, fan_out
 from rainledger.scratch import materialize
 
-MAX_SOURCES = 10_000
-
-# Weights are rounded to whole slots of a cycle, which has about this many for every hundred sources.
-# Each source gets a slot at least, and that takes under 3% of their weight from the others.
-SLOTS_PER_HUNDRED_SOURCES = 3600
-
-# Appending copies an array, so a cycle's winners are gathered in stretches of this many slots.
-_STRETCH = 512
-
 # A source's shuffled order is cut into 2**12 cells, each summed in a task of its own.
 _CELL_BITS = 12
+_BLOCKS_AT_ONCE = 4096
+
+# A time this close to a whole slot, relative to its size, is that slot. So 1/7 counts as a seventh,
+# although no floating-point number is one.
+_ROUNDING = 2.0**-44
 
 
 def schedule_mixture(
@@ -41,21 +38,22 @@ def schedule_mixture(
 ) -> DataFrame:
     """Place every document, once per epoch, in a stream that holds the target weights throughout.
 
-    Each source is shuffled and cut into blocks of ``block_size``; a document belongs to the block in
-    which it starts. ``size`` defaults to its characters plus one. Block j of a source of weight w is
-    released at floor(j / w) and due at ceil((j + 1) / w), and each ``slot`` goes to the released block
-    with the earliest deadline. After any t slots, the source has had w * t blocks to within less
-    than one. The stream is the ``selected`` rows in the order of ``slot`` and ``offset``.
-
-    Without ``weights``, a source's weight is its total size to the power 1 / ``temperature``. The
-    result's ``weight`` is the target after rounding to whole slots of a cycle. The stream ends when
-    sources with more than ``idle_share`` of the weight have run out; until then their slots stay
-    empty. So 0 stops at the first source that runs out, and 1 selects everything.
-
-    Null is a source like any other, and a null text has size 1. A source without a positive weight
-    gets no slot. Ties on a deadline go to the heavier source, then to the one that sorts first. Repeated
-    rows are each placed, other columns are ignored, and an empty table gives no rows. More than
-    ``MAX_SOURCES`` are refused.
+    Each source is shuffled, laid end to end and cut into blocks of exactly ``block_size``. A document's
+    ``size`` defaults to its characters plus one. It gets a row for its piece in each block: ``size`` of it
+    from ``start`` on, at ``offset`` in its source. Block j of a source of weight w is released at
+    floor(j / w) and due at ceil((j + 1) / w), and each ``slot`` goes to the released block with the
+    earliest deadline. The stream is the ``selected`` rows in the order of ``slot`` and ``offset``.
+
+    Until a source runs out, the rows are ``on_target``: wherever the stream is cut, every source is less
+    than one block away from its weight. The stream ends when sources with more than ``idle_share`` of
+    the weight have run out; until then their slots stay empty. So 0 stops at the first source that runs
+    out, and 1 selects everything. Without ``weights``, a source's weight is its total size to the power
+    1 / ``temperature``. Weights are scaled to sum to 1 and never rounded, however many sources there are.
+
+    Null is a source like any other, and a null text has size 1. A very long text takes as many blocks
+    as it fills. A source without a positive weight gets no slot. Ties on a deadline go to the heavier
+    source, then to the one that sorts first. Repeated rows are each placed, other columns are ignored,
+    and an empty table gives no rows.
     """
     if min(block_size, epochs) < 1:
         raise ValueError("block_size and epochs must be at least 1.")
@@ -68,110 +66,105 @@ def schedule_mixture(
             size.cast("bigint").alias("size"),
         )
     )
-    supply = materialize(sized.groupBy("source_key").agg(F.sum("size").alias("supply")))
-    if supply.count() > MAX_SOURCES:
-        raise ValueError(f"A mixture takes at most {MAX_SOURCES} sources. Group the small ones first.")
-    quotas = _with_horizon(_quotas(supply, weights, temperature), block_size, epochs, idle_share)
-    sources = materialize(supply.join(_with_turns(materialize(quotas)), "source_key", "left"))
+    sources = _weighted(sized.groupBy("source_key").agg(F.sum("size").alias("supply")), weights, temperature)
+    whole_blocks = f"greatest({epochs} * supply DIV {block_size}, 1)"
+    sources = sources.withColumns(
+        {"last_block": F.expr(f"({epochs} * supply - 1) DIV {block_size}"), "runs_out": _release(whole_blocks)}
+    )
+    first_shortage, end = _ends(sources, idle_share)
+    slots = earliest_deadline_first(_blocks(sources), end).select("job.source_key", "job.block", "slot")
 
     draw = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
     shuffled = sized.withColumns({"draw": draw, "cell": F.shiftright(draw, 64 - _CELL_BITS)})
-    laid_out = running_sum(shuffled, "size", ["source_key"], "cell", ["draw", "size"], "start")
+    laid_out = running_sum(shuffled, "size", ["source_key"], "cell", ["draw", "size"], "first")
     return (
-        laid_out.join(F.broadcast(sources), "source_key")
+        lookup(laid_out, sources, ["source_key"], ["draw"])
         .withColumn("epoch", F.expr(f"explode(sequence(0, {epochs - 1}))"))
-        .withColumn("offset", F.expr("epoch * supply + start"))
-        .withColumn("block", F.expr(f"offset DIV {block_size}"))
-        .withColumn("slot", F.expr("block DIV quota * cycle + turns[int(block % quota)]"))
+        .withColumn("first", F.expr("epoch * supply + first"))
+        .withColumn("block", F.expr(f"explode(sequence(first DIV {block_size}, (first + size - 1) DIV {block_size}))"))
+        .withColumn("offset", F.expr(f"greatest(first, block * {block_size})"))
+        .join(materialize(slots), ["source_key", "block"], "left")
+        .withColumns({"release": _release("block"), "deadline": _deadline("block")})
         .selectExpr(
-            "doc_id", "source", "size", "coalesce(quota / cycle, 0) AS weight", "epoch", "offset", "block",
-            "block * cycle DIV quota AS release",
-            "((block + 1) * cycle + quota - 1) DIV quota AS deadline",
-            "slot", "coalesce(slot < horizon, slot IS NOT NULL) AS selected", "text_hash",
+            "doc_id", "source", f"least(first + size, (block + 1) * {block_size}) - offset AS size",
+            "offset - first AS start", "coalesce(weight, 0) AS weight", "epoch", "offset", "block", "release",
+            "deadline", "slot", "slot IS NOT NULL AS selected", f"(slot < {first_shortage}) IS TRUE AS on_target",
+            "text_hash",
         )
     )
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixture) -> DataFrame:
-    """The documents that :func:`schedule_mixture` selects, with all their columns, in stream order.
+def mix_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixture) -> DataFrame:
+    """The stream of :func:`schedule_mixture` as text: each block's ``slot``, ``source`` and ``text``, in order.
 
-    Rows that repeat both id and text share the place of the first of them.
+    Sizes are characters, and every document ends in a line feed.
     """
-    schedule = schedule_mixture(docs, id_col=id_col, text_col=text_col, **mixture).where("selected")
-    first_place = F.min(F.struct("slot", "offset")).alias("place")
-    places = materialize(schedule.groupBy("doc_id", "text_hash", "epoch").agg(first_place))
-    placed = docs.join(broadcast_if_small(places), same_document(docs, places, id_col, text_col))
-    return placed.orderBy(places["place"]).select(docs["*"])
-
-
-def _quotas(supply: DataFrame, weights: Mapping[str | None, float] | None, temperature: float) -> DataFrame:
-    """Each weighted source's ``quota`` of the slots in a ``cycle``."""
-    if weights is None:
-        weighted = supply.withColumn("weight", F.pow("supply", 1 / temperature))
-    else:
-        given = constant_rows(supply.sparkSession, weights.items(), "source string, weight double")
-        weighted = supply.join(given.select(group_key("source").alias("source_key"), "weight"), "source_key")
-    slots = f"{SLOTS_PER_HUNDRED_SOURCES} * ceil(count(*) OVER () / 100)"
-    quota = f"greatest(bigint(rint({slots} * weight / sum(weight) OVER ())), 1) AS quota"
-    return weighted.where("weight > 0").selectExpr("*", quota).selectExpr("*", "sum(quota) OVER () AS cycle")
-
-
-def _with_horizon(quotas: DataFrame, block_size: int, epochs: int, idle_share: float) -> DataFrame:
-    """Add the slot at which the stream ends, or null if it takes everything."""
-    blocks = f"({epochs} * supply + {block_size - 1}) DIV {block_size}"
+    schedule = schedule_mixture(docs, size=None, id_col=id_col, text_col=text_col, **mixture).where("selected")
+    pieces = materialize(schedule)
+    ended = F.concat(F.coalesce(docs[text_col], F.lit("")), F.lit("\n"))
+    piece = F.struct(pieces["offset"], F.substring(ended, pieces["start"] + 1, pieces["size"]).alias("text"))
     return (
-        quotas.selectExpr("*", f"{blocks} * cycle DIV quota AS runs_out")
-        .selectExpr("*", "sum(quota) OVER (ORDER BY runs_out) / cycle AS idle")
-        .selectExpr("*", f"min(IF(idle > {idle_share}D, runs_out, NULL)) OVER () AS horizon")
+        docs.select(id_col, text_col)
+        .distinct()
+        .join(broadcast_if_small(pieces), same_document(docs, pieces, id_col, text_col))
+        .groupBy(pieces["slot"], pieces["source"])
+        .agg(F.array_join(F.sort_array(F.collect_list(piece)).text, "").alias("text"))
+        .orderBy("slot")
     )
 
 
-def _with_turns(quotas: DataFrame) -> DataFrame:
-    """Add each source's ``turns``: its slots in one cycle of earliest-deadline-first.
+def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **mixture) -> DataFrame:
+    """The documents whose first piece :func:`schedule_mixture` selects, whole and in the order of those pieces.
 
-    Every source has had exactly its quota when a cycle ends, so the schedule repeats. Only this one
-    cycle is sequential, and its length does not depend on the number of documents. Sources with equal
-    quotas have equal releases and deadlines, so they compete as one tier and take its slots in turn.
+    They keep all their columns. The rest of a document thus comes early, and its source is ahead by that
+    much until the stream has caught up; :func:`mix_blocks` has no such lead. Rows that repeat both id and
+    text share the place of the first of them.
     """
-    nth = "row_number() OVER (PARTITION BY quota ORDER BY {}) - 1"
-    turns = (
-        quotas.groupBy("cycle", "quota")
-        .agg(F.count("*").alias("members"))
-        .groupBy("cycle")
-        .agg(F.expr("sort_array(collect_list(struct(quota, members)), false) AS tiers"))
-        .select("tiers", F.posexplode(_winners(F.col("tiers"), F.col("cycle"))).alias("slot", "winner"))
-        .selectExpr("slot", "tiers[winner].quota AS quota", "tiers[winner].members AS members")
-        .withColumn("member", F.expr(f"({nth.format('slot')}) % members"))
-        .groupBy("quota", "member")
-        .agg(F.expr("sort_array(collect_list(slot)) AS turns"))
-    )
-    members = quotas.selectExpr("source_key", "quota", "cycle", "horizon", f"{nth.format('source_key')} AS member")
-    return members.join(turns, ["quota", "member"]).drop("member")
-
-
-def _winners(tiers: Column, cycle: Column) -> Column:
-    """For each slot of a cycle, the number of the tier whose released block is due first."""
+    schedule = schedule_mixture(docs, id_col=id_col, text_col=text_col, **mixture).where("selected AND start = 0")
+    first_place = F.min(F.struct("slot", "offset")).alias("place")
+    places = materialize(schedule.groupBy("doc_id", "text_hash", "epoch").agg(first_place))
+    placed = docs.join(broadcast_if_small(places), same_document(docs, places, id_col, text_col))
+    return placed.orderBy(places["place"]).select(docs["*"])
 
-    def progress(served: Column, winners: Column) -> Column:
-        return F.struct(served.alias("served"), winners.alias("winners"))
 
-    def next_slot(state: Column, slot: Column) -> Column:
-        def due(served: Column, tier: Column) -> Column:
-            block, quota = F.floor(served / tiers[tier].members), tiers[tier].quota
-            deadline = F.ceil((block + 1) * cycle / quota).alias("deadline")
-            return F.when(F.floor(block * cycle / quota) <= slot, F.struct(deadline, tier.alias("tier")))
+def _release(block: str) -> Column:
+    return F.expr(f"floor({block} / weight * {1 + _ROUNDING!r}D)")
 
-        def serve(winner: Column) -> Column:
-            served = F.transform(state.served, lambda count, tier: count + (tier == winner).cast("int"))
-            return progress(served, F.concat(state.winners, F.array(winner)))
 
-        return let(F.array_min(F.transform(state.served, due)).tier, serve)
+def _deadline(block: str) -> Column:
+    return F.expr(f"ceil(({block} + 1) / weight * {1 - _ROUNDING!r}D)")
 
-    def next_stretch(state: Column, first: Column) -> Column:
-        slots = F.sequence(first, F.least(first + _STRETCH, cycle) - 1)
-        stretch = F.aggregate(slots, progress(state.served, nobody), next_slot)
-        return let(stretch, lambda end: progress(end.served, F.concat(state.winners, end.winners)))
 
-    nobody = F.array_repeat(F.lit(0), 0)
-    start = progress(F.array_repeat(F.lit(0), F.size(tiers)), nobody)
-    return F.aggregate(F.sequence(F.lit(0), cycle - 1, F.lit(_STRETCH)), start, next_stretch).winners
+def _weighted(supply: DataFrame, weights: Mapping[str | None, float] | None, temperature: float) -> DataFrame:
+    """Add each source's share of all ``weight``, or null if it has none."""
+    if weights is None:
+        sources = supply.withColumn("weight", F.pow("supply", 1 / temperature))
+    else:
+        positive = ((source, float(weight)) for source, weight in weights.items() if weight > 0)
+        given = constant_rows(supply.sparkSession, positive, "source string, weight double")
+        sources = supply.join(given.select(group_key("source").alias("source_key"), "weight"), "source_key", "left")
+    sources = materialize(sources)
+    return sources.withColumn("weight", F.col("weight") / (sources.agg(F.sum("weight")).first()[0] or 1.0))
+
+
+def _ends(sources: DataFrame, idle_share: float) -> tuple[int, int]:
+    """The slot at which the first source runs out, and the one at which the stream ends."""
+    sources = sources.where("weight IS NOT NULL")
+    first, last = sources.agg(F.min("runs_out"), F.max(_deadline("last_block"))).fillna(0).first()
+    if not 0 < idle_share < 1:
+        return first, last if idle_share >= 1 else first
+    moments = sources.groupBy("runs_out", F.expr("floor(64 * log2(runs_out)) AS cell")).agg(F.sum("weight").alias("w"))
+    idle = running_sum(moments, "w", [], "cell", ["runs_out"], "idle")
+    return first, idle.where(f"idle + w > {idle_share + _ROUNDING!r}D").agg(F.min("runs_out")).first()[0] or last
+
+
+def _blocks(sources: DataFrame) -> DataFrame:
+    """Every block as a job. A large source's blocks are listed by many tasks."""
+    firsts = f"explode(sequence(0L, last_block, {_BLOCKS_AT_ONCE})) AS first"
+    stretches = fan_out(sources.where("weight IS NOT NULL").selectExpr("*", firsts), "source_key", "first")
+    blocks = F.expr(f"explode(sequence(first, least(first + {_BLOCKS_AT_ONCE - 1}, last_block)))")
+    return stretches.withColumn("block", blocks).select(
+        F.expr("struct(-weight AS lightness, source_key, block) AS job"),
+        _release("block").alias("release"),
+        _deadline("block").alias("deadline"),
+    )

@@ -79,7 +79,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's block, its release, deadline and slot, and whether the mixture takes it."""
+    """Each document's piece in each block, with the block's release, deadline and slot in the mixture."""
     return schedule_mixture(read_table(spark, folder, "documents"), **MIXTURE).drop("text_hash")
 
 
@@ -144,7 +144,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and resembles its cohort."""
     return judge_quality(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "cohort", "distance",
+        "base_failed", "kept", "cohort", "distance", "converged",
     )
 
 

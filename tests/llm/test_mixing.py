@@ -1,4 +1,5 @@
 import math
+import random
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
@@ -6,8 +7,9 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rainledger.llm.mixing import mix_documents, schedule_mixture
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows
+from rainledger.llm import deadlines
+from rainledger.llm.mixing import mix_blocks, mix_documents, schedule_mixture
+from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows, table
 
 # One heavy source among many light ones: sorting by deadline alone would let it run ahead.
 WEIGHTS = {"a": Fraction(11, 20), "b": Fraction(3, 20)} | {name: Fraction(1, 20) for name in "cdefgh"}
@@ -22,11 +24,53 @@ def earliest_deadline_first(weights, slots):
     served = Counter()
     for slot in range(slots):
         released = [name for name, weight in weights.items() if math.floor(served[name] / weight) <= slot]
-        winner = min(released, key=lambda name: (math.ceil((served[name] + 1) / weights[name]), name))
+        winner = min(released, key=lambda name: (math.ceil((served[name] + 1) / weights[name]), -weights[name], name))
         served[winner] += 1
         yield winner
 
 
+def test_any_jobs_get_the_slots_of_the_sequential_schedule(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "FIRST_LEVELS", 3)
+    monkeypatch.setattr(deadlines, "LATER_LEVELS", 3)
+    draw, expected = random.Random(1), []
+    windows = [(at - int(draw.paretovariate(0.5)), at + int(draw.paretovariate(0.5))) for at in range(1100) if at % 97]
+    jobs = [(job, max(release + 1, 0), deadline) for job, (release, deadline) in enumerate(windows)]
+    waiting = set(jobs)
+    for slot in range(1000):
+        if released := [job for job in waiting if job[1] <= slot]:
+            waiting.remove(winner := min(released, key=lambda job: (job[2], job[0])))
+            expected.append((*winner, slot))
+    placed = deadlines.earliest_deadline_first(table(spark, jobs, "job int, release bigint, deadline bigint"), 1000)
+    assert sorted_rows(placed) == sorted_rows(expected)
+
+
+def test_awkward_weights_and_long_documents_stay_within_a_block_in_characters(spark):
+    weights = {"seventh": Fraction(1, 7), "trace": Fraction(1, 10_000), "third": Fraction(1, 3)}
+    weights["rest"] = 1 - sum(weights.values())
+    draw = random.Random(2)
+    rows = [(n, "x" * draw.choice([3, 150, 900, 40_000]), "en", name) for n, name in enumerate([*weights] * 200)]
+    stream = schedule_mixture(documents(spark, rows), weights, block_size=100).where("selected")
+    pieces = stream.orderBy("slot", "offset").select("slot", "source", "size", "on_target").collect()
+
+    blocks = dict(piece[:2] for piece in pieces)
+    assert len(blocks) > 30_000
+    assert list(blocks.items()) == list(enumerate(earliest_deadline_first(weights, len(blocks))))
+    assert all(piece.on_target for piece in pieces)
+    for name, weight in weights.items():
+        assert max(map(abs, accumulate(piece.size * ((piece.source == name) - weight) for piece in pieces))) < 100
+
+
+def test_blocks_of_text_are_full_and_give_the_documents_back(spark):
+    rows = [(n, " ".join(prose(n, 3 * n).split()), "en", "ab"[n % 2]) for n in range(40)]
+    rows += [(None, None, "en", "a"), rows[5]]
+    blocks = mix_blocks(documents(spark, rows), block_size=64, idle_share=1).collect()
+    assert [row.slot for row in blocks] == sorted({row.slot for row in blocks})
+    for source in "ab":
+        texts = [row.text for row in blocks if row.source == source]
+        assert set(map(len, texts[:-1])) == {64}
+        assert sorted("".join(texts).splitlines()) == sorted(row[1] or "" for row in rows if row[3] == source)
+
+
 def test_the_stream_is_the_sequential_schedule_and_never_a_block_off(spark):
     docs = corpus(spark, {"a": 5000, "b": 900, "unweighted": 5} | dict.fromkeys("cdefgh", 250))
     weights = {name: float(weight) for name, weight in WEIGHTS.items()} | {"absent": 0.5}
@@ -48,8 +92,8 @@ def test_odd_rows_are_laid_end_to_end_in_blocks(spark):
     rows += [(None, prose(1, 50_000), "en", "books"), rows[-1]]
     placed = schedule_mixture(documents(spark, rows), block_size=500, idle_share=1).collect()
 
-    expected = [(doc_id, source, len(text or "") + 1, True) for doc_id, text, _, source in rows]
-    assert sorted_rows((*row[:3], row.selected) for row in placed) == sorted_rows(expected)
+    expected = Counter((doc_id, source, at) for doc_id, text, _, source in rows for at in range(len(text or "") + 1))
+    assert Counter((*row[:2], row.start + at) for row in placed if row.selected for at in range(row.size)) == expected
     roots = {}
     for source in (None, "web", "books"):
         own = sorted((row for row in placed if row.source == source), key=lambda row: row.offset)
@@ -57,7 +101,7 @@ def test_odd_rows_are_laid_end_to_end_in_blocks(spark):
         assert [(row.offset, row.block) for row in own] == [(start, start // 500) for start in starts]
         roots[source] = total**0.5
     for row in placed:
-        assert row.weight == pytest.approx(roots[row.source] / sum(roots.values()), abs=1e-3)
+        assert row.weight == pytest.approx(roots[row.source] / sum(roots.values()), rel=1e-12)
 
 
 def test_mixed_documents_come_in_stream_order_and_repeat_over_epochs(spark):
@@ -76,15 +120,15 @@ def test_a_tiny_source_need_not_end_the_stream(spark):
 
 
 def test_thousands_of_light_sources_leave_a_heavy_one_its_weight(spark):
-    light = [f"site {n}" for n in range(2000)]
-    docs = corpus(spark, {"heavy": 3000} | dict.fromkeys(light, 1))
+    light = [f"site {n}" for n in range(12_000)]
+    docs = corpus(spark, {"heavy": 9000} | dict.fromkeys(light, 1))
     weights = {"heavy": 0.9} | dict.fromkeys(light, 0.1 / len(light))
     rows = schedule_mixture(docs, weights, size=F.lit(1), block_size=1).collect()
     stream = sorted((row for row in rows if row.selected), key=lambda row: row.slot)
 
     assert [row.slot for row in stream] == list(range(len(stream)))
-    assert all(row.release <= row.slot < row.deadline for row in rows)
-    assert sum(row.source == "heavy" for row in stream) / len(stream) == pytest.approx(0.9, rel=0.03)
+    assert all(row.release <= row.slot < row.deadline for row in stream)
+    assert (sum(row.source == "heavy" for row in stream), len(stream)) == (9000, 10_000)
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -70,7 +70,10 @@ def test_benchmark_contamination(spark, sample, leaks, without_python_tasks):
 
 def test_source_mixture(spark, sample, texts, without_python_tasks):
     rows, sizes = queries.source_mixture(spark, sample).collect(), Counter()
-    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert sorted(row.doc_id for row in rows if row.start == 0) == sorted(texts)
+    stream = sorted((row for row in rows if row.on_target), key=lambda row: (row.slot, row.offset))
+    for source, weight in {(row.source, row.weight) for row in rows}:
+        assert max(map(abs, accumulate(row.size * ((row.source == source) - weight) for row in stream))) < 8192
     for row in rows:
         sizes[row.source, row.weight] += row.size * row.selected
     assert all(size / sizes.total() == pytest.approx(weight, rel=0.2) for (_, weight), size in sizes.items())
