@@ -138,4 +138,5 @@ def _redacted(text: Column, spans: Column) -> Column:
 
         return F.concat_ws("", F.transform(spans, piece), between(F.element_at(known.reach, -1), F.length(text)))
 
-    return let(F.struct(F.encode(text, "UTF-32").alias("chars"), running(spans.end, F.greatest).alias("reach")), replaced)
+    reach = running(spans.end, F.greatest)
+    return let(F.struct(F.encode(text, "UTF-32").alias("chars"), reach.alias("reach")), replaced)

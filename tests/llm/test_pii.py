@@ -55,7 +55,8 @@ def test_base_spans_equal_the_plain_patterns(spark, model):
 
 
 def test_long_runs_and_many_spans_are_read_whole(spark, model):
-    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "x@y" + ".z" * 100_000, "+1" + "(" * 300_000, prose(1, 100_000)]
+    runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "x@y" + ".z" * 100_000, "+1" + "(" * 300_000]
+    runs.append(prose(1, 100_000))
     texts = [*(f"{run}; me@example.org" for run in runs), "é me@example.org" * 20_000]
     found = spans_in(spark, model, texts)
     assert [spans[-1][:3] for spans in found] == [("email", len(text) - 14, len(text)) for text in texts]
