@@ -17,14 +17,17 @@ def extract_main_text(
 
     Every element gets a composite text density: its characters per tag, discounted for links. The
     container whose children's densities have the greatest sum holds the article. Menus, headers,
-    footers, sidebars, notices, adverts, forms and comments that are marked as such count as links and
-    are never output. The same goes for a last section whose heading announces comments. Of the article's
-    own header, the headings stay. Character references are decoded, white space in a block becomes one
-    space, and blocks are joined by line feeds in page order. Nothing is shuffled.
+    footers, sidebars, notices, adverts and forms that are called so outright count as links and are
+    never output. So do comments, which are known by their structure or their heading. A name that only
+    hints at furniture, such as "related-work", lowers a block's density, and names of inline elements
+    count for nothing. Of the article's own header, the headings and the lead stay. Character references
+    are decoded, white space in a block becomes one space, and blocks are joined by line feeds in page
+    order. Nothing is shuffled.
 
     Null, empty or textless HTML gives an empty text. Broken markup is read as far as it goes, and pages
-    of any length or depth are read whole. Every input row gives one row, whatever its id and URL. Other
-    columns are ignored, and an empty table gives no rows.
+    of any length or depth are read whole, in linear time. Of containers that tie, the first wins.
+    Every input row gives one row, whatever its id and URL. Other columns are ignored, and an empty
+    table gives no rows.
     """
     inputs = pages.select(
         F.col(id_col).cast("bigint").alias("page_id"),

@@ -3,28 +3,29 @@
 from __future__ import annotations
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
 
 from rainledger.llm.kernels.batches import batches_of, rows_of
-from rainledger.llm.kernels.dom import BLOCKS, FURNITURE_TAGS, HEADINGS, PARAGRAPHS, STORY_CLASSES, Element, Page
+from rainledger.llm.kernels.dom import BLOCKS, HEADINGS, PARAGRAPHS, Element, Page
+from rainledger.llm.kernels.furniture import LABEL_CHARS, Layout, words_of
 
 # How much a density sum counts for more inside an article element, or beside the page's headline.
 ARTICLE_BONUS = 8.0
 
+# How much a density counts for under a name that hints at furniture.
+HINT_DISCOUNT = 1 / 8
+
+# Classes that stand in for the article tag.
+STORY_CLASSES = frozenset("article entry post story".split())
+
 # Containers that are only a part of the text around them, and those that make up a table.
 TEXT_PARTS = frozenset("blockquote dd dl figure li ol ul".split())
 TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 
-# Headings that open reader comments, in English, German, French and Spanish.
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?"
-    r"|\d+ (?:responses?|repl(?:y|ies))|leave a (?:comment|reply)"
-)
+_SENTENCE_ENDS = tuple(".!?…。")
 
 
 def composite_density(chars: int, tags: int, link_chars: int, links: int, page_link_share: float) -> float:
@@ -36,171 +37,173 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
     return chars / tags * math.log(chars / linked * tags / max(links, 1), base)
 
 
-class MeasuredPage:
-    """A page with the density and the density sum of every element. Furniture counts as link text."""
-
-    def __init__(self, html: str):
-        page = Page(html)
-        self.elements, self.pieces = page.elements, page.pieces
-        own = [0] * len(self.elements)
-        for number, text in filter(None, self.pieces):
-            own[number] += len(text.strip())
-        self.chars = self._totals(own)
-        self.marked = self._furniture()
-        self.furniture = self._inherited(self.marked)
-        is_link = [element.tag == "a" for element in self.elements]
-        linked = zip(own, self._inherited(is_link), self.furniture)
+class MeasuredPage(Layout):
+    """A page with the density and the density sum of every element.
+
+    Certain furniture counts as link text. Text under a mere hint adds less to every density sum.
+    """
+
+    def __init__(self, source: str):
+        super().__init__(page := Page(source))
+        is_link = [element.tag == "a" for element in page.elements]
+        linked = zip(self.own_chars, self.in_link, self.furniture)
         own_linked = [chars if link or furniture else 0 for chars, link, furniture in linked]
-        self.link_chars, self.links = self._totals(own_linked), self._totals(is_link)
+        self.link_chars, self.links = page.totals(own_linked), page.totals(is_link)
+        self.marks_within = page.totals(self.marked)
         share = self.link_chars[0] / max(self.chars[0], 1)
         self.density = [
             composite_density(chars, element.end - element.number - 1, link_chars, links - link, share)
             for element, chars, link_chars, links, link in zip(
-                self.elements, self.chars, self.link_chars, self.links, is_link
+                page.elements, self.chars, self.link_chars, self.links, is_link
             )
         ]
+        self.favoured = self._favoured()
+        self.discounts = discounts = self._discounts()
+        trusted = page.totals([chars * discount for chars, discount in zip(self.own_chars, discounts)])
         # An element's own text counts as one more child.
-        self.sums = [composite_density(chars - linked, 1, 0, 0, share) for chars, linked in zip(own, own_linked)]
-        for element in self.elements[1:]:
-            if not self.furniture[element.number]:
-                self.sums[element.parent] += self.density[element.number]
-
-    def _totals(self, own: list[int]) -> list[int]:
-        totals = list(own)
-        for element in self.elements[:0:-1]:
-            totals[element.parent] += totals[element.number]
-        return totals
-
-    def _inherited(self, own: list[bool]) -> list[bool]:
-        flags = list(own)
-        for element in self.elements[1:]:
-            flags[element.number] |= flags[element.parent]
-        return flags
-
-    def _path_to_body(self, element: Element) -> list[Element]:
-        path = [element]
-        while path[-1].number:
-            path.append(self.elements[path[-1].parent])
-        return path
-
-    def _children(self, element: Element) -> Iterator[Element]:
-        number = element.number + 1
-        while number < element.end:
-            yield self.elements[number]
-            number = self.elements[number].end
-
-    def _comment_sections(self) -> Iterator[Element]:
-        """A heading that announces comments, and all after it, if it opens its container's last section."""
-        heading_of, titles, last_sections = [0] * len(self.elements), defaultdict(list), defaultdict(list)
-        for element in self.elements[1:]:
-            heading_of[element.number] = heading_of[element.parent]
-            if element.tag in HEADINGS:
-                heading_of[element.number] = element.number
-                outer = [each for each in last_sections[element.parent] if each.tag < element.tag]
-                last_sections[element.parent] = [*outer, element]
-        for number, text in filter(None, self.pieces):
-            titles[heading_of[number]].append(text)
-        for parent, headings in last_sections.items():
-            for heading in headings:
-                title = " ".join("".join(titles[heading.number]).lower().split())
-                if heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(title):
-                    yield from (each for each in self._children(self.elements[parent]) if each.end > heading.number)
-
-    def _furniture(self) -> list[bool]:
-        """Comments and what is marked as furniture, except a form or a class that wraps the only article."""
-        marked = [element.furniture for element in self.elements]
-        for element in self._comment_sections():
-            marked[element.number] = True
-        anchors = [element for element in self.elements if element.is_article or element.tag == "h1"]
-        covered = self._inherited(marked)
-        if anchors and all(covered[anchor.number] for anchor in anchors):
-            largest = max(anchors, key=lambda anchor: (anchor.is_article, self.chars[anchor.number]))
-            for element in self._path_to_body(largest):
-                if element.tag not in FURNITURE_TAGS and 2 * self.chars[element.number] > self.chars[0]:
-                    marked[element.number] = False
-        return marked
-
-    def _densest(self) -> Element:
-        """The container with the greatest density sum."""
-        marked = [element.is_article for element in self.elements]
-        for element in self.elements:
-            if element.tag == "h1" and element.parent and not self.furniture[element.number]:
-                marked[element.parent] = True
-        favoured = self._inherited(marked)
-        containers = (each for each in self.elements if each.tag in BLOCKS and each.tag not in PARAGRAPHS)
+        self.sums = [
+            composite_density(own - linked, 1, 0, 0, share) * discount
+            for own, linked, discount in zip(self.own_chars, own_linked, discounts)
+        ]
+        for element in page.elements[1:]:
+            if self.chars[number := element.number] and not self.furniture[number]:
+                self.sums[element.parent] += self.density[number] * trusted[number] / self.chars[number]
+
+    def densest(self) -> Element:
+        """The container with the greatest density sum, or the first of several."""
+        containers = (each for each in self.page.elements if each.tag in BLOCKS and each.tag not in PARAGRAPHS)
         return max(
-            [self.elements[0], *containers],
-            key=lambda each: self.sums[each.number] * (ARTICLE_BONUS if favoured[each.number] else 1),
+            [self.page.elements[0], *containers],
+            key=lambda each: self.sums[each.number] * (ARTICLE_BONUS if self.favoured[each.number] else 1),
         )
 
+    def content(self) -> list[bool]:
+        """For each element, whether its own text belongs to the main text.
+
+        The least density on the path from the densest container to the body is the threshold. It admits
+        siblings that carry the article on, and removes lists of links and hinted blocks from within.
+        """
+        elements, path = self.page.elements, self.page.path_to_body(self.densest())
+        threshold = min(self.density[element.number] for element in path)
+        chosen = self._whole(path)
+        harmless = self._harmless_hints(path, chosen)
+        roots = {chosen.number}
+        if chosen.number and not chosen.is_story:
+            siblings = self.page.children(elements[chosen.parent])
+            roots.update(each.number for each in siblings if self._continues(each, chosen, threshold))
+
+        keep, in_header = [False] * len(elements), [False] * len(elements)
+        keep[0] = chosen.number == 0
+        for element in elements[1:]:
+            number = element.number
+            suspect = self.marked[number] or (bool(self.hints[number]) and harmless.isdisjoint(self.hints[number]))
+            if in_header[element.parent]:
+                if self.is_header[number] or not suspect:
+                    keep[number] = self._leads_in(element)
+                    in_header[number] = not keep[number]
+            elif number in roots or keep[element.parent]:
+                if suspect and self.is_header[number]:
+                    in_header[number] = element.parent > 0
+                elif suspect:
+                    keep[number] = self._is_running_text(element, threshold)
+                else:
+                    keep[number] = number in roots or not self._is_link_list(element, threshold)
+        return keep
+
+    def _favoured(self) -> list[bool]:
+        """Whether each element lies in an article element, or in one that has a headline and other text."""
+        favoured = list(self.in_article)
+        for element in self.page.elements:
+            if element.tag == "h1" and element.parent and not self.furniture[element.number]:
+                favoured[element.parent] |= self.running[element.parent] > self.running[element.number]
+        return self.page.inherited(favoured)
+
+    def _discounts(self) -> list[float]:
+        """What each element's own text counts for. Under a hint, that is nothing if the article lies elsewhere."""
+        hinted = self.page.inherited([bool(hints) and not held for hints, held in zip(self.hints, self.holds_article)])
+        return [
+            HINT_DISCOUNT * (favoured or not self.holds_article[0]) if doubted else 1
+            for doubted, favoured in zip(hinted, self.favoured)
+        ]
+
+    def _harmless_hints(self, path: list[Element], chosen: Element) -> set[str]:
+        """The hints that the main text itself bears, which evidently mark no furniture on this page.
+
+        They are those on the path and, if all but the headings lies under hints, those of the longest text.
+        """
+        elements = self.page.elements
+        harmless = set().union(*(self.hints[each.number] for each in path))
+        doubted = self.page.inherited([bool(hints) and harmless.isdisjoint(hints) for hints in self.hints])
+        aside = self.page.inherited([each.tag in HEADINGS or self.marked[each.number] for each in elements])
+        texts = [n for n in range(chosen.number, chosen.end) if self.own_chars[n] and not (aside[n] or self.in_link[n])]
+        texts = [n for n in texts if self.discounts[n]]
+        if texts and all(doubted[n] for n in texts):
+            longest = elements[max(texts, key=self.own_chars.__getitem__)]
+            harmless.update(*(self.hints[each.number] for each in self.page.path_to_body(longest)))
+        return harmless
+
+    def _leads_in(self, element: Element) -> bool:
+        """Whether a part of the article's own header is a heading or a lead, rather than a byline or a date."""
+        if element.tag == "p":
+            return self.chars[element.number] > LABEL_CHARS or self.wording[element.number].endswith(_SENTENCE_ENDS)
+        return element.tag in HEADINGS or self.own_chars[element.number] > LABEL_CHARS
+
     def _is_link_list(self, element: Element, threshold: float) -> bool:
         number = element.number
         is_list = element.tag in ("div", "ol", "section", "table", "ul") and self.links[number] > 1
         return is_list and self.density[number] < threshold and 3 * self.link_chars[number] > 2 * self.chars[number]
 
+    def _is_running_text(self, element: Element, threshold: float) -> bool:
+        """Whether a block belongs to the article in spite of a hint.
+
+        It must be plain prose. Its name may then be a mere anchor: a section's id, or its heading's words.
+        Otherwise the article must go on after it, and its lowered density sum must reach the threshold.
+        """
+        number, around, parts = element.number, self.page.elements[element.parent], self.parts(element)
+        if self.marks_within[number] or 3 * self.link_chars[number] >= self.chars[number]:
+            return False
+        title = words_of(self.wording[parts[0].number]) if parts and parts[0].tag in HEADINGS else None
+        anchor = element.id if element.tag == "section" else None
+        if all(hint == anchor or words_of(hint) == title for hint in self.hints[number]):
+            return True
+        goes_on = self.running_through(around) - self.running_through(element) > LABEL_CHARS
+        return goes_on and len(parts) > 1 and HINT_DISCOUNT * self.sums[number] >= threshold
+
     def _continues(self, sibling: Element, chosen: Element, threshold: float) -> bool:
         """Whether a sibling is a heading, a dense paragraph, a like part, or running text of the main area."""
         if 2 * self.link_chars[sibling.number] > self.chars[sibling.number]:
             return False
-        if self.elements[sibling.parent].is_article and (sibling.tag in PARAGRAPHS or sibling.tag in TEXT_PARTS):
+        if self.headline and sibling.number <= self.headline.number < min(sibling.end, chosen.number):
+            return True
+        if self.page.elements[sibling.parent].is_article and (sibling.tag in PARAGRAPHS or sibling.tag in TEXT_PARTS):
             return True
         dense = self.density[sibling.number] >= threshold
-        if (sibling.tag, sibling.style_class) == (chosen.tag, chosen.style_class):
-            named = bool(sibling.style_class) or sibling.tag == "section"
+        if sibling.is_like(chosen):
+            named = sibling.style_class == chosen.style_class != "" or sibling.tag == "section"
+            named |= not self.hints[sibling.number].isdisjoint(self.hints[chosen.number])
             return named or (dense and 2 * self.sums[sibling.number] >= self.sums[chosen.number])
         if sibling.tag in HEADINGS:
             return sibling.number < chosen.number
         return sibling.tag in PARAGRAPHS and sibling.parent > 0 and dense
 
     def _whole(self, path: list[Element]) -> Element:
-        """The story around the densest container, or else the nearest container that is no mere part."""
-        headlines = self._totals([each.tag == "h1" for each in self.elements])
+        """The story around the densest container, or else the nearest that is no mere part, with its wrappers."""
+        headlines = self.page.totals([each.tag == "h1" for each in self.page.elements])
         for each in path:
             if each.is_story or (headlines[each.number] and STORY_CLASSES.intersection(each.style_class.split())):
                 return each
         whole = next(each for each in path if each.tag not in TEXT_PARTS)
         around = next(each for each in path if each.tag not in TEXT_PARTS and each.tag not in TABLE_PARTS)
         # A table beside the headline and a paragraph holds data. Any other lays out the page.
-        beside = {each.tag for each in self._children(around)}
-        return around if around.number and {"h1", "p"} <= beside and not headlines[whole.number] else whole
-
-    def _headlines(self, keep: list[bool]) -> Iterator[Element]:
-        """The headings in the article's own headers. The rest of a header, such as a byline, stays out."""
-        in_header = [False] * len(self.elements)
-        for element in self.elements[1:]:
-            if element.is_header or not self.marked[element.number]:
-                opens = element.is_header and element.parent > 0 and keep[element.parent]
-                in_header[element.number] = opens or in_header[element.parent]
-            if in_header[element.number] and element.tag in HEADINGS:
-                in_header[element.number] = False
-                yield element
-
-    def content(self) -> list[bool]:
-        """For each element, whether its own text belongs to the main text.
-
-        The least density on the path from the densest container to the body is the threshold. It admits
-        siblings that carry the article on, and it removes lists of links from within.
-        """
-        path = self._path_to_body(self._densest())
-        threshold = min(self.density[element.number] for element in path)
-        chosen = self._whole(path)
-        roots = {chosen.number}
-        if chosen.number and not chosen.is_story:
-            siblings = self._children(self.elements[chosen.parent])
-            roots.update(each.number for each in siblings if self._continues(each, chosen, threshold))
-        keep = [False] * len(self.elements)
-        for element in self.elements:
-            inside = element.number and keep[element.parent] and not self._is_link_list(element, threshold)
-            keep[element.number] = (inside or element.number in roots) and not self.furniture[element.number]
-        for heading in self._headlines(keep):
-            keep[heading.number : heading.end] = [True] * (heading.end - heading.number)
-        return keep
+        beside = {each.tag for each in self.page.children(around)}
+        whole = around if around.number and {"h1", "p"} <= beside and not headlines[whole.number] else whole
+        return next(each for each in reversed(path) if self.chars[each.number] == self.chars[whole.number])
 
 
-def main_text(html: str) -> str:
-    page = MeasuredPage(html)
-    keep = page.content()
-    runs = (pieces for is_text, pieces in groupby(page.pieces, key=bool) if is_text)
+def main_text(source: str) -> str:
+    measured = MeasuredPage(source)
+    keep = measured.content()
+    runs = (pieces for is_text, pieces in groupby(measured.page.pieces, key=bool) if is_text)
     blocks = (" ".join("".join(text for number, text in run if keep[number]).split()) for run in runs)
     return "\n".join(filter(None, blocks))
 

@@ -1,10 +1,15 @@
-"""A forgiving reader that turns HTML into a flat list of elements and a list of text pieces."""
+"""A forgiving reader that turns HTML into a flat list of elements and a list of text pieces.
+
+It takes linear time and accepts any input. As in a browser, a tag, comment or script that is never
+closed runs to the end of the page.
+"""
 
 from __future__ import annotations
 
+import html
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from collections.abc import Iterator
 
 # HTML elements by how they are laid out and parsed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -14,9 +19,8 @@ BLOCKS = PARAGRAPHS | frozenset(
     main menu nav ol section table tbody td tfoot th thead tr ul""".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+RAW_TEXT = frozenset("iframe script style textarea title".split())
+UNSEEN = RAW_TEXT | frozenset("audio button canvas noscript object select svg template video".split())
 
 # The open elements that a start tag ends, and the ones that shield them from it.
 IMPLIED_ENDS = {
@@ -29,68 +33,94 @@ IMPLIED_ENDS = {
     "a": (("a",), ("table",)),
 }
 
-# Tags, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice notices pagination popup promo related replies reply share sharing
-    sidebar social sponsor sponsored subscribe toolbar widget""".split()
+# Once begun, each of these matches whatever follows, so no stretch of the page is scanned twice.
+_MARKUP = re.compile(
+    r"""<(?: !-- (?:-?>|.*?(?:--!?>|\Z))
+           | (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >?
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
 )
-
-# Classes that stand in for the article tag.
-STORY_CLASSES = frozenset("article entry post story".split())
-
-# A class such as "tag-social" or "has-sidebar" gives a topic or a state, not what the element is.
-_QUALIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|topic|with|without)[-_]\S*")
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
+_RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])|\Z", re.IGNORECASE | re.ASCII) for tag in RAW_TEXT}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-
-def _furniture_marks(tag: str, attributes: dict[str, str]) -> set[str]:
-    """The furniture words among an element's names. A heading's id only spells its text."""
-    own_id = "" if tag in HEADINGS else attributes.get("id", "")
-    names = _QUALIFIER.sub("", f"{attributes.get('class', '')} {own_id} {attributes.get('role', '')}")
-    return {word.lower() for word in re.findall("[A-Z]*[a-z]*", names)} & FURNITURE_WORDS
+# Eight digits are beyond the last character already, and Python refuses to convert thousands.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """One element. Its subtree is the elements from ``number`` up to ``end`` in page order.
+    """One element. Its subtree is the elements from ``number`` up to ``end``, and starts at ``first_piece``.
 
     A story is one article from its headline to its end. ``is_article`` also holds for a main area.
     """
 
-    def __init__(self, number: int, parent: int, tag: str, attributes: dict[str, str]):
-        self.number, self.end, self.parent, self.tag = number, number + 1, parent, tag
-        self.style_class = attributes.get("class", "")
-        self.unseen = tag in UNSEEN
-        self.is_story = tag == "article"
-        marks = {tag} if tag in FURNITURE_TAGS or tag == "form" else set()
-        if attributes:
-            self.unseen |= "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-            self.is_story |= attributes.get("role") == "article"
-            marks |= _furniture_marks(tag, attributes)
-        self.is_article = self.is_story or "main" in (tag, attributes.get("role"))
-        self.is_header = marks == {"header"}
-        self.furniture = bool(marks)
-
-
-class Page(HTMLParser):
+    def __init__(self, number: int, parent: int, first_piece: int, tag: str, attributes: dict[str, str]):
+        self.number, self.end, self.parent, self.first_piece, self.tag = number, number + 1, parent, first_piece, tag
+        self.style_class, self.id, self.role = (attributes.get(name, "") for name in ("class", "id", "role"))
+        self.first_class = self.style_class.strip().partition(" ")[0]
+        self.unseen = tag in UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        self.is_story = "article" in (tag, self.role)
+        self.is_article = self.is_story or "main" in (tag, self.role)
+
+    def is_like(self, other: Element) -> bool:
+        """Whether both have the same tag and the same first class."""
+        return (self.tag, self.first_class) == (other.tag, other.first_class)
+
+
+class Page:
     """``elements[0]`` is the body. ``pieces`` are (element number, text), and None between blocks."""
 
-    def __init__(self, html: str):
-        super().__init__()
-        self.elements = [Element(0, -1, "body", {})]
+    def __init__(self, source: str):
+        self.elements = [Element(0, -1, 0, "body", {})]
         self.pieces: list[tuple[int, str] | None] = []
         self._open = self.elements[:]
         self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
         self._block_depths = [0]
         self._ending: set[int] = set()
-        # Browsers read a marked section as a comment, while this parser can reject it.
-        self.feed(html.replace("<![", "<! ["))
-        self.close()
+        self._read(source)
         self._close_from(1)
         self.elements[0].end = len(self.elements)
 
+    def children(self, element: Element) -> Iterator[Element]:
+        number = element.number + 1
+        while number < element.end:
+            yield self.elements[number]
+            number = self.elements[number].end
+
+    def path_to_body(self, element: Element) -> list[Element]:
+        path = [element]
+        while path[-1].number:
+            path.append(self.elements[path[-1].parent])
+        return path
+
+    def totals(self, own: list[int]) -> list[int]:
+        """For each element, the sum over its subtree."""
+        totals = list(own)
+        for element in self.elements[:0:-1]:
+            totals[element.parent] += totals[element.number]
+        return totals
+
+    def inherited(self, own: list[bool]) -> list[bool]:
+        """For each element, whether it or one around it is flagged."""
+        flags = list(own)
+        for element in self.elements[1:]:
+            flags[element.number] |= flags[element.parent]
+        return flags
+
+    def _read(self, source: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(source, at):
+            self._add_text(source[at : markup.start()])
+            closes, tag, attributes = markup.groups("")
+            at, tag = markup.end(), tag.lower()
+            if tag and not closes:
+                self._start(tag, attributes)
+            if closes or attributes == "/" or attributes.endswith((" /", '"/', "'/")):
+                self._end(tag)
+            elif tag in RAW_TEXT:
+                at = _RAW_TEXT_ENDS[tag].search(source, at).start()
+        self._add_text(source[at:])
+
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth or self._open[-1].number in self._ending:
             element = self._open.pop()
@@ -105,7 +135,7 @@ class Page(HTMLParser):
         if depth and all(self._depths[tag][-1] < depth for tag in shields):
             self._close_from(depth)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, listed: str) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS and self._depths["p"][-1]:
@@ -115,8 +145,8 @@ class Page(HTMLParser):
         if tag in BLOCKS or tag == "br":
             self.pieces.append(None)
         if tag not in VOID:
-            attributes = {name: value or "" for name, value in attrs}
-            element = Element(len(self.elements), self._open[-1].number, tag, attributes)
+            attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(listed)}
+            element = Element(len(self.elements), self._open[-1].number, len(self.pieces), tag, attributes)
             element.unseen |= self._open[-1].unseen
             self.elements.append(element)
             self._depths[tag].append(len(self._open))
@@ -124,7 +154,7 @@ class Page(HTMLParser):
                 self._block_depths.append(len(self._open))
             self._open.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         depth = self._depths[tag][-1]
         if tag not in BLOCKS and tag not in UNSEEN and 0 < depth < self._block_depths[-1]:
             # An inline end tag cuts no block short. It takes effect when the blocks inside it have ended.
@@ -132,6 +162,7 @@ class Page(HTMLParser):
         else:
             self._close_nearest(tuple(HEADINGS) if tag in HEADINGS else (tag,))
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self.pieces.append((self._open[-1].number, data))
+    def _add_text(self, text: str) -> None:
+        if text and not self._open[-1].unseen:
+            decoded = html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+            self.pieces.append((self._open[-1].number, decoded))

@@ -1,11 +1,14 @@
 import math
+import random
+import time
+from itertools import count
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rainledger.llm.html_text import extract_main_text
-from rainledger.llm.kernels.density import composite_density, main_text
+from rainledger.llm.kernels.density import HINT_DISCOUNT, MeasuredPage, composite_density, main_text
 from tests.llm.corpus import PAGES, prose, sorted_rows, table
 
 LINES = [" ".join(prose(seed, words).split()) for seed, words in enumerate([60, 2, 90, 45, 1, 70])]
@@ -14,6 +17,12 @@ LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(9))
 ASIDE = " ".join(prose(50, 25).split())
 LONG_ASIDE = "".join(f"<p>{prose(seed, 80)}</p>" for seed in range(60, 68))
 SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <nav> <header> <h1> <h2> comments <![x <!-- &# < x <form>".split()
+SCRAPS += ['<div class="ad-slot">', "<article>", "<script>", "<b>", '="', "&#99999999999", "word " * 30]
+
+
+def posts(pattern):
+    return "".join(pattern.format(name=f"Reader {n}", text=prose(n, 200)) for n in range(30))
+
 
 # Page layouts made up for the test. Each holds the same headline and article.
 LAYOUTS = {
@@ -63,6 +72,30 @@ LAYOUTS = {
         <ul><li>{LINES[4]}</ul><blockquote>{LINES[5]}</blockquote><ul>{LINKS}</ul></main>""",
     "misnested inline tag": f"""
         <span><article><h1>Headline</span></h1>{BODY}</article><div>{ASIDE}</div>""",
+    "wrapper named after the sidebar": f"""
+        <h1>Site</h1><div class="content-sidebar-wrap"><article><h2>Headline</h2>{BODY}</article>
+        <div class="sidebar-primary">{LONG_ASIDE}</div></div>""",
+    "article open for comments": f'<h1>Site</h1><article class="comments-open"><h1>Headline</h1>{BODY}</article>',
+    "everything in widgets": f"""
+        <div class="site-top-menu">{ASIDE}</div><div><div class="part builder-widget builder-widget-heading">
+        <div class="builder-widget-container"><h1>Headline</h1></div></div><div class="part builder-widget">
+        <div class="builder-widget-container">{BODY}</div></div><div class="ad-slot">{ASIDE}</div></div>""",
+    "body in a widget": f'<div><h1>Headline</h1><div class="builder-widget-container">{BODY}</div></div>',
+    "sections with telling ids": f"""
+        <article><h1>Headline</h1><section id="related-work"><p>{LINES[0]}</section><section id="social-impact">
+        <h2>{LINES[1]}</h2><p>{LINES[2]}</section><div class="ad-slot">{ASIDE}</div><p>{'<p>'.join(LINES[3:])}
+        <div id="related-posts"><h3>Related posts</h3><ul>{LINKS}</ul></div></article>""",
+    "thread under a foreign heading": f"""
+        <div><h1>Headline</h1>{BODY}</div><div><h2>Commenti</h2>{posts("<p>{text}</p>")}</div>""",
+    "thread beside the story": f"""
+        <main><article><h1>Headline</h1>{BODY}</article><section><h2>Commenti</h2>{posts("<p>{text}</p>")}""",
+    "unsigned posts beside the paragraphs": f"""
+        <h1>Headline</h1>{BODY}<div><h3>Commenti</h3>{posts("<div><p>{text}</p></div>")}</div>""",
+    "signed posts without a heading": f"""
+        <article><h2>Headline</h2>{BODY}<div id="x">{posts("<div><b>{name}</b> {text}</div>")}</div></article>""",
+    "signed posts in a list": f"""
+        <main><h1>Headline</h1>{BODY}<h3>Opinie</h3><ol>{posts("<li><div><cite>{name}</cite><p>{text}</div>")}</ol>""",
+    "embedded thread": f'<article><h1>Headline</h1>{BODY}<div id="disqus_thread">{LONG_ASIDE}</div></article>',
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Headline</h2><p><b>{'<br><p><b>'.join(LINES)}",
 }
 
@@ -77,11 +110,84 @@ def test_references_spaces_and_inline_markup():
     assert main_text(html) == "a & b <i> \U0001f327 unbroken link\nc\nd\ne"
 
 
+def test_a_hint_on_the_only_text_is_ignored_within_the_article_but_not_beside_it():
+    assert main_text('<article><h1>A long headline</h1><div class="text-widget"><p>Brief.') == "A long headline\nBrief."
+    assert main_text('<div class="ad-slot">Buy now</div><article></article>') == ""
+
+
 def test_a_section_about_comments_is_no_comment_section():
     html = "<article><h1>Syntax</h1><h2>Comments</h2><p>Use a hash.</p><h2>Strings</h2><p>Use quotes.</p>"
     assert main_text(html) == "Syntax\nComments\nUse a hash.\nStrings\nUse quotes."
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<p>It closed at <span class="share-price">41.20</span> <b class="ad">today</b>', "It closed at 41.20 today"),
+        ("<header><p>By someone</p><p>The <i>lead</i> stays.</p></header>", "The lead stays."),
+        ('<div class="related-work"><h2>2 Related Work</h2><p>Others tried.</div>', "2 Related Work\nOthers tried."),
+        ('<table><tr class="header"><th>Year<tr><td>1999</table>', "Year\n1999"),
+        (f"<h2>Steps</h2><ol>{'<li><b>Stir</b> it' * 3}</ol>", "Steps" + "\nStir it" * 3),
+        (f"<div><h2>FAQ</h2>{'<div><h3>Why?</h3><p>Because.</div>' * 3}</div>", "FAQ" + "\nWhy?\nBecause." * 3),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", "\ufffd A \ufffd"),
+        ('<p title="a > b">1 < 2<svg/> <a href=/x/>too</a><p class="cut off', "1 < 2 too"),
+    ],
+    ids=lambda value: value[:20],
+)
+def test_what_only_resembles_furniture_or_markup_stays(part, text):
+    assert main_text(f"<article><h1>Headline</h1>{BODY}{part}") == "\n".join(["Headline", *LINES, text])
+
+
+@pytest.mark.parametrize("unit", ["<a ", '<a b="', "<!--", "<![", "&#1", "<div>x<div>y</div>", "<h2>x<b>", "<li><ul>"])
+def test_time_is_linear_in_the_size_of_broken_pages(unit):
+    def seconds(repeats):
+        started = time.process_time()
+        main_text(f"<h1>Headline</h1>{BODY}{unit * repeats}")
+        return time.process_time() - started
+
+    assert seconds(20_000) < 30 * seconds(2000) + 0.5
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_chosen_subtree_is_that_of_a_naive_recursion(seed):
+    draw, numbers = random.Random(seed), count()
+
+    def tree(tag, depth):
+        """A tag, a class that no other node has, a name, the length of its own text, and its children."""
+        name = draw.choice(["", "", "", "sidebar", "ad-slot"]) if tag == "div" else ""
+        tags = {"p": ["a", "i"], "a": [], "i": []}.get(tag, ["div", "div", "p", "p", "a"]) * (depth < 5)
+        children = [tree(draw.choice(tags), depth + 1) for _ in range(draw.randrange(5) if tags else 0)]
+        return tag, f"n{next(numbers)}" * (tag != "body"), name, draw.choice([0, 9, draw.randrange(400)]), children
+
+    def html(node):
+        tag, own_class, name, chars, children = node
+        return f'<{tag} class="{own_class} {name}">{"x" * chars}{"".join(map(html, children))}</{tag}>'
+
+    def below(node, linked=False):
+        linked = linked or node[0] == "a" or node[2] == "sidebar"
+        return [(node, linked), *(pair for child in node[4] for pair in below(child, linked))]
+
+    def density(node, share):
+        nodes = below(node)
+        chars, linked = sum(each[3] for each, _ in nodes), sum(each[3] * link for each, link in nodes)
+        return composite_density(chars, len(nodes) - 1, linked, sum(each[0] == "a" for each, _ in nodes[1:]), share)
+
+    def trusted(node, weight):
+        weight = HINT_DISCOUNT if node[2] == "ad-slot" else weight
+        return weight * node[3] + sum(trusted(child, weight) for child in node[4])
+
+    def sums(node, share, weight=1):
+        weight = HINT_DISCOUNT if node[2] == "ad-slot" else weight
+        children = [child for child in node[4] if child[2] != "sidebar" and trusted(child, 1)]
+        lowered = (density(one, share) * trusted(one, weight) / sum(n[3] for n, _ in below(one)) for one in children)
+        yield sum(lowered, weight * composite_density(node[3], 1, 0, 0, share)), node[1]
+        yield from (found for child in children if child[0] == "div" for found in sums(child, share, weight))
+
+    for body in (tree("body", 0) for _ in range(100)):
+        share = sum(each[3] * link for each, link in below(body)) / max(sum(each[3] for each, _ in below(body)), 1)
+        assert MeasuredPage(html(body)).densest().first_class == max(sums(body, share), key=lambda pair: pair[0])[1]
+
+
 def test_density_follows_its_formula():
     base = math.log(200 / 160 * 40 + 0.25 * 200 + math.e)
     assert composite_density(200, 8, 40, 2, 0.25) == pytest.approx(25 * math.log(5 * 4) / math.log(base))
