@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import count, pairwise
+from itertools import count, groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from rainledger.llm.kernels.batches import NOT_SPACE, in_slices, rows_of, split_words
+from rainledger.llm.kernels.batches import NOT_SPACE, batches_of, in_slices, rows_of, split_words
 
-SAMPLES = 1024
-SKETCH_BITS = 1024
+# A set is sampled by its smallest hashes, and its sketch has a bit or two for each sample.
+SAMPLES = 2**14
+LEAST_BITS = 1024
 
 # A pair is screened out only this many standard deviations beyond the threshold.
 MARGIN = 5.0
@@ -35,8 +37,31 @@ def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
 
 def odd_sketch(hashes: np.ndarray) -> bytes:
     """Flip one bit for each of the smallest hashes. Samples that two sets share cancel under XOR."""
-    flips = np.bincount((hashes[:SAMPLES] % SKETCH_BITS).astype(np.intp), minlength=SKETCH_BITS)
-    return np.packbits(flips & 1).tobytes()
+    samples = hashes[:SAMPLES]
+    bits = max(LEAST_BITS, 2 ** (len(samples) - 1).bit_length())
+    return np.packbits(np.bincount((samples % bits).astype(np.intp), minlength=bits) & 1).tobytes()
+
+
+def folded(sketch: bytes, bits: int) -> bytes:
+    """What the sketch would be with fewer bits, so that sets of different sizes can be compared."""
+    if 8 * len(sketch) == bits:
+        return sketch
+    return np.bitwise_xor.reduce(np.frombuffer(sketch, np.uint8).reshape(-1, bits // 8)).tobytes()
+
+
+def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
+    words, bounds = split_words(pc.ascii_lower(texts), NOT_SPACE)
+    words = words.dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
+    return (shingle_hashes(hashes[start:stop], width) for start, stop in pairwise(bounds))
+
+
+def hash_shingles(batches: Iterator[pa.RecordBatch], schema: pa.Schema, width: int) -> Iterator[pa.RecordBatch]:
+    """Turn (node, text) into the node and the hashes of its shingles."""
+    for batch in in_slices(batches, "text"):
+        sets = [hashes.view(np.int64) for hashes in _hashed_sets(batch["text"], width)]
+        yield pa.record_batch([batch["node"], sets], schema=schema)
 
 
 def _band_keys(hashes: np.ndarray, permutations: np.ndarray, mixers: np.ndarray) -> np.ndarray:
@@ -53,24 +78,19 @@ def sketch_texts(
     seeds = np.array([xxhash.xxh3_64_intdigest(b"", n) | 1 for n in range(2 * bands * band_rows)], np.uint64)
     permutations, mixers = seeds[0::2, None].astype(np.uint32), seeds[1::2].reshape(bands, band_rows)
 
-    def sketch(word_hashes: np.ndarray) -> tuple:
-        if not len(word_hashes):
+    def sketch(hashes: np.ndarray) -> tuple:
+        if not len(hashes):
             return 0, None, None, None
-        hashes = shingle_hashes(word_hashes, width)
         keys = _band_keys(hashes, permutations, mixers)
         return len(hashes), xxhash.xxh3_128_digest(hashes), keys, odd_sketch(hashes)
 
     for batch in in_slices(batches, "text"):
-        words, bounds = split_words(pc.ascii_lower(batch["text"]), NOT_SPACE)
-        words = words.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[words.indices.to_numpy()]
-        sketches = zip(*(sketch(hashes[start:stop]) for start, stop in pairwise(bounds)))
+        sketches = zip(*map(sketch, _hashed_sets(batch["text"], width)))
         yield pa.record_batch([*batch.drop_columns("text").columns, *map(list, sketches)], schema=schema)
 
 
-def most_differing_bits(size_a: np.ndarray, size_b: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """How many sketch bits may differ between similar sets of these sizes; -1 if none can be similar.
+def most_differing_bits(size_a: np.ndarray, size_b: np.ndarray, threshold: Fraction, bits: int) -> np.ndarray:
+    """How many of ``bits`` may differ between similar sets of these sizes; -1 if none can be similar.
 
     Sets of up to ``SAMPLES`` shingles are sampled whole. For larger ones, the number of samples outside
     the other set is hypergeometric. The mean and variance of the odd bits that d differing samples
@@ -86,10 +106,10 @@ def most_differing_bits(size_a: np.ndarray, size_b: np.ndarray, threshold: Fract
         return np.minimum(other, SAMPLES) - taken + 2 * unshared
 
     samples = np.maximum(surplus(size_a, size_b), surplus(size_b, size_a))
-    bias = np.exp(-2 * samples / SKETCH_BITS)
-    variance = np.abs(SKETCH_BITS / 4 * (1 - bias**2) - samples * bias**2)
-    bits = np.minimum(samples, SKETCH_BITS / 2 * (1 - bias) + MARGIN * np.sqrt(variance))
-    return np.where(shared <= np.minimum(size_a, size_b), bits, -1)
+    bias = np.exp(-2 * samples / bits)
+    variance = np.abs(bits / 4 * (1 - bias**2) - samples * bias**2)
+    odd = np.minimum(samples, bits / 2 * (1 - bias) + MARGIN * np.sqrt(variance))
+    return np.where(shared <= np.minimum(size_a, size_b), odd, -1)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,18 +126,28 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _similar_rows(batch: pa.RecordBatch, threshold: Fraction) -> list[np.ndarray]:
-    """Rows a and b of one tile, on opposite sides and not yet connected, and their sketch distance."""
+    """Rows a and b of one tile, on opposite sides and not yet connected, and their sketch distance.
+
+    Two sketches are compared at the length of the shorter.
+    """
     tile, side, label, size = (batch[name].to_numpy() for name in ("tile", "side", "label", "n_shingles"))
-    sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(tile), -1)
+    lengths, by_length = 8 * pc.binary_length(batch["sketch"]).to_numpy(), []
+    for bits in np.unique(lengths).tolist():
+        fits = lengths >= bits
+        sketches = b"".join(folded(sketch, bits) for sketch in batch["sketch"].filter(fits).to_pylist())
+        by_length.append((bits, np.cumsum(fits) - 1, np.frombuffer(sketches, np.uint64).reshape(-1, bits // 64)))
     tile_end = np.searchsorted(tile, tile, side="right")
     rows, found = np.arange(len(tile)), []
     for gap in count(1):
         rows = rows[rows + gap < tile_end[rows]]
-        a = rows[(side[rows] + side[rows + gap] == 0) & (label[rows] != label[rows + gap])]
-        b = a + gap
-        bits = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1)
-        close = bits <= most_differing_bits(size[a], size[b], threshold)
-        found.append((a[close], b[close], (bits / (size[a] + size[b]))[close]))
+        facing = rows[(side[rows] + side[rows + gap] == 0) & (label[rows] != label[rows + gap])]
+        shorter = np.minimum(lengths[facing], lengths[facing + gap])
+        for bits, place, sketch in by_length:
+            a = facing[shorter == bits]
+            b = a + gap
+            odd = np.bitwise_count(sketch[place[a]] ^ sketch[place[b]]).sum(axis=1)
+            close = odd <= most_differing_bits(size[a], size[b], threshold, bits)
+            found.append((a[close], b[close], (odd / (size[a] + size[b]))[close]))
         if not len(rows):
             return [np.concatenate(column) for column in zip(*found)]
 
@@ -125,16 +155,16 @@ def _similar_rows(batch: pa.RecordBatch, threshold: Fraction) -> list[np.ndarray
 def screen_tiles(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, threshold: Fraction, exhaustive: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes whose sketches are close: all, or each row's lowest and its closest partner."""
+    """Pairs of nodes whose sketches are close: all, or each row's smallest and its closest partner."""
     for batch in _whole_tiles(batches):
-        node = batch["node"].to_numpy()
+        tile, node, size = (batch[name].to_numpy() for name in ("tile", "node", "n_shingles"))
         a, b, distance = _similar_rows(batch, threshold)
         if not exhaustive:
             a, b, distance = np.concatenate([a, b]), np.concatenate([b, a]), np.tile(distance, 2)
-            orders = np.lexsort([node[b], a]), np.lexsort([node[b], distance, a])
+            orders = np.lexsort([node[b], size[b], a]), np.lexsort([node[b], distance, a])
             best = np.union1d(*(order[np.diff(a[order], prepend=-1) > 0] for order in orders))
             a, b, distance = a[best], b[best], distance[best]
-        yield pa.record_batch([node[a], node[b], distance], schema=schema)
+        yield pa.record_batch([tile[a], node[a], node[b], size[b], distance], schema=schema)
 
 
 def _shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
@@ -142,16 +172,23 @@ def _shingle_set(text: bytes, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[step:] for step in range(min(width, len(words))))))
 
 
-def confirm_pairs(
+def confirm_tiles(
     batches: Iterator[pa.RecordBatch], schema: pa.Schema, width: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs whose full sets of shingles, compared word for word, reach the threshold."""
+    """From sorted (tile, node, partners, text): the partners whose full sets, word for word, are similar."""
 
-    def similar(text_a: bytes, text_b: bytes) -> bool:
-        one, other = _shingle_set(text_a, width), _shingle_set(text_b, width)
+    def similar(one: set, other: set) -> bool:
         shared = len(one & other)
         return shared > 0 and shared >= threshold * (len(one) + len(other) - shared)
 
-    for batch in batches:
-        keep = [similar(*texts) for texts in rows_of([batch.select(["text_a", "text_b"])])]
-        yield batch.select(schema.names).filter(pa.array(keep, pa.bool_()))
+    def linked() -> Iterator[tuple[int, list[int]]]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            texts, proposed = {}, {}
+            for _, node, partners, text in rows:
+                texts.setdefault(node, set()).add(text)
+                proposed[node] = partners
+            sets = {node: [_shingle_set(text, width) for text in own] for node, own in texts.items()}
+            for a, partners in proposed.items():
+                yield a, [b for b in partners if any(similar(*both) for both in product(sets[a], sets[b]))]
+
+    return batches_of(linked(), schema)

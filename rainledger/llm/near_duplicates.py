@@ -4,8 +4,10 @@
 2. Nodes that share a band meet in a bucket, which is cut into blocks of bounded size.
 3. A first pass proposes two partners for each node from its own blocks. That is linear, and it already
    connects nearly all of a large group of copies.
-4. A second pass compares whatever is still apart in a bucket with all of that bucket, block by block.
-   So no bucket is capped, and no pair within the bucket's main group is looked at.
+4. A second pass compares the strays, which are still apart from their bucket's main group, with all of
+   that bucket, block by block. So no bucket is capped, and no pair within the main group is looked at.
+5. Many strays in one bucket mean a shared template. Such nodes are bucketed again by their rarest
+   shingles, which loses no link either, and each uses whichever of its two sets of buckets is smaller.
 """
 
 from __future__ import annotations
@@ -13,14 +15,15 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.kernels.sketches import confirm_pairs, screen_tiles, sketch_texts
+from rainledger.llm.kernels.sketches import confirm_tiles, hash_shingles, screen_tiles, sketch_texts
 from rainledger.llm.tasks import run_kernel
 from rainledger.operators.components import connected_components, label_components
 from rainledger.operators.skew import (
+    as_lookup,
     broadcast_if_small,
     fan_out,
     per_salt,
@@ -32,9 +35,17 @@ from rainledger.operators.skew import (
 from rainledger.scratch import materialize
 
 BAND_ROWS = 5
+
+# A block holds this many nodes, where a long text counts once for each so many shingles.
 BLOCK_NODES = 256
+SHINGLES_PER_NODE = 2048
+
+# A bucket with more strays than this is crowded.
+CROWD = 32
 
 _SKETCHED = ("node", "n_shingles", "sketch")
+_MEMBER = ("bucket", "group", *_SKETCHED)
+_LOAD = f"1 + n_shingles DIV {SHINGLES_PER_NODE}"
 
 
 def bands_needed(threshold: float, miss_rate: float) -> int:
@@ -59,7 +70,8 @@ def group_near_duplicates(
 
     A null or wordless text has no shingles and is linked to nothing. Ids are integers. Rows that
     share an id are one document and each get a row. A row with a null id is linked to nothing, has a
-    null ``component_id`` and is kept. Other columns are ignored, and an empty table gives no rows.
+    null ``component_id`` and is kept. Texts of any length are shingled whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs at least one word.")
@@ -98,30 +110,34 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **grouping) ->
 
 def _components(nodes: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """The ``component`` of every ``node`` that has a confirmed link."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    measures = [F.count("*").alias("nodes"), F.min("node").alias("leader")]
+    banded = nodes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
+    measures = ["count(*) AS nodes", f"sum({_LOAD}) AS load", "min(struct(n_shingles, node)).node AS leader"]
     members = materialize(
-        with_group_summary(banded, ["bucket"], measures, ["node"], having="nodes > 1")
-        .join(nodes.select(*_SKETCHED), "node")
-        .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY node ORDER BY bucket) = 1"))
+        with_group_summary(banded, ["bucket"], list(map(F.expr, measures)), ["node"], having="nodes > 1")
+        .join(nodes.select("node", "n_shingles", "sketch"), ["node", "n_shingles"])
+        .withColumn("is_first", F.expr("row_number() OVER (PARTITION BY node, n_shingles ORDER BY bucket) = 1"))
     )
     candidates = broadcast_if_small(members.where("is_first").select("node"))
-    texts = materialize(texts.selectExpr("doc_id AS node", "binary(text) AS text").join(candidates, "node"))
+    texts = materialize(texts.withColumnRenamed("doc_id", "node").join(candidates, "node", "left_semi"))
 
     def links(tiles: DataFrame, exhaustive: bool) -> DataFrame:
         filled = fan_out(tiles, "tile").sortWithinPartitions("tile")
-        columns = "a bigint, b bigint, distance double"
+        columns = "tile bigint, a bigint, b bigint, size bigint, distance double"
         pairs = run_kernel(filled, screen_tiles, columns, threshold=threshold, exhaustive=exhaustive)
         if not exhaustive:
-            best = pairs.groupBy("a").agg(F.expr("array(min(b), min(struct(distance, b)).b) AS partners"))
-            pairs = best.selectExpr("a", "explode(partners) AS b")
-        pairs = materialize(pairs.selectExpr("least(a, b) AS low", "greatest(a, b) AS high").distinct())
-        return materialize(_confirmed(pairs.toDF("a", "b"), texts, width, threshold))
-
-    first = links(_tiles_within_blocks(members), exhaustive=False)
-    components = materialize(connected_components(first))
-    labelled = materialize(label_components(members, components).withColumnRenamed("component", "label"))
-    second = links(_tiles_across_groups(labelled), exhaustive=True)
+            best = ", ".join(f"min(struct(double({measure}) AS key, b, tile))" for measure in ("size", "distance"))
+            pairs = pairs.groupBy("a").agg(F.expr(f"array({best}) AS partners")).selectExpr("a", "inline(partners)")
+        pairs = pairs.groupBy(F.least("a", "b"), F.greatest("a", "b")).agg(F.min("tile")).toDF("a", "b", "tile")
+        return materialize(_confirmed(materialize(pairs), texts, width, threshold))
+
+    components = materialize(connected_components(links(_tiles_within_blocks(members), exhaustive=False)))
+    sized = with_group_summary(components, ["component"], [F.count("*").alias("size")], ["node"])
+    grouped = label_components(members, sized).withColumn("group", F.expr("struct(size, component)"))
+    apart = materialize(_with_loads(_with_strays(grouped.select(*_MEMBER))))
+    if not (crowded := apart.where(F.col("strays") > CROWD)).isEmpty():
+        thinned = _with_loads(_cheaper_buckets(crowded, _rare_shingle_buckets(crowded, texts, width, threshold)))
+        apart = apart.where(F.col("strays") <= CROWD).unionByName(thinned)
+    second = links(_tiles_across_groups(apart), exhaustive=True)
     return components if second.isEmpty() else materialize(_joined(components, second))
 
 
@@ -134,13 +150,69 @@ def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
     return label_components(members.toDF("member", "node"), merged).selectExpr("member AS node", "component")
 
 
-def _blocks(nodes: Column) -> Column:
-    return F.ceil(nodes / BLOCK_NODES)
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, with their ``nodes``. All but the greatest group are strays.
+
+    Groups rank alike in every bucket, so of two nodes that are apart, the same one is always a stray.
+    """
+    measures = [F.count("*").alias("nodes"), F.max("group").alias("main"), F.min("group").alias("least")]
+    mixed = with_group_summary(members, ["bucket"], measures, ["node"], having="least < main")
+    return mixed.select(*_MEMBER, "nodes", (F.col("group") < F.col("main")).alias("is_stray"))
+
+
+def _with_loads(members: DataFrame) -> DataFrame:
+    """The buckets that have ``strays``, with the load of these and of the other nodes."""
+    measures = [
+        F.expr("count_if(is_stray) AS strays"),
+        F.expr(f"sum(IF(is_stray, {_LOAD}, 0)) AS stray_load"),
+        F.expr(f"sum(IF(is_stray, 0, {_LOAD})) AS other_load"),
+    ]
+    return with_group_summary(members, ["bucket"], measures, ["node"], having="strays > 0")
+
+
+def _rare_shingle_buckets(crowded: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Buckets in which any two similar nodes of the crowds meet (Xiao, Wang, Lin and Yu, 2008).
+
+    Shingles are ordered from the rarest, and all that the same nodes hold make one bucket. Two sets
+    cannot share more than what either has left from their first common shingle on. So a node stays in a
+    bucket only if what it has left is enough for some partner there. A template comes last in that
+    order, and is not enough for texts that have much of their own.
+    """
+    nodes = materialize(crowded.select("group", *_SKETCHED).distinct())
+    own_texts = texts.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
+    sets = materialize(run_kernel(own_texts, hash_shingles, "node bigint, shingles array<bigint>", width=width))
+    held = sets.selectExpr("node", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
+    shared = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(node)) AS who"))
+    left = "sum(count) OVER (PARTITION BY node, n_shingles ORDER BY holders DESC, who)"
+    largest_partner = f"{left} * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - n_shingles"
+    entries = materialize(
+        held.join(as_lookup(shared.where("holders > 1")), "shingle")
+        .groupBy("node", "n_shingles", "holders", "who")
+        .count()
+        .selectExpr("node", "n_shingles", "xxhash64(holders, who) AS bucket", f"{largest_partner} AS reach")
+        .where(f"reach * {threshold.denominator} >= n_shingles * {threshold.numerator}")
+    )
+    measures = [F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")]
+    viable = with_group_summary(entries, ["bucket"], measures, ["node"], having="smallest <= furthest")
+    return viable.where("smallest <= reach AND n_shingles <= furthest").join(nodes, ["node", "n_shingles"])
+
+
+def _cheaper_buckets(by_band: DataFrame, by_shingle: DataFrame) -> DataFrame:
+    """Both kinds of bucket, with each node a stray only in the kind where it meets fewer others."""
+    by_shingle = _with_strays(by_shingle)
+    both = by_band.select(*by_shingle.columns, F.lit(1).alias("kind")).union(by_shingle.select("*", F.lit(-1)))
+    saving = F.sum(F.expr("IF(is_stray, kind * nodes, 0)")).over(Window.partitionBy("node"))
+    is_cheaper = F.col("kind") == F.when(saving > 0, -1).otherwise(1)
+    return materialize(both.withColumn("is_stray", F.col("is_stray") & is_cheaper).drop("kind"))
+
+
+def _blocks(load: str) -> Column:
+    return F.ceil(F.col(load) / BLOCK_NODES)
 
 
 def _tiles_within_blocks(members: DataFrame) -> DataFrame:
-    """One tile per block. A bucket's least node joins all of its blocks, and so ties them together."""
-    blocks = _blocks(F.col("nodes"))
+    """One tile per block. A bucket's smallest set joins all of its blocks, and so ties them together."""
+    blocks = _blocks("load")
     own = F.array(F.pmod(F.xxhash64("bucket", "node"), blocks))
     visited = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(own)
     return members.withColumn("block", F.explode(visited)).selectExpr(
@@ -149,41 +221,25 @@ def _tiles_within_blocks(members: DataFrame) -> DataFrame:
 
 
 def _tiles_across_groups(members: DataFrame) -> DataFrame:
-    """Tiles that set each block of a bucket's strays against every block of the bucket.
-
-    Strays are the nodes outside the bucket's largest group. Their blocks are numbered first.
-    """
-    members = salted(members, "node")
-    buckets = (
-        members.groupBy("bucket", "label")
-        .agg(F.count("*").alias("count"), salts_in_use())
-        .selectExpr("bucket", "label", "count", "posexplode(salts) AS (nth, salt)")
-        .groupBy("bucket")
-        .agg(
-            F.expr("max(struct(count, label)) AS main"),
-            F.expr("sum(count) FILTER (WHERE nth = 0) - max(count) AS strays"),
-            salts_in_use(),
-        )
-        .where("strays > 0")
-    )
-    stray_blocks, main_blocks = _blocks(F.col("strays")), _blocks(F.col("main.count"))
-    is_stray, draw = F.col("label") != F.col("main.label"), F.xxhash64("bucket", "node")
-    own = F.when(is_stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, main_blocks))
-    opposite = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, main_blocks).otherwise(0) - 1)
-    return (
-        members.join(per_salt(buckets), ["bucket", "salt"])
-        .select("bucket", "label", *_SKETCHED, own.alias("own"), F.explode(opposite).alias("block"))
-        .selectExpr(
-            "xxhash64(bucket, least(own, block), greatest(own, block)) AS tile",
-            "int(sign(own - block)) AS side", "label", *_SKETCHED,
-        )
+    """Tiles that set each block of a bucket's strays, which are numbered first, against every block of it."""
+    stray_blocks, other_blocks = _blocks("stray_load"), _blocks("other_load")
+    is_stray, draw = F.col("is_stray"), F.xxhash64("bucket", "node")
+    own = F.when(is_stray, F.pmod(draw, stray_blocks)).otherwise(stray_blocks + F.pmod(draw, other_blocks))
+    opposite = F.sequence(F.lit(0), stray_blocks + F.when(is_stray, other_blocks).otherwise(0) - 1)
+    return members.select(*_MEMBER, own.alias("own"), F.explode(opposite).alias("block")).selectExpr(
+        "xxhash64(bucket, least(own, block), greatest(own, block)) AS tile",
+        "int(sign(own - block)) AS side", "group.component AS label", *_SKETCHED,
     )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """Fetch both texts of each pair, spreading a popular node's pairs, and compare the full sets."""
-    ends = pairs.selectExpr("a", "b", "explode(array(a, b)) AS node")
-    fetched = fan_out(salted_join(ends, texts, ["node"], ["a", "b"]), "a", "b")
-    sides = (F.expr(f"max(IF(node = {end}, text, NULL)) AS text_{end}") for end in "ab")
-    both = fetched.groupBy("a", "b").agg(*sides)
-    return run_kernel(both, confirm_pairs, "a bigint, b bigint", width=width, threshold=threshold)
+    """Compare the full sets of each pair. A text goes once to each tile in which it has any partners."""
+    ends = (
+        pairs.selectExpr("tile", "stack(2, a, b, b, NULL) AS (node, partner)")
+        .groupBy("tile", "node")
+        .agg(F.collect_list("partner").alias("partners"))
+    )
+    fetched = salted_join(ends, texts, ["node"], ["tile"]).selectExpr("tile", "node", "partners", "binary(text)")
+    tiles = fan_out(fetched, "tile").sortWithinPartitions("tile")
+    linked = run_kernel(tiles, confirm_tiles, "a bigint, partners array<bigint>", width=width, threshold=threshold)
+    return linked.selectExpr("a", "explode(partners) AS b")

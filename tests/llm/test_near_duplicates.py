@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from rainledger.llm import near_duplicates
-from rainledger.llm.kernels.sketches import most_differing_bits, odd_sketch
+from rainledger.llm.kernels.sketches import folded, most_differing_bits, odd_sketch
 from rainledger.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sorted_rows
 
@@ -43,8 +43,9 @@ def rows():
     return numbered + numbered[:4]
 
 
-@pytest.mark.parametrize("width, percent, block", [(3, 85, 4), (5, 80, 256)])
-def test_groups_equal_brute_force_whatever_the_block_size(spark, rows, monkeypatch, width, percent, block):
+@pytest.mark.parametrize("width, percent, block, crowd", [(3, 85, 4, 0), (5, 80, 256, 32)])
+def test_groups_equal_brute_force_whatever_the_block_size(spark, rows, monkeypatch, width, percent, block, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
     groups = group_near_duplicates(documents(spark, rows), width, percent / 100)
     assert sorted_rows(groups) == brute_force(rows, width, percent)
@@ -68,7 +69,7 @@ def test_a_large_group_needs_few_confirmations(spark, monkeypatch):
 @pytest.mark.parametrize("size", [40, 1000, 1100, 20_000])
 def test_odd_sketches_pass_the_threshold_and_stop_clearly_less(size):
     draw, sizes = np.random.default_rng(size), np.array([size])
-    limit = most_differing_bits(sizes, sizes, Fraction(85, 100))[0]
+    limit = most_differing_bits(sizes, sizes, Fraction(85, 100), 8 * len(odd_sketch(np.arange(size))))[0]
 
     def differing_bits(similarity):
         own = int(size * (1 - similarity) / (1 + similarity))
@@ -79,5 +80,46 @@ def test_odd_sketches_pass_the_threshold_and_stop_clearly_less(size):
     assert max(differing_bits(0.85) for _ in range(200)) <= limit < min(differing_bits(0.6) for _ in range(200))
 
 
+def test_a_folded_sketch_is_comparable_with_that_of_a_smaller_set():
+    hashes = np.random.default_rng(1).integers(0, 2**64, 1030, np.uint64)
+    large, small = odd_sketch(hashes), odd_sketch(hashes[:1020])
+    assert len(large) == 2 * len(small)
+    assert (int.from_bytes(folded(large, 1024)) ^ int.from_bytes(small)).bit_count() <= 10
+
+
+def templated(count, template_words, own_words):
+    template = prose(6, template_words)
+    return [(n, f"{template} {prose(1000 + n, own_words(n))}") for n in range(count)]
+
+
+def test_the_work_on_a_templated_crowd_grows_in_proportion(spark, monkeypatch):
+    run, rows_sent = near_duplicates.run_kernel, []
+
+    def counted(rows, *kernel, **parameters):
+        rows_sent[-1] += rows.count()
+        return run(rows, *kernel, **parameters)
+
+    monkeypatch.setattr(near_duplicates, "run_kernel", counted)
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 16)
+    for count in (150, 600):
+        rows_sent.append(0)
+        groups = group_near_duplicates(documents(spark, templated(count, 1000, lambda n: 110)), 3, 0.85)
+        assert groups.where("kept").count() == count
+    assert rows_sent[1] < 5 * rows_sent[0]
+
+
+def test_rare_shingles_alone_find_every_link_in_a_crowd(spark, monkeypatch):
+    within_blocks = near_duplicates._tiles_within_blocks
+    monkeypatch.setattr(near_duplicates, "_tiles_within_blocks", lambda members: within_blocks(members.limit(0)))
+    monkeypatch.setattr(near_duplicates, "_cheaper_buckets", lambda _, rare: near_duplicates._with_strays(rare))
+    monkeypatch.setattr(near_duplicates, "CROWD", 0)
+    # The template links two texts with up to 60 words of their own between them: 29 and 31, but not 32.
+    rows = templated(80, 342, lambda n: [29, 31, 32][n] if n < 3 else 32 + n)
+    rows += [(100 + n, edited(text, 4 + n % 12, n)) for n, text in rows[3:]]
+    expected = brute_force(rows, 3, 85)
+    assert sorted_rows(group_near_duplicates(documents(spark, rows), 3, 0.85)) == expected
+    assert 80 < sum(row[-1] for row in expected) < 130
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
