@@ -20,13 +20,15 @@ from rainledger.llm.kernels.storage import new_file, open_file
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_HEAD = re.compile(rb"(?:HTTP/.*?(?:\r?\n\r?\n|\Z))?", re.DOTALL)
+
 
 def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
 def _target(url: str | None) -> str:
-    """A URL that cannot break out of its header line."""
+    """A URL, or other value, that cannot break out of its header line."""
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or "about:blank")
 
 
@@ -55,8 +57,11 @@ def _info_record(name: str, date: str) -> bytes:
     return _record(fields, b"software: rainledger\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(row: tuple, date: str) -> bytes:
-    page_id, url, digest, length, original, payload = row
+def _page_record(row: tuple, default_date: str) -> bytes:
+    page_id, url, date, digest, length, original, head, payload = row
+    date = _target(date or default_date)
+    if head is None:
+        head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % length
     fields = {
         "WARC-Type": "revisit" if original else "response",
         "WARC-Record-ID": _record_id(page_id, url, digest, date),
@@ -64,17 +69,17 @@ def _page_record(row: tuple, date: str) -> bytes:
         "WARC-Target-URI": _target(url),
         "WARC-Page-ID": page_id,
         "WARC-Payload-Digest": f"sha1:{_base32(digest)}",
-        "Content-Type": "application/http; msgtype=response",
+        "Content-Type": "application/http; msgtype=response" if head else "application/octet-stream",
     }
     if original:
+        original_date = _target(original["date"] or default_date)
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
+            "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, original_date),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original_date,
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {length}\r\n\r\n"
-    return _record(fields, http.encode() + (payload or b""))
+    return _record(fields, head + (payload or b""))
 
 
 def write_records(
@@ -126,12 +131,13 @@ def read_records(
     def described(fields: dict[str, str], block: bytes) -> tuple:
         payload = length = None
         digest = fields.get("warc-payload-digest", "").rpartition(":")[2].upper()
+        head = _HTTP_HEAD.match(block)[0]
         if fields["warc-type"] == "response":
-            payload = block.partition(b"\r\n\r\n")[2] if block.startswith(b"HTTP/") else block
+            payload = block[len(head) :]
             digest, length = _base32(hashlib.sha1(payload).digest()), len(payload)
         names = ("warc-type", "warc-record-id", "warc-target-uri", "warc-date", "warc-refers-to")
         page_id = int(fields["warc-page-id"]) if "warc-page-id" in fields else None
-        return page_id, *map(fields.get, names), digest, length, payload if with_payloads else None
+        return page_id, *map(fields.get, names), digest, length, head, payload if with_payloads else None
 
     def records() -> Iterator[tuple]:
         for (uri,) in rows_of(batches):

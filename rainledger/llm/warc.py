@@ -17,7 +17,7 @@ INDEX = "_index/files"
 
 RECORD_COLUMNS = (
     "file string, page_id bigint, record_type string, record_id string, url string, date string,"
-    " refers_to_record string, payload_digest string, payload_bytes bigint, payload binary"
+    " refers_to_record string, payload_digest string, payload_bytes bigint, http_head binary, payload binary"
 )
 
 
@@ -31,6 +31,8 @@ def write_archives(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    date_col: str | None = None,
+    head_col: str | None = None,
 ) -> DataFrame:
     """Write one record per page with fresh headers, and return the list of archives.
 
@@ -38,9 +40,13 @@ def write_archives(
     (then URL) is the response and the others revisit it. Only headers are shuffled by digest, and a
     common digest is spread over many tasks. The list is also stored under ``_index``, last of all.
 
+    ``date_col`` may give each capture's own WARC date, and ``head_col`` its HTTP status line and headers.
+    Where they are absent or null, a page is a successful UTF-8 response at ``captured_at``, by default now.
+
     Null HTML is an empty payload, and a null URL is written as ``about:blank``. Ids are integers, kept
     in the field ``WARC-Page-ID``; a null one is the least. A row that is repeated whole gives the same
-    record again. Other columns are ignored, and an empty table gives no archives.
+    record again. A page of any length is one record, and never cut between archives. Other columns are
+    ignored, and an empty table gives no archives.
     """
     spark = pages.sparkSession
     folder = empty_folder(spark, folder)
@@ -48,23 +54,25 @@ def write_archives(
         F.col(id_col).cast("bigint").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),
         text_or_empty(html_col).cast("binary").alias("payload"),
+        (F.col(date_col) if date_col else F.lit(None)).cast("string").alias("date"),
+        (F.col(head_col) if head_col else F.lit(None)).cast("binary").alias("head"),
     ).selectExpr(
         "*",
         "unhex(sha1(payload)) AS digest",
         "length(payload) AS payload_bytes",
-        "struct(page_id, xxhash64(url, payload) AS content) AS capture",
+        "struct(page_id, xxhash64(url, date, payload) AS content) AS capture",
     )
     headers = materialize(captures.drop("payload").where(F.col("payload_bytes") >= min_revisit_bytes))
-    measures = [F.expr("max(struct(page_id, url)) AS original"), F.count("*").alias("captures")]
+    measures = [F.expr("max(struct(page_id, url, date)) AS original"), F.count("*").alias("captures")]
     copies = with_group_summary(headers, ["digest"], measures, ["capture"], having="captures > 1")
-    revisits = materialize(copies.where("original != struct(page_id, url)"))
+    revisits = materialize(copies.where("original != struct(page_id, url, date)"))
     responses = captures.join(broadcast_if_small(revisits.select("capture")), "capture", "left_anti")
     records = responses.unionByName(revisits, allowMissingColumns=True).select(
-        "page_id", "url", "digest", "payload_bytes", "original", "payload"
+        "page_id", "url", "date", "digest", "payload_bytes", "original", "head", "payload"
     )
     archives = run_kernel(
         # A task that is run again after a lost executor must write the same archives.
-        records.sortWithinPartitions("page_id", "url", "digest"),
+        records.sortWithinPartitions("page_id", "url", "date", "digest", "head"),
         write_records,
         "n_records bigint, n_bytes bigint, file string",
         folder=folder,
@@ -90,7 +98,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Join each revisit to the response with its digest, for the payload, its size and ``refers_to``.
 
     ``refers_to`` is that response's page id, and null for responses. Of several such responses the one
-    with the greatest id is taken. A revisit whose response is not among the records keeps its nulls.
+    with the greatest id is taken. A revisit without an ``http_head`` of its own gets the response's. One
+    whose response is not among the records keeps its nulls.
     """
     records = materialize(records)
     responses = records.where("record_type = 'response'")
@@ -99,21 +108,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     originals = (
         responses.join(wanted, "payload_digest", "left_semi")
         .groupBy("payload_digest")
-        .agg(F.expr("max(struct(page_id AS refers_to, payload_bytes, payload)) AS original"))
+        .agg(F.expr("max(struct(page_id AS refers_to, payload_bytes, payload, http_head AS head)) AS original"))
         .select("payload_digest", "original.*")
     )
     resolved = salted_join(revisits, originals, ["payload_digest"], ["record_id"], "left")
+    resolved = resolved.withColumn("http_head", F.expr("coalesce(nullif(http_head, X''), head)")).drop("head")
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
 def deduplicate_archives(spark: SparkSession, source: str, target: str, **writing) -> DataFrame:
     """Rewrite archives of HTML pages so that all of them together hold each payload once.
 
-    Records without a page id are given a hash of their record id. Revisits that cannot be resolved
-    are refused, because their payload would be lost.
+    Each capture keeps its date, its HTTP status and its HTTP headers. Records without a page id are given
+    a hash of their record id. Revisits that cannot be resolved are refused, as their payload would be lost.
     """
     records = resolve_revisits(read_archives(spark, source))
     if not records.where("payload_bytes IS NULL").isEmpty():
         raise ValueError(f"Some revisits in {source} refer to responses that are not there.")
-    pages = records.selectExpr("coalesce(page_id, xxhash64(record_id)) AS page_id", "url", "payload AS html")
-    return write_archives(pages, target, **writing)
+    pages = records.withColumn("page_id", F.coalesce("page_id", F.xxhash64("record_id")))
+    return write_archives(pages, target, html_col="payload", date_col="date", head_col="http_head", **writing)

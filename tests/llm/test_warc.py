@@ -76,6 +76,25 @@ def test_small_payloads_stay_responses_until_the_archives_are_deduplicated(spark
     assert stored(spark, tmp_path / "second") == sorted_rows(expected(rows))
 
 
+def test_deduplicating_keeps_each_capture_its_date_status_and_charset(spark, tmp_path):
+    # Captures made up for the test: one Latin-1 payload, once as an error page and once as a success.
+    heads = {
+        "2015-03-01T10:00:00Z": b"HTTP/1.0 404 Not Found\r\nContent-Type: text/html; charset=ISO-8859-1\r\n\r\n",
+        "2016-04-02T11:00:00Z": b"HTTP/1.1 200 OK\nServer: made-up\n\n",
+    }
+    fields = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <{0}>\r\nWARC-Date: {0}\r\nContent-Length: {1}\r\n\r\n"
+    records = (fields.format(date, len(head) + 4).encode() + head + b"caf\xe9\r\n\r\n" for date, head in heads.items())
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    deduplicate_archives(spark, str(tmp_path), str(tmp_path / "out"))
+
+    found = resolve_revisits(read_archives(spark, str(tmp_path / "out"))).select("date", "http_head", "payload")
+    assert sorted_rows(found) == [(date, head, b"caf\xe9") for date, head in heads.items()]
+    content = b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("out/*.warc.gz"))
+    written = {fields["warc-type"]: fields for fields, _ in parse_records(io.BytesIO(content))}
+    assert written["revisit"]["warc-refers-to"] == written["response"]["warc-record-id"]
+    assert written["revisit"]["warc-refers-to-date"] == written["response"]["warc-date"]
+
+
 def test_an_empty_table_gives_no_archives(spark, tmp_path):
     assert write_archives(table(spark, [], PAGES), str(tmp_path)).isEmpty()
     assert stored(spark, tmp_path) == []
