@@ -27,12 +27,16 @@ class Chain(NamedTuple):
 class TemplateMatcher:
     """Finds templates by their seeds: their stretches of ``min_match`` words, or the whole if exact."""
 
-    def __init__(self, texts: Sequence[str], exact: Sequence[bool], min_match: int):
+    def __init__(self, templates: Sequence[tuple[str, bool, Sequence[str]]], min_match: int):
+        """Each template is its text, whether it is exact, and the phrases that name it."""
+        texts = [text for own, _, names in templates for text in (own, *names)]
         words, bounds = split_words(pc.ascii_lower(pa.array(texts, pa.string())), ALPHANUMERIC)
         words = words.dictionary_encode()
-        sequences = [words.indices[start:stop].to_pylist() for start, stop in pairwise(bounds)]
-        if not all(sequences):
-            raise ValueError("Every template needs at least one word.")
+        spelled = {text: words.indices[start:stop].to_pylist() for text, (start, stop) in zip(texts, pairwise(bounds))}
+        if not all(spelled.values()):
+            raise ValueError("Every template, and every name of one, needs at least one word.")
+        sequences, exact = [spelled[each[0]] for each in templates], [each[1] for each in templates]
+        self._names = [[spelled[name] for name in names] for _, _, names in templates]
         self.vocabulary, self.exact, self.lengths = words.dictionary, exact, list(map(len, sequences))
         self._automaton = SuffixAutomaton(sequences)
         # By seed length and state: the templates that hold the seed, and where it ends in them.
@@ -45,6 +49,13 @@ class TemplateMatcher:
                     self._seeds.setdefault(width, {}).setdefault(seed, []).append((template, at))
         self.shortest = min(self._seeds, default=1)
 
+    def is_named(self, template: int, tokens: np.ndarray) -> bool:
+        """Whether the tokens hold every phrase that names the template."""
+        return all(
+            any(tokens[at : at + len(name)].tolist() == name for at in np.flatnonzero(tokens == name[0]))
+            for name in self._names[template]
+        )
+
     def matches(self, tokens: list[int], offset: int) -> Iterator[tuple[int, Chain]]:
         """Each template's maximal matches in tokens that begin at word ``offset`` of their text."""
         starts: dict[tuple[int, int, int], int] = {}
@@ -75,7 +86,7 @@ def chain_matches(matches: list[Chain], max_gap: int) -> list[Chain]:
 
 
 def _spans(
-    matcher: TemplateMatcher, matches: dict[int, list[Chain]], max_gap: int, min_coverage: float
+    matcher: TemplateMatcher, tokens: np.ndarray, matches: dict[int, list[Chain]], max_gap: int, min_coverage: float
 ) -> list[tuple[int, int, int, float]]:
     """All places of exact templates, and of overlapping chains the one that explains most words."""
     spans, ranked = [], []
@@ -84,7 +95,8 @@ def _spans(
             spans += [(match.first, match.last, template, 1.0) for match in found]
             continue
         for chain in chain_matches(found, max_gap):
-            if (coverage := chain.covered / matcher.lengths[template]) >= min_coverage:
+            coverage = chain.covered / matcher.lengths[template]
+            if coverage >= min_coverage and matcher.is_named(template, tokens[chain.first : chain.last + 1]):
                 ranked.append((-chain.covered, -coverage, chain.first, chain.last, template))
     claimed: set[int] = set()
     for _, negated, first, last, template in sorted(ranked):
@@ -113,5 +125,5 @@ def find_spans(
             for first, end in runs[runs[:, 1] - runs[:, 0] >= matcher.shortest].tolist():
                 for template, match in matcher.matches(own[first:end].tolist(), first):
                     matches[template].append(match)
-            spans.append(_spans(matcher, matches, max_gap, min_coverage))
+            spans.append(_spans(matcher, own, matches, max_gap, min_coverage))
         yield pa.record_batch([batch["doc_id"], np.diff(bounds), spans], schema=schema)

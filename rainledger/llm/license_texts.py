@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A text that stands for a licence. An ``exact`` one must be found whole, the others nearly so."""
+    """A text that stands for a licence. An ``exact`` one must be found whole, the others nearly so.
+
+    The ``names`` are phrases of the text that tell the licence from its relatives, and must all be there.
+    """
 
     label: str
     text: str
     exact: bool = False
+    names: tuple[str, ...] = ()
 
 
 # Short statements that name a licence, and its label.
@@ -28,6 +32,7 @@ STATEMENTS = {
     "gnu general public license version 2": "gpl-2",
     "gnu general public license version 3": "gpl-3",
     "gnu lesser general public license": "lgpl",
+    "gnu library general public license": "lgpl",
     "gnu affero general public license": "agpl",
     "mozilla public license version 2": "mpl-2",
     "spdx license identifier mit": "mit",
@@ -90,7 +95,18 @@ NOTICES = {
     """,
 }
 
+# The phrases by which a notice names its licence and version.
+NAMES = {
+    "apache-2": ("apache license version 2",),
+    "gpl-2": ("gnu general public license", "version 2"),
+    "gpl-3": ("gnu general public license", "version 3"),
+    "lgpl": ("lesser general public license",),
+    "agpl": ("affero general public license",),
+    "bsd-3-clause": ("endorse or promote",),
+    "mpl-2": ("mozilla public license v 2",),
+}
+
 TEMPLATES = (
     *(Template(label, text, exact=True) for text, label in STATEMENTS.items()),
-    *(Template(label, text) for label, text in NOTICES.items()),
+    *(Template(label, text, names=NAMES.get(label, ())) for label, text in NOTICES.items()),
 )

@@ -30,9 +30,9 @@ def scan_licenses(
     Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. One pass
     through a suffix automaton of all templates gives the matches of at least ``min_match`` words. Those
     of one template are chained in order, over gaps of up to ``max_gap`` words, and a chain that covers
-    ``min_coverage`` of its template is a span. Of overlapping chains, the one that covers most words
-    wins, and on a tie the better covered and then the earlier template. Exact templates give a span
-    wherever they stand. Nothing is shuffled.
+    ``min_coverage`` of its template is a span, if it has the phrases that name the licence and its
+    version. Of overlapping chains, the one that covers most words wins, and on a tie the better covered
+    and then the earlier template. Exact templates give a span wherever they stand. Nothing is shuffled.
 
     A span has its ``first_word`` and ``last_word``, from 0, the number of its ``template``, its
     ``coverage`` and its ``label``. The score is the best coverage, or 0. A null or empty text has no
@@ -41,7 +41,7 @@ def scan_licenses(
     """
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"One scan takes at most {MAX_TEMPLATE_CHARS} characters of templates.")
-    matcher = TemplateMatcher([each.text for each in templates], [each.exact for each in templates], min_match)
+    matcher = TemplateMatcher([(each.text, each.exact, each.names) for each in templates], min_match)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), text_or_empty(text_col).alias("text"))
     span = "struct<first_word: bigint, last_word: bigint, template: int, coverage: double>"
     columns = f"doc_id bigint, n_words bigint, spans array<{span}>"

@@ -1,11 +1,13 @@
 import random
 import re
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from rainledger.llm.kernels.automaton import SuffixAutomaton
+from rainledger.llm.kernels.spans import Chain, chain_matches
 from rainledger.llm.license_texts import NOTICES, Template
 from rainledger.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sorted_rows
@@ -22,6 +24,18 @@ def test_matching_statistics_equal_brute_force(sequences, text):
     assert found == [longest(end + 1) for end in range(len(text))]
 
 
+@given(st.sets(st.tuples(st.integers(0, 40), st.integers(0, 40), st.integers(1, 9)), max_size=7), st.integers(0, 12))
+def test_each_chain_is_the_best_of_all_selections_of_matches(found, max_gap):
+    matches = sorted(Chain(first + words - 1, at + words - 1, first, words) for first, at, words in found)
+    options = {match: set() for match in matches}
+    for chain in (picked for size in range(len(matches)) for picked in combinations(matches, size + 1)):
+        if all(a.last < b.last and a.at < b.at and b.first - a.last - 1 <= max_gap for a, b in pairwise(chain)):
+            new = sum(b.last - n > a.last and b.at - n > a.at for a, b in pairwise(chain) for n in range(b.covered))
+            options[chain[-1]].add((chain[0].covered + new, chain[0].first))
+    for match, chain in zip(matches, chain_matches(matches, max_gap), strict=True):
+        assert chain.covered == max(options[match])[0] and (chain.covered, chain.first) in options[match]
+
+
 def test_notices_are_told_apart_and_survive_edits(spark):
     texts = {label: notice.replace("\n", "\n * ").upper() for label, notice in NOTICES.items()}
     words = NOTICES["mit"].split()
@@ -30,6 +44,8 @@ def test_notices_are_told_apart_and_survive_edits(spark):
         "a third": " ".join(words[:28]),
         "scattered": f"{' '.join(words[:40])} {prose(1, 100)} {' '.join(words[40:])}",
         "two": f"{NOTICES['isc']} {prose(2, 30)} {NOTICES['mpl-2']} All Rights Reserved.",
+        "library": NOTICES["gpl-2"].replace("General", "Library General"),
+        "first version": NOTICES["gpl-2"].replace("version 2", "version 1"),
         "at the very end": f"{prose(3, 300_000)} {NOTICES['unlicense']}",
     }
     rows = [(n, f"{prose(n, 10)} {text}") for n, text in enumerate(texts.values())]
@@ -42,6 +58,7 @@ def test_notices_are_told_apart_and_survive_edits(spark):
     assert found["edited"].labels == ["mit"] and 0.8 < found["edited"].score < 1
     assert found["a third"].labels == found["scattered"].labels == []
     assert found["two"].labels == ["all-rights-reserved", "isc", "mpl-2"]
+    assert (found["library"].labels, found["first version"].labels) == (["lgpl"], [])
     assert found["at the very end"].labels == ["unlicense"]
 
 
