@@ -85,7 +85,8 @@ def flag_contaminated(
     """
     found = find_benchmark_items(docs, benchmark, id_col=id_col, text_col=text_col, **matching)
     best = F.max(F.struct("coverage", "item_id", "match", "matched_tokens", "slot_consistency"))
-    summary = found.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(F.count("*").alias("n"), best.alias("best"))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    summary = found.groupBy(key).agg(F.count("*").alias("n"), best.alias("best"))
     return (
         docs.select(F.struct(*document_key(id_col, text_col)).alias("key"))
         .join(summary, "key", "left")

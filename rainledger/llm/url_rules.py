@@ -37,7 +37,8 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, and is taken as it stands except that
     A to Z are lower-cased. A null URL, or one without ``://``, has an empty host and path. A rule's null
     path is empty, and a rule without host or verdict is ignored. Repeated rules count once and repeated
-    pages each get their row. Other columns are ignored, and either table may be empty.
+    pages each get their row. URLs and rules of any length are compared whole. Other columns are ignored,
+    and either table may be empty.
     """
     url = text_or_empty(url_col)
     parsed = materialize(

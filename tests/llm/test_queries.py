@@ -16,8 +16,9 @@ import corpus_pipeline
 from rainledger.llm import queries, queries_sql
 from rainledger.llm.mixing import schedule_mixture
 from rainledger.scratch import materialize_job
+from rainledger.session import side_by_side
 from tests.comparison import assert_matches_sql, plan_of
-from tests.llm.corpus import sorted_rows
+from tests.llm.corpus import documents, prose, sorted_rows
 from tests.llm.test_near_duplicates import brute_force
 from tests.llm.test_pii import BASE_RULES, base_spans
 from tests.llm.test_quality import COUNTS, base_counts
@@ -168,3 +169,27 @@ def test_each_pipeline_stage_takes_effect_on_what_the_last_one_kept(spark, sampl
     interleaved = [row.doc_id for row in schedule.collect()]
     assert set(interleaved) == mixed and interleaved != sorted(mixed)
     assert sorted_rows(stored.drop("file")) == sorted_rows(token_digests(texts, interleaved))
+
+
+@pytest.mark.parametrize("is_empty", [False, True])
+def test_every_pipeline_stage_takes_odd_rows_and_empty_tables(spark, sample, is_empty):
+    sound, long, item = prose(1, 300), prose(2, 50_000), column(sample, "benchmark", "text")[1]
+    rows = [(1, None, None, None), (2, "", "en", "web"), (3, long, None, "web"), (None, prose(3, 300), "en", None)]
+    rows += [(5, sound, "en", "web"), (5, sound, "en", "web"), (6, sound, "en", "web"), (None, item, "xx", "web")]
+    docs = documents(spark, [] if is_empty else rows)
+    results = side_by_side(spark, lambda stage: stage[1](spark, docs, sample).collect(), corpus_pipeline.STAGES)
+    if is_empty:
+        assert results == [[]] * 5
+        return
+
+    def places(kept):
+        assert all(row.__fields__ == docs.columns and set(row[4:]) == {"extra"} for row in kept)
+        return sorted(rows.index(row[:4]) for row in kept)
+
+    good, single, clean, mixed = map(places, results[:-1])
+    assert good[:5] == [2, 3, 4, 4, 6]
+    assert single == [0, 1, 2, 3, 4, 7]
+    assert clean == [0, 1, 2, 3, 4, 4, 6]
+    assert {0, 2, 3, 7} <= set(mixed) and mixed.count(4) != 1
+    lengths = [(row.doc_id, row.n_tokens) for row in results[-1]]
+    assert sorted_rows(lengths) == sorted_rows((row[0], len(encode(row[1]))) for row in rows)
