@@ -1,7 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables.
-All but the last return the documents that they keep, with their columns unchanged.
+All but the last return the documents that they keep, with their columns unchanged. Every stage reads
+texts of any length whole, lets extra columns have any name, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -20,22 +21,38 @@ from rainledger.scratch import materialize_job
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the base rules, or are outliers in their language and source."""
+    """Drop documents that fail the base rules, or are outliers in their language and source.
+
+    Null and empty texts go. A null id, language or source is a value like any other. Repeated rows stay
+    or go together, and a document exactly at the limit stays.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The least id stays, and a repeated row stays once. Rows with a null id, and null or wordless texts,
+    are nobody's duplicates and all stay. Other columns may be null.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark.
+
+    Null and empty texts stay. Only the text decides, so rows with null or equal ids are each judged on
+    their own, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources to their target weights, and drop what a source has beyond its share."""
+    """Interleave the sources to their target weights, and drop what a source has beyond its share.
+
+    Null is a source like any other, and a null or empty text has size 1. A long document comes whole,
+    where its first piece is due. Ties go to the heavier source, and repeated rows share one place.
+    """
     return mix_documents(docs, **MIXTURE)
 
 
@@ -43,6 +60,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Write token files to the shared folder, and list each document's place in them.
 
     Documents keep the order in which they are stored, so every stretch of the tokens holds the mixture.
+    A null or empty text gives only the end token. Every row is written, also if its id is null or repeated.
     """
     return store_tokens(with_stored_place(docs, "place"), order_col="place")
 
