@@ -11,6 +11,7 @@ import datetime as dt
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +19,9 @@ from rainledger import schemas
 from rainledger.operators.archives import archive_inventory
 from rainledger.operators.selection import Range
 from rainledger.plans import archives, corrections, dimensions, records, summaries
-from rainledger.plans.build import build_from_folders, table_checks
+from rainledger.plans.build import build_from_folders
 from rainledger.plans.export import export_record_files
+from rainledger.plans.reports import month_report, table_checks
 from rainledger.queries.catalog import all_queries
 from rainledger.scratch import scratch_scope
 from rainledger.session import build_session
@@ -54,12 +56,14 @@ def _csv(spark: SparkSession, path: str | None, table: schemas.Table) -> DataFra
     return spark.read.csv(path, table.schema, header=True, mode="FAILFAST") if path else None
 
 
-def build(spark, warehouse, record_folder, history_file, states=None, control_totals=None, strict=False):
-    """Build all tables from raw text, or resume a stopped build. States and control totals are CSV."""
+def build(spark, warehouse, record_folder, history_file, archives=None, states=None, control_totals=None, strict=False):
+    """Build all tables from record files and any archives, or resume. States and control totals are CSV."""
     given = _csv(spark, states, schemas.STATE), _csv(spark, control_totals, schemas.CONTROL_TOTALS)
-    report = build_from_folders(spark, record_folder, history_file, warehouse, *given, strict)
+    report = build_from_folders(spark, record_folder, history_file, warehouse, *given, strict, archives)
     if report.unbalanced_years:
-        print("Unbalanced years:", *report.unbalanced_years)
+        print("Years that differ from the sources:", *report.unbalanced_years)
+    if report.years_off_controls:
+        print("Years that differ from the control totals:", *report.years_off_controls)
     return report.tables
 
 
@@ -77,10 +81,15 @@ def reconcile(spark, warehouse, record_folder, control_totals=None):
     return records.reconcile_load(Warehouse(spark, warehouse), lines, expected)
 
 
-def append(spark, warehouse, record_folder):
-    """Append record files to the fact tables, each whole or not at all."""
+def append(spark, warehouse, record_folder, facts_only=False):
+    """Append record files, each whole or not at all, and bring repairs and summaries up to date."""
     lines = landing.scan_record_files(spark, record_folder)
-    return records.append_record_files(Warehouse(spark, warehouse), lines)
+    return records.append_record_files(Warehouse(spark, warehouse), lines, refresh=not facts_only)
+
+
+def refresh(spark, warehouse):
+    """Repair and summarise the months that were appended with --facts-only."""
+    records.refresh_appended(Warehouse(spark, warehouse))
 
 
 def reload(spark, warehouse, record_folder):
@@ -91,8 +100,8 @@ def reload(spark, warehouse, record_folder):
 
 
 def inventory(spark, archive_folder):
-    """Check landed archives against the expected states and years."""
-    return archive_inventory(landing.scan_archive_files(spark, archive_folder))
+    """Check landed archives against the expected states and years, without opening any."""
+    return archive_inventory(landing.list_files(spark, archive_folder))
 
 
 def unpack(spark, warehouse, archive_folder):
@@ -153,11 +162,11 @@ def extract(spark, warehouse, stations, periods):
     return summaries.extract_hourly_range(Warehouse(spark, warehouse), _range(stations), _range(periods))
 
 
-def follow_records(spark, warehouse, record_folder, every=None):
-    """Stream landing record files into the fact tables. Without --every, stop once caught up."""
+def follow_records(spark, warehouse, record_folder, every=None, facts_only=False):
+    """Stream landing record files into the facts and summaries. Without --every, stop once caught up."""
     source = landing.stream_record_files(spark, record_folder)
-    target = Warehouse(spark, warehouse)
-    runner.start(target, "records", source, update_facts_from_text, every).awaitTermination()
+    update = partial(update_facts_from_text, refresh=not facts_only)
+    runner.start(Warehouse(spark, warehouse), "records", source, update, every).awaitTermination()
 
 
 def follow_feed(spark, warehouse, feed_folder, job, every=None):
@@ -166,6 +175,11 @@ def follow_feed(spark, warehouse, feed_folder, job, every=None):
     runner.start(Warehouse(spark, warehouse), job, source, update, every).awaitTermination()
 
 
+def months(spark, warehouse):
+    """Each station-month's rows, errors, repairs, coverage and totals, as stored."""
+    return month_report(Warehouse(spark, warehouse))
+
+
 def table(spark, warehouse, name):
     """A stored table, by its name."""
     source = Warehouse(spark, warehouse)
@@ -188,6 +202,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     load,
     reconcile,
     append,
+    refresh,
     reload,
     inventory,
     unpack,
@@ -201,6 +216,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     extract,
     follow_records,
     follow_feed,
+    months,
     table,
     export,
     query,

@@ -1,7 +1,7 @@
 """The small pieces of Python that run inside Spark tasks, on one Arrow batch at a time.
 
 They are sent to the executors by value, so the package need not be installed there. For the same
-reason they import nothing else from it.
+reason they import nothing from it but each other.
 """
 
 import sys

@@ -8,9 +8,9 @@ import pyarrow as pa
 
 
 def refuse_latecomers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``first_id`` of each file that shares one of its ``overlaps`` with an accepted earlier file.
+    """The name (``node``) of each file that shares one of its ``overlaps`` with an accepted earlier file.
 
-    Files come sorted by ``component``, and within it by ``first_id``.
+    Files come sorted by ``component``, and within it in landing order.
     """
     component, taken = None, set()
     for batch in batches:
@@ -21,5 +21,5 @@ def refuse_latecomers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             if taken.isdisjoint(file["overlaps"]):
                 taken.update(file["overlaps"])
             else:
-                refused.append(file["first_id"])
-        yield pa.record_batch({"first_id": pa.array(refused, pa.int64())})
+                refused.append(file["node"])
+        yield pa.record_batch({"file_name": pa.array(refused, pa.string())})

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import contextlib
+import shutil
 import subprocess
 import tarfile
-import threading
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from typing import BinaryIO
 
 import pyarrow as pa
 
+from rainledger.kernels.storage import open_file
+
 SCHEMA = (
     "archive_id bigint, folder string, file_name string, member string, first_line int,"
     " text string, reason string"
@@ -30,6 +33,7 @@ _ARROW_SCHEMA = pa.schema(
 COMPRESS_MAGIC = b"\x1f\x9d"
 PIECE_BYTES = 2**20
 BATCH_BYTES = 2**24
+HELD_BYTES = 2**26
 
 
 class _StrictHeader(tarfile.TarInfo):
@@ -49,40 +53,41 @@ class _StrictHeader(tarfile.TarInfo):
         return super().frombuf(buf, encoding, errors)
 
 
-def _feed(pipe, content: bytes) -> None:
+def _feed(pipe: BinaryIO, archive: pa.NativeFile) -> None:
     with contextlib.suppress(BrokenPipeError), pipe:
-        pipe.write(content)
+        archive.seek(0)
+        shutil.copyfileobj(archive, pipe, PIECE_BYTES)
 
 
 @contextlib.contextmanager
-def _decompressed(content: bytes) -> Iterator[BinaryIO]:
+def _decompressed(archive: pa.NativeFile) -> Iterator[BinaryIO]:
     """The plain bytes as a stream. Raises ``ReadError`` at the end if the data was corrupt."""
     pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "stderr": subprocess.DEVNULL}
     gzip = subprocess.Popen(["gzip", "-dc"], **pipes)
-    feeder = threading.Thread(target=_feed, args=(gzip.stdin, content))
-    feeder.start()
-    try:
-        yield gzip.stdout
-    finally:
-        with gzip.stdout:
-            while gzip.stdout.read(PIECE_BYTES):
-                pass
-        feeder.join()
-        # A killed process says nothing about the archive, so the task must fail and be run again.
-        if gzip.wait() < 0:
-            raise ChildProcessError(f"gzip was ended by signal {-gzip.returncode}")
+    with ThreadPoolExecutor(1) as pool:
+        feeding = pool.submit(_feed, gzip.stdin, archive)
+        try:
+            yield gzip.stdout
+        finally:
+            with gzip.stdout:
+                while gzip.stdout.read(PIECE_BYTES):
+                    pass
+            # A killed process or a failed read says nothing about the archive, so the task must run again.
+            if gzip.wait() < 0:
+                raise ChildProcessError(f"gzip was ended by signal {-gzip.returncode}")
+            feeding.result()
     if gzip.returncode:
         raise tarfile.ReadError("corrupt compressed data")
 
 
-def _pieces(content: bytes) -> Iterator[dict]:
+def _pieces(archive: pa.NativeFile) -> Iterator[dict]:
     """Runs of whole lines from each regular file. A broken archive ends with a ``reason``."""
-    if not content.startswith(COMPRESS_MAGIC):
-        yield {"reason": "not_compressed" if content else "empty"}
+    if (magic := archive.read_at(len(COMPRESS_MAGIC), 0)) != COMPRESS_MAGIC:
+        yield {"reason": "not_compressed" if magic else "empty", "text": ""}
         return
     reason = "not_tar"
     try:
-        with _decompressed(content) as plain, tarfile.open(None, "r|", plain, tarinfo=_StrictHeader) as tar:
+        with _decompressed(archive) as plain, tarfile.open(None, "r|", plain, tarinfo=_StrictHeader) as tar:
             reason = "broken_off"
             for member in filter(tarfile.TarInfo.isreg, tar):
                 file, first_line = tar.extractfile(member), 1
@@ -91,20 +96,33 @@ def _pieces(content: bytes) -> Iterator[dict]:
                     yield {"member": name, "first_line": first_line, "text": piece.decode("utf-8", "replace")}
                     first_line += piece.count(b"\n")
     except tarfile.TarError:
-        yield {"reason": reason}
+        yield {"reason": reason, "text": ""}
+
+
+def _all_or_nothing(archive: pa.NativeFile) -> Iterator[dict]:
+    """The pieces of a sound archive, or only the reason. One too large to hold is checked, then read again."""
+    held, size = [], 0
+    for piece in _pieces(archive):
+        size += len(piece["text"])
+        if "reason" in piece:
+            return iter([piece])
+        if size <= HELD_BYTES:
+            held.append(piece)
+    return iter(held) if size <= HELD_BYTES else _pieces(archive)
 
 
 def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn rows of archive bytes into rows of text pieces, holding only one output batch."""
+    """Turn rows with an archive's ``path``, or its ``content``, into rows of text pieces."""
     rows, size = [], 0
     for batch in batches:
         for index in range(batch.num_rows):
-            (archive,) = batch.slice(index, 1).to_pylist()
-            for piece in _pieces(archive.pop("content")):
-                rows.append(archive | piece)
-                size += len(piece.get("text", ""))
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
-                    rows, size = [], 0
+            (row,) = batch.slice(index, 1).to_pylist()
+            with open_file(row.pop("path")) if "path" in row else pa.BufferReader(row.pop("content")) as archive:
+                for piece in _all_or_nothing(archive):
+                    rows.append(row | piece)
+                    size += len(piece["text"])
+                    if size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+                        rows, size = [], 0
     if rows:
         yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)

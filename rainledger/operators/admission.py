@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rainledger.kernels.precedence import refuse_latecomers
 from rainledger.operators.components import connected_components, label_components
+from rainledger.operators.records import position_of
 from rainledger.operators.skew import broadcast_if_small, never_broadcast, with_group_summary
 from rainledger.schemas import DAY_KEY
 from rainledger.scratch import materialize
@@ -14,15 +15,15 @@ from rainledger.scratch import materialize
 _STATUS = "CASE WHEN faults > 0 THEN 'malformed' WHEN doubled OR too_late THEN 'duplicate' ELSE 'appended' END"
 
 
-def admit_files(lines: DataFrame, checked: DataFrame, stored_days: DataFrame) -> DataFrame:
+def admit_files(staged: DataFrame, stored_days: DataFrame) -> DataFrame:
     """Each file's ``status``, ``days_added`` and ``hours_added``, as if files were tried one by one.
 
-    ``checked`` is ``check_lines`` of the lines, and ``stored_days`` has the keys that are taken.
+    ``staged`` is ``stage_lines`` of the files' lines, and ``stored_days`` has the keys that are taken.
     """
     days = materialize(
-        checked.groupBy("file_name", *DAY_KEY).agg(
-            F.count("fault").alias("faults"), F.count("*").alias("days"), F.expr("sum(n - 1) AS hours")
-        )
+        staged.where("NOT fault <=> 'blank'")
+        .groupBy("file_name", *DAY_KEY)
+        .agg(*map(F.expr, ("count(fault) AS faults", "count(*) AS days", "sum(length(groups) div 12) AS hours")))
     )
     taken = stored_days.distinct().withColumn("is_stored", F.lit(True))
     counts = (F.sum(name).alias(name) for name in ("faults", "days", "hours"))
@@ -31,13 +32,13 @@ def admit_files(lines: DataFrame, checked: DataFrame, stored_days: DataFrame) ->
         .groupBy("file_name")
         .agg(*counts, F.expr("bool_or(days > 1 OR is_stored) AS doubled"))
     )
-    landed = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+    landed = staged.groupBy("file_name").agg(F.expr(f"min({position_of(staged)}) AS first_line"))
     files = materialize(landed.join(contents, "file_name", "left").fillna(0).fillna(False))
 
-    sound = files.where("faults = 0 AND NOT doubled").select("file_name", "first_id")
-    claims = days.join(broadcast_if_small(sound), "file_name").select("first_id", *DAY_KEY)
+    sound = files.where("faults = 0 AND NOT doubled").select("file_name", "first_line")
+    claims = days.join(broadcast_if_small(sound.select("file_name")), "file_name").select("file_name", *DAY_KEY)
     return (
-        files.join(_latecomers(claims).withColumn("too_late", F.lit(True)), "first_id", "left")
+        files.join(_latecomers(claims, sound).withColumn("too_late", F.lit(True)), "file_name", "left")
         .withColumn("status", F.expr(_STATUS))
         .selectExpr(
             "file_name",
@@ -48,25 +49,25 @@ def admit_files(lines: DataFrame, checked: DataFrame, stored_days: DataFrame) ->
     )
 
 
-def _latecomers(claims: DataFrame) -> DataFrame:
-    """The ``first_id`` of each file that claims a station-day of an accepted earlier file.
+def _latecomers(claims: DataFrame, landed: DataFrame) -> DataFrame:
+    """The name of each file that claims a station-day of an accepted earlier file.
 
     All days that the same files claim are one overlap. A refused file blocks no other, so files that
     overlaps connect must be taken in order; that step sees one row per file and none per day.
     """
     measures = [
         F.count("*").alias("files"),
-        F.min("first_id").alias("earliest"),
-        F.expr("bit_xor(xxhash64(first_id)) AS overlap"),
+        F.min("file_name").alias("hub"),
+        F.expr("bit_xor(xxhash64(file_name)) AS overlap"),
     ]
-    contested = with_group_summary(claims, DAY_KEY, measures, ["first_id"], having="files > 1")
-    shares = materialize(contested.selectExpr("first_id AS node", "earliest", "overlap").distinct())
-    components = connected_components(shares.selectExpr("earliest AS a", "node AS b"))
+    contested = with_group_summary(claims, DAY_KEY, measures, ["file_name"], having="files > 1")
+    shares = materialize(contested.selectExpr("file_name AS node", "hub", "overlap").distinct())
+    components = connected_components(shares.selectExpr("hub AS a", "node AS b"))
     files = shares.groupBy("node").agg(F.collect_list("overlap").alias("overlaps"))
     return (
         label_components(files, components)
-        .withColumnRenamed("node", "first_id")
+        .join(landed.withColumnRenamed("file_name", "node"), "node")
         .repartition("component")
-        .sortWithinPartitions("component", "first_id")
-        .mapInArrow(refuse_latecomers, "first_id bigint")
+        .sortWithinPartitions("component", "first_line")
+        .mapInArrow(refuse_latecomers, "file_name string")
     )

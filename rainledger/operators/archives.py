@@ -3,18 +3,22 @@
 An archive is a tar file in the Unix compress format, with one text file per station. Neither
 Spark nor Python reads that format, so tasks pipe each archive through ``gzip``, which must be
 installed on the executors.
+
+Archives come as a table of files: either a listing with each one's ``path`` and ``length``, or rows
+that hold the ``content`` itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.text import is_blank
-from rainledger.kernels import untar
-from rainledger.operators.skew import broadcast_if_small, fan_out
+from rainledger.kernels import storage, untar
+from rainledger.operators.skew import broadcast_if_small, fan_out, with_group_summary
 from rainledger.schemas import UNREADABLE_ARCHIVES
 from rainledger.scratch import materialize
 
@@ -23,15 +27,19 @@ STATE_NUMBERS = range(1, 99)
 ARCHIVE_YEARS = range(1999, 2012)
 
 _ARCHIVE_NAME = r"^3240_[0-9]{2}_[0-9]{4}-[0-9]{4}\.tar\.Z\z"
+_YEAR = "int(substring(file_name, 14, 4)) AS year"
+
+
+class UnreadableArchives(ValueError):
+    """A strict load met archives that it would have had to set aside."""
 
 
 class Unpacked(NamedTuple):
-    """The distinct ``archives``, the sound ones' non-blank ``lines`` and ``years``, and the others."""
+    """The distinct ``archives``, the sound ones' non-blank ``lines``, and the others."""
 
     archives: DataFrame
     lines: DataFrame
     unreadable: DataFrame
-    years: list[int]
 
 
 def archive_inventory(
@@ -39,7 +47,8 @@ def archive_inventory(
 ) -> DataFrame:
     """Copies and bytes landed for every expected state and year. Empty files do not count.
 
-    A state is 'Pulled' if any of its archives has landed, otherwise 'Skipped'.
+    A state is 'Pulled' if any of its archives has landed, otherwise 'Skipped'. Sizes come from the
+    listing, so no file is opened.
     """
     grid = (
         files.sparkSession.range(states.start, states.stop, states.step, numPartitions=1)
@@ -47,8 +56,9 @@ def archive_inventory(
         .withColumn("year", F.explode(F.lit(list(years)).cast("array<int>")))
         .selectExpr("*", "format_string('3240_%s_%d-%d.tar.Z', state_code, year, year) AS file_name")
     )
+    size = "length" if "length" in files.columns else "length(content)"
     landed = (
-        files.selectExpr("file_name", "length(content) AS bytes")
+        files.selectExpr("file_name", f"{size} AS bytes")
         .where("bytes > 0")
         .groupBy("file_name")
         .agg(F.count("*").alias("landed"), F.sum("bytes").alias("bytes"))
@@ -63,31 +73,52 @@ def archive_inventory(
     )
 
 
-def ingest_archives(files: DataFrame) -> Unpacked:
+def ingest_archives(
+    files: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, strict: bool = False
+) -> Unpacked:
     """Unpack every properly named archive once, however often the same bytes were sent.
 
-    Tasks stream the text out in pieces and Spark splits them into lines. An archive that turns out
-    to be broken gives no lines at all, so its earlier pieces are dropped afterwards.
+    Of a listing only the paths are shuffled, and each task streams its archives from storage. A broken
+    archive gives no lines at all, or with ``strict`` raises. ``store`` keeps the lines in scratch; a load
+    passes one that also parses them, so that their text is written only once.
     """
     named = files.where(F.col("file_name").rlike(_ARCHIVE_NAME))
-    year = "int(substring(file_name, 14, 4)) AS year"
+    distinct, chosen = _choose_listed(named) if "path" in files.columns else _choose_held(named)
+    rows = store(
+        chosen.mapInArrow(untar.unpack_archives, untar.SCHEMA)
+        .selectExpr("* EXCEPT (text)", r"posexplode(split(text, '\r?\n')) AS (offset, line)")
+        .where(F.isnotnull("reason") | ~is_blank("line"))
+        .selectExpr(*UNREADABLE_ARCHIVES.columns, "member", "first_line + offset AS line_no", "line")
+    )
+    unreadable = rows.where("reason IS NOT NULL").select(*UNREADABLE_ARCHIVES.columns)
+    if strict and (examples := unreadable.take(3)):
+        raise UnreadableArchives(f"Archives such as {[row.asDict() for row in examples]}")
+    lines = rows.where("reason IS NULL").selectExpr(_YEAR, "* EXCEPT (folder, reason)")
+    return Unpacked(distinct.selectExpr("archive_id", _YEAR), lines, unreadable)
+
+
+def _choose_listed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each set of equal files. Only those that share name and length are read to compare them."""
+    alike = with_group_summary(files, ["file_name", "length"], [F.count("*").alias("alike")], ["archive_id"])
+    suspects = alike.selectExpr("archive_id", "file_name", "length", "if(alike > 1, path, NULL) AS path")
     distinct = materialize(
-        named.groupBy("file_name", F.sha2("content", 256))
+        fan_out(suspects, "archive_id")
+        .mapInArrow(storage.digest_files, "archive_id bigint, file_name string, length bigint, digest string")
+        .groupBy("file_name", "length", "digest")
         .agg(F.min("archive_id").alias("archive_id"))
-        .selectExpr("archive_id", year)
     )
-    chosen = named.join(broadcast_if_small(distinct), "archive_id", "left_semi")
-    # Archives swell when unpacked, so tasks are not sized by the bytes that they read.
-    chosen = fan_out(chosen.select("archive_id", "folder", "file_name", "content"), "archive_id")
-    pieces = materialize(chosen.mapInArrow(untar.unpack_archives, untar.SCHEMA).selectExpr("*", year))
-    unreadable = pieces.where("reason IS NOT NULL").selectExpr(*UNREADABLE_ARCHIVES.columns)
-    sound = pieces.join(materialize(unreadable.select("archive_id")), "archive_id", "left_anti")
-    lines = (
-        sound.selectExpr("* EXCEPT (text)", r"posexplode(split(text, '\r?\n')) AS (offset, line)")
-        .where(~is_blank("line"))
-        .selectExpr(
-            "year", "archive_id", "file_name", "member", "first_line + offset AS line_no", "line"
-        )
+    chosen = files.join(distinct, "archive_id", "left_semi").select("archive_id", "folder", "file_name", "path")
+    return distinct, fan_out(chosen, "path")
+
+
+def _choose_held(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of each set of equal rows. Content is shuffled only if its scan would leave most cores idle."""
+    distinct = materialize(
+        files.withColumn("task", F.spark_partition_id())
+        .groupBy("file_name", F.sha2("content", 256).alias("digest"))
+        .agg(F.min("archive_id").alias("archive_id"), F.min("task").alias("task"))
     )
-    years = sorted(row.year for row in sound.select("year").distinct().collect())
-    return Unpacked(distinct, lines, unreadable, years)
+    chosen = files.join(broadcast_if_small(distinct.select("archive_id")), "archive_id", "left_semi")
+    chosen = chosen.select("archive_id", "folder", "file_name", "content")
+    is_spread = 2 * distinct.select("task").distinct().count() >= files.sparkSession.sparkContext.defaultParallelism
+    return distinct, chosen if is_spread else fan_out(chosen, "archive_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.flags import UNKNOWN_AMOUNT
 from rainledger.functions.text import is_blank
-from rainledger.operators.records import check_lines, in_record_file
+from rainledger.operators.records import in_record_file
 from rainledger.schemas import DAY_KEY, Table
 
 # The years that the archive spans.
@@ -64,6 +64,16 @@ def yearly_source_counts(
     )
 
 
+def counts_by_source(file_lines: DataFrame, archive_lines: DataFrame | None) -> DataFrame:
+    """:func:`yearly_source_counts` over files and unpacked archives together, with the days of each."""
+    counts = yearly_source_counts(file_lines).selectExpr("year", "0L", "source_days", "source_hours")
+    if archive_lines is not None:
+        counts = counts.union(archive_lines.selectExpr("year", "1L", "0L", f"coalesce({_STATED_GROUPS} - 1, 0)"))
+    names = "archive_days", "file_days", "source_hours"
+    totals = counts.toDF("year", *names).groupBy("year").agg(*(F.sum(name).alias(name) for name in names))
+    return totals.withColumn("source_days", F.expr("archive_days + file_days"))
+
+
 def _rows_per_year(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     year = "substring(period, 1, 4) AS year"
     return (
@@ -112,13 +122,13 @@ def reconcile_counts(
 
 
 def reconcile_archives(
-    archives: DataFrame, lines: DataFrame, hourly: DataFrame, daily: DataFrame, years: range
+    archives: DataFrame, staged: DataFrame, hourly: DataFrame, daily: DataFrame, years: range
 ) -> DataFrame:
-    """Archives and their lines by the year in the archive's name, against the loaded rows by their own.
+    """Archives and their staged lines by the year in the name, against the loaded rows by their own year.
 
     Hours are counted from the count fields alone. The given ``years`` always have a row.
     """
-    contents = check_lines(lines).groupBy("archive_id").agg(
+    contents = staged.groupBy("archive_id").agg(
         F.expr("count(*) AS source_days"),
         F.expr(f"sum({_STATED_GROUPS} - 1) AS source_hours"),
         F.expr("count(fault) AS malformed_lines"),
@@ -201,6 +211,14 @@ def require_constraints(rows: DataFrame, table: Table, stored: DataFrame | None
         raise ConstraintViolation(f"{table.name}: {[row.asDict() for row in examples]}")
 
 
+def require_own_partitions(rows: DataFrame, table: Table) -> None:
+    """Raise, with a few examples, if rows name another partition than the one that their key belongs in."""
+    if table.partition_of_key and table.partition in set(table.columns) - set(table.key):
+        misplaced = rows.where(f"{table.partition} <> {table.partition_of_key}")
+        if examples := misplaced.select(*table.key, table.partition).take(3):
+            raise ConstraintViolation(f"{table.name}: wrong {table.partition} in {[row.asDict() for row in examples]}")
+
+
 def daily_total_problems(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """Days that only one fact table has, or whose stated total is not the sum of their hours."""
     summed = hourly.groupBy(*DAY_KEY).agg(

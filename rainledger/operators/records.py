@@ -11,7 +11,6 @@ were trimmed off its end are spaces.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +29,9 @@ TOTAL_HOUR = 2500
 # Records are shuffled and staged in this form, a fifth of the size of their decoded readings.
 CONTENT = ("units", "groups", "total_flags")
 
+# The columns that put lines in order. Lines of tables, files and archives each have some of them.
+_POSITION = ("file_key", "line_id", "archive_id", "member", "line_no")
+
 _HOUR = "(?:0[1-9]|1[0-9]|2[0-4])00"
 # Six characters: any spaces, an optional sign, and digits up to the end.
 _AMOUNT = "|".join(["[0-9]{6}", *(f"{' ' * pad}[ +-][0-9]{{{5 - pad}}}" for pad in range(5))])
@@ -92,6 +94,11 @@ def in_record_file() -> Column:
     return F.expr("endswith(file_name, '.dat') OR endswith(file_name, '.txt')")
 
 
+def position_of(lines: DataFrame) -> str:
+    """The expression by which the lines sort. Those of archives come before those of files."""
+    return f"struct({', '.join(name for name in _POSITION if name in lines.columns)})"
+
+
 def date_text() -> Column:
     return F.substring("line", 18, 10)
 
@@ -116,8 +123,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
     ``fault`` is null for a well-formed line. Otherwise it names the first check that fails:
     'station', 'date', 'count', 'length', 'hour' or 'amount', and the other fields mean nothing.
     """
+    return _checked(lines.where(~is_blank("line")))
+
+
+def _checked(lines: DataFrame) -> DataFrame:
     return (
-        derive_time_keys(lines.where(~is_blank("line")), date_text())
+        derive_time_keys(lines, date_text())
         .selectExpr(
             "*",
             "substring(line, 4, 6) AS station",
@@ -153,14 +164,18 @@ def ingest_day_records(lines: DataFrame, on_error: Literal["fail", "quarantine"]
 
 
 def _with_header(days: DataFrame) -> DataFrame:
-    """Unpack ``content`` after an aggregation by station-day, and restore the derived columns."""
+    """Unpack a station-day's ``content``, and restore the derived columns."""
     unpacked = days.selectExpr("* EXCEPT (content)", "content.*", "left(station, 2) AS state_code")
     return unpacked.withColumn("period", period_of("read_date"))
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:
-    """Check the lines once, and store them with their ``fault``, their station-day and their content."""
-    checked = check_lines(lines).selectExpr(
+    """Check the lines in their one scan, and store them with their ``fault``, station-day and content.
+
+    Blank lines stay, with the fault 'blank', so that no later step has to go back to the source.
+    """
+    fault = F.when(is_blank("line"), "blank").otherwise(F.col("fault"))
+    checked = _checked(lines).withColumn("fault", fault).selectExpr(
         *lines.columns, "fault", *DAY_KEY, "n", "units", "total_flags",
         f"if(fault IS NULL AND NOT {_IS_STANDARD}, {_RESPELT_GROUPS}, NULL) AS respelt",
     )
@@ -168,35 +183,39 @@ def stage_lines(lines: DataFrame) -> DataFrame:
     return materialize(checked).withColumn("groups", groups).drop("n", "respelt")
 
 
-def settle_station_days(staged: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+def staged_records(staged: DataFrame) -> DataFrame:
+    """One record per well-formed line of :func:`stage_lines`, for lines known to be of different days."""
+    return _with_header(staged.where("fault IS NULL").select(*DAY_KEY, F.struct(*CONTENT).alias("content")))
+
+
+def settle_station_days(staged: DataFrame) -> DataFrame:
     """One record per station-day of :func:`stage_lines`, its number of ``lines`` and if they ``agree``.
 
     The lines agree when their least and greatest contents are equal. Both combine before the
-    shuffle, so a line repeated millions of times costs no more than any other. ``position`` names
-    the columns that put the lines in order.
+    shuffle, so a line repeated millions of times costs no more than any other.
     """
     return _with_header(
-        salted(staged.where("fault IS NULL"), *position)
+        salted(staged.where("fault IS NULL"), position_of(staged))
         .withColumn("content", F.struct(*CONTENT))
         .groupBy(*DAY_KEY)
         .agg(
             F.expr("min(content) AS content"),
             F.expr("min(content) = max(content) AS agree"),
             F.expr("count(*) AS lines"),
-            F.expr(f"min(struct({', '.join(position)})) AS first_line"),
+            F.expr(f"min({position_of(staged)}) AS first_line"),
             salts_in_use(),
         )
     )
 
 
 def latest_station_days(lines: DataFrame) -> DataFrame:
-    """One record per station-day, from its well-formed line with the greatest ``line_id``."""
+    """One record per station-day, from its last well-formed line."""
     return _with_header(
         check_lines(lines)
         .where("fault IS NULL")
         .groupBy(*DAY_KEY)
-        .agg(F.max(F.struct("line_id", *CONTENT)).alias("content"))
-    )
+        .agg(F.expr(f"max(struct({position_of(lines)} AS position, {', '.join(CONTENT)})) AS content"))
+    ).selectExpr("* EXCEPT (position)", "position.line_id")
 
 
 def breaks_constraints() -> Column:
@@ -206,26 +225,27 @@ def breaks_constraints() -> Column:
     return F.expr(f"{lacking} OR size({hours}) <> length(groups) div 12")
 
 
-def rejected_lines(staged: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+def rejected_lines(staged: DataFrame, days: DataFrame) -> DataFrame:
     """The staged lines that a load does not take, untouched and with the ``reason``.
 
     ``days`` is :func:`settle_station_days` of the same lines. The reason is the line's fault, or
     'conflict' if its station-day's lines disagree, or 'repeat' if an earlier line says the same.
     """
     columns = staged.drop("fault", *DAY_KEY, *CONTENT).columns
-    losers = broadcast_if_small(materialize(losing_positions(staged, days, position)))
-    malformed = staged.where("fault IS NOT NULL").selectExpr(*columns, "fault AS reason")
-    return malformed.union(staged.join(losers, list(position)).select(*columns, "reason"))
+    losers = broadcast_if_small(materialize(losing_positions(staged, days)))
+    malformed = staged.where("fault <> 'blank'").selectExpr(*columns, "fault AS reason")
+    return malformed.union(staged.join(losers, F.expr(f"{position_of(staged)} = position")).select(*columns, "reason"))
 
 
-def losing_positions(staged: DataFrame, days: DataFrame, position: Sequence[str] = ("line_id",)) -> DataFrame:
+def losing_positions(staged: DataFrame, days: DataFrame) -> DataFrame:
     """Where the repeats and conflicts stand. Only keys are shuffled, with a common day's spread out."""
+    position = position_of(staged)
     contested = days.where("lines > 1").select(*DAY_KEY, "agree", "first_line", "salts")
     return (
-        salted(staged.where("fault IS NULL"), *position)
+        salted(staged.where("fault IS NULL"), position)
         .join(per_salt(contested), [*DAY_KEY, "salt"])
-        .where(f"NOT agree OR struct({', '.join(position)}) > first_line")
-        .selectExpr(*position, "if(agree, 'repeat', 'conflict') AS reason")
+        .where(f"NOT agree OR {position} > first_line")
+        .selectExpr(f"{position} AS position", "if(agree, 'repeat', 'conflict') AS reason")
     )
 
 

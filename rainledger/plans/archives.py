@@ -10,31 +10,25 @@ from pyspark.sql import functions as F
 from rainledger.functions.calendar import year_of
 from rainledger.operators.archives import ARCHIVE_YEARS, ingest_archives
 from rainledger.operators.audit import FACT_TOTALS, fact_totals, reconcile_archives
+from rainledger.operators.records import stage_lines
 from rainledger.plans.records import fact_tables, sift_delivery
-from rainledger.schemas import (
-    ARCHIVE_QUARANTINE,
-    ARCHIVE_RECONCILIATION,
-    DAILY,
-    HOURLY,
-    UNREADABLE_ARCHIVES,
-    YEAR_LINES,
-)
+from rainledger.schemas import ARCHIVE_RECONCILIATION, DAILY, HOURLY, UNREADABLE_ARCHIVES, YEAR_LINES
 from rainledger.scratch import scratch_scope
+from rainledger.sources.pruning import distinct_values
 from rainledger.sources.warehouse import Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
-_POSITION = ("archive_id", "member", "line_no")
-
 
 def unpack_year_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Store the archives' lines as text, one folder per year, and return them with their origin.
 
     A year that is unpacked again is replaced, and other years stay.
     """
-    _, lines, unreadable, years = ingest_archives(files)
+    _, lines, unreadable = ingest_archives(files)
+    years = distinct_values(lines, "year")
     warehouse.commit(Replace(YEAR_LINES, lines, years), Replace(UNREADABLE_ARCHIVES, unreadable))
-    return lines.select("year", *_POSITION, "line")
+    return lines.select("year", "archive_id", "member", "line_no", "line")
 
 
 @scratch_scope()
@@ -44,15 +38,13 @@ def load_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     The archives' text is then recounted against the stored rows. That yearly comparison is stored as
     ``archive_reconciliation``, and unbalanced years are logged.
     """
-    archives, lines, unreadable, _ = ingest_archives(files)
-    delivery = sift_delivery(lines, position=_POSITION)
+    archives, staged, unreadable = ingest_archives(files, stage_lines)
+    delivery = sift_delivery(staged)
     warehouse.commit(
-        *fact_tables(warehouse, delivery.records),
-        lambda: [Replace(ARCHIVE_QUARANTINE, delivery.rejected)],
-        Replace(UNREADABLE_ARCHIVES, unreadable),
+        *fact_tables(warehouse, delivery.records), delivery.quarantines, Replace(UNREADABLE_ARCHIVES, unreadable)
     )
     hourly, daily = (warehouse.read(table).withColumn("year", year_of()) for table in (HOURLY, DAILY))
-    report = reconcile_archives(archives, lines, hourly, daily, ARCHIVE_YEARS)
+    report = reconcile_archives(archives, staged, hourly, daily, ARCHIVE_YEARS)
     warehouse.commit(Replace(ARCHIVE_RECONCILIATION, report))
     if unbalanced := warehouse.read(ARCHIVE_RECONCILIATION).where("NOT balanced").collect():
         log.warning("Archives and tables differ in %s", sorted(row.year for row in unbalanced))

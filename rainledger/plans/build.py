@@ -1,20 +1,20 @@
-"""Building the whole warehouse from raw text."""
+"""Building the whole warehouse from compressed archives and text files."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rainledger import schemas
 from rainledger.operators import audit
+from rainledger.operators.archives import ingest_archives
+from rainledger.operators.records import in_record_file, stage_lines
 from rainledger.plans import dimensions, records, summaries
-from rainledger.schemas import Table
-from rainledger.scratch import scratch_scope
+from rainledger.plans.reports import table_checks, year_report
 from rainledger.sources import landing
 from rainledger.sources.states import standard_states
 from rainledger.sources.tables import literal_table
@@ -23,7 +23,6 @@ from rainledger.sources.warehouse import Change, Pending, Replace, Warehouse
 log = logging.getLogger(__name__)
 
 _PROGRESS = "build"
-_CHECK_SUMS = ("amount", "missing_hours", "count1")
 
 
 class BuildInputs(NamedTuple):
@@ -33,13 +32,20 @@ class BuildInputs(NamedTuple):
     station_lines: Callable[[], DataFrame]
     states: DataFrame
     control_totals: DataFrame | None = None
+    archive_files: DataFrame | None = None
 
 
 class BuildReport(NamedTuple):
-    """The :func:`table_checks`, and the years that differ from the controls, or else from the files."""
+    """Each table's checks, each year's report, and the years whose rows differ from a count.
+
+    ``unbalanced_years`` differ from the lines of the archives and files, and ``years_off_controls`` from
+    the control totals.
+    """
 
     tables: DataFrame
+    years: DataFrame
     unbalanced_years: list[int]
+    years_off_controls: list[int]
 
 
 def build_from_folders(
@@ -50,8 +56,9 @@ def build_from_folders(
     states: DataFrame | None = None,
     control_totals: DataFrame | None = None,
     strict: bool = False,
+    archive_folder: str | None = None,
 ) -> BuildReport:
-    """Build the warehouse at ``output`` from a folder of record files and a station history file.
+    """Build the warehouse at ``output`` from record files, a station history file and any archives.
 
     ``states`` defaults to the standard list. With ``control_totals`` (year, day_count, hour_count), the
     yearly ``build_audit`` is stored too. A stopped build is resumed, unless an input has changed since.
@@ -61,11 +68,11 @@ def build_from_folders(
         partial(landing.scan_history_file, spark, history_path),
         standard_states(spark) if states is None else states,
         control_totals,
+        None if archive_folder is None else landing.scan_archive_files(spark, archive_folder),
     )
-    given = (rows for rows in (inputs.states, control_totals) if rows is not None)
-    digests = [str(rows.selectExpr("bit_xor(xxhash64(*))").first()[0]) for rows in given]
-    build_id = "/".join([landing.listing_fingerprint(spark, record_folder, history_path), *digests])
-    return build_warehouse(Warehouse(spark, output), inputs, build_id, strict)
+    given = (rows for rows in (inputs.states, control_totals, inputs.archive_files) if rows is not None)
+    digests = [landing.listing_fingerprint(spark, record_folder, history_path), *map(landing.fingerprint, given)]
+    return build_warehouse(Warehouse(spark, output), inputs, "/".join([*digests, str(strict)]), strict)
 
 
 def build_warehouse(
@@ -73,14 +80,17 @@ def build_warehouse(
 ) -> BuildReport:
     """Load, repair, summarise and check, replacing all tables. Rows of an unbalanced year stay stored.
 
+    Archives and files are one delivery: a station-day loads once if all its lines in both agree, and
+    neither erases the other's part of a year. With ``strict``, a line or an archive that would have to
+    be set aside fails the build before anything is published.
+
     Each step publishes its tables together with a note that it is done. After a stop, a call with
     the same ``build_id`` goes on from the first unfinished step; after success it starts afresh.
     """
     steps = {
-        "load": lambda: _load(warehouse, inputs, strict),
-        "repair": lambda: summaries.repair_tables(warehouse),
+        "load and repair": lambda: _load(warehouse, inputs, strict),
         "summarise": lambda: _summarise(warehouse),
-        "total years": lambda: [*summaries.year_tables(warehouse), *_audit(warehouse, inputs.control_totals)],
+        "total and report years": lambda: _close_years(warehouse, inputs.control_totals),
     }
     done = warehouse.mark(_PROGRESS, {}).get(build_id, [])
     for name, changes in steps.items():
@@ -89,25 +99,43 @@ def build_warehouse(
             continue
         log.info("Step '%s'", name)
         done = [*done, name]
-        progress = {build_id: done} if len(done) < len(steps) else None
-        with scratch_scope():
-            warehouse.commit(*changes(), marks={_PROGRESS: progress})
-    if inputs.control_totals is None:
-        unbalanced = warehouse.read(schemas.RECONCILIATION).where("NOT balanced")
-    else:
-        unbalanced = warehouse.read(schemas.BUILD_AUDIT).where("status = 'unbalanced'")
-    return BuildReport(table_checks(warehouse), sorted(row.year for row in unbalanced.collect()))
+        warehouse.commit(changes, marks={_PROGRESS: {build_id: done} if len(done) < len(steps) else None})
 
+    def years_of(table: schemas.Table, condition: str) -> list[int]:
+        return sorted(row.year for row in warehouse.read(table).where(condition).collect())
+
+    return BuildReport(
+        table_checks(warehouse),
+        warehouse.read(schemas.YEAR_REPORT),
+        years_of(schemas.YEAR_REPORT, "NOT balanced"),
+        years_of(schemas.BUILD_AUDIT, "status = 'unbalanced'"),
+    )
 
-def _load(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Change | Pending]:
+
+def _load(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Pending]:
     if inputs.control_totals is not None:
         audit.require_constraints(inputs.control_totals, schemas.CONTROL_TOTALS)
-    lines = inputs.record_lines()
     return [
-        lambda: records.loaded_tables(warehouse, lines, strict),
+        lambda: _load_records(warehouse, inputs, strict),
         lambda: dimensions.history_tables(inputs.station_lines()),
         lambda: [dimensions.state_table(inputs.states)],
-        Replace(schemas.SOURCE_COUNTS, audit.yearly_source_counts(lines)),
+    ]
+
+
+def _load_records(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> list[Change | Pending]:
+    """The repaired facts, the quarantines and the source counts. All text is read and stored once."""
+    staged = from_files = stage_lines(inputs.record_lines().where(in_record_file()))
+    from_archives, set_aside = None, warehouse.emptied(schemas.ARCHIVE_QUARANTINE, schemas.UNREADABLE_ARCHIVES)
+    if inputs.archive_files is not None:
+        _, from_archives, unreadable = ingest_archives(inputs.archive_files, stage_lines, strict)
+        staged = from_files.unionByName(from_archives, allowMissingColumns=True)
+        set_aside = [Replace(schemas.UNREADABLE_ARCHIVES, unreadable)]
+    delivery = records.sift_delivery(staged, strict)
+    return [
+        *records.fact_tables(warehouse, delivery.records, repair=True),
+        delivery.quarantines,
+        *set_aside,
+        lambda: [Replace(schemas.SOURCE_COUNTS, audit.counts_by_source(from_files, from_archives))],
     ]
 
 
@@ -121,6 +149,14 @@ def _summarise(warehouse: Warehouse) -> list[Pending]:
     ]
 
 
+def _close_years(warehouse: Warehouse, controls: DataFrame | None) -> list[Pending]:
+    return [
+        lambda: summaries.year_tables(warehouse),
+        lambda: [Replace(schemas.YEAR_REPORT, year_report(warehouse))],
+        lambda: _audit(warehouse, controls),
+    ]
+
+
 def _audit(warehouse: Warehouse, controls: DataFrame | None) -> list[Change]:
     """The yearly audit. Without controls it is only renewed, so that an earlier build's cannot linger."""
     if controls is None:
@@ -129,19 +165,3 @@ def _audit(warehouse: Warehouse, controls: DataFrame | None) -> list[Change]:
         controls = literal_table(warehouse.spark, [], schemas.CONTROL_TOTALS.schema)
     stored = map(warehouse.read, (schemas.HOURLY, schemas.DAILY, schemas.STATION, schemas.STATE))
     return [Replace(schemas.BUILD_AUDIT, audit.audit_years(*stored, controls))]
-
-
-def table_checks(warehouse: Warehouse, tables: Sequence[Table] = schemas.WAREHOUSE_TABLES) -> DataFrame:
-    """The row count of each table as stored and, where it has a measure, that column's sum."""
-    parts, empty = [], []
-    for table in tables:
-        measure = next((name for name in _CHECK_SUMS if name in table.columns), None)
-        empty.append((table.name, 0, 0 if measure else None))
-        row = f"'{table.name}'", "1L", f"bigint({measure or 'NULL'})"
-        parts.append(warehouse.read(table).selectExpr(*row))
-    schema = "table_name string, row_count bigint, check_sum bigint"
-    return (
-        reduce(DataFrame.union, parts, literal_table(warehouse.spark, empty, schema))
-        .groupBy("table_name")
-        .agg(F.sum("row_count").alias("row_count"), F.sum("check_sum").alias("check_sum"))
-    )

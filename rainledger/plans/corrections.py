@@ -27,7 +27,8 @@ from rainledger.schemas import (
     Table,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.pruning import Dates, in_periods_of
+from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse
 
 
 def _merged_hours(warehouse: Warehouse, feed: DataFrame, readings: DataFrame, within: Column) -> list[Change]:
@@ -93,9 +94,9 @@ def refresh_monthly_totals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     key = list(MONTH_KEY)
     readings = materialize(winning_readings(feed))
-    within, months = in_periods_of(readings), readings.select(*key).distinct()
-    hourly = warehouse.read(HOURLY, within).join(months, key, "left_semi")
-    old = warehouse.read(MONTHS_FROM_HOURS, within).join(months, key, "left_semi")
+    dates, months = Dates.of(readings), readings.select(*key).distinct()
+    hourly = warehouse.read(HOURLY, dates.months()).join(months, key, "left_semi")
+    old = warehouse.read(MONTHS_FROM_HOURS, dates.years()).join(months, key, "left_semi")
     new = complete_months_hourly(apply_readings(hourly, readings))
     outcome = """
         CASE
@@ -115,6 +116,6 @@ def refresh_monthly_totals(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     )
     outdated = changes.where("outcome <> 'added'").select(*key)
     warehouse.commit(
-        Merge(MONTHS_FROM_HOURS, replacements, outdated, within), Replace(TOTAL_CHANGES, changes)
+        Merge(MONTHS_FROM_HOURS, replacements, outdated, dates.years()), Replace(TOTAL_CHANGES, changes)
     )
     return warehouse.read(TOTAL_CHANGES)

@@ -2,39 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rainledger.functions.calendar import period_of
 from rainledger.operators import audit
 from rainledger.operators.admission import admit_files
 from rainledger.operators.records import (
     RejectedLines,
     breaks_constraints,
-    check_lines,
     in_record_file,
     ingest_daily,
     ingest_hourly,
     rejected_lines,
     settle_station_days,
     stage_lines,
+    staged_records,
 )
 from rainledger.operators.skew import broadcast_if_small
 from rainledger.plans import summaries
 from rainledger.schemas import (
     APPEND_LOG,
+    APPENDED_MONTHS,
+    ARCHIVE_QUARANTINE,
     DAILY,
     DAY_KEY,
     HOURLY,
     MONTH_KEY,
     RECORD_QUARANTINE,
     RELOADED_MONTHS,
+    SENT_FLAGS,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse, in_periods_of
+from rainledger.sources.pruning import in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse
+
+# The mark that lists the appends whose months still wait for their repair and summaries.
+_UNREFRESHED = "unrefreshed appends"
 
 
 @dataclass
@@ -43,7 +50,6 @@ class Delivery:
 
     staged: DataFrame
     days: DataFrame
-    position: Sequence[str]
 
     @property
     def records(self) -> DataFrame:
@@ -53,21 +59,27 @@ class Delivery:
     @cached_property
     def rejected(self) -> DataFrame:
         """The lines that are set aside. Finding them runs jobs that the fact tables need not wait for."""
-        return rejected_lines(self.staged, self.days, self.position)
+        return rejected_lines(self.staged, self.days)
+
+    def quarantines(self) -> list[Change]:
+        """The lines that are set aside, in one table for each kind of source that the delivery has."""
+        origins = {"line_id": RECORD_QUARANTINE, "archive_id": ARCHIVE_QUARANTINE}
+        return [
+            Replace(table, self.rejected.where(F.isnotnull(origin)))
+            for origin, table in origins.items()
+            if origin in self.staged.columns
+        ]
 
 
-def sift_delivery(
-    lines: DataFrame, strict: bool = False, position: Sequence[str] = ("line_id",)
-) -> Delivery:
-    """Parse the lines once for both fact tables, and check the result before anything is written.
+def sift_delivery(staged: DataFrame, strict: bool = False) -> Delivery:
+    """Settle staged lines once for both fact tables, and check the result before anything is written.
 
     With ``strict``, a malformed or conflicting line raises instead of being set aside.
     """
-    staged = stage_lines(lines)
-    days = materialize(settle_station_days(staged, position).withColumn("broken", breaks_constraints()))
+    days = materialize(settle_station_days(staged).withColumn("broken", breaks_constraints()))
     if examples := days.where("broken").select(*DAY_KEY).take(3):
         raise audit.ConstraintViolation(f"Records such as {[row.asDict() for row in examples]}")
-    delivery = Delivery(staged, days, position)
+    delivery = Delivery(staged, days)
     if strict:
         offending = delivery.rejected.where("reason <> 'repeat'").drop("line")
         if examples := offending.take(3):
@@ -75,22 +87,26 @@ def sift_delivery(
     return delivery
 
 
-def fact_tables(warehouse: Warehouse, records: DataFrame) -> list[Change]:
-    """Both fact tables, from one record per station-day."""
-    facts = Replace(HOURLY, ingest_hourly(records)), Replace(DAILY, ingest_daily(records))
-    return [*facts, *summaries.forgotten_repairs(warehouse)]
+def fact_tables(warehouse: Warehouse, records: DataFrame, repair: bool = False) -> list[Change | Pending]:
+    """Both fact tables, from one record per station-day. Records are shuffled before they become hours.
+
+    With ``repair``, the daily rows are repaired on their way in, and the evidence is stored with them.
+    """
+    sent = ingest_daily(records)
 
+    def repaired() -> list[Change]:
+        return [Replace(table, rows) for table, rows in summaries.repaired_days(ingest_hourly(records), sent).items()]
 
-def loaded_tables(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> list[Change | Pending]:
-    """Both fact tables and the quarantine, from the lines of record files."""
-    delivery = sift_delivery(lines.where(in_record_file()), strict)
-    return [*fact_tables(warehouse, delivery.records), lambda: [Replace(RECORD_QUARANTINE, delivery.rejected)]]
+    hourly = ingest_hourly(records.repartitionByRange(HOURLY.partition, *DAY_KEY))
+    daily = [repaired] if repair else [Replace(DAILY, sent), *warehouse.emptied(SENT_FLAGS)]
+    return [Replace(HOURLY, hourly, ranged=True), *daily, *warehouse.emptied(APPENDED_MONTHS)]
 
 
 @scratch_scope()
 def load_record_files(warehouse: Warehouse, lines: DataFrame, strict: bool = False) -> None:
     """Make the record files' lines the whole of both fact tables, so a retry never doubles them."""
-    warehouse.commit(*loaded_tables(warehouse, lines, strict))
+    delivery = sift_delivery(stage_lines(lines.where(in_record_file())), strict)
+    warehouse.commit(*fact_tables(warehouse, delivery.records), delivery.quarantines)
 
 
 @scratch_scope()
@@ -110,29 +126,47 @@ def reconcile_load(
 
 
 @scratch_scope()
-def append_record_files(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def append_record_files(warehouse: Warehouse, lines: DataFrame, refresh: bool = False) -> DataFrame:
     """Append each file whole or not at all, in landing order, and log what became of it.
 
     A file is refused as 'malformed' if a line is, or as 'duplicate' if it holds a station-day
     twice, or one that is stored or that an accepted earlier file brought. However many files there
     are, the stored keys are read once, and the rows and the log are published in one commit.
+
+    With ``refresh``, that commit also repairs the new days and renews the summaries of their months,
+    so no stop can come between the two. Without it, the months wait for :func:`refresh_appended`, or
+    for the next append that refreshes.
     """
-    lines = lines.where(in_record_file())
-    checked = materialize(check_lines(lines).drop("line"))
-    months = in_periods_of(checked.where("fault IS NULL"))
-    daily, hourly = (warehouse.read(table, months).select(*DAY_KEY) for table in (DAILY, HOURLY))
-    outcome = materialize(admit_files(lines, checked, daily.union(hourly)))
-    accepted = outcome.where("status = 'appended'").select("file_name")
-    records = checked.join(broadcast_if_small(accepted), "file_name", "left_semi")
-    attempt = warehouse.version + 1
+    if refresh:
+        refresh_appended(warehouse)
+    staged = stage_lines(lines.where(in_record_file()))
+    within = in_periods_of(staged.where("fault IS NULL").select(period_of("read_date").alias("period")))
+    stored_daily, stored_hourly = (warehouse.read(table, within).select(*DAY_KEY) for table in (DAILY, HOURLY))
+    outcome = materialize(admit_files(staged, stored_daily.union(stored_hourly)))
+    accepted = broadcast_if_small(outcome.where("status = 'appended'").select("file_name"))
+    records = staged_records(staged.join(accepted, "file_name", "left_semi"))
+    hourly, daily, attempt = ingest_hourly(records), ingest_daily(records), warehouse.version + 1
+    months = records.groupBy(*MONTH_KEY).agg(F.count("*").alias("days_added"))
+    if refresh:
+        facts, waiting = summaries.tables_with_days(warehouse, hourly, daily, all_new=True), []
+    else:
+        facts, waiting = [Append(HOURLY, hourly), Append(DAILY, daily)], [*warehouse.mark(_UNREFRESHED, []), attempt]
     warehouse.commit(
-        Append(HOURLY, ingest_hourly(records)),
-        Append(DAILY, ingest_daily(records)),
+        *facts,
         Append(APPEND_LOG, outcome.withColumn("attempt", F.lit(attempt))),
+        Append(APPENDED_MONTHS, months.withColumn("attempt", F.lit(attempt))),
+        marks={_UNREFRESHED: waiting},
     )
     return warehouse.read(APPEND_LOG).where(F.col("attempt") == attempt).drop("attempt")
 
 
+def refresh_appended(warehouse: Warehouse) -> None:
+    """Repair and summarise the station-months that were appended to without a refresh, if there are any."""
+    if waiting := warehouse.mark(_UNREFRESHED):
+        months = warehouse.read(APPENDED_MONTHS, F.col("attempt").isin(waiting))
+        summaries.refresh_summaries(warehouse, months, marks={_UNREFRESHED: []})
+
+
 @scratch_scope()
 def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool = False) -> DataFrame:
     """Replace every station-month that the delivery has a record for, in both fact tables.
@@ -140,8 +174,7 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
     With ``refresh``, the same commit repairs those months and renews their evidence and summaries.
     Returns rows and amounts per stored station-month, with its ``origin``: 'kept', 'replaced' or 'new'.
     """
-    lines = lines.where(in_record_file())
-    delivery = sift_delivery(lines)
+    delivery = sift_delivery(stage_lines(lines.where(in_record_file())))
     records, key = delivery.records, list(MONTH_KEY)
     months = materialize(records.select(*key).distinct())
     within = in_periods_of(months)
@@ -158,7 +191,7 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
     warehouse.commit(
         Merge(HOURLY, hourly, months, within),
         *from_days,
-        Merge(RECORD_QUARANTINE, delivery.rejected, lines.select("file_name").distinct()),
+        Merge(RECORD_QUARANTINE, delivery.rejected, delivery.staged.select("file_name").distinct()),
         Replace(RELOADED_MONTHS, origins),
     )
     after = audit.fact_totals(warehouse.read(HOURLY), warehouse.read(DAILY), key)

@@ -29,7 +29,8 @@ from rainledger.schemas import (
     Table,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.pruning import Dates
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse
 
 
 def days_of(months: DataFrame) -> DataFrame:
@@ -46,19 +47,17 @@ def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     return restored.withColumn("flag1", F.expr("if(was_repaired, sent_flag, flag1)")).select(*daily.columns)
 
 
-def forgotten_repairs(warehouse: Warehouse, days: DataFrame | None = None) -> list[Change]:
-    """Drop the record of repairs for station-days, by default all, whose daily rows are sent anew."""
-    if not warehouse.has(SENT_FLAGS):
-        return []
-    nothing = warehouse.read(SENT_FLAGS).limit(0)
-    return [Replace(SENT_FLAGS, nothing) if days is None else Merge(SENT_FLAGS, nothing, days)]
+def forgotten_repairs(warehouse: Warehouse, days: DataFrame) -> list[Change]:
+    """Drop the record of repairs for station-days whose daily rows are sent anew."""
+    return [Merge(SENT_FLAGS, warehouse.read(SENT_FLAGS).limit(0), days)] if warehouse.has(SENT_FLAGS) else []
 
 
-def _evidence(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
-    """The rows of the four error tables, and the daily rows to repair. Scans the hours once."""
+def repaired_days(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
+    """The repaired daily rows, the four error tables and the flags written over. Scans the hours once."""
     hours = materialize(repair.telling_hours(hourly))
     mismatches = materialize(repair.flag_mismatches(hours, sent))
     return {
+        DAILY: repair.repair_daily_flags(hours, sent),
         DAILY_ERROR_DAYS: repair.daily_error_days(sent),
         HOURLY_ERROR_DAYS: repair.hourly_error_days(hours),
         MARKER_DAYS: repair.accumulation_marker_counts(hours),
@@ -74,7 +73,8 @@ def repair_tables(warehouse: Warehouse) -> list[Change]:
     """
     stored = warehouse.read(DAILY)
     sent = as_sent(warehouse, stored)
-    evidence = _evidence(warehouse.read(HOURLY), sent)
+    evidence = repaired_days(warehouse.read(HOURLY), sent)
+    del evidence[DAILY]
     changed = evidence[SENT_FLAGS].withColumn("flag1", F.lit(REPAIRED)).select(*DAILY.columns)
     if warehouse.has(SENT_FLAGS):
         key, earlier = list(DAY_KEY), warehouse.read(SENT_FLAGS)
@@ -98,7 +98,7 @@ def build_monthly_coverage(warehouse: Warehouse) -> DataFrame:
 def coverage_over_range(warehouse: Warehouse, stations: Range, periods: Range) -> DataFrame:
     """Append the coverage of the requested station-months, or none if one is stored already."""
     wanted = in_ranges(stations, periods)
-    return append_table(warehouse, COVERAGE, monthly_coverage(warehouse.read(HOURLY, wanted)), wanted)
+    return append_table(warehouse, COVERAGE, monthly_coverage(warehouse.read(HOURLY, wanted)))
 
 
 def extract_hourly_range(warehouse: Warehouse, stations: Range, periods: Range) -> DataFrame:
@@ -169,33 +169,87 @@ def refreshed_tables(
     That is their repaired daily rows, which come first, their evidence, coverage and totals, and the
     totals of their station-years. If no other month has changed, the tables then equal a rebuild.
     """
-    key, within = list(MONTH_KEY), in_periods_of(months)
-    years, days = months.select("station", year_of().alias("year")).distinct(), days_of(months)
-    listed = [row.year for row in years.select("year").distinct().collect()]
-    in_years = F.col("year").isin(listed)
-    repaired = materialize(repair.repair_daily_flags(hourly, sent))
+    dates, evidence = Dates.of(months), repaired_days(hourly, sent)
+    repaired = materialize(evidence.pop(DAILY))
     changes = [
-        Merge(DAILY, repaired, months, within),
-        Merge(COVERAGE, monthly_coverage(hourly), months, within),
-        *(Merge(table, rows, days, in_years) for table, rows in _evidence(hourly, sent).items()),
+        Merge(DAILY, repaired, months, dates.months()),
+        *(Merge(table, rows, days_of(months), dates.years()) for table, rows in evidence.items()),
+        *_summaries_of_hours(warehouse, months, dates, hourly),
+        *_summaries_of_days(warehouse, months, dates, repaired),
     ]
-    for month_table, year_table, fresh in (
-        (MONTHS_FROM_HOURS, YEARS_FROM_HOURS, totals.complete_months_hourly(hourly)),
-        (MONTHS_FROM_DAYS, YEARS_FROM_DAYS, totals.complete_months_daily(repaired)),
-    ):
-        untouched = warehouse.read(month_table, year_of().isin(listed)).join(months, key, "left_anti")
-        year_totals = totals.complete_years(untouched.union(fresh)).join(years, years.columns, "left_semi")
-        changes += [Merge(month_table, fresh, months, within), Merge(year_table, year_totals, years, in_years)]
-    # A table that was never built is not begun here, as it would hold only these months.
-    return [change for change in changes if change.table in (DAILY, SENT_FLAGS) or warehouse.has(change.table)]
+    return _maintained(warehouse, changes)
+
+
+def tables_with_days(
+    warehouse: Warehouse, hourly: DataFrame, sent: DataFrame, all_new: bool = False
+) -> list[Change | Pending]:
+    """Put whole station-days into the facts, repaired, and renew everything that follows from them.
+
+    Repair looks at one day at a time, so no other day's row or evidence is touched. Coverage and totals
+    are worked out again for the days' station-months and station-years only. If the days are known
+    to be ``all_new``, no table of days is searched for rows that they replace.
+    """
+    days, months = sent.select(*DAY_KEY), materialize(sent.select(*MONTH_KEY).distinct())
+    dates = Dates.of(months)
+
+    def put(table: Table, rows: DataFrame) -> Change:
+        within = dates.years() if table.partition == "year" else dates.months()
+        return Append(table, rows) if all_new else Merge(table, rows, days, within)
+
+    def whole_months(facts: Table, fresh: DataFrame) -> DataFrame:
+        stored = warehouse.read(facts, dates.months()).join(months, list(MONTH_KEY), "left_semi")
+        return fresh.unionByName(stored if all_new else stored.join(days, list(DAY_KEY), "left_anti"))
+
+    def from_hours() -> list[Change]:
+        return _maintained(warehouse, _summaries_of_hours(warehouse, months, dates, whole_months(HOURLY, hourly)))
+
+    def from_days() -> list[Change]:
+        tables = repaired_days(hourly, sent)
+        tables[DAILY] = materialize(tables[DAILY])
+        renewed = _summaries_of_days(warehouse, months, dates, whole_months(DAILY, tables[DAILY]))
+        return _maintained(warehouse, [*(put(table, rows) for table, rows in tables.items()), *renewed])
+
+    return [put(HOURLY, hourly), from_hours, from_days]
 
 
 @scratch_scope()
-def refresh_summaries(warehouse: Warehouse, months: DataFrame) -> None:
+def refresh_summaries(warehouse: Warehouse, months: DataFrame, marks: dict[str, object] | None = None) -> None:
     """Repair these stored station-months again, and renew their evidence, coverage and totals."""
     key = list(MONTH_KEY)
     months = materialize(months.select(*key).distinct())
-    within = in_periods_of(months)
+    within = Dates.of(months).months()
     hourly, daily = (warehouse.read(facts, within).join(months, key, "left_semi") for facts in (HOURLY, DAILY))
     sent = materialize(as_sent(warehouse, daily))
-    warehouse.commit(*refreshed_tables(warehouse, months, materialize(hourly), sent))
+    warehouse.commit(*refreshed_tables(warehouse, months, materialize(hourly), sent), marks=marks)
+
+
+def _summaries_of_hours(warehouse: Warehouse, months: DataFrame, dates: Dates, hourly: DataFrame) -> list[Change]:
+    fresh = totals.complete_months_hourly(hourly)
+    renewed = _renewed_totals(warehouse, MONTHS_FROM_HOURS, YEARS_FROM_HOURS, months, dates, fresh)
+    return [Merge(COVERAGE, monthly_coverage(hourly), months, dates.years()), *renewed]
+
+
+def _summaries_of_days(warehouse: Warehouse, months: DataFrame, dates: Dates, repaired: DataFrame) -> list[Change]:
+    fresh = totals.complete_months_daily(repaired)
+    return _renewed_totals(warehouse, MONTHS_FROM_DAYS, YEARS_FROM_DAYS, months, dates, fresh)
+
+
+def _renewed_totals(
+    warehouse: Warehouse, month_table: Table, year_table: Table, months: DataFrame, dates: Dates, fresh: DataFrame
+) -> list[Change]:
+    """Let ``fresh`` totals stand for the station-months, and total their station-years from the monthly table."""
+    fresh, years = materialize(fresh), months.select("station", year_of().alias("year")).distinct()
+    others = (
+        warehouse.read(month_table, dates.years())
+        .withColumn("year", year_of())
+        .join(years, years.columns, "left_semi")
+        .join(months, list(MONTH_KEY), "left_anti")
+    )
+    year_totals = totals.complete_years(others.drop("year").unionByName(fresh))
+    return [Merge(month_table, fresh, months, dates.years()), Merge(year_table, year_totals, years, dates.years())]
+
+
+def _maintained(warehouse: Warehouse, changes: list[Change]) -> list[Change]:
+    """A table that was never built is not begun beside older facts, as it would cover only the new ones."""
+    is_empty = not (warehouse.has(HOURLY) or warehouse.has(DAILY))
+    return [each for each in changes if is_empty or each.table in (DAILY, SENT_FLAGS) or warehouse.has(each.table)]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
-from rainledger.operators.audit import require_constraints
+from rainledger.operators.audit import require_constraints, require_own_partitions
 from rainledger.schemas import Table
 from rainledger.scratch import materialize
+from rainledger.sources.pruning import near_keys_of
 from rainledger.sources.warehouse import Append, Replace, Warehouse
 
 
@@ -16,14 +17,15 @@ def replace_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFr
     return warehouse.read(table)
 
 
-def append_table(
-    warehouse: Warehouse, table: Table, rows: DataFrame, within: Column | None = None
-) -> DataFrame:
+def append_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
     """Append all ``rows`` and return them, or raise and append none if a key would be repeated.
 
-    ``within`` narrows the stored rows that the keys are checked against.
+    The check reads only the stored keys of the batch's own months and range of stations, so its cost
+    does not grow with the table. That rests on every row lying in the month of its date, and a batch
+    that says otherwise is refused too.
     """
-    rows = materialize(rows.selectExpr(*table.columns))
-    require_constraints(rows, table, warehouse.read(table, within) if warehouse.has(table) else None)
+    rows = materialize(rows.selectExpr(*table.casts))
+    require_own_partitions(rows, table)
+    require_constraints(rows, table, warehouse.read(table, near_keys_of(rows, table)) if warehouse.has(table) else None)
     warehouse.commit(Append(table, rows))
     return rows

@@ -70,12 +70,8 @@ records AS MATERIALIZED (
 
 RECORD_FILE_LINES = f"lines AS (FROM record_lines WHERE {IN_RECORD_FILE})"
 
-LOADED = f"""
-{RECORD_FILE_LINES}, {PARSED},
-accepted AS (
-    FROM records
-    QUALIFY count(DISTINCT content) OVER (PARTITION BY station, read_date) = 1
-        AND line_id = min(line_id) OVER (PARTITION BY station, read_date)),
+# Needs: accepted (one record per station-day).
+ACCEPTED_ROWS = """
 loaded_hours AS (
     SELECT station, state_code, units, read_date, unnest(readings, recursive := true), period
     FROM accepted),
@@ -84,6 +80,17 @@ loaded_days AS (
         total_flag2 AS flag2, period
     FROM accepted)"""
 
+# Needs: lines (line_id, line).
+SETTLED = f"""
+{PARSED},
+accepted AS (
+    FROM records
+    QUALIFY count(DISTINCT content) OVER (PARTITION BY station, read_date) = 1
+        AND line_id = min(line_id) OVER (PARTITION BY station, read_date)),
+{ACCEPTED_ROWS}"""
+
+LOADED = f"{RECORD_FILE_LINES}, {SETTLED}"
+
 SOURCE_COUNTS = f"""
 source_counts AS (
     SELECT year::INT AS year, sum(is_line)::BIGINT AS source_days, sum(readings)::BIGINT AS source_hours
@@ -191,6 +198,26 @@ month_coverage AS (
         units_flag
     FROM covered)"""
 
+MONTH_SUMMARIES = f"""
+{DAY_MONTHS}, {HOUR_MONTHS}, {COVERAGE},
+month_summaries AS (
+    SELECT station, period, missing_hours, cov_flag,
+        d.units_flag IS NOT NULL AS complete_d, d.amount AS amount_d,
+        h.units_flag IS NOT NULL AS complete_h, h.amount AS amount_h,
+        yd.amount AS year_amount_d, yh.amount AS year_amount_h
+    FROM (SELECT DISTINCT station, period, period[:4]::INT AS year FROM (FROM hours UNION ALL BY NAME FROM days))
+    LEFT JOIN month_coverage USING (station, period)
+    LEFT JOIN day_months d USING (station, period) LEFT JOIN hour_months h USING (station, period)
+    LEFT JOIN ({complete_years("day_months")}) yd USING (station, year)
+    LEFT JOIN ({complete_years("hour_months")}) yh USING (station, year))"""
+
+
+def rows_in_month(days: str, condition: str = "true") -> str:
+    """How many rows of a table of days lie in the station-month of a row of month_summaries."""
+    return f"""(SELECT count(*) FROM {days} own WHERE {condition} AND own.station = month_summaries.station
+        AND own.read_date::VARCHAR LIKE month_summaries.period || '%')"""
+
+
 WET = f"""
 wet AS (SELECT *, {CLOCK} AS clock FROM hours WHERE amount BETWEEN 1 AND 99998 AND NOT {FLAGGED_HOUR})"""
 

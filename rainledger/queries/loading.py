@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.text import is_blank
 from rainledger.operators import archives, records
 from rainledger.plans import archives as archive_jobs
-from rainledger.plans import build, corrections, export, summaries, tables
+from rainledger.plans import build, corrections, export, reports, summaries, tables
 from rainledger.plans import records as record_jobs
 from rainledger.queries.inputs import build_inputs, new_warehouse
 from rainledger.schemas import (
@@ -32,6 +32,12 @@ def build_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     return build.build_warehouse(new_warehouse(spark, sf_dir), build_inputs(spark, sf_dir)).tables
 
 
+def build_from_archives_and_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build all 15 tables from the archives and the record files together, and reconcile each year."""
+    inputs = build_inputs(spark, sf_dir)._replace(archive_files=read_table(spark, sf_dir, ARCHIVE_FILES))
+    return build.build_warehouse(new_warehouse(spark, sf_dir), inputs).years
+
+
 def parse_day_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every well-formed line as a typed station-day record with nested readings."""
     header = "line_id", "station", "state_code", "units", "read_date", "day_ordinal", "period", "year"
@@ -86,6 +92,17 @@ def append_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return record_jobs.append_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES))
 
 
+def append_and_refresh_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Repair and summarise, append the record files with a refresh, and report on every station-month."""
+    warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
+    summaries.rebuild_summaries(warehouse)
+    record_jobs.append_record_files(warehouse, read_table(spark, sf_dir, RECORD_LINES), refresh=True)
+    return reports.month_report(warehouse).select(
+        "station", "period", "days_added", "error_days", "mismatches", "missing_hours", "cov_flag",
+        "complete_d", "amount_d", "complete_h", "amount_h", "year_amount_d", "year_amount_h",
+    )
+
+
 def reload_station_months(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace the delivered station-months in the stored facts, and total every station-month."""
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
@@ -97,7 +114,7 @@ def refresh_reloaded_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
     summaries.rebuild_summaries(warehouse)
     record_jobs.reload_station_months(warehouse, read_table(spark, sf_dir, RECORD_LINES), refresh=True)
-    return build.table_checks(warehouse, SUMMARY_TABLES)
+    return reports.table_checks(warehouse, SUMMARY_TABLES)
 
 
 def ingest_archives(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,20 +1,26 @@
-"""The loading queries in DuckDB SQL. Those that unpack archives have none."""
+"""The loading queries in DuckDB SQL. It cannot unpack archives."""
 
 from rainledger.queries.inputs_sql import (
+    ACCEPTED_ROWS,
     CORRECTED_HOURS,
     COVERAGE,
     DAY_MONTHS,
+    ERROR_DAY,
     FLAGGED_HOUR,
     HOUR_MONTHS,
+    IN_RECORD_FILE,
     LOADED,
+    MONTH_SUMMARIES,
     PARSED,
     RECORD_FILE_LINES,
     REPAIRED,
+    SETTLED,
     SOURCE_COUNTS,
     STORED,
     WINNERS,
     complete_months,
     complete_years,
+    rows_in_month,
     statement,
 )
 from rainledger.queries.stations_sql import INCOMING_HISTORY, calendar, station_master
@@ -57,6 +63,10 @@ def _reloaded(stored: str, loaded: str) -> str:
     return f"FROM {stored} ANTI JOIN accepted USING (station, period) UNION ALL BY NAME FROM {loaded}"
 
 
+def _in_year(measure: str, rows: str) -> str:
+    return f"(SELECT coalesce({measure}, 0)::BIGINT FROM {rows} WHERE period[:4]::INT = y.year)"
+
+
 BUILD_WAREHOUSE = statement(
     LOADED,
     "hours AS MATERIALIZED (FROM loaded_hours), days AS MATERIALIZED (FROM loaded_days)",
@@ -136,7 +146,7 @@ RECONCILE_LOAD_COUNTS = statement(
         FROM source_counts FULL JOIN loaded_counts USING (year))""",
 )
 
-APPEND_RECORD_FILES = statement(
+_TRIED_FILES = (
     RECORD_FILE_LINES,
     PARSED,
     """stored AS (
@@ -163,12 +173,60 @@ APPEND_RECORD_FILES = statement(
         FROM (
             SELECT turn, if(status = 'appended', earlier || [file_name], earlier) AS so_far FROM tried) t
         JOIN files f ON f.turn = t.turn + 1)""",
+)
+
+APPEND_RECORD_FILES = statement(
+    *_TRIED_FILES,
     """
     SELECT t.file_name, status, count(n) AS days_added, coalesce(sum(n - 1), 0)::BIGINT AS hours_added
     FROM tried t LEFT JOIN records r ON r.file_name = t.file_name AND status = 'appended'
     WHERE turn > 0 GROUP BY ALL""",
 )
 
+APPEND_AND_REFRESH_WAREHOUSE = statement(
+    *_TRIED_FILES,
+    "accepted AS (FROM records SEMI JOIN (FROM tried WHERE status = 'appended') USING (file_name))",
+    ACCEPTED_ROWS,
+    "hours AS MATERIALIZED (FROM hourly_raw UNION ALL BY NAME FROM loaded_hours)",
+    "days AS MATERIALIZED (FROM daily_raw UNION ALL BY NAME FROM loaded_days)",
+    MONTH_SUMMARIES,
+    f"""
+    SELECT station, period, {rows_in_month("loaded_days")} AS days_added,
+        {rows_in_month("repaired", ERROR_DAY)} AS error_days, {rows_in_month("mismatches")} AS mismatches,
+        * EXCLUDE (station, period)
+    FROM month_summaries""",
+)
+
+# Needs a table archive_lines (year, line) with the non-blank lines of the distinct, sound archives.
+YEARS_FROM_ARCHIVES_AND_FILES = statement(
+    f"""lines AS (
+        SELECT row_number() OVER () AS line_id, line
+        FROM (SELECT line FROM record_lines WHERE {IN_RECORD_FILE} UNION ALL SELECT line FROM archive_lines))""",
+    SETTLED,
+    "hours AS MATERIALIZED (FROM loaded_hours), days AS MATERIALIZED (FROM loaded_days)",
+    SOURCE_COUNTS,
+    INCOMING_HISTORY,
+    DAY_MONTHS,
+    HOUR_MONTHS,
+    COVERAGE,
+    f"stations AS ({station_master('incoming', 'days')})",
+    f"""years AS (
+    SELECT year, (SELECT count(*) FROM archive_lines a WHERE a.year = y.year) AS archive_days,
+        coalesce(source_days, 0) AS file_days,
+        (coalesce(c.source_hours, 0) + (
+            SELECT coalesce(sum(greatest(line[28:30]::INT - 1, 0)), 0) FROM archive_lines a
+            WHERE a.year = y.year AND regexp_full_match(line[28:30], '[0-9]{{3}}')))::BIGINT AS source_hours,
+        {_in_year("count(*)", "days")} AS day_rows, {_in_year("count(*)", "hours")} AS hour_rows, false AS balanced,
+        {_in_year("count(*)", "(FROM repaired EXCEPT FROM days)")} AS repaired_days,
+        {_in_year("count(DISTINCT station)", "days SEMI JOIN stations USING (station)")} AS known_stations,
+        {_in_year("sum(missing_hours)", "month_coverage")} AS missing_hours,
+        {_in_year("sum(amount)", "day_months")} AS amount_d, {_in_year("sum(amount)", "hour_months")} AS amount_h
+    FROM (
+        SELECT year FROM source_counts UNION SELECT year FROM archive_lines UNION SELECT period[:4]::INT FROM days) y
+    LEFT JOIN source_counts c USING (year))""",
+    "SELECT * REPLACE (day_rows = archive_days + file_days AND hour_rows = source_hours AS balanced) FROM years",
+)
+
 RELOAD_STATION_MONTHS = statement(
     LOADED,
     "before AS (SELECT station, period FROM hourly_raw UNION SELECT station, period FROM daily_raw)",

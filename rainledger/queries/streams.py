@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rainledger.plans.reports import month_report
 from rainledger.queries.inputs import new_warehouse
 from rainledger.schemas import COVERAGE, HOURLY, HOURLY_FEED, RECORD_LINES, STATE_CODES, Table
 from rainledger.sources.tables import read_table, stream_parquet, table_path
@@ -25,6 +26,14 @@ def stream_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return records.current_days(_caught_up(spark, sf_dir, RECORD_LINES, records.update_facts))
 
 
+def stream_warehouse_summaries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each station-month's repairs, coverage and totals, kept current as lines land and correct each other."""
+    return month_report(_caught_up(spark, sf_dir, RECORD_LINES, records.update_warehouse)).select(
+        "station", "period", "day_rows", "repaired_days", "missing_hours", "cov_flag",
+        "amount_d", "amount_h", "year_amount_d", "year_amount_h",
+    )
+
+
 def stream_feed_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct, invalid and late messages per state and day of arrival."""
     warehouse = _caught_up(spark, sf_dir, HOURLY_FEED, monitoring.update_feed_health)
@@ -40,19 +49,19 @@ def stream_silent_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily totals and error flags from the messages that came before their day was closed."""
     warehouse = _caught_up(spark, sf_dir, HOURLY_FEED, readings.update_daily_totals)
-    return warehouse.read(readings.DAILY_TOTALS).drop("period")
+    return warehouse.read(readings.DAILY_TOTALS)
 
 
 def stream_heavy_rain_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hours at which a gauge had collected 1.5 inches within six hours."""
     warehouse = _caught_up(spark, sf_dir, HOURLY_FEED, readings.update_alerts)
-    return warehouse.read(readings.ALERTS).drop("period")
+    return warehouse.read(readings.ALERTS)
 
 
 def stream_storm_tracking(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The storms at each gauge, after all late readings and corrections."""
     warehouse = _caught_up(spark, sf_dir, HOURLY_FEED, readings.update_storms)
-    return warehouse.read(readings.STORMS).drop("period")
+    return warehouse.read(readings.STORMS)
 
 
 def stream_monthly_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """What the streams must have stored once they have caught up, in DuckDB SQL."""
 
 from rainledger.queries.inputs_sql import (
+    ACCEPTED_ROWS,
     CORRECTED_HOURS,
     COVERAGE,
     ERROR_HOUR,
+    MONTH_SUMMARIES,
     PARSED,
     RECORD_FILE_LINES,
     STORMS,
     VALID_MESSAGE,
     WET,
     WINNERS,
+    rows_in_month,
     statement,
 )
 
@@ -73,3 +76,17 @@ STREAM_STORM_TRACKING = statement(
 STREAM_MONTHLY_COVERAGE = statement(
     WINNERS, CORRECTED_HOURS, COVERAGE, "FROM month_coverage SEMI JOIN winners USING (station, period)"
 )
+
+STREAM_WAREHOUSE_SUMMARIES = statement(
+    RECORD_FILE_LINES,
+    PARSED,
+    "accepted AS (FROM records QUALIFY line_id = max(line_id) OVER (PARTITION BY station, read_date))",
+    ACCEPTED_ROWS,
+    "hours AS MATERIALIZED (FROM loaded_hours), days AS MATERIALIZED (FROM loaded_days)",
+    MONTH_SUMMARIES,
+    f"""
+    SELECT station, period, {rows_in_month("days")} AS day_rows,
+        {rows_in_month("(FROM repaired EXCEPT FROM days)")} AS repaired_days,
+        * EXCLUDE (station, period, complete_d, complete_h)
+    FROM month_summaries""",
+)

@@ -5,13 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# How a partition column follows from a column of the key.
+_DERIVED = {
+    ("period", "read_date"): "substring(string(read_date), 1, 7)",
+    ("year", "read_date"): "year(read_date)",
+    ("year", "period"): "int(substring(period, 1, 4))",
+}
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, flat DDL schema, unique key and the other columns that may not be null.
 
-    A table with a ``partition`` is stored in one folder per value of that column. Tables of days may
-    name ``year`` without having it.
+    A table with a ``partition`` is stored in one folder per value of that column. Tables of days or
+    months may name ``year`` without having it.
     """
 
     name: str
@@ -29,6 +36,17 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
+    @property
+    def partition_of_key(self) -> str | None:
+        """The expression that tells a row's partition from its key alone, if there is one."""
+        if self.partition in self.key:
+            return self.partition
+        return next(filter(None, (_DERIVED.get((self.partition, column)) for column in self.key)), None)
+
 
 class Field(NamedTuple):
     """A fixed-width field. Positions count characters from 1 and include both ends."""
@@ -138,12 +156,12 @@ COVERAGE = Table(
     "station string, period string, hours int, missing_hours bigint, coverage double,"
     " cov_flag string, units_flag int",
     MONTH_KEY,
-    partition="period",
+    partition="year",
 )
 _MONTH_TOTAL = "station string, period string, amount bigint, units_flag int"
 _YEAR_TOTAL = "station string, year int, amount bigint, units_flag int"
-MONTHS_FROM_DAYS = Table("station_period_d", _MONTH_TOTAL, MONTH_KEY, partition="period")
-MONTHS_FROM_HOURS = Table("station_period_h", _MONTH_TOTAL, MONTH_KEY, partition="period")
+MONTHS_FROM_DAYS = Table("station_period_d", _MONTH_TOTAL, MONTH_KEY, partition="year")
+MONTHS_FROM_HOURS = Table("station_period_h", _MONTH_TOTAL, MONTH_KEY, partition="year")
 YEARS_FROM_DAYS = Table("station_year_d", _YEAR_TOTAL, YEAR_KEY, partition="year")
 YEARS_FROM_HOURS = Table("station_year_h", _YEAR_TOTAL, YEAR_KEY, partition="year")
 
@@ -188,13 +206,25 @@ APPEND_LOG = Table(
     "append_log",
     "attempt bigint, file_name string, status string, days_added bigint, hours_added bigint",
 )
+APPENDED_MONTHS = Table("appended_months", "attempt bigint, station string, period string, days_added bigint")
 RECONCILIATION = Table(
     "load_reconciliation",
     "year int, source_days bigint, source_hours bigint, loaded_days bigint, loaded_hours bigint,"
     " day_diff bigint, hour_diff bigint, balanced boolean",
     ("year",),
 )
-SOURCE_COUNTS = Table("source_counts", "year int, source_days bigint, source_hours bigint", ("year",))
+SOURCE_COUNTS = Table(
+    "source_counts",
+    "year int, archive_days bigint, file_days bigint, source_days bigint, source_hours bigint",
+    ("year",),
+)
+YEAR_REPORT = Table(
+    "year_report",
+    "year int, archive_days bigint, file_days bigint, source_hours bigint, day_rows bigint, hour_rows bigint,"
+    " balanced boolean, repaired_days bigint, known_stations bigint, missing_hours bigint, amount_d bigint,"
+    " amount_h bigint",
+    ("year",),
+)
 CONTROL_TOTALS = Table(
     "control_totals", "year int, day_count bigint, hour_count bigint", ("year",), ("day_count", "hour_count")
 )

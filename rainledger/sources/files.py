@@ -7,6 +7,9 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
+# The names of the table files that this run writes begin with this, and those of no other run do.
+OWN_FILES = f"part-{uuid.uuid4().hex}"
+
 
 class Folder:
     """A folder on shared storage. It need not exist yet."""
@@ -67,6 +70,17 @@ class Folder:
             if not self._fs.exists(path) and not self._fs.rename(self._path(source), path):
                 raise OSError(f"Could not rename {source} to {target} in {self.uri}")
 
+    def remove_own_files(self, subfolder: str) -> bool:
+        """Remove the files below a subfolder that this run wrote, and the folders that held only those."""
+        path, removed = self._path(subfolder), []
+        for entry in self._fs.listStatus(path) if self.has(subfolder) else ():
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                removed.append(self.remove_own_files(f"{subfolder}/{name}"))
+            else:
+                removed.append(name.startswith(OWN_FILES) and self._fs.delete(entry.getPath(), False))
+        return bool(removed) and all(removed) and self._fs.delete(path, False)
+
     def new_subfolder(self, label: str) -> OwnFolder:
         """Create a subfolder under a name that nothing else has."""
         name = f"{label}-{uuid.uuid4().hex}"
@@ -75,7 +89,7 @@ class Folder:
 
 
 class OwnFolder:
-    """A folder that this run created, which is the only kind that the library ever removes."""
+    """A folder that this run created, and may therefore remove with all that is in it."""
 
     def __init__(self, file_system, path):
         self._fs, self._path = file_system, path

@@ -2,102 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
+
+from rainledger.kernels import storage
 from rainledger.numbering import numbered
+from rainledger.operators.skew import fan_out
 from rainledger.scratch import materialize
+from rainledger.sources.files import Folder
 from rainledger.sources.tables import literal_table, stream_reader
 
 RECORD_FILES = "*.{dat,txt}"
 
-# line_id is the file's number in landing order times this, plus the line's number in the file.
-IDS_PER_FILE = 10**12
-
-# The parts of an exported file, or of an unpacked year, go by the name of the whole.
-_WHOLE_NAME = """coalesce(
-    nullif(regexp_extract(file_path, '/file_name=([^/]+)/part-[^/]*$'), ''),
-    nullif(regexp_extract(file_path, '/year=([0-9]{4})/part-[^/]*$'), '') || '.txt')"""
-
-_LOCATED_LINE = (
-    "value AS line",
-    "_metadata.file_name",
-    "_metadata.file_path",
-    "_metadata.file_modification_time AS landed_at",
-    "_metadata.file_block_start AS block_start",
-)
+# The low 33 bits of Spark's increasing id count a task's rows. Block starts are spread out to leave
+# room for a million rows per byte, which fits files of up to 8 TiB.
+_LINE_ID = f"_metadata.file_block_start * {2**20} + monotonically_increasing_id() % {2**33}"
 
 
 def scan_record_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's monthly ``.dat`` and yearly ``.txt`` files, numbered."""
-    text = spark.read.text(str(folder), lineSep="\n", pathGlobFilter=RECORD_FILES)
-    return number_lines(text.selectExpr(*_LOCATED_LINE))
+    """The lines of a folder's monthly ``.dat`` and yearly ``.txt`` files, with their positions.
+
+    ``file_key`` sorts the files by when they landed and then by name, and ``line_id`` rises through
+    each file, with gaps. Both are made in the scan, so nothing is stored or shuffled. Another scan may
+    cut the files into other blocks; it gives the same order, but not the same ids.
+    """
+    return landed_lines(spark.read.text(str(folder), lineSep="\n", pathGlobFilter=RECORD_FILES))
 
 
-def stream_record_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """The lines of record files as they land. :func:`number_lines` numbers a micro-batch."""
-    reader = stream_reader(spark, "value string", files_per_batch)
-    text = reader.text(str(folder), lineSep="\n", pathGlobFilter=RECORD_FILES)
-    return text.selectExpr(*_LOCATED_LINE)
+def stream_record_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of record files as they land. :func:`landed_lines` gives a micro-batch their positions."""
+    text = stream_reader(spark, "value string", files_per_batch).text(
+        str(folder), lineSep="\n", pathGlobFilter=RECORD_FILES
+    )
+    return text.select("*", "_metadata")
 
 
 def scan_history_file(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a station history file, or of a folder that holds its parts."""
-    text = spark.read.text(str(path), lineSep="\n")
-    return number_lines(text.selectExpr(*_LOCATED_LINE)).select("line_id", "line")
+    """The lines of a station history file, or of a folder that holds its parts."""
+    return landed_lines(spark.read.text(str(path), lineSep="\n")).select("line_id", "line")
 
 
-def number_lines(located: DataFrame, files_before: int = 0) -> DataFrame:
-    """Give each line a ``line_id`` that rises through its file and from file to file.
+def landed_lines(text: DataFrame) -> DataFrame:
+    """Turn rows of a text scan into ``file_key``, ``line_id``, ``file_name`` and ``line``.
 
-    Large files are read in blocks by many tasks, so lines are counted per block, and only the blocks
-    and files are put in order. The scan is stored first, because two scans need not cut the files
-    into the same blocks; later passes then also read compressed columns instead of text.
+    The parts of an exported file, or of an unpacked year, go by the name of the whole.
     """
-    lines = materialize(located.withColumn("row", F.monotonically_increasing_id()))
-    file, block = ["landed_at", "file_path"], ["file_path", "block_start"]
-    lines_so_far = F.sum("lines").over(Window.partitionBy(*file).orderBy("block_start"))
-    files = (
-        lines.groupBy("landed_at", *block)
-        .agg(F.max("row").alias("last_row"), F.count("*").alias("lines"))
-        .withColumn("shift", lines_so_far - F.col("last_row"))
-        .groupBy(*file)
-        .agg(F.expr("collect_list(struct(block_start, shift)) AS blocks"))
-    )
-    shifts = (
-        numbered(files, file, "file_no")
-        .selectExpr("file_path", "file_no", f"{_WHOLE_NAME} AS whole_name", "inline(blocks)")
-        .selectExpr(*block, "whole_name", f"(file_no + {files_before}) * {IDS_PER_FILE} + shift AS shift")
-    )
-    return lines.join(materialize(shifts), block).selectExpr(
-        "row + shift AS line_id", "coalesce(whole_name, file_name) AS file_name", "line"
+    wholes = {"file_name": "string(file_name)", "year": "format_string('%04d.txt', year)"}
+    name = next((wholes[column] for column in text.columns if column in wholes), "_metadata.file_name")
+    landed = "lpad(unix_millis(_metadata.file_modification_time), 14, '0')"
+    key = ", ".join(dict.fromkeys([landed, name, "_metadata.file_name"]))
+    return text.selectExpr(
+        f"concat_ws(' ', {key}) AS file_key", f"{_LINE_ID} AS line_id", f"{name} AS file_name", "value AS line"
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path``, ``folder``, ``file_name``, ``length`` and ``modified_ns`` of every file below a folder.
+
+    Executors list the folders, one level of the tree at a time, and the result stays a table. No file
+    is opened. Empty files are listed too, which Spark's own readers would pass over.
+    """
+    folders, levels = literal_table(spark, [(Folder(spark, folder).uri,)], "path string"), []
+    while not levels or not folders.isEmpty():
+        listed = (fan_out(folders, "path") if levels else folders).mapInArrow(storage.list_folders, storage.LISTING)
+        levels.append(materialize(listed).selectExpr("folder || '/' || file_name AS path", "*"))
+        folders = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
 def scan_archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder of deliveries, as bytes. ``archive_id`` follows the path order."""
-    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True)
-    # Spark lists empty files but reads no row from them, and a failed transfer must be reported.
-    listing = literal_table(spark, zip(files.inputFiles()), "uri string")
-    listed = materialize(numbered(listing, ["uri"], "archive_id"))
-    filled = files.select(F.input_file_name().alias("uri"), "content")
-    empty = listed.join(filled, "uri", "left_anti").withColumn("content", F.lit(b""))
-    path = "url_decode(replace(uri, '+', '%2B'))"
-    return (
-        filled.join(listed, "uri")
-        .unionByName(empty)
-        .selectExpr(
-            "archive_id",
-            f"regexp_replace({path}, '/[^/]*$', '') AS folder",
-            f"substring_index({path}, '/', -1) AS file_name",
-            "content",
-        )
-    )
+    """:func:`list_files` of a folder of deliveries, with an ``archive_id`` that follows the path order."""
+    return materialize(numbered(list_files(spark, folder), ["path"], "archive_id"))
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A value that changes when a row comes, goes or differs."""
+    return str(rows.selectExpr("sum(CAST(xxhash64(*) AS decimal(19)))").first()[0])
 
 
 def listing_fingerprint(spark: SparkSession, *paths: str) -> str:
     """A value that changes when a file under ``paths`` comes, goes or is modified. Reads no file."""
     files = spark.read.load([str(path) for path in paths], "binaryFile", recursiveFileLookup=True)
-    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+    return fingerprint(files.drop("content"))

@@ -1,13 +1,14 @@
 """Plain Parquet tables that change together or not at all.
 
-Any reader can open a table's folder. Large tables have one subfolder per month or year, in which each
-file holds a range of stations, and a change replaces whole subfolders::
+Any reader can open a table's folder. Large tables have one subfolder per day, month or year, in which
+each file holds a range of stations. A change adds files, or replaces whole subfolders::
 
     root/hourly_raw/period=2004-07/part-00000.parquet
 
 A job first writes all its new folders under ``_staging``. It then notes them in ``_commits``, with its
 progress marks, and renames them into place. Whoever opens the warehouse after a stop finishes the
-renames. Replaced folders are kept under ``_superseded``. One process at a time may use a warehouse.
+renames. Replaced files of earlier runs are kept under ``_superseded``, and those of the same run are
+removed. One process at a time may use a warehouse.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from rainledger.schemas import Table
 from rainledger.scratch import materialize, scratch_scope
 from rainledger.session import side_by_side
-from rainledger.sources.files import Folder
+from rainledger.sources.files import OWN_FILES, Folder
+from rainledger.sources.pruning import among, distinct_values
 from rainledger.sources.tables import literal_table
 
 _publishing = threading.RLock()
@@ -31,11 +33,15 @@ _publishing = threading.RLock()
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole table, or the whole of the given ``partitions``."""
+    """Make ``rows`` the whole table, or the whole of the given ``partitions``.
+
+    Rows that are ``ranged`` lie in ranges of partition and key already, and are not shuffled again.
+    """
 
     table: Table
     rows: DataFrame
     partitions: list | None = None
+    ranged: bool = False
 
 
 @dataclass(frozen=True)
@@ -50,14 +56,16 @@ class Append:
 class Merge:
     """Delete the stored rows that match a row of ``keys`` on all its columns, then add ``rows``.
 
-    Only partitions with a match or a new row are rewritten. ``within`` narrows the search for matches.
-    Without ``keys``, each row replaces the one with its key in its own partition, and nothing is searched.
+    Only partitions with a match are rewritten, and the others get new files. ``within`` narrows the
+    search for matches. With ``compact``, every partition that gets a row is rewritten. So it is without
+    ``keys``: each row then replaces the one with its key in its own partition, and nothing is searched.
     """
 
     table: Table
     rows: DataFrame
     keys: DataFrame | None = None
     within: Column | None = None
+    compact: bool = False
 
 
 Change = Replace | Append | Merge
@@ -66,24 +74,19 @@ Change = Replace | Append | Merge
 type Pending = Callable[[], Sequence[Change | Pending]]
 
 
-def in_periods_of(rows: DataFrame) -> Column:
-    """A filter to the months of ``rows``, whose number the calendar bounds. It skips other folders."""
-    periods = sorted(row.period for row in rows.select("period").distinct().collect())
-    return F.expr(f"period IN ({', '.join(map(repr, periods))})") if periods else F.lit(False)
-
-
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns in their types, and the ``year`` of a table of days that is stored by year."""
-    derived = [] if table.partition in (None, *table.columns) else ["year(read_date) AS year"]
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()), *derived)
+    """The table's columns in their types, and the ``year`` of a table that is stored by year without having it."""
+    derived = [] if table.partition in (None, *table.columns) else [f"{table.partition_of_key} AS year"]
+    return rows.selectExpr(*table.casts, *derived)
 
 
-def _write(table: Table, rows: DataFrame, path: str) -> None:
-    rows, partitions = _with_partition(table, rows), []
-    if table.partition:
-        order = [F.expr(term) for term in dict.fromkeys([table.partition, *(table.key or table.columns)])]
-        rows, partitions = rows.repartitionByRange(*order).sortWithinPartitions(*order), [table.partition]
-    rows.write.save(path, table.format, partitionBy=partitions)
+def _write(table: Table, rows: DataFrame, path: str, ranged: bool) -> None:
+    rows, partitions = _with_partition(table, rows), [table.partition] if table.partition else []
+    if table.partition and table.key:
+        order = [F.expr(term) for term in dict.fromkeys([table.partition, *table.key])]
+        rows = (rows if ranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+    naming = {"mapreduce.output.basename": OWN_FILES, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    rows.write.save(path, table.format, partitionBy=partitions, **naming)
 
 
 class Warehouse:
@@ -124,6 +127,10 @@ class Warehouse:
         rows = self._scan(table)
         return (rows if where is None else rows.where(where)).selectExpr(*table.columns)
 
+    def emptied(self, *tables: Table) -> list[Change]:
+        """The changes that take all rows from those of the tables that are stored."""
+        return [Replace(table, literal_table(self.spark, [], table.schema)) for table in tables if self.has(table)]
+
     def adopt(self, datasets: dict[Table, str]) -> None:
         """Start tables from Parquet datasets. They are read in place, and copied by their first change."""
         paths = {table.name: Folder(self.spark, path).uri for table, path in datasets.items()}
@@ -151,10 +158,18 @@ class Warehouse:
             raise
         self._publish(tables, {table.name: None for table in tables}, marks or {}, renames)
         own.remove()
+        self._folder.remove_own_files(f"_superseded/{label}")
+
+    def _other_layout(self, table: Table) -> str | None:
+        """Where the table lies if it was adopted, or stored by another partition column than it has now."""
+        state = self._state()
+        if self.has(table) and state["tables"][table.name]["partition"] != table.partition:
+            return state["adopted"].get(table.name) or f"{self.root}/{table.name}"
+        return state["adopted"].get(table.name)
 
     def _scan(self, table: Table) -> DataFrame:
-        if adopted := self._state()["adopted"].get(table.name):
-            return _with_partition(table, self.spark.read.schema(table.schema).parquet(adopted))
+        if path := self._other_layout(table):
+            return _with_partition(table, self.spark.read.schema(table.schema).parquet(path))
         schema = table.schema if table.partition in (None, *table.columns) else f"{table.schema}, year int"
         if not (self.has(table) and self._folder.has_entries(table.name)):
             return literal_table(self.spark, [], schema)
@@ -163,43 +178,43 @@ class Warehouse:
     def _stage(self, change: Change, label: str) -> list[tuple[str, str]]:
         """Write a change's files, and list the renames that will put them in place."""
         table, rows, staged = change.table, change.rows, f"_staging/{label}"
-        is_own = self.has(table) and not self._state()["adopted"].get(table.name)
+        is_own = self.has(table) and not self._other_layout(table)
         partitions = change.partitions if isinstance(change, Replace) and is_own else None
         if isinstance(change, Merge) and self.has(table):
             rows, partitions = self._merged(change, by_partition=bool(is_own and table.partition))
-        elif isinstance(change, Append) and not is_own:
+        elif isinstance(change, Append) and is_own:
+            partitions = []
+        elif isinstance(change, Append) and self.has(table):
             rows = self.read(table).union(rows.selectExpr(*table.columns))
-        _write(table, rows, f"{self.root}/{staged}/{table.name}")
-
-        written = Folder(self.spark, f"{self.root}/{staged}/{table.name}")
-        if isinstance(change, Append) and is_own:
-            folders = [f"/{name}" for name in written.names()] if table.partition else [""]
-            leaving, arriving = [], [f"{folder}/{name}" for folder in folders for name in written.names(folder)]
-        elif partitions is not None:
-            replaced = {f"{table.partition}={value}" for value in partitions}.union(written.names())
-            leaving = [f"/{name}" for name in self._folder.names(table.name) if name in replaced]
-            arriving = [f"/{name}" for name in written.names()]
-        else:
+        _write(table, rows, f"{self.root}/{staged}/{table.name}", isinstance(change, Replace) and change.ranged)
+
+        if partitions is None:
             leaving, arriving = [""] if self._folder.has(table.name) else [], [""]
+        else:
+            written = Folder(self.spark, f"{self.root}/{staged}/{table.name}")
+            replaced = {f"/{table.partition}={value}" for value in partitions}
+            leaving, arriving = [path for path in sorted(replaced) if self._folder.has(table.name + path)], []
+            for path in (f"/{name}" for name in written.names()):
+                stays = path not in replaced and self._folder.has(table.name + path)
+                arriving += [f"{path}/{name}" for name in written.names(path)] if stays else [path]
         return [
             *((f"{table.name}{path}", f"_superseded/{label}/{table.name}{path}") for path in leaving),
             *((f"{staged}/{table.name}{path}", f"{table.name}{path}") for path in arriving),
         ]
 
     def _merged(self, merge: Merge, by_partition: bool) -> tuple[DataFrame, list | None]:
-        """The rows after a merge: of the whole table, or of the partitions that it touches, with their list."""
+        """The rows to write for a merge, and the partitions that they replace, or None for the whole table."""
         table, rows, partitions = merge.table, merge.rows, None
-        stored = self._scan(table)
-        if by_partition or merge.keys is None:
+        stored, rewrites_all = self._scan(table), merge.compact or merge.keys is None
+        if rewrites_all:
             rows = materialize(_with_partition(table, rows))
         keys = rows.select(*table.key) if merge.keys is None else merge.keys
         if by_partition:
-            touched = rows
+            partitions = distinct_values(rows, table.partition) if rewrites_all else []
             if merge.keys is not None:
                 searched = stored if merge.within is None else stored.where(merge.within)
-                touched = searched.join(keys, keys.columns, "left_semi").unionByName(rows)
-            partitions = [row[0] for row in touched.select(table.partition).distinct().collect()]
-            stored = stored.where(F.col(table.partition).isin(partitions))
+                partitions += distinct_values(searched.join(keys, keys.columns, "left_semi"), table.partition)
+            stored = stored.where(among(table.partition, partitions))
         kept = stored.join(keys, keys.columns, "left_anti")
         return kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns)), partitions
 

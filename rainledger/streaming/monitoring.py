@@ -10,7 +10,8 @@ from rainledger.operators.dimensions import state_lookup
 from rainledger.operators.feed import invalid_messages, is_valid_message
 from rainledger.schemas import FEED_QUARANTINE, Table
 from rainledger.scratch import materialize
-from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse, in_periods_of
+from rainledger.sources.pruning import in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 
 LATE_AFTER_HOURS = 24
 SILENT_AFTER_HOURS = 336

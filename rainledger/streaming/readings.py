@@ -2,7 +2,8 @@
 
 Each job appends a micro-batch's readings to a log of its own, works out which stored results they
 can affect, and recomputes just those from the log with the batch operators. So order, redelivery
-and batch boundaries make no difference.
+and batch boundaries make no difference. Results of hours and days are stored by day, so a batch
+rewrites at most the days that it corrects, however much of the month is stored.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from rainledger.operators.feed import (
 )
 from rainledger.schemas import COVERAGE, DAY_KEY, FEED_QUARANTINE, HOUR_KEY, HOURLY, MONTH_KEY, Table
 from rainledger.scratch import materialize
-from rainledger.sources.warehouse import Append, Change, Merge, Warehouse, in_periods_of
+from rainledger.sources.pruning import Dates, in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Warehouse
 
 # A day takes messages until this many days after it has ended.
 DAYS_UNTIL_CLOSED = 3
@@ -33,9 +35,9 @@ _STORM_KEY = ("station", "start_date", "start_hour")
 
 DAILY_TOTALS = Table(
     "feed_daily_totals",
-    "station string, read_date date, hour_rows int, amount bigint, flag1 string, period string",
+    "station string, read_date date, hour_rows int, amount bigint, flag1 string",
     DAY_KEY,
-    partition="period",
+    partition="read_date",
 )
 # Here period is the month of arrival, which a redelivered message keeps.
 UNUSED_MESSAGES = Table(
@@ -43,18 +45,17 @@ UNUSED_MESSAGES = Table(
 )
 ALERTS = Table(
     "heavy_rain_alerts",
-    "station string, read_date date, read_hour int, six_hour_amount bigint, wet_hours int,"
-    " period string",
+    "station string, read_date date, read_hour int, six_hour_amount bigint, wet_hours int",
     HOUR_KEY,
-    partition="period",
+    partition="read_date",
 )
-# Here period is the month in which the storm ends, so a batch never has to look at earlier months.
+# A storm lies under the day on which it ends, so a batch never has to look at earlier days.
 STORMS = Table(
     "storms",
     "station string, start_date date, start_hour int, end_date date, end_hour int, wet_hours int,"
-    " total_amount bigint, period string",
+    " total_amount bigint",
     _STORM_KEY,
-    partition="period",
+    partition="end_date",
 )
 
 
@@ -62,7 +63,7 @@ class ReadingLog:
     """The readings that a job has taken in: the stored ones and the ``fresh`` ones of this batch."""
 
     def __init__(self, warehouse: Warehouse, result: Table, messages: DataFrame):
-        schema, order = f"{HOURLY.schema}, feed_id bigint", ("period", *HOUR_KEY, "feed_id")
+        schema, order = f"{HOURLY.schema}, feed_id bigint", ("read_date", "station", "read_hour", "feed_id")
         self._warehouse = warehouse
         self._table = Table(f"{result.name}_log", schema, order, partition="period")
         self.fresh = materialize(winning_readings(messages))
@@ -75,9 +76,9 @@ class ReadingLog:
         logged = self._warehouse.read(self._table, within).join(scope, scope.columns, "left_semi")
         return latest_readings(logged.unionByName(self.fresh))
 
-
-def _with_period(rows: DataFrame, date: str = "read_date") -> DataFrame:
-    return rows.withColumn("period", period_of(date))
+    def on_days(self, days: DataFrame, dates: Dates) -> DataFrame:
+        """:meth:`current` for station-days. The log is sorted by date, so other days' rows are skipped."""
+        return self.current(days, dates.months() & dates.days())
 
 
 def _days_around(readings: DataFrame, before: int, after: int) -> DataFrame:
@@ -85,17 +86,17 @@ def _days_around(readings: DataFrame, before: int, after: int) -> DataFrame:
     return readings.select(*DAY_KEY).distinct().selectExpr("station", dates)
 
 
-def update_daily_totals(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
+def update_daily_totals(warehouse: Warehouse, messages: DataFrame) -> list[Change | Pending]:
     """Total and flag the days that got a message in time. Late and invalid ones are set aside.
 
     Lateness goes by ``received_at`` alone, never by when the stream happens to see a message.
     """
     in_time = F.expr(f"datediff(date(received_at), read_date) <= {DAYS_UNTIL_CLOSED}")
     log = ReadingLog(warehouse, DAILY_TOTALS, messages.where(in_time))
-    days, within = log.fresh.select(*DAY_KEY).distinct(), in_periods_of(log.fresh)
+    days, dates = log.fresh.select(*DAY_KEY).distinct(), Dates.of(log.fresh, "read_date")
     totals = (
-        log.current(days, within)
-        .groupBy(*DAY_KEY, "period")
+        log.on_days(days, dates)
+        .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("hour_rows"),
             F.sum(F.when(flags.has_amount(), F.col("amount")).otherwise(0)).alias("amount"),
@@ -103,30 +104,31 @@ def update_daily_totals(warehouse: Warehouse, messages: DataFrame) -> list[Chang
         )
         .withColumn("flag1", F.expr(f"if({repair.NEEDS_FLAG}, '{flags.REPAIRED}', ' ')"))
     )
-    unused = materialize(
-        _with_period(messages.where(~(is_valid_message() & in_time)).distinct(), "received_at")
-    ).withColumn("reason", F.when(is_valid_message(), "late").otherwise("invalid"))
-    return [
-        log.append,
-        Merge(DAILY_TOTALS, totals, days, within),
-        Merge(UNUSED_MESSAGES, unused, unused.select("feed_id"), in_periods_of(unused)),
-    ]
+
+    def set_aside() -> list[Change]:
+        unused = materialize(messages.where(~(is_valid_message() & in_time)).distinct()).withColumns(
+            {"period": period_of("received_at"), "reason": F.when(is_valid_message(), "late").otherwise("invalid")}
+        )
+        if warehouse.has(UNUSED_MESSAGES):
+            unused = unused.join(warehouse.read(UNUSED_MESSAGES, in_periods_of(unused)), "feed_id", "left_anti")
+        return [Append(UNUSED_MESSAGES, unused)]
+
+    return [log.append, Merge(DAILY_TOTALS, totals, days, dates.days()), set_aside]
 
 
 def update_alerts(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
     """Raise, revise and withdraw the alerts of the days that got a message, and of the days after."""
     log = ReadingLog(warehouse, ALERTS, messages)
     affected, needed = _days_around(log.fresh, 0, 1), _days_around(log.fresh, 1, 1)
-    within = in_periods_of(_with_period(needed))
-    alerts = heavy_rain_hours(wet_hours(log.current(needed, within)))
-    alerts = _with_period(alerts.join(affected, list(DAY_KEY), "left_semi"))
-    return [log.append, Merge(ALERTS, alerts, affected, within)]
+    dates = Dates.of(needed, "read_date")
+    alerts = heavy_rain_hours(wet_hours(log.on_days(needed, dates))).join(affected, list(DAY_KEY), "left_semi")
+    return [log.append, Merge(ALERTS, alerts, affected, dates.days())]
 
 
 def _disturbed_storms(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """The stored storms that a wet hour on one of the station-days could belong to or join."""
     first, last = map(F.lit, days.selectExpr("string(min(read_date) - 1)", "string(max(read_date) + 1)").first())
-    within = (F.col("period") >= F.substring(first, 1, 7)) & (F.col("start_date") <= last.cast("date"))
+    within = (F.col("end_date") >= first.cast("date")) & (F.col("start_date") <= last.cast("date"))
     reach = F.sequence(
         date_of_clock(f"first - {STORM_GAP_HOURS}"), date_of_clock(f"last + {STORM_GAP_HOURS}")
     )
@@ -143,16 +145,16 @@ def _disturbed_storms(warehouse: Warehouse, days: DataFrame) -> DataFrame:
 
 def _readings_to_rebuild_from(
     log: ReadingLog, days: DataFrame, storms: DataFrame
-) -> tuple[DataFrame, Column]:
-    """The current readings on the station-days or inside the storms, and a filter to their months."""
+) -> tuple[DataFrame, Dates]:
+    """The current readings on the station-days or inside the storms, and the dates that these cover."""
     whole_days = days.select(*DAY_KEY, clock_hour(hour="100"), clock_hour(hour="2400"))
     storm_days = storms.selectExpr("station", "explode(sequence(start_date, end_date))", "first", "last")
     spans = whole_days.union(storm_days).toDF("span_station", "span_date", "first", "last")
     scope = spans.selectExpr("span_station AS station", "span_date AS read_date")
-    within = in_periods_of(_with_period(scope))
+    dates = Dates.of(scope, "read_date")
     same_day = F.expr("station = span_station AND read_date = span_date")
     inside = same_day & clock_hour().between(F.col("first"), F.col("last"))
-    return log.current(scope, within).join(spans, inside, "left_semi"), within
+    return log.on_days(scope, dates).join(spans, inside, "left_semi"), dates
 
 
 def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
@@ -161,19 +163,19 @@ def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
     Every other storm is too far from those days, and from those storms, to be joined to them.
     """
     log = ReadingLog(warehouse, STORMS, messages)
-    disturbed, readings, within = warehouse.read(STORMS), log.fresh, None
+    disturbed, readings, dates = warehouse.read(STORMS), log.fresh, Dates([])
     if warehouse.has(STORMS):
         days = log.fresh.select(*DAY_KEY).distinct()
         disturbed = _disturbed_storms(warehouse, days)
-        readings, within = _readings_to_rebuild_from(log, days, disturbed)
-    storms = materialize(_with_period(storms_of(wet_hours(readings)), "end_date"))
-    return [log.append, Merge(STORMS, storms, disturbed.select(*_STORM_KEY), within)]
+        readings, dates = _readings_to_rebuild_from(log, days, disturbed)
+    storms = materialize(storms_of(wet_hours(readings)))
+    return [log.append, Merge(STORMS, storms, disturbed.select(*_STORM_KEY), dates.days("end_date"))]
 
 
 def update_coverage(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
     """Measure each station-month that got a message again, from its stored and its new readings."""
     log = ReadingLog(warehouse, COVERAGE, messages)
-    months, within = log.fresh.select(*MONTH_KEY).distinct(), in_periods_of(log.fresh)
-    stored = warehouse.read(HOURLY, within).join(months, list(MONTH_KEY), "left_semi")
-    coverage = monthly_coverage(apply_readings(stored, log.current(months, within)))
-    return [log.append, Merge(COVERAGE, coverage, months, within)]
+    months, dates = log.fresh.select(*MONTH_KEY).distinct(), Dates.of(log.fresh)
+    stored = warehouse.read(HOURLY, dates.months()).join(months, list(MONTH_KEY), "left_semi")
+    coverage = monthly_coverage(apply_readings(stored, log.current(months, dates.months())))
+    return [log.append, Merge(COVERAGE, coverage, months, dates.years())]

@@ -1,4 +1,4 @@
-"""Keeping the fact tables current as record files land. A station-day's latest line wins."""
+"""Keeping the warehouse current as record files land. A station-day's latest line wins."""
 
 from __future__ import annotations
 
@@ -13,11 +13,12 @@ from rainledger.operators.records import (
     latest_station_days,
 )
 from rainledger.operators.skew import never_broadcast
-from rainledger.plans.summaries import forgotten_repairs
+from rainledger.plans.summaries import forgotten_repairs, tables_with_days
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
-from rainledger.sources.landing import IDS_PER_FILE, number_lines
-from rainledger.sources.warehouse import Append, Change, Merge, Warehouse, in_periods_of
+from rainledger.sources.landing import landed_lines
+from rainledger.sources.pruning import in_periods_of
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Warehouse
 
 WINNING_LINES = Table(
     "winning_lines",
@@ -25,11 +26,13 @@ WINNING_LINES = Table(
     DAY_KEY,
     partition="period",
 )
-LANDED_FILES = Table("landed_files", "file_no bigint, file_name string", ("file_no",))
 
 
-def update_facts(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
-    """Let each well-formed line replace its whole station-day, unless a later line got there first."""
+def update_facts(warehouse: Warehouse, lines: DataFrame, refresh: bool = False) -> list[Change | Pending]:
+    """Let each well-formed line replace its whole station-day, unless a greater ``line_id`` got there first.
+
+    With ``refresh``, the same commit repairs those days and renews the summaries of their months.
+    """
     key = list(DAY_KEY)
     lines = lines.where(in_record_file())
     records = materialize(latest_station_days(lines))
@@ -38,25 +41,34 @@ def update_facts(warehouse: Warehouse, lines: DataFrame) -> list[Change]:
         standing = warehouse.read(WINNING_LINES, within).selectExpr(*key, "line_id AS standing_id")
         challengers = records.join(never_broadcast(standing), key, "left")
         records = materialize(challengers.where("standing_id IS NULL OR line_id > standing_id"))
-    days = records.select(*key)
+    return [Merge(WINNING_LINES, records, records.select(*key), within), *_taken_in(warehouse, lines, records, refresh)]
+
+
+def update_warehouse(warehouse: Warehouse, lines: DataFrame) -> list[Change | Pending]:
+    """Keep the facts, their repair flags, the error tables, the coverage and all totals current."""
+    return update_facts(warehouse, lines, refresh=True)
+
+
+def update_facts_from_text(warehouse: Warehouse, text: DataFrame, refresh: bool = False) -> list[Change | Pending]:
+    """:func:`update_facts` for a stream of text files, in which a later batch always wins."""
+    lines = landed_lines(text)
+    return _taken_in(warehouse, lines, materialize(latest_station_days(lines)), refresh)
+
+
+def _taken_in(warehouse: Warehouse, lines: DataFrame, records: DataFrame, refresh: bool) -> list[Change | Pending]:
     malformed = check_lines(lines).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    hourly, daily = ingest_hourly(records), ingest_daily(records)
+    if refresh:
+        return [Append(RECORD_QUARANTINE, malformed), *tables_with_days(warehouse, hourly, daily)]
+    days, within = records.select(*DAY_KEY), in_periods_of(records)
     return [
-        Merge(HOURLY, ingest_hourly(records), days, within),
-        Merge(DAILY, ingest_daily(records), days, within),
-        Merge(WINNING_LINES, records, days, within),
         Append(RECORD_QUARANTINE, malformed),
+        Merge(HOURLY, hourly, days, within),
+        Merge(DAILY, daily, days, within),
         *forgotten_repairs(warehouse, days),
     ]
 
 
-def update_facts_from_text(warehouse: Warehouse, located: DataFrame) -> list[Change]:
-    """:func:`update_facts` for a stream of text files, which are numbered on from earlier batches."""
-    files_before = warehouse.read(LANDED_FILES).agg(F.max("file_no")).first()[0] or 0
-    lines = number_lines(located, files_before)
-    files = lines.selectExpr(f"line_id div {IDS_PER_FILE} AS file_no", "file_name").distinct()
-    return [*update_facts(warehouse, lines), Append(LANDED_FILES, files)]
-
-
 def current_days(warehouse: Warehouse) -> DataFrame:
     """Each stored station-day with the line that supplied it, and its stored hours summed."""
     key = list(DAY_KEY)

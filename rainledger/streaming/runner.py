@@ -2,31 +2,34 @@
 
 Corrections arrive years late and none may be dropped, so no watermark could ever release state
 from a state store. These jobs keep their state in warehouse tables instead, and a micro-batch reads
-back only the months that it touches. State, results and the batch's number are published in one
-commit, so a batch that is replayed after a stop is recognised and skipped.
+back only the days or months that it touches. State, results and the batch's number are published
+in one commit, so a batch that is replayed after a stop is recognised and skipped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rainledger.scratch import scratch_scope
-from rainledger.sources.warehouse import Append, Change, Merge, Warehouse
+from rainledger.sources.warehouse import Append, Change, Merge, Pending, Warehouse
 
 # Given the warehouse and a micro-batch, says how the tables change.
-Update = Callable[[Warehouse, DataFrame], list[Change]]
+Update = Callable[[Warehouse, DataFrame], list[Change | Pending]]
 
-# Micro-batches append small files. After this many, the months that one appends to are rewritten.
+# Micro-batches append small files. After this many, the partitions that one adds to are rewritten.
 BATCHES_PER_COMPACTION = 64
 
 
-def _compacting(change: Change) -> Change:
+def _compacting(change: Change | Pending) -> Change | Pending:
+    if callable(change):
+        return lambda: list(map(_compacting, change()))
     if isinstance(change, Append) and change.table.partition:
-        return Merge(change.table, change.rows, change.rows.select(change.table.partition).limit(0))
-    return change
+        change = Merge(change.table, change.rows, change.rows.select(change.table.columns[0]).limit(0))
+    return replace(change, compact=True) if isinstance(change, Merge) else change
 
 
 @scratch_scope()

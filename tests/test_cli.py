@@ -6,7 +6,6 @@ import os
 import pytest
 
 from rainledger import cli, schemas
-from rainledger.sources import landing
 from tests.awkward import write_table
 from tests.builders import STATION, compress, history_line, hour, message, record_line, tar, tuples
 
@@ -29,19 +28,6 @@ def land(folder, name: str, *lines: str):
     return folder
 
 
-def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    lines = [f"line {number}\r" if number % 7 else "" for number in range(1, 401)]
-    for name in ("b.txt", "a.dat", "a.txt.bak"):
-        land(tmp_path, name, *lines)
-    assert tuples(landing.scan_record_files(session, tmp_path)) == [
-        (file_no * landing.IDS_PER_FILE + line_no, name, line)
-        for file_no, name in ((1, "b.txt"), (2, "a.dat"))
-        for line_no, line in enumerate(lines, start=1)
-    ]
-
-
 def test_the_life_of_a_warehouse(run, tmp_path):
     root, feed = tmp_path / "warehouse", tmp_path / "feed.parquet"
     first = land(tmp_path / "first", "1999.txt", *(record_line(dt.date(1999, m, 1)) for m in range(1, 12)))
@@ -54,9 +40,11 @@ def test_the_life_of_a_warehouse(run, tmp_path):
     assert (len(counts), counts["hourly_raw"], counts["station"], counts["station_year_h"]) == (15, 11, 1, 0)
     checked = run("reconcile", root, first, "--control-totals", controls / "totals.csv")
     assert tuples(checked.where("as_expected AND balanced"), "year") == [(1999,)]
-    assert tuples(run("append", root, december), "status") == [("appended",)]
+    assert tuples(run("append", root, december, "--facts-only"), "status") == [("appended",)]
     assert run("repair", root).isEmpty()
     assert tuples(run("coverage", root, "--periods", "1999-12"), "cov_flag") == [("F",)]
+    run("refresh", root)
+    assert tuples(run("months", root).where("days_added > 0"), "period", "year_amount_h") == [("1999-12", 120)]
     assert tuples(run("reload", root, december), "period", "origin") == [("1999-12", "replaced")]
     assert tuples(run("table", root, "station_year_d"), "amount") == [(120,)]
     assert tuples(run("correct", root, feed), "amount", "outcome") == [(200, "updated")]
@@ -84,6 +72,7 @@ def test_a_file_that_lands_later_corrects_the_stream_whatever_its_timestamp(run,
     os.utime(folder / "a.dat", (0, 1_000_000_000))
     run("follow-records", root, folder)
     assert tuples(run("table", root, "hourly_raw"), "amount") == [(3,)]
+    assert tuples(run("table", root, "station_period_h"), "amount") == [(3,)]
     assert tuples(run("table", root, "record_quarantine"), "file_name", "line") == [("z.dat", "noise")]
 
 
@@ -99,6 +88,10 @@ def test_archives_are_read_from_nested_folders(run, tmp_path):
     assert tuples(run("load-archives", root, deliveries), "day_rows") == [(1,)]
     recounted = run("reconcile", root, root / "year_lines").where("year = 1999")
     assert tuples(recounted, "source_days", "balanced") == [(1, True)]
+    monthly = land(tmp_path / "monthly", "3240dec1999.dat", record_line(dt.date(1999, 12, 1)))
+    run("build", root, monthly, land(tmp_path / "history", "stations.txt"), "--archives", deliveries)
+    years = run("table", root, "year_report").where("day_rows > 0")
+    assert tuples(years, "archive_days", "file_days", "balanced") == [(1, 1, True)]
 
 
 def test_queries_run_by_name(run, data_dir):

@@ -213,18 +213,18 @@ def test_a_build_from_folders_resumes_after_each_step_without_reading_text(spark
 
     def commit_and_stop(*changes, **marks):
         commit(*changes, **marks)
-        monkeypatch.setattr(landing, "number_lines", None)
+        monkeypatch.setattr(landing, "landed_lines", None)
         raise InterruptedError
 
     monkeypatch.setattr(Warehouse, "commit", commit_and_stop)
-    for _ in range(3):
+    for _ in range(2):
         with pytest.raises(InterruptedError):
             build.build_from_folders(spark, *paths, states, controls)
     monkeypatch.setattr(Warehouse, "commit", commit)
     report, warehouse = build.build_from_folders(spark, *paths, states, controls), Warehouse(spark, paths[2])
     resumed = tuples(report.tables)
 
-    assert (warehouse.version, report.unbalanced_years) == (4, [1999])
+    assert (warehouse.version, report.unbalanced_years, report.years_off_controls) == (3, [1999, 2000], [1999])
     assert {("station_year_d", 1, 120), ("station_period_d", 12, 120), ("error_days_ha", 0, 0)} < set(resumed)
     assert tuples(warehouse.read(schemas.STATE)) == tuples(states)
     assert tuples(warehouse.read(schemas.BUILD_AUDIT)) == [
@@ -234,4 +234,4 @@ def test_a_build_from_folders_resumes_after_each_step_without_reading_text(spark
     ]
     monkeypatch.undo()
     assert tuples(build.build_from_folders(spark, *paths, states).tables) == resumed
-    assert (warehouse.version, warehouse.read(DAILY).where("flag1 = 'P'").count()) == (8, 1)
+    assert (warehouse.version, warehouse.read(DAILY).where("flag1 = 'P'").count()) == (6, 1)

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rainledger import schemas
+from rainledger.plans.reports import month_report
 from rainledger.queries import streams_sql
 from rainledger.schemas import HOURLY, HOURLY_FEED, RECORD_LINES
+from rainledger.session import side_by_side
 from rainledger.sources.tables import read_table, stream_parquet, table_path
 from rainledger.sources.warehouse import Warehouse
 from rainledger.streaming import monitoring, readings, records, runner
@@ -64,6 +66,13 @@ def test_record_lines(stream_in_pieces, warehouse, awkward_tables):
     assert len(set(set_aside)) == len(set_aside) > 0
 
 
+def test_warehouse_summaries(stream_in_pieces, warehouse, awkward_tables):
+    stream_in_pieces(RECORD_LINES, records.update_warehouse)
+    sql = streams_sql.STREAM_WAREHOUSE_SUMMARIES
+    report = month_report(warehouse).select(duckdb_over(awkward_tables).sql(sql).columns)
+    assert_matches_sql(report, sql, awkward_tables)
+
+
 def test_feed_health(spark, stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, monitoring.update_feed_health)
     health = monitoring.feed_health(warehouse, read_table(spark, awkward_tables, schemas.STATE_CODES))
@@ -80,7 +89,7 @@ def test_silences(stream_in_pieces, warehouse, awkward_tables):
 
 def test_daily_totals(stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, readings.update_daily_totals)
-    totals = warehouse.read(readings.DAILY_TOTALS).drop("period")
+    totals = warehouse.read(readings.DAILY_TOTALS)
     assert_matches_sql(totals, streams_sql.STREAM_DAILY_TOTALS, awkward_tables)
     unused = tuples(warehouse.read(readings.UNUSED_MESSAGES), "feed_id", "reason")
     assert len(dict(unused)) == len(unused)
@@ -89,13 +98,13 @@ def test_daily_totals(stream_in_pieces, warehouse, awkward_tables):
 
 def test_alerts(stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, readings.update_alerts)
-    alerts = warehouse.read(readings.ALERTS).drop("period")
+    alerts = warehouse.read(readings.ALERTS)
     assert_matches_sql(alerts, streams_sql.STREAM_HEAVY_RAIN_ALERTS, awkward_tables)
 
 
 def test_storms(stream_in_pieces, warehouse, awkward_tables):
     stream_in_pieces(HOURLY_FEED, readings.update_storms)
-    storms = warehouse.read(readings.STORMS).drop("period")
+    storms = warehouse.read(readings.STORMS)
     assert_matches_sql(storms, streams_sql.STREAM_STORM_TRACKING, awkward_tables)
 
 
@@ -116,7 +125,7 @@ def send(spark, warehouse):
 def test_a_correction_withdraws_an_alert_in_the_next_year(send, warehouse):
     send(readings.update_alerts, message(1, hour(8762, 50)))
     send(readings.update_alerts, message(2, hour(8757, 100)))
-    assert tuples(warehouse.read(readings.ALERTS), "period", "six_hour_amount") == [("2000-01", 150)]
+    assert tuples(warehouse.read(readings.ALERTS), "read_date", "six_hour_amount") == [(dt.date(2000, 1, 1), 150)]
     send(readings.update_alerts, message(3, hour(8757, 99)))
     send(readings.update_alerts, message(2, hour(8757, 100)))
     assert warehouse.read(readings.ALERTS).isEmpty()
@@ -168,3 +177,27 @@ def test_rows_written_per_batch_do_not_grow_with_the_age_of_the_tables(spark, wa
         written.append(sum(pq.read_metadata(file).num_rows for file in files - seen))
         seen = files
     assert written[1] == written[2] == written[3] > 0
+
+
+def test_thirty_daily_batches_of_one_month_write_equally_many_rows_and_leave_no_old_copies(spark, tmp_path):
+    def batch(update: runner.Update, number: int):
+        """A day's records, or rain at both its ends with a correction of the hour before it."""
+        date, stations = dt.date(1999, 1, number), [(100 * number + n, f"{n:06d}") for n in range(20)]
+        if update is records.update_facts:
+            return frame(spark, RECORD_LINES, [(n, "a.dat", record_line(date, station=s)) for n, s in stations])
+        rain = [message(25 * n + at, hour(at, 200, station=s, start=date)) for n, s in stations for at in (0, 1, 24)]
+        return frame(spark, HOURLY_FEED, rain)
+
+    def rows_written(update: runner.Update) -> set[int]:
+        root, seen, written = tmp_path / update.__name__, set(), []
+        warehouse = Warehouse(spark, str(root))
+        for number in range(1, 31):
+            runner.apply_batch(warehouse, "test", update, batch(update, number), number)
+            files = set(root.rglob("*.parquet"))
+            written.append(sum(pq.read_metadata(file).num_rows for file in files - seen))
+            seen = files
+        return set(written[1:])
+
+    updates = records.update_facts, readings.update_daily_totals, readings.update_alerts, readings.update_storms
+    assert side_by_side(spark, rows_written, updates) == [{60}, {100}, {140}, {120}]
+    assert not list(tmp_path.glob("*/_superseded/*"))
