@@ -1,8 +1,10 @@
 """Publishing: all or nothing, and no more rewriting than a change needs."""
 
 import datetime as dt
+import re
 import shutil
 import threading
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -14,10 +16,12 @@ from pyspark.sql import functions as F
 from rainledger import scratch
 from rainledger.operators.audit import ConstraintViolation
 from rainledger.plans.tables import append_table
-from rainledger.schemas import DAILY, DAY_KEY, HOURLY
+from rainledger.schemas import DAILY, DAY_KEY, HOURLY, MISMATCH_DAYS, MONTHS_FROM_DAYS
 from rainledger.sources.files import Folder
+from rainledger.sources.pruning import near_keys_of
 from rainledger.sources.warehouse import Append, Merge, Replace, Warehouse
 from tests.builders import day, frame, hour, tuples
+from tests.comparison import plan_of
 
 DAYS = [day(dt.date(year, 1, number)) for year in (1999, 2000) for number in (1, 2)]
 CORRECTED = day(dt.date(2000, 1, 2), amount=99)
@@ -129,7 +133,9 @@ def test_a_stop_between_renames_is_finished_by_the_next_reader(spark, warehouse,
     assert (tuples(reopened.read(HOURLY)), reopened.mark("m")) == ([hour(1), hour(2)], 1)
 
 
-@pytest.mark.parametrize("rows", [DAYS[1:], DAYS[2:] * 2, [day(dt.date(2001, 1, 1), units=None)]])
+@pytest.mark.parametrize(
+    "rows", [DAYS[1:], DAYS[2:] * 2, [day(dt.date(2001, 1, 1), units=None)], [(*DAYS[0][:-1], "2005-05")]]
+)
 def test_an_append_that_breaks_a_constraint_adds_nothing(spark, warehouse, rows):
     append_table(warehouse, DAILY, frame(spark, DAILY, DAYS[:2]))
     with pytest.raises(ConstraintViolation):
@@ -137,6 +143,52 @@ def test_an_append_that_breaks_a_constraint_adds_nothing(spark, warehouse, rows)
     assert tuples(warehouse.read(DAILY)) == DAYS[:2]
 
 
+def test_an_append_to_many_months_reads_the_keys_of_its_own_month_only(spark, warehouse, tmp_path):
+    warehouse.commit(Replace(DAILY, frame(spark, DAILY, [day(dt.date(1999, month, 1)) for month in range(1, 13)])))
+    for file in (tmp_path / "warehouse" / DAILY.name).rglob("*.parquet"):
+        if file.parent.name != "period=1999-07":
+            file.write_text("Damage made up for the test: reading this file would fail.")
+    batch = frame(spark, DAILY, [day(dt.date(1999, 7, 2))])
+    append_table(warehouse, DAILY, batch)
+    append_table(warehouse, DAILY, batch.limit(0))
+    with pytest.raises(ConstraintViolation, match="'already_stored': True"):
+        append_table(warehouse, DAILY, batch)
+
+
+@pytest.mark.parametrize(
+    "table, row, partition",
+    [
+        (HOURLY, hour(1), r"period#\d+ = 1999-01"),
+        (MISMATCH_DAYS, ("010008", dt.date(1999, 1, 1), "F"), r"year#\d+ = 1999"),
+        (MONTHS_FROM_DAYS, ("010008", "1999-01", 5, 1), r"year#\d+ = 1999"),
+    ],
+)
+def test_the_filter_from_a_batch_reaches_the_scan(spark, warehouse, table, row, partition):
+    batch = append_table(warehouse, table, frame(spark, table, [row]))
+    plan = plan_of(warehouse.read(table, near_keys_of(batch, table)), "formatted")
+    assert re.search(f"PartitionFilters: .*{partition}", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(station,010008\).*LessThanOrEqual\(station,010008\)", plan)
+
+
+def test_replaced_files_are_kept_unless_the_same_run_wrote_them(spark, warehouse, tmp_path, monkeypatch):
+    with monkeypatch.context() as earlier_run:
+        earlier_run.setattr("rainledger.sources.warehouse.OWN_FILES", "part-earlier")
+        warehouse.commit(Replace(DAILY, frame(spark, DAILY, DAYS[:3])))
+    warehouse.commit(Append(DAILY, frame(spark, DAILY, DAYS[3:])))
+    for _ in range(3):
+        correct(spark, warehouse)
+    (kept,) = (tmp_path / "warehouse" / "_superseded").rglob("*.parquet")
+    assert kept.name.startswith("part-earlier") and tuples(warehouse.read(DAILY)) == [*DAYS[:3], CORRECTED]
+
+
+def test_a_table_stored_by_another_partition_is_converted_by_its_first_change(spark, warehouse, tmp_path):
+    rows = [("010008", period, 5, 1) for period in ("1999-01", "2000-01", "2000-02")]
+    warehouse.commit(Replace(replace(MONTHS_FROM_DAYS, partition="period"), frame(spark, MONTHS_FROM_DAYS, rows[:2])))
+    append_table(warehouse, MONTHS_FROM_DAYS, frame(spark, MONTHS_FROM_DAYS, rows[2:]))
+    assert tuples(warehouse.read(MONTHS_FROM_DAYS)) == rows
+    assert {path.name for path in tmp_path.glob(f"warehouse/{MONTHS_FROM_DAYS.name}/*")} == {"year=1999", "year=2000"}
+
+
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     kept = scratch.materialize(spark.range(3))
     with scratch.scratch_scope():

@@ -45,6 +45,50 @@ EXAMPLES = {
         },
         [("a.txt", 4, 999, 1, 2), ("b.dat", 0, 0, 1, 0)],
     ),
+    "error_day_evidence": (
+        {
+            "hourly_raw": flagged_hours("a@1 A/q@2 a@3 }@25 ,@49 g/Z@50"),
+            "daily_raw": [day(jan(1), flag1="I"), day(jan(3), flag1="p"), day(jan(4), flag1="P")],
+        },
+        [
+            ("error_days_d", S, jan(1), None),
+            ("error_days_d", S, jan(4), None),
+            ("error_days_h", S, jan(1), None),
+            ("error_days_h", S, jan(2), None),
+            ("error_days_ha", S, jan(1), 3),
+        ],
+    ),
+    "repair_rate_by_quarter": (
+        {
+            "hourly_raw": [*flagged_hours("a/Q@1 [@25 A@49 a@50 ]@73"), hour(1, flag2="q", station="020001")],
+            "daily_raw": [
+                *(day(jan(1)), day(jan(2), flag1="I"), day(jan(3), flag1=None), day(jan(90)), day(jan(91))),
+                day(jan(1), station="020001"),
+            ],
+        },
+        [(1999, 1, 5, 1, 3, 2, 0.75), (1999, 2, 1, 0, 0, 0, None)],
+    ),
+    "station_identity_groups": (
+        {
+            "station_hist": [
+                version("010001", source_id="9"),
+                version("010002", source_id="9", ghcnd_id="g"),
+                version(None, source_id="10", ghcnd_id="g", ncdcstn_id="n"),
+                version("010002", source_id="11"),
+                version(None, source_id="12", ghcnd_id="n"),
+                version("010003", source_id="13"),
+                version("010003", ghcnd_id="g"),
+            ]
+        },
+        [("10", "10", 3, 2), ("11", "10", 3, 2), ("12", "12", 1, 0), ("13", "13", 1, 1), ("9", "10", 3, 2)],
+    ),
+    "key_violations": (
+        {
+            "hourly_raw": [hour(1), hour(9)],
+            "hourly_feed": [message(n, hour(n, units=None if n == 3 else "HI")) for n in (1, 2, 2, 3, 4)],
+        },
+        [(S, jan(1), 100, 1, 0, True), (S, jan(1), 200, 2, 0, False), (S, jan(1), 300, 1, 1, False)],
+    ),
     "yearly_table_counts": (
         {"hourly_raw": [hour(1), hour(8760, None)], "daily_raw": [day(jan(366))]},
         [("1999", 2, 0), ("2000", 0, 1), ("total", 2, 1)],
