@@ -50,7 +50,7 @@ def count_phrases(
     texts = docs.select(lang.alias("lang"), text_or_empty(text_col).alias("text"))
     ranges = _ranges(_sampled_phrases(texts, max_words), max_words + 1)
     shards = run_kernel(texts, ngrams.count_shards, "range int, transducer binary", ranges=ranges)
-    gathered = shards.repartition(len(ranges), "range").sortWithinPartitions("range")
+    gathered = shards.repartitionById(len(ranges), "range").sortWithinPartitions("range")
     columns = "count bigint, path array<binary>"
     return (
         run_kernel(gathered, ngrams.unite_ranges, columns, ranges=ranges, min_count=min_count)
@@ -76,7 +76,7 @@ def score_phrases(counts: DataFrame, max_words: int = 5, absorbed_percent: int =
     )
     ranges = _ranges(paths.sample(min(SAMPLES_PER_RANGE / PHRASES_PER_RANGE, 1.0), seed=0), max_words + 1)
     routed = run_kernel(paths, ngrams.route_prefixes, "range int, count bigint, path array<binary>", ranges=ranges)
-    gathered = routed.repartition(len(ranges), "range").sortWithinPartitions("range", "path")
+    gathered = routed.repartitionById(len(ranges), "range").sortWithinPartitions("range", "path")
     columns = "longer bigint, path array<binary>, prefixes array<bigint>"
     weakest = """array_min(transform(sequence(1, size(firsts) - 2), k -> struct(
         1000 * CAST(a AS decimal(19)) * n DIV (CAST(firsts[k] AS decimal(19)) * rests[k]) AS score,
