@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import find_all, lower_ascii, text_or_empty
 from rainledger.llm.kernels import ngrams
+from rainledger.llm.ordering import number_rows
 from rainledger.llm.tasks import run_kernel
 from rainledger.numbering import numbered
-from rainledger.operators.skew import salted
 from rainledger.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
@@ -110,15 +110,10 @@ def top_collocations(
     Ties on the score go to the more frequent phrase, and then to the first in UTF-8 byte order. Odd
     input is treated as in :func:`count_phrases`.
     """
-
-    def rank(*within: str) -> Column:
-        return F.row_number().over(Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("a"), "phrase"))
-
     scored = score_phrases(count_phrases(docs, min_count, max_words, **columns), max_words, absorbed_percent)
-    # Only the best of each salt can be among the best of the language.
-    contenders = salted(scored, "phrase").withColumn("rank", rank("lang", "salt")).where(F.col("rank") <= top)
-    ranked = contenders.withColumn("rank", rank("lang").cast("bigint")).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", *scored.columns[1:])
+    ordered = materialize(scored).withColumn("order", F.expr("struct(-score, -a, phrase)"))
+    best = number_rows(ordered, "lang", ["order"], "ahead").where(F.col("ahead") < top)
+    return best.selectExpr("lang", "ahead + 1 AS rank", *scored.columns[1:])
 
 
 def _sampled_phrases(texts: DataFrame, max_words: int) -> DataFrame:
