@@ -67,9 +67,9 @@ def schedule_mixture(
         )
     )
     sources = _weighted(sized.groupBy("source_key").agg(F.sum("size").alias("supply")), weights, temperature)
-    whole_blocks = f"greatest({epochs} * supply DIV {block_size}, 1)"
-    sources = sources.withColumns(
-        {"last_block": F.expr(f"({epochs} * supply - 1) DIV {block_size}"), "runs_out": _release(whole_blocks)}
+    total = f"{epochs} * supply"
+    sources = sources.selectExpr(
+        "*", f"{total} DIV {block_size} AS full_blocks", f"({total} - 1) DIV {block_size} AS last_block"
     )
     first_shortage, end = _ends(sources, idle_share)
     slots = earliest_deadline_first(_blocks(sources), end).select("job.source_key", "job.block", "slot")
@@ -148,11 +148,15 @@ def _weighted(supply: DataFrame, weights: Mapping[str | None, float] | None, tem
 
 
 def _ends(sources: DataFrame, idle_share: float) -> tuple[int, int]:
-    """The slot at which the first source runs out, and the one at which the stream ends."""
-    sources = sources.where("weight IS NOT NULL")
-    first, last = sources.agg(F.min("runs_out"), F.max(_deadline("last_block"))).fillna(0).first()
+    """The slot from which some source has no full block left, and the one at which the stream ends.
+
+    A source that is smaller than a block does not end the stream before it has begun.
+    """
+    sources = sources.where("weight IS NOT NULL").withColumn("runs_out", _release("greatest(full_blocks, 1)"))
+    limits = F.min(_release("full_blocks")), F.min("runs_out"), F.max(_deadline("last_block"))
+    first, earliest, last = (slot or 0 for slot in sources.agg(*limits).first())
     if not 0 < idle_share < 1:
-        return first, last if idle_share >= 1 else first
+        return first, last if idle_share >= 1 else earliest
     moments = sources.groupBy("runs_out", F.expr("floor(64 * log2(runs_out)) AS cell")).agg(F.sum("weight").alias("w"))
     idle = running_sum(moments, "w", [], "cell", ["runs_out"], "idle")
     return first, idle.where(f"idle + w > {idle_share + _ROUNDING!r}D").agg(F.min("runs_out")).first()[0] or last
