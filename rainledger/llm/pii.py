@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from rainledger.llm import boosting
 from rainledger.llm.columns import let, running, text_or_empty
 from rainledger.llm.pii_candidates import KINDS, candidates, features
+from rainledger.scratch import materialize
 
 # One text in this many is kept from the trees, to calibrate them on.
 _HELD_OUT = 3
@@ -35,12 +37,12 @@ def fit_span_model(
     drawn by hash. Those from two thirds of the texts grow the trees. The others calibrate the scores
     and set each kind's threshold, where a miss costs as much as ``miss_cost`` false alarms.
 
-    Null texts and null lists of spans are empty. Examples without both right and wrong candidates
-    are refused.
+    Null texts and null lists of spans are empty, and repeated rows count once. Examples without both
+    right and wrong candidates are refused.
     """
     texts = examples.select(text_or_empty("text").alias("text"), "spans")
     is_right = "exists(spans, given -> (given.kind, given.start, given.end) = (span.kind, span.start, span.end))"
-    rows = (
+    labelled = materialize(
         texts.withColumn("text_hash", F.xxhash64("text"))
         .withColumn("span", F.explode(candidates(F.col("text"))))
         .select(
@@ -50,9 +52,10 @@ def fit_span_model(
             "span.kind",
             features(F.col("span")).alias("features"),
         )
-        .orderBy("draw", "label")
-        .take(max_candidates)
+        .distinct()
     )
+    one_in = max(math.ceil(labelled.count() / max_candidates), 1)
+    rows = labelled.where(F.col("draw") % one_in == 0).orderBy("draw", "label").take(max_candidates)
     labels, held, kinds, points = (np.array([row[column] for row in rows]) for column in range(1, 5))
     if len(set(zip(labels, held))) < 4:
         raise ValueError("The examples must give right and wrong candidates, both to fit and to calibrate on.")
