@@ -30,12 +30,18 @@ def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for folder in batch["path"].to_pylist():
             file_system, path = _locate(folder)
             entries = [
-                (folder, entry.base_name, entry.size or 0, entry.mtime_ns or 0, entry.type == FileType.Directory)
+                {
+                    "folder": folder,
+                    "file_name": entry.base_name,
+                    "length": entry.size or 0,
+                    "modified_ns": entry.mtime_ns or 0,
+                    "is_folder": entry.type == FileType.Directory,
+                }
                 for entry in file_system.get_file_info(FileSelector(path))
                 if not entry.base_name.startswith(("_", "."))
             ]
             if entries:
-                yield pa.record_batch(list(map(list, zip(*entries))), LISTING.replace(",", "").split()[::2])
+                yield pa.RecordBatch.from_pylist(entries)
 
 
 def digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
