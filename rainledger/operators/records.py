@@ -218,6 +218,11 @@ def latest_station_days(lines: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (position)", "position.line_id")
 
 
+def has_flagged_reading() -> Column:
+    """A record's readings hold something besides numbers. Only such records can call for a repair."""
+    return F.col("groups").rlike("[^0-9 +-]")
+
+
 def breaks_constraints() -> Column:
     """A settled record lacks a required value, or would give two hourly rows the same key."""
     lacking = " OR ".join(f"{name} IS NULL" for name in (*DAILY.key, *DAILY.required))

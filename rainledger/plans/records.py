@@ -14,6 +14,7 @@ from rainledger.operators.admission import admit_files
 from rainledger.operators.records import (
     RejectedLines,
     breaks_constraints,
+    has_flagged_reading,
     in_record_file,
     ingest_daily,
     ingest_hourly,
@@ -95,7 +96,8 @@ def fact_tables(warehouse: Warehouse, records: DataFrame, repair: bool = False)
     sent = ingest_daily(records)
 
     def repaired() -> list[Change]:
-        return [Replace(table, rows) for table, rows in summaries.repaired_days(ingest_hourly(records), sent).items()]
+        flagged = ingest_hourly(records.where(has_flagged_reading()))
+        return [Replace(table, rows) for table, rows in summaries.repaired_days(flagged, sent).items()]
 
     hourly = ingest_hourly(records.repartitionByRange(HOURLY.partition, *DAY_KEY))
     daily = [repaired] if repair else [Replace(DAILY, sent), *warehouse.emptied(SENT_FLAGS)]

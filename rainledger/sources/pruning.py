@@ -41,9 +41,17 @@ class Dates(NamedTuple):
 
 
 def in_periods_of(rows: DataFrame) -> Column:
+    """A filter to the months of ``rows``."""
     return Dates.of(rows).months()
 
 
+def in_days_of(rows: DataFrame) -> Column:
+    """A filter to the months of ``rows``, which also skips the files in them that hold only other days."""
+    dates = Dates.of(rows, "read_date")
+    first, last = (F.lit(end(dates.values, default=None)).cast("date") for end in (min, max))
+    return dates.months() & F.col("read_date").between(first, last)
+
+
 def near_keys_of(rows: DataFrame, table: Table) -> Column:
     """A filter that every stored row passes if it shares its key with one of ``rows``.
 

@@ -17,7 +17,7 @@ from rainledger.plans.summaries import forgotten_repairs, tables_with_days
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
 from rainledger.sources.landing import landed_lines
-from rainledger.sources.pruning import in_periods_of
+from rainledger.sources.pruning import in_days_of
 from rainledger.sources.warehouse import Append, Change, Merge, Pending, Warehouse
 
 WINNING_LINES = Table(
@@ -36,7 +36,7 @@ def update_facts(warehouse: Warehouse, lines: DataFrame, refresh: bool = False)
     key = list(DAY_KEY)
     lines = lines.where(in_record_file())
     records = materialize(latest_station_days(lines))
-    within = in_periods_of(records)
+    within = in_days_of(records)
     if warehouse.has(WINNING_LINES):
         standing = warehouse.read(WINNING_LINES, within).selectExpr(*key, "line_id AS standing_id")
         challengers = records.join(never_broadcast(standing), key, "left")
@@ -60,7 +60,7 @@ def _taken_in(warehouse: Warehouse, lines: DataFrame, records: DataFrame, refres
     hourly, daily = ingest_hourly(records), ingest_daily(records)
     if refresh:
         return [Append(RECORD_QUARANTINE, malformed), *tables_with_days(warehouse, hourly, daily)]
-    days, within = records.select(*DAY_KEY), in_periods_of(records)
+    days, within = records.select(*DAY_KEY), in_days_of(records)
     return [
         Append(RECORD_QUARANTINE, malformed),
         Merge(HOURLY, hourly, days, within),
