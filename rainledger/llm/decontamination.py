@@ -117,17 +117,19 @@ def _forms(texts: DataFrame) -> DataFrame:
 
 def _windows(forms: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Replace the tokens by their windows of each ``width``: their hash, ``shape`` and own ``fillers``."""
-    hashes = " ".join(
-        f"WHEN {width} THEN xxhash64(match, {', '.join(f'form[start + {step}]' for step in range(width))})"
-        for width in widths
-    )
+    hashes = [f"xxhash64(match, {', '.join(f'codes[start + {step}]' for step in range(width))})" for width in widths]
+    # An expression that could be null would be evaluated once more, to filter it before the join.
+    window_hash = hashes[-1]
+    for width, narrower in zip(widths, hashes[:-1]):
+        window_hash = f"IF(width = {width}, {narrower}, {window_hash})"
     return (
-        forms.withColumn("width", F.explode(F.lit(list(widths))))
+        forms.withColumn("codes", F.transform("form", lambda token: F.xxhash64(token)))
+        .withColumn("width", F.explode(F.lit(list(widths))))
         .selectExpr("*", "explode(IF(size(form) < width, array(), sequence(0, size(form) - width))) AS start")
         .selectExpr(
-            "* EXCEPT (form, own)",
+            "* EXCEPT (form, own, codes)",
             "size(form) AS tokens",
-            f"CASE width {hashes} END AS window_hash",
+            f"{window_hash} AS window_hash",
             "slice(form, start + 1, width) AS shape",
             "slice(own, start + 1, width) AS fillers",
         )
