@@ -14,8 +14,8 @@ DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A few kilobytes of rows can stand for a file in every month's folder, so keep them on all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A few kilobytes of rows can stand for a file in every day's folder, so keep them on all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # Listing one folder per month is quicker than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     # On a local disk, do without a checksum file beside every file. Parquet pages carry their own.
