@@ -177,14 +177,14 @@ class MeasuredPage(Layout):
             return True
         if self.page.elements[sibling.parent].is_article and (sibling.tag in PARAGRAPHS or sibling.tag in TEXT_PARTS):
             return True
-        dense = self.density[sibling.number] >= threshold
+        density = self.density[sibling.number]
         if sibling.is_like(chosen):
             named = sibling.style_class == chosen.style_class != "" or sibling.tag == "section"
             named |= not self.hints[sibling.number].isdisjoint(self.hints[chosen.number])
-            return named or (dense and 2 * self.sums[sibling.number] >= self.sums[chosen.number])
+            return named or (2 * density >= threshold and 2 * self.sums[sibling.number] >= self.sums[chosen.number])
         if sibling.tag in HEADINGS:
             return sibling.number < chosen.number
-        return sibling.tag in PARAGRAPHS and sibling.parent > 0 and dense
+        return sibling.tag in PARAGRAPHS and sibling.parent > 0 and density >= threshold
 
     def _whole(self, path: list[Element]) -> Element:
         """The story around the densest container, or else the nearest that is no mere part, with its wrappers."""

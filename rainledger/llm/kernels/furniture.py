@@ -114,11 +114,9 @@ class Layout:
         return defaultdict(str, {number: "".join(texts).strip() for number, texts in pieces.items()})
 
     def _without_wrappers(self, marked: list[bool]) -> list[bool]:
-        """Unmark a form or a class that wraps the only article, or else the only headline, and most of the text."""
+        """Unmark a form or a class that wraps most of the text, if no article or headline lies outside all marks."""
         elements, covered = self.page.elements, self.page.inherited(marked)
         anchors = [each for each in elements if each.is_article or each.tag == "h1"]
-        if sum(each.is_story for each in anchors) == 1:
-            anchors = [each for each in anchors if each.is_story]
         if anchors and all(covered[anchor.number] for anchor in anchors):
             largest = max(anchors, key=lambda anchor: (anchor.is_article, self.chars[anchor.number]))
             for element in self.page.path_to_body(largest):
@@ -147,11 +145,13 @@ class Layout:
         return post.is_story or (is_label and (stands_apart or runs_in))
 
     def _threads(self) -> Iterator[Element]:
-        """Like blocks that follow the article's text and end their container, with their heading.
+        """Like blocks that follow the headline's text and end their container, with their heading.
 
         They must be signed, or else have a heading and a container to themselves.
         """
-        start = self.running_before(self.headline) + self.running[self.headline.number] if self.headline else 0
+        if not self.headline:
+            return
+        start = self.running_through(self.headline)
         is_prose = [not n for n in self.page.totals([each.tag in ("h2", "h3", "pre") for each in self.page.elements])]
         for container in self.page.elements:
             parts = [each for each in self.page.children(container) if self.running[each.number]]
@@ -170,7 +170,7 @@ class Layout:
 
     def _is_last(self, element: Element) -> bool:
         """Whether no article goes on after an element: it holds the headline, is the body's, or ends its parent."""
-        if element.parent <= 0 or (self.headline and element.number < self.headline.number):
+        if element.parent <= 0 or element.number < self.headline.number:
             return True
         return self.running_through(self.page.elements[element.parent]) - self.running_through(element) <= LABEL_CHARS
 
@@ -182,7 +182,7 @@ class Layout:
         return [before] if before.tag in HEADINGS and before.parent == element.parent else []
 
     def _appendage(self) -> Iterator[Element]:
-        """The one titled block after a complete article: a story, or a headline with several paragraphs."""
+        """A longer, titled block after a complete article: a story, or a headline with several paragraphs."""
         elements, path = self.page.elements, self.page.path_to_body(self.headline) if self.headline else []
         paragraphs = self.page.totals([each.tag == "p" and self.running[each.number] > 0 for each in elements])
         stories = (each for each in path if each.is_story and self.running[each.number] > RUNNING_CHARS)
@@ -193,5 +193,6 @@ class Layout:
         titled = [(each, parts) for each in later if (parts := self._unwrapped(each)) and parts[0].tag in HEADINGS]
         for block, (title, *rest) in titled if len(titled) == 1 or whole.is_story else ():
             carries_on = block.is_like(whole) and (block.style_class or block.tag != "div")
-            if not carries_on and title.tag > self.headline.tag and all(each.tag != title.tag for each in rest):
+            has_one_title = title.tag > self.headline.tag and all(each.tag != title.tag for each in rest)
+            if has_one_title and not carries_on and self.running[block.number] > self.running[whole.number]:
                 yield block

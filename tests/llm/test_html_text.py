@@ -95,6 +95,8 @@ LAYOUTS = {
         <article><h2>Headline</h2>{BODY}<div id="x">{posts("<div><b>{name}</b> {text}</div>")}</div></article>""",
     "signed posts in a list": f"""
         <main><h1>Headline</h1>{BODY}<h3>Opinie</h3><ol>{posts("<li><div><cite>{name}</cite><p>{text}</div>")}</ol>""",
+    "one long comment as an article": f"""
+        <div><h1>Headline</h1>{BODY}</div><div id="comments"><article>{LONG_ASIDE}</article></div>""",
     "embedded thread": f'<article><h1>Headline</h1>{BODY}<div id="disqus_thread">{LONG_ASIDE}</div></article>',
     "unclosed tags": f"<nav>{LINKS}</nav><article><h1>Headline</h2><p><b>{'<br><p><b>'.join(LINES)}",
 }
@@ -110,6 +112,11 @@ def test_references_spaces_and_inline_markup():
     assert main_text(html) == "a & b <i> \U0001f327 unbroken link\nc\nd\ne"
 
 
+def test_a_second_part_that_is_no_longer_than_the_first_is_no_thread():
+    page = f"<div><h1>Headline</h1>{BODY}</div><div><h2>More</h2>{BODY}</div>"
+    assert main_text(page).split("\n") == ["Headline", *LINES, "More", *LINES]
+
+
 def test_a_hint_on_the_only_text_is_ignored_within_the_article_but_not_beside_it():
     assert main_text('<article><h1>A long headline</h1><div class="text-widget"><p>Brief.') == "A long headline\nBrief."
     assert main_text('<div class="ad-slot">Buy now</div><article></article>') == ""
