@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from rainledger.session import build_session
 from rainledger.sources.warehouse import Warehouse
@@ -12,6 +13,10 @@ JVM_OPTIONS = (
     " -Djdk.lang.Process.launchMechanism=vfork"
 )
 
+# Properties are about results. A first call that loads a library, or a busy machine, must not fail them.
+settings.register_profile("untimed", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("untimed")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
