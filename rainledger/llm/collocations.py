@@ -9,8 +9,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +21,12 @@ from rainledger.scratch import materialize
 
 UNKNOWN_LANGUAGE = "und"
 
-# A range is meant to hold the n-grams of this much text, or this many frequent phrases.
+# A range is meant to hold at most the n-grams of this much text, or this many frequent phrases.
 TEXT_BYTES_PER_RANGE = 2**22
 PHRASES_PER_RANGE = 2**16
 
 # Bounds are drawn from a sample. They go to every task, so beyond this number the ranges grow instead.
-SAMPLES_PER_RANGE = 32
+SAMPLES_PER_RANGE = 256
 MAX_RANGES = 2**20
 
 
@@ -74,7 +72,8 @@ def score_phrases(counts: DataFrame, max_words: int = 5, absorbed_percent: int =
         .selectExpr("lang", "count", directions)
         .selectExpr("count", "CAST(array_prepend(words, direction || lang) AS array<binary>) AS path")
     )
-    ranges = _ranges(paths.sample(min(SAMPLES_PER_RANGE / PHRASES_PER_RANGE, 1.0), seed=0), max_words + 1)
+    per_range = min(PHRASES_PER_RANGE, paths.count() // _tasks(paths))
+    ranges = _ranges(paths.sample(SAMPLES_PER_RANGE / max(per_range, SAMPLES_PER_RANGE), seed=0), max_words + 1)
     routed = run_kernel(paths, ngrams.route_prefixes, "range int, count bigint, path array<binary>", ranges=ranges)
     gathered = routed.repartitionById(len(ranges), "range").sortWithinPartitions("range", "path")
     columns = "longer bigint, path array<binary>, prefixes array<bigint>"
@@ -129,10 +128,14 @@ def _sampled_phrases(texts: DataFrame, max_words: int) -> DataFrame:
     )
 
 
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _ranges(samples: DataFrame, width: int) -> ngrams.PrefixRanges:
-    """Ranges with equally many of the sampled paths."""
+    """Ranges with equally many of the sampled paths, and at least one for each task of a shuffle."""
     samples = materialize(samples.select("path"))
     drawn = samples.count()
-    step = max(SAMPLES_PER_RANGE, math.ceil(drawn / MAX_RANGES))
-    bounds = numbered(samples, ["path"], "nth").where(F.col("nth") % step == 0).collect() if drawn >= step else []
+    step = max(min(SAMPLES_PER_RANGE, drawn // _tasks(samples)), drawn // MAX_RANGES + 1)
+    bounds = numbered(samples, ["path"], "nth").where(F.col("nth") % step == 0).collect() if drawn else []
     return ngrams.PrefixRanges((row.path for row in bounds), width)
