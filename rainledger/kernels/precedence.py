@@ -3,23 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 
 
 def refuse_latecomers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The name (``node``) of each file that shares one of its ``overlaps`` with an accepted earlier file.
-
-    Files come sorted by ``component``, and within it in landing order.
-    """
-    component, taken = None, set()
-    for batch in batches:
-        refused = []
-        for file in batch.to_pylist():
-            if file["component"] != component:
-                component, taken = file["component"], set()
-            if taken.isdisjoint(file["overlaps"]):
-                taken.update(file["overlaps"])
-            else:
-                refused.append(file["node"])
-        yield pa.record_batch({"file_name": pa.array(refused, pa.string())})
+    """From (file_name, overlap) in landing order: the files that share an overlap with an accepted earlier one."""
+    shares = (share for batch in batches for share in batch.to_pylist())
+    taken, refused = set(), []
+    for name, own in groupby(shares, itemgetter("file_name")):
+        overlaps = [share["overlap"] for share in own]
+        if taken.isdisjoint(overlaps):
+            taken.update(overlaps)
+        else:
+            refused.append(name)
+    yield pa.record_batch({"file_name": pa.array(refused, pa.string())})

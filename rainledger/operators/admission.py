@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.kernels.precedence import refuse_latecomers
-from rainledger.operators.components import connected_components, label_components
+from rainledger.numbering import numbered
 from rainledger.operators.records import position_of
-from rainledger.operators.skew import broadcast_if_small, never_broadcast, with_group_summary
+from rainledger.operators.skew import broadcast_if_small, never_broadcast, salted_join, with_group_summary
 from rainledger.schemas import DAY_KEY
 from rainledger.scratch import materialize
 
+# A share is a file name and a number, so a task holds about 100 MB at most.
+SHARES_AT_ONCE = 1_000_000
+
 _STATUS = "CASE WHEN faults > 0 THEN 'malformed' WHEN doubled OR too_late THEN 'duplicate' ELSE 'appended' END"
 
 
@@ -52,22 +55,30 @@ def admit_files(staged: DataFrame, stored_days: DataFrame) -> DataFrame:
 def _latecomers(claims: DataFrame, landed: DataFrame) -> DataFrame:
     """The name of each file that claims a station-day of an accepted earlier file.
 
-    All days that the same files claim are one overlap. A refused file blocks no other, so files that
-    overlaps connect must be taken in order; that step sees one row per file and none per day.
+    All days that the same files claim are one overlap. From here on a file has one share in each of its
+    overlaps, however many days they hold, and a file without any takes no part.
     """
-    measures = [
-        F.count("*").alias("files"),
-        F.min("file_name").alias("hub"),
-        F.expr("bit_xor(xxhash64(file_name)) AS overlap"),
-    ]
+    measures = [F.count("*").alias("files"), F.expr("bit_xor(xxhash64(file_name)) AS overlap")]
     contested = with_group_summary(claims, DAY_KEY, measures, ["file_name"], having="files > 1")
-    shares = materialize(contested.selectExpr("file_name AS node", "hub", "overlap").distinct())
-    components = connected_components(shares.selectExpr("hub AS a", "node AS b"))
-    files = shares.groupBy("node").agg(F.collect_list("overlap").alias("overlaps"))
-    return (
-        label_components(files, components)
-        .join(landed.withColumnRenamed("file_name", "node"), "node")
-        .repartition("component")
-        .sortWithinPartitions("component", "first_line")
-        .mapInArrow(refuse_latecomers, "file_name string")
-    )
+    return _refused(contested.select("file_name", "overlap").distinct().join(landed, "file_name"))
+
+
+def _refused(shares: DataFrame) -> DataFrame:
+    """Settle the shares in landing order, which matters because a refused file blocks no other.
+
+    No task takes more than ``SHARES_AT_ONCE``. Of more, the earlier half of the files is settled first.
+    One join then refuses every later file that meets an accepted one, and the rest is settled likewise.
+    """
+    shares = materialize(shares)
+    if shares.count() <= SHARES_AT_ONCE:
+        in_order = shares.coalesce(1).sortWithinPartitions("first_line", "file_name")
+        return in_order.select("file_name", "overlap").mapInArrow(refuse_latecomers, "file_name string")
+    files = materialize(numbered(shares.drop("overlap").distinct(), ["first_line", "file_name"], "turn"))
+    if not (half := files.count() // 2):
+        return files.select("file_name").limit(0)
+    first_half = broadcast_if_small(files.where(F.col("turn") <= half).select("file_name"))
+    earlier, later = (shares.join(first_half, "file_name", how) for how in ("left_semi", "left_anti"))
+    refused = materialize(_refused(earlier))
+    taken = earlier.join(refused, "file_name", "left_anti").select("overlap")
+    blocked = materialize(salted_join(later, taken, ["overlap"], ["file_name"]).select("file_name").distinct())
+    return refused.union(blocked).union(_refused(later.join(blocked, "file_name", "left_anti")))
