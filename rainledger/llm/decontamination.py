@@ -45,8 +45,8 @@ def find_benchmark_items(
     ``slot_consistency``, the share of slots that need no second binding, must reach ``min_consistency``.
     ``match`` says whether the best covered occurrence is ``literal`` or a ``template``.
 
-    Every item that a document holds whole is listed. A part that several items share word for word,
-    such as a common instruction, is listed under the shortest of them only.
+    Every item that a document holds whole is listed, and every unbroken passage that counts is found. One
+    that several items share, such as a common instruction, is listed under the shortest of them.
 
     Texts and items that are null or have no token match nothing, and those of any length are read
     whole. Repeated rows on either side count once, and other columns are ignored.
@@ -60,7 +60,7 @@ def find_benchmark_items(
     texts = docs.select(F.struct(*document_key(id_col, text_col)).alias("doc"), text_or_empty(text_col).alias("text"))
     likely = _maybe_among(_windows(_forms(texts), widths), item_windows)
     likely = materialize(likely.select("doc", "window_hash", "start", "fillers"))
-    suspects = lookup(likely, materialize(_seeds(item_windows)), ["window_hash"], ["doc"])
+    suspects = lookup(likely, materialize(_seeds(item_windows, min_tokens, min_coverage)), ["window_hash"], ["doc"])
     expected = lookup(suspects.select("doc", "variant").distinct(), item_windows, ["variant"], ["doc"])
     occurrences = _occurrences(expected.join(likely.distinct(), ["doc", "window_hash"]), window)
 
@@ -151,16 +151,41 @@ def _item_windows(windows: DataFrame, full_width: int) -> DataFrame:
     )
 
 
-def _seeds(item_windows: DataFrame) -> DataFrame:
-    """The variants that a window leads to: the shortest that has it, and those that have no rarer window.
+def _seeds(item_windows: DataFrame, min_tokens: int, min_coverage: float) -> DataFrame:
+    """The variants that a window leads to: the shortest that has it, and those in which it is the rarest,
+    either of all their windows or of those of one passage.
 
     So an instruction that a thousand items share brings a document one suspect, not a thousand.
     """
-    telling = item_windows.where("telling").select("window_hash", "variant", "item_tokens").distinct()
-    measures = [F.count("*").alias("sharers"), F.expr("min(struct(item_tokens, variant)).variant AS shortest")]
-    shared = with_group_summary(telling, ["window_hash"], measures, ["variant"])
-    rarest = shared.groupBy("variant").agg(F.expr("min(struct(sharers, window_hash)).window_hash AS window_hash"))
-    return rarest.union(shared.select("shortest", "window_hash")).distinct()
+    shortest = F.expr("min(IF(telling, struct(item_tokens, variant), NULL)).variant AS shortest")
+    shared = materialize(
+        with_group_summary(item_windows, ["window_hash"], [F.count("*").alias("sharers"), shortest], ["variant"])
+        .withColumn("rarity", F.expr("IF(telling, struct(sharers, window_hash), NULL)"))
+    )
+    rarest = shared.groupBy("variant").agg(F.expr("min(rarity).window_hash AS window_hash"))
+    of_passages = _passage_seeds(shared, min_tokens, min_coverage)
+    return rarest.union(shared.select("shortest", "window_hash")).union(of_passages).dropna().distinct()
+
+
+def _passage_seeds(shared: DataFrame, min_tokens: int, min_coverage: float) -> DataFrame:
+    """For each passage just long enough to count: the shortest ``variant`` with it, and its rarest window.
+
+    Passages differ in their tokens, or in which of their slots are filled alike. One with a window of its
+    own needs no seed, since that window leads to its variant anyway.
+    """
+    tokens = F.least(F.lit(min_tokens), F.ceil(F.col("item_tokens") * min_coverage - 1e-9)).cast("int")
+    windows = F.greatest(tokens - F.size("shape") + 1, F.lit(1))
+    ahead = Window.partitionBy("variant").orderBy("item_start").rowsBetween(0, max(min_tokens - 1, 0))
+    onward = F.collect_list(F.struct("window_hash", "rarity", "item_fillers")).over(ahead)
+    return (
+        shared.withColumn("passage", F.slice(onward, 1, windows))
+        .withColumn("rarest", F.array_min("passage.rarity"))
+        .where((F.size("passage") == windows) & (F.col("rarest.sharers") > 1))
+        .withColumn("fillers", F.transform(F.flatten("passage.item_fillers"), lambda filler: F.lower(filler)))
+        .groupBy(F.expr("xxhash64(passage.window_hash, transform(fillers, each -> array_position(fillers, each)))"))
+        .agg(F.expr("min(struct(item_tokens, variant, rarest.window_hash)) AS seed"))
+        .select("seed.variant", "seed.window_hash")
+    )
 
 
 def _maybe_among(windows: DataFrame, known: DataFrame) -> DataFrame:

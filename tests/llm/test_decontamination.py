@@ -174,3 +174,31 @@ def test_an_instruction_that_all_items_share_does_not_multiply_the_hits(spark, m
     found = find_benchmark_items(docs, table(spark, items, "item_id int, text string")).select("doc_id", "item_id")
     assert sorted_rows(found) == sorted_rows([*((n, 0) for n in range(101)), (100, 77)])
     assert hits[0] < 101 * 60
+
+
+def test_a_passage_is_found_though_each_of_its_windows_is_in_some_shorter_item(spark):
+    draw = random.Random(5)
+    vocabulary = sorted(set(re.findall("[a-z]{5,}", prose(6, 4000))))
+    items, texts = [], []
+    for length in (12, 15, 20, 30, 30, 40):
+        words = draw.choices(vocabulary, k=length)
+        padding = draw.choices(vocabulary, k=length - 9)
+        items += [words, *(words[at : at + 8] + padding for at in range(length - 7))]
+        texts += [words[at : at + size] for size in (8, 9, 11, 13) for at in range(length - size + 1)]
+    items, texts = ([" ".join(words) for words in each] for each in (items, texts))
+
+    shapes, docs = ([forms(text)["literal"] for text in each] for each in (items, texts))
+    expected = [any(any(plainly_matched(shape, doc)) for shape in shapes if doc[0][7] in shape[0]) for doc in docs]
+    benchmark = table(spark, list(enumerate(items)), "item_id int, text string")
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark).select("doc_id", "contaminated")
+    assert sorted_rows(flags) == sorted_rows(list(enumerate(expected)))
+    assert 50 < sum(expected) < len(texts) - 50
+
+
+def test_a_shared_passage_is_tried_with_each_way_in_which_items_repeat_its_names(spark):
+    passage = "yesterday {} lent a ladder and some paint to {} before the long rainy season began"
+    items = [(1, f"{passage.format('Ann', 'Ann')} {prose(8, 20).lower()}")]
+    items += [(2, f"{passage.format('Ann', 'Bob')} {prose(9, 30).lower()}")]
+    docs = documents(spark, [(0, passage.format("Cleo", "Dan"))])
+    found = find_benchmark_items(docs, table(spark, items, "item_id int, text string"))
+    assert sorted_rows(found.select("item_id", "match")) == sorted_rows([(2, "template")])
