@@ -38,6 +38,7 @@ from rainledger.schemas import (
     SENT_FLAGS,
 )
 from rainledger.scratch import materialize, scratch_scope
+from rainledger.sources.landing import with_line_numbers
 from rainledger.sources.pruning import in_periods_of
 from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse
 
@@ -60,7 +61,7 @@ class Delivery:
     @cached_property
     def rejected(self) -> DataFrame:
         """The lines that are set aside. Finding them runs jobs that the fact tables need not wait for."""
-        return rejected_lines(self.staged, self.days)
+        return with_line_numbers(rejected_lines(self.staged, self.days), self.staged)
 
     def quarantines(self) -> list[Change]:
         """The lines that are set aside, in one table for each kind of source that the delivery has."""
@@ -115,7 +116,7 @@ def load_record_files(warehouse: Warehouse, lines: DataFrame, strict: bool = Fal
 def quarantine_record_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Store the lines that a load would not take, without loading anything."""
     staged = stage_lines(lines.where(in_record_file()))
-    warehouse.commit(Replace(RECORD_QUARANTINE, rejected_lines(staged, settle_station_days(staged))))
+    warehouse.commit(Replace(RECORD_QUARANTINE, Delivery(staged, settle_station_days(staged)).rejected))
     return warehouse.read(RECORD_QUARANTINE)
 
 

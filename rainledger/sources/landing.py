@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rainledger.kernels import storage
 from rainledger.numbering import numbered
-from rainledger.operators.skew import fan_out
+from rainledger.operators.skew import broadcast_if_small, fan_out
 from rainledger.scratch import materialize
 from rainledger.sources.files import Folder
 from rainledger.sources.tables import literal_table, stream_reader
@@ -17,7 +18,8 @@ RECORD_FILES = "*.{dat,txt}"
 
 # The low 33 bits of Spark's increasing id count a task's rows. Block starts are spread out to leave
 # room for a million rows per byte, which fits files of up to 8 TiB.
-_LINE_ID = f"_metadata.file_block_start * {2**20} + monotonically_increasing_id() % {2**33}"
+_IDS_PER_BYTE = 2**20
+_LINE_ID = f"_metadata.file_block_start * {_IDS_PER_BYTE} + monotonically_increasing_id() % {2**33}"
 
 
 def scan_record_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,6 +59,31 @@ def landed_lines(text: DataFrame) -> DataFrame:
     )
 
 
+def with_line_numbers(chosen: DataFrame, stored: DataFrame) -> DataFrame:
+    """Turn the ``line_id`` of lines ``chosen`` from a ``stored`` scan into their number in their file, from 1.
+
+    Ids have gaps only between the blocks of a file, so one count for each stretch of ids is all it takes.
+    No text is read for that, and only the chosen lines are joined. Lines of tables and archives stay as they are.
+    """
+    if "file_key" not in stored.columns:
+        return chosen
+    stretch = F.expr(f"line_id div {_IDS_PER_BYTE}").alias("stretch")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_key").orderBy("stretch"))
+    shifts = materialize(
+        stored.where("file_key IS NOT NULL")
+        .groupBy("file_key", stretch)
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .select("file_key", "stretch", (lines_so_far - F.col("last_id")).alias("shift"))
+    )
+    return (
+        chosen.select("*", stretch)
+        .join(broadcast_if_small(shifts), ["file_key", "stretch"])
+        .withColumn("line_id", F.expr("line_id + shift"))
+        .select(*chosen.columns)
+        .union(chosen.where("file_key IS NULL"))
+    )
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``folder``, ``file_name``, ``length`` and ``modified_ns`` of every file below a folder.
 

@@ -16,7 +16,7 @@ from rainledger.operators.skew import never_broadcast
 from rainledger.plans.summaries import forgotten_repairs, tables_with_days
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY, RECORD_QUARANTINE, Table
 from rainledger.scratch import materialize
-from rainledger.sources.landing import landed_lines
+from rainledger.sources.landing import landed_lines, with_line_numbers
 from rainledger.sources.pruning import in_days_of
 from rainledger.sources.warehouse import Append, Change, Merge, Pending, Warehouse
 
@@ -51,12 +51,13 @@ def update_warehouse(warehouse: Warehouse, lines: DataFrame) -> list[Change | Pe
 
 def update_facts_from_text(warehouse: Warehouse, text: DataFrame, refresh: bool = False) -> list[Change | Pending]:
     """:func:`update_facts` for a stream of text files, in which a later batch always wins."""
-    lines = landed_lines(text)
+    lines = materialize(landed_lines(text))
     return _taken_in(warehouse, lines, materialize(latest_station_days(lines)), refresh)
 
 
 def _taken_in(warehouse: Warehouse, lines: DataFrame, records: DataFrame, refresh: bool) -> list[Change | Pending]:
-    malformed = check_lines(lines).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    faulty = check_lines(lines).where("fault IS NOT NULL").withColumnRenamed("fault", "reason")
+    malformed = with_line_numbers(faulty, lines)
     hourly, daily = ingest_hourly(records), ingest_daily(records)
     if refresh:
         return [Append(RECORD_QUARANTINE, malformed), *tables_with_days(warehouse, hourly, daily)]

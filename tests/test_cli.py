@@ -73,7 +73,7 @@ def test_a_file_that_lands_later_corrects_the_stream_whatever_its_timestamp(run,
     run("follow-records", root, folder)
     assert tuples(run("table", root, "hourly_raw"), "amount") == [(3,)]
     assert tuples(run("table", root, "station_period_h"), "amount") == [(3,)]
-    assert tuples(run("table", root, "record_quarantine"), "file_name", "line") == [("z.dat", "noise")]
+    assert tuples(run("table", root, "record_quarantine"), "file_name", "line_id", "line") == [("z.dat", 1, "noise")]
 
 
 def test_archives_are_read_from_nested_folders(run, tmp_path):

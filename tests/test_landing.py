@@ -9,9 +9,11 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from rainledger.kernels import untar
 from rainledger.operators.archives import archive_inventory, ingest_archives
+from rainledger.plans.records import quarantine_record_lines
 from rainledger.scratch import materialize
 from rainledger.sources import landing
-from tests.builders import compress, tar, tuples
+from rainledger.sources.warehouse import Warehouse
+from tests.builders import compress, record_line, tar, tuples
 from tests.comparison import plan_of
 from tests.test_archives import landed, name
 
@@ -50,6 +52,29 @@ def test_lines_keep_their_order_however_the_files_are_cut(spark, tmp_path, setti
     assert len({row[:2] for row in found}) == len(found)
 
 
+@pytest.mark.parametrize("settings", [{}, {"maxPartitionBytes": 90, "maxPartitionNum": 2}])
+def test_quarantined_lines_have_the_numbers_that_an_editor_shows(spark, tmp_path, warehouse, settings):
+    session, folder = spark.newSession(), tmp_path / "records"
+    for setting, value in settings.items():
+        session.conf.set(f"spark.sql.files.{setting}", value)
+    lines = [f"noise {n}" if n % 9 == 1 else record_line(station=f"{n:06d}") * (n % 4 > 0) for n in range(1, 101)]
+    files = {"1999.txt": lines, "2000.txt": ["", "", lines[1]]}
+    folder.mkdir()
+    for file, content in files.items():
+        (folder / file).write_bytes("\r\n".join(content).encode())
+    found = quarantine_record_lines(Warehouse(session, warehouse.root), landing.scan_record_files(session, folder))
+    noise = [("1999.txt", number, "station") for number in range(1, 101, 9)]
+    assert tuples(found, "file_name", "line_id", "reason") == [*noise, ("2000.txt", 3, "repeat")]
+
+
+def test_numbers_run_on_through_a_block_of_millions_of_lines(spark, tmp_path):
+    numbers = [1, 2**20, 2**20 + 1, 2**21 + 5]
+    (tmp_path / "1999.txt").write_text("".join("\n" * (b - a) + str(b) for a, b in zip([1, *numbers], numbers)))
+    stored = materialize(landing.scan_record_files(spark, tmp_path))
+    found = landing.with_line_numbers(stored.where("line <> ''"), stored)
+    assert tuples(found, "line_id", "line") == [(number, str(number)) for number in numbers]
+
+
 def test_positions_come_from_the_text_scan_alone(spark, tmp_path):
     (tmp_path / "1999.txt").write_text("a\nb")
     plan = plan_of(landing.scan_record_files(spark, tmp_path))
