@@ -12,6 +12,7 @@ from rainledger.operators.dimensions import (
     CALENDAR_START,
     calendar_end,
     date_dimension,
+    observed_stations,
     station_master,
 )
 from rainledger.operators.history import ingest_station_history, rejected_history_lines
@@ -26,7 +27,7 @@ from rainledger.schemas import (
     STATION_HISTORY,
 )
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse
+from rainledger.sources.warehouse import Append, Change, Merge, Replace, Warehouse
 
 
 def history_tables(lines: DataFrame) -> list[Change]:
@@ -104,6 +105,24 @@ def build_date_dimension(
     return warehouse.read(DATE)
 
 
+def grown_dimensions(warehouse: Warehouse, daily: DataFrame) -> list[Change]:
+    """The stations and calendar days that are lacking for incoming daily rows. No stored fact is read.
+
+    A dimension that was never built is not begun, and one that lacks nothing gets no new file.
+    """
+    changes = []
+    if warehouse.has(STATION):
+        newcomers = observed_stations(daily).join(warehouse.read(STATION), "station", "left_anti")
+        stations = materialize(station_master(warehouse.read(STATION_HISTORY), newcomers))
+        if not stations.isEmpty():
+            changes += [Append(STATION, stations), Append(AMBIGUOUS_STATIONS, key_violations(stations, ["station"]))]
+    if warehouse.has(DATE):
+        following = warehouse.read(DATE).agg(F.max("id") + 1).first()[0] or CALENDAR_START.toordinal()
+        if following <= (end := calendar_end(daily)).toordinal():
+            changes.append(Append(DATE, date_dimension(warehouse.spark, dt.date.fromordinal(following), end)))
+    return changes
+
+
 def state_table(states: DataFrame) -> Change:
     require_constraints(states, STATE)
     return Replace(STATE, states)

@@ -10,6 +10,7 @@ from rainledger.functions.flags import REPAIRED
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
 from rainledger.operators.selection import Range, in_ranges, select_hourly_range
+from rainledger.plans.dimensions import grown_dimensions
 from rainledger.plans.tables import append_table, replace_table
 from rainledger.schemas import (
     COVERAGE,
@@ -163,11 +164,12 @@ def rebuild_summaries(warehouse: Warehouse) -> None:
 
 def refreshed_tables(
     warehouse: Warehouse, months: DataFrame, hourly: DataFrame, sent: DataFrame
-) -> list[Change]:
+) -> list[Change | Pending]:
     """Everything that follows from some station-months, given all their hours and unrepaired days.
 
-    That is their repaired daily rows, which come first, their evidence, coverage and totals, and the
-    totals of their station-years. If no other month has changed, the tables then equal a rebuild.
+    That is their repaired daily rows, which come first, their evidence, coverage and totals, the totals
+    of their station-years, and any new stations and calendar days. If no other month has changed, the
+    tables then equal a rebuild.
     """
     dates, evidence = Dates.of(months), repaired_days(hourly, sent)
     repaired = materialize(evidence.pop(DAILY))
@@ -177,7 +179,7 @@ def refreshed_tables(
         *_summaries_of_hours(warehouse, months, dates, hourly),
         *_summaries_of_days(warehouse, months, dates, repaired),
     ]
-    return _maintained(warehouse, changes)
+    return [*_maintained(warehouse, changes), lambda: grown_dimensions(warehouse, sent)]
 
 
 def tables_with_days(
@@ -209,7 +211,7 @@ def tables_with_days(
         renewed = _summaries_of_days(warehouse, months, dates, whole_months(DAILY, tables[DAILY]))
         return _maintained(warehouse, [*(put(table, rows) for table, rows in tables.items()), *renewed])
 
-    return [put(HOURLY, hourly), from_hours, from_days]
+    return [put(HOURLY, hourly), from_hours, from_days, lambda: grown_dimensions(warehouse, sent)]
 
 
 @scratch_scope()

@@ -5,12 +5,13 @@ import datetime as dt
 import pytest
 
 from rainledger import schemas
-from rainledger.plans import records, summaries
+from rainledger.plans import corrections, dimensions, records, summaries
 from rainledger.plans.reports import month_report
-from rainledger.sources.warehouse import Warehouse
+from rainledger.sources.warehouse import Replace, Warehouse
 from rainledger.streaming import runner
 from rainledger.streaming.records import update_warehouse
-from tests.builders import STATION, frame, record_files, record_line, tuples
+from tests.builders import STATION, frame, hour, message, record_files, record_line, tuples
+from tests.builders import version as station_version
 
 KEPT_CURRENT = (schemas.HOURLY, schemas.DAILY, schemas.SENT_FLAGS, *schemas.WAREHOUSE_TABLES[6:])
 
@@ -86,3 +87,26 @@ def test_a_stream_keeps_nothing_that_followed_from_a_losing_line(spark, warehous
     assert send(1, 200, [line(1999, 3), *LANDED["spoils.dat"], *LANDED["completes.dat"]]) == [(1999,), (2001,)]
     assert send(2, 0, losers) == [(1999,), (2001,)]
     assert contents(warehouse) == rebuilt
+
+
+def test_every_kind_of_update_brings_its_new_stations_and_years_into_the_dimensions(spark, warehouse):
+    def news(station: str, year: int):
+        return record_files(spark, {f"{year}.txt": [record_line(dt.date(year, 1, 1), station=station)]})
+
+    def grown() -> list[list[tuple]]:
+        return [tuples(warehouse.read(table)) for table in (schemas.STATION, schemas.AMBIGUOUS_STATIONS, schemas.DATE)]
+
+    history = [*map(station_version, [STATION, "020001", "020002", "020003"]), station_version("020001", lat=1.0)]
+    records.load_record_files(warehouse, news(STATION, 1999))
+    warehouse.commit(Replace(schemas.STATION_HISTORY, frame(spark, schemas.STATION_HISTORY, history)))
+    warehouse.commit(*dimensions.station_tables(warehouse), dimensions.date_table(warehouse))
+
+    records.append_record_files(warehouse, news("020001", 2001), refresh=True)
+    runner.apply_batch(warehouse, "test", update_warehouse, news("020001", 2000), 0)
+    reading = hour(1, station="020002", start=dt.date(2003, 5, 1))
+    corrections.refresh_repaired_days(warehouse, frame(spark, schemas.HOURLY_FEED, [message(1, reading)]))
+    stations, ambiguous, calendar = grown()
+    assert [row[0] for row in stations] == [STATION, "020001", "020001", "020002"]
+    assert (ambiguous, calendar[-1][1]) == ([("020001", 2)], "2003-12-31")
+    warehouse.commit(*dimensions.station_tables(warehouse), dimensions.date_table(warehouse))
+    assert grown() == [stations, ambiguous, calendar]
