@@ -117,6 +117,11 @@ def load_archives(spark, warehouse, archive_folder):
     return archives.load_archives(Warehouse(spark, warehouse), files)
 
 
+def backfill(spark, warehouse, archive_folder):
+    """Add the missing days from archives that landed since the last load, and all that follows from them."""
+    return archives.backfill_archives(Warehouse(spark, warehouse), landing.scan_archive_files(spark, archive_folder))
+
+
 def history(spark, warehouse, history_file, merge=False):
     """Load a station history file, or merge it into the stored one, and rebuild the stations."""
     job = dimensions.merge_station_history if merge else dimensions.load_station_history
@@ -207,6 +212,7 @@ COMMANDS: tuple[Callable[..., DataFrame | None], ...] = (
     inventory,
     unpack,
     load_archives,
+    backfill,
     history,
     calendar,
     repair,

@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.text import is_blank
 from rainledger.kernels import storage, untar
+from rainledger.numbering import numbered
 from rainledger.operators.skew import broadcast_if_small, fan_out, with_group_summary
-from rainledger.schemas import UNREADABLE_ARCHIVES
+from rainledger.schemas import KNOWN_ARCHIVES, UNREADABLE_ARCHIVES
 from rainledger.scratch import materialize
 
 # The state codes and years for which archives are expected.
@@ -42,6 +43,11 @@ class Unpacked(NamedTuple):
     unreadable: DataFrame
 
 
+def is_archive() -> Column:
+    """The file is named as a state-year archive, and is no stray."""
+    return F.col("file_name").rlike(_ARCHIVE_NAME)
+
+
 def archive_inventory(
     files: DataFrame, states: range = STATE_NUMBERS, years: range = ARCHIVE_YEARS
 ) -> DataFrame:
@@ -73,6 +79,30 @@ def archive_inventory(
     )
 
 
+def identities(files: DataFrame) -> DataFrame:
+    """What :func:`newly_landed` knows the files by. Rows that hold their content need no length or time."""
+    return files.selectExpr(*(name if name in files.columns else f"NULL AS {name}" for name in KNOWN_ARCHIVES.columns))
+
+
+def newly_landed(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files that are not ``known`` and, marked as ``seen``, the known ones that they could be resends of.
+
+    No content is read. A listed file is new if its place, length or time is, and gets an ``archive_id``
+    after all known ones, so that the ids in earlier quarantines keep their meaning.
+    """
+    if "path" not in files.columns:
+        key = ["archive_id", "folder", "file_name"]
+        marked = files.select(*key).join(known.selectExpr(*key, "true AS seen"), key, "left").fillna(False)
+        namesakes = materialize(marked.join(marked.where("NOT seen"), "file_name", "left_semi"))
+        return files.join(broadcast_if_small(namesakes.select("archive_id", "seen")), "archive_id")
+    key, listed = KNOWN_ARCHIVES.columns[1:], files.drop("archive_id")
+    last_id = known.agg(F.max("archive_id")).first()[0] or 0
+    fresh = numbered(listed.join(known, key, "left_anti"), ["path"], "archive_id")
+    fresh = fresh.withColumns({"archive_id": F.col("archive_id") + last_id, "seen": F.lit(False)})
+    namesakes = listed.join(known, key).join(fresh, ["file_name", "length"], "left_semi")
+    return materialize(fresh.unionByName(namesakes.withColumn("seen", F.lit(True))))
+
+
 def ingest_archives(
     files: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, strict: bool = False
 ) -> Unpacked:
@@ -80,9 +110,10 @@ def ingest_archives(
 
     Of a listing only the paths are shuffled, and each task streams its archives from storage. A broken
     archive gives no lines at all, or with ``strict`` raises. ``store`` keeps the lines in scratch; a load
-    passes one that also parses them, so that their text is written only once.
+    passes one that also parses them, so that their text is written only once. Files marked as ``seen`` are
+    passed over, and so are their resends.
     """
-    named = files.where(F.col("file_name").rlike(_ARCHIVE_NAME))
+    named = (files if "seen" in files.columns else files.withColumn("seen", F.lit(False))).where(is_archive())
     distinct, chosen = _choose_listed(named) if "path" in files.columns else _choose_held(named)
     rows = store(
         chosen.mapInArrow(untar.unpack_archives, untar.SCHEMA)
@@ -100,12 +131,14 @@ def ingest_archives(
 def _choose_listed(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The first of each set of equal files. Only those that share name and length are read to compare them."""
     alike = with_group_summary(files, ["file_name", "length"], [F.count("*").alias("alike")], ["archive_id"])
-    suspects = alike.selectExpr("archive_id", "file_name", "length", "if(alike > 1, path, NULL) AS path")
+    suspects = alike.selectExpr("archive_id", "file_name", "length", "seen", "if(alike > 1, path, NULL) AS path")
+    digested = "archive_id bigint, file_name string, length bigint, seen boolean, digest string"
     distinct = materialize(
         fan_out(suspects, "archive_id")
-        .mapInArrow(storage.digest_files, "archive_id bigint, file_name string, length bigint, digest string")
+        .mapInArrow(storage.digest_files, digested)
         .groupBy("file_name", "length", "digest")
-        .agg(F.min("archive_id").alias("archive_id"))
+        .agg(F.min("archive_id").alias("archive_id"), F.bool_or("seen").alias("seen"))
+        .where("NOT seen")
     )
     chosen = files.join(distinct, "archive_id", "left_semi").select("archive_id", "folder", "file_name", "path")
     return distinct, fan_out(chosen, "path")
@@ -116,7 +149,8 @@ def _choose_held(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     distinct = materialize(
         files.withColumn("task", F.spark_partition_id())
         .groupBy("file_name", F.sha2("content", 256).alias("digest"))
-        .agg(F.min("archive_id").alias("archive_id"), F.min("task").alias("task"))
+        .agg(F.min("archive_id").alias("archive_id"), F.min("task").alias("task"), F.bool_or("seen").alias("seen"))
+        .where("NOT seen")
     )
     chosen = files.join(broadcast_if_small(distinct.select("archive_id")), "archive_id", "left_semi")
     chosen = chosen.select("archive_id", "folder", "file_name", "content")

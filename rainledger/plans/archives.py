@@ -8,14 +8,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import year_of
-from rainledger.operators.archives import ARCHIVE_YEARS, ingest_archives
+from rainledger.operators.archives import ARCHIVE_YEARS, Unpacked, identities, ingest_archives, is_archive, newly_landed
 from rainledger.operators.audit import FACT_TOTALS, fact_totals, reconcile_archives
-from rainledger.operators.records import stage_lines
-from rainledger.plans.records import fact_tables, sift_delivery
-from rainledger.schemas import ARCHIVE_RECONCILIATION, DAILY, HOURLY, UNREADABLE_ARCHIVES, YEAR_LINES
-from rainledger.scratch import scratch_scope
-from rainledger.sources.pruning import distinct_values
-from rainledger.sources.warehouse import Replace, Warehouse
+from rainledger.operators.records import ingest_daily, ingest_hourly, stage_lines
+from rainledger.operators.skew import never_broadcast
+from rainledger.plans.records import Delivery, fact_tables, refresh_appended, sift_delivery
+from rainledger.plans.summaries import tables_with_days
+from rainledger.schemas import (
+    ARCHIVE_QUARANTINE,
+    ARCHIVE_RECONCILIATION,
+    BACKFILL_LOG,
+    DAILY,
+    DAY_KEY,
+    HOURLY,
+    KNOWN_ARCHIVES,
+    RECORD_QUARANTINE,
+    UNREADABLE_ARCHIVES,
+    YEAR_LINES,
+)
+from rainledger.scratch import materialize, scratch_scope
+from rainledger.sources.pruning import distinct_values, near_keys_of
+from rainledger.sources.warehouse import Append, Replace, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +53,8 @@ def load_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """
     archives, staged, unreadable = ingest_archives(files, stage_lines)
     delivery = sift_delivery(staged)
-    warehouse.commit(
-        *fact_tables(warehouse, delivery.records), delivery.quarantines, Replace(UNREADABLE_ARCHIVES, unreadable)
-    )
+    facts = fact_tables(warehouse, delivery.records, files)
+    warehouse.commit(*facts, delivery.quarantines, Replace(UNREADABLE_ARCHIVES, unreadable))
     hourly, daily = (warehouse.read(table).withColumn("year", year_of()) for table in (HOURLY, DAILY))
     report = reconcile_archives(archives, staged, hourly, daily, ARCHIVE_YEARS)
     warehouse.commit(Replace(ARCHIVE_RECONCILIATION, report))
@@ -53,3 +65,74 @@ def load_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
         .groupBy("state_code", "year")
         .agg(F.count("*").alias("stations"), *(F.sum(name).alias(name) for name in FACT_TOTALS))
     )
+
+
+@scratch_scope()
+def backfill_archives(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Add the station-days that the warehouse lacks from the archives that it has not taken in yet.
+
+    ``files`` may be all that ever landed: only new ones are unpacked, and only the stored keys of their
+    months are read. A day that either fact table has stays as it is, since it may have been corrected.
+    A day whose lines disagree, now or in an earlier load, stays out. The rows, their repairs, summaries
+    and dimensions, the quarantines and the log are published in one commit, so a retry doubles nothing.
+
+    Returns each new file's ``status``: 'loaded', 'resent', 'unreadable' or 'stray'. Its non-blank ``lines``
+    are the sum of ``lines_set_aside``, ``days_present`` and ``days_added``.
+    """
+    refresh_appended(warehouse)
+    files, attempt = newly_landed(files, warehouse.read(KNOWN_ARCHIVES)), warehouse.version + 1
+    if not (fresh := files.where("NOT seen")).isEmpty():
+        unpacked = ingest_archives(files, stage_lines)
+        delivery = _beside_earlier_conflicts(warehouse, unpacked.lines)
+        records, rejected = materialize(_absent(warehouse, delivery.records)), materialize(delivery.rejected)
+        warehouse.commit(
+            *tables_with_days(warehouse, ingest_hourly(records), ingest_daily(records), all_new=True),
+            Append(ARCHIVE_QUARANTINE, rejected),
+            Append(UNREADABLE_ARCHIVES, unpacked.unreadable),
+            Append(KNOWN_ARCHIVES, identities(fresh)),
+            Append(BACKFILL_LOG, _outcomes(fresh, unpacked, records, rejected).withColumn("attempt", F.lit(attempt))),
+        )
+    return warehouse.read(BACKFILL_LOG, F.col("attempt") == attempt).drop("attempt")
+
+
+def _beside_earlier_conflicts(warehouse: Warehouse, staged: DataFrame) -> Delivery:
+    """Settle the lines together with the quarantined conflicts, so that no late line decides a dispute."""
+    of_files, of_archives = (
+        warehouse.read(quarantine, F.expr("reason = 'conflict'")).select("line")
+        for quarantine in (RECORD_QUARANTINE, ARCHIVE_QUARANTINE)
+    )
+    disputed = stage_lines(of_files.union(of_archives))
+    return Delivery(staged, sift_delivery(staged.unionByName(disputed, allowMissingColumns=True)).days)
+
+
+def _absent(warehouse: Warehouse, records: DataFrame) -> DataFrame:
+    """The records of station-days that neither fact table has."""
+    within = near_keys_of(records, DAILY)
+    daily, hourly = (warehouse.read(facts, within).select(*DAY_KEY) for facts in (DAILY, HOURLY))
+    return records.join(never_broadcast(daily.union(hourly).distinct()), list(DAY_KEY), "left_anti")
+
+
+def _outcomes(files: DataFrame, unpacked: Unpacked, added: DataFrame, rejected: DataFrame) -> DataFrame:
+    names = "lines", "lines_set_aside", "days_added", "hours_added"
+    counts = (
+        unpacked.archives.selectExpr("archive_id", *(f"0L AS {name}" for name in names))
+        .union(unpacked.lines.selectExpr("archive_id", "1", "0", "0", "0"))
+        .union(rejected.selectExpr("archive_id", "0", "1", "0", "0"))
+        .union(added.selectExpr("first_line.archive_id", "0", "0", "1", "length(groups) div 12"))
+        .groupBy("archive_id")
+        .agg(*(F.sum(name).alias(name) for name in names))
+    )
+    status = (
+        F.when(~is_archive(), "stray")
+        .when(F.isnotnull("reason"), "unreadable")
+        .when(F.isnull("lines"), "resent")
+        .otherwise("loaded")
+    )
+    return (
+        files.select("archive_id", "folder", "file_name")
+        .join(counts, "archive_id", "left")
+        .join(unpacked.unreadable.select("archive_id", "reason"), "archive_id", "left")
+        .withColumn("status", status)
+        .fillna(0, list(names))
+        .withColumn("days_present", F.expr("lines - lines_set_aside - days_added"))
+    )

@@ -132,7 +132,7 @@ def _load_records(warehouse: Warehouse, inputs: BuildInputs, strict: bool) -> li
         set_aside = [Replace(schemas.UNREADABLE_ARCHIVES, unreadable)]
     delivery = records.sift_delivery(staged, strict)
     return [
-        *records.fact_tables(warehouse, delivery.records, repair=True),
+        *records.fact_tables(warehouse, delivery.records, inputs.archive_files, repair=True),
         delivery.quarantines,
         *set_aside,
         lambda: [Replace(schemas.SOURCE_COUNTS, audit.counts_by_source(from_files, from_archives))],

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rainledger.functions.calendar import period_of
 from rainledger.operators import audit
 from rainledger.operators.admission import admit_files
+from rainledger.operators.archives import identities
 from rainledger.operators.records import (
     RejectedLines,
     breaks_constraints,
@@ -32,6 +33,7 @@ from rainledger.schemas import (
     DAILY,
     DAY_KEY,
     HOURLY,
+    KNOWN_ARCHIVES,
     MONTH_KEY,
     RECORD_QUARANTINE,
     RELOADED_MONTHS,
@@ -89,10 +91,13 @@ def sift_delivery(staged: DataFrame, strict: bool = False) -> Delivery:
     return delivery
 
 
-def fact_tables(warehouse: Warehouse, records: DataFrame, repair: bool = False) -> list[Change | Pending]:
+def fact_tables(
+    warehouse: Warehouse, records: DataFrame, archive_files: DataFrame | None = None, repair: bool = False
+) -> list[Change | Pending]:
     """Both fact tables, from one record per station-day. Records are shuffled before they become hours.
 
     With ``repair``, the daily rows are repaired on their way in, and the evidence is stored with them.
+    From then on, only the ``archive_files`` that the records came from count as taken in.
     """
     sent = ingest_daily(records)
 
@@ -102,7 +107,10 @@ def fact_tables(warehouse: Warehouse, records: DataFrame, repair: bool = False)
 
     hourly = ingest_hourly(records.repartitionByRange(HOURLY.partition, *DAY_KEY))
     daily = [repaired] if repair else [Replace(DAILY, sent), *warehouse.emptied(SENT_FLAGS)]
-    return [Replace(HOURLY, hourly, ranged=True), *daily, *warehouse.emptied(APPENDED_MONTHS)]
+    known = warehouse.emptied(KNOWN_ARCHIVES)
+    if archive_files is not None:
+        known = [Replace(KNOWN_ARCHIVES, identities(archive_files))]
+    return [Replace(HOURLY, hourly, ranged=True), *daily, *known, *warehouse.emptied(APPENDED_MONTHS)]
 
 
 @scratch_scope()

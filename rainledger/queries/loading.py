@@ -141,6 +141,13 @@ def reconcile_archive_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read(ARCHIVE_RECONCILIATION)
 
 
+def backfill_late_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Summarise the stored facts, add the days that only the archives have, and account for every file."""
+    warehouse = new_warehouse(spark, sf_dir, HOURLY, DAILY)
+    summaries.rebuild_summaries(warehouse)
+    return archive_jobs.backfill_archives(warehouse, read_table(spark, sf_dir, ARCHIVE_FILES))
+
+
 def export_record_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the repaired facts as yearly and monthly record files, and list their lines."""
     return export.export_record_files(new_warehouse(spark, sf_dir, HOURLY, DAILY))

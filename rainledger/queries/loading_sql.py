@@ -227,6 +227,19 @@ YEARS_FROM_ARCHIVES_AND_FILES = statement(
     "SELECT * REPLACE (day_rows = archive_days + file_days AND hour_rows = source_hours AS balanced) FROM years",
 )
 
+# Needs the table archive_lines (line_id, archive_id, line), with line_id in the order of archive, member and line.
+BACKFILLED_LINES_BY_ARCHIVE = statement(
+    "lines AS (FROM archive_lines)",
+    SETTLED,
+    "added AS (FROM accepted ANTI JOIN daily_raw USING (station, read_date)"
+    " ANTI JOIN hourly_raw USING (station, read_date))",
+    """
+    SELECT l.archive_id, count(*) AS lines, count(*) - count(s.n) AS lines_set_aside,
+        count(s.n) - count(a.n) AS days_present, count(a.n) AS days_added,
+        coalesce(sum(a.n - 1), 0)::BIGINT AS hours_added
+    FROM lines l LEFT JOIN accepted s USING (line_id) LEFT JOIN added a USING (line_id) GROUP BY 1""",
+)
+
 RELOAD_STATION_MONTHS = statement(
     LOADED,
     "before AS (SELECT station, period FROM hourly_raw UNION SELECT station, period FROM daily_raw)",

@@ -193,6 +193,14 @@ ARCHIVE_QUARANTINE = Table(
     "archive_quarantine",
     "archive_id bigint, file_name string, member string, line_no int, reason string, line string",
 )
+KNOWN_ARCHIVES = Table(
+    "known_archives", "archive_id bigint, folder string, file_name string, length bigint, modified_ns bigint"
+)
+BACKFILL_LOG = Table(
+    "backfill_log",
+    "attempt bigint, archive_id bigint, folder string, file_name string, status string, lines bigint,"
+    " lines_set_aside bigint, days_present bigint, days_added bigint, hours_added bigint",
+)
 YEAR_LINES = Table("year_lines", "line string, year int", partition="year", format="text")
 RECORD_FILES = Table(
     "record_files",
