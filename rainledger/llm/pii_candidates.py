@@ -18,7 +18,10 @@ from rainledger.llm.columns import find_all, let, running
 CONTEXT_CHARS = 32
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "ssn", "iban", "secret")
+KINDS = (*BASE_KINDS, "ssn", "iban", "secret", "name", "address", "birthdate")
+
+# Forms of address that stand before a person's name.
+TITLES = "Mr Mrs Ms Dr Prof Herr Herrn Frau Monsieur Madame Mme Señor Señora Sr Sra"
 
 # Words that announce each kind of personal data, in English, German, French and Spanish.
 CUES = {
@@ -29,12 +32,16 @@ CUES = {
     "ssn": "ssn social security taxpayer",
     "iban": "iban account bank transfer konto compte cuenta",
     "secret": "token key apikey secret password bearer auth passwort contraseña",
+    "name": f"{TITLES} my his her first last full patient customer applicant guest contact employee student owner",
+    "address": "address lives living home resides deliver anschrift wohnt adresse habite dirección vive",
+    "birthdate": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida nacimiento",
 }
 
-# Words that announce numbers and codes of other sorts.
+# Words that announce numbers, codes and names of other sorts.
 COUNTER_CUES = """
     order invoice tracking serial part item sku isbn reference ticket version release build commit checksum
     hash sha md5 total price date timestamp bestellung rechnung commande facture pedido factura
+    product file company brand project
 """
 
 
@@ -95,6 +102,28 @@ class Generator(NamedTuple):
 _LOCAL = "[A-Za-z0-9._%+-]"
 _SPELLED_AT = r"[\[({](?:at|AT)[\])}]"
 _SPELLED_DOT = r"(?:\.| ?[\[({](?:dot|DOT)[\])}] ?)"
+_DIALLED = r"\+[0-9](?:[ ().-]{0,2}[0-9]){9,14}"
+_NUMBER_END = "(?![0-9]|[.:/-][0-9])"
+_FOUR_DIGITS = "[0-9](?<![0-9]{2})[0-9]{3}"
+_PROPER = r"\p{Lu}\p{Ll}{1,24}+"
+_INTRODUCTION = rf"(?:{'|'.join(TITLES.split())})\.?|[Nn]ame(?::| is)|[Nn]om ?:|[Nn]ombre:"
+_NAME = rf"\p{{Lu}}(?=\p{{Ll}})(?<=(?<!\p{{L}})(?:{_INTRODUCTION}) .)\p{{Ll}}{{1,24}}+(?:[ -]{_PROPER}){{0,2}}+"
+_NO_TITLE = rf"(?<!(?<!\p{{L}})(?:{'|'.join(TITLES.split())}))"
+_YEAR = "(?:19|20)[0-9]{2}"
+
+# How a street and house number are written in English, French, German and Spanish.
+_ADDRESSES = (
+    rf"[0-9]{{1,5}}+ (?:{_PROPER} ){{1,3}}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Drive|Boulevard|Blvd)",
+    rf"[0-9]{{1,4}}+,? (?:rue|avenue|boulevard|chemin) (?:de la |des? |du )?{_PROPER}(?:[ -]{_PROPER})?+",
+    r"\p{Lu}\p{Ll}{1,24}(?:straße|strasse|str\.|weg|gasse|platz|allee| Straße) [0-9]{1,4}+[a-z]?",
+    rf"(?:[Cc]alle|[Aa]venida|[Pp]laza) (?:de la |del? )?{_PROPER}(?: {_PROPER})?+,? [0-9]{{1,4}}+",
+)
+_DATES = (
+    f"{_YEAR}-[01][0-9]-[0-3][0-9]",
+    f"[0-3]?[0-9][./][0-3]?[0-9][./]{_YEAR}",
+    rf"[0-3]?[0-9]\.? (?:de )?\p{{L}}{{3,10}}+ (?:de )?{_YEAR}",
+    f"{_PROPER} [0-3]?[0-9], {_YEAR}",
+)
 
 # A match of one of these that passes its check is personal data, whatever the model thinks of it.
 BASE_GENERATORS = (
@@ -107,11 +136,20 @@ GENERATORS = (
     *BASE_GENERATORS,
     Generator("email", _SPELLED_AT, rf"(?<!{_LOCAL}){_LOCAL}++ ?{_SPELLED_AT} ?[\w-]++(?:{_SPELLED_DOT}[\w-]++)++"),
     Generator("ip", ":", r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!\w)", _is_ipv6),
-    Generator("card", "[0-9]", "[0-9](?<![0-9]{2})[0-9]{3}(?:[ .-]?[0-9]{4}){3}(?![0-9])", _is_card),
+    Generator("card", "[0-9]", _FOUR_DIGITS + "(?:[ .-]?[0-9]{4}){3}(?![0-9])", _is_card),
     Generator("phone", "[0-9]", r"[(0-9](?<![0-9].)[0-9]{1,11}+\)?(?:[ ./-][0-9]{2,8}+){0,4}+(?![0-9])", _is_phone),
     Generator("ssn", "[0-9]", "[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])", _is_ssn),
     Generator("iban", "[0-9]", "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{0,2}[0-9])?", _is_iban),
     Generator("secret", "[0-9]", r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+={0,2}"),
+    Generator("name", _NAME, _NAME + _NO_TITLE),
+    Generator("address", "[0-9]", rf"(?<![\p{{L}}0-9])(?:{'|'.join(_ADDRESSES)})(?![\p{{L}}0-9])"),
+    Generator("birthdate", "[0-9]", rf"(?<![\p{{L}}0-9])(?:{'|'.join(_DATES)})(?![0-9])"),
+    # In a list or a table row, the patterns above run on into the next number. These end or start within such a run.
+    Generator("phone", "[0-9]", f"{_DIALLED}{_NUMBER_END}"),
+    Generator("phone", "[0-9]", f"{_DIALLED}?{_NUMBER_END}"),
+    Generator("phone", "[0-9]", r"(?:\([0-9]{3}\) ?|(?<![0-9])[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}" + _NUMBER_END),
+    Generator("card", "[0-9]", _FOUR_DIGITS + "(?:[ .-][0-9]{4}){3}(?![0-9]|[ .-][0-9]{4})", _is_card),
+    Generator("card", "[0-9]", "3(?<![0-9]3)[0-9]{3}[ -]?[0-9]{6}[ -]?[0-9]{4,5}(?![0-9])", _is_card),
 )
 
 
@@ -187,6 +225,7 @@ def features(span: Column) -> Column:
     of_context = [
         own_cue,
         announced_by(COUNTER_CUES),
+        span.before.rlike(r"\p{L} name(?::| is) \z"),
         span.before.rlike(r"""[=:] ?["']?\z"""),
         span.before.rlike(r"(?:[\w+/#$€£]|\w[.,-]|[0-9)] )\z"),
         span.after.rlike(r"^(?:[\w%]|[.,:/-]\w)"),

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from rainledger.llm.columns import constant_rows
-from rainledger.llm.pii_candidates import COUNTER_CUES, CUES
+from rainledger.llm.pii_candidates import COUNTER_CUES, CUES, TITLES
 
 EXAMPLE_COLUMNS = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -41,6 +41,24 @@ FORMATS = {
         "&" * 39 + "#", "&" * 31 + "#", "#" + "*" * 23, "??_????_#" + "*" * 23, "^^^^#^^^#^^#^^^^#^^^",
         "#" + "*" * 42 + "=",
     ],
+    "address": [
+        "!# ^????? Street", "!### ^???? ^??? Ave", "! ^?? Road", "^?????straße !#", "^???weg !?", "!# rue de la ^????",
+        "!, avenue ^????? ^???", "Calle ^????, !", "avenida de ^?????? !##",
+    ],
+}
+
+# Kinds that only their context makes personal: their formats, openings that do so, and harmless openings.
+BY_CONTEXT = {
+    "name": (
+        ["^??", "^??????", "^??? ^?????", "^????? ^???-^????", "^???? ^?? ^???????"],
+        [*TITLES.split(), "Mr.", "Dr.", "Sra.", "my name is", "Name:", "Patient name:", "Nom :", "Nombre:"],
+        ["Product name:", "file name:", "the company name is", "^???? name:", "the ????? name is"],
+    ),
+    "birthdate": (
+        ["19##-0!-1#", "1#.0!.19##", "0!/2#/20##", "! ^???? 19##", "^?????? 1#, 19##", "2# de ????? de 20##"],
+        ["born", "was born on", "Date of birth:", "DOB", "geboren am", "née le", "fecha de nacimiento:"],
+        ["on", "since", "Date:", "due", "am", "le", "el", "order date:", "published:"],
+    ),
 }
 
 # Harmless numbers and codes that look much the same.
@@ -51,31 +69,59 @@ LOOKALIKES = [
     "&" * 32, "&" * 40, "&" * 64, "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "????/?????/20##/????", "??????_?????_???_#",
 ]
 
+# What may stand right after a value: its kind, if it is personal, and its format.
+_NEIGHBOURS = [
+    ("ip", "1##.1##.!#.1##"), ("card", "4" + "#" * 15), ("card", "5### #### #### ####"), ("phone", "!##-###-####"),
+    ("phone", "+!# ## #### ####"), (None, "#" * 16), (None, "20##-0!-1#"), (None, "1#:!#"), (None, "!#####"),
+]
+
 # Words that say nothing about what follows them.
 _FILLERS = "the a of and to in is was for with see here then our der und mit le de et pour el la con por".split()
 _LINKS = [" ", " ", ": ", " is ", " = ", "=", ' = "', '": "', " no. ", " number "]
 _ENDINGS = [" ", " ", ". ", ", ", "\n", "! ", "; ", " 12/29 "]
 
 
-def synthetic_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+def synthetic_examples(spark: SparkSession, count: int = 8000, seed: int = 0) -> DataFrame:
     """Sentences (``text``) and their true ``spans``. Half hold personal data, and half a look-alike."""
     return constant_rows(spark, example_rows(count, seed), EXAMPLE_COLUMNS)
 
 
 def example_rows(count: int, seed: int) -> Iterator[tuple[str, list[dict]]]:
-    """A value comes after a fitting word, after none, or now and then after a misleading one."""
+    """One value to a sentence, and now and then a second one right after it, as in the row of a table."""
     draw = random.Random(seed)
     for _ in range(count):
-        kind = draw.choice(list(FORMATS)) if draw.random() < 0.5 else None
-        value = "".join(draw.choice(_SIGNS.get(sign, sign)) for sign in draw.choice(FORMATS.get(kind, LOOKALIKES)))
-        value = _with_check_digits(kind, value)
-        fitting, misleading = (CUES[kind], COUNTER_CUES) if kind else (COUNTER_CUES, " ".join(CUES.values()))
-        before = "".join(f"{word} " for word in draw.choices(_FILLERS, k=draw.randrange(5)))
-        if cues := draw.choices([fitting, "", misleading], [70, 28, 2] if kind else [40, 56, 4])[0]:
-            before += draw.choice([str.lower, str.title, str.upper])(draw.choice(cues.split())) + draw.choice(_LINKS)
-        after = '"' * before.endswith('"') + draw.choice(_ENDINGS) + " ".join(draw.choices(_FILLERS, k=2))
-        spans = [{"kind": kind, "start": len(before), "end": len(before + value)}] if kind else []
-        yield before + value + after, spans
+        opening, kind, value = _introduced(draw) if draw.random() < 0.2 else _announced(draw)
+        parts = [("".join(f"{word} " for word in draw.choices(_FILLERS, k=draw.randrange(5))) + opening, kind, value)]
+        if not opening.endswith('"') and draw.random() < 0.15:
+            kind, layout = draw.choice(_NEIGHBOURS)
+            parts.append((" ", kind, _value(draw, kind, layout)))
+        text, spans = "", []
+        for before, kind, value in parts:
+            text += before + value
+            spans += [{"kind": kind, "start": len(text) - len(value), "end": len(text)}] if kind else []
+        yield text + '"' * opening.endswith('"') + draw.choice(_ENDINGS) + " ".join(draw.choices(_FILLERS, k=2)), spans
+
+
+def _announced(draw: random.Random) -> tuple[str, str | None, str]:
+    """An opening, a kind and a value. It comes after a fitting word, after none, or after a misleading one."""
+    kind = draw.choice(list(FORMATS)) if draw.random() < 0.5 else None
+    any_cue = " ".join(CUES[each] for each in FORMATS)
+    fitting, misleading = (CUES[kind], COUNTER_CUES) if kind else (COUNTER_CUES, any_cue)
+    opening = ""
+    if cues := draw.choices([fitting, "", misleading], [70, 28, 2] if kind else [40, 56, 4])[0]:
+        opening = draw.choice([str.lower, str.title, str.upper])(draw.choice(cues.split())) + draw.choice(_LINKS)
+    return opening, kind, _value(draw, kind, draw.choice(FORMATS.get(kind, LOOKALIKES)))
+
+
+def _introduced(draw: random.Random) -> tuple[str, str | None, str]:
+    kind, is_personal = draw.choice(list(BY_CONTEXT)), draw.random() < 0.5
+    layouts, personal, harmless = BY_CONTEXT[kind]
+    opening = _value(draw, None, draw.choice(personal if is_personal else harmless))
+    return f"{opening} ", kind if is_personal else None, _value(draw, kind, draw.choice(layouts))
+
+
+def _value(draw: random.Random, kind: str | None, layout: str) -> str:
+    return _with_check_digits(kind, "".join(draw.choice(_SIGNS.get(sign, sign)) for sign in layout))
 
 
 def _with_check_digits(kind: str | None, value: str) -> str:

@@ -56,7 +56,7 @@ def test_base_spans_equal_the_plain_patterns(spark, model):
 
 def test_long_runs_and_many_spans_are_read_whole(spark, model):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 100_000, "x@y" + ".z" * 100_000, "+1" + "(" * 300_000]
-    runs.append(prose(1, 100_000))
+    runs += [prose(1, 100_000), "1 Mr " + "Ab " * 100_000, "1 A" + "b" * 300_000]
     texts = [*(f"{run}; me@example.org" for run in runs), "é me@example.org" * 20_000]
     found = spans_in(spark, model, texts)
     assert [spans[-1][:3] for spans in found] == [("email", len(text) - 14, len(text)) for text in texts]
@@ -94,6 +94,19 @@ def test_context_decides_between_equal_values(spark, model):
     assert sorted_rows(redacted) == sorted_rows(documents(spark, expected))
 
 
+def test_values_that_stand_side_by_side_are_each_found(spark, model):
+    cases = {
+        "Des +1 (826) 555-0181 192.0.2.204 du": "Des <PHONE> <IP> du",
+        "then +44 20 7946 0958 4111111111111111 and": "then <PHONE> <CARD> and",
+        "call 415-555-0132 415-555-0133 today": "call <PHONE> <PHONE> today",
+        "seen +49 30 5550 1234 2021-03-04 at noon": "seen <PHONE> 2021-03-04 at noon",
+        "paid 2024 5555 5555 5555 4444 in full": "paid 2024 <CARD> in full",
+        "Amex 3782 822463 10005 12/29": "Amex <CARD> 12/29",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(cases)), model).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == list(cases.values())
+
+
 def test_an_empty_table_gives_no_rows_and_nothing_leaves_the_scan(spark, model, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "empty"))
     found = find_personal_data(spark.read.parquet(str(tmp_path / "empty")), model)

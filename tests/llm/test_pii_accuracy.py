@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from rainledger.llm.pii import find_personal_data, fit_span_model
 from rainledger.llm.pii_examples import synthetic_examples
 from tests.llm.corpus import documents
@@ -56,6 +58,34 @@ md5sum=d41d8cd98f00b204e9800998ecf8427e
 The function parse_header_v2_with_options returns a list.
 """.strip().splitlines()
 
+ABOUT_PEOPLE = """
+The minutes were taken by Mrs. «name|Okafor» and approved without changes.
+Hello, my name is «name|Jane Roe» and I would like to cancel.
+We were seen by Dr «name|Anna Lindqvist» on the second floor.
+Sehr geehrte Frau «name|Müller-Weiß», vielen Dank für Ihren Brief.
+Ein Vortrag von Prof. Dr. «name|Erika Mustermann» im Hörsaal.
+Veuillez contacter Mme «name|Dupont» avant lundi.
+Nombre: «name|Juan Pérez García»
+She moved to «address|221 Maple Street» last spring.
+Send the keys to «address|4807 North Hill Rd», second door.
+Er wohnt in der «address|Musterstraße 12a» in Köln.
+Elle habite au «address|18 rue des Lilas» depuis mai.
+Vive en la «address|calle Mayor, 7» con su hermana.
+He was born on «birthdate|March 4, 1971» in a small town.
+Date of birth: «birthdate|1984-11-23»
+Sie wurde geboren am «birthdate|3. Oktober 1962» in Ulm.
+DOB «birthdate|07/19/1990», no known allergies.
+The report was published on March 4, 2011 and revised later.
+Die Frist endet am 31.12.2020 um Mitternacht.
+Last updated 2019-06-30 by the build server.
+Product name: Rain Gauge Deluxe
+The band's name is Quiet Weather.
+Host name: Gandalf
+They walked down Maple Street to the river.
+The request took 40 ms. Then it failed.
+All 500 Wall Street firms took part.
+""".strip().splitlines()
+
 MARKED = re.compile(r"«(\w+)\|(.*?)»")
 
 
@@ -63,15 +93,21 @@ def unmarked(sentence: str) -> str:
     return MARKED.sub(r"\2", sentence)
 
 
-def test_the_default_model_carries_over_to_other_writing(spark):
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit_span_model(synthetic_examples(spark))
+
+
+@pytest.mark.parametrize("sentences", [SENTENCES, ABOUT_PEOPLE], ids=["codes", "people"])
+def test_the_default_model_carries_over_to_other_writing(spark, model, sentences):
     true = {
         (number, mark[1], start, start + len(mark[2]))
-        for number, sentence in enumerate(SENTENCES)
+        for number, sentence in enumerate(sentences)
         for mark in MARKED.finditer(sentence)
         for start in [len(unmarked(sentence[: mark.start()]))]
     }
-    docs = documents(spark, enumerate(map(unmarked, SENTENCES)))
-    rows = find_personal_data(docs, fit_span_model(synthetic_examples(spark))).collect()
+    docs = documents(spark, enumerate(map(unmarked, sentences)))
+    rows = find_personal_data(docs, model).collect()
     found = {(row.doc_id, span.kind, span.start, span.end) for row in rows for span in row.spans if not span.base}
-    errors = [(kind, SENTENCES[number]) for number, kind, *_ in sorted(true ^ found)]
+    errors = [(kind, sentences[number]) for number, kind, *_ in sorted(true ^ found)]
     assert len(true & found) >= 0.85 * max(len(true), len(found)), errors
