@@ -2,13 +2,16 @@
 
 1. Each task sorts the n-grams of a shard of text, and builds count transducers from them.
 2. The transducers are shuffled by prefix range and united, which adds up their weights. Ranges cut
-   the sorted order at any depth, so the phrases behind a very common word go to many tasks.
+   the sorted order at any depth, so the phrases behind a very common word go to many tasks. Where
+   ranges are many, they are reached in steps, so that no shard is ever cut into crumbs.
 3. Composing a frequent phrase with the transducer gives the counts of all its first parts. Doing the
    same backwards gives those of all its last parts. No part is ever a join key, so none can be hot.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,9 @@ PHRASES_PER_RANGE = 2**16
 SAMPLES_PER_RANGE = 256
 MAX_RANGES = 2**20
 
+# A step cuts a transducer into at most this many. Each piece has a fixed cost, however little it holds.
+FAN_OUT = 2**10
+
 
 def count_phrases(
     docs: DataFrame, min_count: int = 100, max_words: int = 5, text_col: str = "text", lang_col: str = "lang"
@@ -47,8 +53,7 @@ def count_phrases(
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), text_or_empty(text_col).alias("text"))
     ranges = _ranges(_sampled_phrases(texts, max_words), max_words + 1)
-    shards = run_kernel(texts, ngrams.count_shards, "range int, transducer binary", ranges=ranges)
-    gathered = shards.repartitionById(len(ranges), "range").sortWithinPartitions("range")
+    gathered = _transducers_by_range(texts, ranges)
     columns = "count bigint, path array<binary>"
     return (
         run_kernel(gathered, ngrams.unite_ranges, columns, ranges=ranges, min_count=min_count)
@@ -115,6 +120,21 @@ def top_collocations(
     return best.selectExpr("lang", "ahead + 1 AS rank", *scored.columns[1:])
 
 
+def _transducers_by_range(texts: DataFrame, ranges: ngrams.PrefixRanges) -> DataFrame:
+    """Bring each range's transducers to its task, through ever narrower bundles of ranges.
+
+    A bundle is dealt out to the tasks of all its ranges, so a task gets as much in every step.
+    """
+    steps = max(math.ceil(math.log(len(ranges), FAN_OUT)), 1)
+    rows, cuts = texts, math.ceil(len(ranges) ** (1 / steps))
+    for span in (cuts**steps_left for steps_left in reversed(range(steps))):
+        kernel = ngrams.count_shards if rows is texts else ngrams.narrow_bundles
+        task = F.expr(f"int(range + pmod(xxhash64(transducer), least({span}, {len(ranges)} - range)))")
+        pieces = run_kernel(rows, kernel, "range int, transducer binary", ranges=ranges, span=span)
+        rows = pieces.repartitionById(len(ranges), task).sortWithinPartitions("range")
+    return rows
+
+
 def _sampled_phrases(texts: DataFrame, max_words: int) -> DataFrame:
     """The phrases at evenly spaced bytes of the texts. They only balance the ranges, and change no count."""
     stride = max(TEXT_BYTES_PER_RANGE // SAMPLES_PER_RANGE, 1)

@@ -13,7 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from rainledger.llm.kernels.batches import batches_of, in_slices, rows_of, split_words, text_bytes
-from rainledger.llm.kernels.transducers import Paths, accepted, build, compose, pack, sort_keys, union, unpack
+from rainledger.llm.kernels.transducers import (
+    MAX_PACKED_WEIGHT,
+    Paths,
+    Transducer,
+    accepted,
+    build,
+    compose,
+    counted_paths,
+    pack,
+    sort_keys,
+    union,
+    unpack,
+)
 
 # No phrase runs across these characters.
 BREAKS = ".,;:!?\n\x0b\x0c\r"
@@ -37,15 +49,16 @@ class PrefixRanges:
         return len(self.bounds) + 1
 
     @cached_property
-    def _paths(self) -> Paths:
-        return Paths.of(self.bounds, self.width)
+    def _words_and_keys(self) -> tuple[np.ndarray, np.ndarray]:
+        paths = Paths.of(self.bounds, self.width)
+        return np.asarray(paths.symbols), sort_keys(2 * paths.rows)
 
     def locate(self, paths: Paths) -> np.ndarray:
         """The range of each path. Words are compared by their place among the bounds' words."""
-        known, words = (np.asarray(each.symbols) for each in (self._paths, paths))
+        (known, bound_keys), words = self._words_and_keys, np.asarray(paths.symbols)
         places = np.append(0, np.searchsorted(known, words, "left") + np.searchsorted(known, words, "right") + 1)
         keys = sort_keys(places.astype(np.uint32)[paths.rows])
-        return np.searchsorted(sort_keys(2 * self._paths.rows), keys, "right")
+        return np.searchsorted(bound_keys, keys, "right")
 
     def edges(self, number: int) -> list[tuple[bytes, ...]]:
         """A range's bounds. Only their prefixes begin paths of other ranges too."""
@@ -70,22 +83,45 @@ def _longest_phrases(shard: pa.RecordBatch, width: int) -> Paths:
     return Paths.spell(pa.concat_arrays([words, shard["lang"].cast(pa.large_binary())]), places)
 
 
+def _by_bundle(
+    paths: Paths, ranges: PrefixRanges, span: int, times: np.ndarray | None = None
+) -> Iterator[tuple[int, bytes]]:
+    """A packed transducer for each bundle of ``span`` ranges that has sorted paths, under its first range."""
+    if len(paths.rows):
+        located = ranges.locate(paths) // span * span
+        restarts = np.flatnonzero(np.diff(located, prepend=-1))
+        built, creators = build(paths, restarts, times)
+        cuts = [*np.searchsorted(creators, restarts).tolist(), len(creators)]
+        yield from zip(located[restarts].tolist(), pack(built, cuts))
+
+
 def count_shards(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, ranges: PrefixRanges
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, ranges: PrefixRanges, span: int
+) -> Iterator[pa.RecordBatch]:
+    """Turn each shard of (lang, text) rows into one packed transducer for each bundle of ``span`` ranges."""
+    shards = (_longest_phrases(shard, ranges.width).sorted() for shard in in_slices(batches, "text"))
+    return batches_of((piece for paths in shards for piece in _by_bundle(paths, ranges, span)), schema)
+
+
+def narrow_bundles(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, ranges: PrefixRanges, span: int
 ) -> Iterator[pa.RecordBatch]:
-    """Turn each shard of (lang, text) rows into one packed transducer for each range that it has phrases in."""
-
-    def transducers() -> Iterator[tuple[int, bytes]]:
-        for shard in in_slices(batches, "text"):
-            paths = _longest_phrases(shard, ranges.width).sorted()
-            if len(paths.rows):
-                located = ranges.locate(paths)
-                restarts = np.flatnonzero(np.diff(located, prepend=-1))
-                built, creators = build(paths, restarts)
-                cuts = [*np.searchsorted(creators, restarts).tolist(), len(creators)]
-                yield from zip(located[restarts].tolist(), pack(built, cuts))
-
-    return batches_of(transducers(), schema)
+    """Unite the transducers of each bundle, as many at a time as fit, and cut them into bundles of ``span`` ranges."""
+
+    def groups() -> Iterator[list[Transducer]]:
+        for _, rows in groupby(rows_of(batches), itemgetter(0)):
+            held, states, weight = [], 0, 0
+            for part in (unpack(packed) for _, packed in rows):
+                heaviest = int(part.weight.max())
+                if states >= STATES_AT_ONCE or weight + heaviest > MAX_PACKED_WEIGHT:
+                    yield held
+                    held, states, weight = [], 0, 0
+                held.append(part)
+                states, weight = states + len(part.depth), weight + heaviest
+            yield held
+
+    united = (counted_paths(union(parts), ranges.width) for parts in groups())
+    return batches_of((piece for paths, times in united for piece in _by_bundle(paths, ranges, span, times)), schema)
 
 
 def unite_ranges(

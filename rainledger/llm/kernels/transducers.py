@@ -16,6 +16,8 @@ import zstandard
 
 START = -1
 
+MAX_PACKED_WEIGHT = 2**32 - 1
+
 
 class Paths(NamedTuple):
     """Word sequences as ``rows`` of numbers. Number n is ``symbols[n - 1]``, and 0 pads a short row.
@@ -70,12 +72,14 @@ def _in_order_of_creation(depth: np.ndarray, word: pa.Array, weight: np.ndarray)
     return Transducer(depth, source, word, weight)
 
 
-def build(paths: Paths, restarts: Sequence[int] = (0,)) -> tuple[Transducer, np.ndarray]:
+def build(
+    paths: Paths, restarts: Sequence[int] = (0,), times: np.ndarray | None = None
+) -> tuple[Transducer, np.ndarray]:
     """The transducer that counts sorted paths, and for each state the row that created it.
 
     A path follows the states of the one before it as far as they agree, and adds states for its other
     words. Those it leaves behind are finished, since no later path can reach them. A row listed in
-    ``restarts`` begins a transducer of its own.
+    ``restarts`` begins a transducer of its own. Each row counts once, or as many ``times`` as given.
     """
     rows = paths.rows
     departs = np.ones(rows.shape, bool)
@@ -84,7 +88,8 @@ def build(paths: Paths, restarts: Sequence[int] = (0,)) -> tuple[Transducer, np.
     followers = np.zeros(rows.shape, np.uint32)
     for level in range(rows.shape[1]):
         firsts = np.flatnonzero(departs[:, level])
-        followers[firsts, level] = np.diff(firsts, append=len(rows))
+        counts = np.diff(firsts, append=len(rows)) if times is None else np.add.reduceat(times, firsts)
+        followers[firsts, level] = counts
     new = departs & (rows > 0)
     row, level = np.nonzero(new)
     return _in_order_of_creation(level.astype(np.uint8) + 1, paths.symbols.take(rows[new] - 1), followers[new]), row
@@ -148,6 +153,22 @@ def union(parts: Sequence[Transducer], min_weight: int = 0, spared: Sequence[Seq
     return Transducer(np.concatenate(depths), np.concatenate(sources), pa.concat_arrays(words), np.concatenate(weights))
 
 
+def counted_paths(counts: Transducer, width: int) -> tuple[Paths, np.ndarray]:
+    """The distinct paths in sorted order and how many times each was counted, from which :func:`build` starts."""
+    onward = np.zeros(len(counts.weight) + 1, np.int64)
+    np.add.at(onward, counts.source, counts.weight)
+    ending = counts.weight - onward[:-1]
+    ends = np.flatnonzero(ending)
+    places, states = np.full((len(ends), width), -1), ends.copy()
+    for level in reversed(range(width)):
+        here = counts.depth[states] == level + 1
+        places[here, level] = states[here]
+        states[here] = counts.source[states[here]]
+    paths = Paths.spell(counts.word, places)
+    order = np.argsort(sort_keys(paths.rows))
+    return paths._replace(rows=paths.rows[order]), ending[ends[order]]
+
+
 def compose(paths: Paths, counts: Transducer) -> np.ndarray:
     """Run all paths through the transducer in step: the state after each word, or -1 where there is none."""
     symbols = len(paths.symbols) + 1

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from rainledger.llm import collocations
 from rainledger.llm.collocations import count_phrases, score_phrases, top_collocations
 from rainledger.llm.kernels import ngrams
-from rainledger.llm.kernels.transducers import Paths, accepted, build, compose, pack, union, unpack
+from rainledger.llm.kernels.transducers import Paths, accepted, build, compose, counted_paths, pack, union, unpack
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sorted_rows, table
 
 PATH = st.lists(st.sampled_from([b"", b"a", b"a\x00", b"ab", b"\xc3\xa9"]), min_size=1, max_size=4).map(tuple)
@@ -66,6 +68,20 @@ def test_a_union_sums_the_weights_of_its_shards(shards, min_weight, spared):
     assert sorted(found) == sorted((path, n) for path, n in totals if n >= min_weight or path in prefixes(spared))
 
 
+@given(st.lists(PATHS, min_size=1, max_size=4))
+def test_a_union_can_be_built_again_from_its_counted_paths(shards):
+    paths, times = counted_paths(union(list(map(transducer_of, shards))), 4)
+    rebuilt, _ = build(paths, times=times)
+    assert [(path, weight) for weight, path in accepted(rebuilt)] == sorted(prefixes(sum(shards, [])).items())
+
+
+def test_narrowing_a_bundle_keeps_counts_beyond_32_bits():
+    heavy, _ = build(Paths.of([(b"en", b"a")], 2), times=np.array([2**31]))
+    batch = pa.record_batch({"range": [0] * 5, "transducer": [*pack(heavy, [0, 2])] * 5})
+    (narrowed,) = ngrams.narrow_bundles([batch], batch.schema, ngrams.PrefixRanges([], 2), span=1)
+    assert union(list(map(unpack, narrowed["transducer"].to_pylist()))).weight.tolist() == [5 * 2**31] * 2
+
+
 @given(PATHS, PATHS)
 def test_composition_gives_the_count_of_every_prefix(known, asked):
     counts, expected = transducer_of(known), prefixes(known)
@@ -107,6 +123,15 @@ def test_every_phrase_is_counted_exactly(spark, rows):
     assert {(lang, tuple(words)): count for lang, words, count in found} == counted(rows, 3)
 
 
+def test_counts_stay_exact_when_the_ranges_are_reached_in_several_steps(spark, rows, monkeypatch):
+    monkeypatch.setattr(collocations, "FAN_OUT", 2)
+    monkeypatch.setattr(collocations, "TEXT_BYTES_PER_RANGE", 5000)
+    found = count_phrases(documents(spark, [(*row, "web") for row in rows]).repartition(3), min_count=2)
+    assert plan_of(found).count("MapInArrow") >= 4
+    expected = {phrase: count for phrase, count in counted(rows, 5).items() if count >= 2}
+    assert {(lang, tuple(words)): count for lang, words, count in found.collect()} == expected
+
+
 def test_phrases_behind_one_common_pair_go_to_many_ranges(spark, monkeypatch):
     monkeypatch.setattr(collocations, "TEXT_BYTES_PER_RANGE", 10_000)
     texts = [" ".join(f"of the {word}" for word in re.findall(r"\w+", prose(n, 100))) for n in range(200)]
