@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from rainledger.functions.flags import UNKNOWN_AMOUNT
 from rainledger.functions.text import is_blank
 from rainledger.operators.records import in_record_file
+from rainledger.operators.sifting import possible_matches
+from rainledger.operators.skew import never_broadcast
 from rainledger.schemas import DAY_KEY, Table
 
 # The years that the archive spans.
@@ -199,8 +201,8 @@ def key_violations(
         groups = groups.withColumn("already_stored", F.lit(False))
     else:
         # Narrowing the stored side first lets a small batch be checked without shuffling it.
-        taken = stored.select(*keys).join(groups, list(keys), "left_semi").distinct()
-        groups = groups.join(taken.withColumn("already_stored", F.lit(True)), list(keys), "left")
+        taken = possible_matches(stored.select(*keys), rows, keys).distinct()
+        groups = groups.join(never_broadcast(taken.withColumn("already_stored", F.lit(True))), list(keys), "left")
         groups = groups.fillna(False, "already_stored")
     return groups.where("row_count > 1 OR null_rows > 0 OR already_stored")
 
