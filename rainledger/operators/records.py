@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import READ_HOURS, day_ordinal, period_of
 from rainledger.functions.text import compact_date, is_blank
-from rainledger.operators.skew import broadcast_if_small, per_salt, salted, salts_in_use
+from rainledger.operators.skew import broadcast_if_small, never_broadcast, per_salt, salted, salts_in_use
 from rainledger.schemas import DAILY, DAY_KEY, HOURLY
 from rainledger.scratch import materialize
 
@@ -248,7 +248,7 @@ def losing_positions(staged: DataFrame, days: DataFrame) -> DataFrame:
     contested = days.where("lines > 1").select(*DAY_KEY, "agree", "first_line", "salts")
     return (
         salted(staged.where("fault IS NULL"), position)
-        .join(per_salt(contested), [*DAY_KEY, "salt"])
+        .join(never_broadcast(per_salt(contested)), [*DAY_KEY, "salt"])
         .where(f"NOT agree OR {position} > first_line")
         .selectExpr(f"{position} AS position", "if(agree, 'repeat', 'conflict') AS reason")
     )

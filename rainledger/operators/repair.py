@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions import flags
+from rainledger.operators.sifting import sifted_join
+from rainledger.operators.skew import never_broadcast
 from rainledger.schemas import DAILY_ERROR_DAYS, DAY_KEY, HOURLY_ERROR_DAYS, MARKER_DAYS
 
 _DAY = list(DAY_KEY)
@@ -81,7 +83,7 @@ def flag_mismatches(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     return (
         _evidence(hourly)
         .where(NEEDS_FLAG)
-        .join(daily.where(flags.is_error_day()), _DAY, "left_anti")
+        .join(never_broadcast(daily.where(flags.is_error_day())), _DAY, "left_anti")
         .selectExpr(*_DAY, f"explode(array_compact(array({reasons}))) AS flag")
     )
 
@@ -109,7 +111,7 @@ def days_needing_flag(hourly: DataFrame) -> DataFrame:
 def mark_repairs(hourly: DataFrame, daily: DataFrame) -> DataFrame:
     """The daily rows as stored, with ``repaired`` true where the error flag is missing."""
     needing = days_needing_flag(hourly).withColumn("repaired", F.lit(True))
-    return daily.join(needing, _DAY, "left").select(
+    return sifted_join(daily, needing, _DAY, "left").select(
         *daily.columns, (F.isnotnull("repaired") & ~flags.is_error_day()).alias("repaired")
     )
 

@@ -24,7 +24,7 @@ from rainledger.operators.records import (
     stage_lines,
     staged_records,
 )
-from rainledger.operators.skew import broadcast_if_small
+from rainledger.operators.skew import broadcast_if_small, never_broadcast
 from rainledger.plans import summaries
 from rainledger.schemas import (
     APPEND_LOG,
@@ -190,15 +190,14 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
     months = materialize(records.select(*key).distinct())
     within = in_periods_of(months)
     before = audit.fact_totals(warehouse.read(HOURLY, within), warehouse.read(DAILY, within), key)
-    origins = months.join(before, key, "left").selectExpr(
+    origins = months.join(never_broadcast(before), key, "left").selectExpr(
         *key, "if(day_rows IS NULL, 'new', 'replaced') AS origin"
     )
     hourly, daily = ingest_hourly(records), ingest_daily(records)
     if refresh:
         from_days = summaries.refreshed_tables(warehouse, months, hourly, daily)
     else:
-        forgotten = summaries.forgotten_repairs(warehouse, summaries.days_of(months))
-        from_days = [Merge(DAILY, daily, months, within), *forgotten]
+        from_days = [Merge(DAILY, daily, months, within), *summaries.forgotten_repairs(warehouse, months)]
     warehouse.commit(
         Merge(HOURLY, hourly, months, within),
         *from_days,
@@ -206,6 +205,6 @@ def reload_station_months(warehouse: Warehouse, lines: DataFrame, refresh: bool
         Replace(RELOADED_MONTHS, origins),
     )
     after = audit.fact_totals(warehouse.read(HOURLY), warehouse.read(DAILY), key)
-    return after.join(warehouse.read(RELOADED_MONTHS), key, "left").selectExpr(
+    return after.join(never_broadcast(warehouse.read(RELOADED_MONTHS)), key, "left").selectExpr(
         *key, "coalesce(origin, 'kept') AS origin", *audit.FACT_TOTALS
     )

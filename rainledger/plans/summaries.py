@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import first_day, year_of
+from rainledger.functions.calendar import year_of
 from rainledger.functions.flags import REPAIRED
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
 from rainledger.operators.selection import Range, in_ranges, select_hourly_range
+from rainledger.operators.sifting import sifted_join
+from rainledger.operators.skew import never_broadcast
 from rainledger.plans.dimensions import grown_dimensions
 from rainledger.plans.tables import append_table, replace_table
 from rainledger.schemas import (
@@ -34,11 +36,6 @@ from rainledger.sources.pruning import Dates
 from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse
 
 
-def days_of(months: DataFrame) -> DataFrame:
-    """Every station-day of the station-months."""
-    return months.select("station", F.explode(F.sequence(first_day(), F.last_day(first_day()))).alias("read_date"))
-
-
 def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     """Stored daily rows with the flags that they had before any repair."""
     if not warehouse.has(SENT_FLAGS):
@@ -48,9 +45,9 @@ def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     return restored.withColumn("flag1", F.expr("if(was_repaired, sent_flag, flag1)")).select(*daily.columns)
 
 
-def forgotten_repairs(warehouse: Warehouse, days: DataFrame) -> list[Change]:
-    """Drop the record of repairs for station-days whose daily rows are sent anew."""
-    return [Merge(SENT_FLAGS, warehouse.read(SENT_FLAGS).limit(0), days)] if warehouse.has(SENT_FLAGS) else []
+def forgotten_repairs(warehouse: Warehouse, resent: DataFrame) -> list[Change]:
+    """Drop the record of repairs for the station-days or station-months whose daily rows are sent anew."""
+    return [Merge(SENT_FLAGS, warehouse.read(SENT_FLAGS).limit(0), resent)] if warehouse.has(SENT_FLAGS) else []
 
 
 def repaired_days(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
@@ -63,7 +60,7 @@ def repaired_days(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
         HOURLY_ERROR_DAYS: repair.hourly_error_days(hours),
         MARKER_DAYS: repair.accumulation_marker_counts(hours),
         MISMATCH_DAYS: mismatches,
-        SENT_FLAGS: sent.join(mismatches, list(DAY_KEY), "left_semi").withColumnRenamed("flag1", "sent_flag"),
+        SENT_FLAGS: sifted_join(sent, mismatches, DAY_KEY, "left_semi").withColumnRenamed("flag1", "sent_flag"),
     }
 
 
@@ -175,7 +172,7 @@ def refreshed_tables(
     repaired = materialize(evidence.pop(DAILY))
     changes = [
         Merge(DAILY, repaired, months, dates.months()),
-        *(Merge(table, rows, days_of(months), dates.years()) for table, rows in evidence.items()),
+        *(Merge(table, rows, months, dates.years()) for table, rows in evidence.items()),
         *_summaries_of_hours(warehouse, months, dates, hourly),
         *_summaries_of_days(warehouse, months, dates, repaired),
     ]
@@ -244,8 +241,8 @@ def _renewed_totals(
     others = (
         warehouse.read(month_table, dates.years())
         .withColumn("year", year_of())
-        .join(years, years.columns, "left_semi")
-        .join(months, list(MONTH_KEY), "left_anti")
+        .join(never_broadcast(years), years.columns, "left_semi")
+        .join(never_broadcast(months), list(MONTH_KEY), "left_anti")
     )
     year_totals = totals.complete_years(others.drop("year").unionByName(fresh))
     return [Merge(month_table, fresh, months, dates.years()), Merge(year_table, year_totals, years, dates.years())]

@@ -21,6 +21,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rainledger.functions.calendar import period_of
+from rainledger.operators.sifting import sifted_join
+from rainledger.operators.skew import never_broadcast
 from rainledger.schemas import Table
 from rainledger.scratch import materialize, scratch_scope
 from rainledger.session import side_by_side
@@ -59,6 +62,7 @@ class Merge:
     Only partitions with a match are rewritten, and the others get new files. ``within`` narrows the
     search for matches. With ``compact``, every partition that gets a row is rewritten. So it is without
     ``keys``: each row then replaces the one with its key in its own partition, and nothing is searched.
+    A table of days without a ``period`` can still be matched by it, as the month of its ``read_date``.
     """
 
     table: Table
@@ -80,6 +84,15 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*table.casts, *derived)
 
 
+def _against_keys(table: Table, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join with a merge's keys. Only the large tables, which lie by month, are worth sifting."""
+    if "period" in keys.columns and "period" not in table.columns:
+        stored = stored.withColumn("period", period_of("read_date"))
+    if table.partition == "period":
+        return sifted_join(stored, keys, keys.columns, how)
+    return stored.join(never_broadcast(keys), keys.columns, how)
+
+
 def _write(table: Table, rows: DataFrame, path: str, ranged: bool) -> None:
     rows, partitions = _with_partition(table, rows), [table.partition] if table.partition else []
     if table.partition and table.key:
@@ -213,9 +226,9 @@ class Warehouse:
             partitions = distinct_values(rows, table.partition) if rewrites_all else []
             if merge.keys is not None:
                 searched = stored if merge.within is None else stored.where(merge.within)
-                partitions += distinct_values(searched.join(keys, keys.columns, "left_semi"), table.partition)
+                partitions += distinct_values(_against_keys(table, searched, keys, "left_semi"), table.partition)
             stored = stored.where(among(table.partition, partitions))
-        kept = stored.join(keys, keys.columns, "left_anti")
+        kept = _against_keys(table, stored, keys, "left_anti")
         return kept.selectExpr(*table.columns).union(rows.selectExpr(*table.columns)), partitions
 
     def _state(self) -> dict:

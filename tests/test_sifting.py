@@ -1,15 +1,44 @@
 """Batches meet stored tables exactly, and neither is broadcast. The rows are made up for the tests."""
 
+import datetime as dt
 import re
 
 import pytest
 
 from rainledger.operators import sifting
 from rainledger.operators.audit import key_violations
-from rainledger.schemas import HOUR_KEY, HOURLY
-from tests.builders import frame, hour, tuples
+from rainledger.plans import records, summaries
+from rainledger.schemas import DAILY, HOUR_KEY, HOURLY, MISMATCH_DAYS, MONTHS_FROM_DAYS
+from rainledger.sources.warehouse import Replace
+from tests.builders import NEW_YEAR, day, frame, hour, record_files, record_line, tuples
 from tests.comparison import plan_of
 
+JANUARY_END, FEBRUARY = dt.date(1999, 1, 31), dt.date(1999, 2, 1)
+
+
+@pytest.fixture
+def built(spark, warehouse):
+    """A summarised warehouse with one repaired day in January and one in February."""
+    hours = [hour(1, flag2="Q", start=date) for date in (JANUARY_END, FEBRUARY)]
+    days = [day(JANUARY_END), day(FEBRUARY)]
+    warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, hours)), Replace(DAILY, frame(spark, DAILY, days)))
+    summaries.rebuild_summaries(warehouse)
+    return warehouse
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all tables that are written from here on, scratch tables included."""
+    kind, plans = type(spark.range(0)), []
+    writer_of = kind.write.fget
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noted))
+    return plans
+
 
 def broadcast_joins(*plans: str) -> list[str]:
     """The keys of the joins that broadcast anything but a sieve."""
@@ -30,3 +59,12 @@ def test_checking_a_batch_against_stored_keys_broadcasts_neither(spark):
     violations = key_violations(batch, HOUR_KEY, stored=stored)
     assert broadcast_joins(plan_of(violations)) == []
     assert tuples(violations, "read_hour", "already_stored") == [(200, True)]
+
+
+def test_a_reload_with_refresh_broadcasts_no_rows_and_lists_no_days_of_its_months(spark, built, written_plans):
+    records.reload_station_months(built, record_files(spark, {"1999.txt": [record_line(NEW_YEAR)]}), refresh=True)
+    # The positions of rejected lines are counted before they are broadcast.
+    assert [keys for keys in broadcast_joins(*written_plans) if "line_id" not in keys] == []
+    assert not any("explode(sequence(" in plan for plan in written_plans)
+    assert tuples(built.read(MISMATCH_DAYS), "read_date") == [(FEBRUARY,)]
+    assert tuples(built.read(MONTHS_FROM_DAYS), "period", "amount") == [("1999-01", 10)]
