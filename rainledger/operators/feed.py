@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import READ_HOURS, period_of
 from rainledger.functions.flags import UNKNOWN_AMOUNT
+from rainledger.operators.sifting import possible_matches, sifted_join
+from rainledger.operators.skew import never_broadcast
 from rainledger.schemas import DAY_KEY, HOUR_KEY, HOURLY, HOURLY_FEED
 
 # What a message sets in the row of its hour.
@@ -46,7 +48,7 @@ def winning_readings(feed: DataFrame) -> DataFrame:
 
 def apply_readings(hourly: DataFrame, readings: DataFrame) -> DataFrame:
     """The hourly rows after ``readings`` have replaced or joined them."""
-    kept = hourly.join(readings, list(HOUR_KEY), "left_anti")
+    kept = sifted_join(hourly, readings, HOUR_KEY, "left_anti")
     return kept.selectExpr(*HOURLY.columns).union(readings.selectExpr(*HOURLY.columns))
 
 
@@ -54,9 +56,9 @@ def effective_readings(hourly: DataFrame, readings: DataFrame) -> DataFrame:
     """The readings that would change the table, with the ``outcome``: 'inserted' or 'updated'."""
     key, values = list(HOUR_KEY), f"struct({', '.join(VALUES)})"
     # Narrowing the stored side first lets a small batch be compared without shuffling it.
-    stored = hourly.join(readings, key, "left_semi").selectExpr(*key, f"{values} AS stored")
+    stored = possible_matches(hourly, readings, key).selectExpr(*key, f"{values} AS stored")
     return (
-        readings.join(stored, key, "left")
+        readings.join(never_broadcast(stored), key, "left")
         .where(f"NOT (stored <=> {values})")
         .selectExpr(*HOURLY.columns, "if(stored IS NULL, 'inserted', 'updated') AS outcome")
     )

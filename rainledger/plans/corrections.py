@@ -11,6 +11,8 @@ from rainledger.operators.feed import (
     retotal_days,
     winning_readings,
 )
+from rainledger.operators.sifting import sifted_join
+from rainledger.operators.skew import never_broadcast
 from rainledger.operators.totals import complete_months_hourly
 from rainledger.plans import summaries
 from rainledger.schemas import (
@@ -43,7 +45,7 @@ def _merged_hours(warehouse: Warehouse, feed: DataFrame, readings: DataFrame, wi
 
 def _with_outcome(warehouse: Warehouse, table: Table, changes: Table, within: Column) -> DataFrame:
     """The whole table with each row's ``outcome``. Only the months that were touched are joined."""
-    touched = warehouse.read(table, within).join(warehouse.read(changes), list(table.key), "left")
+    touched = warehouse.read(table, within).join(never_broadcast(warehouse.read(changes)), list(table.key), "left")
     rows = touched.unionByName(warehouse.read(table, ~within), allowMissingColumns=True)
     return rows.selectExpr(*table.columns, "coalesce(outcome, 'unchanged') AS outcome")
 
@@ -70,13 +72,14 @@ def refresh_repaired_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     key = list(MONTH_KEY)
     readings = materialize(winning_readings(feed))
     months, within = materialize(readings.select(*key).distinct()), in_periods_of(readings)
-    hourly, stored = (warehouse.read(facts, within).join(months, key, "left_semi") for facts in (HOURLY, DAILY))
+    hourly, stored = summaries.stored_months(warehouse, months, within)
     hourly = materialize(apply_readings(hourly, readings))
-    touched_hours = hourly.join(readings, list(DAY_KEY), "left_semi")
+    touched_hours = sifted_join(hourly, readings, DAY_KEY, "left_semi")
     sent = materialize(retotal_days(summaries.as_sent(warehouse, stored), touched_hours))
     days, *derived = summaries.refreshed_tables(warehouse, months, hourly, sent)
+    before = never_broadcast(stored.selectExpr(*DAY_KEY, "struct(amount, flag1) AS old"))
     outcomes = (
-        days.rows.join(stored.selectExpr(*DAY_KEY, "struct(amount, flag1) AS old"), list(DAY_KEY), "left")
+        days.rows.join(before, list(DAY_KEY), "left")
         .where("NOT old <=> struct(amount, flag1)")
         .selectExpr(*DAY_KEY, "if(old IS NULL, 'inserted', 'updated') AS outcome")
     )

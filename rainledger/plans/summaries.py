@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.functions.calendar import year_of
@@ -36,12 +36,18 @@ from rainledger.sources.pruning import Dates
 from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace, Warehouse
 
 
+def stored_months(warehouse: Warehouse, months: DataFrame, within: Column) -> list[DataFrame]:
+    """The hourly and the daily rows of the station-months, each picked out of its table once."""
+    stored = (warehouse.read(facts, within) for facts in (HOURLY, DAILY))
+    return [materialize(sifted_join(rows, months, MONTH_KEY, "left_semi")) for rows in stored]
+
+
 def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
     """Stored daily rows with the flags that they had before any repair."""
     if not warehouse.has(SENT_FLAGS):
         return daily
     sent = warehouse.read(SENT_FLAGS).withColumn("was_repaired", F.lit(True))
-    restored = daily.join(sent, list(DAY_KEY), "left")
+    restored = sifted_join(daily, sent, DAY_KEY, "left")
     return restored.withColumn("flag1", F.expr("if(was_repaired, sent_flag, flag1)")).select(*daily.columns)
 
 
@@ -214,12 +220,10 @@ def tables_with_days(
 @scratch_scope()
 def refresh_summaries(warehouse: Warehouse, months: DataFrame, marks: dict[str, object] | None = None) -> None:
     """Repair these stored station-months again, and renew their evidence, coverage and totals."""
-    key = list(MONTH_KEY)
-    months = materialize(months.select(*key).distinct())
-    within = Dates.of(months).months()
-    hourly, daily = (warehouse.read(facts, within).join(months, key, "left_semi") for facts in (HOURLY, DAILY))
+    months = materialize(months.select(*MONTH_KEY).distinct())
+    hourly, daily = stored_months(warehouse, months, Dates.of(months).months())
     sent = materialize(as_sent(warehouse, daily))
-    warehouse.commit(*refreshed_tables(warehouse, months, materialize(hourly), sent), marks=marks)
+    warehouse.commit(*refreshed_tables(warehouse, months, hourly, sent), marks=marks)
 
 
 def _summaries_of_hours(warehouse: Warehouse, months: DataFrame, dates: Dates, hourly: DataFrame) -> list[Change]:

@@ -7,10 +7,10 @@ import pytest
 
 from rainledger.operators import sifting
 from rainledger.operators.audit import key_violations
-from rainledger.plans import records, summaries
-from rainledger.schemas import DAILY, HOUR_KEY, HOURLY, MISMATCH_DAYS, MONTHS_FROM_DAYS
+from rainledger.plans import corrections, records, summaries
+from rainledger.schemas import DAILY, HOUR_KEY, HOURLY, HOURLY_FEED, MISMATCH_DAYS, MONTHS_FROM_DAYS
 from rainledger.sources.warehouse import Replace
-from tests.builders import NEW_YEAR, day, frame, hour, record_files, record_line, tuples
+from tests.builders import NEW_YEAR, day, frame, hour, message, record_files, record_line, tuples
 from tests.comparison import plan_of
 
 JANUARY_END, FEBRUARY = dt.date(1999, 1, 31), dt.date(1999, 2, 1)
@@ -68,3 +68,14 @@ def test_a_reload_with_refresh_broadcasts_no_rows_and_lists_no_days_of_its_month
     assert not any("explode(sequence(" in plan for plan in written_plans)
     assert tuples(built.read(MISMATCH_DAYS), "read_date") == [(FEBRUARY,)]
     assert tuples(built.read(MONTHS_FROM_DAYS), "period", "amount") == [("1999-01", 10)]
+
+
+def test_refreshing_corrected_days_broadcasts_no_rows(spark, built, written_plans):
+    feed = frame(spark, HOURLY_FEED, [message(1, hour(1, 7, start=FEBRUARY)), message(2, hour(1, 3))])
+    days = corrections.refresh_repaired_days(built, feed)
+    assert broadcast_joins(*written_plans, plan_of(days)) == []
+    assert tuples(days, "read_date", "amount", "flag1", "outcome") == [
+        (NEW_YEAR, 3, " ", "inserted"),
+        (JANUARY_END, 10, "P", "unchanged"),
+        (FEBRUARY, 7, " ", "updated"),
+    ]
