@@ -58,10 +58,10 @@ def _hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 
 def hash_shingles(batches: Iterator[pa.RecordBatch], schema: pa.Schema, width: int) -> Iterator[pa.RecordBatch]:
-    """Turn (node, text) into the node and the hashes of its shingles."""
+    """Replace ``text`` by the hashes of its shingles."""
     for batch in in_slices(batches, "text"):
         sets = [hashes.view(np.int64) for hashes in _hashed_sets(batch["text"], width)]
-        yield pa.record_batch([batch["node"], sets], schema=schema)
+        yield pa.record_batch([*batch.drop_columns("text").columns, sets], schema=schema)
 
 
 def _band_keys(hashes: np.ndarray, permutations: np.ndarray, mixers: np.ndarray) -> np.ndarray:
@@ -125,6 +125,48 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
+def _each_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _whole_tiles(batches):
+        starts = np.unique(batch["tile"].to_numpy(), return_index=True)[1].tolist()
+        yield from (batch[start:stop] for start, stop in pairwise([*starts, len(batch)]))
+
+
+def count_holders(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """From sorted (tile, mark, shingles): per tile and shingle, how many sets hold it and the XOR of their marks."""
+    for sets in _each_tile(batches):
+        shingles, place = np.unique(sets["shingles"].flatten().to_numpy(), return_inverse=True)
+        owner, who = pc.list_parent_indices(sets["shingles"]).to_numpy(), np.zeros_like(shingles)
+        np.bitwise_xor.at(who, place, sets["mark"].to_numpy()[owner])
+        tile = np.full_like(shingles, sets["tile"][0].as_py())
+        yield pa.record_batch([tile, shingles, np.bincount(place), who], schema=schema)
+
+
+def rarest_buckets(
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
+    """The buckets from which on a set has enough shingles left for a partner, and the largest such partner.
+
+    A tile has rows of two kinds: its sets (node, shingles), and those of their shingles that several sets
+    hold (shingle, holders, bucket).
+    """
+    above, below = threshold.numerator, threshold.denominator
+    for tile in _each_tile(batches):
+        sets, shared = tile.filter(tile["node"].is_valid()), tile.filter(tile["node"].is_null())
+        if not len(shared):
+            continue
+        shared = shared.sort_by([("holders", "descending"), ("bucket", "ascending")])
+        buckets = shared["bucket"].dictionary_encode()
+        ranks = buckets.indices.take(pc.index_in(sets["shingles"].flatten(), shared["shingle"]))
+        owner = pc.list_parent_indices(sets["shingles"]).filter(ranks.is_valid()).to_numpy()
+        entries, counts = np.unique(owner * len(shared) + ranks.drop_null().to_numpy(), return_counts=True)
+        row, rank = np.divmod(entries, len(shared))
+        left = np.cumsum(counts) - np.searchsorted(owner, row)
+        size = pc.list_value_length(sets["shingles"]).to_numpy().astype(np.int64)[row]
+        reach = left * (above + below) // above - size
+        found = pa.record_batch([sets["node"].take(row), size, buckets.dictionary.take(rank), reach], schema=schema)
+        yield found.filter(pa.array(reach * below >= size * above))
+
+
 def _similar_rows(batch: pa.RecordBatch, threshold: Fraction) -> list[np.ndarray]:
     """Rows a and b of one tile, on opposite sides and not yet connected, and their sketch distance.
 

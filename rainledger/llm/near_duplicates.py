@@ -19,7 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rainledger.llm.columns import text_or_empty
-from rainledger.llm.kernels.sketches import confirm_tiles, hash_shingles, screen_tiles, sketch_texts
+from rainledger.llm.kernels.sketches import (
+    confirm_tiles,
+    count_holders,
+    hash_shingles,
+    rarest_buckets,
+    screen_tiles,
+    sketch_texts,
+)
 from rainledger.llm.tasks import run_kernel
 from rainledger.operators.components import connected_components, label_components
 from rainledger.operators.skew import (
@@ -177,21 +184,27 @@ def _rare_shingle_buckets(crowded: DataFrame, texts: DataFrame, width: int, thre
     cannot share more than what either has left from their first common shingle on. So a node stays in a
     bucket only if what it has left is enough for some partner there. A template comes last in that
     order, and is not enough for texts that have much of their own.
+
+    The nodes of a crowd lie together in tiles. A shingle is counted and looked up once for each tile,
+    however many of its nodes hold it, and only the buckets that a node stays in leave the tile.
     """
     nodes = materialize(crowded.select("group", *_SKETCHED).distinct())
-    own_texts = texts.join(broadcast_if_small(nodes.select("node")), "node", "left_semi")
-    sets = materialize(run_kernel(own_texts, hash_shingles, "node bigint, shingles array<bigint>", width=width))
-    held = sets.selectExpr("node", "bigint(size(shingles)) AS n_shingles", "explode(shingles) AS shingle")
-    shared = held.groupBy("shingle").agg(F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(node)) AS who"))
-    left = "sum(count) OVER (PARTITION BY node, n_shingles ORDER BY holders DESC, who)"
-    largest_partner = f"{left} * {threshold.numerator + threshold.denominator} DIV {threshold.numerator} - n_shingles"
-    entries = materialize(
-        held.join(as_lookup(shared.where("holders > 1")), "shingle")
-        .groupBy("node", "n_shingles", "holders", "who")
-        .count()
-        .selectExpr("node", "n_shingles", "xxhash64(holders, who) AS bucket", f"{largest_partner} AS reach")
-        .where(f"reach * {threshold.denominator} >= n_shingles * {threshold.numerator}")
+    homes = materialize(
+        crowded.groupBy("node")
+        .agg(F.expr("max(struct(stray_load + other_load AS load, bucket)) AS crowd"))
+        .select("node", F.xxhash64("crowd.bucket", F.pmod(F.xxhash64("node"), _blocks("crowd.load"))).alias("tile"))
     )
+    own_texts = texts.join(broadcast_if_small(homes), "node").selectExpr("tile", "node", "xxhash64(node)", "text")
+    columns = "tile bigint, node bigint, mark bigint, shingles array<bigint>"
+    sets = materialize(run_kernel(own_texts, hash_shingles, columns, width=width))
+    tiles = fan_out(sets, "tile").sortWithinPartitions("tile")
+    held = materialize(run_kernel(tiles, count_holders, "tile bigint, shingle bigint, holders bigint, who bigint"))
+    shared = held.groupBy("shingle").agg(F.expr("sum(holders) AS holders"), F.expr("bit_xor(who) AS who"))
+    shared = shared.where("holders > 1").selectExpr("shingle", "holders", "xxhash64(holders, who) AS bucket")
+    rarities = held.select("tile", "shingle").join(as_lookup(shared), "shingle")
+    tiles = fan_out(sets.unionByName(rarities, allowMissingColumns=True), "tile").sortWithinPartitions("tile")
+    columns = "node bigint, n_shingles bigint, bucket bigint, reach bigint"
+    entries = materialize(run_kernel(tiles, rarest_buckets, columns, threshold=threshold))
     measures = [F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")]
     viable = with_group_summary(entries, ["bucket"], measures, ["node"], having="smallest <= furthest")
     return viable.where("smallest <= reach AND n_shingles <= furthest").join(nodes, ["node", "n_shingles"])

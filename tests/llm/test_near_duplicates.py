@@ -121,5 +121,28 @@ def test_rare_shingles_alone_find_every_link_in_a_crowd(spark, monkeypatch):
     assert 80 < sum(row[-1] for row in expected) < 130
 
 
+def test_a_template_is_looked_up_once_per_tile_and_not_once_per_text(spark, monkeypatch):
+    run, looked_up = near_duplicates.run_kernel, []
+
+    def counted(rows, *kernel, **parameters):
+        if "shingle" in rows.columns:
+            looked_up.append(rows.where("shingle IS NOT NULL").count())
+        return run(rows, *kernel, **parameters)
+
+    monkeypatch.setattr(near_duplicates, "run_kernel", counted)
+    # Made-up texts: 40 shingles of a template, and 20 that only texts 2n and 2n + 1 share.
+    words = [[*(f"w{at}" for at in range(42)), *(f"p{n // 2}x{at}" for at in range(20))] for n in range(500)]
+    texts = documents(spark, list(enumerate(map(" ".join, words)))).selectExpr("doc_id AS node", "text")
+    crowded = texts.selectExpr(
+        "node", "node AS group", "60L AS n_shingles", "X'00' AS sketch", "7L AS bucket",
+        "499 AS stray_load", "1 AS other_load",
+    )
+    buckets = {}
+    for row in near_duplicates._rare_shingle_buckets(crowded, texts, 3, Fraction(85, 100)).collect():
+        buckets.setdefault(row["bucket"], []).append(row["node"])
+    assert sorted(map(sorted, buckets.values())) == [[n, n + 1] for n in range(0, 500, 2)]
+    assert len(looked_up) == 1 and looked_up[0] <= 2 * 40 + 500 * 20
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
