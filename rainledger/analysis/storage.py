@@ -9,26 +9,17 @@ from pyspark.sql import functions as F
 
 from rainledger.analysis.series import wet_hours
 from rainledger.functions.calendar import date_of_clock
+from rainledger.kernels.tanks import AMOUNTS, RUN, run_tanks
+from rainledger.operators.skew import never_broadcast
+from rainledger.scratch import materialize
 
 CAPACITIES = (25, 50, 100, 200)
 
 
-def _run_year(content: str) -> str:
-    """SQL that runs a year's wet ``hours`` through a tank that holds ``content`` just before the first."""
-    level = "(greatest(tank.content - (hour.clock - tank.clock - 1), 0) + hour.amount - 1)"
-    day = "floor(hour.clock / 24)"
-    return f"""aggregate(
-        hours,
-        named_struct('clock', first - 1, 'content', int({content}), 'peak', 0, 'overflow', 0L,
-            'hours', 0, 'days', 0, 'last_day', bigint(NULL)),
-        (tank, hour) -> named_struct(
-            'clock', hour.clock,
-            'content', least({level}, capacity),
-            'peak', greatest(tank.peak, least({level}, capacity)),
-            'overflow', tank.overflow + greatest({level} - capacity, 0),
-            'hours', tank.hours + int({level} > capacity),
-            'days', tank.days + int({level} > capacity AND NOT tank.last_day <=> {day}),
-            'last_day', if({level} > capacity, {day}, tank.last_day)))"""
+def _run_years(years: DataFrame) -> DataFrame:
+    """Run each year's wet ``hours`` through each of its ``tanks``, which gives as many ``runs``."""
+    kept = years.drop("hours", "tanks").schema.toDDL()
+    return years.mapInArrow(run_tanks, f"{kept}, runs array<struct<{RUN}>>")
 
 
 def simulate_storm_storage(hourly: DataFrame, capacities: Sequence[int] = CAPACITIES) -> DataFrame:
@@ -39,18 +30,24 @@ def simulate_storm_storage(hourly: DataFrame, capacities: Sequence[int] = CAPACI
     clamps it between what an empty and a full tank would end with. So years are run side by side, and
     only those three numbers are carried along a station's record.
     """
-    years = (
+    years = materialize(
         wet_hours(hourly)
         .groupBy("station", F.year(date_of_clock("clock")).alias("year"))
         .agg(
-            F.expr("sort_array(collect_list(struct(clock, amount))) AS hours"),
+            F.expr(f"sort_array(collect_list(bigint(clock) * {AMOUNTS} + amount)) AS hours"),
             F.expr("sum(amount) AS rain_amount"),
             F.expr("min(clock) AS first"),
             F.expr("max(clock) AS last"),
         )
     )
-    effect = f"""struct(first, last, rain_amount - (last - first + 1) AS shift,
-        {_run_year("0")}.content AS low, {_run_year("capacity")}.content AS high)"""
+    empty_and_full = ", ".join(
+        f"struct({capacity} AS capacity, {start} AS start)" for capacity in capacities for start in (0, capacity)
+    )
+    bounds = ", ".join(
+        f"struct({capacity} AS capacity, runs[{2 * at}].content AS low, runs[{2 * at + 1}].content AS high)"
+        for at, capacity in enumerate(capacities)
+    )
+    effect = "struct(first, last, rain_amount - (last - first + 1) AS shift, low, high)"
     earlier = Window.partitionBy("station", "capacity").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
 
     def drained_until(clock: str) -> str:
@@ -63,24 +60,24 @@ def simulate_storm_storage(hourly: DataFrame, capacities: Sequence[int] = CAPACI
             'content', least(greatest({drained_until("past.first")} + past.shift, past.low), past.high)),
         tank -> {drained_until("first")})"""
     starts = (
-        years.withColumn("capacity", F.explode(F.lit(list(capacities))))
+        _run_years(years.withColumn("tanks", F.expr(f"array({empty_and_full})")))
+        .selectExpr("* EXCEPT (runs)", f"inline(array({bounds}))")
         .withColumn("earlier", F.collect_list(F.expr(effect)).over(earlier))
         .groupBy("station", "year")
         .agg(F.expr(f"collect_list(struct(capacity, {carried} AS start)) AS tanks"))
     )
     return (
-        years.join(starts, ["station", "year"])
-        .selectExpr("*", "inline(tanks)")
-        .withColumn("result", F.expr(_run_year("start")))
+        _run_years(years.join(never_broadcast(starts), ["station", "year"]))
+        .withColumn("result", F.explode("runs"))
         .selectExpr(
             "station",
             "year",
-            "capacity",
+            "int(result.capacity) AS capacity",
             "rain_amount",
             "result.overflow AS overflow_amount",
-            "result.hours AS overflow_hours",
-            "result.days AS overflow_days",
-            "result.peak AS peak_storage",
+            "int(result.hours) AS overflow_hours",
+            "int(result.days) AS overflow_days",
+            "int(result.peak) AS peak_storage",
             "1 - result.overflow / rain_amount AS captured_share",
         )
     )
