@@ -44,8 +44,8 @@ def _merged_hours(warehouse: Warehouse, feed: DataFrame, readings: DataFrame, wi
 
 
 def _with_outcome(warehouse: Warehouse, table: Table, changes: Table, within: Column) -> DataFrame:
-    """The whole table with each row's ``outcome``. Only the months that were touched are joined."""
-    touched = warehouse.read(table, within).join(never_broadcast(warehouse.read(changes)), list(table.key), "left")
+    """The whole table with each row's ``outcome``. Only the days that were touched are joined."""
+    touched = sifted_join(warehouse.read(table, within), warehouse.read(changes), table.key, "left")
     rows = touched.unionByName(warehouse.read(table, ~within), allowMissingColumns=True)
     return rows.selectExpr(*table.columns, "coalesce(outcome, 'unchanged') AS outcome")
 

@@ -31,6 +31,9 @@ from rainledger.sources.files import OWN_FILES, Folder
 from rainledger.sources.pruning import among, distinct_values
 from rainledger.sources.tables import literal_table
 
+# A task sorts this many fact rows in about 300 MB, without spilling.
+ROWS_PER_TASK = 2_000_000
+
 _publishing = threading.RLock()
 
 
@@ -93,11 +96,22 @@ def _against_keys(table: Table, stored: DataFrame, keys: DataFrame, how: str) ->
     return stored.join(never_broadcast(keys), keys.columns, how)
 
 
-def _write(table: Table, rows: DataFrame, path: str, ranged: bool) -> None:
+def _in_ranges(rows: DataFrame, order: list[Column], copied: int) -> DataFrame:
+    """Deal the rows into ranges, as many as the ``copied`` stored rows among them call for.
+
+    Adaptive execution sizes tasks by compressed bytes, which for readings is a tenth of what a sort holds.
+    """
+    tasks = copied // ROWS_PER_TASK
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(tasks, *order)
+    return rows.repartitionByRange(*order)
+
+
+def _write(table: Table, rows: DataFrame, path: str, ranged: bool, copied: int) -> None:
     rows, partitions = _with_partition(table, rows), [table.partition] if table.partition else []
     if table.partition and table.key:
         order = [F.expr(term) for term in dict.fromkeys([table.partition, *table.key])]
-        rows = (rows if ranged else rows.repartitionByRange(*order)).sortWithinPartitions(*order)
+        rows = (rows if ranged else _in_ranges(rows, order, copied)).sortWithinPartitions(*order)
     naming = {"mapreduce.output.basename": OWN_FILES, "mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
     rows.write.save(path, table.format, partitionBy=partitions, **naming)
 
@@ -193,13 +207,16 @@ class Warehouse:
         table, rows, staged = change.table, change.rows, f"_staging/{label}"
         is_own = self.has(table) and not self._other_layout(table)
         partitions = change.partitions if isinstance(change, Replace) and is_own else None
+        copied = 0
         if isinstance(change, Merge) and self.has(table):
             rows, partitions = self._merged(change, by_partition=bool(is_own and table.partition))
+            copied = self._rows_in_months(table, partitions)
         elif isinstance(change, Append) and is_own:
             partitions = []
         elif isinstance(change, Append) and self.has(table):
             rows = self.read(table).union(rows.selectExpr(*table.columns))
-        _write(table, rows, f"{self.root}/{staged}/{table.name}", isinstance(change, Replace) and change.ranged)
+            copied = self._rows_in_months(table, None)
+        _write(table, rows, f"{self.root}/{staged}/{table.name}", isinstance(change, Replace) and change.ranged, copied)
 
         if partitions is None:
             leaving, arriving = [""] if self._folder.has(table.name) else [], [""]
@@ -215,6 +232,12 @@ class Warehouse:
             *((f"{staged}/{table.name}{path}", f"{table.name}{path}") for path in arriving),
         ]
 
+    def _rows_in_months(self, table: Table, months: list | None) -> int:
+        """How many rows lie in these monthly partitions, or in all. Parquet knows without reading them."""
+        if table.partition != "period" or months == []:
+            return 0
+        return self.read(table, None if months is None else among("period", months)).count()
+
     def _merged(self, merge: Merge, by_partition: bool) -> tuple[DataFrame, list | None]:
         """The rows to write for a merge, and the partitions that they replace, or None for the whole table."""
         table, rows, partitions = merge.table, merge.rows, None

@@ -9,6 +9,7 @@ from rainledger.operators import sifting
 from rainledger.operators.audit import key_violations
 from rainledger.plans import corrections, records, summaries
 from rainledger.schemas import DAILY, HOUR_KEY, HOURLY, HOURLY_FEED, MISMATCH_DAYS, MONTHS_FROM_DAYS
+from rainledger.sources import warehouse as storage
 from rainledger.sources.warehouse import Replace
 from tests.builders import NEW_YEAR, day, frame, hour, message, record_files, record_line, tuples
 from tests.comparison import plan_of
@@ -79,3 +80,14 @@ def test_refreshing_corrected_days_broadcasts_no_rows(spark, built, written_plan
         (JANUARY_END, 10, "P", "unchanged"),
         (FEBRUARY, 7, " ", "updated"),
     ]
+
+
+def test_an_upsert_sorts_in_bounded_tasks_and_reports_without_shuffling_untouched_days(spark, warehouse, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 4
+    warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, [hour(1, station=f"{n:06d}") for n in range(10 * tasks)])))
+    monkeypatch.setattr(storage, "ROWS_PER_TASK", 10)
+    feed = frame(spark, HOURLY_FEED, [message(1, hour(1, 7, station="000003"))])
+    merged = corrections.upsert_hourly_corrections(warehouse, feed)
+    assert "sieve_row" in plan_of(merged)
+    assert len(warehouse.read(HOURLY).inputFiles()) == tasks
+    assert tuples(merged, "amount", "outcome") == [(7, "updated"), *[(10, "unchanged")] * (10 * tasks - 1)]
