@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-EDGES_AT_ONCE = 2_000_000
+# Edges are held by their size, since names can be of any length. Joining them takes a few times as much.
+BYTES_AT_ONCE = 16 * 2**20
 
 
 def _roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -23,24 +24,24 @@ def _roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
 
 
 def _contract(edges: pa.Table) -> pa.RecordBatch:
-    ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
-    index = ends.indices.to_numpy()
-    priority = np.empty(len(ends.dictionary), np.int64)
+    ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).dictionary_encode().chunks
+    names, index = ends[-1].dictionary, np.concatenate([chunk.indices.to_numpy() for chunk in ends])
+    priority = np.empty(len(names), np.int64)
     priority[index] = np.concatenate([edges["a_priority"].to_numpy(), edges["b_priority"].to_numpy()])
     by_priority = np.argsort(priority)
     a, b = np.split(np.argsort(by_priority)[index], 2)
-    nodes = ends.dictionary.take(by_priority)
+    nodes = names.take(by_priority)
     return pa.record_batch({"node": nodes, "root": nodes.take(_roots(a, b, len(nodes)))})
 
 
 def contract_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each ``node`` the ``root`` of least priority that these edges connect it to."""
-    held, edges = [], 0
-    for batch in batches:
+    held, size = [], 0
+    for batch in filter(len, batches):
         held.append(batch)
-        edges += batch.num_rows
-        if edges >= EDGES_AT_ONCE:
+        size += batch.nbytes
+        if size >= BYTES_AT_ONCE:
             yield _contract(pa.Table.from_batches(held))
-            held, edges = [], 0
-    if edges:
+            held, size = [], 0
+    if held:
         yield _contract(pa.Table.from_batches(held))
