@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rainledger.kernels.precedence import refuse_latecomers
 from rainledger.numbering import numbered
 from rainledger.operators.records import position_of
+from rainledger.operators.sifting import possible_matches
 from rainledger.operators.skew import broadcast_if_small, never_broadcast, salted_join, with_group_summary
 from rainledger.schemas import DAY_KEY
 from rainledger.scratch import materialize
@@ -28,7 +29,7 @@ def admit_files(staged: DataFrame, stored_days: DataFrame) -> DataFrame:
         .groupBy("file_name", *DAY_KEY)
         .agg(*map(F.expr, ("count(fault) AS faults", "count(*) AS days", "sum(length(groups) div 12) AS hours")))
     )
-    taken = stored_days.distinct().withColumn("is_stored", F.lit(True))
+    taken = possible_matches(stored_days, days, DAY_KEY).distinct().withColumn("is_stored", F.lit(True))
     counts = (F.sum(name).alias(name) for name in ("faults", "days", "hours"))
     contents = (
         days.join(never_broadcast(taken), list(DAY_KEY), "left")

@@ -156,8 +156,9 @@ def append_record_files(warehouse: Warehouse, lines: DataFrame, refresh: bool =
     outcome = materialize(admit_files(staged, stored_daily.union(stored_hourly)))
     accepted = broadcast_if_small(outcome.where("status = 'appended'").select("file_name"))
     records = staged_records(staged.join(accepted, "file_name", "left_semi"))
-    hourly, daily, attempt = ingest_hourly(records), ingest_daily(records), warehouse.version + 1
-    months = records.groupBy(*MONTH_KEY).agg(F.count("*").alias("days_added"))
+    hourly, daily = materialize(ingest_hourly(records)), materialize(ingest_daily(records))
+    attempt = warehouse.version + 1
+    months = daily.groupBy(*MONTH_KEY).agg(F.count("*").alias("days_added"))
     if refresh:
         facts, waiting = summaries.tables_with_days(warehouse, hourly, daily, all_new=True), []
     else:

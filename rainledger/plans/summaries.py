@@ -202,8 +202,9 @@ def tables_with_days(
         return Append(table, rows) if all_new else Merge(table, rows, days, within)
 
     def whole_months(facts: Table, fresh: DataFrame) -> DataFrame:
-        stored = warehouse.read(facts, dates.months()).join(months, list(MONTH_KEY), "left_semi")
-        return fresh.unionByName(stored if all_new else stored.join(days, list(DAY_KEY), "left_anti"))
+        stored = sifted_join(warehouse.read(facts, dates.months()), months, MONTH_KEY, "left_semi")
+        kept = stored if all_new else stored.join(never_broadcast(days), list(DAY_KEY), "left_anti")
+        return fresh.unionByName(materialize(kept))
 
     def from_hours() -> list[Change]:
         return _maintained(warehouse, _summaries_of_hours(warehouse, months, dates, whole_months(HOURLY, hourly)))

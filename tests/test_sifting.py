@@ -91,3 +91,10 @@ def test_an_upsert_sorts_in_bounded_tasks_and_reports_without_shuffling_untouche
     assert "sieve_row" in plan_of(merged)
     assert len(warehouse.read(HOURLY).inputFiles()) == tasks
     assert tuples(merged, "amount", "outcome") == [(7, "updated"), *[(10, "unchanged")] * (10 * tasks - 1)]
+
+
+def test_an_append_with_refresh_turns_its_lines_into_hours_once(spark, built, written_plans):
+    landed = record_files(spark, {"new.dat": [record_line(NEW_YEAR), record_line(dt.date(1999, 3, 1))]})
+    assert tuples(records.append_record_files(built, landed, refresh=True)) == [("new.dat", "appended", 2, 2)]
+    assert sum("respelt" in plan and "read_hour" in plan for plan in written_plans) == 1
+    assert tuples(built.read(MONTHS_FROM_DAYS), "period", "amount") == [("1999-03", 10)]
