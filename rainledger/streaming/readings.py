@@ -23,6 +23,7 @@ from rainledger.operators.feed import (
     latest_readings,
     winning_readings,
 )
+from rainledger.operators.sifting import sifted_join
 from rainledger.schemas import COVERAGE, DAY_KEY, FEED_QUARANTINE, HOUR_KEY, HOURLY, MONTH_KEY, Table
 from rainledger.scratch import materialize
 from rainledger.sources.pruning import Dates, in_periods_of
@@ -73,7 +74,7 @@ class ReadingLog:
         """The latest reading of every hour that matches a row of ``scope`` on its columns."""
         if not self._warehouse.has(self._table):
             return self.fresh
-        logged = self._warehouse.read(self._table, within).join(scope, scope.columns, "left_semi")
+        logged = sifted_join(self._warehouse.read(self._table, within), scope, scope.columns, "left_semi")
         return latest_readings(logged.unionByName(self.fresh))
 
     def on_days(self, days: DataFrame, dates: Dates) -> DataFrame:
@@ -175,7 +176,8 @@ def update_storms(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
 def update_coverage(warehouse: Warehouse, messages: DataFrame) -> list[Change]:
     """Measure each station-month that got a message again, from its stored and its new readings."""
     log = ReadingLog(warehouse, COVERAGE, messages)
-    months, dates = log.fresh.select(*MONTH_KEY).distinct(), Dates.of(log.fresh)
-    stored = warehouse.read(HOURLY, dates.months()).join(months, list(MONTH_KEY), "left_semi")
+    months = materialize(log.fresh.select(*MONTH_KEY).distinct())
+    dates = Dates.of(months)
+    stored = materialize(sifted_join(warehouse.read(HOURLY, dates.months()), months, MONTH_KEY, "left_semi"))
     coverage = monthly_coverage(apply_readings(stored, log.current(months, dates.months())))
     return [log.append, Merge(COVERAGE, coverage, months, dates.years())]

@@ -8,9 +8,10 @@ import pytest
 from rainledger.operators import sifting
 from rainledger.operators.audit import key_violations
 from rainledger.plans import corrections, records, summaries
-from rainledger.schemas import DAILY, HOUR_KEY, HOURLY, HOURLY_FEED, MISMATCH_DAYS, MONTHS_FROM_DAYS
+from rainledger.schemas import COVERAGE, DAILY, HOUR_KEY, HOURLY, HOURLY_FEED, MISMATCH_DAYS, MONTHS_FROM_DAYS
 from rainledger.sources import warehouse as storage
 from rainledger.sources.warehouse import Replace
+from rainledger.streaming import readings, runner
 from tests.builders import NEW_YEAR, day, frame, hour, message, record_files, record_line, tuples
 from tests.comparison import plan_of
 
@@ -98,3 +99,11 @@ def test_an_append_with_refresh_turns_its_lines_into_hours_once(spark, built, wr
     assert tuples(records.append_record_files(built, landed, refresh=True)) == [("new.dat", "appended", 2, 2)]
     assert sum("respelt" in plan and "read_hour" in plan for plan in written_plans) == 1
     assert tuples(built.read(MONTHS_FROM_DAYS), "period", "amount") == [("1999-03", 10)]
+
+
+def test_no_task_of_the_coverage_stream_holds_the_whole_batch(spark, warehouse, written_plans):
+    warehouse.commit(Replace(HOURLY, frame(spark, HOURLY, [hour(1, flag1="["), hour(5), hour(1, start=FEBRUARY)])))
+    feed = frame(spark, HOURLY_FEED, [message(1, hour(5, flag1="]"))])
+    runner.apply_batch(warehouse, "feed", readings.update_coverage, feed, 0)
+    assert broadcast_joins(*written_plans) == []
+    assert tuples(warehouse.read(COVERAGE), "period", "missing_hours") == [("1999-01", 5)]
