@@ -9,7 +9,7 @@ from rainledger.analysis.series import wet_hours
 from rainledger.functions import flags
 from rainledger.functions.calendar import date_and_hour
 from rainledger.operators.sequences import in_blocks
-from rainledger.operators.skew import with_group_summary
+from rainledger.operators.skew import fan_out, with_group_summary
 from rainledger.schemas import HOUR_KEY, MONTH_KEY
 from rainledger.scratch import materialize
 
@@ -36,8 +36,10 @@ def suspect_hourly_readings(
     # An hour is stuck if it or one of the next few of its amount ends an unbroken run.
     reach = stuck_hours - 1
     same_amount = Window.partitionBy("station", "block", "amount").orderBy("clock")
+    blocks = in_blocks(wet_hours(hourly).where(f"amount <= {spike_above}"), back=reach, ahead=reach)
     stuck = (
-        in_blocks(wet_hours(hourly).where(f"amount <= {spike_above}"), back=reach, ahead=reach)
+        # Readings compress so well that tasks sized by shuffled bytes would each sort millions of them.
+        fan_out(blocks, "station", "block")
         .withColumn("ends_run", F.col("clock") - F.lag("clock", reach).over(same_amount) == reach)
         .withColumn("in_run", F.bool_or("ends_run").over(same_amount.rowsBetween(0, reach)))
         .where("own AND in_run")

@@ -63,6 +63,10 @@ def test_coverage_is_condensed_by_hash_before_any_shuffle(at_scale):
     assert "HashAggregate" in first_stage and "Sort" not in first_stage and "amount" not in first_stage
 
 
+def test_the_search_for_stuck_gauges_is_not_merged_into_few_large_sorts(at_scale):
+    assert re.search(r"hashpartitioning\(station.*block.*REPARTITION_BY_NUM", at_scale("suspect_hourly_readings"))
+
+
 def test_flag_filters_reach_the_scan(at_scale):
     assert re.search(r"PushedFilters: .*In\(flag1", at_scale("flag_intervals", "formatted"))
 
