@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rainledger.operators.skew import never_broadcast
@@ -44,6 +44,11 @@ def possible_matches(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     return _sifted(rows, batch, keys).where("may_match").drop("may_match")
 
 
+def possible_matches_or(rows: DataFrame, batch: DataFrame, keys: Sequence[str], wanted: Column) -> DataFrame:
+    """:func:`possible_matches`, and from the same scan the rows that are ``wanted`` whatever their keys."""
+    return _sifted(rows, batch, keys).where(F.col("may_match") | wanted).drop("may_match")
+
+
 def sifted_join(
     rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: Literal["left", "left_semi", "left_anti"]
 ) -> DataFrame:

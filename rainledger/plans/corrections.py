@@ -33,8 +33,8 @@ from rainledger.sources.pruning import Dates, in_periods_of
 from rainledger.sources.warehouse import Change, Merge, Replace, Warehouse
 
 
-def _merged_hours(warehouse: Warehouse, feed: DataFrame, readings: DataFrame, within: Column) -> list[Change]:
-    changes = materialize(effective_readings(warehouse.read(HOURLY, within), readings))
+def _merged_hours(stored: DataFrame, feed: DataFrame, readings: DataFrame, within: Column) -> list[Change]:
+    changes = materialize(effective_readings(stored, readings))
     invalid = invalid_messages(feed)
     return [
         Merge(HOURLY, changes, changes.where("outcome = 'updated'").select(*HOUR_KEY), within),
@@ -58,7 +58,7 @@ def upsert_hourly_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFram
     """
     readings = materialize(winning_readings(feed))
     within = in_periods_of(readings)
-    warehouse.commit(*_merged_hours(warehouse, feed, readings, within))
+    warehouse.commit(*_merged_hours(warehouse.read(HOURLY, within), feed, readings, within))
     return _with_outcome(warehouse, HOURLY, HOURLY_CHANGES, within)
 
 
@@ -71,8 +71,9 @@ def refresh_repaired_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """
     key = list(MONTH_KEY)
     readings = materialize(winning_readings(feed))
-    months, within = materialize(readings.select(*key).distinct()), in_periods_of(readings)
-    hourly, stored = summaries.stored_months(warehouse, months, within)
+    months = materialize(readings.select(*key).distinct())
+    within = in_periods_of(months)
+    hourly, stored, replaceable = summaries.stored_months(warehouse, months, within)
     hourly = materialize(apply_readings(hourly, readings))
     touched_hours = sifted_join(hourly, readings, DAY_KEY, "left_semi")
     sent = materialize(retotal_days(summaries.as_sent(warehouse, stored), touched_hours))
@@ -83,7 +84,7 @@ def refresh_repaired_days(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
         .where("NOT old <=> struct(amount, flag1)")
         .selectExpr(*DAY_KEY, "if(old IS NULL, 'inserted', 'updated') AS outcome")
     )
-    merged = _merged_hours(warehouse, feed, readings, within)
+    merged = _merged_hours(replaceable, feed, readings, within)
     warehouse.commit(*merged, days, *derived, Replace(DAILY_CHANGES, outcomes))
     return _with_outcome(warehouse, DAILY, DAILY_CHANGES, within)
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rainledger.functions.calendar import year_of
-from rainledger.functions.flags import REPAIRED
+from rainledger.functions.calendar import period_of, year_of
+from rainledger.functions.flags import REPAIRED, is_error_day
 from rainledger.operators import repair, totals
 from rainledger.operators.coverage import monthly_coverage
 from rainledger.operators.selection import Range, in_ranges, select_hourly_range
-from rainledger.operators.sifting import sifted_join
+from rainledger.operators.sifting import possible_matches_or, sifted_join
 from rainledger.operators.skew import never_broadcast
 from rainledger.plans.dimensions import grown_dimensions
 from rainledger.plans.tables import append_table, replace_table
@@ -37,9 +37,15 @@ from rainledger.sources.warehouse import Append, Change, Merge, Pending, Replace
 
 
 def stored_months(warehouse: Warehouse, months: DataFrame, within: Column) -> list[DataFrame]:
-    """The hourly and the daily rows of the station-months, each picked out of its table once."""
-    stored = (warehouse.read(facts, within) for facts in (HOURLY, DAILY))
-    return [materialize(sifted_join(rows, months, MONTH_KEY, "left_semi")) for rows in stored]
+    """The hourly and the daily rows of the station-months, each picked out of its table once.
+
+    Third come all hours that a reading of those months could replace, even if filed under a wrong period.
+    """
+    misfiled = F.col("period") != period_of("read_date")
+    hours = possible_matches_or(warehouse.read(HOURLY, within), months, MONTH_KEY, misfiled)
+    hours = materialize(hours.join(never_broadcast(months.withColumn("wanted", F.lit(True))), list(MONTH_KEY), "left"))
+    daily = materialize(sifted_join(warehouse.read(DAILY, within), months, MONTH_KEY, "left_semi"))
+    return [hours.where("wanted").drop("wanted"), daily, hours.drop("wanted")]
 
 
 def as_sent(warehouse: Warehouse, daily: DataFrame) -> DataFrame:
@@ -57,16 +63,21 @@ def forgotten_repairs(warehouse: Warehouse, resent: DataFrame) -> list[Change]:
 
 
 def repaired_days(hourly: DataFrame, sent: DataFrame) -> dict[Table, DataFrame]:
-    """The repaired daily rows, the four error tables and the flags written over. Scans the hours once."""
+    """The repaired daily rows, the four error tables and the flags written over. Scans the hours once.
+
+    The evidence concerns only days with an error flag or a telling hour, which are picked out once too.
+    """
     hours = materialize(repair.telling_hours(hourly))
-    mismatches = materialize(repair.flag_mismatches(hours, sent))
+    suspects = materialize(possible_matches_or(sent, hours, DAY_KEY, is_error_day()))
+    mismatches = materialize(repair.flag_mismatches(hours, suspects))
+    written_over = suspects.join(never_broadcast(mismatches), list(DAY_KEY), "left_semi")
     return {
         DAILY: repair.repair_daily_flags(hours, sent),
-        DAILY_ERROR_DAYS: repair.daily_error_days(sent),
+        DAILY_ERROR_DAYS: repair.daily_error_days(suspects),
         HOURLY_ERROR_DAYS: repair.hourly_error_days(hours),
         MARKER_DAYS: repair.accumulation_marker_counts(hours),
         MISMATCH_DAYS: mismatches,
-        SENT_FLAGS: sifted_join(sent, mismatches, DAY_KEY, "left_semi").withColumnRenamed("flag1", "sent_flag"),
+        SENT_FLAGS: written_over.withColumnRenamed("flag1", "sent_flag"),
     }
 
 
@@ -222,7 +233,7 @@ def tables_with_days(
 def refresh_summaries(warehouse: Warehouse, months: DataFrame, marks: dict[str, object] | None = None) -> None:
     """Repair these stored station-months again, and renew their evidence, coverage and totals."""
     months = materialize(months.select(*MONTH_KEY).distinct())
-    hourly, daily = stored_months(warehouse, months, Dates.of(months).months())
+    hourly, daily, _ = stored_months(warehouse, months, Dates.of(months).months())
     sent = materialize(as_sent(warehouse, daily))
     warehouse.commit(*refreshed_tables(warehouse, months, hourly, sent), marks=marks)
 
