@@ -28,6 +28,21 @@ def _only_complete(months: DataFrame) -> DataFrame:
     return months.where("complete").selectExpr(*MONTHS_FROM_DAYS.columns)
 
 
+def condensed_hours(hourly: DataFrame) -> DataFrame:
+    """Few rows that give the same coverage and monthly totals as all the hours.
+
+    A month's unflagged hours become one row per units value. Flagged hours stay, repeats included.
+    """
+    flagged = flags.is_flagged_hour()
+    details = (F.when(flagged, F.col(name)).alias(name) for name in ("read_date", "read_hour", "flag1", "flag2"))
+    return (
+        hourly.groupBy(*MONTH_KEY, "units", *details)
+        .agg(F.sum(F.when(~flagged, F.col("amount"))).alias("amount"), F.count_if(flagged).alias("copies"))
+        .withColumn("copy", F.expr("explode(sequence(1, greatest(copies, 1)))"))
+        .drop("copies", "copy")
+    )
+
+
 def complete_months_hourly(hourly: DataFrame) -> DataFrame:
     """Totals of the station-months without an accumulation, an outage or an unusable hour."""
     return _only_complete(_month_totals(hourly, flags.is_flagged_hour()))

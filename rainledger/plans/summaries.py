@@ -152,8 +152,8 @@ def total_years_hourly(warehouse: Warehouse) -> DataFrame:
 
 
 def month_tables(warehouse: Warehouse) -> list[Change]:
-    """The coverage and both monthly totals. The daily table must be repaired already."""
-    hourly, daily = warehouse.read(HOURLY), warehouse.read(DAILY)
+    """The coverage and both monthly totals, in one scan of the hours. The daily table must be repaired already."""
+    hourly, daily = materialize(totals.condensed_hours(warehouse.read(HOURLY))), warehouse.read(DAILY)
     return [
         Replace(COVERAGE, monthly_coverage(hourly)),
         Replace(MONTHS_FROM_HOURS, totals.complete_months_hourly(hourly)),
@@ -169,6 +169,7 @@ def year_tables(warehouse: Warehouse) -> list[Change]:
     ]
 
 
+@scratch_scope()
 def rebuild_summaries(warehouse: Warehouse) -> None:
     """Repair the daily table, then store the coverage and all four totals from scratch."""
     repair_daily_table(warehouse)

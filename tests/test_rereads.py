@@ -5,10 +5,12 @@ import datetime as dt
 import pytest
 
 from rainledger import schemas
+from rainledger.operators.coverage import monthly_coverage
+from rainledger.operators.totals import complete_months_hourly
 from rainledger.plans import corrections, summaries
 from rainledger.schemas import DAILY, HOURLY, HOURLY_FEED
 from rainledger.sources.warehouse import Replace
-from tests.builders import NEW_YEAR, STATION, day, frame, hour, message, tuples
+from tests.builders import NEW_YEAR, STATION, day, flagged_hours, frame, hour, message, tuples
 
 FEBRUARY = dt.date(1999, 2, 1)
 
@@ -53,3 +55,21 @@ def test_corrections_are_compared_with_the_picked_hours_even_misfiled_ones(spark
     assert tuples(changes, "read_hour", "outcome") == [(200, "updated"), (300, "inserted")]
     # One picks the months, and the other rewrites the table.
     assert readers_of(HOURLY) == 2
+
+
+ODD_HOURS = [
+    *flagged_hours("[@1 ]@5 ./Q@7 ./Q@7 a@9 a@9 A/Q@12 .@13"),
+    *[hour(1, 2**31 - 1, None, None, start=FEBRUARY)] * 2,
+    hour(2, -3, units=None, start=FEBRUARY),
+    (None, *hour(1, None)[1:]),
+]
+
+
+@pytest.mark.parametrize("hours", [ODD_HOURS, []])
+def test_coverage_and_monthly_totals_share_one_scan_of_the_hours(warehouse, readers_of, hours):
+    store(warehouse, hours, [])
+    warehouse.commit(*summaries.month_tables(warehouse))
+    assert readers_of(HOURLY) <= 1
+    hourly = warehouse.read(HOURLY)
+    assert tuples(warehouse.read(schemas.COVERAGE)) == tuples(monthly_coverage(hourly))
+    assert tuples(warehouse.read(schemas.MONTHS_FROM_HOURS)) == tuples(complete_months_hourly(hourly))
