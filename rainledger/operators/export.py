export_record_files: bound the rows that a task sorts

Symptom: Large exports spill to disk.
Evidence: Scan tasks collected, and so sorted, all their hours, and the number of tasks in the two later sorts did not follow the row count.
Fix: Shuffle before collecting, and give both sorts a task per million facts. The repair reads its flagged hours once, which makes up for most of the count.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1532 -> 1459 s, shuffle 2.53 -> 2.52 GB, spill 1.02 -> 0.00 GB, read 3.98 -> 4.08 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 235 -> 109 MB; at 6 GB of input CPU 6692 -> 6207 s, shuffle 15.60 -> 15.55 GB, spill 8.05 -> 0.00 GB, read 24.76 -> 24.93 GB, longest task 50 -> 28 s, peak JVM execution memory of a task 268 -> 683 MB; with hot keys, at 1 GB of input CPU 1322 -> 1418 s, shuffle 2.53 -> 2.52 GB, spill 1.02 -> 0.00 GB, read 3.99 -> 4.08 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 235 -> 109 MB.

@@ -35,17 +35,20 @@ _REASON = """
 """
 
 
-def format_day_records(hourly: DataFrame, daily: DataFrame) -> DataFrame:
+def format_day_records(hourly: DataFrame, daily: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each station-day's ``file_name`` and ``line``, and the ``reason`` if it does not fit the layout.
 
     A null amount is written as unknown, and a null or empty flag as a space. The total is the daily
-    row's own.
+    row's own. Groups are dealt to the ``tasks`` before they are collected, because collecting sorts
+    all that a task is given, and a scan's task can be given millions of hours.
     """
     values = "read_hour", "amount", "flag1", "flag2"
     totals = daily.withColumn("read_hour", F.lit(TOTAL_HOUR)).select(*DAY_KEY, *values, "units")
+    facts = totals.union(hourly.selectExpr(*DAY_KEY, *values, "NULL"))
+    texts = facts.selectExpr(*DAY_KEY, "units", f"{_GROUP} AS text")
+    dealt = texts.repartition(tasks, *DAY_KEY) if tasks else texts.repartition(*DAY_KEY)
     return (
-        totals.union(hourly.selectExpr(*DAY_KEY, *values, "NULL"))
-        .groupBy(*DAY_KEY)
-        .agg(F.expr(f"sort_array(collect_list({_GROUP})) AS groups"), F.max("units").alias("units"))
+        dealt.groupBy(*DAY_KEY)
+        .agg(F.expr("sort_array(collect_list(text)) AS groups"), F.max("units").alias("units"))
         .selectExpr(*DAY_KEY, f"{_FILE_NAME} AS file_name", f"{_LINE} AS line", f"{_REASON} AS reason")
     )

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rainledger.operators.export import format_day_records
 from rainledger.operators.records import date_text, derive_time_keys
-from rainledger.operators.repair import repair_daily_flags
+from rainledger.operators.repair import repair_daily_flags, telling_hours
 from rainledger.schemas import DAILY, HOURLY, RECORD_FILES, UNEXPORTED_DAYS
 from rainledger.scratch import materialize, scratch_scope
-from rainledger.sources.warehouse import Replace, Warehouse
+from rainledger.sources.warehouse import ROWS_PER_TASK, Replace, Warehouse
+
+# Collecting a day's groups takes two sorts in one task.
+FACTS_PER_TASK = ROWS_PER_TASK // 2
+
+
+def _tasks_for(hourly: DataFrame, daily: DataFrame) -> int:
+    """As many tasks as the rows call for, which Parquet counts without reading them."""
+    configured = int(hourly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, math.ceil((hourly.count() + daily.count()) / FACTS_PER_TASK))
 
 
 @scratch_scope()
@@ -19,10 +31,13 @@ def export_record_files(warehouse: Warehouse) -> DataFrame:
     Each yearly or monthly file is a folder of parts that follow each other by station and date.
     Station-days that do not fit the layout are listed in ``unexported_days``.
     """
-    hourly = warehouse.read(HOURLY)
-    days = materialize(format_day_records(hourly, repair_daily_flags(hourly, warehouse.read(DAILY))))
+    hourly, daily = warehouse.read(HOURLY), warehouse.read(DAILY)
+    tasks = _tasks_for(hourly, daily)
+    repaired = repair_daily_flags(materialize(telling_hours(hourly)), daily)
+    days = materialize(format_day_records(hourly, repaired, tasks))
+    order = map(F.expr, (RECORD_FILES.partition, *RECORD_FILES.key))
     warehouse.commit(
-        Replace(RECORD_FILES, days.where("reason IS NULL")),
+        Replace(RECORD_FILES, days.where("reason IS NULL").repartitionByRange(tasks, *order), ranged=True),
         Replace(UNEXPORTED_DAYS, days.where("reason IS NOT NULL")),
     )
     written = derive_time_keys(warehouse.read(RECORD_FILES), date_text())
